@@ -1,0 +1,113 @@
+"""Repair orders that arrive as JSON bundles of XML fragments: orders, details, customers and vehicles."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from forecourt.functions import lists
+from forecourt.functions.base import is_true, named, recode, record
+from forecourt.functions.numbers import or_zero, sum_known, to_int, to_number
+from forecourt.functions.text import or_null
+from forecourt.functions.times import plus_months, to_date
+from forecourt.functions.xml_text import parse_xml
+from forecourt.operators.joins import lookup
+from forecourt.operators.mapping import with_computed
+from forecourt.operators.rules import screen
+from forecourt.plans.dms.catalog import REPAIR_ORDER_ZONE
+from forecourt.sources.documents import RECORD, json_documents, records
+from forecourt.sources.landing import ALL_TIME, LandingRange
+from forecourt.sources.tables import read_feed
+from forecourt.storage.scratch import materialize
+
+# Who pays for a line, by the partner's payment method for labor and transaction group for parts.
+LABOR_PAYERS = {"C": "consumer", "W": "warranty", "I": "internal"}
+PART_PAYERS = {"O": "consumer", "S": "consumer", "W": "warranty", "I": "internal"}
+
+_DATE = "yyyyMMdd"
+_BUNDLE = """struct<
+    root_repair_orders:array<string>, ro_details:map<string,string>,
+    customers:map<string,string>, vehicles:map<string,string>>"""
+_ORDER = "RepairOrderNumber string, CustomerKey string, VIN string, OpenDate string, TotalSale string"
+_DETAILS = """Detail array<struct<
+    LaborDetails:struct<Labor:array<struct<
+        LineType:string, LaborOpCode:string, LinePaymentMethod:string, LaborCost:string, LaborAmount:string>>>,
+    PartLines:struct<PartLine:array<struct<TransGroup:string, Quantity:string, Cost:string, NetPrice:string>>>>>"""
+_CUSTOMER = "LastName string, Email1 string, AllowContactByEmail string"
+_VEHICLE = "Make string, DateInService string, WarrantyMonths string"
+
+
+def format_order_bundles(files: DataFrame) -> DataFrame:
+    """Fragments are joined as rows; looking them up in the bundle would take quadratic time."""
+    bundles = materialize(json_documents(files, _BUNDLE))
+    entries = with_computed(records(bundles, "document.root_repair_orders"), xml=parse_xml("record", _ORDER))
+    values = {
+        "raw": F.when(F.col("reason").isNotNull(), F.col("record")),
+        "ro_no": or_null("xml.RepairOrderNumber"),
+        "customer_no": or_null("xml.CustomerKey"),
+        "vin": or_null("xml.VIN"),
+        "open_date": to_date("xml.OpenDate", _DATE),
+        "total_amount": to_number("xml.TotalSale"),
+    }
+    orders = screen(entries, malformed_order=F.col("xml").isNull()).select(*RECORD, *named(values))
+
+    customer = {
+        "last_name": or_null("xml.LastName"),
+        "email": or_null("xml.Email1"),
+        "email_optin": is_true(F.col("xml.AllowContactByEmail") == "Y"),
+    }
+    vehicle = {
+        "make": or_null("xml.Make"),
+        "warranty_end": plus_months(to_date("xml.DateInService", _DATE), to_int("xml.WarrantyMonths")),
+    }
+    for member, key, schema, values in (
+        ("ro_details", "ro_no", _DETAILS, _totals(F.col("xml.Detail"))),
+        ("customers", "customer_no", _CUSTOMER, customer),
+        ("vehicles", "vin", _VEHICLE, vehicle),
+    ):
+        texts = bundles.select("file_id", F.explode(f"document.{member}").alias(key, "text"))
+        fragments = with_computed(texts, xml=parse_xml("text", schema)).where("xml IS NOT NULL")
+        orders = lookup(orders, fragments.select("file_id", key, *named(values)), ["file_id", key])
+    amounts = ["consumer_amount", "warranty_amount", "internal_amount", "order_cost"]
+    return orders.fillna(0, amounts).withColumn("op_codes", lists.or_none("op_codes"))
+
+
+def repair_order_bundle_format(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    landed: LandingRange = ALL_TIME,
+    folder: str | None = None,
+) -> DataFrame:
+    """Bring bundled repair orders into the unified zone, with labor and parts totalled by payer."""
+    files = read_feed(spark, source, "ro_bundle", landed, folder)
+    return REPAIR_ORDER_ZONE.ingest("ro_bundle", files, format_order_bundles, target).selectExpr(
+        *"file_id position ro_no open_date total_amount".split(),
+        *"consumer_amount warranty_amount internal_amount order_cost".split(),
+        "op_codes.op_code AS op_codes",
+        *"last_name email_optin warranty_end".split(),
+    )
+
+
+def _totals(details: Column) -> dict[str, Column]:
+    labor = lists.flat_map(details, lambda detail: detail["LaborDetails"]["Labor"])
+    parts = lists.flat_map(details, lambda detail: detail["PartLines"]["PartLine"])
+
+    def labor_charge(line: Column) -> Column:
+        payer = recode(line["LinePaymentMethod"], LABOR_PAYERS)
+        return record(payer=payer, amount=to_number(line["LaborAmount"]), cost=to_number(line["LaborCost"]))
+
+    def part_charge(line: Column) -> Column:
+        payer, quantity = recode(line["TransGroup"], PART_PAYERS), to_number(line["Quantity"])
+        price, cost = to_number(line["NetPrice"]), to_number(line["Cost"])
+        return record(payer=payer, amount=price * quantity, cost=cost * quantity)
+
+    charges = F.concat(F.transform(labor, labor_charge), F.transform(parts, part_charge))
+
+    def total(measure: str, *payers: str) -> Column:
+        return or_zero(sum_known(F.filter(charges, lambda charge: charge["payer"].isin(*payers))[measure]))
+
+    performed = lists.filled_texts(F.filter(labor, lambda line: line["LineType"] == "A")["LaborOpCode"])
+    return {
+        **{f"{payer}_amount": total("amount", payer) for payer in LABOR_PAYERS.values()},
+        "order_cost": total("cost", *LABOR_PAYERS.values()),
+        "op_codes": F.transform(performed, lambda code: record(op_code=code, op_desc=F.lit(None).cast("string"))),
+    }

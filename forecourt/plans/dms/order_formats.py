@@ -1,0 +1,193 @@
+"""Repair orders that arrive as operation lines, as nested JSON or as historical CSV exports."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from forecourt.functions import lists
+from forecourt.functions.base import named, recode, record
+from forecourt.functions.delimited import COMMA
+from forecourt.functions.numbers import add_up, non_zero, to_int, to_long, to_number, without_commas
+from forecourt.functions.text import empty, labelled_digits, or_blank, or_null, spells, strip
+from forecourt.functions.times import from_epoch_millis, to_date, utc_date
+from forecourt.operators.rules import screen
+from forecourt.plans.dms.catalog import REPAIR_ORDER_ZONE
+from forecourt.sources.documents import RECORD, delimited_rows, json_documents, records
+from forecourt.sources.landing import ALL_TIME, LandingRange
+from forecourt.sources.tables import read_feed, read_table
+
+OP_CODE_LENGTH = 255
+OP_DESC_LENGTH = 305
+# A vehicle of an earlier model year counts as used once it has run more miles than this.
+NEW_VEHICLE_MILES = 3000
+
+HISTORY_COLUMNS = {
+    "ro_no": "ro number",
+    "open_date": "open date",
+    "total": "total sale",
+    "vin": "vin",
+    "mileage": "ro mileage",
+    "condition": "new/used",
+    "customer_no": "customer number",
+    "last_name": "last name",
+    "op_code": "operation codes",
+    "op_desc": "operation code descriptions",
+}
+
+_PAYERS = ("customerPay", "warrantyPay", "internalPay", "insurancePay")
+_PAYER = "struct<amount:double, laborCostAmount:double, partCostAmount:double>"
+_JSON_ORDER = f"""struct<
+    repairOrderNumber:string, checkinTime:double, closedTime:double,
+    primaryAdvisor:array<struct<firstName:string, lastName:string>>,
+    invoice:struct<invoiceAmount:double, {", ".join(f"{payer}:{_PAYER}" for payer in _PAYERS)}>,
+    jobs:array<struct<
+        payType:string, concern:string, operations:array<struct<opcode:string, opcodeDescription:string>>>>,
+    vehicle:struct<vin:string, mileageOut:struct<unit:string, value:bigint>>,
+    customer:struct<arcId:string, lastName:string, phones:array<struct<phoneType:string, number:string>>>>"""
+
+
+def format_order_lines(lines: DataFrame, current_year: int) -> DataFrame:
+    orders = _lines_to_orders(screen(lines, no_order_number=empty("ro_no")), F.to_json(F.struct(*lines.columns)))
+    year, mileage = to_int("model_year"), to_int("mileage")
+    used = (mileage > NEW_VEHICLE_MILES) & (year < current_year)
+    values = {
+        "open_date": to_date("open_date"),
+        "close_date": to_date("close_date"),
+        "advisor_name": "advisor",
+        "total_amount": to_number("ro_total"),
+        "concerns": "comments",
+        "postal_code": to_long("zip").cast("string"),
+        "cell_phone": labelled_digits("phones", "Cell:"),
+        "home_phone": labelled_digits("phones", "Home:"),
+        "model_year": year,
+        "mileage": mileage.cast("bigint"),
+        "new_or_used": F.when((year != 0) & (mileage != 0), F.when(used, "U").otherwise("N")),
+    }
+    return orders.select(
+        *"file_id position landed_at dealer_code reason raw".split(),
+        *"ro_no customer_no first_name last_name email vin make model op_codes".split(),
+        *named(values),
+    )
+
+
+def format_json_orders(files: DataFrame) -> DataFrame:
+    invoice, jobs, customer = F.col("record.invoice"), F.col("record.jobs"), F.col("record.customer")
+    odometer = F.col("record.vehicle.mileageOut")
+    opened_at = from_epoch_millis(non_zero("record.checkinTime"))
+    advisors = F.transform(
+        "record.primaryAdvisor", lambda a: F.concat_ws(" ", or_null(a["firstName"]), or_null(a["lastName"]))
+    )
+
+    def phone(kind: str) -> Column:
+        return lists.last(customer["phones"], lambda entry: spells(entry["phoneType"], kind))["number"]
+
+    values = {
+        "ro_no": "record.repairOrderNumber",
+        "open_date": utc_date(opened_at),
+        "opened_at": opened_at,
+        "closed_at": from_epoch_millis(non_zero("record.closedTime")),
+        "advisor_name": lists.last(lists.filled_texts(advisors)),
+        "total_amount": invoice["invoiceAmount"],
+        "consumer_amount": invoice["customerPay"]["amount"],
+        "warranty_amount": invoice["warrantyPay"]["amount"],
+        "internal_amount": invoice["internalPay"]["amount"],
+        "order_cost": add_up(*[invoice[p][cost] for p in _PAYERS for cost in ("laborCostAmount", "partCostAmount")]),
+        "pay_types": F.array_join(lists.sorted_set(jobs["payType"]), ","),
+        "concerns": F.array_join(lists.sorted_set(jobs["concern"]), ","),
+        "op_codes": F.transform(
+            lists.flat_map(jobs, lambda job: job["operations"]),
+            lambda op: record(op_code=op["opcode"], op_desc=_cut(op["opcodeDescription"], OP_DESC_LENGTH)),
+        ),
+        "vin": "record.vehicle.vin",
+        "mileage": F.when(spells(odometer["unit"], "MI"), odometer["value"]),
+        "customer_no": customer["arcId"],
+        "last_name": customer["lastName"],
+        "cell_phone": phone("MOBILE"),
+        "home_phone": phone("HOME"),
+    }
+    return records(json_documents(files, f"array<{_JSON_ORDER}>"), "document").select(*RECORD, *named(values))
+
+
+def format_order_history(files: DataFrame) -> DataFrame:
+    lines = screen(delimited_rows(files, COMMA, HISTORY_COLUMNS), no_order_number=empty("ro_no")).withColumns(
+        {"op_code": _cut(strip("op_code"), OP_CODE_LENGTH), "op_desc": _cut(strip("op_desc"), OP_DESC_LENGTH)}
+    )
+    values = {
+        "open_date": to_date("open_date"),
+        "total_amount": to_number(without_commas("total")),
+        "vin": or_null("vin"),
+        "customer_no": or_null("customer_no"),
+        "last_name": or_null("last_name"),
+        "mileage": F.when(F.col("mileage").rlike(r"\A[0-9]+\z"), to_int("mileage")).cast("bigint"),
+        "new_or_used": recode("condition", {"NEW": "N", "USED": "U"}),
+    }
+    orders = _lines_to_orders(lines.drop("fields").withColumnRenamed("line", "raw"), F.col("raw"))
+    return orders.select(*RECORD, "raw", "ro_no", "op_codes", *named(values))
+
+
+def repair_order_lines_format(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    landed: LandingRange = ALL_TIME,
+    current_year: int = 2025,
+) -> DataFrame:
+    """Gather each file's operation lines into repair orders, split by dealer, for the unified zone."""
+    lines = read_table(spark, source, "ro_lines", landed)
+    orders = REPAIR_ORDER_ZONE.ingest("ro_lines", lines, lambda new: format_order_lines(new, current_year), target)
+    return orders.withColumn("mileage", F.col("mileage").cast("int")).select(
+        *"file_id dealer_code ro_no open_date close_date total_amount customer_no vin postal_code".split(),
+        *"cell_phone home_phone model_year mileage new_or_used op_codes".split(),
+    )
+
+
+def repair_order_json_format(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    landed: LandingRange = ALL_TIME,
+    folder: str | None = None,
+) -> DataFrame:
+    """Bring nested JSON repair orders into the unified zone, with their costs and all jobs' operations."""
+    files = read_feed(spark, source, "ro_json", landed, folder)
+    return REPAIR_ORDER_ZONE.ingest("ro_json", files, format_json_orders, target).select(
+        *"file_id position ro_no vin opened_at closed_at advisor_name total_amount order_cost".split(),
+        *"pay_types concerns op_codes mileage cell_phone".split(),
+    )
+
+
+def repair_order_history_format(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    landed: LandingRange = ALL_TIME,
+    folder: str | None = None,
+) -> DataFrame:
+    """Bring historical CSV exports into the unified zone, reading each file by its own header."""
+    files = read_feed(spark, source, "ro_history", landed, folder)
+    orders = REPAIR_ORDER_ZONE.ingest("ro_history", files, format_order_history, target)
+    return orders.withColumn("mileage", F.col("mileage").cast("int")).select(
+        *"file_id ro_no open_date total_amount vin customer_no mileage new_or_used op_codes".split()
+    )
+
+
+def _lines_to_orders(lines: DataFrame, raw: Column) -> DataFrame:
+    """One row per order with its first line's values and every line's operation.
+
+    A rejected line is a group of its own, so the input is read once. Collecting a set drops the
+    lines of a second delivery without another shuffle.
+    """
+    bad = F.col("reason").isNotNull()
+    lines = lines.withColumns({"raw": F.when(bad, raw), "_apart": F.when(bad, F.col("line_no"))})
+    key = ["file_id", "dealer_code", "ro_no", "_apart"]
+    header = [name for name in lines.columns if name not in (*key, "op_code", "op_desc")]
+    operations = F.collect_set(record(line_no="line_no", operation=F.struct("op_code", "op_desc")))
+    return (
+        lines.groupBy(*key)
+        .agg(F.min_by(F.struct(*header), "line_no").alias("header"), F.sort_array(operations).alias("operations"))
+        .select(*key, "header.*", F.col("operations.operation").alias("op_codes"))
+        .withColumnRenamed("line_no", "position")
+    )
+
+
+def _cut(text: Column, length: int) -> Column:
+    return F.substring(or_blank(text), 1, length)

@@ -1,0 +1,41 @@
+"""Feeding history to a stream. A raw table's files are in no order, but a stream's batches must be."""
+
+import uuid
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from forecourt.storage.files import Files
+
+
+def deliver_in_order(rows: DataFrame, inbox: str, slices: int, whole: str | None = None) -> Iterator[int]:
+    """Put the rows into `inbox` in slices of landing time, pausing after each with its number of files.
+
+    Rows that landed together, or that share a value of `whole`, are never parted.
+    """
+    cuts = _cuts(rows, slices, whole)
+    files = Files(rows.sparkSession, inbox)
+    for after, through in zip([None, *cuts], [*cuts, None]):
+        part = rows
+        if after is not None:
+            part = part.where(F.col("landed_at") > F.timestamp_micros(F.lit(after)))
+        if through is not None:
+            part = part.where(F.col("landed_at") <= F.timestamp_micros(F.lit(through)))
+        folder = f"{inbox}/{uuid.uuid4().hex}"
+        part.write.parquet(folder)
+        yield len(files.names(folder))
+
+
+def _cuts(rows: DataFrame, slices: int, whole: str | None) -> list[int]:
+    """The landing times, in microseconds, after which a new slice starts."""
+    if slices < 2:
+        return []
+    time = F.unix_micros("landed_at")
+    shares = [index / slices for index in range(1, slices)]
+    cuts = sorted(set(rows.agg(F.percentile_approx(time, shares, 100)).first()[0] or []))
+    if not (whole and cuts):
+        return cuts
+    spans = rows.groupBy(whole).agg(F.min(time).alias("start"), F.max(time).alias("end"))
+    parts_a_unit = spans.agg(*[F.expr(f"bool_or(start <= {cut} AND {cut} < end)") for cut in cuts]).first()
+    return [cut for cut, parts in zip(cuts, parts_a_unit) if not parts]
