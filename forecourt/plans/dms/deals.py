@@ -76,7 +76,7 @@ def format_deals(deals: DataFrame) -> DataFrame:
         "new_or_used": recode(F.lower("vehicle.stock_type"), {"new": "N", "used": "U"}),
         "listed_price": price("RETAIL_PRICE"),
         "msrp": price("MSRP"),
-        "adjustment": or_zero(sum_known("vehicle.adjustments")),
+        "adjustment": F.when(F.col("vehicle").isNotNull(), or_zero(sum_known("vehicle.adjustments"))),
         "trade_in_vin": "trade_in.vin",
         "trade_in_value": "trade_in.cash_value",
         "trade_payoff": "trade_in.payoff",

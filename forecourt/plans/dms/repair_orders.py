@@ -30,14 +30,15 @@ REPAIR_ORDERS = Table(
     key=ORDER_KEY,
 )
 # One row per version. An order's current ones have its key and its `last_file_id` as `file_id`.
+VERSION_KEY = (*ORDER_KEY, "file_id", "line_no")
+_VERSION = "link_id bigint, ro_no string, file_id bigint, line_no int"
 ORDER_CONSUMERS = Table(
     "repair_order_consumers",
-    """link_id bigint, ro_no string, file_id bigint, customer_no string, first_name string, last_name string,
-    email string, zip string, cell_phone string, home_phone string""",
+    f"""{_VERSION}, customer_no string, first_name string, last_name string, email string, zip string,
+    cell_phone string, home_phone string""",
 )
 ORDER_VEHICLES = Table(
-    "repair_order_vehicles",
-    "link_id bigint, ro_no string, file_id bigint, vin string, make string, model string, model_year int, mileage int",
+    "repair_order_vehicles", f"{_VERSION}, vin string, make string, model string, model_year int, mileage int"
 )
 VERSION_TABLES = {"consumer": ORDER_CONSUMERS, "vehicle": ORDER_VEHICLES}
 ORDER_POLICY = Policy(
@@ -61,7 +62,7 @@ def order_versions(lines: DataFrame, links: DataFrame) -> DataFrame:
             "model_year": to_int("model_year"),
             "mileage": to_int("mileage"),
             "last_file_id": F.col("file_id"),
-            "versions": F.lit(1).cast("bigint"),
+            "versions": F.lit(1),
         }
     )
     return for_each_dms_link(typed.drop("phones"), links)
@@ -118,8 +119,8 @@ def repair_order_replay(
     with Warehouse(spark, root).run("repair_order_replay") as run:
         before = run.read(REPAIR_ORDERS)
         versions = order_versions(read_table(spark, source, "ro_lines", landed), read_links(spark, source))
-        replayed = versions.join(before, list(ORDER_KEY), "left_semi").withColumn("versions", F.lit(0).cast("bigint"))
-        after = _merge(run, run.stage(replayed)).result()
+        loaded = versions.join(run.read(ORDER_VEHICLES), list(VERSION_KEY), "left_semi")
+        after = _merge(run, run.stage(loaded.withColumn("versions", F.lit(0)))).result()
 
     def state(orders: DataFrame, when: str) -> DataFrame:
         return orders.selectExpr(*ORDER_KEY, f"total_amount AS total_{when}", f"close_date AS close_{when}")

@@ -150,4 +150,4 @@ def _derived_orders(spark: SparkSession, source: str, links: DataFrame) -> tuple
 def _part(name: str) -> Column:
     """A version's consumer or vehicle as a struct."""
     columns = repair_orders.VERSION_TABLES[name].schema.names
-    return F.struct(*[column for column in columns if column not in (*ORDER_KEY, "file_id")]).alias(name)
+    return F.struct(*[column for column in columns if column not in repair_orders.VERSION_KEY]).alias(name)
