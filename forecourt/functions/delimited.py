@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.base import ColumnOrName, col
 
+CRLF = "\r\n"
 _QUOTED = r'"((?:[^"]++|"")*+)"?'
 
 
@@ -28,10 +29,19 @@ class Dialect:
         raw = F.regexp_extract_all(F.concat(F.lit(self.separator), line), F.lit(separator + field), 1)
         return F.when(line.contains('"'), F.transform(raw, _unquote)).otherwise(plain)
 
+    def line(self, *values: ColumnOrName) -> Column:
+        """Values as one line, with null as an empty field and quotes only where they are needed."""
+
+        def field(value: Column) -> Column:
+            quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+            return F.when(value.rlike(rf'["\r\n]|\Q{self.separator}\E'), quoted).otherwise(value)
+
+        texts = [F.coalesce(col(value).cast("string"), F.lit("")) for value in values]
+        return F.concat_ws(self.separator, *(map(field, texts) if self.quoted else texts))
+
 
 COMMA = Dialect(",")
 SEMICOLON = Dialect(";")
-PIPE = Dialect("|")
 PIPE_CARET = Dialect("|^|", quoted=False)
 
 

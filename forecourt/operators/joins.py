@@ -15,15 +15,17 @@ def lookup(
     nothing downstream relies on the join's partitioning. A table that was just aggregated by
     the join key, or a following aggregation by it, would rule that out. Joining on the key
     packed into a struct gives the join shuffles of its own. Spark still broadcasts a side
-    whose estimated or measured size is under its threshold.
+    whose estimated or measured size is under its threshold. The key's hash goes first because
+    Spark sorts fastest by a leading number.
 
     With `null_safe`, a null in the key matches a null.
     """
-    key = F.struct(*on).alias("_key")
+    names = ", ".join(on)
+    key = [f"xxhash64({names}) AS _hash", f"struct({names}) AS _key"]
     if not null_safe:
         table = table.dropna(subset=list(on))
-    values = table.select(key, *[name for name in table.columns if name not in on])
-    return rows.select("*", key).join(values, "_key", how).drop("_key")
+    values = table.selectExpr(*key, "*").drop(*on)
+    return rows.selectExpr("*", *key).join(values, ["_hash", "_key"], how).drop("_hash", "_key")
 
 
 def having(rows: DataFrame, table: DataFrame, on: Sequence[str], null_safe: bool = False) -> DataFrame:

@@ -55,9 +55,10 @@ def fold(versions: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName],
         for name, pick, columns in (("_latest", F.max_by, policy.latest), ("_first", F.min_by, policy.first))
         if columns
     }
+    # Spark sorts for this aggregation; a leading hash spares it most comparisons of whole keys.
     return (
         versions.withColumn("_place", F.struct(*order))
-        .groupBy(*key)
+        .groupBy(F.xxhash64(*key), *key)
         .agg(*[value.alias(name) for name, value in (folds | whole_rows).items()])
         .select(*key, *[f"{name}.*" for name in whole_rows], *folds)
     )

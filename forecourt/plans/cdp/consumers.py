@@ -3,8 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.functions import lists
 from forecourt.functions.base import named
+from forecourt.functions.delimited import COMMA, CRLF
 from forecourt.functions.text import empty, filled, or_null, spells
+from forecourt.functions.times import iso_text
 from forecourt.operators.audit import column_changes
 from forecourt.operators.joins import flag_known, having
 from forecourt.operators.merge import Policy, fold
@@ -13,7 +16,7 @@ from forecourt.operators.rules import all_that_apply
 from forecourt.sources.landing import ALL_TIME, LINE_ORDER, LandingRange
 from forecourt.sources.links import links_of
 from forecourt.sources.tables import read_links, read_table
-from forecourt.storage.layouts import CSV_WITH_HEADER, Folder, Table
+from forecourt.storage.layouts import Table, WholeFiles
 from forecourt.storage.scratch import materialize
 from forecourt.storage.warehouse import Warehouse
 
@@ -40,7 +43,7 @@ CONSUMER_HISTORY = Table(
     f"""file_id bigint, line_no int, landed_at timestamp, record_date string, {_STATE},
     changed_columns array<string>, old_values array<string>, new_values array<string>""",
 )
-BATCHES = Folder("consumer_batches", ["product", "batch"], "csv", CSV_WITH_HEADER, one_file=True, order=["row_no"])
+BATCHES = WholeFiles("consumer_batches", by=["product"])
 
 _POLICY = Policy(latest=[*TEXTS, "updated_at"], latest_known=FLAGS, first=["created_at"], total=["versions"])
 
@@ -135,7 +138,7 @@ def consumer_file_batching(
         rows = run.unseen(read_table(spark, source, "consumer_rows", landed), "file_id")
         numbered = number_rows(rows.distinct(), ["file_id"], ["line_no"]).drop("group_rows")
         batched = materialize(numbered.withColumn("batch_no", F.expr(f"int((row_no - 1) DIV {batch_size:d})")))
-        run.publish(BATCHES, batched.withColumn("batch", F.concat_ws("_", "file_id", "batch_no")).drop("batch_no"))
+        run.publish(BATCHES, _batch_files(batched))
     return batched.groupBy("file_id", "batch_no").agg(
         F.min("line_no").alias("first_line"),
         F.max("line_no").alias("last_line"),
@@ -157,5 +160,13 @@ def _load(spark: SparkSession, source: str, target: str | None, landed: LandingR
     return warehouse
 
 
+def _batch_files(batched: DataFrame) -> DataFrame:
+    """The text of each batch; a batch is small enough to be put together in one task."""
+    columns = batched.drop("row_no").columns
+    rows = lists.collect_in_order(COMMA.line(*columns), "row_no")
+    batches = batched.withColumn("landed_at", iso_text("landed_at")).groupBy("product", "file_id", "batch_no")
+    return batches.agg(F.concat_ws(CRLF, F.lit(",".join(columns)), rows).alias("text")).select("product", "text")
+
+
 def _all_versions(spark: SparkSession, source: str) -> DataFrame:
     return consumer_versions(with_reasons(read_table(spark, source, "consumer_rows"), read_links(spark, source)))

@@ -94,7 +94,8 @@ def _resolved(rows: DataFrame, facts: DataFrame, outcome: Column, id_column: str
 
 
 def _publish(run: Run, enriched: DataFrame, product: str, id_column: str) -> DataFrame:
+    """A dealer's files are written one after the other, since most of them have only a few rows."""
     enriched = materialize(enriched)
-    folder = Folder(f"enriched_{product}_files", ["file_id"], "csv", CSV_WITH_HEADER, order=["line_no"])
+    folder = Folder(f"enriched_{product}_files", ["dealer_code"], "csv", CSV_WITH_HEADER, order=["file_id", "line_no"])
     run.publish(folder, enriched.drop("outcome"))
     return enriched.select("file_id", "line_no", "outcome", "vendor_name", id_column)

@@ -130,7 +130,7 @@ def market_lead_format(
 
 def market_lead_person_match(spark: SparkSession, source: str, landed: LandingRange = ALL_TIME) -> DataFrame:
     """List the dealer's CRM consumers who could be behind each enquiry, and by which detail."""
-    enquiries = search_terms(read_feed(spark, source, "market_lead", landed))
+    enquiries = materialize(search_terms(read_feed(spark, source, "market_lead", landed)))
     return match_people(enquiries, read_table(spark, source, "lead_records"))
 
 

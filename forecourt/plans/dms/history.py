@@ -5,18 +5,19 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions.delimited import lines
+from forecourt.functions.delimited import CRLF, lines
 from forecourt.functions.json_text import set_member
 from forecourt.functions.paths import path_date
 from forecourt.functions.text import filled
 from forecourt.operators.joins import flag_known
 from forecourt.operators.mapping import with_computed
 from forecourt.operators.ordered import over_earlier_rows, total
+from forecourt.operators.sizing import spread
 from forecourt.sources.landing import ALL_TIME, LandingRange
 from forecourt.sources.links import active_links, setting
 from forecourt.sources.schemas import SCHEMAS
 from forecourt.sources.tables import read_feed, read_links
-from forecourt.storage.layouts import Folder, Table
+from forecourt.storage.layouts import Table, WholeFiles
 from forecourt.storage.scratch import materialize
 from forecourt.storage.warehouse import Warehouse
 
@@ -25,16 +26,7 @@ PULL_TASKS = Table(
     "historical_pull_tasks", "dealer_code string, pull_date date, finishes boolean", key=("dealer_code", "pull_date")
 )
 PULLING_LINKS = Table("historical_pull_links", SCHEMAS["dealer_links"], key=["link_id"])
-
-_LINE_END = "\r\n"
-CHUNKS = Folder(
-    "history_chunks",
-    by=["dealer_code"],
-    format="text",
-    # Each row is a whole chunk, which goes to a file of its own exactly as it is.
-    options={"maxRecordsPerFile": "1", "lineSep": _LINE_END},
-    order=["file_id", "chunk_no"],
-)
+CHUNKS = WholeFiles("history_chunks", by=["dealer_code"])
 
 
 def importing_links(links: DataFrame) -> DataFrame:
@@ -56,10 +48,10 @@ def split_files(files: DataFrame, max_bytes: int = 30 << 20) -> DataFrame:
     Filling chunks greedily is a longest-match search: with the text recoded to one character per
     byte, a pattern takes the longest run of whole lines that fits, or else a single line.
     """
-    split = with_computed(files, lines=F.array_remove(lines("body"), "")).where(F.size("lines") > 1)
-    ending = F.concat(F.lit(","), "dealer_code", F.lit(_LINE_END))
+    split = with_computed(spread(files, "file_id"), lines=F.array_remove(lines("body"), "")).where("size(lines) > 1")
+    ending = F.concat(F.lit(","), "dealer_code", F.lit(CRLF))
     rows = F.transform(F.slice("lines", 2, F.size("lines")), lambda line: F.concat(line, ending))
-    header = F.concat(F.get("lines", 0), F.lit(f",dms_id{_LINE_END}"))
+    header = F.concat(F.get("lines", 0), F.lit(f",dms_id{CRLF}"))
     room = F.greatest(max_bytes - F.octet_length(header) - 1, F.lit(0))
     as_bytes = F.decode(F.array_join(rows, "").cast("binary"), "ISO-8859-1")
     pieces = F.regexp_extract_all(as_bytes, F.format_string(r"(?s).{0,%d}\n|.*?\n", room), 0)
@@ -68,7 +60,7 @@ def split_files(files: DataFrame, max_bytes: int = 30 << 20) -> DataFrame:
         "file_id", "dealer_code", "header", F.posexplode("pieces").alias("pos", "piece")
     )
     piece = F.col("piece")
-    content = F.encode(F.substring(piece, 1, F.length(piece) - len(_LINE_END)), "ISO-8859-1").cast("string")
+    content = F.encode(F.substring(piece, 1, F.length(piece) - len(CRLF)), "ISO-8859-1").cast("string")
     return chunks.select(
         "file_id",
         "dealer_code",
@@ -107,7 +99,7 @@ def history_file_split(
     with Warehouse(spark, target).run("history_file_split") as run:
         files = run.unseen(read_feed(spark, source, "ro_history", landed), "file_id")
         chunks = materialize(split_files(files, max_bytes))
-        run.publish(CHUNKS, chunks.select("dealer_code", "file_id", "chunk_no", "text"))
+        run.publish(CHUNKS, chunks.select("dealer_code", "text"))
     return over_earlier_rows(chunks, ["file_id"], ["chunk_no"], before=total("data_lines")).selectExpr(
         "file_id",
         "chunk_no",

@@ -20,7 +20,7 @@ STANDARD_HEADERS = {"vin": "VIN", "stock_no": "STOCK", "photo": "SRP IMAGE URL",
 HEADER_ROLES = {"vin": "vin", "stock_no": "stock", "page": "vdp.*url", "photo": "srp.*image.*url"}
 
 MERGED_STOCK = Folder(
-    "merged_stock_lists", by=["dealer_code"], format="csv", options=CSV_WITH_HEADER, order=["_list_order"]
+    "merged_stock_lists", ["dealer_code"], "csv", CSV_WITH_HEADER, order=["landed_at", "feed_at", "row_id"]
 )
 
 
@@ -89,8 +89,7 @@ def inventory_page_link_merge(
         rows = run.unseen(read_table(spark, source, "inventory_rows", landed), "dealer_code", "feed_at")
         lines = run.stage(link_lines(delimited_rows(files, COMMA, STANDARD_HEADERS, lambda header: header)))
         merged = materialize(merge_links(rows, lines))
-        listed = merged.withColumn("_list_order", F.struct("landed_at", "feed_at", "row_id"))
-        run.publish(MERGED_STOCK, listed.drop("photo_urls", "matched_on", "link_file_id"))
+        run.publish(MERGED_STOCK, merged.drop("photo_urls", "matched_on", "link_file_id"))
     return merged.select("row_id", "matched_on", "link_file_id", "photo_url", "page_url")
 
 

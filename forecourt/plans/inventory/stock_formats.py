@@ -60,9 +60,8 @@ STANDARD_PROVIDER = XmlProvider(
         "specifications": XmlField("specifications", "specification", ("name", "value")),
     },
 )
-FLAT_STOCK = Folder(
-    "flat_stock", by=["dealer_code"], format="csv", options=CSV_WITH_HEADER, order=["file_id", "position"]
-)
+_ITEM_ORDER = ("landed_at", "file_id", "position")
+FLAT_STOCK = Folder("flat_stock", ["dealer_code"], "csv", CSV_WITH_HEADER, order=_ITEM_ORDER, omit=_ITEM_ORDER)
 
 
 def format_stock_rows(rows: DataFrame, region: str) -> DataFrame:

@@ -16,6 +16,7 @@ from forecourt.functions.text import empty, or_blank, strip
 from forecourt.functions.xml_text import parse_xml
 from forecourt.operators.mapping import with_computed
 from forecourt.operators.rules import first_that_applies
+from forecourt.operators.sizing import spread
 
 LINEAGE = ("file_id", "landed_at", "dealer_code", "path")
 RECORD = (*LINEAGE, "position", "reason")
@@ -24,7 +25,7 @@ RECORD = (*LINEAGE, "position", "reason")
 def documents(files: DataFrame, parsed: Column) -> DataFrame:
     """One row per file, with `parsed`, which is null for an unreadable body, in `document`."""
     reason = first_that_applies(empty_file=empty("body"), unreadable_file=F.col("document").isNull())
-    return with_computed(files, document=parsed).select(*LINEAGE, "document", reason.alias("reason"))
+    return with_computed(spread(files, "file_id"), document=parsed).select(*LINEAGE, "document", reason.alias("reason"))
 
 
 def json_documents(files: DataFrame, schema: str) -> DataFrame:
@@ -62,7 +63,7 @@ def split_lines(
     The header is line 0, and an empty file has only that line. `of_header` names further values
     to work out from `header` once per file.
     """
-    texts = with_computed(files, _lines=lines(or_blank("body")))
+    texts = with_computed(spread(files, "file_id"), _lines=lines(or_blank("body")))
     header = F.transform(dialect.fields(F.col("_lines")[0]), lambda name: header_name(name))
     headed = with_computed(texts, header=header, _empty=empty("body"))
     if of_header:

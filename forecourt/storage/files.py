@@ -1,8 +1,15 @@
 """The few file operations that Spark's readers and writers don't offer, on any Hadoop file system."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
+def literal_pattern(path: str) -> str:
+    """A path with the characters escaped that Spark's readers would take for a pattern."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
+
 class Files:
     def __init__(self, spark: SparkSession, location: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")

@@ -7,6 +7,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from forecourt.functions.delimited import CRLF
+from forecourt.operators.sizing import estimated_bytes, spread
 from forecourt.session import shuffle_partitions
 
 CSV_WITH_HEADER = {
@@ -17,6 +19,8 @@ CSV_WITH_HEADER = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# On a mounted file system, Hadoop would double the number of files with hidden checksum files.
+_WITHOUT_SIDE_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 # Up to this estimated size, no folder's rows can overload the task that writes them.
 _SMALL_OUTPUT_BYTES = 256 << 20
 
@@ -56,7 +60,7 @@ class Folder:
     """Files in sub-folders by the values of `by`.
 
     With `one_file`, each sub-folder gets a single file, for receivers that demand it. `order`
-    sorts the rows in a file; its columns are not written.
+    sorts the rows in a file, and `omit` names columns that serve only for that.
     """
 
     name: str
@@ -65,11 +69,14 @@ class Folder:
     options: Mapping[str, str] = field(default_factory=dict)
     one_file: bool = False
     order: Sequence[str] = ()
+    omit: Sequence[str] = ()
 
     def write(self, rows: DataFrame, path: str) -> None:
+        options = {"timeZone": "UTC", **self.options}
         if self.by:
-            rows = self._grouped(rows).sortWithinPartitions(*self.by, *self.order).drop(*self.order)
-        rows.write.format(self.format).options(timeZone="UTC", **self.options).partitionBy(*self.by).save(path)
+            options |= _WITHOUT_SIDE_FILES
+            rows = self._grouped(rows).sortWithinPartitions(*self.by, *self.order).drop(*self.omit)
+        rows.write.format(self.format).options(**options).partitionBy(*self.by).save(path)
 
     def _grouped(self, rows: DataFrame) -> DataFrame:
         """Bring each sub-folder's rows together, or every task would open a file in every folder.
@@ -82,6 +89,12 @@ class Folder:
         return rows.hint("rebalance", *self.by)
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate, which errs on the high side."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+@dataclass(frozen=True)
+class WholeFiles(Folder):
+    """A folder that gets one file per row, holding the row's one text column and a final line ending."""
+
+    format: str = "text"
+    options: Mapping[str, str] = field(default_factory=lambda: {"maxRecordsPerFile": "1", "lineSep": CRLF})
+
+    def _grouped(self, rows: DataFrame) -> DataFrame:
+        return spread(rows, *rows.columns)

@@ -92,6 +92,10 @@ def load_change_event_stream(
     """Tell subscribers, once per file and dealer link, which repair orders it touched and how many were new."""
     links = read_links(spark, source)
     job = StreamJob(
-        "load_change_event_stream", "ro_lines", lambda run, lines: announce_orders(run, lines, links), whole="file_id"
+        "load_change_event_stream",
+        "ro_lines",
+        lambda run, lines: announce_orders(run, lines, links),
+        columns=["file_id", "landed_at", "dealer_code", "ro_no"],
+        whole="file_id",
     )
     return job.run(spark, source, target, intake).read(CHANGE_EVENTS)

@@ -14,17 +14,18 @@ def deliver_in_order(rows: DataFrame, inbox: str, slices: int, whole: str | None
 
     Rows that landed together, or that share a value of `whole`, are never parted.
     """
-    cuts = _cuts(rows, slices, whole)
+    passed_cuts = [(F.unix_micros("landed_at") > cut).cast("int") for cut in _cuts(rows, slices, whole)]
+    delivery = uuid.uuid4().hex
+    unsent = f"{inbox}_unsent/{delivery}"
+    rows.withColumn("slice", sum(passed_cuts, F.lit(0))).write.partitionBy("slice").parquet(unsent)
+
     files = Files(rows.sparkSession, inbox)
-    for after, through in zip([None, *cuts], [*cuts, None]):
-        part = rows
-        if after is not None:
-            part = part.where(F.col("landed_at") > F.timestamp_micros(F.lit(after)))
-        if through is not None:
-            part = part.where(F.col("landed_at") <= F.timestamp_micros(F.lit(through)))
-        folder = f"{inbox}/{uuid.uuid4().hex}"
-        part.write.parquet(folder)
-        yield len(files.names(folder))
+    files.make_folder(inbox)
+    for number in range(len(passed_cuts) + 1):
+        if count := len(files.names(f"{unsent}/slice={number}")):
+            if not files.rename(f"{unsent}/slice={number}", f"{inbox}/{delivery}-{number}"):
+                raise OSError(f"slice {number} of {unsent} could not be put into {inbox}")
+            yield count
 
 
 def _cuts(rows: DataFrame, slices: int, whole: str | None) -> list[int]:

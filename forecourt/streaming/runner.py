@@ -1,13 +1,15 @@
 """Running a file stream into a warehouse, one commit per micro-batch."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from forecourt.sources.schemas import SCHEMAS
 from forecourt.sources.tables import read_table, table_path
+from forecourt.storage.files import literal_pattern
 from forecourt.storage.warehouse import Run, Warehouse
 from forecourt.streaming.replay import deliver_in_order
 
@@ -43,11 +45,13 @@ class StreamJob:
 
     Spark repeats a batch if the stream stops between the warehouse's commit and its own, and
     partners deliver files twice. `apply` covers both by taking its rows through `Run.unseen`.
+    `whole` names a column whose rows must arrive in one batch.
     """
 
     name: str
     table: str
     apply: Callable[[Run, DataFrame], None]
+    columns: Sequence[str] = ("*",)
     in_order: bool = True
     whole: str | None = None
 
@@ -56,15 +60,27 @@ class StreamJob:
         if intake.inbox or not self.in_order:
             self._drain(warehouse, source, intake)
             return warehouse
+        if intake.every:
+            raise ValueError(f"{self.name} needs an inbox to keep running")
         inbox = f"{warehouse.root}/{self.name}_inbox"
-        for files in deliver_in_order(read_table(spark, source, self.table), inbox, intake.replay_batches, self.whole):
+        history = read_table(spark, source, self.table).select(*self.columns)
+        for files in deliver_in_order(history, inbox, intake.replay_batches, self.whole):
             self._drain(warehouse, source, Intake(inbox, files_per_batch=files))
         return warehouse
 
     def _drain(self, warehouse: Warehouse, source: str, intake: Intake) -> None:
-        def apply_batch(rows: DataFrame, _batch_id: int) -> None:
-            with warehouse.run(self.name) as run:
-                self.apply(run, run.stage(rows))
+        """The stream says which files are new, and the job reads those as a batch.
 
-        rows = intake.read(warehouse.spark, source, self.table)
-        intake.run(rows.writeStream.foreachBatch(apply_batch), warehouse, self.name)
+        A micro-batch's own DataFrame is opaque to the optimizer: each of the job's outputs would
+        decode all its columns, and no join would know its size.
+        """
+        spark = warehouse.spark
+
+        def apply_batch(batch: DataFrame, _batch_id: int) -> None:
+            paths = [literal_pattern(unquote(row.file_path)) for row in batch.distinct().collect()]
+            if paths:
+                with warehouse.run(self.name) as run:
+                    self.apply(run, spark.read.schema(SCHEMAS[self.table]).parquet(*paths).select(*self.columns))
+
+        new_files = intake.read(spark, source, self.table).select("_metadata.file_path")
+        intake.run(new_files.writeStream.foreachBatch(apply_batch), warehouse, self.name)
