@@ -42,6 +42,7 @@ class Dialect:
 
 COMMA = Dialect(",")
 SEMICOLON = Dialect(";")
+PIPE = Dialect("|")
 PIPE_CARET = Dialect("|^|", quoted=False)
 
 

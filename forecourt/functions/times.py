@@ -63,6 +63,14 @@ def utc_date(instant: ColumnOrName) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86400).cast("int"))
 
 
+def utc_midnight(day: ColumnOrName) -> Column:
+    return F.timestamp_seconds(F.unix_date(day).cast("bigint") * 86400)
+
+
+def utc_time_of_day(instant: ColumnOrName) -> Column:
+    return F.substring_index(iso_text(instant), "T", -1)
+
+
 def iso_text(instant: ColumnOrName, zone: ColumnOrName | None = None) -> Column:
     """An instant as yyyy-MM-ddTHH:mm:ss on the clocks of `zone`, or of UTC."""
     return F.translate(F.substring(wall_clock(instant, zone).cast("string"), 1, _CLOCK_LENGTH), " ", "T")

@@ -8,8 +8,14 @@ from forecourt.plans.cdp.pii_export import pii_outbound_export
 from forecourt.plans.cdp.privacy import privacy_request_completion, privacy_request_handling
 from forecourt.plans.cdp.profiles import identity_match_load, score_syndication, score_update
 from forecourt.plans.crm.activities import lead_activity_load
+from forecourt.plans.crm.all_feeds import lead_all_feeds_load
 from forecourt.plans.crm.consumers import consumer_alias_groups, crm_consumer_patch, crm_consumer_upsert
-from forecourt.plans.crm.exports import lead_adf_export, lead_brand_adf_export, lead_webhook_payloads
+from forecourt.plans.crm.exports import (
+    appointment_adf_export,
+    lead_adf_export,
+    lead_brand_adf_export,
+    lead_webhook_payloads,
+)
 from forecourt.plans.crm.lead_formats import (
     lead_json_format,
     lead_reference_join,
@@ -20,22 +26,38 @@ from forecourt.plans.crm.lead_updates import lead_update_apply, lead_update_scre
 from forecourt.plans.crm.leads import lead_duplicate_screen, lead_load
 from forecourt.plans.crm.marketplace import market_lead_format, market_lead_person_match, market_lead_vehicle_match
 from forecourt.plans.crm.salespersons import lead_salesperson_sync
-from forecourt.plans.crm.search import lead_lookup, lead_search
+from forecourt.plans.crm.search import lead_activity_search, lead_lookup, lead_search
 from forecourt.plans.dealers import dealer_config_pages
-from forecourt.plans.dms.all_feeds import repair_order_all_feeds_load
+from forecourt.plans.dms.all_feeds import (
+    appointment_all_feeds_load,
+    repair_order_all_feeds_load,
+    vehicle_sale_all_feeds_load,
+)
 from forecourt.plans.dms.appointments import appointment_load, service_contract_load
+from forecourt.plans.dms.bundles import (
+    appointment_bundle_format,
+    repair_order_bundle_format,
+    vehicle_sale_bundle_format,
+)
 from forecourt.plans.dms.customers import customer_optin_backfill
 from forecourt.plans.dms.deals import deal_lookup_keys, vehicle_sale_format
-from forecourt.plans.dms.file_sets import file_set_completeness, file_set_orphans, repair_order_set_merge
+from forecourt.plans.dms.file_sets import (
+    appointment_set_merge,
+    file_set_completeness,
+    file_set_orphans,
+    repair_order_set_merge,
+    vehicle_sale_set_merge,
+)
 from forecourt.plans.dms.history import historical_backfill_plan, history_file_split
-from forecourt.plans.dms.onboarding import dealer_onboarding
-from forecourt.plans.dms.op_codes import repair_order_op_code_load
-from forecourt.plans.dms.order_bundles import repair_order_bundle_format
-from forecourt.plans.dms.order_formats import (
+from forecourt.plans.dms.history_exports import (
+    appointment_history_format,
     repair_order_history_format,
-    repair_order_json_format,
-    repair_order_lines_format,
+    vehicle_sale_history_format,
 )
+from forecourt.plans.dms.json_feeds import appointment_json_format, repair_order_json_format
+from forecourt.plans.dms.onboarding import dealer_onboarding
+from forecourt.plans.dms.op_codes import repair_order_op_code_load
+from forecourt.plans.dms.order_lines import repair_order_lines_format
 from forecourt.plans.dms.payments import deal_payment_schedule
 from forecourt.plans.dms.repair_orders import repair_order_lineage, repair_order_load, repair_order_replay
 from forecourt.plans.dms.sale_imports import sale_import_copy
@@ -49,12 +71,20 @@ from forecourt.plans.dms.search import (
 from forecourt.plans.dms.xml_feeds import appointment_xml_format, repair_order_xml_format, vehicle_sale_xml_format
 from forecourt.plans.inventory.exports import inventory_export, inventory_syndication
 from forecourt.plans.inventory.listings import listing_event_load, listing_option_enrichment
-from forecourt.plans.inventory.page_links import inventory_page_link_merge, inventory_page_link_update
+from forecourt.plans.inventory.page_links import (
+    inventory_page_link_merge,
+    inventory_page_link_update,
+    listing_page_link_lookup,
+)
 from forecourt.plans.inventory.pickup import inventory_file_pickup
-from forecourt.plans.inventory.snapshots import inventory_search, inventory_snapshot_load
+from forecourt.plans.inventory.snapshots import inventory_json_load, inventory_search, inventory_snapshot_load
 from forecourt.plans.inventory.stock_formats import inventory_csv_format, inventory_json_format, inventory_xml_to_csv
 from forecourt.plans.monitoring.logs import credential_redaction, failed_message_replay
-from forecourt.plans.monitoring.reconciliation import feed_schema_check, source_table_reconciliation
+from forecourt.plans.monitoring.reconciliation import (
+    feed_schema_check,
+    source_table_reconciliation,
+    vehicle_sale_reconciliation,
+)
 from forecourt.plans.monitoring.silence import (
     missing_data_report,
     missing_files_report,
@@ -70,9 +100,15 @@ from forecourt.streaming.inventory import inventory_stream_load
 
 __all__ = [
     "activity_event_stream",
+    "appointment_adf_export",
+    "appointment_all_feeds_load",
+    "appointment_bundle_format",
     "appointment_conversion",
+    "appointment_history_format",
+    "appointment_json_format",
     "appointment_load",
     "appointment_search",
+    "appointment_set_merge",
     "appointment_stream_load",
     "appointment_xml_format",
     "booking_load",
@@ -102,6 +138,7 @@ __all__ = [
     "inventory_export",
     "inventory_file_pickup",
     "inventory_json_format",
+    "inventory_json_load",
     "inventory_page_link_merge",
     "inventory_page_link_update",
     "inventory_search",
@@ -110,7 +147,9 @@ __all__ = [
     "inventory_syndication",
     "inventory_xml_to_csv",
     "lead_activity_load",
+    "lead_activity_search",
     "lead_adf_export",
+    "lead_all_feeds_load",
     "lead_brand_adf_export",
     "lead_duplicate_screen",
     "lead_json_format",
@@ -127,6 +166,7 @@ __all__ = [
     "lead_xml_format",
     "listing_event_load",
     "listing_option_enrichment",
+    "listing_page_link_lookup",
     "load_change_event_stream",
     "market_lead_format",
     "market_lead_person_match",
@@ -162,8 +202,13 @@ __all__ = [
     "stale_exports_report",
     "support_alert_stream",
     "unanswered_pii_files",
+    "vehicle_sale_all_feeds_load",
+    "vehicle_sale_bundle_format",
     "vehicle_sale_format",
+    "vehicle_sale_history_format",
     "vehicle_sale_load",
+    "vehicle_sale_reconciliation",
     "vehicle_sale_search",
+    "vehicle_sale_set_merge",
     "vehicle_sale_xml_format",
 ]

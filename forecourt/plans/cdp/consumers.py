@@ -88,6 +88,20 @@ def consumer_history(versions: DataFrame, stored: DataFrame | None) -> DataFrame
     )
 
 
+def load_consumers(rows: DataFrame, links: DataFrame, target: str | None) -> Warehouse:
+    """The table and its history change in the same commit, so neither can be ahead of the other."""
+    warehouse = Warehouse(rows.sparkSession, target)
+    with warehouse.run("consumer_load") as run:
+        checked = run.stage(with_reasons(run.unseen(rows, "file_id"), links))
+        versions = consumer_versions(checked)
+        run.merge(CONSUMERS, versions, LINE_ORDER, _POLICY)
+        run.quarantine(checked.withColumn("reason", F.get("reasons", 0)))
+        unreachable = checked.where(F.array_contains("reasons", "no_contact"))
+        run.report("rows_without_contact", unreachable.groupBy("file_id").count())
+        run.append(CONSUMER_HISTORY, consumer_history(versions, run.stored(CONSUMERS)))
+    return warehouse
+
+
 def current_consumers(spark: SparkSession, source: str, target: str | None) -> DataFrame:
     """The consumers stored in `target`, or without one those that loading all of `source` would give."""
     if target:
@@ -103,10 +117,15 @@ def current_history(spark: SparkSession, source: str, target: str | None) -> Dat
 
 
 def consumer_load(
-    spark: SparkSession, source: str, target: str | None = None, landed: LandingRange = ALL_TIME
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    landed: LandingRange = ALL_TIME,
+    folder: str | None = None,
 ) -> DataFrame:
     """Upsert the consumers of new files. A row replaces all text, but only the consent flags that it states."""
-    consumers = _load(spark, source, target, landed).read(CONSUMERS)
+    rows = read_table(spark, source, "consumer_rows", landed, folder)
+    consumers = load_consumers(rows, read_links(spark, source), target).read(CONSUMERS)
     return consumers.withColumn("updated_at", F.expr("if(versions > 1, updated_at, NULL)")).drop("versions")
 
 
@@ -114,13 +133,10 @@ def consumer_audit_log(
     spark: SparkSession, source: str, target: str | None = None, landed: LandingRange = ALL_TIME
 ) -> DataFrame:
     """Load new consumer files, and return the columns, old values and new values of every change so far."""
-    return (
-        _load(spark, source, target, landed)
-        .read(CONSUMER_HISTORY)
-        .where("changed_columns IS NOT NULL")
-        .selectExpr(
-            "file_id", "line_no", *CONSUMER_KEY, "landed_at AS changed_at", "changed_columns", "old_values", "new_values"
-        )
+    rows = read_table(spark, source, "consumer_rows", landed)
+    history = load_consumers(rows, read_links(spark, source), target).read(CONSUMER_HISTORY)
+    return history.where("changed_columns IS NOT NULL").selectExpr(
+        "file_id", "line_no", *CONSUMER_KEY, "landed_at AS changed_at", "changed_columns", "old_values", "new_values"
     )
 
 
@@ -146,20 +162,6 @@ def consumer_file_batching(
     )
 
 
-def _load(spark: SparkSession, source: str, target: str | None, landed: LandingRange) -> Warehouse:
-    """The table and its history change in the same commit, so neither can be ahead of the other."""
-    warehouse = Warehouse(spark, target)
-    with warehouse.run("consumer_load") as run:
-        rows = run.unseen(read_table(spark, source, "consumer_rows", landed), "file_id")
-        checked = run.stage(with_reasons(rows, read_links(spark, source)))
-        versions = consumer_versions(checked)
-        run.merge(CONSUMERS, versions, LINE_ORDER, _POLICY)
-        run.quarantine(checked.withColumn("reason", F.get("reasons", 0)))
-        run.report("rows_without_contact", checked.where(F.array_contains("reasons", "no_contact")).groupBy("file_id").count())
-        run.append(CONSUMER_HISTORY, consumer_history(versions, run.stored(CONSUMERS)))
-    return warehouse
-
-
 def _batch_files(batched: DataFrame) -> DataFrame:
     """The text of each batch; a batch is small enough to be put together in one task."""
     columns = batched.drop("row_no").columns

@@ -11,8 +11,9 @@ from forecourt.sources.landing import ALL_TIME, LandingRange
 from forecourt.sources.links import links_of, with_link
 from forecourt.sources.tables import read_links, read_table
 from forecourt.storage.layouts import CSV_WITH_HEADER, Folder
+from forecourt.storage.run import Run
 from forecourt.storage.scratch import materialize
-from forecourt.storage.warehouse import Run, Warehouse
+from forecourt.storage.warehouse import Warehouse
 
 # What the products write as vendor when they got a consumer through us.
 CRM_PLACEHOLDER = "unified_crm_layer"

@@ -161,5 +161,6 @@ def score_syndication(
         )
     )
     with Warehouse(spark, target).run("score_syndication") as run:
-        run.publish(SCORE_FILES, exported.withColumn("run_date", utc_date("run_at")))
-    return exported
+        unsent = run.unseen(exported, "dealer_code", "product", "customer_id", time="run_at")
+        run.publish(SCORE_FILES, unsent.withColumn("run_date", utc_date("run_at")))
+    return unsent

@@ -14,7 +14,7 @@ from forecourt.operators.mapping import with_computed
 from forecourt.plans.zones import Zone
 from forecourt.sources.landing import MESSAGE_ORDER
 from forecourt.storage.layouts import Table
-from forecourt.storage.warehouse import Run
+from forecourt.storage.run import Run
 
 LEAD_KEY = ("dealer_code", "crm_lead_id")
 # Only enquiries made online are followed up; walk-ins and calls stay with the dealer.

@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 
 from forecourt.functions import lists
 from forecourt.functions.base import named, recode, record
-from forecourt.functions.text import first_filled, last_digits, or_blank
-from forecourt.functions.times import iso_text
+from forecourt.functions.text import first_filled, last_digits, or_blank, or_null
+from forecourt.functions.times import iso_text, wall_clock
 from forecourt.functions.xml_text import element, value_element
-from forecourt.plans.crm.catalog import take_leads
+from forecourt.operators.joins import lookup
+from forecourt.operators.rules import accepted
+from forecourt.plans.crm.activities import judge_activities
+from forecourt.plans.crm.catalog import LEAD_KEY, first_messages, take_leads
 from forecourt.sources.landing import ALL_TIME, LandingRange
-from forecourt.sources.links import brand, with_link
+from forecourt.sources.links import brand, with_link, zone_or_utc
 from forecourt.sources.tables import read_links, read_table
 from forecourt.storage.layouts import Folder
 from forecourt.storage.scratch import materialize
@@ -22,9 +25,11 @@ from forecourt.storage.warehouse import Warehouse
 # What the makers' lead programs want to read where a lead says nothing.
 UNKNOWN_NAME = {"Avrelle": "Anonymous", "Brontac": "Not Available"}
 UNKNOWN_VALUES = {"postal_code": "00000", "model": "Any/All", "model_year": "2025"}
+BOOKING_REQUEST = "The customer would like an appointment.\nDate: %s\nTime: %s"
 
 ADF_OUTBOX = Folder("adf_outbox", by=["dealer_code"], format="text")
 BRAND_OUTBOX = Folder("brand_adf_outbox", by=["brand", "dealer_code"], format="text")
+APPOINTMENT_OUTBOX = Folder("appointment_adf_outbox", by=["dealer_code"], format="text")
 WEBHOOK_OUTBOX = Folder("webhook_outbox", format="json")
 
 _VEHICLE = ("model_year", "make", "model", "vin", "stock_no")
@@ -86,6 +91,28 @@ def brand_documents(leads: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
+def appointment_requests(activities: DataFrame, leads: DataFrame, links: DataFrame) -> DataFrame:
+    """The lead's document once more for each appointment, with the dealer-local date and time in its comments."""
+    wanted = activities.where("activity_type = 'appointment'").select(*LEAD_KEY, "message_id", "due_at")
+    details = _adf_values(leads, links).drop("message_id")
+    local = wall_clock("due_at", F.coalesce("zone", F.lit("UTC")))
+    scheduled = lookup(wanted, details, LEAD_KEY, "inner").withColumns(
+        {
+            "appointment_date": F.upper(F.date_format(local.cast("date"), "dd-MMM-yyyy")),
+            "appointment_time": F.format_string(
+                "%d:%02d %s",
+                (F.hour(local) + 11) % 12 + 1,
+                F.minute(local),
+                F.when(F.hour(local) < 12, "AM").otherwise("PM"),
+            ),
+        }
+    )
+    request = F.format_string(BOOKING_REQUEST, "appointment_date", "appointment_time")
+    return scheduled.withColumn("lead_comment", F.concat_ws("\n\n", request, or_null("lead_comment"))).select(
+        "message_id", *LEAD_KEY, "appointment_date", "appointment_time", adf_document().alias("document")
+    )
+
+
 def notifications(leads: DataFrame, links: DataFrame) -> DataFrame:
     vehicle = lists.first("vehicles")
     values = {
@@ -126,6 +153,19 @@ def lead_brand_adf_export(
     return documents.drop("dealer_code")
 
 
+def appointment_adf_export(
+    spark: SparkSession, source: str, target: str | None = None, landed: LandingRange = ALL_TIME
+) -> DataFrame:
+    """Ask dealers to book the appointments agreed on their leads, as ADF, which any CRM can take in."""
+    links = read_links(spark, source)
+    leads = first_messages(read_table(spark, source, "lead_records", LandingRange(end=landed.end)))
+    with Warehouse(spark, target).run("appointment_adf_export") as run:
+        changes = run.unseen(read_table(spark, source, "lead_changes", landed), "message_id")
+        documents = materialize(appointment_requests(accepted(judge_activities(changes, leads, links)), leads, links))
+        run.publish(APPOINTMENT_OUTBOX, documents.select(*APPOINTMENT_OUTBOX.by, "document"))
+    return documents
+
+
 def lead_webhook_payloads(
     spark: SparkSession, source: str, target: str | None = None, landed: LandingRange = ALL_TIME
 ) -> DataFrame:
@@ -138,6 +178,6 @@ def lead_webhook_payloads(
 
 
 def _adf_values(leads: DataFrame, links: DataFrame) -> DataFrame:
-    linked = with_link(leads, links, "crm", "inner", dealer_name="dealer_name", brand=brand())
+    linked = with_link(leads, links, "crm", "inner", dealer_name="dealer_name", brand=brand(), zone=zone_or_utc())
     vehicle = {name: lists.first("vehicles")[name] for name in _VEHICLE}
     return linked.withColumns({**vehicle, "request_date": F.concat(iso_text("landed_at"), F.lit("Z"))})

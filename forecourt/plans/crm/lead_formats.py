@@ -16,8 +16,8 @@ from forecourt.sources.documents import LINEAGE, RECORD, json_documents, records
 from forecourt.sources.landing import ALL_TIME, LandingRange
 from forecourt.sources.links import setting, with_link
 from forecourt.sources.tables import read_feed, read_links
+from forecourt.storage.run import Run
 from forecourt.storage.scratch import materialize
-from forecourt.storage.warehouse import Run
 
 # Polls overlap, and a lead older than this was already taken from an earlier one.
 POLL_WINDOW = "INTERVAL 10 MINUTES"

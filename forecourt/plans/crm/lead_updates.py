@@ -17,8 +17,9 @@ from forecourt.sources.links import with_link
 from forecourt.sources.schemas import SCHEMAS
 from forecourt.sources.tables import read_links, read_table
 from forecourt.storage.layouts import Table
+from forecourt.storage.run import Run
 from forecourt.storage.scratch import materialize
-from forecourt.storage.warehouse import Run, Warehouse
+from forecourt.storage.warehouse import Warehouse
 
 _LEAD = "dealer_code string, crm_lead_id string"
 WAITING_UPDATES = Table(

@@ -7,21 +7,25 @@ from forecourt.functions import lists
 from forecourt.functions.base import is_true, named
 from forecourt.functions.json_text import parse_json
 from forecourt.functions.text import filled, or_null
+from forecourt.functions.times import iso_text
+from forecourt.operators.filters import Filters, apply_filters
 from forecourt.operators.joins import lookup
 from forecourt.operators.mapping import with_computed
 from forecourt.operators.ordered import descending
 from forecourt.operators.paging import paginate
-from forecourt.operators.rules import first_that_applies
+from forecourt.operators.rules import accepted, first_that_applies
+from forecourt.plans.crm.activities import ACTIVITIES, judge_activities
 from forecourt.plans.crm.catalog import LEAD_KEY, applicable, first_messages, read_changes
 from forecourt.sources.landing import MESSAGE_ORDER, LandingRange
-from forecourt.sources.links import with_link
+from forecourt.sources.links import with_link, zone_or_utc
 from forecourt.sources.tables import read_links, read_table
 from forecourt.storage.scratch import materialize
+from forecourt.storage.warehouse import Warehouse
 
 
 def visible_to(rows: DataFrame, links: DataFrame, caller: str | None) -> DataFrame:
     """A partner sees only the dealers whose CRM it is; a caller of None is one of our own services."""
-    linked = with_link(rows, links, "crm", "inner", partner="partner")
+    linked = with_link(rows, links, "crm", "inner", partner="partner", zone=zone_or_utc())
     return linked if caller is None else linked.where(F.col("partner") == caller)
 
 
@@ -90,3 +94,28 @@ def lead_search(
 def lead_lookup(spark: SparkSession, source: str) -> DataFrame:
     """Resolve every CRM lead id to its lead, team and activities, unless it is unknown or ambiguous."""
     return resolve_leads(read_table(spark, source, "lead_records"), read_table(spark, source, "lead_changes"))
+
+
+def lead_activity_search(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    caller: str | None = None,
+    filters: Filters | None = None,
+    page_size: int = 20,
+) -> DataFrame:
+    """Serve each lead's valid activities, newest first, in pages, with their due time on the dealer's clock."""
+    links = read_links(spark, source)
+    if target:
+        activities = Warehouse(spark, target).read(ACTIVITIES)
+    else:
+        leads = first_messages(read_table(spark, source, "lead_records"))
+        activities = accepted(judge_activities(read_table(spark, source, "lead_changes"), leads, links))
+    shown = activities.select(*LEAD_KEY, *MESSAGE_ORDER, "activity_type", "notes", "due_at")
+    matches = materialize(apply_filters(visible_to(shown, links, caller), filters or {}, strict=True))
+    newest_first = [descending(F.unix_micros("landed_at")), descending("message_id")]
+    return paginate(matches, LEAD_KEY, newest_first, page_size).select(
+        *LEAD_KEY,
+        *"message_id page position total_records activity_type notes".split(),
+        iso_text("due_at", "zone").alias("due_local"),
+    )

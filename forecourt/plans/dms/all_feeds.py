@@ -1,62 +1,69 @@
-"""From every partner's raw repair orders through the unified zone into one table."""
+"""From every partner's raw records through the unified zone into one table per kind of record."""
 
-from functools import reduce
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions.text import empty
+from forecourt.functions.text import empty, or_null
 from forecourt.operators.dedupe import first_per_key
 from forecourt.operators.joins import flag_known
 from forecourt.operators.merge import Policy
 from forecourt.operators.rules import screen
-from forecourt.plans.dms.catalog import REPAIR_ORDER_ZONE
-from forecourt.plans.dms.order_bundles import format_order_bundles
-from forecourt.plans.dms.order_formats import format_json_orders, format_order_history, format_order_lines
-from forecourt.plans.dms.xml_feeds import format_xml_orders
+from forecourt.plans.dms import bundles, history_exports, json_feeds, xml_feeds
+from forecourt.plans.dms.appointments import APPOINTMENT_KEY, format_appointment_messages, newest_versions
+from forecourt.plans.dms.catalog import APPOINTMENT_ZONE, REPAIR_ORDER_ZONE, VEHICLE_SALE_ZONE
+from forecourt.plans.dms.deals import format_deals
+from forecourt.plans.dms.order_lines import format_order_lines
+from forecourt.plans.dms.sales import SALE_KEY
+from forecourt.plans.zones import ARRIVAL_ORDER, Zone, format_feeds
 from forecourt.sources.landing import ALL_TIME, LandingRange
 from forecourt.sources.links import active_links, for_each_dms_link
 from forecourt.sources.tables import read_links, read_table
 from forecourt.storage.layouts import Table
-from forecourt.storage.warehouse import Run, Warehouse
+from forecourt.storage.run import Run
+from forecourt.storage.warehouse import Warehouse
 
-FILE_FORMATTERS = {
-    "ro_xml": format_xml_orders,
-    "ro_json": format_json_orders,
-    "ro_bundle": format_order_bundles,
-    "ro_history": format_order_history,
+ORDER_FEEDS = {
+    "ro_xml": xml_feeds.format_xml_orders,
+    "ro_json": json_feeds.format_json_orders,
+    "ro_bundle": bundles.format_order_bundles,
+    "ro_history": history_exports.format_order_history,
+}
+SALE_FEEDS = {
+    "sale_xml": xml_feeds.format_xml_sales,
+    "sale_bundle": bundles.format_sale_bundles,
+    "sale_history": history_exports.format_sale_history,
+}
+APPOINTMENT_FEEDS = {
+    "appointment_xml": xml_feeds.format_xml_appointments,
+    "appointment_json": json_feeds.format_json_appointments,
+    "appointment_bundle": bundles.format_appointment_bundles,
+    "appointment_history": history_exports.format_appointment_history,
 }
 
+# Where each row's latest version came from.
+_TRACE = ["last_source", "last_file_id", "last_path", "last_position"]
+_TRACE_COLUMNS = "last_file_id bigint, last_path string, last_position int"
 PARTNER_ORDERS = Table(
     "all_partner_repair_orders",
-    """link_id bigint, ro_no string, open_date date, total_amount double, sources array<string>, last_source string,
-    versions bigint, last_file_id bigint, last_path string, last_position int""",
+    f"""link_id bigint, ro_no string, open_date date, total_amount double, sources array<string>, last_source string,
+    versions bigint, {_TRACE_COLUMNS}""",
     key=("link_id", "ro_no"),
 )
-_POLICY = Policy(
-    latest=["last_source", "last_file_id", "last_path", "last_position"],
-    latest_known=["open_date", "total_amount"],
-    total=["versions"],
-    united=["sources"],
+PARTNER_SALES = Table(
+    "all_partner_vehicle_sales",
+    f"""link_id bigint, vin string, sale_date date, only_for string, customer_no string, listed_price double,
+    vehicle_cost double, trade_in_value double, has_service_contract boolean, sources array<string>,
+    last_source string, versions bigint, {_TRACE_COLUMNS}""",
+    key=SALE_KEY,
+)
+PARTNER_APPOINTMENTS = Table(
+    "all_partner_appointments",
+    f"""link_id bigint, appointment_no string, slot_date date, slot_time string, vin string, updated_at timestamp,
+    created_at timestamp, messages bigint, ignored bigint, last_source string, {_TRACE_COLUMNS}""",
+    key=APPOINTMENT_KEY,
 )
-
-
-def format_all_orders(lines: DataFrame, files: DataFrame, current_year: int) -> DataFrame:
-    """The orders of all formats, each checked against the unified schema and marked with its `source`."""
-    formatted = {"ro_lines": format_order_lines(lines, current_year)}
-    for feed, formatter in FILE_FORMATTERS.items():
-        formatted[feed] = formatter(files.where(F.col("feed") == feed).drop("feed"))
-    for orders in formatted.values():
-        REPAIR_ORDER_ZONE.validate(orders)
-    marked = [orders.withColumn("source", F.lit(name)) for name, orders in formatted.items()]
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), marked)
-
-
-def apply_unified_orders(run: Run, orders: DataFrame, links: DataFrame) -> None:
-    firsts = first_per_key(orders, ["source", "file_id", "dealer_code", "ro_no"], ["position"])
-    traced = {f"last_{name}": F.col(name) for name in ("source", "file_id", "path", "position")}
-    versions = firsts.withColumns({**traced, "sources": F.array("source"), "versions": F.lit(1)})
-    run.merge(PARTNER_ORDERS, for_each_dms_link(versions, links), ["landed_at", "source", "file_id"], _POLICY)
 
 
 def repair_order_all_feeds_load(
@@ -69,11 +76,63 @@ def repair_order_all_feeds_load(
     """Format five partners' repair orders, write them to the unified zone and load one table from there."""
     warehouse, links = Warehouse(spark, target), read_links(spark, source)
     with warehouse.run("repair_order_all_feeds_load") as run:
-        lines = run.unseen(read_table(spark, source, "ro_lines", landed), "file_id", ledger="line_files")
-        files = read_table(spark, source, "landed_files", landed).where(F.col("feed").isin(*FILE_FORMATTERS))
-        orders = format_all_orders(lines, run.unseen(files, "file_id", ledger="landed_files"), current_year)
-        orders = flag_known(orders, active_links(links, "dms"), ["dealer_code"], "_linked")
-        screened = screen(orders, no_order_number=empty("ro_no"), unknown_dealer=~F.col("_linked")).drop("_linked")
-        zone_folder = REPAIR_ORDER_ZONE.publish(run, run.stage(screened)).result()
-        apply_unified_orders(run, REPAIR_ORDER_ZONE.read(spark, zone_folder), links)
-    return warehouse.read(PARTNER_ORDERS).drop("last_file_id", "last_path", "last_position")
+        lines = run.unseen(read_table(spark, source, "ro_lines", landed), "file_id")
+        formatted = format_feeds(run, read_table(spark, source, "landed_files", landed), ORDER_FEEDS)
+        formatted["ro_lines"] = format_order_lines(lines, current_year)
+        orders = _through_zone(run, REPAIR_ORDER_ZONE, formatted, links, no_order_number=empty("ro_no"))
+        versions = _first_in_file(orders, links, "ro_no")
+        run.merge(PARTNER_ORDERS, versions, ARRIVAL_ORDER, _filling_gaps("open_date", "total_amount"))
+    return warehouse.read(PARTNER_ORDERS).drop(*_TRACE[1:])
+
+
+def vehicle_sale_all_feeds_load(
+    spark: SparkSession, source: str, target: str | None = None, landed: LandingRange = ALL_TIME
+) -> DataFrame:
+    """Load the sales of all partners into one table by link, VIN and date; each fills the others' gaps."""
+    warehouse, links = Warehouse(spark, target), read_links(spark, source)
+    with warehouse.run("vehicle_sale_all_feeds_load") as run:
+        formatted = format_feeds(run, read_table(spark, source, "landed_files", landed), SALE_FEEDS)
+        deals = run.unseen(read_table(spark, source, "deal_records", landed), "file_id")
+        sales = _through_zone(run, VEHICLE_SALE_ZONE, formatted | {"deal_records": format_deals(deals)}, links)
+        versions = _first_in_file(sales.withColumn("vin", or_null("vin")), links, "vin", "sale_date").withColumn(
+            "only_for", F.expr("if(vin IS NULL OR sale_date IS NULL, concat_ws('/', source, file_id, position), NULL)")
+        )
+        policy = _filling_gaps("customer_no", "listed_price", "vehicle_cost", "trade_in_value", "has_service_contract")
+        run.merge(PARTNER_SALES, versions, ARRIVAL_ORDER, policy)
+    return warehouse.read(PARTNER_SALES).drop("only_for", *_TRACE[1:])
+
+
+def appointment_all_feeds_load(
+    spark: SparkSession, source: str, target: str | None = None, landed: LandingRange = ALL_TIME
+) -> DataFrame:
+    """Load the appointments of all partners into one table, where the version with the newest time stands."""
+    warehouse, links = Warehouse(spark, target), read_links(spark, source)
+    with warehouse.run("appointment_all_feeds_load") as run:
+        formatted = format_feeds(run, read_table(spark, source, "landed_files", landed), APPOINTMENT_FEEDS)
+        messages = run.unseen(read_table(spark, source, "appointment_messages", landed), "message_id")
+        formatted["appointment_messages"] = format_appointment_messages(messages)
+        unified = _through_zone(run, APPOINTMENT_ZONE, formatted, links, no_appointment_number=empty("appointment_no"))
+        state = ["slot_date", "slot_time", "vin", "updated_at", *_TRACE]
+        versions = for_each_dms_link(unified, links).select(*APPOINTMENT_KEY, *ARRIVAL_ORDER, "created_at", *state)
+        stored = run.stored(PARTNER_APPOINTMENTS)
+        run.upsert(PARTNER_APPOINTMENTS, newest_versions(stored, run.stage(versions), ARRIVAL_ORDER, state))
+    return warehouse.read(PARTNER_APPOINTMENTS).drop(*_TRACE[1:])
+
+
+def _through_zone(
+    run: Run, zone: Zone, formatted: Mapping[str, DataFrame], links: DataFrame, **faults: Column
+) -> DataFrame:
+    """Write the usable records of all sources to the zone, and read them back from its folders."""
+    flagged = flag_known(zone.combine(formatted), active_links(links, "dms"), ["dealer_code"], "_linked")
+    screened = screen(flagged, **faults, unknown_dealer=~F.col("_linked")).drop("_linked")
+    written = zone.read(links.sparkSession, zone.publish(run, run.stage(screened)).result())
+    return written.withColumns({name: F.col(name.removeprefix("last_")) for name in _TRACE})
+
+
+def _first_in_file(unified: DataFrame, links: DataFrame, *key: str) -> DataFrame:
+    firsts = first_per_key(unified, ["file_id", "source", "dealer_code", *key], ["position"])
+    return for_each_dms_link(firsts.withColumns({"sources": F.array("source"), "versions": F.lit(1)}), links)
+
+
+def _filling_gaps(*columns: str) -> Policy:
+    return Policy(latest=_TRACE, latest_known=columns, total=["versions"], united=["sources"])

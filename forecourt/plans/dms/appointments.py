@@ -4,20 +4,25 @@ Messages can arrive days late, so the sender's time decides which version stands
 replaces the stored one only if that has no time or an earlier one.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.functions.base import named
 from forecourt.functions.text import empty, filled, spells
 from forecourt.operators.joins import flag_known, having, lookup
 from forecourt.operators.merge import Policy, fold
 from forecourt.operators.ordered import highest, over_earlier_rows
 from forecourt.operators.rules import rejected, screen
+from forecourt.plans.dms.catalog import APPOINTMENT_ZONE
 from forecourt.plans.dms.op_codes import only_for, with_op_code_ids
 from forecourt.sources.landing import ALL_TIME, MESSAGE_ORDER, LandingRange
 from forecourt.sources.links import active_links, for_each_dms_link
 from forecourt.sources.tables import read_links, read_table
 from forecourt.storage.layouts import Table
-from forecourt.storage.warehouse import Run, Warehouse
+from forecourt.storage.run import Run
+from forecourt.storage.warehouse import Warehouse
 
 APPOINTMENT_KEY = ("link_id", "appointment_no")
 APPOINTMENTS = Table(
@@ -54,22 +59,38 @@ def change_times(trans_type: Column, sent_at: Column) -> dict[str, Column]:
     }
 
 
-def merge_appointments(stored: DataFrame | None, messages: DataFrame, links: DataFrame) -> DataFrame:
-    """The new state of the appointments that `messages` are about; `ignored` counts late messages."""
-    dated = messages.where(filled("appointment_no")).withColumns(change_times(F.col("trans_type"), F.col("sent_at")))
-    distinct = dated.select("dealer_code", "appointment_no", "landed_at", "created_at", *_VERSION).distinct()
-    versions = for_each_dms_link(distinct, links).withColumns({"messages": F.lit(1), "ignored": F.lit(0)})
+def format_appointment_messages(messages: DataFrame) -> DataFrame:
+    """Messages as records of the unified zone, where each counts as a file of its own."""
+    texts = ["appointment_no", "converted_ro_no", "slot_date", "slot_time", "customer_no", "last_name", "vin"]
+    values = APPOINTMENT_ZONE.typed(texts) | change_times(F.col("trans_type"), F.col("sent_at"))
+    values["contracts"] = F.transform("contracts", lambda contract: contract.dropFields("expiration_miles"))
+    origin = {"file_id": "message_id", "reason": F.lit(None).cast("string")}
+    return messages.select("landed_at", "dealer_code", "op_codes", *named(origin | values)).distinct()
+
+
+def newest_versions(
+    stored: DataFrame | None, versions: DataFrame, order: Sequence[str], state: Sequence[str]
+) -> DataFrame:
+    """The `state` columns of the version of each appointment that stands; `ignored` counts late ones."""
+    versions = versions.withColumns({"messages": F.lit(1), "ignored": F.lit(0)})
     if stored is not None:
         # Stored rows have no landing time and thus come first.
         versions = versions.unionByName(having(stored, versions, APPOINTMENT_KEY), allowMissingColumns=True)
 
-    judged = over_earlier_rows(versions, APPOINTMENT_KEY, MESSAGE_ORDER, newest=highest("updated_at"))
+    judged = over_earlier_rows(versions, APPOINTMENT_KEY, order, newest=highest("updated_at"))
     applies = F.expr("newest IS NULL OR newest < updated_at")
     judged = judged.withColumns(
-        {"version": F.when(applies, F.struct(*_VERSION)), "ignored": F.when(applies, F.col("ignored")).otherwise(1)}
+        {"version": F.when(applies, F.struct(*state)), "ignored": F.when(applies, F.col("ignored")).otherwise(1)}
     )
     policy = Policy(latest_known=["version"], first=["created_at"], total=["messages", "ignored"])
-    return APPOINTMENTS.conform(fold(judged, APPOINTMENT_KEY, MESSAGE_ORDER, policy).select("*", "version.*"))
+    return fold(judged, APPOINTMENT_KEY, order, policy).select("*", "version.*").drop("version")
+
+
+def merge_appointments(stored: DataFrame | None, messages: DataFrame, links: DataFrame) -> DataFrame:
+    """The new state of the appointments that `messages` are about."""
+    dated = messages.where(filled("appointment_no")).withColumns(change_times(F.col("trans_type"), F.col("sent_at")))
+    distinct = dated.select("dealer_code", "appointment_no", "landed_at", "created_at", *_VERSION).distinct()
+    return newest_versions(stored, for_each_dms_link(distinct, links), MESSAGE_ORDER, _VERSION)
 
 
 def apply_appointments(run: Run, messages: DataFrame, links: DataFrame) -> None:

@@ -1,13 +1,23 @@
 """The unified schemas of dealer-system records."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from forecourt.functions.text import or_blank
 from forecourt.plans.zones import Zone
 
+OP_CODE_LENGTH = 255
+OP_DESC_LENGTH = 305
+# Where a feed doesn't say whether a vehicle is new, its age and this mileage decide.
+NEW_VEHICLE_MILES = 3000
+
 _CONSUMER = """
     customer_no string, first_name string, last_name string, email string, cell_phone string, home_phone string,
-    postal_code string, email_optin boolean, sms_optin boolean, optin boolean"""
+    address string, city string, state string, postal_code string,
+    email_optin boolean, phone_optin boolean, mail_optin boolean, sms_optin boolean, optin boolean"""
 _VEHICLE = """
-    vin string, oem_name string, make string, model string, model_year int, mileage bigint, new_or_used string,
-    warranty_end date"""
+    vin string, stock_no string, oem_name string, make string, model string, model_year int, mileage bigint,
+    new_or_used string, warranty_end date"""
 _OP_CODES = "op_codes array<struct<op_code:string, op_desc:string>>"
 
 REPAIR_ORDER_ZONE = Zone(
@@ -29,13 +39,16 @@ VEHICLE_SALE_ZONE = Zone(
     {
         "dealer": "dms_id string",
         "vehicle_sale": """
-            deal_id string, sale_date date, delivery_date date, listed_price double, msrp double, adjustment double,
-            vehicle_cost double, trade_in_value double, trade_payoff double, has_service_contract boolean,
-            payment_type string, amount_financed double, apr double""",
+            deal_id string, deal_type string, sale_date date, delivery_date date, days_in_stock int,
+            listed_price double, msrp double, adjustment double, vehicle_cost double, sales_tax double,
+            profit double, trade_in_value double, trade_payoff double, has_service_contract boolean,
+            payment_type string, amount_financed double, apr double, finance_term int, monthly_payment double,
+            first_payment date, payoff_date date, residual_value double, miles_per_year int,
+            lease_mileage_limit double, salesperson_id string, salesperson_name string""",
         "consumer": _CONSUMER,
-        "cobuyer": "cobuyer_no string, cobuyer_first_name string, cobuyer_last_name string",
+        "cobuyer": "cobuyer_no string, cobuyer_first_name string, cobuyer_last_name string, cobuyer_email string",
         "vehicle": _VEHICLE,
-        "trade_in": "trade_in_vin string",
+        "trade_in": "trade_in_vin string, trade_in_make string, trade_in_model string, trade_in_year int",
         "service_contracts": "contract_names array<string>",
     },
 )
@@ -46,10 +59,16 @@ APPOINTMENT_ZONE = Zone(
         "dealer": "dms_id string",
         "appointment": """
             appointment_no string, converted_ro_no string, slot_date date, slot_time string, rescheduled boolean,
-            updated_at timestamp, created_at timestamp""",
+            updated_at timestamp, created_at timestamp, booked_through string, reason_code string,
+            comments string, last_ro_no string, last_ro_date date""",
         "consumer": _CONSUMER,
         "vehicle": _VEHICLE,
         "op_codes": _OP_CODES,
         "service_contracts": "contracts array<struct<contract_no:string, contract_name:string>>",
     },
 )
+
+
+def cut(text: Column, length: int) -> Column:
+    """Text cut to what the tables hold, with '' for null."""
+    return F.substring(or_blank(text), 1, length)

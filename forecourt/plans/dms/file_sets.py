@@ -1,4 +1,10 @@
-"""Deliveries of three semicolon-separated files in one folder: orders, customers and vehicles."""
+"""Deliveries of three semicolon-separated files in one folder.
+
+The main file has repair orders, sales or appointments; the other two have their customers and vehicles.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -6,122 +12,199 @@ from pyspark.sql import functions as F
 from forecourt.functions import lists
 from forecourt.functions.base import named, record
 from forecourt.functions.delimited import SEMICOLON
-from forecourt.functions.numbers import to_int, to_number
+from forecourt.functions.numbers import to_number
 from forecourt.functions.paths import path_date, path_folder, path_name
 from forecourt.functions.text import filled, or_null
 from forecourt.functions.times import to_date, utc_date
 from forecourt.operators.dedupe import first_per_key, last_per_key
 from forecourt.operators.joins import having, lookup
-from forecourt.operators.rules import accepted, all_that_apply, rejected
-from forecourt.plans.dms.catalog import REPAIR_ORDER_ZONE
+from forecourt.operators.rules import accepted, all_that_apply, rejected, screen
+from forecourt.plans.dms.catalog import APPOINTMENT_ZONE, REPAIR_ORDER_ZONE, VEHICLE_SALE_ZONE
+from forecourt.plans.zones import Zone
 from forecourt.sources.documents import LINEAGE, delimited_rows
 from forecourt.sources.landing import ALL_TIME, FILE_ORDER, LandingRange
 from forecourt.sources.tables import read_feed
 from forecourt.storage.layouts import Folder
+from forecourt.storage.run import Run
 from forecourt.storage.scratch import materialize
-from forecourt.storage.warehouse import Run, Warehouse
-
-# A file is of a type if its name contains the type; the headers that each type has.
-FILE_TYPES = {
-    "CONS": {
-        "customer_no": "dealer customer no",
-        "first_name": "first name",
-        "last_name": "last name",
-        "email": "email",
-        "cell_phone": "cell phone",
-    },
-    "RO": {
-        "ro_no": "repair order no",
-        "open_date": "open date",
-        "consumer_id": "consumer id",
-        "vin": "vin no",
-        "total": "total amount",
-        "op_code": "operation code",
-        "op_desc": "operation desc",
-    },
-    "VEH": {"vin": "vin no", "oem_name": "oem name", "model": "model", "make": "make", "model_year": "year"},
+from forecourt.storage.warehouse import Warehouse
+
+_DATE = "dd/MM/yy"
+# The files' headers in lower case, by our column names.
+CUSTOMER_HEADERS = {
+    "customer_no": "dealer customer no",
+    "first_name": "first name",
+    "last_name": "last name",
+    "email": "email",
+    "cell_phone": "cell phone",
+}
+VEHICLE_HEADERS = {"vin": "vin no", "oem_name": "oem name", "model": "model", "make": "make", "model_year": "year"}
+ORDER_HEADERS = {
+    "ro_no": "repair order no",
+    "open_date": "open date",
+    "total_amount": "total amount",
+    "op_code": "operation code",
+    "op_desc": "operation desc",
 }
+SALE_HEADERS = {
+    "sale_date": "sale date",
+    "deal_type": "deal type",
+    "listed_price": "listed price",
+    "msrp": "oem msrp",
+    "adjustment": "discount on price",
+    "vehicle_cost": "cost of vehicle",
+    "sales_tax": "sales tax",
+    "profit": "profit on sale",
+    "mileage": "mileage on vehicle",
+    "days_in_stock": "days in stock",
+    "trade_in_value": "trade in value",
+    "residual_value": "value at end of lease",
+    "miles_per_year": "miles per year",
+    "has_service_contract": "service contract yes no",
+}
+APPOINTMENT_HEADERS = {
+    "appointment_no": "appointment no",
+    "slot_date": "appointment date",
+    "slot_time": "appointment time",
+    "booked_through": "appointment source",
+    "reason_code": "reason code",
+    "created_at": "appointment create ts",
+    "updated_at": "appointment update ts",
+    "rescheduled": "rescheduled flag",
+    "last_ro_no": "last ro no",
+    "last_ro_date": "last ro date",
+}
+
 
-_HEADERS = {name: header for columns in FILE_TYPES.values() for name, header in columns.items()}
+@dataclass(frozen=True)
+class FileSet:
+    """One kind of delivery. A file is its main file if its name contains one of `marks`.
 
+    With `needs_keys`, a line without a customer id or a VIN is rejected; otherwise a missing
+    key matches a companion line that lacks it too.
+    """
 
-def folder_completeness(files: DataFrame) -> DataFrame:
-    of_type = {kind: path_name().contains(kind) for kind in FILE_TYPES}
-    lacks = {kind: ~F.bool_or(matches & filled("body")) for kind, matches in of_type.items()}
-    return (
-        files.groupBy(path_folder().alias("folder"))
-        .agg(
-            F.min(path_date()).alias("folder_date"),
-            F.count("*").alias("files"),
-            F.count_if(~F.greatest(*of_type.values())).alias("stray_files"),
-            all_that_apply(**lacks).alias("missing_types"),
+    feed: str
+    marks: Sequence[str]
+    headers: Mapping[str, str]
+    zone: Zone
+    values: Callable[[], Mapping[str, Column]]
+    needs_keys: bool = False
+
+    def file_types(self) -> dict[str, Column]:
+        marks = {self.marks[0]: self.marks, "CONS": ["CONS"], "VEH": ["VEH"]}
+        return {kind: path_name().rlike("|".join(marks[kind])) for kind in sorted(marks)}
+
+    def completeness(self, files: DataFrame) -> DataFrame:
+        of_type = self.file_types()
+        lacks = {kind: ~F.bool_or(matches & filled("body")) for kind, matches in of_type.items()}
+        return (
+            files.groupBy(path_folder().alias("folder"))
+            .agg(
+                F.min(path_date()).alias("folder_date"),
+                F.count("*").alias("files"),
+                F.count_if(~F.greatest(*of_type.values())).alias("stray_files"),
+                all_that_apply(**lacks).alias("missing_types"),
+            )
+            .withColumn("complete", F.size("missing_types") == 0)
         )
-        .withColumn("complete", F.size("missing_types") == 0)
-    )
 
+    def lines(self, files: DataFrame) -> DataFrame:
+        """The lines of each complete folder's latest file of each `kind`, with empty fields as null."""
+        kinds = F.explode(all_that_apply(**self.file_types()))
+        typed = files.where(filled("body")).withColumn("folder", path_folder()).withColumn("kind", kinds)
+        latest = last_per_key(typed, ["folder", "kind"], FILE_ORDER)
+        complete = latest.withColumn("_kinds", F.count("*").over(Window.partitionBy("folder"))).where("_kinds = 3")
 
-def set_lines(files: DataFrame) -> DataFrame:
-    """The lines of each complete folder's latest file of each `kind`, with empty fields as null."""
-    kinds = all_that_apply(**{kind: path_name().contains(kind) for kind in FILE_TYPES})
-    typed = files.where(filled("body")).withColumn("folder", path_folder()).withColumn("kind", F.explode(kinds))
-    latest = last_per_key(typed, ["folder", "kind"], FILE_ORDER)
-    kinds_in_folder = F.count("*").over(Window.partitionBy("folder"))
-    complete = latest.withColumn("_kinds", kinds_in_folder).where(F.col("_kinds") == len(FILE_TYPES))
-
-    values = {name: or_null(name) for name in _HEADERS}
-    customer_id = F.when(F.col("kind") == "RO", values.pop("consumer_id")).otherwise(values["customer_no"])
-    values |= {
-        # Some exports write their ids as floating-point numbers.
-        "customer_no": F.regexp_replace(customer_id, r"\A([0-9]+)\.[0-9]+\z", "$1"),
-        "filled_fields": F.size(lists.filled_texts("fields")),
-        "raw": F.when(F.col("reason").isNotNull(), F.col("line")),
-    }
-    return delimited_rows(complete, SEMICOLON, _HEADERS).select(
-        *LINEAGE, "folder", "kind", "line_no", "reason", *named(values)
-    )
+        headers = {**self.headers, **CUSTOMER_HEADERS, **VEHICLE_HEADERS}
+        rows = delimited_rows(complete, SEMICOLON, {**headers, "consumer_id": "consumer id"})
+        is_main = F.col("kind") == self.marks[0]
+        if self.needs_keys:
+            rows = screen(rows, no_key=is_main & ~(filled("consumer_id") & filled("vin")))
+        customer_id = or_null(F.when(is_main, F.col("consumer_id")).otherwise(F.col("customer_no")))
+        values = {name: or_null(name) for name in headers} | {
+            # Some exports write their ids as floating-point numbers.
+            "customer_no": F.regexp_replace(customer_id, r"\A([0-9]+)\.[0-9]+\z", "$1"),
+            "filled_fields": F.size(lists.filled_texts("fields")),
+            "raw": F.when(F.col("reason").isNotNull(), F.col("line")),
+        }
+        return rows.select(*LINEAGE, "folder", "kind", "line_no", "reason", *named(values))
 
+    def match(self, lines: DataFrame) -> DataFrame:
+        """Every main line with the best customer and vehicle of its folder, or flagged as missing one."""
 
-def matched_orders(lines: DataFrame) -> DataFrame:
-    """Every order line with the best customer and vehicle of its folder, or flagged as missing one."""
+        def of_kind(kind: str) -> DataFrame:
+            return accepted(lines).where(F.col("kind") == kind)
 
-    def of_kind(kind: str) -> DataFrame:
-        return accepted(lines).where(F.col("kind") == kind)
+        def best(kind: str, key: str, *preference: Column) -> DataFrame:
+            return first_per_key(of_kind(kind), ["folder", key], [*preference, F.desc("filled_fields"), "line_no"])
 
-    def best(kind: str, key: str, flag: str, *preference: Column) -> DataFrame:
-        order = [*preference, F.desc("filled_fields"), "line_no"]
-        chosen = first_per_key(of_kind(kind), ["folder", key], order)
-        return chosen.select("folder", *FILE_TYPES[kind], F.lit(False).alias(flag))
+        customers = best("CONS", "customer_no").selectExpr("folder", *CUSTOMER_HEADERS, "false AS missing_customer")
+        vehicles = best("VEH", "vin", F.desc("oem_name"), F.desc("model"))
+        vehicles = vehicles.selectExpr("folder", *VEHICLE_HEADERS, "false AS missing_vehicle")
+        main = of_kind(self.marks[0]).select(*LINEAGE, "folder", "line_no", "customer_no", "vin", *self.headers)
+        main = lookup(main, customers, ["folder", "customer_no"], null_safe=True)
+        main = lookup(main, vehicles, ["folder", "vin"], null_safe=True)
+        return main.fillna(True, ["missing_customer", "missing_vehicle"])
 
-    orders = of_kind("RO").select(
-        *LINEAGE, *"folder line_no ro_no open_date customer_no vin total op_code op_desc".split()
-    )
-    customers = best("CONS", "customer_no", "missing_customer")
-    vehicles = best("VEH", "vin", "missing_vehicle", F.desc("oem_name"), F.desc("model"))
-    orders = lookup(orders, customers, ["folder", "customer_no"], null_safe=True)
-    orders = lookup(orders, vehicles, ["folder", "vin"], null_safe=True)
-    return orders.fillna(True, ["missing_customer", "missing_vehicle"])
+    def publish_orphans(self, run: Run, matched: DataFrame) -> DataFrame:
+        shown = [*LINEAGE, "line_no", "customer_no", "vin", *self.headers, "missing_customer", "missing_vehicle"]
+        orphans = matched.where("missing_customer OR missing_vehicle").select(*shown)
+        errors = Folder(f"{run.job}_errors", by=("dealer_code", "landing_date"))
+        run.publish(errors, orphans.withColumn("landing_date", utc_date("landed_at")))
+        return orphans
+
+    def merge(self, files: DataFrame, target: str | None = None, landed: LandingRange = ALL_TIME) -> DataFrame:
+        """Write the whole records of new deliveries to the unified zone, set aside the rest, and return them."""
+        with Warehouse(files.sparkSession, target).run(f"{self.feed}_format") as run:
+            files = _changed_folders(run, files, landed)
+            run.report("incomplete_folders", self.completeness(files).where("NOT complete"))
+            lines = run.stage(self.lines(files))
+            matched = run.stage(self.match(lines))
+            self.publish_orphans(run, matched)
 
+            whole = matched.where("NOT (missing_customer OR missing_vehicle)")
+            distinct = first_per_key(whole, ["folder", "customer_no", "vin", *self.headers], ["line_no"])
+            values = self.zone.typed([*CUSTOMER_HEADERS, *VEHICLE_HEADERS]) | dict(self.values())
+            origin = [*LINEAGE, F.col("line_no").alias("position"), F.lit(self.feed).alias("source")]
+            merged = materialize(distinct.select(*origin, *named(values)))
+            bad_lines = rejected(lines).select(*origin, "raw", "reason")
+            self.zone.publish(run, merged.unionByName(bad_lines, allowMissingColumns=True))
+        return merged
 
-def format_merged_orders(matched: DataFrame) -> DataFrame:
-    whole = matched.where("NOT (missing_customer OR missing_vehicle)")
-    content = "folder ro_no open_date customer_no vin total op_code op_desc".split()
+
+def _order_values() -> dict[str, Column]:
     codes, descriptions = F.split("op_code", r"\|"), F.split("op_desc", r"\|")
     pairs = F.zip_with(codes, descriptions, lambda code, text: record(op_code=code, op_desc=text))
-    values = {
-        "position": "line_no",
-        "open_date": to_date("open_date", "dd/MM/yy"),
-        "total_amount": to_number("total"),
-        "model_year": to_int("model_year"),
+    return {
+        "ro_no": F.col("ro_no"),
+        "open_date": to_date("open_date", _DATE),
+        "total_amount": to_number("total_amount"),
         "op_codes": F.filter(lists.or_none(pairs), lambda op: op["op_code"].isNotNull() & op["op_desc"].isNotNull()),
     }
-    return first_per_key(whole, content, ["line_no"]).select(
-        *LINEAGE, "ro_no", *FILE_TYPES["CONS"], "vin", "oem_name", "make", "model", *named(values)
-    )
+
+
+ORDER_SETS = FileSet("ro_set", ["RO"], ORDER_HEADERS, REPAIR_ORDER_ZONE, _order_values)
+SALE_SETS = FileSet(
+    "sale_set",
+    ["VS", "SalesTxn", "SaleTxn"],
+    SALE_HEADERS,
+    VEHICLE_SALE_ZONE,
+    lambda: VEHICLE_SALE_ZONE.typed(list(SALE_HEADERS), _DATE),
+    needs_keys=True,
+)
+APPOINTMENT_SETS = FileSet(
+    "appointment_set",
+    ["APPT"],
+    APPOINTMENT_HEADERS,
+    APPOINTMENT_ZONE,
+    lambda: APPOINTMENT_ZONE.typed(list(APPOINTMENT_HEADERS), _DATE),
+)
 
 
 def file_set_completeness(spark: SparkSession, source: str, landed: LandingRange = ALL_TIME) -> DataFrame:
-    """Say for each three-file delivery which of its files are missing or empty."""
-    return folder_completeness(read_feed(spark, source, "ro_set", landed))
+    """Say for each delivery of repair orders which of its three files are missing or empty."""
+    return ORDER_SETS.completeness(read_feed(spark, source, ORDER_SETS.feed, landed))
 
 
 def file_set_orphans(
@@ -129,44 +212,50 @@ def file_set_orphans(
 ) -> DataFrame:
     """Set aside the orders whose customer or vehicle isn't in their delivery, for the dealer to correct."""
     with Warehouse(spark, target).run("file_set_orphans") as run:
-        files = _changed_folders(run, read_feed(spark, source, "ro_set"), landed)
-        orphans = _publish_orphans(run, matched_orders(run.stage(set_lines(files))))
-    return orphans.select(*"file_id line_no ro_no customer_no vin missing_customer missing_vehicle".split())
+        files = _changed_folders(run, read_feed(spark, source, ORDER_SETS.feed), landed)
+        matched = materialize(ORDER_SETS.match(run.stage(ORDER_SETS.lines(files))))
+        orphans = ORDER_SETS.publish_orphans(run, matched)
+    return orphans.select("file_id", "line_no", "ro_no", "customer_no", "vin", "missing_customer", "missing_vehicle")
 
 
 def repair_order_set_merge(
-    spark: SparkSession, source: str, target: str | None = None, landed: LandingRange = ALL_TIME
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    landed: LandingRange = ALL_TIME,
+    folder: str | None = None,
 ) -> DataFrame:
     """Merge each delivery's three files into whole repair orders for the unified zone."""
-    with Warehouse(spark, target).run("ro_set_format") as run:
-        files = _changed_folders(run, read_feed(spark, source, "ro_set"), landed)
-        run.report("incomplete_folders", folder_completeness(files).where("NOT complete"))
-        lines = run.stage(set_lines(files))
-        matched = run.stage(matched_orders(lines))
-        orders = materialize(format_merged_orders(matched))
-        bad_lines = rejected(lines).select(*LINEAGE, F.col("line_no").alias("position"), "raw", "reason")
-        screened = orders.unionByName(bad_lines, allowMissingColumns=True)
-        REPAIR_ORDER_ZONE.publish(run, screened.withColumn("source", F.lit("ro_set")))
-        _publish_orphans(run, matched)
-    return orders.select(
+    return ORDER_SETS.merge(read_feed(spark, source, ORDER_SETS.feed, folder=folder), target, landed).select(
         path_folder().alias("folder"),
         *"ro_no customer_no vin open_date total_amount last_name email make model".split(),
         F.col("op_codes.op_code").alias("op_codes"),
     )
 
 
+def vehicle_sale_set_merge(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    landed: LandingRange = ALL_TIME,
+    folder: str | None = None,
+) -> DataFrame:
+    """Merge each delivery's three files into whole vehicle sales for the unified zone."""
+    return SALE_SETS.merge(read_feed(spark, source, SALE_SETS.feed, folder=folder), target, landed)
+
+
+def appointment_set_merge(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    landed: LandingRange = ALL_TIME,
+    folder: str | None = None,
+) -> DataFrame:
+    """Merge each delivery's three files into whole appointments for the unified zone."""
+    return APPOINTMENT_SETS.merge(read_feed(spark, source, APPOINTMENT_SETS.feed, folder=folder), target, landed)
+
+
 def _changed_folders(run: Run, files: DataFrame, landed: LandingRange) -> DataFrame:
     """All files so far of the folders that got a new one, since a delivery may span two runs."""
     files = LandingRange(end=landed.end).select(files).withColumn("folder", path_folder())
     return having(files, run.unseen(landed.select(files), "file_id"), ["folder"])
-
-
-def _publish_orphans(run: Run, matched: DataFrame) -> DataFrame:
-    orphans = matched.where("missing_customer OR missing_vehicle").select(
-        *LINEAGE,
-        *"line_no ro_no open_date customer_no vin total op_code op_desc missing_customer missing_vehicle".split(),
-        utc_date("landed_at").alias("landing_date"),
-    )
-    orphans = materialize(orphans)
-    run.publish(Folder(f"{run.job}_errors", by=("dealer_code", "landing_date")), orphans)
-    return orphans

@@ -12,7 +12,8 @@ from forecourt.sources.landing import ALL_TIME, FILE_ORDER, LandingRange
 from forecourt.sources.links import for_each_dms_link
 from forecourt.sources.tables import read_links, read_table
 from forecourt.storage.layouts import Table
-from forecourt.storage.warehouse import Run, Warehouse
+from forecourt.storage.run import Run
+from forecourt.storage.warehouse import Warehouse
 
 OP_CODES = Table(
     "op_codes",

@@ -20,7 +20,8 @@ from forecourt.sources.landing import ALL_TIME, FILE_ORDER, LandingRange
 from forecourt.sources.links import active_links, for_each_dms_link
 from forecourt.sources.tables import read_links, read_table
 from forecourt.storage.layouts import Table
-from forecourt.storage.warehouse import Run, Warehouse
+from forecourt.storage.run import Run
+from forecourt.storage.warehouse import Warehouse
 
 ORDER_KEY = ("link_id", "ro_no")
 REPAIR_ORDERS = Table(
@@ -92,12 +93,16 @@ def current_orders(spark: SparkSession, source: str, target: str | None) -> Data
 
 
 def repair_order_load(
-    spark: SparkSession, source: str, target: str | None = None, landed: LandingRange = ALL_TIME
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    landed: LandingRange = ALL_TIME,
+    folder: str | None = None,
 ) -> DataFrame:
     """Upsert newly landed repair orders for every link of their dealer, and return the table."""
     warehouse = Warehouse(spark, target)
     with warehouse.run("repair_order_load") as run:
-        lines = run.unseen(read_table(spark, source, "ro_lines", landed), "file_id")
+        lines = run.unseen(read_table(spark, source, "ro_lines", landed, folder), "file_id")
         apply_order_lines(run, lines, read_links(spark, source))
     return warehouse.read(REPAIR_ORDERS)
 

@@ -91,7 +91,7 @@ def sale_import_copy(
     warehouse = Warehouse(spark, target)
     with warehouse.run("sale_import_copy") as run:
         files = read_feed(spark, source, "sale_import")
-        if (copied := warehouse.mark(PROGRESS_MARK)) is not None:
+        if (copied := run.mark(PROGRESS_MARK)) is not None:
             files = files.where(F.col("file_id") > copied)
         if through_file_id is not None:
             files = files.where(F.col("file_id") <= through_file_id)

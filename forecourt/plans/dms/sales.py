@@ -23,7 +23,8 @@ from forecourt.sources.landing import ALL_TIME, LandingRange
 from forecourt.sources.links import active_links, for_each_dms_link
 from forecourt.sources.tables import read_links, read_table
 from forecourt.storage.layouts import Table
-from forecourt.storage.warehouse import Run, Warehouse
+from forecourt.storage.run import Run
+from forecourt.storage.warehouse import Warehouse
 
 # A deal without a VIN or a date can't be recognised again; `only_for` then names its one record.
 SALE_KEY = ("link_id", "vin", "sale_date", "only_for")

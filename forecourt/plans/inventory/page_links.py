@@ -3,14 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.functions.base import record
 from forecourt.functions.delimited import COMMA
 from forecourt.functions.text import filled, or_null
+from forecourt.operators.dedupe import last_per_key
 from forecourt.operators.joins import lookup
 from forecourt.operators.rules import accepted, all_that_apply, first_that_applies
+from forecourt.plans.inventory.listings import read_events
 from forecourt.plans.inventory.snapshots import INVENTORY, inventory_snapshot_load
 from forecourt.sources.documents import LINEAGE, delimited_rows, split_lines
-from forecourt.sources.landing import ALL_TIME, LINE_ORDER, LandingRange
-from forecourt.sources.tables import read_feed, read_table
+from forecourt.sources.landing import ALL_TIME, FILE_ORDER, LINE_ORDER, LandingRange
+from forecourt.sources.tables import read_feed, read_links, read_table
 from forecourt.storage.layouts import CSV_WITH_HEADER, Folder
 from forecourt.storage.scratch import materialize
 from forecourt.storage.warehouse import Warehouse
@@ -34,12 +37,16 @@ def link_lines(rows: DataFrame) -> DataFrame:
     return accepted(rows).select("dealer_code", or_null("vin").alias("vin"), or_null("stock_no").alias("stock_no"), link)
 
 
+def standard_lines(files: DataFrame) -> DataFrame:
+    return link_lines(delimited_rows(files, COMMA, STANDARD_HEADERS, header_name=lambda header: header))
+
+
 def with_matches(vehicles: DataFrame, lines: DataFrame, name: str, *keys: str) -> DataFrame:
-    """Add a struct with the `last` line that has the vehicle's keys, and the number of such `lines`.
+    """Add a struct with the `first` and `last` line that have the vehicle's keys, and the number of such `lines`.
 
     Lines are reduced to one row per key first, which turns 'VIN or stock number' into equi-joins.
     """
-    summary = F.struct(F.max("link").alias("last"), F.count("*").alias("lines")).alias(name)
+    summary = record(first=F.min("link"), last=F.max("link"), lines=F.count("*")).alias(name)
     return lookup(vehicles, lines.groupBy("dealer_code", *keys).agg(summary), ["dealer_code", *keys])
 
 
@@ -87,7 +94,7 @@ def inventory_page_link_merge(
     files = read_feed(spark, source, "page_links")
     with Warehouse(spark, target).run("inventory_page_link_merge") as run:
         rows = run.unseen(read_table(spark, source, "inventory_rows", landed), "dealer_code", "feed_at")
-        lines = run.stage(link_lines(delimited_rows(files, COMMA, STANDARD_HEADERS, lambda header: header)))
+        lines = run.stage(standard_lines(files))
         merged = materialize(merge_links(rows, lines))
         run.publish(MERGED_STOCK, merged.drop("photo_urls", "matched_on", "link_file_id"))
     return merged.select("row_id", "matched_on", "link_file_id", "photo_url", "page_url")
@@ -107,3 +114,19 @@ def inventory_page_link_update(
         updated = materialize(update_links(run.read(INVENTORY), lines))
         run.upsert(INVENTORY, updated)
     return updated.select("row_id", "page_url", "photo_url", "link_file_id", "matches")
+
+
+def listing_page_link_lookup(spark: SparkSession, source: str, landed: LandingRange = ALL_TIME) -> DataFrame:
+    """Give each marketplace event the first line of its dealer's latest link file with its VIN or stock number."""
+    events = accepted(read_events(read_feed(spark, source, "listing_event", landed), read_links(spark, source)))
+    latest = last_per_key(read_feed(spark, source, "page_links").where(filled("body")), ["dealer_code"], FILE_ORDER)
+    lines = materialize(standard_lines(latest))
+    link = F.least("by_vin.first", "by_stock.first")
+    return with_matches(with_matches(events, lines, "by_vin", "vin"), lines, "by_stock", "stock_no").select(
+        "file_id",
+        "dealer_code",
+        "vin",
+        link["file_id"].alias("link_file_id"),
+        or_null(link["photo"]).alias("photo_url"),
+        or_null(link["page"]).alias("page_url"),
+    )

@@ -17,14 +17,17 @@ from forecourt.operators.joins import having, lacking, lookup
 from forecourt.operators.merge import Policy, fold, merge
 from forecourt.operators.ordered import highest, over_earlier_rows
 from forecourt.operators.paging import paginate
-from forecourt.operators.rules import first_that_applies
+from forecourt.operators.rules import accepted, first_that_applies
 from forecourt.plans.inventory.catalog import VEHICLE_IDENTITY, first_photo, list_price, with_vehicle_identity
+from forecourt.plans.inventory.stock_formats import as_stock_rows, format_stock_json
+from forecourt.sources.documents import RECORD
 from forecourt.sources.landing import ALL_TIME, LandingRange
 from forecourt.sources.links import with_link
-from forecourt.sources.tables import read_links, read_table
+from forecourt.sources.tables import read_feed, read_links, read_table
 from forecourt.storage.layouts import Table
+from forecourt.storage.run import Run
 from forecourt.storage.scratch import materialize
-from forecourt.storage.warehouse import Run, Warehouse
+from forecourt.storage.warehouse import Warehouse
 
 SNAPSHOT_KEY = ("dealer_code", "feed_at", "landed_at")
 VEHICLE_KEY = ("link_id", *VEHICLE_IDENTITY)
@@ -107,16 +110,39 @@ def current_inventory(spark: SparkSession, source: str, target: str | None) -> D
 
 
 def inventory_snapshot_load(
-    spark: SparkSession, source: str, target: str | None = None, landed: LandingRange = ALL_TIME
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    landed: LandingRange = ALL_TIME,
+    folder: str | None = None,
 ) -> DataFrame:
     """Apply newly landed stock lists: skip stale ones, upsert what is listed and retire the rest."""
     warehouse = Warehouse(spark, target)
     with warehouse.run("inventory_snapshot_load") as run:
-        rows = run.unseen(read_table(spark, source, "inventory_rows", landed), "dealer_code", "feed_at")
+        rows = run.unseen(read_table(spark, source, "inventory_rows", landed, folder), "dealer_code", "feed_at")
         apply_snapshots(run, rows, read_links(spark, source))
     return warehouse.read(INVENTORY).drop("vehicle_id", "dealer_code", "photo_url", "page_url")
 
 
+def inventory_json_load(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    landed: LandingRange = ALL_TIME,
+    folder: str | None = None,
+) -> DataFrame:
+    """Apply JSON stock feeds to the inventory by the same rules as stock lists, and return the inventory."""
+    warehouse = Warehouse(spark, target)
+    with warehouse.run("inventory_json_load") as run:
+        files = run.unseen(read_feed(spark, source, "stock_json", landed, folder), "file_id")
+        vehicles = run.stage(format_stock_json(files))
+        run.quarantine(vehicles.select(*RECORD))
+        apply_snapshots(run, as_stock_rows(accepted(vehicles)), read_links(spark, source))
+    return warehouse.read(INVENTORY).select(
+        "link_id", "vin", "stock_no", "feed_at", "first_feed_at", "list_price", "model_year", "on_lot"
+    )
+
+
 def inventory_search(
     spark: SparkSession,
     source: str,

@@ -12,6 +12,7 @@ from forecourt.functions.numbers import to_int
 from forecourt.functions.paths import path_name
 from forecourt.functions.text import or_blank, or_null, spells, strip
 from forecourt.functions.xml_text import TEXT_CONTENT, parse_xml
+from forecourt.operators.joins import having
 from forecourt.operators.mapping import FieldMapping, apply_mapping
 from forecourt.operators.rules import accepted, screen
 from forecourt.plans.inventory.catalog import INVENTORY_ZONE, first_photo, list_price, new_or_used
@@ -112,6 +113,20 @@ def format_stock_json(files: DataFrame) -> DataFrame:
     return listed.select(*RECORD, "received_at", *named(values))
 
 
+def as_stock_rows(vehicles: DataFrame) -> DataFrame:
+    """The vehicles of JSON feeds as stock-list rows; of two files of one snapshot, that with the higher id counts."""
+    snapshot = ["dealer_code", "received_at", "landed_at"]
+    last_files = vehicles.groupBy(*snapshot).agg(F.max("file_id").alias("file_id"))
+    renamed = {
+        "row_id": F.col("position").cast("bigint"),
+        "feed_at": "received_at",
+        "model_year": F.col("model_year").cast("string"),
+        "advertised_price": F.col("list_price").try_cast("decimal(30,6)").cast("string"),
+        "photo_urls": "photo_url",
+    }
+    return apply_mapping(having(vehicles, last_files, ["file_id"]), {name: name for name in STOCK_FIELDS} | renamed)
+
+
 def flatten_stock_xml(files: DataFrame, provider: XmlProvider) -> DataFrame:
     """Items are read twice: by the declared lists, and as maps, which show every child whatever its tag."""
     tag, fields = provider.item_tag, provider.columns.values()

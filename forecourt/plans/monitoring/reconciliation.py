@@ -2,17 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions import lists
 from forecourt.functions.delimited import COMMA
-from forecourt.functions.text import filled, without_leading_zeros
+from forecourt.functions.text import filled, or_null, without_leading_zeros
 from forecourt.functions.times import utc_date
 from forecourt.operators.joins import flag_known, lookup
 from forecourt.operators.rules import accepted
-from forecourt.plans.dms.order_formats import HISTORY_COLUMNS
+from forecourt.plans.dms.deals import sold_vehicle
+from forecourt.plans.dms.history_exports import ORDER_HEADERS
 from forecourt.plans.dms.repair_orders import current_orders
+from forecourt.plans.dms.sales import current_sales
+from forecourt.plans.dms.xml_feeds import format_xml_sales
 from forecourt.sources.documents import records, split_lines, xml_documents
 from forecourt.sources.landing import ALL_TIME, LandingRange
 from forecourt.sources.tables import read_feed, read_links, read_table
@@ -20,17 +23,17 @@ from forecourt.sources.tables import read_feed, read_links, read_table
 _ORDER_NUMBERS = "RepairOrder array<struct<RoRecord:struct<Rogen:struct<_RoNo:string>>>>"
 
 
-def missing_orders(delivered: DataFrame, loaded: DataFrame) -> DataFrame:
-    """Count per source, dealer and day the `delivered` order numbers that the dealer's `loaded` ones lack."""
-    number = without_leading_zeros("ro_no").alias("number")
-    numbers = delivered.select("source", "dealer_code", utc_date("landed_at").alias("landed_date"), number)
+def missing_records(delivered: DataFrame, loaded: DataFrame, key: Column) -> DataFrame:
+    """Per source, dealer and day: how many keys were `delivered`, and which the dealer's `loaded` rows lack."""
+    keys = delivered.select("source", "dealer_code", utc_date("landed_at").alias("landed_date"), key.alias("key"))
+    stored = loaded.select("dealer_code", key.alias("key"))
     return (
-        flag_known(numbers.dropna().distinct(), loaded.select("dealer_code", number), ["dealer_code", "number"], "found")
+        flag_known(keys.dropna().distinct(), stored, ["dealer_code", "key"], "found")
         .groupBy("source", "dealer_code", "landed_date")
         .agg(
-            F.count("*").alias("source_orders"),
-            F.expr("count_if(NOT found) AS missing_orders"),
-            lists.collect_sorted_set(F.expr("if(found, NULL, number)")).alias("missing_numbers"),
+            F.count("*").alias("delivered"),
+            F.expr("count_if(NOT found) AS missing"),
+            lists.collect_sorted_set(F.expr("if(found, NULL, key)")).alias("missing_keys"),
         )
     )
 
@@ -71,7 +74,26 @@ def source_table_reconciliation(
         in_xml.selectExpr("'ro_xml'", "dealer_code", "landed_at", "record")
     )
     codes = read_links(spark, source).select("link_id", "dealer_code")
-    return missing_orders(delivered, lookup(current_orders(spark, source, target), codes, ["link_id"], "inner"))
+    loaded = lookup(current_orders(spark, source, target), codes, ["link_id"], "inner")
+    return missing_records(delivered, loaded, without_leading_zeros("ro_no")).withColumnsRenamed(
+        {"delivered": "source_orders", "missing": "missing_orders", "missing_keys": "missing_numbers"}
+    )
+
+
+def vehicle_sale_reconciliation(
+    spark: SparkSession, source: str, target: str | None = None, landed: LandingRange = ALL_TIME
+) -> DataFrame:
+    """Find the sold vehicles that are in delivered files but not in the sales table, ignoring the case of VINs."""
+    deals = read_table(spark, source, "deal_records", landed).withColumn("vin", sold_vehicle()["vin"])
+    in_xml = accepted(format_xml_sales(read_feed(spark, source, "sale_xml", landed)))
+    delivered = deals.selectExpr("'deal_records' AS source", "dealer_code", "landed_at", "vin").union(
+        in_xml.selectExpr("'sale_xml'", "dealer_code", "landed_at", "vin")
+    )
+    codes = read_links(spark, source).select("link_id", "dealer_code")
+    loaded = lookup(current_sales(spark, source, target), codes, ["link_id"], "inner")
+    return missing_records(delivered, loaded, F.upper(or_null("vin"))).withColumnsRenamed(
+        {"delivered": "source_vins", "missing": "missing_sales", "missing_keys": "missing_vins"}
+    )
 
 
 def feed_schema_check(
@@ -79,7 +101,7 @@ def feed_schema_check(
     source: str,
     landed: LandingRange = ALL_TIME,
     feed: str = "ro_history",
-    catalog: Sequence[str] = tuple(HISTORY_COLUMNS.values()),
+    catalog: Sequence[str] = tuple(ORDER_HEADERS.values()),
 ) -> DataFrame:
     """Check each CSV file's columns: one that the catalog lacks fails it; missing and blank ones are listed."""
     return check_columns(read_feed(spark, source, feed, landed), catalog)

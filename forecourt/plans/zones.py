@@ -1,25 +1,29 @@
 """Unified zones, where the records of all partners meet in one schema per kind of record."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import Future
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from forecourt.functions.base import record
-from forecourt.functions.times import utc_date
+from forecourt.functions.base import ColumnOrName
+from forecourt.functions.coercion import coerce
+from forecourt.functions.times import ISO_DATE, utc_date
 from forecourt.operators.rules import accepted, rejected
 from forecourt.storage.layouts import Folder, SchemaMismatch
+from forecourt.storage.run import Run
 from forecourt.storage.scratch import materialize
-from forecourt.storage.warehouse import Run, Warehouse
+from forecourt.storage.warehouse import Warehouse
 
 # A formatter turns a partner's input into records with plain column names. What it can't use
 # stays in its output with a `reason`, and possibly with the offending text in `raw`.
 Formatter = Callable[[DataFrame], DataFrame]
 
+ARRIVAL_ORDER = ("landed_at", "source", "file_id", "position")
+
 _LINEAGE = "source string, file_id bigint, position int, landed_at timestamp, dealer_code string, path string"
 _QUARANTINED = ("source", "file_id", "position", "landed_at", "dealer_code", "path", "raw", "reason")
 
@@ -50,29 +54,36 @@ class Zone:
         if unknown:
             raise SchemaMismatch(f"columns that {self.name} doesn't know, or not with this type: {unknown}")
 
+    def typed(self, texts: Sequence[str] | Mapping[str, ColumnOrName], date_layout: str = ISO_DATE) -> dict[str, Column]:
+        """Read texts as the zone's columns of the given names; a plain name is also its text's column."""
+        sources = texts if isinstance(texts, Mapping) else {name: name for name in texts}
+        return {n: coerce(text, self.columns[n].dataType.simpleString(), date_layout) for n, text in sources.items()}
+
+    def combine(self, formatted: Mapping[str, DataFrame]) -> DataFrame:
+        """The records of several sources, each checked against the schema and marked with its `source`."""
+        for records in formatted.values():
+            self.validate(records)
+        marked = [records.withColumn("source", F.lit(source)) for source, records in formatted.items()]
+        return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), marked)
+
     def flatten(self, records: DataFrame) -> DataFrame:
-        """Records with all of the zone's columns under their flat names, and the folders they go to."""
+        """Records under their flat column names, with the folders that they go to."""
         self.validate(records)
-        present = set(records.columns)
-        values = [
-            f"{name if name in present else f'CAST(NULL AS {column.dataType.simpleString()})'} AS `{column.name}`"
-            for name, column in self.columns.items()
-        ]
-        return records.withColumn("landing_date", utc_date("landed_at")).selectExpr(*values, *self.folder.by)
+        flat = [f"{name} AS `{self.columns[name].name}`" for name in records.columns if name in self.columns]
+        return records.withColumn("landing_date", utc_date("landed_at")).selectExpr(*flat, *self.folder.by)
 
     def findings(self, screened: DataFrame) -> DataFrame:
         """Rows (finding, subject, rows): missing and all-null columns, and what was dropped for which reason."""
         present = set(screened.columns)
         counts = [
-            record(
-                finding=F.lit("all_null_column" if name in present else "missing_column"),
-                subject=F.lit(column.name),
-                rows=F.count(name if name in present else F.lit(None)),
-            )
+            f"'all_null_column', '{column.name}', count({name})"
+            if name in present
+            else f"'missing_column', '{column.name}', 0L"
             for name, column in self.columns.items()
             if not column.name.startswith("lineage|")
         ]
-        blank = accepted(screened).agg(F.array(*counts).alias("counts")).select(F.inline("counts")).where("rows = 0")
+        stacked = f"stack({len(counts)}, {', '.join(counts)}) AS (finding, subject, rows)"
+        blank = accepted(screened).selectExpr(stacked).where("rows = 0")
         return blank.union(rejected(screened).groupBy(F.lit("dropped"), "reason").count())
 
     def publish(self, run: Run, screened: DataFrame) -> Future[str]:
@@ -82,9 +93,9 @@ class Zone:
         run.report("findings", self.findings(screened))
         return written
 
-    def read(self, spark: SparkSession, folder: str) -> DataFrame:
-        """The records under one run's folder, with plain names. Spark skips temporary files."""
-        flat = spark.read.schema(StructType(list(self.columns.values()))).parquet(folder, recursiveFileLookup=True)
+    def read(self, spark: SparkSession, *folders: str) -> DataFrame:
+        """The records under some runs' folders with all columns, by plain names. Spark skips temporary files."""
+        flat = spark.read.schema(StructType(list(self.columns.values()))).parquet(*folders, recursiveFileLookup=True)
         return flat.toDF(*self.columns)
 
     def ingest(
@@ -107,3 +118,10 @@ class Zone:
             if also:
                 also(run, screened)
         return accepted(screened)
+
+
+def format_feeds(run: Run, files: DataFrame, formatters: Mapping[str, Formatter]) -> dict[str, DataFrame]:
+    """The records of the landed files that a job hasn't taken yet, by feed; a feed without any is left out."""
+    new = run.unseen(files.where(F.col("feed").isin(*formatters)), "file_id", ledger="files")
+    feeds = sorted(row.feed for row in new.select("feed").distinct().collect())
+    return {feed: formatters[feed](new.where(F.col("feed") == feed).drop("feed")) for feed in feeds}

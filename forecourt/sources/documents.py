@@ -89,3 +89,9 @@ def delimited_rows(
         name: F.get("fields", F.size("fields") - F.col("_from_end")[index]) for index, name in enumerate(columns)
     }
     return rows.withColumns(values).drop("header", "_from_end")
+
+
+def line_records(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+    """Delimited rows as records with the given values; a rejected one keeps its text in `raw`."""
+    origin = {"position": "line_no", "raw": F.when(F.col("reason").isNotNull(), F.col("line"))}
+    return rows.select(*LINEAGE, "reason", *named(origin), *named(values))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from forecourt.session import allow_repeated_json_members
 from forecourt.sources.folders import read_landing_folder
 from forecourt.sources.landing import ALL_TIME, LandingRange
+from forecourt.sources.row_files import ROW_READERS
 from forecourt.sources.schemas import SCHEMAS
 
 
@@ -13,7 +14,12 @@ def table_path(source: str, name: str) -> str:
     return f"{source}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, source: str, name: str, landed: LandingRange = ALL_TIME) -> DataFrame:
+def read_table(
+    spark: SparkSession, source: str, name: str, landed: LandingRange = ALL_TIME, folder: str | None = None
+) -> DataFrame:
+    """A raw table, or the rows of the partner's delimited files in `folder` if one is given."""
+    if folder:
+        return ROW_READERS[name](landed.select(read_landing_folder(spark, folder)))
     allow_repeated_json_members(spark)
     return landed.select(spark.read.schema(SCHEMAS[name]).parquet(table_path(source, name)))
 

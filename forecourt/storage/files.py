@@ -15,12 +15,6 @@ class Files:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def qualified(self, path: str) -> str:
-        return self._system.makeQualified(self._path(path)).toString()
-
-    def is_file(self, path: str) -> bool:
-        return self._system.isFile(self._path(path))
-
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 

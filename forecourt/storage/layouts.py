@@ -76,6 +76,9 @@ class Folder:
         if self.by:
             options |= _WITHOUT_SIDE_FILES
             rows = self._grouped(rows).sortWithinPartitions(*self.by, *self.order).drop(*self.omit)
+        elif estimated_bytes(rows) > _SMALL_OUTPUT_BYTES:
+            # A few rejected rows from each of a large input's tasks shouldn't become a file each.
+            rows = rows.hint("rebalance")
         rows.write.format(self.format).options(**options).partitionBy(*self.by).save(path)
 
     def _grouped(self, rows: DataFrame) -> DataFrame:

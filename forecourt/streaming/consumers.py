@@ -6,7 +6,7 @@ from forecourt.plans.cdp.consumers import with_reasons
 from forecourt.sources.schemas import SCHEMAS
 from forecourt.sources.tables import read_links
 from forecourt.storage.layouts import Table
-from forecourt.storage.warehouse import Run
+from forecourt.storage.run import Run
 from forecourt.streaming.runner import Intake, StreamJob
 
 ACCEPTED_ROWS = Table("accepted_consumer_rows", SCHEMAS["consumer_rows"])

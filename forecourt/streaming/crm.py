@@ -13,7 +13,7 @@ from forecourt.plans.crm.activities import read_activities
 from forecourt.sources.links import brand, with_link, zone_or_utc
 from forecourt.sources.tables import read_links
 from forecourt.storage.layouts import Folder, Table
-from forecourt.storage.warehouse import Run
+from forecourt.storage.run import Run
 from forecourt.streaming.runner import Intake, StreamJob
 
 PASSED_LEADS = Table(

@@ -15,7 +15,7 @@ from forecourt.sources.landing import FILE_ORDER
 from forecourt.sources.links import active_links
 from forecourt.sources.tables import read_links
 from forecourt.storage.layouts import Folder, Table
-from forecourt.storage.warehouse import Run
+from forecourt.storage.run import Run
 from forecourt.streaming.runner import Intake, StreamJob
 
 CHANGE_EVENTS = Table(

@@ -8,7 +8,7 @@ from forecourt.plans.inventory.catalog import VEHICLE_IDENTITY, with_vehicle_ide
 from forecourt.plans.inventory.snapshots import INVENTORY, SNAPSHOT_KEY, VEHICLE_KEY, Applied, apply_snapshots
 from forecourt.sources.tables import read_links
 from forecourt.storage.layouts import Table
-from forecourt.storage.warehouse import Run
+from forecourt.storage.run import Run
 from forecourt.streaming.runner import Intake, StreamJob
 
 LOAD_LOG = Table(

@@ -10,7 +10,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from forecourt.sources.schemas import SCHEMAS
 from forecourt.sources.tables import read_table, table_path
 from forecourt.storage.files import literal_pattern
-from forecourt.storage.warehouse import Run, Warehouse
+from forecourt.storage.run import Run
+from forecourt.storage.warehouse import Warehouse
 from forecourt.streaming.replay import deliver_in_order
 
 

@@ -49,6 +49,11 @@ def damaged(spark, sample, tmp_path_factory):
     return Damage(seed=1).copy(sample, tmp_path_factory.mktemp("damaged"))
 
 
+@pytest.fixture(scope="session")
+def damaged_whole_files(spark, sample, tmp_path_factory):
+    return Damage(seed=2, whole_files=True).copy(sample, tmp_path_factory.mktemp("damaged"))
+
+
 @pytest.fixture
 def target(tmp_path):
     return str(tmp_path / "warehouse")

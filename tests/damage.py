@@ -7,7 +7,7 @@ Only what the tables guarantee is kept: some columns are never null, and equal i
 import json
 import random
 import re
-from datetime import timedelta
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -27,8 +27,10 @@ ODD_JSON = [None, None, "", 7, 2.5, True, False, [], {}, [None], ["x"], {"x": 1}
 
 
 class Damage:
-    def __init__(self, seed: int, rate: float = 0.04):
-        self.random, self.rate = random.Random(seed), rate
+    """With `whole_files`, the lines of a file keep a common landing time."""
+
+    def __init__(self, seed: int, rate: float = 0.04, whole_files: bool = False):
+        self.random, self.rate, self.whole_files = random.Random(seed), rate, whole_files
 
     def copy(self, source: str, folder: Path) -> str:
         tables = {name: pq.read_table(f"{source}/{name}.parquet").to_pylist() for name in SCHEMAS}
@@ -56,8 +58,8 @@ class Damage:
         for column, value in row.items():
             if column in ("body", "payload", "metadata") and value:
                 row[column] = self.document(value)
-            elif column in ("landed_at", "logged_at", "sent_at", "requested_at") and value and self.chance(5):
-                row[column] = value.replace(hour=0, minute=0, second=0) - timedelta(minutes=self.random.choice([0, 5, 30]))
+            elif column in ("landed_at", "logged_at", "sent_at", "requested_at") and value:
+                row[column] = self.time(value, random.Random(row[id_column]) if self.whole_files else self.random)
             elif column == "path" and self.chance():
                 row[column] = re.sub(r"/2025/\d+/\d+/", self.random.choice(["/2025/2/30/", "/x/y/z/"]), value)
             elif column == "product" and self.chance():
@@ -80,6 +82,11 @@ class Damage:
             if self.random.random() < 1 / 2:
                 row.update({column: self.random.choice(self.busy_keys.get(column) or [keys[column]]) for column in keys})
 
+    def time(self, time: datetime, dice: random.Random) -> datetime:
+        if dice.random() >= 5 * self.rate:
+            return time
+        return time.replace(hour=0, minute=0, second=0) - timedelta(minutes=dice.choice([0, 5, 30]))
+
     def value(self, value):
         if self.chance():
             return self.random.choice([None, *ODD_TEXTS]) if isinstance(value, str) else None

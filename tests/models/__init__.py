@@ -7,6 +7,7 @@ the library; they parse with the standard library's JSON, XML, CSV and time zone
 import inspect
 
 from tests.models import booking, cdp, crm, dms_formats, dms_loads, inventory, monitoring
+from tests.models.basics import tables
 
 MODELS = {
     name: function
@@ -14,3 +15,9 @@ MODELS = {
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if getattr(function, "is_model", False)
 }
+
+
+def expected_rows(job: str, source: str) -> list[tuple]:
+    rows = list(MODELS[job](tables(source)))
+    assert rows, f"the tables give {job} nothing to do"
+    return rows

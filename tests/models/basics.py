@@ -235,3 +235,8 @@ def pages(items, size):
 def runs_seeing(time, period, look_back):
     start = datetime.fromtimestamp(time.timestamp() // period.total_seconds() * period.total_seconds(), UTC)
     return [run for run in (start + step * period for step in range(4)) if run - look_back <= time <= run]
+
+
+@cache
+def tables(source):
+    return Tables(source)

@@ -440,3 +440,43 @@ def lead_stream_dedupe(t):
         if m.crm_consumer_id and not (before and m.landed_at - before < timedelta(seconds=300)):
             passed[m.crm_consumer_id] = m.landed_at
             yield m.message_id, m.dealer_code, m.crm_consumer_id, m.crm_lead_id, m.landed_at
+
+
+@model
+def lead_all_feeds_load(t):
+    files = {file.file_id: file for file in t.landed_files}
+    found = [(r[2], "lead_json", *r[:2], r[4], r[7], r[8], first(r[11])) for r in lead_json_format(t)]
+    found += [(r[3], "lead_api", *r[:2], r[4], r[7], r[8], None) for r in lead_versioned_format(t)]
+    found += [(r[2], "lead_bundle", *r[:2], r[3], r[5], None, r[7]) for r in lead_reference_join(t)]
+    found += [(r[1], "market_lead", r[0], None, r[2], r[5], r[6], None) for r in market_lead_format(t)]
+    for file_id, lead_id, vin, _, _, time, guessed, *_ in lead_xml_format(t):
+        zone = t.link("crm", files[file_id].dealer_code).time_zone or "UTC"
+        time = files[file_id].landed_at if guessed else instant(time, zone)
+        found.append((lead_id, "lead_xml", file_id, None, time, None, None, vin))
+    stored = {}
+    for lead in sorted(found, key=lambda r: (files[r[2]].landed_at, *r[1:4])):
+        if link := t.link("crm", files[lead[2]].dealer_code):
+            stored.setdefault((link.link_id, lead[0] or lead[1:4]), (link.link_id, *lead))
+    return stored.values()
+
+
+def created_activities(t):
+    created = {row[0]: row for row in lead_activity_load(t) if row[1] == "created"}
+    return [(m, p, *created[m.message_id][2:4]) for m, p in changes(t, "activity") if m.message_id in created]
+
+
+@model
+def lead_activity_search(t):
+    for key, activities in grouped(created_activities(t), lambda a: lead_key(a[0])).items():
+        zone = t.link("crm", key[0]).time_zone or "UTC"
+        for index, (m, payload, kind, due) in enumerate(reversed(activities)):
+            place = index // 20 + 1, index % 20 + 1, len(activities)
+            yield *key, m.message_id, *place, kind, get(payload, "notes"), clock_text(due, zone)
+
+
+@model
+def appointment_adf_export(t):
+    for m, _, kind, due in created_activities(t):
+        if kind == "appointment":
+            local = datetime.fromisoformat(clock_text(due, t.link("crm", m.dealer_code).time_zone) or clock_text(due))
+            yield m.message_id, *lead_key(m), f"{local:%d-%b-%Y}".upper(), f"{local:%-I:%M %p}"

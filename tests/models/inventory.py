@@ -223,3 +223,29 @@ def inventory_file_pickup(t):
     for key, files in grouped(seen, lambda sighting: sighting[:2]).items():
         newest = {mark: file_id for _, _, mark, file_id in files}
         yield *key, newest.get("_inventory_"), newest.get("_vdp"), len(files)
+
+
+@model
+def inventory_json_load(t):
+    landed, newest, lots = {file.file_id: file.landed_at for file in t.landed_files}, {}, {}
+    for (_, feed_at, code), listed in sorted(grouped(inventory_json_format(t), lambda v: (landed[v[0]], v[3], v[2])).items()):
+        link = t.link("inventory", code)
+        if link and (link.link_id not in newest or feed_at > newest[link.link_id]):
+            newest[link.link_id] = feed_at
+            for v in (v for v in listed if v[0] == listed[-1][0]):
+                key = link.link_id, v[4] or "", v[5] or ""
+                lots[key] = feed_at, lots[key][1] if key in lots else feed_at, v[8], v[6]
+    return [(*key, *state, state[0] == newest[key[0]]) for key, state in lots.items()]
+
+
+@model
+def listing_page_link_lookup(t):
+    latest = {file.dealer_code: file for file in t.files("page_links") if file.body}
+    for file, event in t.json("listing_event"):
+        code, ids = get(event, "Seller.Identifier"), each(event, "Identification")
+        vin, stock = (get(first(x for x in ids if get(x, "Type") == kind), "Value") for kind in ("VIN", "StockNumber"))
+        if vin and t.link("inventory", code):
+            lines = [line for _, line in delimited(code in latest and latest[code].body, ",", lambda name: name)]
+            hit = first((x for x in lines if x.get("VIN") == vin or (stock and x.get("STOCK") == stock)), {})
+            links = [hit.get(name) or None for name in ("SRP IMAGE URL", "VDP URL")]
+            yield file.file_id, code, vin, latest[code].file_id if hit else None, *links

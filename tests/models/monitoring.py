@@ -1,12 +1,14 @@
 import re
 from datetime import UTC, date, datetime, timedelta
 
+from tests.models import dms_formats
 from tests.models.basics import (
     each,
     each_day,
     first,
     get,
     grouped,
+    last,
     link_setting,
     lower,
     model,
@@ -154,3 +156,15 @@ def support_alert_stream(t):
             parts = alert.split("[CONTENT]")
             texts = parts if len(parts) == 2 else (alert, None)
             yield log.log_id, log.logged_at, f"{log.log_group}/{log.log_stream}", len(parts) == 2, *map(trim, texts)
+
+
+@model
+def vehicle_sale_reconciliation(t):
+    files = {file.file_id: file for file in t.landed_files}
+    deals = [("deal_records", deal, (get(last(deal.vehicles), "vin") or "").upper()) for deal in t.deal_records]
+    in_xml = [("sale_xml", files[sale[0]], (sale[4] or "").upper()) for sale in dms_formats.vehicle_sale_xml_format(t)]
+    loaded = {(deal.dealer_code, vin) for _, deal, vin in deals if t.links("dms", deal.dealer_code)}
+    for key, found in grouped(deals + in_xml, lambda d: (d[0], d[1].dealer_code, d[1].landed_at.date())).items():
+        if vins := sorted_set(vin for _, _, vin in found):
+            missing = [vin for vin in vins if (key[1], vin) not in loaded]
+            yield *key, len(vins), len(missing), missing

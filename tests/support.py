@@ -1,5 +1,7 @@
 """Comparing results and building small source folders."""
 
+import csv
+import io
 import json
 import os
 from collections import Counter
@@ -20,6 +22,7 @@ FREE_COLUMNS = {
     "dealer_onboarding": "link_id",
     "lead_adf_export": "document",
     "lead_brand_adf_export": "document",
+    "appointment_adf_export": "document",
 }
 
 
@@ -44,18 +47,24 @@ def plain(value):
     return tuple(plain(item) for item in value)
 
 
-def rows_of(frame) -> list[tuple]:
-    return [plain(row) for row in frame.toArrow().to_pylist()]
+def frame(spark, rows, columns: str):
+    """A DataFrame of tuples."""
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema))
 
 
-def fixed_columns(job: str, frame):
-    return frame.drop(FREE_COLUMNS[job]) if job in FREE_COLUMNS else frame
+def rows_of(result) -> list[tuple]:
+    return [plain(row) for row in result.toArrow().to_pylist()]
 
 
-def assert_same_rows(frame, expected) -> None:
-    found, wanted = Counter(rows_of(frame)), Counter(plain(row) for row in expected)
+def fixed_columns(job: str, result):
+    return result.drop(FREE_COLUMNS[job]) if job in FREE_COLUMNS else result
+
+
+def assert_same_rows(result, expected) -> None:
+    found, wanted = Counter(rows_of(result)), Counter(plain(row) for row in expected)
     extra, missing = (sorted(rows, key=repr)[:3] for rows in (found - wanted, wanted - found))
-    assert not extra and not missing, f"{frame.columns}\nunexpected: {extra}\nmissing: {missing}"
+    assert not extra and not missing, f"{result.columns}\nunexpected: {extra}\nmissing: {missing}"
 
 
 def write_table(path: Path, name: str, rows: list[dict]) -> None:
@@ -91,3 +100,13 @@ def data_files(folders: list[str]) -> dict[str, str]:
         for folder in folders
         for path in sorted(Path(folder).rglob("part-*"))
     }
+
+
+def json_lines(folders: list[str]) -> list[dict]:
+    return [json.loads(line) for text in data_files(folders).values() for line in text.split("\n") if line]
+
+
+def csv_files(folders: list[str]) -> list[tuple[str, list[dict]]]:
+    """Each CSV file's sub-folder with its rows."""
+    files = data_files(folders).items()
+    return [(os.path.dirname(path), list(csv.DictReader(io.StringIO(text, newline="")))) for path, text in files]

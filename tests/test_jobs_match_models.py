@@ -1,21 +1,14 @@
 """Every job against a plain Python version that takes one row at a time."""
 
-from functools import cache
-
 import pytest
 
 from forecourt import jobs
-from tests.models import MODELS
-from tests.models.basics import Tables
-from tests.support import assert_same_rows, fixed_columns
-
-tables = cache(Tables)
+from tests.models import MODELS, expected_rows
+from tests.support import assert_same_rows, fixed_columns, write_source
 
 
 def check(spark, job, source):
-    expected = list(MODELS[job](tables(source)))
-    assert expected, "the tables give this job nothing to do"
-    assert_same_rows(fixed_columns(job, getattr(jobs, job)(spark, source)), expected)
+    assert_same_rows(fixed_columns(job, getattr(jobs, job)(spark, source)), expected_rows(job, source))
 
 
 @pytest.mark.parametrize("job", sorted(MODELS))
@@ -27,3 +20,13 @@ def test_on_sample_tables(spark, sample, job):
 def test_on_damaged_tables_with_hot_keys_in_another_time_zone(spark, damaged, tiny_tasks, settings, job):
     with settings({"spark.sql.session.timeZone": "America/Los_Angeles"}):
         check(spark, job, damaged)
+
+
+@pytest.fixture(scope="module")
+def nothing(spark, tmp_path_factory):
+    return write_source(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.mark.parametrize("job", jobs.__all__)
+def test_on_empty_tables(spark, nothing, job):
+    assert getattr(jobs, job)(spark, nothing).collect() == []
