@@ -10,7 +10,7 @@ from forecourt.functions.base import ColumnOrName, col
 Predicate = Callable[[Column], Column]
 
 
-def or_none(items: ColumnOrName) -> Column:
+def or_empty(items: ColumnOrName) -> Column:
     """The list itself, or a list of no items in place of null."""
     return F.coalesce(items, F.array())
 
@@ -35,11 +35,11 @@ def look_up(items: ColumnOrName, member: str, wanted: str) -> Column:
 
 def flat_map(items: ColumnOrName, children: Callable[[Column], Column]) -> Column:
     """All items' children in order."""
-    return or_none(F.flatten(F.transform(items, lambda item: or_none(children(item)))))
+    return or_empty(F.flatten(F.transform(items, lambda item: or_empty(children(item)))))
 
 
 def filled_texts(texts: ColumnOrName) -> Column:
-    return or_none(F.filter(texts, lambda text: text != ""))
+    return or_empty(F.filter(texts, lambda text: text != ""))
 
 
 def sorted_set(texts: ColumnOrName) -> Column:

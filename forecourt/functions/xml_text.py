@@ -4,16 +4,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from forecourt.functions.base import ColumnOrName, col, let
+from forecourt.functions.lists import or_empty
 from forecourt.functions.text import or_blank, or_null
 
-# The name under which text between an element's children is read.
-TEXT_CONTENT = "#text"
+_TEXT_CONTENT = "#text"
+_FILLER = "_filler"
 _MALFORMED = "_malformed"
 _READ_OPTIONS = {
     "ignoreNamespace": "true",
     "ignoreSurroundingSpaces": "false",
     "attributePrefix": "_",
-    "valueTag": TEXT_CONTENT,
+    "valueTag": _TEXT_CONTENT,
     "columnNameOfCorruptRecord": _MALFORMED,
 }
 
@@ -37,6 +38,22 @@ def parse_xml(text: ColumnOrName, schema: str) -> Column:
     return F.when(text.rlike(_ONE_ROOT), checked)
 
 
+def parse_children(text: ColumnOrName, tag: str) -> Column:
+    """For each `tag` element under the root, a map from its children's names to their content.
+
+    The result is null unless the text is well-formed. Spark can't read an element that starts
+    with text as a map, so a document that fails is tried again with a child put before such text.
+    """
+    schema = f"`{tag}` array<map<string,string>>"
+    opening = rf"<(?:[^\s:<>/]+:)?\Q{tag}\E(?:\s[^>]*)?(?<!/)>"
+    root = F.coalesce(parse_xml(text, schema), parse_xml(F.regexp_replace(text, opening, f"$0<{_FILLER}/>"), schema))
+
+    def named_children(children: Column) -> Column:
+        return F.map_filter(children, lambda name, _: ~name.isin(_TEXT_CONTENT, _FILLER))
+
+    return let(root, lambda parsed: F.when(parsed.isNotNull(), F.transform(or_empty(parsed[tag]), named_children)))
+
+
 def element(tag: str, *children: Column) -> Column:
     """An element around already rendered children, of which the null ones are left out."""
     return F.concat_ws("", F.lit(f"<{tag}>"), *children, F.lit(f"</{tag.split()[0]}>"))

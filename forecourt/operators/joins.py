@@ -20,8 +20,9 @@ def lookup(
 
     With `null_safe`, a null in the key matches a null.
     """
-    names = ", ".join(on)
-    key = [f"xxhash64({names}) AS _hash", f"struct({names}) AS _key"]
+    # Equal values of different types have different hashes.
+    hashed = [name for name in on if rows.schema[name].dataType == table.schema[name].dataType]
+    key = [f"xxhash64({', '.join(['0', *hashed])}) AS _hash", f"struct({', '.join(on)}) AS _key"]
     if not null_safe:
         table = table.dropna(subset=list(on))
     values = table.selectExpr(*key, "*").drop(*on)

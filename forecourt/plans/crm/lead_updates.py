@@ -96,7 +96,7 @@ def lead_documents(warehouse: Warehouse) -> DataFrame:
         warehouse.read(LEAD_STATES)
         .join(metadata.agg(lists.collect_sorted_set(F.struct("name", "value")).alias("metadata")), [*LEAD_KEY], "left")
         .join(vins.agg(lists.collect_in_order("vin", *_HISTORY_ORDER, "pos").alias("vins")), [*LEAD_KEY], "left")
-        .withColumns({name: lists.or_none(name) for name in ("metadata", "vins")})
+        .withColumns({name: lists.or_empty(name) for name in ("metadata", "vins")})
         .select(*LEAD_KEY, "crm_consumer_id", *_TEXTS, "metadata", "vins", "applied", "refused")
     )
 

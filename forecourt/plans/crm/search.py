@@ -30,7 +30,7 @@ def visible_to(rows: DataFrame, links: DataFrame, caller: str | None) -> DataFra
 
 
 def resolve_leads(messages: DataFrame, changes: DataFrame) -> DataFrame:
-    team = F.filter(lists.or_none("salespersons"), lambda person: filled(person["salesperson_id"]))
+    team = F.filter(lists.or_empty("salespersons"), lambda person: filled(person["salesperson_id"]))
     primary_last = F.concat(F.filter(team, lambda p: ~is_true(p["is_primary"])), F.filter(team, lambda p: p["is_primary"]))
     leads = messages.select(
         *LEAD_KEY,
@@ -87,7 +87,7 @@ def lead_search(
     return lookup(pages, added, LEAD_KEY).select(
         *LEAD_KEY,
         *"message_id page total_records total_pages".split(),
-        F.concat(lists.or_none("added_vins"), "own_vins").alias("vins"),
+        F.concat(lists.or_empty("added_vins"), "own_vins").alias("vins"),
     )
 
 

@@ -18,7 +18,7 @@ def dealer_config_pages(
     settings = {
         "historical_status": or_null(setting("historical_pull.status")),
         "oem_partner": brand(),
-        "products": F.sort_array(lists.or_none(F.map_keys(subscriptions()))),
+        "products": F.sort_array(lists.or_empty(F.map_keys(subscriptions()))),
         "service_types": lists.sorted_set("op_codes.service_type"),
     }
     links = apply_filters(read_links(spark, source).where(is_active()).withColumns(settings), filters or {}, strict=True)

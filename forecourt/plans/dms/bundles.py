@@ -88,7 +88,7 @@ def format_order_bundles(files: DataFrame) -> DataFrame:
     orders = _entries(bundles, "root_repair_orders", _ORDER, values)
     orders = _attach(orders, bundles, "ro_details", "ro_no", _ORDER_DETAILS, _totals(F.col("xml.Detail")))
     amounts = ["consumer_amount", "warranty_amount", "internal_amount", "order_cost"]
-    return orders.fillna(0, amounts).withColumn("op_codes", lists.or_none("op_codes"))
+    return orders.fillna(0, amounts).withColumn("op_codes", lists.or_empty("op_codes"))
 
 
 def format_sale_bundles(files: DataFrame) -> DataFrame:
@@ -123,7 +123,7 @@ def format_appointment_bundles(files: DataFrame) -> DataFrame:
     described = lookup(uses, catalog, ["file_id", "op_code"]).groupBy("file_id", "position")
     described = described.agg(lists.collect_in_order(operation, "pos").alias("op_codes"))
     joined = appointments.drop("codes").join(described, ["file_id", "position"], "left")
-    return joined.withColumn("op_codes", lists.or_none("op_codes"))
+    return joined.withColumn("op_codes", lists.or_empty("op_codes"))
 
 
 def repair_order_bundle_format(
@@ -215,7 +215,7 @@ def _deal_details(deal: Column) -> Values:
         "trade_in_model": trade_in["TradeModel"],
         "trade_in_year": trade_in["TradeYear"],
     }
-    contracts = lists.or_none(deal["ServiceContracts"]["ServiceContract"]["ContractName"])
+    contracts = lists.or_empty(deal["ServiceContracts"]["ServiceContract"]["ContractName"])
     per_month = F.coalesce(recode(deal["PaymentFrequency"], PAYMENTS_PER_MONTH), F.lit(1))
     return VEHICLE_SALE_ZONE.typed(texts, _DATE) | {
         "monthly_payment": to_number(deal["FinancedPayment"]) * per_month,

@@ -35,7 +35,7 @@ def private_party(name: str) -> Column:
 
 
 def service_contracts() -> Column:
-    return F.filter(lists.or_none("products"), lambda product: spells(product["disclosure_type"], "SERVICE_CONTRACT"))
+    return F.filter(lists.or_empty("products"), lambda product: spells(product["disclosure_type"], "SERVICE_CONTRACT"))
 
 
 def consumer_values(customer: Column) -> dict[str, Column]:

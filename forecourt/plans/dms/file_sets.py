@@ -180,7 +180,7 @@ def _order_values() -> dict[str, Column]:
         "ro_no": F.col("ro_no"),
         "open_date": to_date("open_date", _DATE),
         "total_amount": to_number("total_amount"),
-        "op_codes": F.filter(lists.or_none(pairs), lambda op: op["op_code"].isNotNull() & op["op_desc"].isNotNull()),
+        "op_codes": F.filter(lists.or_empty(pairs), lambda op: op["op_code"].isNotNull() & op["op_desc"].isNotNull()),
     }
 
 

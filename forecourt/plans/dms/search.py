@@ -58,7 +58,7 @@ def repair_order_search(
     return lookup(pages, op_codes.codes_per(operations, ORDER_KEY, "op_code", "op_codes"), ORDER_KEY).select(
         *ORDER_KEY,
         *"page has_next_page open_date total_amount dealer consumer vehicle".split(),
-        lists.or_none("op_codes").alias("op_codes"),
+        lists.or_empty("op_codes").alias("op_codes"),
     )
 
 
@@ -104,7 +104,7 @@ def appointment_search(
     pages = paginate(documents, [], APPOINTMENT_KEY, page_size)
     for items, code, name in ((operations, "op_code", "op_codes"), (contracts, "contract_no", "contract_nos")):
         pages = lookup(pages, op_codes.codes_per(items, APPOINTMENT_KEY, code, name), APPOINTMENT_KEY)
-        pages = pages.withColumn(name, lists.or_none(name))
+        pages = pages.withColumn(name, lists.or_empty(name))
     return pages.select(*APPOINTMENT_KEY, *"page slot_date dealer_name vin op_codes contract_nos".split())
 
 

@@ -88,7 +88,7 @@ def format_xml_sales(files: DataFrame) -> DataFrame:
 def format_xml_appointments(files: DataFrame) -> DataFrame:
     slot, vehicle = F.col("record.AppointmentTime.DateTimeStamp"), F.col("record.ServVehicle")
     warranties = F.filter(
-        lists.or_none(vehicle["VehicleServInfo"]["VehExtWarranty"]),
+        lists.or_empty(vehicle["VehicleServInfo"]["VehExtWarranty"]),
         lambda warranty: filled(warranty["_ContractNo"]) | filled(warranty["_ContractName"]),
     )
     values = {
@@ -187,5 +187,5 @@ def _consumer(contact: Column) -> dict[str, Column]:
 
 def _operations(operations: Column) -> Column:
     return F.transform(
-        lists.or_none(operations), lambda op: record(op_code=or_null(op["_OpCode"]), op_desc=or_null(op["_OpCodeDesc"]))
+        lists.or_empty(operations), lambda op: record(op_code=or_null(op["_OpCode"]), op_desc=or_null(op["_OpCodeDesc"]))
     )

@@ -7,11 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions import lists
-from forecourt.functions.base import let, named, record
+from forecourt.functions.base import named, record
 from forecourt.functions.numbers import to_int
 from forecourt.functions.paths import path_name
 from forecourt.functions.text import or_blank, or_null, spells, strip
-from forecourt.functions.xml_text import TEXT_CONTENT, parse_xml
+from forecourt.functions.xml_text import parse_children, parse_xml
 from forecourt.operators.joins import having
 from forecourt.operators.mapping import FieldMapping, apply_mapping
 from forecourt.operators.rules import accepted, screen
@@ -95,7 +95,7 @@ def format_stock_json(files: DataFrame) -> DataFrame:
 
     def options(priority: bool) -> Column:
         chosen = F.filter("record.ListOfOptions", lambda option: option["Header"].eqNullSafe("Priority") == priority)
-        return F.array_compact(lists.or_none(chosen["Description"]))
+        return F.array_compact(lists.or_empty(chosen["Description"]))
 
     values = {
         "vin": vehicle["VIN"],
@@ -130,19 +130,12 @@ def as_stock_rows(vehicles: DataFrame) -> DataFrame:
 def flatten_stock_xml(files: DataFrame, provider: XmlProvider) -> DataFrame:
     """Items are read twice: by the declared lists, and as maps, which show every child whatever its tag."""
     tag, fields = provider.item_tag, provider.columns.values()
-    nested = ", ".join(f"`{field.tag}`:{_list_type(field)}" for field in fields if field.entry)
-    children = parse_xml("body", f"`{tag}` array<map<string,string>>")
-    declared = parse_xml("body", f"`{tag}` array<struct<{nested}>>")[tag]
-
-    def items(root: Column) -> Column:
-        paired = F.zip_with(root[tag], declared, lambda texts, entries: record(texts=texts, lists=entries))
-        return F.when(root.isNotNull(), lists.or_none(paired))
-
-    expected = F.lit([TEXT_CONTENT, *[field.tag for field in fields]])
-    unexpected = lists.sorted_set(F.array_except(F.map_keys("record.texts"), expected))
-    values = {name: _flat_text(field) for name, field in provider.columns.items()}
-    listed = records(documents(files, let(children, items)), "document")
-    return listed.select(*RECORD, *named(values), unexpected.alias("unexpected_tags"))
+    nested = ", ".join(f"`{field.tag}`:{_xml_type(field)}" for field in fields)
+    declared = lists.or_empty(parse_xml("body", f"`{tag}` array<struct<{nested}>>")[tag])
+    items = F.zip_with(parse_children("body", tag), declared, lambda texts, typed: record(texts=texts, lists=typed))
+    unexpected = lists.sorted_set(F.array_except(F.map_keys("record.texts"), F.lit([field.tag for field in fields])))
+    values = {name: _flat_text(field) for name, field in provider.columns.items()} | {"unexpected_tags": unexpected}
+    return records(documents(files, items), "document").select(*RECORD, *named(values))
 
 
 def inventory_csv_format(
@@ -202,7 +195,9 @@ def inventory_xml_to_csv(
     return items.select("file_id", "position", *provider.columns, "unexpected_tags")
 
 
-def _list_type(field: XmlField) -> str:
+def _xml_type(field: XmlField) -> str:
+    if not field.entry:
+        return "string"
     members = ", ".join(f"`{member}`:string" for member in field.members)
     return f"struct<`{field.entry}`:array<{f'struct<{members}>' if members else 'string'}>>"
 
@@ -216,5 +211,5 @@ def _flat_text(field: XmlField) -> Column:
 
     if not field.entry:
         return one_line(F.try_element_at("record.texts", F.lit(field.tag)))
-    entries = lists.or_none(F.col("record.lists")[field.tag][field.entry])
+    entries = lists.or_empty(F.col("record.lists")[field.tag][field.entry])
     return F.array_join(F.transform(entries, labelled if field.members else one_line), "|")

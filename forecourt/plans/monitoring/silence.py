@@ -127,7 +127,7 @@ def _each_day(first: date, last: date, every: int = 1) -> Column:
 def _with_file_dates(senders: DataFrame, files: DataFrame, key: list[str]) -> DataFrame:
     days = files.select(*key, path_date().alias("day")).distinct()
     dates = days.groupBy(*key).agg(lists.collect_sorted_set("day").alias("file_dates"))
-    return lookup(senders, dates, key).withColumn("file_dates", lists.or_none("file_dates"))
+    return lookup(senders, dates, key).withColumn("file_dates", lists.or_empty("file_dates"))
 
 
 def _last_file_before(day: str) -> Column:

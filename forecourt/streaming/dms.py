@@ -66,7 +66,7 @@ def repair_order_stream_load(
         .select(
             *ORDER_KEY,
             *"open_date close_date advisor total_amount last_file_id".split(),
-            lists.or_none("op_codes").alias("op_codes"),
+            lists.or_empty("op_codes").alias("op_codes"),
         )
     )
 

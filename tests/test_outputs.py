@@ -296,7 +296,7 @@ def test_the_option_cache_keeps_first_answers_and_lists_misses(bench):
 
 
 def test_link_files_change_only_the_links_of_the_inventory(bench):
-    row = {"feed_at": at("2025-03-01"), "advertised_price": "5", "photo_urls": "old"}
+    row = {"feed_at": at("2025-03-01"), "landed_at": at("2025-03-01"), "advertised_price": "5", "photo_urls": "old"}
     files = feed("page_links", "The VIN,vdp_Url\nV,page", "Colour,VDP URL\nred,x", "stock\n1")
     bench.given("inventory", inventory_rows=[row | {"vin": "V"}, row | {"vin": "W"}], landed_files=files)
     bench.run(jobs.inventory_page_link_update)
