@@ -48,7 +48,7 @@ PIPE_CARET = Dialect("|^|", quoted=False)
 
 def lines(text: ColumnOrName) -> Column:
     """A file's lines from the first non-empty one on, without a byte-order mark or line endings."""
-    return F.split(F.replace(F.ltrim(text, F.lit("﻿\r\n")), F.lit("\r\n"), F.lit("\n")), "\n")
+    return F.split(F.replace(F.ltrim(text, F.lit("\ufeff\r\n")), F.lit("\r\n"), F.lit("\n")), "\n")
 
 
 def _unquote(field: Column) -> Column:

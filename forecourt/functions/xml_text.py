@@ -19,10 +19,11 @@ _READ_OPTIONS = {
 }
 
 # Spark stops reading at the root's closing tag; only comments and the like may come after it.
-_MISC = r"(?:[\s﻿]++|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>]*>)*+"
+_MISC = r"(?:[\s\x{FEFF}]++|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>]*>)*+"
 _ONE_ROOT = rf"(?s)\A{_MISC}<([^\s/>]++)(?>[^>]*/>|.*?</\1\s*>){_MISC}\z"
 
-_ILLEGAL_CHARACTERS = r"[^\t\n\r\x20-퟿-�\x{10000}-\x{10FFFF}]"
+_ILLEGAL_CHARACTERS = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
+_NEEDS_ESCAPING = r"[\x00-\x1F&<>\x{FFFE}\x{FFFF}]"
 # Line breaks are escaped too: a document stays on one line, and a parser keeps its carriage returns.
 _ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;", "\n": "&#10;"}
 
@@ -61,7 +62,9 @@ def element(tag: str, *children: Column) -> Column:
 
 def value_element(tag: str, value: ColumnOrName, required: bool = False) -> Column:
     """An element that holds text; null for an empty value unless the element is required."""
-    text = F.regexp_replace(or_blank(value) if required else or_null(value), _ILLEGAL_CHARACTERS, "")
+    text = or_blank(value) if required else or_null(value)
+    escaped = F.regexp_replace(text, _ILLEGAL_CHARACTERS, "")
     for character, escape in _ESCAPES.items():
-        text = F.replace(text, F.lit(character), F.lit(escape))
-    return F.concat(F.lit(f"<{tag}>"), text, F.lit(f"</{tag.split()[0]}>"))
+        escaped = F.replace(escaped, F.lit(character), F.lit(escape))
+    content = F.when(text.rlike(_NEEDS_ESCAPING), escaped).otherwise(text)
+    return F.concat(F.lit(f"<{tag}>"), content, F.lit(f"</{tag.split()[0]}>"))

@@ -7,7 +7,8 @@ A request has the columns
     probes   a list of (token, since): it is refused if an admitted request claimed the token at
              or after that time and before this request
 
-Whether a request is admitted depends on the fate of earlier ones, so the work goes in passes.
+Most requests share no token with another and are set aside at once. Whether one of the others
+is admitted depends on the fate of earlier ones, so the work on them goes in passes.
 A pass admits all requests that nothing open precedes and refuses what they block, which settles
 a crowd of requests for one token at once. What is left are chains, where each decision waits for
 the one before; a bounded number of each scope's earliest is then decided in order in one task.
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.dedupe import first_per_key
-from forecourt.operators.joins import lacking
+from forecourt.operators.joins import having, lacking
 from forecourt.operators.ordered import descending, last_known, number_rows, over_earlier_rows
 from forecourt.session import rows_per_task
 from forecourt.storage.scratch import materialize
@@ -31,7 +32,7 @@ def refusals(requests: DataFrame) -> DataFrame:
 
     `token` is that of its first probe that hits, and `blocked_by` the earliest request it hits.
     """
-    requests = materialize(requests)
+    requests = materialize(_entangled(materialize(requests)))
     limit = rows_per_task(requests.sparkSession)
     admitted, waiting = [], requests
     while True:
@@ -50,6 +51,14 @@ def refusals(requests: DataFrame) -> DataFrame:
     return first_per_key(hits, ["id"], ["probe_no"]).select("id", "token", "blocked_by")
 
 
+def _entangled(requests: DataFrame) -> DataFrame:
+    """The requests that share a token with another. Tokens are hashed here; a collision only keeps a few more."""
+    tokens = requests.selectExpr("scope", "id", "explode(array_union(claims, probes.token)) AS token")
+    mentions = tokens.select("id", F.xxhash64("scope", "token").alias("token"))
+    shared = mentions.groupBy("token").count().where("count > 1")
+    return having(requests, having(mentions, shared, ["token"]), ["id"])
+
+
 def _hits(requests: DataFrame, holders: DataFrame) -> DataFrame:
     """Each probe that hits, with the earliest holder that it hits.
 

@@ -109,7 +109,7 @@ def booking_load(
         run.upsert(BOOKINGS, rescheduled(touched, moves))
 
     stored = warehouse.read(BOOKINGS).selectExpr("request_id", "'booked' AS outcome", "op_code", "slot_at", "reschedules")
-    refused = warehouse.read_folder("booking_load_quarantine").selectExpr("request_id", "reason AS outcome")
+    refused = warehouse.read("booking_load_quarantine").selectExpr("request_id", "reason AS outcome")
     return stored.unionByName(refused, allowMissingColumns=True)
 
 

@@ -10,6 +10,7 @@ from forecourt.functions.text import empty, filled, or_null, spells
 from forecourt.functions.times import iso_text
 from forecourt.operators.audit import column_changes
 from forecourt.operators.joins import flag_known, having
+from forecourt.operators.mapping import with_computed
 from forecourt.operators.merge import Policy, fold
 from forecourt.operators.ordered import last_known, number_rows, over_earlier_rows
 from forecourt.operators.rules import all_that_apply
@@ -82,7 +83,7 @@ def consumer_history(versions: DataFrame, stored: DataFrame | None) -> DataFrame
     states = steps.withColumns({flag: F.coalesce(flag, f"old_{flag}") for flag in FLAGS})
     changes = column_changes({name: (f"old_{name}" if name in FLAGS else f"old.{name}", name) for name in TRACKED})
     return CONSUMER_HISTORY.conform(
-        states.withColumn("changes", F.when(F.col("old").isNotNull(), changes))
+        with_computed(states, changes=F.when(F.col("old").isNotNull(), changes))
         .where("old IS NULL OR size(changes) > 0")
         .selectExpr("*", "changes.name AS changed_columns", "changes.old AS old_values", "changes.new AS new_values")
     )

@@ -84,7 +84,7 @@ def lead_activity_load(
         run.upsert(ACTIVITIES, lookup(touched, receipts, RECEIPTS.key))
 
     created = warehouse.read(ACTIVITIES).withColumn("outcome", F.lit("created"))
-    refused = warehouse.read_folder("lead_activity_load_quarantine").withColumnRenamed("reason", "outcome")
+    refused = warehouse.read("lead_activity_load_quarantine").withColumnRenamed("reason", "outcome")
     return created.unionByName(refused, allowMissingColumns=True).select(
         "message_id", "outcome", "activity_type", "due_at", "crm_activity_id"
     )

@@ -39,7 +39,7 @@ IGNORED_LEADS = Table("ignored_leads", "dealer_code string, crm_lead_id string",
 
 
 class Leads(NamedTuple):
-    """`new` has the whole first messages of leads that a job hadn't seen; `known` indexes old and new ones."""
+    """`new` has the first messages of leads that a job hadn't seen; `known` indexes old and new ones."""
 
     new: DataFrame
     known: DataFrame
@@ -50,16 +50,24 @@ def first_messages(messages: DataFrame) -> DataFrame:
     return first_per_key(messages.where(filled("crm_lead_id")), LEAD_KEY, MESSAGE_ORDER)
 
 
-def take_leads(run: Run, messages: DataFrame) -> Leads:
-    index = Table(
-        f"{run.job}_leads",
-        "dealer_code string, crm_lead_id string, crm_consumer_id string, message_id bigint, landed_at timestamp",
-    )
-    new, before = first_messages(messages), run.stored(index)
-    if before is not None:
-        new = lacking(new, before, LEAD_KEY)
+def new_leads(run: Run, messages: DataFrame) -> DataFrame:
+    """The whole first messages of the leads that a job hasn't seen, for a job that reads them once."""
+    index = _lead_index(run)
+    new = lacking(first_messages(messages), run.read(index), LEAD_KEY)
     run.append(index, new)
-    return Leads(new, index.conform(new) if before is None else before.unionByName(index.conform(new)))
+    return new
+
+
+def take_leads(run: Run, messages: DataFrame, *columns: str) -> Leads:
+    """Like `new_leads`, for a job that reads them more often; it gets only `columns` beside the index's."""
+    index = _lead_index(run)
+    new = lacking(first_messages(messages.select(*index.schema.names, *columns)), run.read(index), LEAD_KEY)
+    if columns:
+        new = run.stage(new)
+        run.append(index, new)
+    else:
+        new = run.append(index, new).result()
+    return Leads(new, run.read(index).unionByName(index.conform(new)))
 
 
 def read_changes(changes: DataFrame, kinds: Collection[str], schema: str, patch: Collection[str] = ()) -> DataFrame:
@@ -73,3 +81,9 @@ def applicable(changes: DataFrame, leads: DataFrame) -> DataFrame:
     starts = leads.select(*LEAD_KEY, "crm_consumer_id", F.col("landed_at").alias("_since"))
     found = lookup(changes.where("change IS NOT NULL"), starts, LEAD_KEY, "inner")
     return found.where("landed_at >= _since").drop("_since")
+
+
+def _lead_index(run: Run) -> Table:
+    """Each job has an index of its own, since jobs are at different points of the feed."""
+    columns = "dealer_code string, crm_lead_id string, crm_consumer_id string, message_id bigint, landed_at timestamp"
+    return Table(f"{run.job}_leads", columns)

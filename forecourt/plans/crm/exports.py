@@ -14,7 +14,7 @@ from forecourt.functions.xml_text import element, value_element
 from forecourt.operators.joins import lookup
 from forecourt.operators.rules import accepted
 from forecourt.plans.crm.activities import judge_activities
-from forecourt.plans.crm.catalog import LEAD_KEY, first_messages, take_leads
+from forecourt.plans.crm.catalog import LEAD_KEY, first_messages, new_leads
 from forecourt.sources.landing import ALL_TIME, LandingRange
 from forecourt.sources.links import brand, with_link, zone_or_utc
 from forecourt.sources.tables import read_links, read_table
@@ -136,7 +136,7 @@ def lead_adf_export(
 ) -> DataFrame:
     """Render each new lead as an ADF document for its dealer's CRM."""
     with Warehouse(spark, target).run("lead_adf_export") as run:
-        leads = take_leads(run, read_table(spark, source, "lead_records", landed)).new
+        leads = new_leads(run, read_table(spark, source, "lead_records", landed))
         documents = materialize(dealer_documents(leads, read_links(spark, source)))
         run.publish(ADF_OUTBOX, documents.select(*ADF_OUTBOX.by, "document"))
     return documents.drop("dealer_code")
@@ -147,7 +147,7 @@ def lead_brand_adf_export(
 ) -> DataFrame:
     """Render new leads for the makers' lead programs, which refuse documents with gaps."""
     with Warehouse(spark, target).run("lead_brand_adf_export") as run:
-        leads = take_leads(run, read_table(spark, source, "lead_records", landed)).new
+        leads = new_leads(run, read_table(spark, source, "lead_records", landed))
         documents = materialize(brand_documents(leads, read_links(spark, source)))
         run.publish(BRAND_OUTBOX, documents.select(*BRAND_OUTBOX.by, "document"))
     return documents.drop("dealer_code")
@@ -171,7 +171,7 @@ def lead_webhook_payloads(
 ) -> DataFrame:
     """Build the notification that tells downstream products about each new lead."""
     with Warehouse(spark, target).run("lead_webhook_payloads") as run:
-        leads = take_leads(run, read_table(spark, source, "lead_records", landed)).new
+        leads = new_leads(run, read_table(spark, source, "lead_records", landed))
         payloads = materialize(notifications(leads, read_links(spark, source)))
         run.publish(WEBHOOK_OUTBOX, payloads)
     return payloads

@@ -58,7 +58,7 @@ def screen_updates(changes: DataFrame, leads: DataFrame, ignored: DataFrame, lin
 
 def apply_lead_changes(run: Run, messages: DataFrame, changes: DataFrame, consumers: DataFrame) -> None:
     """Store new leads and apply new changes. A lead can only be reassigned to one of `consumers`."""
-    leads = take_leads(run, messages)
+    leads = take_leads(run, messages, *_TEXTS, "metadata", "vehicles")
     timely = applicable(read_changes(changes, ["lead"], _CHANGE, _TEXTS), leads.known)
     reassigning = timely.withColumn("crm_consumer_id", or_null("change.crm_consumer_id"))
     checked = flag_known(reassigning, consumers, ["dealer_code", "crm_consumer_id"], "_known")

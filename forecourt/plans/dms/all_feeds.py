@@ -10,8 +10,8 @@ from forecourt.operators.dedupe import first_per_key
 from forecourt.operators.joins import flag_known
 from forecourt.operators.merge import Policy
 from forecourt.operators.rules import screen
-from forecourt.plans.dms import bundles, history_exports, json_feeds, xml_feeds
-from forecourt.plans.dms.appointments import APPOINTMENT_KEY, format_appointment_messages, newest_versions
+from forecourt.plans.dms import appointments, bundles, history_exports, json_feeds, xml_feeds
+from forecourt.plans.dms.appointments import APPOINTMENT_KEY
 from forecourt.plans.dms.catalog import APPOINTMENT_ZONE, REPAIR_ORDER_ZONE, VEHICLE_SALE_ZONE
 from forecourt.plans.dms.deals import format_deals
 from forecourt.plans.dms.order_lines import format_order_lines
@@ -61,9 +61,10 @@ PARTNER_SALES = Table(
 PARTNER_APPOINTMENTS = Table(
     "all_partner_appointments",
     f"""link_id bigint, appointment_no string, slot_date date, slot_time string, vin string, updated_at timestamp,
-    created_at timestamp, messages bigint, ignored bigint, last_source string, {_TRACE_COLUMNS}""",
+    created_at timestamp, last_source string, {_TRACE_COLUMNS}""",
     key=APPOINTMENT_KEY,
 )
+PARTNER_APPOINTMENT_COUNTS = Table("all_partner_appointment_counts", appointments.COUNT_COLUMNS)
 
 
 def repair_order_all_feeds_load(
@@ -110,13 +111,17 @@ def appointment_all_feeds_load(
     with warehouse.run("appointment_all_feeds_load") as run:
         formatted = format_feeds(run, read_table(spark, source, "landed_files", landed), APPOINTMENT_FEEDS)
         messages = run.unseen(read_table(spark, source, "appointment_messages", landed), "message_id")
-        formatted["appointment_messages"] = format_appointment_messages(messages)
+        formatted["appointment_messages"] = appointments.format_appointment_messages(messages)
         unified = _through_zone(run, APPOINTMENT_ZONE, formatted, links, no_appointment_number=empty("appointment_no"))
         state = ["slot_date", "slot_time", "vin", "updated_at", *_TRACE]
         versions = for_each_dms_link(unified, links).select(*APPOINTMENT_KEY, *ARRIVAL_ORDER, "created_at", *state)
-        stored = run.stored(PARTNER_APPOINTMENTS)
-        run.upsert(PARTNER_APPOINTMENTS, newest_versions(stored, run.stage(versions), ARRIVAL_ORDER, state))
-    return warehouse.read(PARTNER_APPOINTMENTS).drop(*_TRACE[1:])
+        versions, stored = run.stage(versions), run.read(PARTNER_APPOINTMENTS)
+        run.upsert(PARTNER_APPOINTMENTS, appointments.newest_versions(stored, versions, ARRIVAL_ORDER, state))
+        run.append(PARTNER_APPOINTMENT_COUNTS, appointments.version_counts(stored, versions, ARRIVAL_ORDER))
+    counted = appointments.with_counts(warehouse.read(PARTNER_APPOINTMENTS), warehouse.read(PARTNER_APPOINTMENT_COUNTS))
+    return counted.select(
+        *APPOINTMENT_KEY, *"slot_date slot_time vin updated_at created_at messages ignored last_source".split()
+    )
 
 
 def _through_zone(

@@ -9,14 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions.base import named
+from forecourt.functions.base import is_true, named
 from forecourt.functions.text import empty, filled, spells
 from forecourt.operators.joins import flag_known, having, lookup
 from forecourt.operators.merge import Policy, fold
-from forecourt.operators.ordered import highest, over_earlier_rows
+from forecourt.operators.ordered import descending, highest, over_earlier_rows
 from forecourt.operators.rules import rejected, screen
 from forecourt.plans.dms.catalog import APPOINTMENT_ZONE
-from forecourt.plans.dms.op_codes import only_for, with_op_code_ids
+from forecourt.plans.dms.op_codes import OP_CODES, only_for, with_op_code_ids
 from forecourt.sources.landing import ALL_TIME, MESSAGE_ORDER, LandingRange
 from forecourt.sources.links import active_links, for_each_dms_link
 from forecourt.sources.tables import read_links, read_table
@@ -28,8 +28,7 @@ APPOINTMENT_KEY = ("link_id", "appointment_no")
 APPOINTMENTS = Table(
     "appointments",
     """link_id bigint, appointment_no string, message_id bigint, slot_date string, slot_time string, vin string,
-    converted_ro_no string, rescheduled boolean, updated_at timestamp, created_at timestamp,
-    messages bigint, ignored bigint""",
+    converted_ro_no string, rescheduled boolean, updated_at timestamp, created_at timestamp""",
     key=APPOINTMENT_KEY,
 )
 APPOINTMENT_OP_CODES = Table(
@@ -45,6 +44,8 @@ SERVICE_CONTRACTS = Table(
     key=_CONTRACT_KEY,
 )
 CONTRACT_MENTIONS = Table("appointment_contract_mentions", f"{_CONTRACT}, mentions bigint")
+# The columns of a table that gets a row per appointment from every run with a message about it.
+COUNT_COLUMNS = "link_id bigint, appointment_no string, messages bigint, ignored bigint"
 
 _VERSION = ("message_id", "slot_date", "slot_time", "vin", "converted_ro_no", "rescheduled", "updated_at")
 
@@ -71,26 +72,54 @@ def format_appointment_messages(messages: DataFrame) -> DataFrame:
 def newest_versions(
     stored: DataFrame | None, versions: DataFrame, order: Sequence[str], state: Sequence[str]
 ) -> DataFrame:
-    """The `state` columns of the version of each appointment that stands; `ignored` counts late ones."""
-    versions = versions.withColumns({"messages": F.lit(1), "ignored": F.lit(0)})
+    """The `state` columns of the version that stands of each appointment, and its first version's `created_at`.
+
+    Applying versions one at a time would leave the first of those with the newest time, or the last
+    if none has a time. Both are aggregates, which a second delivery of a version doesn't change.
+    """
     if stored is not None:
         # Stored rows have no landing time and thus come first.
         versions = versions.unionByName(having(stored, versions, APPOINTMENT_KEY), allowMissingColumns=True)
+    version, arrival, has_time = F.struct(*state), F.struct(*order), F.col("updated_at").isNotNull()
+    newest_first = F.struct(descending(F.unix_micros("updated_at")), *order)
+    standing = F.coalesce(
+        F.min_by(version, F.when(has_time, newest_first)), F.max_by(version, F.when(~has_time, arrival))
+    )
+    return (
+        versions.groupBy(*APPOINTMENT_KEY)
+        .agg(standing.alias("version"), F.min_by("created_at", arrival).alias("created_at"))
+        .select(*APPOINTMENT_KEY, "version.*", "created_at")
+    )
 
-    judged = over_earlier_rows(versions, APPOINTMENT_KEY, order, newest=highest("updated_at"))
-    applies = F.expr("newest IS NULL OR newest < updated_at")
-    judged = judged.withColumns(
-        {"version": F.when(applies, F.struct(*state)), "ignored": F.when(applies, F.col("ignored")).otherwise(1)}
+
+def version_counts(stored: DataFrame, versions: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Per appointment, the number of distinct `versions`, and of those not newer than the version they met."""
+    compared = over_earlier_rows(versions, APPOINTMENT_KEY, order, earlier_time=highest("updated_at"))
+    before = having(stored, versions, APPOINTMENT_KEY).selectExpr(*APPOINTMENT_KEY, "updated_at AS stored_time")
+    time_met = F.greatest("earlier_time", "stored_time")
+    is_ignored = time_met.isNotNull() & ~is_true(time_met < F.col("updated_at"))
+    return (
+        lookup(compared, before, APPOINTMENT_KEY)
+        .groupBy(*APPOINTMENT_KEY)
+        .agg(F.count("*").alias("messages"), F.count_if(is_ignored).alias("ignored"))
     )
-    policy = Policy(latest_known=["version"], first=["created_at"], total=["messages", "ignored"])
-    return fold(judged, APPOINTMENT_KEY, order, policy).select("*", "version.*").drop("version")
+
+
+def with_counts(appointments: DataFrame, counts: DataFrame) -> DataFrame:
+    """Add `messages` and `ignored`, summed over all runs' `version_counts`."""
+    totals = counts.groupBy(*APPOINTMENT_KEY).agg(*[F.sum(name).alias(name) for name in ("messages", "ignored")])
+    return appointments.join(totals, list(APPOINTMENT_KEY), "left").fillna(0, ["messages", "ignored"])
+
+
+def appointment_versions(messages: DataFrame, links: DataFrame) -> DataFrame:
+    """The messages that name an appointment with their change times, once per link of their dealer."""
+    dated = messages.where(filled("appointment_no")).withColumns(change_times(F.col("trans_type"), F.col("sent_at")))
+    return for_each_dms_link(dated.select("dealer_code", "appointment_no", "landed_at", "created_at", *_VERSION), links)
 
 
 def merge_appointments(stored: DataFrame | None, messages: DataFrame, links: DataFrame) -> DataFrame:
     """The new state of the appointments that `messages` are about."""
-    dated = messages.where(filled("appointment_no")).withColumns(change_times(F.col("trans_type"), F.col("sent_at")))
-    distinct = dated.select("dealer_code", "appointment_no", "landed_at", "created_at", *_VERSION).distinct()
-    return newest_versions(stored, for_each_dms_link(distinct, links), MESSAGE_ORDER, _VERSION)
+    return newest_versions(stored, appointment_versions(messages, links), MESSAGE_ORDER, _VERSION)
 
 
 def apply_appointments(run: Run, messages: DataFrame, links: DataFrame) -> None:
@@ -98,8 +127,8 @@ def apply_appointments(run: Run, messages: DataFrame, links: DataFrame) -> None:
 
     def link_operations() -> None:
         operations = listed_on_messages(messages, links, "op_codes").withColumn("only_for", only_for("message_id"))
-        uses = with_op_code_ids(run, operations).select(*APPOINTMENT_OP_CODES.key)
-        run.insert_missing(APPOINTMENT_OP_CODES, uses.distinct())
+        uses = run.stage(operations.select("appointment_no", *OP_CODES.key).distinct())
+        run.insert_missing(APPOINTMENT_OP_CODES, with_op_code_ids(run, uses))
 
     run.meanwhile(link_operations)
     run.upsert(APPOINTMENTS, merge_appointments(run.stored(APPOINTMENTS), messages, links))
@@ -132,7 +161,7 @@ def appointment_load(
     with warehouse.run("appointment_load") as run:
         messages = run.unseen(read_table(spark, source, "appointment_messages", landed), "message_id")
         apply_appointments(run, messages, read_links(spark, source))
-    return warehouse.read(APPOINTMENTS).drop("messages", "ignored")
+    return warehouse.read(APPOINTMENTS)
 
 
 def service_contract_load(

@@ -15,7 +15,7 @@ from forecourt.functions.times import to_date
 from forecourt.operators.dedupe import first_per_key
 from forecourt.operators.joins import flag_known
 from forecourt.operators.merge import Policy, fold
-from forecourt.operators.rules import rejected, screen
+from forecourt.operators.rules import accepted, screen
 from forecourt.sources.landing import ALL_TIME, FILE_ORDER, LandingRange
 from forecourt.sources.links import active_links, for_each_dms_link
 from forecourt.sources.tables import read_links, read_table
@@ -47,38 +47,39 @@ ORDER_POLICY = Policy(
     latest_known=["open_date", "close_date", "advisor", "total_amount", "comments"],
     total=["versions"],
 )
+_ORDER_IN_FILE = ("file_id", "dealer_code", "ro_no")
 
 
 def order_versions(lines: DataFrame, links: DataFrame) -> DataFrame:
     """Each version of an order with typed values, once per link of its dealer."""
-    first_lines = first_per_key(lines.where(filled("ro_no")), ["file_id", "dealer_code", "ro_no"], ["line_no"])
-    typed = first_lines.drop("op_code", "op_desc").withColumns(
+    first_lines = first_per_key(lines.where(filled("ro_no")), _ORDER_IN_FILE, ["line_no"])
+    return for_each_dms_link(_typed(first_lines), links)
+
+
+def screened_versions(lines: DataFrame, links: DataFrame) -> DataFrame:
+    """The versions, and beside them each distinct line that can't be loaded, whole in `line` and with a `reason`.
+
+    The lines are by far the largest input, so one pass over them serves the tables and the quarantine.
+    """
+    linked = flag_known(lines, active_links(links, "dms"), ["dealer_code"], "_linked")
+    screened = screen(linked, no_order_number=empty("ro_no"), unknown_dealer=~F.col("_linked"))
+    is_rejected = F.col("reason").isNotNull()
+    apart = screened.withColumn("_apart", F.when(is_rejected, F.col("line_no")))
+    kept = first_per_key(apart, [*_ORDER_IN_FILE, "_apart"], ["line_no"]).withColumns(
         {
-            "open_date": to_date("open_date"),
-            "close_date": to_date("close_date"),
-            # A blank total is an order without charges, whereas a null one is not known.
-            "total_amount": F.when(F.col("ro_total") == "", 0.0).otherwise(to_number("ro_total")),
-            "cell_phone": labelled_digits("phones", "Cell:"),
-            "home_phone": labelled_digits("phones", "Home:"),
-            "model_year": to_int("model_year"),
-            "mileage": to_int("mileage"),
-            "last_file_id": F.col("file_id"),
-            "versions": F.lit(1),
+            "line": F.when(is_rejected, F.struct(*lines.columns)),
+            # Without its dealer, a rejected line isn't copied to each of the dealer's links.
+            "dealer_code": F.when(~is_rejected, F.col("dealer_code")),
         }
     )
-    return for_each_dms_link(typed.drop("phones"), links)
-
-
-def rejected_lines(lines: DataFrame, links: DataFrame) -> DataFrame:
-    flagged = flag_known(lines, active_links(links, "dms"), ["dealer_code"], "_linked")
-    screened = screen(flagged, no_order_number=empty("ro_no"), unknown_dealer=~F.col("_linked"))
-    return rejected(screened).drop("_linked").distinct()
+    return for_each_dms_link(_typed(kept.drop("_linked", "_apart")), links, "left")
 
 
 def apply_order_lines(run: Run, lines: DataFrame, links: DataFrame) -> None:
     """Merge lines that weren't loaded before into the order, consumer and vehicle tables."""
-    run.quarantine(rejected_lines(lines, links))
-    versions = run.stage(order_versions(lines, links))
+    screened = run.stage(screened_versions(lines, links))
+    run.quarantine(screened.select("line.*", "reason"))
+    versions = accepted(screened)
     run.expect_rows(_merge(run, versions), versions.select(*ORDER_KEY).distinct(), "repair orders")
     for name, table in VERSION_TABLES.items():
         run.expect_rows(run.append(table, versions), versions, f"{name} rows")
@@ -162,5 +163,21 @@ def repair_order_lineage(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def _typed(first_lines: DataFrame) -> DataFrame:
+    values = {
+        "open_date": to_date("open_date"),
+        "close_date": to_date("close_date"),
+        # A blank total is an order without charges, whereas a null one is not known.
+        "total_amount": F.when(F.col("ro_total") == "", 0.0).otherwise(to_number("ro_total")),
+        "cell_phone": labelled_digits("phones", "Cell:"),
+        "home_phone": labelled_digits("phones", "Home:"),
+        "model_year": to_int("model_year"),
+        "mileage": to_int("mileage"),
+        "last_file_id": F.col("file_id"),
+        "versions": F.lit(1),
+    }
+    return first_lines.withColumns(values).drop("op_code", "op_desc", "phones")
+
+
 def _merge(run: Run, versions: DataFrame) -> Future[DataFrame]:
     return run.merge(REPAIR_ORDERS, versions, FILE_ORDER, ORDER_POLICY, id_column="repair_order_id")

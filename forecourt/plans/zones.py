@@ -13,7 +13,7 @@ from forecourt.functions.base import ColumnOrName
 from forecourt.functions.coercion import coerce
 from forecourt.functions.times import ISO_DATE, utc_date
 from forecourt.operators.rules import accepted, rejected
-from forecourt.storage.layouts import Folder, SchemaMismatch
+from forecourt.storage.layouts import Folder, SchemaMismatch, Table
 from forecourt.storage.run import Run
 from forecourt.storage.scratch import materialize
 from forecourt.storage.warehouse import Warehouse
@@ -25,7 +25,7 @@ Formatter = Callable[[DataFrame], DataFrame]
 ARRIVAL_ORDER = ("landed_at", "source", "file_id", "position")
 
 _LINEAGE = "source string, file_id bigint, position int, landed_at timestamp, dealer_code string, path string"
-_QUARANTINED = ("source", "file_id", "position", "landed_at", "dealer_code", "path", "raw", "reason")
+_QUARANTINE = Table("quarantine", f"{_LINEAGE}, raw string, reason string")
 
 
 @dataclass(frozen=True)
@@ -46,9 +46,10 @@ class Zone:
 
     @property
     def folder(self) -> Folder:
-        return Folder(self.name, by=("source", "dealer_code", "landing_date"))
+        return Folder(self.name, by=("source", "dealer_code", "landing_date"), spread_by=("source", "dealer_code"))
 
     def validate(self, records: DataFrame) -> None:
+        """Fail on a column that the catalog lacks, which would otherwise be lost without notice."""
         known = {name: column.dataType.simpleString() for name, column in self.columns.items()}
         unknown = [name for name, data_type in records.drop("reason", "raw").dtypes if known.get(name) != data_type]
         if unknown:
@@ -89,7 +90,8 @@ class Zone:
     def publish(self, run: Run, screened: DataFrame) -> Future[str]:
         """Write the good records to the zone, quarantine the others and report on both."""
         written = run.publish(self.folder, self.flatten(accepted(screened)))
-        run.quarantine(screened.select(*[name for name in _QUARANTINED if name in screened.columns]))
+        traces = screened.select(*[name for name in _QUARANTINE.schema.names if name in screened.columns])
+        run.quarantine(_QUARANTINE.empty(screened.sparkSession).unionByName(traces, allowMissingColumns=True))
         run.report("findings", self.findings(screened))
         return written
 

@@ -26,7 +26,12 @@ _SMALL_OUTPUT_BYTES = 256 << 20
 
 
 class SchemaMismatch(ValueError):
-    pass
+    """Rows don't have the columns or types of the place that they are meant for."""
+
+
+def in_few_files(rows: DataFrame) -> DataFrame:
+    """Keep the few rows that each task of a large input may have left from becoming a file each."""
+    return rows.hint("rebalance") if estimated_bytes(rows) > _SMALL_OUTPUT_BYTES else rows
 
 
 @dataclass(frozen=True)
@@ -60,7 +65,9 @@ class Folder:
     """Files in sub-folders by the values of `by`.
 
     With `one_file`, each sub-folder gets a single file, for receivers that demand it. `order`
-    sorts the rows in a file, and `omit` names columns that serve only for that.
+    sorts the rows of a sub-folder, from its first file to its last, and `omit` names columns that
+    serve only for that. `spread_by` names those of `by` that suffice to share a small output
+    among tasks.
     """
 
     name: str
@@ -70,25 +77,27 @@ class Folder:
     one_file: bool = False
     order: Sequence[str] = ()
     omit: Sequence[str] = ()
+    spread_by: Sequence[str] = ()
 
     def write(self, rows: DataFrame, path: str) -> None:
         options = {"timeZone": "UTC", **self.options}
         if self.by:
             options |= _WITHOUT_SIDE_FILES
             rows = self._grouped(rows).sortWithinPartitions(*self.by, *self.order).drop(*self.omit)
-        elif estimated_bytes(rows) > _SMALL_OUTPUT_BYTES:
-            # A few rejected rows from each of a large input's tasks shouldn't become a file each.
-            rows = rows.hint("rebalance")
+        else:
+            rows = in_few_files(rows)
         rows.write.format(self.format).options(**options).partitionBy(*self.by).save(path)
 
     def _grouped(self, rows: DataFrame) -> DataFrame:
         """Bring each sub-folder's rows together, or every task would open a file in every folder.
 
-        Rebalancing splits a hot folder over tasks, but would leave a small output with thousands
-        of folders to one task, so small outputs are spread by hash.
+        Rebalancing and range partitioning both split a hot folder over tasks. They go by bytes and
+        would leave a small output with thousands of folders to one task, so that is spread by hash.
         """
         if self.one_file or estimated_bytes(rows) <= _SMALL_OUTPUT_BYTES:
-            return rows.repartition(shuffle_partitions(rows.sparkSession), *self.by)
+            return rows.repartition(shuffle_partitions(rows.sparkSession), *(self.spread_by or self.by))
+        if self.order:
+            return rows.repartitionByRange(*self.by, *self.order)
         return rows.hint("rebalance", *self.by)
 
 

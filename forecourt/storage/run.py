@@ -13,7 +13,7 @@ from forecourt.operators.ids import highest_id, new_id, with_ids
 from forecourt.operators.joins import lacking
 from forecourt.operators.merge import Policy, fold, merge
 from forecourt.storage.files import Files
-from forecourt.storage.layouts import Folder, Table
+from forecourt.storage.layouts import Folder, Table, in_few_files
 from forecourt.storage.scratch import materialize, scratch_path
 from forecourt.storage.snapshot import Snapshot
 
@@ -21,7 +21,7 @@ _PARALLEL_WRITES = 12
 
 
 class RowCountMismatch(RuntimeError):
-    pass
+    """A run wrote more or fewer rows than its input called for; nothing was committed."""
 
 
 class Run:
@@ -56,10 +56,12 @@ class Run:
                 Files(self._spark, path).remove(path)
 
     def stored(self, table: Table) -> DataFrame | None:
+        """A table's rows before this run; None if nothing was ever written to it."""
         self._use(table.name)
         return self._before.stored(table)
 
     def read(self, table: Table) -> DataFrame:
+        """A table's rows before this run, which are none before its first load."""
         self._use(table.name)
         return self._before.read(table)
 
@@ -93,6 +95,7 @@ class Run:
         return self._write_table(table, table.conform(rows), runs=[*entry["runs"], self.id], changes=[])
 
     def replace(self, table: Table, rows: DataFrame) -> Future[DataFrame]:
+        """Make `rows` the whole table."""
         return self._write_table(table, table.conform(rows), runs=[self.id], changes=[])
 
     def upsert(self, table: Table, rows: DataFrame, delete: DataFrame | None = None) -> Future[DataFrame]:
@@ -108,6 +111,7 @@ class Run:
         return self._write_table(table, changes, runs=entry["runs"], changes=[*entry["changes"], self.id])
 
     def delete(self, table: Table, keys: DataFrame) -> None:
+        """Remove the rows with the given keys."""
         self.upsert(table, self.read(table).limit(0), delete=keys)
 
     def insert_missing(self, table: Table, rows: DataFrame, id_column: str | None = None) -> Future[DataFrame]:
@@ -154,11 +158,12 @@ class Run:
         return self._start(folder.name, {"runs": [*earlier, self.id], "schema": rows.schema.jsonValue()}, write)
 
     def report(self, name: str, rows: DataFrame) -> None:
-        """Keep findings about this run in the output `<job>_<name>`."""
-        self.publish(Folder(f"{self.job}_{name}"), rows)
+        """Add findings about this run to the table `<job>_<name>`."""
+        columns = ", ".join(f"{column} {data_type}" for column, data_type in rows.dtypes)
+        self.append(Table(f"{self.job}_{name}", columns), in_few_files(rows))
 
     def quarantine(self, rows: DataFrame) -> None:
-        """Set aside those rows that have a `reason`."""
+        """Set aside those rows that have a `reason`, in the table `<job>_quarantine`."""
         self.report("quarantine", rows.where("reason IS NOT NULL"))
 
     def mark(self, name: str) -> int | None:
@@ -173,7 +178,8 @@ class Run:
         """Fail the run unless as many rows were written as `expected` has."""
 
         def check() -> None:
-            wanted, found = expected.count(), written.result().count()
+            both = expected.selectExpr("true AS wanted").union(written.result().selectExpr("false AS wanted"))
+            wanted, found = both.selectExpr("count_if(wanted)", "count_if(NOT wanted)").first()
             if wanted != found:
                 raise RowCountMismatch(f"{found} {what} were written, but {wanted} were expected")
 

@@ -24,9 +24,14 @@ class Snapshot:
     outputs: dict[str, dict] = field(default_factory=dict)
 
     def table(self, name: str) -> Table:
-        """A stored table's declaration, for reading it by name."""
+        """A stored table's declaration."""
+        if "key" not in self.outputs.get(name, {}):
+            raise KeyError(f"{self.root} has no table {name!r}")
         return Table(name, self.outputs[name]["columns"], self.outputs[name]["key"])
 
+    def table_names(self) -> list[str]:
+        return sorted(name for name, entry in self.outputs.items() if "key" in entry)
+
     def stored(self, table: Table) -> DataFrame | None:
         """A table's current rows; None if nothing was ever written to it."""
         entry = self.outputs.get(table.name)
@@ -36,11 +41,16 @@ class Snapshot:
         if not entry["changes"]:
             return rows
         changes = self._parquet(table.name, f"{table.columns}, _commit bigint, _deleted boolean", entry["changes"])
-        newest = last_per_key(changes, table.key, ["_commit"]).where("NOT _deleted")
-        return lacking(rows, changes, table.key, null_safe=True).unionByName(newest.select(*rows.columns))
+        newest = last_per_key(changes, table.key, ["_commit"]) if len(entry["changes"]) > 1 else changes
+        unchanged = lacking(rows, changes, table.key, null_safe=True)
+        return unchanged.unionByName(newest.where("NOT _deleted").select(*rows.columns))
+
+    def read(self, table: Table | str) -> DataFrame:
+        """The current rows of a table, given by its name or by its declaration.
 
-    def read(self, table: Table) -> DataFrame:
-        """A table's current rows, which are none before its first load."""
+        A declared table has no rows before its first load, whereas an unknown name is an error.
+        """
+        table = self.table(table) if isinstance(table, str) else table
         rows = self.stored(table)
         return table.empty(self.spark) if rows is None else rows
 
@@ -53,7 +63,7 @@ class Snapshot:
         return [self.folder(name, run) for run in entry.get("runs", []) + entry.get("changes", [])]
 
     def read_folder(self, name: str) -> DataFrame:
-        """Everything committed to a report, a quarantine or another folder of Parquet files."""
+        """Everything committed to a folder of Parquet files, with the columns that its sub-folders stand for."""
         schema = StructType.fromJson(self.outputs[name]["schema"])
         parts = [self.spark.read.schema(schema).parquet(folder) for folder in self.folders(name)]
         return reduce(DataFrame.unionByName, parts)

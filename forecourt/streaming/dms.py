@@ -8,10 +8,11 @@ from forecourt.functions.text import filled
 from forecourt.operators.dedupe import first_per_key
 from forecourt.operators.joins import flag_known, lookup
 from forecourt.operators.merge import Policy, merge
-from forecourt.plans.dms.appointments import APPOINTMENT_KEY, APPOINTMENTS, apply_appointments
+from forecourt.plans.dms import appointments
+from forecourt.plans.dms.appointments import APPOINTMENT_KEY, APPOINTMENTS
 from forecourt.plans.dms.op_codes import apply_order_op_codes, codes_per, stored_order_codes
 from forecourt.plans.dms.repair_orders import ORDER_KEY, REPAIR_ORDERS, apply_order_lines
-from forecourt.sources.landing import FILE_ORDER
+from forecourt.sources.landing import FILE_ORDER, MESSAGE_ORDER
 from forecourt.sources.links import active_links
 from forecourt.sources.tables import read_links
 from forecourt.storage.layouts import Folder, Table
@@ -28,6 +29,7 @@ ANNOUNCED_ORDERS = Table(
     "announced_repair_orders", "dealer_code string, ro_no string, file_id bigint", key=("dealer_code", "ro_no")
 )
 CHANGE_FOLDER = Folder("load_changes", format="json")
+MESSAGE_COUNTS = Table("appointment_message_counts", appointments.COUNT_COLUMNS)
 
 
 def announce_orders(run: Run, lines: DataFrame, links: DataFrame) -> None:
@@ -77,13 +79,16 @@ def appointment_stream_load(
     """Keep the appointment table current, counting the messages that came too late to matter."""
     links = read_links(spark, source)
 
-    def apply(run: Run, messages: DataFrame) -> None:
-        apply_appointments(run, run.unseen(messages, "message_id"), links)
+    def apply(run: Run, batch: DataFrame) -> None:
+        messages = run.unseen(batch, "message_id")
+        appointments.apply_appointments(run, messages, links)
+        times = appointments.appointment_versions(messages, links).select(*APPOINTMENT_KEY, *MESSAGE_ORDER, "updated_at")
+        counts = appointments.version_counts(run.read(APPOINTMENTS), run.stage(times.distinct()), MESSAGE_ORDER)
+        run.append(MESSAGE_COUNTS, counts)
 
     warehouse = StreamJob("appointment_load", "appointment_messages", apply).run(spark, source, target, intake)
-    return warehouse.read(APPOINTMENTS).select(
-        *APPOINTMENT_KEY, *"message_id updated_at slot_date slot_time messages ignored".split()
-    )
+    current = warehouse.read(APPOINTMENTS).select(*APPOINTMENT_KEY, "message_id", "updated_at", "slot_date", "slot_time")
+    return appointments.with_counts(current, warehouse.read(MESSAGE_COUNTS))
 
 
 def load_change_event_stream(

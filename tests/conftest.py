@@ -1,17 +1,38 @@
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pytest
+from pyspark import inheritable_thread_target
 
-from forecourt.session import ROWS_PER_TASK, build_session
+from forecourt.session import ROWS_PER_TASK
 from tests.damage import Damage
-from tests.support import sample_tables
+from tests.support import local_session, sample_tables
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
-    session.sparkContext.setLogLevel("ERROR")
-    return session
+    return local_session()
+
+
+@pytest.fixture(scope="session")
+def finished_cases():
+    return {}
+
+
+@pytest.fixture
+def side_by_side(spark, request, finished_cases):
+    """Calls a check with the test's `job`. A job on small tables leaves most cores idle, so the first
+    case of a test runs the checks of all selected cases at once, and the others report their outcome."""
+
+    def run(check):
+        if request.function not in finished_cases:
+            cases = [item.callspec.params["job"] for item in request.session.items if item.function is request.function]
+            with ThreadPoolExecutor(5) as pool:
+                started = {job: pool.submit(inheritable_thread_target(spark)(check), job) for job in cases}
+            finished_cases[request.function] = started
+        finished_cases[request.function][request.node.callspec.params["job"]].result()
+
+    return run
 
 
 @pytest.fixture

@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from forecourt.session import build_session
 from forecourt.sources.schemas import SCHEMAS
 
 # Columns whose values are a job's own choice; the tests of those jobs check their properties.
@@ -26,6 +27,17 @@ FREE_COLUMNS = {
 }
 
 
+def local_session():
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "8g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:TieredStopAtLevel=1",
+    }
+    session = build_session("local[*]", settings)
+    session.sparkContext.setLogLevel("ERROR")
+    return session
+
+
 def sample_tables(scale: str) -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 

@@ -84,9 +84,13 @@ def test_consecutive_loads_into_a_table_that_other_jobs_share(spark, damaged_who
 
 
 @pytest.mark.parametrize("job", FORWARDERS)
-def test_consecutive_runs_hand_on_each_record_once(spark, damaged_whole_files, target, job):
-    results = [getattr(jobs, job)(spark, damaged_whole_files, target, landed) for landed in OVERLAPPING_RANGES]
-    assert_same_rows(fixed_columns(job, reduce(DataFrame.union, results)), expected_rows(job, damaged_whole_files))
+def test_consecutive_runs_hand_on_each_record_once(spark, damaged_whole_files, target, side_by_side, job):
+    def check(job):
+        run = getattr(jobs, job)
+        results = [run(spark, damaged_whole_files, f"{target}/{job}", landed) for landed in OVERLAPPING_RANGES]
+        assert_same_rows(fixed_columns(job, reduce(DataFrame.union, results)), expected_rows(job, damaged_whole_files))
+
+    side_by_side(check)
 
 
 @pytest.mark.parametrize("job", ["pii_outbound_export", "score_syndication"])

@@ -12,14 +12,14 @@ def check(spark, job, source):
 
 
 @pytest.mark.parametrize("job", sorted(MODELS))
-def test_on_sample_tables(spark, sample, job):
-    check(spark, job, sample)
+def test_on_sample_tables(spark, sample, side_by_side, job):
+    side_by_side(lambda job: check(spark, job, sample))
 
 
 @pytest.mark.parametrize("job", sorted(MODELS))
-def test_on_damaged_tables_with_hot_keys_in_another_time_zone(spark, damaged, tiny_tasks, settings, job):
+def test_on_damaged_tables_with_hot_keys_in_another_time_zone(spark, damaged, tiny_tasks, settings, side_by_side, job):
     with settings({"spark.sql.session.timeZone": "America/Los_Angeles"}):
-        check(spark, job, damaged)
+        side_by_side(lambda job: check(spark, job, damaged))
 
 
 @pytest.fixture(scope="module")
@@ -28,5 +28,5 @@ def nothing(spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize("job", jobs.__all__)
-def test_on_empty_tables(spark, nothing, job):
-    assert getattr(jobs, job)(spark, nothing).collect() == []
+def test_on_empty_tables(spark, nothing, side_by_side, job):
+    side_by_side(lambda job: assert_same_rows(getattr(jobs, job)(spark, nothing), []))

@@ -39,7 +39,7 @@ class Bench:
 
     def stored(self, name, *columns):
         warehouse = Warehouse(self.spark, self.target)
-        rows = warehouse.read(warehouse.table(name)) if "key" in warehouse.outputs[name] else warehouse.read_folder(name)
+        rows = warehouse.read(name) if name in warehouse.table_names() else warehouse.read_folder(name)
         return sorted(rows_of(rows.select(*columns)), key=repr)
 
     def folders(self, name):

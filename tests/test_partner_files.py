@@ -111,7 +111,7 @@ def test_order_lines_from_pipe_separated_files(spark, load_folder, target):
     text = " Site ID | RO ID |RO Total\nD|1|12.5\nD|1|99\nX|2|1\nD|3"
     orders = load_folder(jobs.repair_order_load, "dms", "stores/orders.txt", text)
     assert_same_rows(orders["ro_no", "total_amount"], [("1", 12.5)])
-    rejected = Warehouse(spark, target).read_folder("repair_order_load_quarantine")
+    rejected = Warehouse(spark, target).read("repair_order_load_quarantine")
     assert_same_rows(rejected["line_no", "reason"], [(3, "unknown_dealer"), (4, "no_order_number")])
 
 

@@ -43,13 +43,19 @@ class Inbox:
 
 
 @pytest.mark.parametrize("job", STREAMS)
-def test_restarts_and_second_deliveries(spark, damaged_whole_files, tmp_path, target, job):
-    inbox, stream = Inbox(tmp_path, damaged_whole_files, STREAMS[job]), getattr(jobs, job)
-    inbox.deliver("2025-01-01", "2025-02-20")
-    stream(spark, damaged_whole_files, target, inbox.intake)
-    inbox.deliver("2025-02-20", "2025-03-10")
-    inbox.deliver("2025-03-10" if job == "support_alert_stream" else "2025-02-10", "2026-01-01")
-    assert_same_rows(stream(spark, damaged_whole_files, target, inbox.intake), expected_rows(job, damaged_whole_files))
+def test_restarts_and_second_deliveries(spark, damaged_whole_files, tmp_path, side_by_side, job):
+    source = damaged_whole_files
+
+    def check(job):
+        inbox, stream = Inbox(tmp_path / job, source, STREAMS[job]), getattr(jobs, job)
+        target = str(tmp_path / job / "warehouse")
+        inbox.deliver("2025-01-01", "2025-02-20")
+        stream(spark, source, target, inbox.intake)
+        inbox.deliver("2025-02-20", "2025-03-10")
+        inbox.deliver("2025-03-10" if job == "support_alert_stream" else "2025-02-10", "2026-01-01")
+        assert_same_rows(stream(spark, source, target, inbox.intake), expected_rows(job, source))
+
+    side_by_side(check)
 
 
 @pytest.mark.parametrize("job", ["appointment_stream_load", "lead_stream_dedupe"])
@@ -77,7 +83,7 @@ def test_a_burst_is_judged_across_batches_and_then_forgotten(spark, tmp_path, ta
     warehouse = Warehouse(spark, target)
     assert_same_rows(passed.select("message_id"), [(1,), (3,), (5,)])
     assert_same_rows(warehouse.read(RECENT_PASSES).select("crm_consumer_id"), [("b",)])
-    assert_same_rows(warehouse.read_folder("lead_stream_dedupe_quarantine").select("message_id"), [(6,)])
+    assert_same_rows(warehouse.read("lead_stream_dedupe_quarantine").select("message_id"), [(6,)])
 
 
 def test_the_inventory_stream_keeps_the_table_of_the_batch_load(spark, sample, target):
@@ -103,5 +109,5 @@ def test_activities_go_to_their_partners_folder(spark, sample, target):
     warehouse = Warehouse(spark, target)
     folders = warehouse.folders("activity_outbox")
     assert {path.split("/")[0] for path in data_files(folders)} == {f"partner={event[2]}" for event in events}
-    dead = warehouse.read_folder("activity_event_stream_quarantine").count()
+    dead = warehouse.read("activity_event_stream_quarantine").count()
     assert len(json_lines(folders)) + dead == sum(change.kind == "activity" for change in tables(sample).lead_changes)
