@@ -1,16 +1,21 @@
-"""The command line: one sub-command per job, with the job's parameters as options."""
+"""The command line: one sub-command per job, with the job's parameters as options.
+
+Called as functions, the jobs default to fixed dates and example searches, so that a call always
+gives the same result. A scheduler wants today's run and no filters, so the options default to those.
+"""
 
 import argparse
 import inspect
 import json
 import typing
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import UTC, date, datetime, timedelta
 from types import NoneType, UnionType
 
 from forecourt import jobs
+from forecourt.plans.inventory.stock_formats import XmlField, XmlProvider
 from forecourt.session import build_session
-from forecourt.sources.landing import LandingRange, instant
+from forecourt.sources.landing import ALL_TIME, LandingRange, instant
 from forecourt.storage.warehouse import Warehouse
 from forecourt.streaming.runner import Intake
 
@@ -24,6 +29,11 @@ def intake(text: str) -> Intake:
     return Intake(**json.loads(text)) if text.startswith("{") else Intake(inbox=text)
 
 
+def xml_provider(text: str) -> XmlProvider:
+    given = json.loads(text)
+    return XmlProvider(given["item_tag"], {name: XmlField(**field) for name, field in given["columns"].items()})
+
+
 # How an option of each type is read and shown; those of other types are given as JSON.
 _READERS = {
     str: (str, "TEXT"),
@@ -32,17 +42,52 @@ _READERS = {
     datetime: (instant, "TIME"),
     LandingRange: (landing_range, "START..END"),
     Intake: (intake, "INBOX|JSON"),
+    XmlProvider: (xml_provider, "JSON"),
 }
-
-
-def build_parser() -> argparse.ArgumentParser:
+_SHARED_OPTIONS = {
+    "source": "the folder of the raw tables",
+    "target": "the warehouse folder; without one, nothing is kept",
+    "landed": "the landing times to take; either end may be left out",
+    "folder": "read the partner's files in this folder in place of the raw table",
+    "intake": "the folder to watch, or an object with inbox, every and files_per_batch",
+    "provider": 'as in {"item_tag": "item", "columns": {"images": {"tag": "images", "entry": "imageurl"}}}',
+}
+# A replay overwrites newer values, so its range is never assumed.
+_ALWAYS_ASKED = {("repair_order_replay", "landed")}
+
+
+def daily_defaults(now: datetime) -> dict[str, object]:
+    """The values that options take, by name, in place of the defaults of the jobs' functions."""
+    today = now.date()
+    return {
+        "now": now,
+        "current_year": today.year,
+        **dict.fromkeys(["run_date", "check_date", "first_check", "last_check"], today),
+        **dict.fromkeys(["first_day", "last_day"], today - timedelta(days=1)),
+        "filters": {},
+        "caller": None,
+        "on_lot": None,
+        "landed": ALL_TIME,
+        "max_bytes": 30 << 20,
+    }
+
+
+def build_parser(now: datetime | None = None) -> argparse.ArgumentParser:
+    defaults = daily_defaults(now or datetime.now(UTC))
     parser = argparse.ArgumentParser(prog="forecourt", description="Unify the data feeds of vehicle dealers.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name in jobs.__all__:
         job = getattr(jobs, name)
-        command = commands.add_parser(name, help=job.__doc__.splitlines()[0], description=inspect.getdoc(job))
+        command = commands.add_parser(
+            name,
+            help=job.__doc__.splitlines()[0],
+            description=inspect.getdoc(job),
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
-            _add_option(command, parameter)
+            default = defaults.get(parameter.name, parameter.default)
+            required = (name, parameter.name) in _ALWAYS_ASKED
+            _add_option(command, parameter.replace(default=parameter.empty if required else default))
         command.add_argument("--result", metavar="FOLDER", help="write the result to this new Parquet folder")
     compact = commands.add_parser("compact", help="Rewrite the tables that many runs have changed.")
     compact.add_argument("--target", required=True)
@@ -51,6 +96,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one job, and show the start of its result or write all of it."""
     options = vars(build_parser().parse_args(arguments))
     job, spark = options.pop("job"), build_session()
     if job == "compact":
@@ -70,7 +116,10 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     reader, shape = _READERS.get(kinds[0], (json.loads, "JSON"))
 
     def value(text: str):
-        return None if NoneType in kinds and text == "null" else reader(text)
+        try:
+            return None if NoneType in kinds and text == "null" else reader(text)
+        except (KeyError, TypeError, ValueError) as error:
+            raise argparse.ArgumentTypeError(f"{text!r} is no valid {shape}") from error
 
     required = parameter.default is parameter.empty
     command.add_argument(
@@ -78,6 +127,6 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         type=value,
         metavar=shape,
         required=required,
-        default=argparse.SUPPRESS,
-        help=None if required else f"default: {parameter.default}".replace("%", "%%"),
+        default=None if required else parameter.default,
+        help=_SHARED_OPTIONS.get(parameter.name, None if required else f"default: {parameter.default}"),
     )

@@ -13,6 +13,8 @@ from pyspark.sql import types as T
 
 from forecourt.functions.base import ColumnOrName, col, let
 
+_OBJECT = "map<string,variant>"
+
 
 def parse_json(text: ColumnOrName, schema: str, patch: Collection[str] = ()) -> Column:
     """Read a document as the struct, array or map that `schema` declares.
@@ -33,16 +35,22 @@ def from_variant(value: ColumnOrName, schema: str, patch: Collection[str] = ())
 
 def set_member(text: ColumnOrName, path: Sequence[str], value: str) -> Column:
     """A JSON object's text with the member at `path` set to a string and all others kept."""
+    return F.to_json(let(_variant(col(text)), lambda document: with_member(document, path, F.lit(value))))
+
+
+def with_member(node: Column, path: Sequence[str], value: Column) -> Column:
+    """Like `set_member`, for a variant; whatever on the path is no object is replaced by one."""
+    if not path:
+        return value.cast("variant")
+    members = F.coalesce(node.try_cast(_OBJECT), F.create_map().cast(_OBJECT))
+    child = with_member(F.try_element_at(members, F.lit(path[0])), path[1:], value)
+    others = F.map_filter(members, lambda name, _: name != path[0])
+    return F.to_variant_object(F.map_concat(others, F.create_map(F.lit(path[0]), child)))
 
-    def updated(node: Column, names: Sequence[str]) -> Column:
-        if not names:
-            return F.lit(value).cast("variant")
-        members = F.coalesce(node.try_cast("map<string,variant>"), F.create_map().cast("map<string,variant>"))
-        child = updated(F.try_element_at(members, F.lit(names[0])), names[1:])
-        others = F.map_filter(members, lambda name, _: name != names[0])
-        return F.to_variant_object(F.map_concat(others, F.create_map(F.lit(names[0]), child)))
 
-    return F.to_json(let(_variant(col(text)), lambda document: updated(document, path)))
+def is_object(node: Column) -> Column:
+    """Whether a variant holds a JSON object."""
+    return node.try_cast(_OBJECT).isNotNull()
 
 
 def _variant(text: Column) -> Column:
@@ -77,13 +85,13 @@ def _narrow(value: Column, declared: T.DataType, patch: Collection[str] = ()) ->
             return F.when(value.isNotNull(), F.struct(*members))
         case T.ArrayType():
             return F.transform(value, lambda item: _narrow(item, declared.elementType))
+        case T.VariantType() | T.MapType(valueType=T.VariantType()):
+            return value
         case T.MapType(valueType=T.AtomicType()):
             entries = F.map_filter(value, lambda _, item: _supplied(item, declared.valueType).isNotNull())
             return F.transform_values(entries, lambda _, item: _narrow(item, declared.valueType))
         case T.MapType():
             return F.transform_values(value, lambda _, item: _narrow(item, declared.valueType))
-        case T.VariantType():
-            return value
     return F.when(_has_type(value, declared), value.try_cast(declared.simpleString()))
 
 

@@ -23,3 +23,9 @@ def path_date(path: ColumnOrName = "path") -> Column:
     """The day that the sender filed the delivery under; null if the path names no valid date."""
     day = F.regexp_extract(path, r"\A(?:[^/]*/){3}((?!0000)[0-9]{4}/[0-9]{1,2}/[0-9]{1,2})(?:/|\z)", 1)
     return F.translate(or_null(day), "/", "-").try_cast("date")
+
+
+def path_epoch(extension: str, path: ColumnOrName = "path") -> Column:
+    """The instant in a name that ends `_<epoch seconds>.<extension>`; null for any other name."""
+    seconds = F.regexp_extract(path, rf"(?i)_([0-9]{{1,10}})\.{extension}\z", 1)
+    return F.timestamp_seconds(or_null(seconds).cast("bigint"))

@@ -8,7 +8,7 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from forecourt.functions.base import ColumnOrName, col
+from forecourt.functions.base import ColumnOrName, col, let
 
 ISO_DATE = "yyyy-MM-dd"
 
@@ -37,7 +37,9 @@ def to_date(text: ColumnOrName, layout: str = ISO_DATE) -> Column:
 def plus_days(day: ColumnOrName, days: ColumnOrName) -> Column:
     """A date moved by some days; null outside the years 1 to 9999."""
     moved = F.unix_date(day) + col(days).cast("bigint")
-    return F.when(moved.between(_FIRST_SECOND // 86400, _LAST_SECOND // 86400), F.date_from_unix_date(moved.cast("int")))
+    return F.when(
+        moved.between(_FIRST_SECOND // 86400, _LAST_SECOND // 86400), F.date_from_unix_date(moved.cast("int"))
+    )
 
 
 def plus_months(day: ColumnOrName, months: ColumnOrName) -> Column:
@@ -94,7 +96,8 @@ def iso_instant(text: ColumnOrName, zone: ColumnOrName | None = None) -> Column:
     offset = F.when(suffix.startswith("+"), minutes * 60).when(suffix.startswith("-"), minutes * -60).otherwise(0)
     seconds = _seconds(clock) - offset
     if zone is not None:
-        seconds = F.when(suffix == "", _seconds(_local_to_utc(clock, col(zone)))).otherwise(seconds)
+        in_utc = let(clock, lambda local: _local_to_utc(local, col(zone)))
+        seconds = F.when(suffix == "", _seconds(in_utc)).otherwise(seconds)
     return F.timestamp_seconds(seconds)
 
 
@@ -129,10 +132,12 @@ def _local_to_utc(clock: Column, zone: Column) -> Column:
     ones. The offset in force some hours later leads to the second occurrence, if there is one.
     """
     utc, later = F.lit("UTC"), F.expr("INTERVAL 3 HOURS")
-    second = F.convert_timezone(zone, utc, clock + later) - later
-    return F.when(F.convert_timezone(utc, zone, second) == clock, second).otherwise(
-        F.convert_timezone(zone, utc, clock)
-    )
+
+    def if_it_exists(second: Column) -> Column:
+        exists = F.convert_timezone(utc, zone, second) == clock
+        return F.when(exists, second).otherwise(F.convert_timezone(zone, utc, clock))
+
+    return let(F.convert_timezone(zone, utc, clock + later) - later, if_it_exists)
 
 
 def _epoch() -> Column:

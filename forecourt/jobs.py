@@ -1,12 +1,12 @@
-"""All jobs in one place."""
+"""All jobs in one place; `forecourt.plans` describes the parameters that they share."""
 
-from forecourt.plans.booking.bookings import booking_load, booking_reconcile
+from forecourt.plans.booking.bookings import booking_load, booking_reconcile, booking_search
 from forecourt.plans.booking.vendor import op_code_coverage_gaps, open_timeslots
 from forecourt.plans.cdp.consumers import consumer_audit_log, consumer_file_batching, consumer_load
 from forecourt.plans.cdp.enrichment import sales_consumer_enrichment, service_consumer_enrichment
 from forecourt.plans.cdp.pii_export import pii_outbound_export
-from forecourt.plans.cdp.privacy import privacy_request_completion, privacy_request_handling
-from forecourt.plans.cdp.profiles import identity_match_load, score_syndication, score_update
+from forecourt.plans.cdp.privacy import privacy_request_completion, privacy_request_handling, privacy_response_export
+from forecourt.plans.cdp.profiles import identity_match_load, score_summary_batching, score_syndication, score_update
 from forecourt.plans.crm.activities import lead_activity_load
 from forecourt.plans.crm.all_feeds import lead_all_feeds_load
 from forecourt.plans.crm.consumers import consumer_alias_groups, crm_consumer_patch, crm_consumer_upsert
@@ -16,6 +16,7 @@ from forecourt.plans.crm.exports import (
     lead_brand_adf_export,
     lead_webhook_payloads,
 )
+from forecourt.plans.crm.lead_events import historical_lead_load, lead_event_format
 from forecourt.plans.crm.lead_formats import (
     lead_json_format,
     lead_reference_join,
@@ -24,9 +25,15 @@ from forecourt.plans.crm.lead_formats import (
 )
 from forecourt.plans.crm.lead_updates import lead_update_apply, lead_update_screen
 from forecourt.plans.crm.leads import lead_duplicate_screen, lead_load
-from forecourt.plans.crm.marketplace import market_lead_format, market_lead_person_match, market_lead_vehicle_match
+from forecourt.plans.crm.marketplace import (
+    market_lead_format,
+    market_lead_load,
+    market_lead_person_match,
+    market_lead_vehicle_match,
+)
 from forecourt.plans.crm.salespersons import lead_salesperson_sync
-from forecourt.plans.crm.search import lead_activity_search, lead_lookup, lead_search
+from forecourt.plans.crm.search import crm_consumer_search, lead_activity_search, lead_lookup, lead_search
+from forecourt.plans.crm.webhook_formats import lead_detail_format, lead_flat_format
 from forecourt.plans.dealers import dealer_config_pages
 from forecourt.plans.dms.all_feeds import (
     appointment_all_feeds_load,
@@ -39,7 +46,7 @@ from forecourt.plans.dms.bundles import (
     repair_order_bundle_format,
     vehicle_sale_bundle_format,
 )
-from forecourt.plans.dms.customers import customer_optin_backfill
+from forecourt.plans.dms.customers import customer_lookup, customer_optin_backfill, customer_optin_requests
 from forecourt.plans.dms.deals import deal_lookup_keys, vehicle_sale_format
 from forecourt.plans.dms.file_sets import (
     appointment_set_merge,
@@ -48,7 +55,7 @@ from forecourt.plans.dms.file_sets import (
     repair_order_set_merge,
     vehicle_sale_set_merge,
 )
-from forecourt.plans.dms.history import historical_backfill_plan, history_file_split
+from forecourt.plans.dms.history import historical_backfill_plan, history_file_split, history_json_split
 from forecourt.plans.dms.history_exports import (
     appointment_history_format,
     repair_order_history_format,
@@ -70,6 +77,7 @@ from forecourt.plans.dms.search import (
 )
 from forecourt.plans.dms.xml_feeds import appointment_xml_format, repair_order_xml_format, vehicle_sale_xml_format
 from forecourt.plans.inventory.exports import inventory_export, inventory_syndication
+from forecourt.plans.inventory.flat_feeds import inventory_flat_format
 from forecourt.plans.inventory.listings import listing_event_load, listing_option_enrichment
 from forecourt.plans.inventory.page_links import (
     inventory_page_link_merge,
@@ -113,6 +121,7 @@ __all__ = [
     "appointment_xml_format",
     "booking_load",
     "booking_reconcile",
+    "booking_search",
     "consumer_alias_groups",
     "consumer_audit_log",
     "consumer_file_batching",
@@ -120,8 +129,11 @@ __all__ = [
     "consumer_stream_dead_letters",
     "credential_redaction",
     "crm_consumer_patch",
+    "crm_consumer_search",
     "crm_consumer_upsert",
+    "customer_lookup",
     "customer_optin_backfill",
+    "customer_optin_requests",
     "deal_consumer_load",
     "deal_lookup_keys",
     "deal_payment_schedule",
@@ -132,11 +144,14 @@ __all__ = [
     "file_set_completeness",
     "file_set_orphans",
     "historical_backfill_plan",
+    "historical_lead_load",
     "history_file_split",
+    "history_json_split",
     "identity_match_load",
     "inventory_csv_format",
     "inventory_export",
     "inventory_file_pickup",
+    "inventory_flat_format",
     "inventory_json_format",
     "inventory_json_load",
     "inventory_page_link_merge",
@@ -151,7 +166,10 @@ __all__ = [
     "lead_adf_export",
     "lead_all_feeds_load",
     "lead_brand_adf_export",
+    "lead_detail_format",
     "lead_duplicate_screen",
+    "lead_event_format",
+    "lead_flat_format",
     "lead_json_format",
     "lead_load",
     "lead_lookup",
@@ -169,6 +187,7 @@ __all__ = [
     "listing_page_link_lookup",
     "load_change_event_stream",
     "market_lead_format",
+    "market_lead_load",
     "market_lead_person_match",
     "market_lead_vehicle_match",
     "missing_data_report",
@@ -179,6 +198,7 @@ __all__ = [
     "pii_outbound_export",
     "privacy_request_completion",
     "privacy_request_handling",
+    "privacy_response_export",
     "repair_order_all_feeds_load",
     "repair_order_bundle_format",
     "repair_order_history_format",
@@ -194,6 +214,7 @@ __all__ = [
     "repair_order_xml_format",
     "sale_import_copy",
     "sales_consumer_enrichment",
+    "score_summary_batching",
     "score_syndication",
     "score_update",
     "service_consumer_enrichment",

@@ -14,10 +14,9 @@ def column_changes(states: Mapping[str, tuple[ColumnOrName, ColumnOrName]]) -> C
     Null equals only null.
     """
     changes = [
-        F.when(
-            ~col(old).eqNullSafe(col(new)),
-            record(name=F.lit(name), old=col(old).cast("string"), new=col(new).cast("string")),
+        F.when(col(old).eqNullSafe(col(new)), F.array()).otherwise(
+            F.array(record(name=F.lit(name), old=col(old).cast("string"), new=col(new).cast("string")))
         )
         for name, (old, new) in states.items()
     ]
-    return F.array_compact(F.array(*changes))
+    return F.concat(*changes)

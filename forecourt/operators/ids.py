@@ -11,10 +11,6 @@ _MAX_TASKS = 1 << 20
 _ROWS_IN_TASK = 1 << 33
 
 
-def highest_id(rows: DataFrame | None, column: str) -> int:
-    return 0 if rows is None else rows.agg(F.max(column)).first()[0] or 0
-
-
 def new_id(above: int) -> Column:
     """An id greater than `above` that no other row gets, with gaps and without a shuffle.
 

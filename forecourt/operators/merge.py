@@ -69,10 +69,15 @@ def merge(stored: DataFrame | None, batch: DataFrame, key: Sequence[str], policy
 
     The stored table is only filtered by the batch's keys, so a small batch doesn't shuffle it.
     """
-    if stored is None:
+    return overlay(None if stored is None else having(stored, batch, key, null_safe=True), batch, key, policy)
+
+
+def overlay(before: DataFrame | None, batch: DataFrame, key: Sequence[str], policy: Policy) -> DataFrame:
+    """Like `merge`, where `before` has only the stored rows of the batch's keys."""
+    if before is None:
         return batch
-    before = having(stored, batch, key, null_safe=True).withColumn("_age", F.lit(0))
-    return fold(before.unionByName(batch.withColumn("_age", F.lit(1))), key, ["_age"], policy)
+    both = before.withColumn("_age", F.lit(0)).unionByName(batch.withColumn("_age", F.lit(1)))
+    return fold(both, key, ["_age"], policy)
 
 
 def patch(

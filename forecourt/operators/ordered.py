@@ -2,10 +2,12 @@
 
 A plain window sends each group to one task. Here a group that is too large for that is cut
 into consecutive parts at sampled rows. Every part runs its own window, and what the earlier
-parts contribute is added from a summary that has one row per part.
+parts contribute is added from a summary that has one row per part. There are at most a few
+parts per shuffle partition, however much data there is, so the summary can be broadcast.
 """
 
 import json
+from collections import Counter
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -76,7 +78,7 @@ def over_earlier_rows(
     )
     local = parts.withColumns({n: r.in_window(r.value).over(_before(part_key, order)) for n, r in results.items()})
     return (
-        lookup(local, carried, part_key, null_safe=True)
+        lookup(local, F.broadcast(carried), part_key, null_safe=True)
         .withColumns({n: r.combine(F.col(f"_{n}"), F.col(n)) for n, r in results.items()})
         .drop("_part", *[f"_{n}" for n in results])
     )
@@ -96,7 +98,7 @@ def number_rows(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrNam
         F.sum("count").over(Window.partitionBy(*key)).alias("_size"),
     )
     return (
-        lookup(parts.withColumns(_numbers(part_key, order)), offsets, part_key, null_safe=True)
+        lookup(parts.withColumns(_numbers(part_key, order)), F.broadcast(offsets), part_key, null_safe=True)
         .withColumns({"row_no": F.expr("row_no + nvl(_offset, 0)"), "group_rows": F.coalesce("_size", "group_rows")})
         .drop("_part", "_offset", "_size")
     )
@@ -115,8 +117,9 @@ def _before(key: Sequence[str], order: Sequence[ColumnOrName]) -> WindowSpec:
 def _part(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName]) -> Column | None:
     """A number that rises with the order in large groups and is 0 in others; None if none is large.
 
-    About one row in `rows_per_task` becomes a cut, up to a few per shuffle partition. The cuts
-    go into the plan as constants, so a task that is run again assigns the same parts.
+    About one row in `rows_per_task` becomes a cut, up to a few per shuffle partition, and a
+    group is large if it gets several. The cuts go into the plan as constants, so a task that is
+    run again assigns the same parts.
     """
     spark = rows.sparkSession
     group = F.xxhash64(F.lit(0), *key)
@@ -126,7 +129,9 @@ def _part(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName]) ->
         draws = draws.where(F.col("draw") < _DRAWS // rows_per_task(spark))
     drawn = draws.orderBy("draw").limit(_CUTS_PER_PARTITION * shuffle_partitions(spark))
     cuts = [row[0] for row in drawn.select(F.to_json("place", _CUT_FORMAT)).collect()]
-    if not cuts:
+    cuts_per_group = Counter(json.loads(cut)["group"] for cut in cuts)
+    large_groups = sorted(hashed for hashed, count in cuts_per_group.items() if count > 1)
+    if not large_groups:
         return None
 
     cut_type = T.ArrayType(draws.schema["place"].dataType)
@@ -137,5 +142,4 @@ def _part(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName]) ->
         F.lit(0),
         lambda at, stride: F.when(F.try_element_at(sorted_cuts, at + stride) <= place, at + stride).otherwise(at),
     )
-    large_groups = sorted({json.loads(cut)["group"] for cut in cuts})
     return F.when(group.isin(large_groups), cuts_passed + 1).otherwise(0)

@@ -14,7 +14,7 @@ def first_that_applies(**cases: Column) -> Column:
 
 def all_that_apply(**cases: Column) -> Column:
     """The names of all conditions that hold, in the order given."""
-    return F.array_compact(F.array(*[F.when(condition, name) for name, condition in cases.items()]))
+    return F.array_remove(F.array(*[F.when(condition, name).otherwise("") for name, condition in cases.items()]), "")
 
 
 def screen(rows: DataFrame, **faults: Column) -> DataFrame:
@@ -24,8 +24,10 @@ def screen(rows: DataFrame, **faults: Column) -> DataFrame:
 
 
 def accepted(rows: DataFrame) -> DataFrame:
+    """The rows without a `reason`, less that column."""
     return rows.where("reason IS NULL").drop("reason")
 
 
 def rejected(rows: DataFrame) -> DataFrame:
+    """The rows that have a `reason`."""
     return rows.where("reason IS NOT NULL")

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions import lists
-from forecourt.functions.text import empty, filled, or_null
+from forecourt.functions.text import empty, filled, or_null, spells
 from forecourt.functions.times import iso_instant, iso_text, valid_zone
 from forecourt.operators.dedupe import last_per_key
+from forecourt.operators.filters import Filters, apply_filters
 from forecourt.operators.joins import flag_known, having, lacking, lookup
 from forecourt.operators.ordered import descending, highest, over_earlier_rows, total
+from forecourt.operators.paging import paginate
 from forecourt.operators.rules import accepted, screen
 from forecourt.sources.documents import json_documents, records
 from forecourt.sources.landing import ALL_TIME, FILE_ORDER, LandingRange, instant
@@ -34,6 +36,9 @@ BOOKING_VEHICLES = Table(
     "booking_vehicles", "request_id bigint, vin string, model_year string, make string, model string"
 )
 
+# Callers spell these as they please, so a search compares them in any case.
+ANY_CASE_FILTERS = ("first_name", "last_name", "email")
+
 _APPOINTMENT = ["link_id", "appointment_ref"]
 _VENDOR_KEY = ["dealer_code", "appointment_ref"]
 _VENDOR_FILE = """struct<appointments:array<struct<
@@ -81,7 +86,12 @@ def rescheduled(bookings: DataFrame, moves: DataFrame) -> DataFrame:
 def vendor_appointments(files: DataFrame, links: DataFrame) -> DataFrame:
     """The vendor's latest word on each appointment, with its first service mapped back to ours."""
     entries = accepted(records(json_documents(files, _VENDOR_FILE), "document.appointments")).select(
-        *"dealer_code landed_at file_id position record.vin record.timeslot".split(),
+        "dealer_code",
+        "landed_at",
+        "file_id",
+        "position",
+        "record.vin",
+        "record.timeslot",
         or_null("record.appointment_id").alias("appointment_ref"),
         lists.first("record.services")["op_code"].alias("op_code"),
     )
@@ -95,7 +105,12 @@ def vendor_appointments(files: DataFrame, links: DataFrame) -> DataFrame:
 def booking_load(
     spark: SparkSession, source: str, target: str | None = None, landed: LandingRange = ALL_TIME
 ) -> DataFrame:
-    """Record valid new bookings under the vendor's code, apply reschedules, and return every booking's fate."""
+    """Record valid new bookings under the vendor's code, apply reschedules, and return every booking's fate.
+
+    A booking needs a vehicle, a way to reach the customer, an active link with a valid time zone, a
+    service type that the dealer has mapped and a readable slot; the first thing it lacks is its
+    outcome. Reads `booking_requests` and keeps `bookings`, `booking_consumers` and `booking_vehicles`.
+    """
     warehouse = Warehouse(spark, target)
     with warehouse.run("booking_load") as run:
         requests = run.unseen(read_table(spark, source, "booking_requests", landed), "request_id")
@@ -108,7 +123,9 @@ def booking_load(
         touched = BOOKINGS.conform(booked).union(having(run.read(BOOKINGS), moves, _APPOINTMENT))
         run.upsert(BOOKINGS, rescheduled(touched, moves))
 
-    stored = warehouse.read(BOOKINGS).selectExpr("request_id", "'booked' AS outcome", "op_code", "slot_at", "reschedules")
+    stored = warehouse.read(BOOKINGS).selectExpr(
+        "request_id", "'booked' AS outcome", "op_code", "slot_at", "reschedules"
+    )
     refused = warehouse.read("booking_load_quarantine").selectExpr("request_id", "reason AS outcome")
     return stored.unionByName(refused, allowMissingColumns=True)
 
@@ -116,7 +133,11 @@ def booking_load(
 def booking_reconcile(
     spark: SparkSession, source: str, target: str | None = None, now: datetime | str = "2025-04-01"
 ) -> DataFrame:
-    """Compare bookings with the vendor's list. One that it dropped is Closed if its slot has passed, else Lost."""
+    """Compare bookings with the vendor's list. One that it dropped is Closed if its slot has passed, else Lost.
+
+    Runs `booking_load` first and writes the statuses back to `bookings`; `now` divides past from
+    future. The result also has the appointments that only the vendor knows, which were made elsewhere.
+    """
     warehouse = Warehouse(spark, target)
     booking_load(spark, source, warehouse.root)
     held = materialize(vendor_appointments(read_feed(spark, source, "vendor_appointments"), read_links(spark, source)))
@@ -137,3 +158,41 @@ def booking_reconcile(
     )
     theirs = lacking(held, bookings, _VENDOR_KEY).selectExpr("*", "'vendor' AS found_in", "'Active' AS status")
     return ours.unionByName(theirs, allowMissingColumns=True)
+
+
+def booking_search(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    filters: Filters | None = None,
+    page_size: int = 20,
+) -> DataFrame:
+    """Serve each dealer link's bookings in the order of their slots, in pages, with consumer and vehicle.
+
+    `filters` can name any column, such as `vin`, `status` or `phone`, and one that names none is
+    refused. Slots are shown on the dealer's clock. Without a target, `source` is loaded first.
+    """
+    root = Warehouse(spark, target).root
+    if not target:
+        booking_load(spark, source, root)
+    warehouse, filters = Warehouse.existing(spark, root), dict(filters or {})
+    bookings = (
+        warehouse.read(BOOKINGS)
+        .join(warehouse.read(BOOKING_CONSUMERS), "request_id")
+        .join(warehouse.read(BOOKING_VEHICLES).drop("vin"), "request_id")
+    )
+    for name in filters.keys() & ANY_CASE_FILTERS:
+        bookings = bookings.where(spells(name, filters.pop(name)))
+    matches = materialize(apply_filters(bookings, filters, strict=True))
+    return paginate(matches, ["link_id"], ["slot_at", "request_id"], page_size).select(
+        "link_id",
+        "request_id",
+        "page",
+        "position",
+        "total_records",
+        "status",
+        "service_type",
+        iso_text("slot_at", "zone").alias("local_slot"),
+        F.struct("first_name", "last_name", "email", "phone").alias("consumer"),
+        F.struct("vin", "model_year", "make", "model").alias("vehicle"),
+    )

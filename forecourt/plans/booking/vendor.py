@@ -20,6 +20,7 @@ MAX_SEARCH_DAYS = 6
 
 
 def coverage_gaps(links: DataFrame, offer_files: DataFrame) -> DataFrame:
+    """The booking links that have mapped a code which their latest offer lacks, or that have no usable offer."""
     latest = last_per_key(offer_files, ["dealer_code"], FILE_ORDER)
     offers = json_documents(latest, "struct<op_codes:array<string>>").selectExpr(
         "dealer_code", "file_id", "document.op_codes AS offered"
@@ -57,14 +58,22 @@ def slots_in_range(files: DataFrame) -> DataFrame:
 
 
 def op_code_coverage_gaps(spark: SparkSession, source: str) -> DataFrame:
-    """Report mapped operation codes that the vendor's latest offer lacks; bookings for them would fail."""
+    """Report mapped operation codes that the vendor's latest offer lacks; bookings for them would fail.
+
+    Reads the feed `vendor_op_codes`. A link whose latest offer is missing, unreadable or empty is
+    reported as 'unchecked', since an older offer would prove nothing.
+    """
     return coverage_gaps(read_links(spark, source), read_feed(spark, source, "vendor_op_codes"))
 
 
 def open_timeslots(
     spark: SparkSession, source: str, target: str | None = None, landed: LandingRange = ALL_TIME
 ) -> DataFrame:
-    """List the free slots that lie in the range which each new search asked for."""
+    """List the free slots that lie in the range which each new search asked for.
+
+    Reads the feed `vendor_slots`. A search is quarantined unless its range is readable, runs forward
+    and ends at most six days after the day it starts. Slots are given on the dealer's clock.
+    """
     with Warehouse(spark, target).run("open_timeslots") as run:
         slots = materialize(slots_in_range(run.unseen(read_feed(spark, source, "vendor_slots", landed), "file_id")))
         run.quarantine(slots.select(*LINEAGE, "reason"))

@@ -3,16 +3,15 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions import lists
 from forecourt.functions.base import named
-from forecourt.functions.delimited import COMMA, CRLF
 from forecourt.functions.text import empty, filled, or_null, spells
 from forecourt.functions.times import iso_text
 from forecourt.operators.audit import column_changes
-from forecourt.operators.joins import flag_known, having
+from forecourt.operators.batching import batch_files, batch_ranges, number_batches
+from forecourt.operators.joins import flag_known
 from forecourt.operators.mapping import with_computed
 from forecourt.operators.merge import Policy, fold
-from forecourt.operators.ordered import last_known, number_rows, over_earlier_rows
+from forecourt.operators.ordered import last_known, over_earlier_rows
 from forecourt.operators.rules import all_that_apply
 from forecourt.sources.landing import ALL_TIME, LINE_ORDER, LandingRange
 from forecourt.sources.links import links_of
@@ -25,8 +24,18 @@ CONSUMER_KEY = ("dealer_code", "product", "customer_id")
 PRODUCTS = ("sales", "service")
 # The columns whose changes are recorded, in the order in which they are listed.
 TRACKED = (
-    *"first_name last_name email phone email_optin sms_optin address_1 city zip".split(),
-    *"crm_lead_id dms_consumer_id vendor_name".split(),
+    "first_name",
+    "last_name",
+    "email",
+    "phone",
+    "email_optin",
+    "sms_optin",
+    "address_1",
+    "city",
+    "zip",
+    "crm_lead_id",
+    "dms_consumer_id",
+    "vendor_name",
 )
 FLAGS = ("email_optin", "sms_optin")
 TEXTS = tuple(name for name in TRACKED if name not in FLAGS)
@@ -56,14 +65,14 @@ def ext_consumer_id() -> Column:
 
 def with_reasons(rows: DataFrame, links: DataFrame) -> DataFrame:
     """The distinct rows, each with the `reasons` why it can't be loaded."""
-    checked = flag_known(rows.distinct(), links_of(links, "cdp"), ["dealer_code", "account_id"], "_linked")
+    checked = flag_known(rows, links_of(links, "cdp"), ["dealer_code", "account_id"], "_linked")
     reasons = all_that_apply(
         unknown_product=~F.col("product").isin(*PRODUCTS),
         no_customer_id=empty("customer_id"),
         no_contact=empty("phone") & empty("email"),
         unknown_dealer=~F.col("_linked"),
     )
-    return checked.withColumn("reasons", reasons).drop("_linked")
+    return checked.withColumn("reasons", reasons).drop("_linked").distinct()
 
 
 def consumer_versions(checked: DataFrame) -> DataFrame:
@@ -74,10 +83,11 @@ def consumer_versions(checked: DataFrame) -> DataFrame:
     return checked.where(F.size("reasons") == 0).select(*CONSUMER_KEY, *LINE_ORDER, "record_date", *named(values))
 
 
-def consumer_history(versions: DataFrame, stored: DataFrame | None) -> DataFrame:
-    if stored is not None:
+def consumer_history(versions: DataFrame, before: DataFrame | None) -> DataFrame:
+    """The history rows that versions add to consumers whose stored rows, if any, are in `before`."""
+    if before is not None:
         # Stored rows have no landing time and thus come first.
-        versions = versions.unionByName(having(stored, versions, CONSUMER_KEY), allowMissingColumns=True)
+        versions = versions.unionByName(before, allowMissingColumns=True)
     earlier = {"old": last_known(F.struct(*TEXTS)), **{f"old_{flag}": last_known(flag) for flag in FLAGS}}
     steps = over_earlier_rows(versions, CONSUMER_KEY, LINE_ORDER, **earlier).where("landed_at IS NOT NULL")
     states = steps.withColumns({flag: F.coalesce(flag, f"old_{flag}") for flag in FLAGS})
@@ -99,21 +109,21 @@ def load_consumers(rows: DataFrame, links: DataFrame, target: str | None) -> War
         run.quarantine(checked.withColumn("reason", F.get("reasons", 0)))
         unreachable = checked.where(F.array_contains("reasons", "no_contact"))
         run.report("rows_without_contact", unreachable.groupBy("file_id").count())
-        run.append(CONSUMER_HISTORY, consumer_history(versions, run.stored(CONSUMERS)))
+        run.append(CONSUMER_HISTORY, consumer_history(versions, run.touched(CONSUMERS, versions)))
     return warehouse
 
 
 def current_consumers(spark: SparkSession, source: str, target: str | None) -> DataFrame:
     """The consumers stored in `target`, or without one those that loading all of `source` would give."""
     if target:
-        return Warehouse(spark, target).read(CONSUMERS)
+        return Warehouse.existing(spark, target).read(CONSUMERS)
     return fold(_all_versions(spark, source), CONSUMER_KEY, LINE_ORDER, _POLICY)
 
 
 def current_history(spark: SparkSession, source: str, target: str | None) -> DataFrame:
     """Like `current_consumers`, for their history."""
     if target:
-        return Warehouse(spark, target).read(CONSUMER_HISTORY)
+        return Warehouse.existing(spark, target).read(CONSUMER_HISTORY)
     return materialize(consumer_history(_all_versions(spark, source), None))
 
 
@@ -124,7 +134,12 @@ def consumer_load(
     landed: LandingRange = ALL_TIME,
     folder: str | None = None,
 ) -> DataFrame:
-    """Upsert the consumers of new files. A row replaces all text, but only the consent flags that it states."""
+    """Upsert the consumers of new files. A row replaces all text, but only the consent flags that it states.
+
+    A row needs a known product, a customer id, a phone or email, and the account of one of its dealer's
+    links. Keeps `cdp_consumers` and `cdp_consumer_history`, reports per file how many rows had no
+    contact data, and returns the consumers.
+    """
     rows = read_table(spark, source, "consumer_rows", landed, folder)
     consumers = load_consumers(rows, read_links(spark, source), target).read(CONSUMERS)
     return consumers.withColumn("updated_at", F.expr("if(versions > 1, updated_at, NULL)")).drop("versions")
@@ -133,7 +148,11 @@ def consumer_load(
 def consumer_audit_log(
     spark: SparkSession, source: str, target: str | None = None, landed: LandingRange = ALL_TIME
 ) -> DataFrame:
-    """Load new consumer files, and return the columns, old values and new values of every change so far."""
+    """Load new consumer files, and return the columns, old values and new values of every change so far.
+
+    A consumer's first row and rows that change nothing leave no entry. The entries are kept in
+    `cdp_consumer_history`, by the same run that changes the consumers.
+    """
     rows = read_table(spark, source, "consumer_rows", landed)
     history = load_consumers(rows, read_links(spark, source), target).read(CONSUMER_HISTORY)
     return history.where("changed_columns IS NOT NULL").selectExpr(
@@ -148,27 +167,17 @@ def consumer_file_batching(
     landed: LandingRange = ALL_TIME,
     batch_size: int = 1000,
 ) -> DataFrame:
-    """Cut new consumer files into CSV files of at most `batch_size` rows, and list the batches."""
-    if batch_size < 1:
-        raise ValueError("a batch holds at least one row")
+    """Cut new consumer files into CSV files of at most `batch_size` rows, and list the batches.
+
+    No row is checked or dropped here, except for second deliveries. Each batch gets a header and goes
+    to `consumer_batches` under its product.
+    """
     with Warehouse(spark, target).run("consumer_file_batching") as run:
         rows = run.unseen(read_table(spark, source, "consumer_rows", landed), "file_id")
-        numbered = number_rows(rows.distinct(), ["file_id"], ["line_no"]).drop("group_rows")
-        batched = materialize(numbered.withColumn("batch_no", F.expr(f"int((row_no - 1) DIV {batch_size:d})")))
-        run.publish(BATCHES, _batch_files(batched))
-    return batched.groupBy("file_id", "batch_no").agg(
-        F.min("line_no").alias("first_line"),
-        F.max("line_no").alias("last_line"),
-        F.count("*").cast("int").alias("row_count"),
-    )
-
-
-def _batch_files(batched: DataFrame) -> DataFrame:
-    """The text of each batch; a batch is small enough to be put together in one task."""
-    columns = batched.drop("row_no").columns
-    rows = lists.collect_in_order(COMMA.line(*columns), "row_no")
-    batches = batched.withColumn("landed_at", iso_text("landed_at")).groupBy("product", "file_id", "batch_no")
-    return batches.agg(F.concat_ws(CRLF, F.lit(",".join(columns)), rows).alias("text")).select("product", "text")
+        batched = materialize(number_batches(rows.distinct(), ["file_id"], ["line_no"], batch_size))
+        texts = batched.withColumn("landed_at", iso_text("landed_at"))
+        run.publish(BATCHES, batch_files(texts, batched.columns, BATCHES.by))
+    return batch_ranges(batched)
 
 
 def _all_versions(spark: SparkSession, source: str) -> DataFrame:

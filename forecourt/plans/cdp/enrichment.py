@@ -23,6 +23,7 @@ CRM_VENDOR_NAMES = {"ibis": "IBIS", "ibis_mail": "IBIS", "heron": "HERON"}
 
 
 def enrich_sales_rows(rows: DataFrame, messages: DataFrame, links: DataFrame) -> DataFrame:
+    """The rows with their `outcome`, and with the dealer's CRM as vendor if their lead is among `messages`."""
     leads = messages.where(filled("crm_lead_id"))
     facts = flag_known(with_link(rows, links, "crm", partner="partner"), leads, ["dealer_code", "crm_lead_id"], "known")
     outcome = first_that_applies(
@@ -64,7 +65,12 @@ def enrich_service_rows(rows: DataFrame, lines: DataFrame, links: DataFrame) ->
 def sales_consumer_enrichment(
     spark: SparkSession, source: str, target: str | None = None, landed: LandingRange = ALL_TIME
 ) -> DataFrame:
-    """Name the real CRM on sales consumers whose lead we know, and blank it where we don't."""
+    """Name the real CRM on sales consumers whose lead we know, and blank it where we don't.
+
+    The matching partner needs to know where a lead id comes from, but the sales product only knows that
+    it came through us. Rows with any other vendor are 'untouched'. Writes `enriched_sales_files` in the
+    rows' order and returns each new row's outcome.
+    """
     with Warehouse(spark, target).run("sales_consumer_enrichment") as run:
         rows = _new_rows(run, read_table(spark, source, "consumer_rows", landed), "sales")
         enriched = enrich_sales_rows(rows, read_table(spark, source, "lead_records"), read_links(spark, source))
@@ -74,7 +80,12 @@ def sales_consumer_enrichment(
 def service_consumer_enrichment(
     spark: SparkSession, source: str, target: str | None = None, landed: LandingRange = ALL_TIME
 ) -> DataFrame:
-    """Name the real dealer system on service consumers whom exactly one dealer has as a customer."""
+    """Name the real dealer system on service consumers whom exactly one dealer has as a customer.
+
+    The customer number is looked up in the repair orders of all dealers, narrowed by the row's email
+    and phone. Vendor and number are blanked if it is 'not_found' or 'ambiguous'. Writes
+    `enriched_service_files` in the rows' order and returns each new row's outcome.
+    """
     with Warehouse(spark, target).run("service_consumer_enrichment") as run:
         rows = _new_rows(run, read_table(spark, source, "consumer_rows", landed), "service")
         enriched = enrich_service_rows(rows, read_table(spark, source, "ro_lines"), read_links(spark, source))

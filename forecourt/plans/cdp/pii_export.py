@@ -45,7 +45,9 @@ def exported_states(history: DataFrame, runs: LandingRange) -> DataFrame:
     """
     start = runs.start and instant(runs.start) - LOOK_BACK
     run_times = runs_that_see("landed_at", timedelta(days=1), LOOK_BACK, own_start=False)
-    seen = runs.select(LandingRange(start, runs.end).select(history).withColumn("run_at", F.explode(run_times)), "run_at")
+    seen = runs.select(
+        LandingRange(start, runs.end).select(history).withColumn("run_at", F.explode(run_times)), "run_at"
+    )
     key = [*CONSUMER_KEY, "run_at"]
     at_run = seen.groupBy(*key).agg(F.max_by(F.struct(*TEXTS), F.struct(*LINE_ORDER)).alias("at_run"))
     values = {
@@ -87,7 +89,12 @@ def pii_lines(states: DataFrame) -> DataFrame:
 def pii_outbound_export(
     spark: SparkSession, source: str, target: str | None = None, runs: LandingRange = ALL_TIME
 ) -> DataFrame:
-    """Export new and changed consumers for the midnight runs in `runs`, one file per run and dealer."""
+    """Export new and changed consumers for the midnight runs in `runs`, one file per run and dealer.
+
+    The matching partner wants a line for each piece of personal data: names, email, phone, address and
+    the id at the source. Reads the history that `consumer_load` keeps, writes `pii_outbound`, and
+    returns the lines that no earlier export has sent for their run.
+    """
     states = exported_states(current_history(spark, source, target), runs)
     with Warehouse(spark, target).run("pii_outbound_export") as run:
         lines = materialize(pii_lines(run.unseen(states, "file_id", "run_at")))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.base import is_true
 from forecourt.functions.text import filled
+from forecourt.functions.times import iso_text
 from forecourt.operators.joins import having, lookup
 from forecourt.operators.merge import Policy, fold
 from forecourt.operators.ordered import last_known, over_earlier_rows
@@ -13,6 +14,7 @@ from forecourt.plans.cdp.profiles import PROFILE_KEY, PROFILES, score_update
 from forecourt.sources.landing import ALL_TIME, MESSAGE_ORDER, LandingRange
 from forecourt.sources.tables import read_table
 from forecourt.storage.layouts import Folder, Table
+from forecourt.storage.scratch import materialize
 from forecourt.storage.warehouse import Warehouse
 
 _REQUEST = "message_id bigint, dealer_code string, ext_consumer_id string, request_type string, landed_at timestamp"
@@ -23,6 +25,7 @@ REQUEST_PROGRESS = Table(
     key=["message_id"],
 )
 NOTICES = Folder("privacy_notices", ["product"], "json")
+RESPONSES = Folder("privacy_responses", ["request_type"], "json")
 
 _SUBJECT = (*PROFILE_KEY, "request_type")
 
@@ -58,7 +61,12 @@ def assign_replies(replies: DataFrame, requests: DataFrame) -> DataFrame:
 def privacy_request_handling(
     spark: SparkSession, source: str, target: str | None = None, landed: LandingRange = ALL_TIME
 ) -> DataFrame:
-    """Bring the profiles up to date, then carry out new requests; deletion, audit row and notice commit together."""
+    """Bring the profiles up to date, then carry out new requests; deletion, audit row and notice commit together.
+
+    A request ends as 'deleted', as 'kept' if it is a deletion and the profile has newer data, or as
+    'no_profile', which completes it at once. Changes `consumer_profiles`, writes `privacy_notices` by
+    product, and returns the table `privacy_audit`.
+    """
     warehouse = Warehouse(spark, target)
     score_update(spark, source, warehouse.root, landed)
     with warehouse.run("privacy_request_handling") as run:
@@ -73,11 +81,17 @@ def privacy_request_handling(
 def privacy_request_completion(
     spark: SparkSession, source: str, target: str | None = None, landed: LandingRange = ALL_TIME
 ) -> DataFrame:
-    """Track which requests the products have completed; the last reply decides, and may reopen a request."""
+    """Track which requests the products have completed; the last reply decides, and may reopen a request.
+
+    A reply belongs to the latest earlier request of its type about its consumer, and is quarantined if
+    there is none. Keeps and returns `privacy_progress`.
+    """
     warehouse = Warehouse(spark, target)
     with warehouse.run("privacy_request_completion") as run:
         messages = run.unseen(read_table(spark, source, "privacy_messages", landed), "message_id").distinct()
-        new = messages.where("kind = 'request'").selectExpr(*_SUBJECT, *MESSAGE_ORDER, "0L AS replies", "false AS complete")
+        new = messages.where("kind = 'request'").selectExpr(
+            *_SUBJECT, *MESSAGE_ORDER, "0L AS replies", "false AS complete"
+        )
         replies, stored = messages.where("kind = 'reply'"), run.read(REQUEST_PROGRESS)
         candidates = having(stored, replies, _SUBJECT).unionByName(new, allowMissingColumns=True)
         replies = run.stage(assign_replies(replies, candidates))
@@ -99,3 +113,29 @@ def privacy_request_completion(
         versions = requests.unionByName(answers, allowMissingColumns=True)
         run.upsert(REQUEST_PROGRESS, fold(versions, ["message_id"], ["turn"], policy))
     return warehouse.read(REQUEST_PROGRESS).drop(*_SUBJECT, "landed_at")
+
+
+def privacy_response_export(
+    spark: SparkSession, source: str, target: str | None = None, landed: LandingRange = ALL_TIME
+) -> DataFrame:
+    """Pass each new reply of a product on to the partner that made the privacy request.
+
+    A response names the request that the reply belongs to, and says '1' if it was carried out and
+    '0' if not. Writes `privacy_responses` by request type, since the partner takes each type at an
+    address of its own, and quarantines replies without a request. Returns the responses.
+    """
+    requests = read_table(spark, source, "privacy_messages", LandingRange(end=landed.end)).where("kind = 'request'")
+    with Warehouse(spark, target).run("privacy_response_export") as run:
+        replies = read_table(spark, source, "privacy_messages", landed).where("kind = 'reply'")
+        replies = run.unseen(replies, "message_id").distinct()
+        assigned = materialize(assign_replies(replies, having(requests, replies, _SUBJECT)))
+        run.quarantine(assigned)
+        responses = accepted(assigned).select(
+            "message_id",
+            "request_id",
+            *_SUBJECT,
+            F.when(F.col("completed"), "1").otherwise("0").alias("response"),
+            F.concat(iso_text("landed_at"), F.lit("Z")).alias("record_timestamp"),
+        )
+        run.publish(RESPONSES, responses)
+    return responses

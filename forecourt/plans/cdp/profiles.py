@@ -9,16 +9,17 @@ from forecourt.functions.base import named, record
 from forecourt.functions.delimited import PIPE_CARET
 from forecourt.functions.text import empty, filled, or_blank, or_null, strip
 from forecourt.functions.times import runs_that_see, utc_date
-from forecourt.operators.joins import lookup
+from forecourt.operators.batching import batch_files, batch_ranges, number_batches
+from forecourt.operators.joins import having, lacking, lookup
 from forecourt.operators.merge import Policy, fold
 from forecourt.operators.ordered import last_known, over_earlier_rows
 from forecourt.operators.rules import accepted, screen
 from forecourt.plans.cdp.consumers import PRODUCTS, current_consumers, ext_consumer_id
 from forecourt.sources.documents import LINEAGE, delimited_rows
 from forecourt.sources.landing import ALL_TIME, FILE_ORDER, LINE_ORDER, LandingRange
-from forecourt.sources.links import with_link
+from forecourt.sources.links import active_links, with_link
 from forecourt.sources.tables import read_feed, read_links
-from forecourt.storage.layouts import CSV_WITH_HEADER, Folder, Table
+from forecourt.storage.layouts import CSV_WITH_HEADER, Folder, Table, WholeFiles
 from forecourt.storage.scratch import materialize
 from forecourt.storage.warehouse import Warehouse
 
@@ -31,7 +32,9 @@ PROFILES = Table(
     key=PROFILE_KEY,
 )
 SCORE_FILES = Folder("score_syndication", ["product", "run_date", "dealer_code"], "csv", CSV_WITH_HEADER)
+SUMMARY_BATCHES = WholeFiles("score_summary_batches", by=["dealer_code"])
 
+SUMMARY_COLUMNS = ("dealer_guid", "sales_decile", "service_decile", "ext_consumer_id")
 SYNDICATION_PERIOD = timedelta(minutes=5)
 SYNDICATION_LOOK_BACK = timedelta(minutes=6)
 
@@ -45,11 +48,13 @@ _MATCH_POLICY = Policy(
 
 
 def read_partner_lines(files: DataFrame, *columns: str) -> DataFrame:
+    """Some columns of the matching partner's files; a bad line has a `reason` and its text in `raw`."""
     lines = delimited_rows(files, PIPE_CARET, {name: name for name in columns})
     return lines.selectExpr(*LINEAGE, "line_no", *columns, "reason", "if(reason IS NULL, NULL, line) AS raw")
 
 
 def match_lines(files: DataFrame) -> DataFrame:
+    """The lines of match results, one per piece of personal data that was sent."""
     return read_partner_lines(files, "ext_consumer_id", "master_guid", "dealer_guid", "match_result")
 
 
@@ -69,19 +74,18 @@ def match_versions(lines: DataFrame) -> DataFrame:
     )
 
 
+def summary_lines(files: DataFrame) -> DataFrame:
+    """The columns of the partner's wide score summaries that are used; it may quote or pad an id."""
+    values = {name: or_null(name) for name in SUMMARY_COLUMNS}
+    values["ext_consumer_id"] = strip(F.translate("ext_consumer_id", '"', ""))
+    return screen(read_partner_lines(files, *SUMMARY_COLUMNS).withColumns(values), blank_id=empty("ext_consumer_id"))
+
+
 def score_lines(files: DataFrame, profiles: DataFrame) -> DataFrame:
     """Summary lines with their profile's stored scores, or with the `reason` why they don't count."""
-    lines = read_partner_lines(files, "ext_consumer_id", "dealer_guid", "sales_decile", "service_decile").withColumns(
-        {
-            "ext_consumer_id": strip(F.translate("ext_consumer_id", '"', "")),
-            **{name: or_null(name) for name in ("dealer_guid", "sales_decile", "service_decile")},
-        }
-    )
-    return screen(
-        lookup(lines, profiles.select(*PROFILE_KEY, "created_at", "sales_score", "service_score"), PROFILE_KEY),
-        blank_id=empty("ext_consumer_id"),
-        unknown_consumer=F.expr("created_at IS NULL OR created_at > landed_at"),
-    )
+    scores = profiles.select(*PROFILE_KEY, "created_at", "sales_score", "service_score")
+    lines = lookup(summary_lines(files), scores, PROFILE_KEY)
+    return screen(lines, unknown_consumer=F.expr("created_at IS NULL OR created_at > landed_at"))
 
 
 def apply_scores(profiles: DataFrame, lines: DataFrame, how: str) -> DataFrame:
@@ -104,7 +108,7 @@ def apply_scores(profiles: DataFrame, lines: DataFrame, how: str) -> DataFrame:
 def current_profiles(spark: SparkSession, source: str, target: str | None) -> DataFrame:
     """The profiles stored in `target`, or without one those that loading all of `source` would give."""
     if target:
-        return Warehouse(spark, target).read(PROFILES)
+        return Warehouse.existing(spark, target).read(PROFILES)
     versions = match_versions(match_lines(read_feed(spark, source, "match_result")))
     profiles = materialize(fold(versions, PROFILE_KEY, FILE_ORDER, _MATCH_POLICY))
     return apply_scores(profiles, materialize(score_lines(read_feed(spark, source, "score_summary"), profiles)), "left")
@@ -117,7 +121,11 @@ def identity_match_load(
     landed: LandingRange = ALL_TIME,
     folder: str | None = None,
 ) -> DataFrame:
-    """Upsert the identity keys from new match results, and flag consumers who got two in one file."""
+    """Upsert the identity keys from new match results, and flag consumers who got two in one file.
+
+    Reads the feed `match_result`, of which only successful matches count. A later file overwrites both
+    keys, and scores are left alone. Keeps `consumer_profiles` and returns their identity columns.
+    """
     warehouse = Warehouse(spark, target)
     with warehouse.run("identity_match_load") as run:
         lines = run.stage(match_lines(run.unseen(read_feed(spark, source, "match_result", landed, folder), "file_id")))
@@ -133,7 +141,12 @@ def score_update(
     landed: LandingRange = ALL_TIME,
     folder: str | None = None,
 ) -> DataFrame:
-    """Load new match results, then new score summaries; a score that changes leaves its old value behind."""
+    """Load new match results, then new score summaries; a score that changes leaves its old value behind.
+
+    The sales and the service score change independently, and an empty one changes nothing. Lines about
+    consumers who had no profile yet are quarantined, and files with no other lines are reported.
+    Returns the scores of all profiles.
+    """
     warehouse = Warehouse(spark, target)
     identity_match_load(spark, source, warehouse.root, landed)
     with warehouse.run("score_update") as run:
@@ -146,13 +159,43 @@ def score_update(
     return warehouse.read(PROFILES).select(*PROFILE_KEY, *_SCORES)
 
 
+def score_summary_batching(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    landed: LandingRange = ALL_TIME,
+    folder: str | None = None,
+    batch_size: int = 1000,
+) -> DataFrame:
+    """Reduce active dealers' score summaries to the four columns that are used, in CSV files of `batch_size` rows.
+
+    Writes `score_summary_batches` by dealer. Bad lines and lines without an id are quarantined,
+    and the files of other dealers are reported. Returns each batch's lines and number of rows.
+    """
+    dealers = active_links(read_links(spark, source), "cdp")
+    with Warehouse(spark, target).run("score_summary_batching") as run:
+        files = run.unseen(read_feed(spark, source, "score_summary", landed, folder), "file_id")
+        run.report("inactive_dealers", lacking(files.select(*LINEAGE), dealers, ["dealer_code"]))
+        lines = run.stage(summary_lines(having(files, dealers, ["dealer_code"])))
+        run.quarantine(lines.select(*LINEAGE, "line_no", "raw", "reason"))
+        batched = materialize(number_batches(accepted(lines), ["file_id"], ["line_no"], batch_size))
+        run.publish(SUMMARY_BATCHES, batch_files(batched, SUMMARY_COLUMNS, SUMMARY_BATCHES.by))
+    return batch_ranges(batched)
+
+
 def score_syndication(
     spark: SparkSession, source: str, target: str | None = None, runs: LandingRange = ALL_TIME
 ) -> DataFrame:
-    """Hand changed scores to the products for the five-minute runs in `runs`; each sees only its own score."""
+    """Hand changed scores to the products for the five-minute runs in `runs`; each sees only its own score.
+
+    Runs overlap by a minute, so a profile can be in two. Reads the stored profiles and consumers,
+    writes `score_syndication` by product, day and dealer, and returns what hadn't been sent before.
+    """
     run_times = runs_that_see("scored_at", SYNDICATION_PERIOD, SYNDICATION_LOOK_BACK)
     fresh = runs.select(current_profiles(spark, source, target).withColumn("run_at", F.explode(run_times)), "run_at")
-    consumers = current_consumers(spark, source, target).select("dealer_code", "product", "customer_id", ext_consumer_id())
+    consumers = current_consumers(spark, source, target).select(
+        "dealer_code", "product", "customer_id", ext_consumer_id()
+    )
     owned = fresh.join(consumers, list(PROFILE_KEY))
     scores = {f"{name}_score": F.when(F.col("product") == name, F.col(f"{name}_score")) for name in PRODUCTS}
     exported = materialize(

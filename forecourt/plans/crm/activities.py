@@ -47,6 +47,7 @@ def read_activities(changes: DataFrame) -> DataFrame:
 
 
 def judge_activities(changes: DataFrame, leads: DataFrame, links: DataFrame) -> DataFrame:
+    """The distinct activities with their dealer's link, or with the `reason` why they aren't stored."""
     starts = leads.select(*LEAD_KEY, F.col("landed_at").alias("_since"))
     kind = F.col("activity_type")
     return screen(
@@ -60,6 +61,7 @@ def judge_activities(changes: DataFrame, leads: DataFrame, links: DataFrame) ->
 
 
 def latest_receipts(changes: DataFrame) -> DataFrame:
+    """The id that the CRM last reported for each activity."""
     receipts = read_changes(changes, ["receipt"], "struct<activity_ref:string, crm_activity_id:string>")
     referring = receipts.select("*", "change.*").where(filled("activity_ref"))
     return RECEIPTS.conform(last_per_key(referring, RECEIPTS.key, MESSAGE_ORDER))
@@ -68,7 +70,12 @@ def latest_receipts(changes: DataFrame) -> DataFrame:
 def lead_activity_load(
     spark: SparkSession, source: str, target: str | None = None, landed: LandingRange = ALL_TIME
 ) -> DataFrame:
-    """Store valid new activities, attach the ids that the CRM reports back, and return every activity's fate."""
+    """Store valid new activities, attach the ids that the CRM reports back, and return every activity's fate.
+
+    An activity needs a known type, text if it is a note, a due time if it is an appointment or a call
+    to make, a lead that has landed, and an active dealer. Keeps `lead_activities` and
+    `activity_receipts`.
+    """
     warehouse = Warehouse(spark, target)
     with warehouse.run("lead_activity_load") as run:
         leads = take_leads(run, read_table(spark, source, "lead_records", landed))

@@ -7,7 +7,7 @@ from forecourt.functions import lists
 from forecourt.functions.times import iso_instant
 from forecourt.operators.dedupe import first_per_key
 from forecourt.operators.rules import screen
-from forecourt.plans.crm import lead_formats
+from forecourt.plans.crm import lead_formats, webhook_formats
 from forecourt.plans.crm.catalog import LEAD_ZONE
 from forecourt.plans.crm.marketplace import format_enquiries
 from forecourt.plans.zones import ARRIVAL_ORDER, format_feeds
@@ -27,6 +27,7 @@ PARTNER_LEADS = Table(
 
 
 def first_of_each_lead(unified: DataFrame, links: DataFrame) -> DataFrame:
+    """The first record of each linked dealer's leads, with the time and VIN wherever its source has them."""
     written = F.when(F.col("time_guessed"), F.col("landed_at")).otherwise(iso_instant("lead_time", "zone"))
     values = {
         "lead_ts": F.coalesce("lead_ts", written),
@@ -40,13 +41,19 @@ def first_of_each_lead(unified: DataFrame, links: DataFrame) -> DataFrame:
 def lead_all_feeds_load(
     spark: SparkSession, source: str, target: str | None = None, landed: LandingRange = ALL_TIME
 ) -> DataFrame:
-    """Format five partners' lead files and insert each lead once, however many overlapping polls return it."""
+    """Format all partners' lead files and insert each lead once, however many overlapping polls return it.
+
+    Records go through `unified_leads`. A lead is known by its dealer's link and its CRM id, and a time
+    without an offset is local to the dealer. Keeps and returns `all_partner_leads`.
+    """
     warehouse, links = Warehouse(spark, target), read_links(spark, source)
     formatters = {
         "lead_json": lead_formats.format_polled_leads,
         "lead_xml": lambda files: lead_formats.format_pushed_leads(files, links),
         "lead_api": lambda files: lead_formats.format_versioned_leads(files, links),
         "lead_bundle": lead_formats.format_bundled_leads,
+        "lead_flat": webhook_formats.format_flat_leads,
+        "lead_detail": webhook_formats.format_detailed_leads,
         "market_lead": format_enquiries,
     }
     with warehouse.run("lead_all_feeds_load") as run:

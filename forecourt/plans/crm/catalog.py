@@ -20,18 +20,31 @@ LEAD_KEY = ("dealer_code", "crm_lead_id")
 # Only enquiries made online are followed up; walk-ins and calls stay with the dealer.
 ONLINE_ORIGINS = ("Internet", "Third Party")
 
+_SALESPERSON = "salesperson_id string, salesperson_first string, salesperson_last string"
 LEAD_ZONE = Zone(
     "unified_leads",
     {
         "lead": """
             crm_lead_id string, lead_ts timestamp, lead_time string, time_guessed boolean, origin string,
-            lead_source string, lead_status string, original_status string, lead_comment string,
-            notes array<string>, api_version string""",
+            lead_source string, source_detail string, lead_status string, original_status string,
+            lead_comment string, notes array<string>, api_version string""",
         "consumer": """
-            crm_consumer_id string, first_name string, last_name string, email string, phone string, city string,
-            email_optin boolean""",
-        "vehicle": "vin string, vins array<string>, stock_no string, vehicle_condition string, price double",
-        "salesperson": "salesperson_id string, salesperson_first string, salesperson_last string",
+            crm_consumer_id string, first_name string, last_name string, email string, phone string,
+            address string, city string, postal_code string, country string,
+            email_optin boolean, sms_optin boolean""",
+        "vehicle": """
+            vin string, vins array<string>, stock_no string, make string, model string, model_year int, trim string,
+            colour string, mileage int, vehicle_condition string, price double""",
+        "trade_in": "trade_in_vin string, trade_in_make string, trade_in_model string, trade_in_year int",
+        "salesperson": f"{_SALESPERSON}, salesperson_role string",
+    },
+)
+LEAD_EVENT_ZONE = Zone(
+    "unified_lead_events",
+    {
+        "lead": "crm_lead_id string, event_id string, lead_status string, original_status string",
+        "consumer": "crm_consumer_id string",
+        "salesperson": _SALESPERSON,
     },
 )
 # Leads that aren't followed up, so that their updates are no errors.

@@ -40,6 +40,7 @@ CONTACTS = Table(
 
 
 def alias_groups(messages: DataFrame) -> DataFrame:
+    """Every CRM id in `messages` with the smallest id, the size and the number of leads of its group."""
     own = messages.where(filled("crm_consumer_id")).withColumnsRenamed({"dealer_code": "scope", "crm_consumer_id": "a"})
     edges = own.select("scope", "a", F.explode(F.array_append(lists.filled_texts("merged_ids"), F.col("a"))).alias("b"))
     ids = edges.selectExpr("scope", "b AS node").distinct()
@@ -65,7 +66,12 @@ def alias_groups(messages: DataFrame) -> DataFrame:
 def crm_consumer_upsert(
     spark: SparkSession, source: str, target: str | None = None, landed: LandingRange = ALL_TIME
 ) -> DataFrame:
-    """Create or update the consumers of new leads; a lead changes only the attributes that it supplies."""
+    """Create or update the consumers of new leads; a lead changes only the attributes that it supplies.
+
+    Consent is the exception: it follows the latest lead, and counts as given unless that refuses it.
+    People who can't be reached and leads of unknown dealers are quarantined. Keeps and returns
+    `crm_consumers`.
+    """
     warehouse = Warehouse(spark, target)
     with warehouse.run("crm_consumer_upsert") as run:
         messages = run.unseen(read_table(spark, source, "lead_records", landed), "message_id")
@@ -90,7 +96,11 @@ def crm_consumer_upsert(
 def crm_consumer_patch(
     spark: SparkSession, source: str, target: str | None = None, landed: LandingRange = ALL_TIME
 ) -> DataFrame:
-    """Apply partial updates to the contact details of active dealers' consumers; a stated null erases."""
+    """Apply partial updates to the contact details of active dealers' consumers; a stated null erases.
+
+    An update names a lead and reaches that lead's consumer; only the fields in `PATCHABLE` can change.
+    Updates for inactive dealers are reported. Keeps and returns `crm_consumer_contacts`.
+    """
     messages = read_table(spark, source, "lead_records", landed)
     warehouse = Warehouse(spark, target)
     with warehouse.run("crm_consumer_patch") as run:
@@ -110,5 +120,9 @@ def crm_consumer_patch(
 
 
 def consumer_alias_groups(spark: SparkSession, source: str) -> DataFrame:
-    """Follow chains of merged CRM ids to one group per person and dealer, with its size and its leads."""
+    """Follow chains of merged CRM ids to one group per person and dealer, with its size and its leads.
+
+    A CRM that merges two people lists the old ids with their next lead. Groups are the connected
+    components of those lists, and are named by their smallest id. Returns one row per dealer and id.
+    """
     return alias_groups(read_table(spark, source, "lead_records"))

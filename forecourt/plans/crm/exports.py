@@ -38,6 +38,7 @@ _ADF_VALUES = ("crm_lead_id", "request_date", *_VEHICLE, *_CUSTOMER, "dealer_nam
 
 
 def adf_document() -> Column:
+    """A lead's ADF document on one line, from columns with the names of the lead records."""
     vehicle = element(
         "vehicle",
         value_element("year", "model_year", required=True),
@@ -66,11 +67,13 @@ def adf_document() -> Column:
 
 
 def dealer_documents(leads: DataFrame, links: DataFrame) -> DataFrame:
+    """The ADF document of each lead whose dealer has a CRM link."""
     values = {"value_count": F.size(lists.filled_texts(F.array(*_ADF_VALUES))), "document": adf_document()}
     return _adf_values(leads, links).select("message_id", "dealer_code", "link_id", "request_date", *named(values))
 
 
 def brand_documents(leads: DataFrame, links: DataFrame) -> DataFrame:
+    """The completed values and ADF document of each lead whose dealer is in a brand's program."""
     defaults = {
         "first_name": recode("brand", UNKNOWN_NAME),
         "last_name": recode("brand", UNKNOWN_NAME),
@@ -84,8 +87,18 @@ def brand_documents(leads: DataFrame, links: DataFrame) -> DataFrame:
         .where(F.col("brand").isin(*UNKNOWN_NAME))
         .withColumns(values)
         .select(
-            *"message_id dealer_code brand first_name last_name postal_code email phone".split(),
-            *"make model model_year vin".split(),
+            "message_id",
+            "dealer_code",
+            "brand",
+            "first_name",
+            "last_name",
+            "postal_code",
+            "email",
+            "phone",
+            "make",
+            "model",
+            "model_year",
+            "vin",
             adf_document().alias("document"),
         )
     )
@@ -114,6 +127,7 @@ def appointment_requests(activities: DataFrame, leads: DataFrame, links: DataFra
 
 
 def notifications(leads: DataFrame, links: DataFrame) -> DataFrame:
+    """The nested notification of each lead whose dealer has a CRM link."""
     vehicle = lists.first("vehicles")
     values = {
         "notified_at": iso_text("landed_at"),
@@ -128,13 +142,19 @@ def notifications(leads: DataFrame, links: DataFrame) -> DataFrame:
         ),
         "vehicle_info": record(**{name: or_blank(vehicle[name]) for name in ("vin", "model_year", "make", "model")}),
     }
-    return with_link(leads, links, "crm", "inner", dealer_id="dealer_id").select("message_id", "dealer_id", *named(values))
+    return with_link(leads, links, "crm", "inner", dealer_id="dealer_id").select(
+        "message_id", "dealer_id", *named(values)
+    )
 
 
 def lead_adf_export(
     spark: SparkSession, source: str, target: str | None = None, landed: LandingRange = ALL_TIME
 ) -> DataFrame:
-    """Render each new lead as an ADF document for its dealer's CRM."""
+    """Render each new lead as an ADF document for its dealer's CRM.
+
+    A document has the lead's first vehicle, the customer with their comments, and the dealer's name.
+    Writes `adf_outbox` by dealer and returns the new documents.
+    """
     with Warehouse(spark, target).run("lead_adf_export") as run:
         leads = new_leads(run, read_table(spark, source, "lead_records", landed))
         documents = materialize(dealer_documents(leads, read_links(spark, source)))
@@ -145,7 +165,12 @@ def lead_adf_export(
 def lead_brand_adf_export(
     spark: SparkSession, source: str, target: str | None = None, landed: LandingRange = ALL_TIME
 ) -> DataFrame:
-    """Render new leads for the makers' lead programs, which refuse documents with gaps."""
+    """Render new leads for the makers' lead programs, which refuse documents with gaps.
+
+    Only dealers in the program of a brand in `UNKNOWN_NAME` take part. Gaps are filled with the
+    program's placeholders, and phones are cut to their last ten digits. Writes `brand_adf_outbox` by
+    brand and dealer.
+    """
     with Warehouse(spark, target).run("lead_brand_adf_export") as run:
         leads = new_leads(run, read_table(spark, source, "lead_records", landed))
         documents = materialize(brand_documents(leads, read_links(spark, source)))
@@ -156,7 +181,11 @@ def lead_brand_adf_export(
 def appointment_adf_export(
     spark: SparkSession, source: str, target: str | None = None, landed: LandingRange = ALL_TIME
 ) -> DataFrame:
-    """Ask dealers to book the appointments agreed on their leads, as ADF, which any CRM can take in."""
+    """Ask dealers to book the appointments agreed on their leads, as ADF, which any CRM can take in.
+
+    Each valid appointment activity gives its lead's document, with the dealer-local date and time at
+    the start of the comments. Writes `appointment_adf_outbox` by dealer and returns the new documents.
+    """
     links = read_links(spark, source)
     leads = first_messages(read_table(spark, source, "lead_records", LandingRange(end=landed.end)))
     with Warehouse(spark, target).run("appointment_adf_export") as run:
@@ -169,7 +198,11 @@ def appointment_adf_export(
 def lead_webhook_payloads(
     spark: SparkSession, source: str, target: str | None = None, landed: LandingRange = ALL_TIME
 ) -> DataFrame:
-    """Build the notification that tells downstream products about each new lead."""
+    """Build the notification that tells downstream products about each new lead.
+
+    Receivers expect every member to be there, so missing text is sent as ''. Writes a JSON document per
+    lead to `webhook_outbox` and returns the new ones.
+    """
     with Warehouse(spark, target).run("lead_webhook_payloads") as run:
         leads = new_leads(run, read_table(spark, source, "lead_records", landed))
         payloads = materialize(notifications(leads, read_links(spark, source)))

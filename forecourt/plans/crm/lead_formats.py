@@ -53,10 +53,12 @@ _BUNDLED = """struct<
 
 
 def unreachable() -> Column:
+    """Whether a row has neither an email nor a phone."""
     return empty("email") & empty("phone")
 
 
 def format_polled_leads(files: DataFrame) -> DataFrame:
+    """The leads of polled JSON arrays."""
     customer = F.col("record.customer")
     phone = lists.preferred(
         customer["phoneNumbers"], lambda p: spells(p["type"], "mobile", "cell", "main") & (p["number"] != "")
@@ -84,6 +86,7 @@ def format_polled_leads(files: DataFrame) -> DataFrame:
 
 
 def format_pushed_leads(files: DataFrame, links: DataFrame) -> DataFrame:
+    """The lead of each XML file, with its status mapped by its dealer's link."""
     prospect = F.col("document.Prospect")
     status = or_null(prospect["ProspectStatusType"])
     written_time = or_null(F.regexp_extract(prospect["InsertedBy"], r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d", 0))
@@ -108,6 +111,7 @@ def format_pushed_leads(files: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def format_versioned_leads(files: DataFrame, links: DataFrame) -> DataFrame:
+    """The leads of JSON arrays, read by the version that their dealer's link names."""
     documents = with_link(json_documents(files, _VERSIONED), links, "crm", configured=setting("api_version"))
     version = F.when(F.col("configured") == "v3", "v3").otherwise("v4")
     leads = records(documents, "document", api_version=version)
@@ -176,11 +180,25 @@ def lead_json_format(
     landed: LandingRange = ALL_TIME,
     folder: str | None = None,
 ) -> DataFrame:
-    """Bring polled JSON leads into the unified zone if they are recent, made online and reachable."""
+    """Bring polled JSON leads into the unified zone if they are recent, made online and reachable.
+
+    Reads the feed `lead_json`. A mobile or main phone and the main address are preferred, and consent
+    to email is assumed unless it is refused. Returns the new leads.
+    """
     files = read_feed(spark, source, "lead_json", landed, folder)
     return LEAD_ZONE.ingest("lead_json", files, format_polled_leads, target).select(
-        *"file_id position crm_lead_id crm_consumer_id lead_ts origin lead_source".split(),
-        *"email phone city email_optin vins".split(),
+        "file_id",
+        "position",
+        "crm_lead_id",
+        "crm_consumer_id",
+        "lead_ts",
+        "origin",
+        "lead_source",
+        "email",
+        "phone",
+        "city",
+        "email_optin",
+        "vins",
     )
 
 
@@ -191,12 +209,25 @@ def lead_xml_format(
     landed: LandingRange = ALL_TIME,
     folder: str | None = None,
 ) -> DataFrame:
-    """Bring pushed XML leads into the unified zone, with the dealer's own statuses mapped to ours."""
+    """Bring pushed XML leads into the unified zone, with the dealer's own statuses mapped to ours.
+
+    Reads the feed `lead_xml`. The partner hides a lead's time in free text; without one the landing
+    time is used and `time_guessed` is set. Offline leads go on the ignore list, and unmapped statuses
+    are reported. Returns the new leads.
+    """
     files, links = read_feed(spark, source, "lead_xml", landed, folder), read_links(spark, source)
     leads = LEAD_ZONE.ingest("lead_xml", files, lambda new: format_pushed_leads(new, links), target, _note_exceptions)
     return leads.select(
-        *"file_id crm_lead_id vin original_status lead_status lead_time time_guessed".split(),
-        *"lead_comment salesperson_first salesperson_last".split(),
+        "file_id",
+        "crm_lead_id",
+        "vin",
+        "original_status",
+        "lead_status",
+        "lead_time",
+        "time_guessed",
+        "lead_comment",
+        "salesperson_first",
+        "salesperson_last",
     )
 
 
@@ -207,10 +238,23 @@ def lead_versioned_format(
     landed: LandingRange = ALL_TIME,
     folder: str | None = None,
 ) -> DataFrame:
-    """Bring leads into the unified zone from whichever version of the partner's layout a dealer is on."""
+    """Bring leads into the unified zone from whichever version of the partner's layout a dealer is on.
+
+    Reads the feed `lead_api`. A dealer is on v4 unless its link says 'v3'. Only reachable leads from
+    the internet or a vehicle maker are kept. Returns the new leads.
+    """
     files, links = read_feed(spark, source, "lead_api", landed, folder), read_links(spark, source)
     return LEAD_ZONE.ingest("lead_api", files, lambda new: format_versioned_leads(new, links), target).select(
-        *"file_id position api_version crm_lead_id lead_ts origin last_name email phone salesperson_id".split()
+        "file_id",
+        "position",
+        "api_version",
+        "crm_lead_id",
+        "lead_ts",
+        "origin",
+        "last_name",
+        "email",
+        "phone",
+        "salesperson_id",
     )
 
 
@@ -221,10 +265,14 @@ def lead_reference_join(
     landed: LandingRange = ALL_TIME,
     folder: str | None = None,
 ) -> DataFrame:
-    """Complete polled leads with the contact, vehicle and notes that they refer to, for the unified zone."""
+    """Complete polled leads with the contact, vehicle and notes that they refer to, for the unified zone.
+
+    Reads the feed `lead_bundle`, where references resolve within a file. One that dangles leaves its
+    values null, and none drops or multiplies a lead. Returns the new leads of each poll's ten minutes.
+    """
     files = read_feed(spark, source, "lead_bundle", landed, folder)
     return LEAD_ZONE.ingest("lead_bundle", files, format_bundled_leads, target).select(
-        *"file_id position crm_lead_id lead_ts last_name email email_optin vin notes".split()
+        "file_id", "position", "crm_lead_id", "lead_ts", "last_name", "email", "email_optin", "vin", "notes"
     )
 
 

@@ -9,6 +9,7 @@ from forecourt.functions.json_text import parse_json
 from forecourt.functions.text import filled, or_null
 from forecourt.operators.dedupe import last_per_key
 from forecourt.operators.joins import flag_known, lookup
+from forecourt.operators.mapping import with_computed
 from forecourt.operators.merge import Policy, fold, patch
 from forecourt.operators.rules import accepted, first_that_applies, screen
 from forecourt.plans.crm.catalog import IGNORED_LEADS, LEAD_KEY, applicable, read_changes, take_leads
@@ -32,7 +33,9 @@ LEAD_STATES = Table(
     key=LEAD_KEY,
 )
 LEAD_METADATA = Table("lead_metadata", f"{_LEAD}, name string, value string", key=(*LEAD_KEY, "name"))
-LEAD_VINS = Table("lead_vins", f"{_LEAD}, is_change boolean, landed_at timestamp, message_id bigint, pos int, vin string")
+LEAD_VINS = Table(
+    "lead_vins", f"{_LEAD}, is_change boolean, landed_at timestamp, message_id bigint, pos int, vin string"
+)
 
 _TEXTS = ["lead_status", "lead_source", "lead_comment"]
 _CHANGE = """struct<
@@ -42,11 +45,13 @@ _HISTORY_ORDER = ("is_change", *MESSAGE_ORDER)
 
 
 def screen_updates(changes: DataFrame, leads: DataFrame, ignored: DataFrame, links: DataFrame) -> DataFrame:
+    """The changes with their `outcome`, and with the first message of their lead if that can take them."""
     firsts = leads.selectExpr(*LEAD_KEY, "struct(message_id, landed_at) AS lead")
-    facts = flag_known(lookup(with_link(changes, links, "crm"), firsts, LEAD_KEY), ignored, LEAD_KEY, "is_ignored")
+    checked = with_computed(changes, is_unreadable=parse_json("payload", "map<string,variant>").isNull())
+    facts = flag_known(lookup(with_link(checked, links, "crm"), firsts, LEAD_KEY), ignored, LEAD_KEY, "is_ignored")
     outcome = first_that_applies(
         no_dealer=F.col("link_id").isNull(),
-        unreadable=parse_json("payload", "map<string,variant>").isNull(),
+        unreadable=F.col("is_unreadable"),
         ignored=F.col("is_ignored"),
         unknown=F.col("lead").isNull(),
         early=F.expr("lead.landed_at > landed_at"),
@@ -104,7 +109,12 @@ def lead_documents(warehouse: Warehouse) -> DataFrame:
 def lead_update_screen(
     spark: SparkSession, source: str, target: str | None = None, landed: LandingRange = ALL_TIME
 ) -> DataFrame:
-    """Sort new updates into ready, ignored, failed and waiting; those of unknown leads are looked at again."""
+    """Sort new updates into ready, ignored, failed and waiting; those of unknown leads are looked at again.
+
+    The outcomes are 'no_dealer', 'unreadable', 'ignored' for offline leads, 'unknown', 'early' for an
+    update that landed before its lead, and 'ready'. Keeps `ignored_leads` and `waiting_lead_updates`,
+    and returns the outcomes of this run.
+    """
     messages = read_table(spark, source, "lead_records", landed)
     offline = messages.where(~F.col("origin").eqNullSafe("Internet") & filled("crm_lead_id")).select(*LEAD_KEY)
     with Warehouse(spark, target).run("lead_update_screen") as run:
@@ -122,7 +132,12 @@ def lead_update_screen(
 def lead_update_apply(
     spark: SparkSession, source: str, target: str | None = None, landed: LandingRange = ALL_TIME
 ) -> DataFrame:
-    """Patch leads with their changes: only supplied fields, metadata key by key, and vehicles appended."""
+    """Patch leads with their changes: only supplied fields, metadata key by key, and vehicles appended.
+
+    A change that would give the lead to a consumer whom its dealer doesn't have is refused whole and
+    quarantined. Keeps `lead_states`, `lead_metadata` and `lead_vins`, and returns each lead with all
+    three.
+    """
     warehouse = Warehouse(spark, target)
     with warehouse.run("lead_update_apply") as run:
         apply_lead_changes(

@@ -10,6 +10,7 @@ from forecourt.functions.base import ColumnOrName, is_true, named, record
 from forecourt.functions.text import filled, or_null
 from forecourt.functions.times import iso_instant, micros
 from forecourt.operators.admission import refusals
+from forecourt.operators.dedupe import first_per_key
 from forecourt.operators.joins import lookup
 from forecourt.operators.rules import accepted, screen
 from forecourt.plans.crm.catalog import ONLINE_ORIGINS
@@ -55,13 +56,16 @@ def judge_leads(messages: DataFrame, links: DataFrame, stored: DataFrame) -> Dat
         .groupBy(*_IDENTITY)
         .agg(F.min_by("message_id", F.struct("age", *MESSAGE_ORDER)).alias("holder"))
     )
-    judged = lookup(screened.distinct(), holders, _IDENTITY)
+    claims = lookup(accepted(screened).select(*_IDENTITY, "message_id"), holders, _IDENTITY, "inner")
+    conflicts = claims.where("holder <> message_id").select("message_id", "holder").distinct()
+    # Conflicts are found on a few columns; whole messages are shuffled once, by their id.
+    judged = first_per_key(screened, ["message_id"], ["landed_at"]).join(conflicts, "message_id", "left")
     time = F.when(F.col("lead_time").isNull(), F.col("landed_at")).otherwise(iso_instant("lead_time", "zone"))
-    return screen(judged, conflict=F.expr("holder <> message_id")).select(
+    return screen(judged, conflict=F.col("holder").isNotNull()).select(
         *messages.columns,
         "link_id",
         "reason",
-        F.expr("if(reason = 'conflict', holder, NULL) AS conflict_with"),
+        F.col("holder").alias("conflict_with"),
         F.when(F.col("reason").isNull(), time).alias("lead_ts"),
     )
 
@@ -93,14 +97,21 @@ def screen_duplicates(messages: DataFrame, window: timedelta) -> DataFrame:
         candidates.select(F.col("message_id").alias("id"))
         .distinct()
         .join(refusals(requests), "id", "left")
-        .select(*named({"message_id": "id", "outcome": outcome.otherwise("duplicate"), "matched_message_id": "blocked_by"}))
+        .select(
+            *named({"message_id": "id", "outcome": outcome.otherwise("duplicate"), "matched_message_id": "blocked_by"})
+        )
     )
 
 
 def lead_load(
     spark: SparkSession, source: str, target: str | None = None, landed: LandingRange = ALL_TIME
 ) -> DataFrame:
-    """Insert each valid new lead once, with its time as an instant, and return what became of every message."""
+    """Insert each valid new lead once, with its time as an instant, and return what became of every message.
+
+    A lead must be made online, reachable and of an active dealer. One whose consumer and lead ids are
+    taken is a 'conflict' with the message that holds them. Keeps `leads`, `lead_vehicles`,
+    `lead_salespersons` and `lead_outcomes`.
+    """
     warehouse = Warehouse(spark, target)
     with warehouse.run("lead_load") as run:
         messages = run.unseen(read_table(spark, source, "lead_records", landed), "message_id")
@@ -115,7 +126,12 @@ def lead_load(
 
 
 def lead_duplicate_screen(spark: SparkSession, source: str, days: int = 30) -> DataFrame:
-    """Mark leads that repeat an accepted lead of the same person, under any of their ids, and vehicle."""
+    """Mark leads that repeat an accepted lead of the same person, under any of their ids, and vehicle.
+
+    A lead whose id was accepted before is 'known'. It is a 'duplicate' if the person asked within
+    `days` about its first vehicle, or about anything if it names none. Only accepted leads stand in the
+    way of later ones. Returns each online lead's outcome and the message that it repeats.
+    """
     return screen_duplicates(read_table(spark, source, "lead_records"), timedelta(days=days))
 
 

@@ -6,16 +6,19 @@ from pyspark.sql import functions as F
 from forecourt.functions import lists
 from forecourt.functions.base import named, recode, record
 from forecourt.functions.numbers import non_zero
-from forecourt.functions.text import filled, first_filled, or_null, spells, words
+from forecourt.functions.text import empty, filled, first_filled, or_null, spells, words
 from forecourt.functions.times import iso_instant
+from forecourt.operators.dedupe import first_per_key
 from forecourt.operators.joins import flag_known, in_common, lookup
 from forecourt.operators.rules import accepted, first_that_applies, screen
 from forecourt.plans.crm.catalog import LEAD_ZONE
 from forecourt.plans.crm.lead_formats import unreachable
 from forecourt.sources.documents import LINEAGE, json_documents
-from forecourt.sources.landing import ALL_TIME, MESSAGE_ORDER, LandingRange
-from forecourt.sources.tables import read_feed, read_table
+from forecourt.sources.landing import ALL_TIME, FILE_ORDER, MESSAGE_ORDER, LandingRange
+from forecourt.sources.links import setting, with_link
+from forecourt.sources.tables import read_feed, read_links, read_table
 from forecourt.storage.layouts import Table
+from forecourt.storage.run import Run
 from forecourt.storage.scratch import materialize
 from forecourt.storage.warehouse import Warehouse
 
@@ -23,10 +26,16 @@ CONDITIONS = {"New": "New", "Showroom": "New", "Used": "Used"}
 # The contact details that can identify a person, best first, with their columns.
 CONTACT_WAYS = {"email": "email", "mobile": "phone", "home": "home_phone"}
 
-UNMATCHED_ENQUIRIES = Table(
-    "unmatched_enquiries",
-    """file_id bigint, dealer_code string, first_name string, last_name string, email string, phone string,
-    home_phone string, stock_no string, make string, model string""",
+_SEARCH_TERMS = """
+    file_id bigint, landed_at timestamp, dealer_code string, first_name string, last_name string, email string,
+    phone string, home_phone string, stock_no string, make string, model string"""
+UNMATCHED_ENQUIRIES = Table("unmatched_enquiries", _SEARCH_TERMS)
+UNLOADED_ENQUIRIES = Table("unloaded_enquiries", _SEARCH_TERMS)
+MARKET_LEADS = Table(
+    "marketplace_leads",
+    """link_id bigint, crm_lead_id string, file_id bigint, message_id bigint, lead_status string, first_name string,
+    last_name string, email string, stock_no string, make string, model string""",
+    key=("link_id", "crm_lead_id"),
 )
 
 _TYPED_VALUES = "array<struct<Type:string, Value:string>>"
@@ -39,6 +48,7 @@ _ENQUIRY = f"""struct<
 
 
 def format_enquiries(files: DataFrame) -> DataFrame:
+    """The lead of each marketplace enquiry."""
     item, prospect = F.col("document.Item"), F.col("document.Prospect")
     names = words(prospect["Name"])
     values = {
@@ -75,7 +85,7 @@ def search_terms(files: DataFrame) -> DataFrame:
         "make": item["Make"],
         "model": item["Model"],
     }
-    return accepted(json_documents(files, _ENQUIRY)).select("file_id", "dealer_code", *named(values))
+    return accepted(json_documents(files, _ENQUIRY)).select(*FILE_ORDER, "dealer_code", *named(values))
 
 
 def match_people(enquiries: DataFrame, messages: DataFrame) -> DataFrame:
@@ -121,15 +131,32 @@ def market_lead_format(
     landed: LandingRange = ALL_TIME,
     folder: str | None = None,
 ) -> DataFrame:
-    """Bring marketplace enquiries from reachable people into the unified lead zone."""
+    """Bring marketplace enquiries from reachable people into the unified lead zone.
+
+    Reads the feed `market_lead`. A name is split only if it has two words, and a home phone goes before
+    a mobile. Returns the new leads.
+    """
     files = read_feed(spark, source, "market_lead", landed, folder)
     return LEAD_ZONE.ingest("market_lead", files, format_enquiries, target).select(
-        *"file_id crm_lead_id lead_ts first_name last_name email phone stock_no vehicle_condition price".split()
+        "file_id",
+        "crm_lead_id",
+        "lead_ts",
+        "first_name",
+        "last_name",
+        "email",
+        "phone",
+        "stock_no",
+        "vehicle_condition",
+        "price",
     )
 
 
 def market_lead_person_match(spark: SparkSession, source: str, landed: LandingRange = ALL_TIME) -> DataFrame:
-    """List the dealer's CRM consumers who could be behind each enquiry, and by which detail."""
+    """List the dealer's CRM consumers who could be behind each enquiry, and by which detail.
+
+    The marketplace and the CRM share no ids, so a consumer matches by first and last name and an equal
+    email, mobile or home number, in any case. Returns a row per enquiry and candidate.
+    """
     enquiries = materialize(search_terms(read_feed(spark, source, "market_lead", landed)))
     return match_people(enquiries, read_table(spark, source, "lead_records"))
 
@@ -137,16 +164,59 @@ def market_lead_person_match(spark: SparkSession, source: str, landed: LandingRa
 def market_lead_vehicle_match(
     spark: SparkSession, source: str, target: str | None = None, landed: LandingRange = ALL_TIME
 ) -> DataFrame:
-    """Tie new enquiries to their CRM leads. A lead may come late, so unmatched ones are tried again next run."""
+    """Tie new enquiries to their CRM leads. A lead may come late, so unmatched ones are tried again next run.
+
+    The lead is the earliest of a matching person that has the enquiry's stock number ('stock') or its
+    make and model ('model'); otherwise the outcome is 'no_person' or 'no_vehicle'. Keeps
+    `unmatched_enquiries` and returns the outcomes of this run.
+    """
     with Warehouse(spark, target).run("market_lead_vehicle_match") as run:
-        files = run.unseen(read_feed(spark, source, "market_lead", landed), "file_id")
-        enquiries = run.stage(search_terms(files).unionByName(run.read(UNMATCHED_ENQUIRIES)))
-        messages = read_table(spark, source, "lead_records", LandingRange(end=landed.end))
-        judged = materialize(match_vehicles(enquiries, messages))
-        run.replace(UNMATCHED_ENQUIRIES, judged.where("message IS NULL"))
+        judged = _match_open_enquiries(spark, source, run, landed, UNMATCHED_ENQUIRIES)
     return judged.select("file_id", "outcome", "message.message_id", "message.crm_lead_id", "message.lead_status")
 
 
+def market_lead_load(
+    spark: SparkSession, source: str, target: str | None = None, landed: LandingRange = ALL_TIME
+) -> DataFrame:
+    """Store each marketplace enquiry as a lead under the id and status that it has in the dealer's CRM.
+
+    The enquiry supplies the person and the vehicle; of several about one lead, the first stands.
+    Unmatched ones wait for the next run, and a match without a link, an id or a status that the
+    dealer has mapped is quarantined. Returns the table `marketplace_leads`.
+    """
+    warehouse, statuses = Warehouse(spark, target), setting("status_map", "map<string,string>")
+    with warehouse.run("market_lead_load") as run:
+        matched = _match_open_enquiries(spark, source, run, landed, UNLOADED_ENQUIRIES).where("message IS NOT NULL")
+        leads = with_link(matched, read_links(spark, source), "crm", statuses=statuses).select(
+            *UNLOADED_ENQUIRIES.schema.names,
+            "link_id",
+            "message.crm_lead_id",
+            "message.message_id",
+            F.try_element_at("statuses", F.col("message.lead_status")).alias("lead_status"),
+        )
+        screened = screen(
+            leads,
+            no_dealer=F.col("link_id").isNull(),
+            no_lead_id=empty("crm_lead_id"),
+            unmapped_status=F.col("lead_status").isNull(),
+        )
+        run.quarantine(screened)
+        run.insert_missing(MARKET_LEADS, first_per_key(accepted(screened), MARKET_LEADS.key, FILE_ORDER))
+    return warehouse.read(MARKET_LEADS)
+
+
+def _match_open_enquiries(
+    spark: SparkSession, source: str, run: Run, landed: LandingRange, waiting: Table
+) -> DataFrame:
+    """Match the new enquiries and those in `waiting`, which is left with the ones that found no lead."""
+    files = run.unseen(read_feed(spark, source, "market_lead", landed), "file_id")
+    enquiries = run.stage(search_terms(files).unionByName(run.read(waiting)))
+    messages = read_table(spark, source, "lead_records", LandingRange(end=landed.end))
+    judged = materialize(match_vehicles(enquiries, messages))
+    run.replace(waiting, judged.where("message IS NULL"))
+    return judged
+
+
 def _known_people(messages: DataFrame) -> DataFrame:
     return _person_keys(messages.where(filled("crm_consumer_id")), "crm_consumer_id").distinct()
 

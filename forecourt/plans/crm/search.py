@@ -1,4 +1,4 @@
-"""Reads over leads."""
+"""Reads over leads and their consumers."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +16,9 @@ from forecourt.operators.paging import paginate
 from forecourt.operators.rules import accepted, first_that_applies
 from forecourt.plans.crm.activities import ACTIVITIES, judge_activities
 from forecourt.plans.crm.catalog import LEAD_KEY, applicable, first_messages, read_changes
+from forecourt.plans.crm.consumers import CONSUMERS, crm_consumer_upsert
 from forecourt.sources.landing import MESSAGE_ORDER, LandingRange
-from forecourt.sources.links import with_link, zone_or_utc
+from forecourt.sources.links import active_links, with_link, zone_or_utc
 from forecourt.sources.tables import read_links, read_table
 from forecourt.storage.scratch import materialize
 from forecourt.storage.warehouse import Warehouse
@@ -30,8 +31,11 @@ def visible_to(rows: DataFrame, links: DataFrame, caller: str | None) -> DataFra
 
 
 def resolve_leads(messages: DataFrame, changes: DataFrame) -> DataFrame:
+    """One grouping of both tables by lead id gives the lead, its consumers and its activities."""
     team = F.filter(lists.or_empty("salespersons"), lambda person: filled(person["salesperson_id"]))
-    primary_last = F.concat(F.filter(team, lambda p: ~is_true(p["is_primary"])), F.filter(team, lambda p: p["is_primary"]))
+    primary_last = F.concat(
+        F.filter(team, lambda p: ~is_true(p["is_primary"])), F.filter(team, lambda p: p["is_primary"])
+    )
     leads = messages.select(
         *LEAD_KEY,
         or_null("crm_consumer_id").alias("consumer"),
@@ -70,7 +74,11 @@ def lead_search(
     newest_first: bool = True,
     page_size: int = 20,
 ) -> DataFrame:
-    """Serve a partner its dealers' leads of a time window in pages, with every VIN mentioned since."""
+    """Serve a partner its dealers' leads of a time window in pages, with every VIN mentioned since.
+
+    Each dealer has its own pages of the leads that first landed in `landed`. VINs are listed newest
+    first. A `caller` of None sees all dealers.
+    """
     links = read_links(spark, source)
     messages = visible_to(read_table(spark, source, "lead_records", LandingRange(end=landed.end)), links, caller)
     own_vins = lists.filled_texts("vehicles.vin").alias("own_vins")
@@ -86,13 +94,20 @@ def lead_search(
     pages = paginate(leads, ["dealer_code"], [descending(by) if newest_first else by for by in order], page_size)
     return lookup(pages, added, LEAD_KEY).select(
         *LEAD_KEY,
-        *"message_id page total_records total_pages".split(),
+        "message_id",
+        "page",
+        "total_records",
+        "total_pages",
         F.concat(lists.or_empty("added_vins"), "own_vins").alias("vins"),
     )
 
 
 def lead_lookup(spark: SparkSession, source: str) -> DataFrame:
-    """Resolve every CRM lead id to its lead, team and activities, unless it is unknown or ambiguous."""
+    """Resolve every CRM lead id to its lead, team and activities, unless it is unknown or ambiguous.
+
+    An id is 'not_found' if only changes mention it, and 'ambiguous' if it came with several consumers.
+    Primary salespersons are listed last, and activities newest first.
+    """
     return resolve_leads(read_table(spark, source, "lead_records"), read_table(spark, source, "lead_changes"))
 
 
@@ -104,10 +119,14 @@ def lead_activity_search(
     filters: Filters | None = None,
     page_size: int = 20,
 ) -> DataFrame:
-    """Serve each lead's valid activities, newest first, in pages, with their due time on the dealer's clock."""
+    """Serve each lead's valid activities, newest first, in pages, with their due time on the dealer's clock.
+
+    Reads the table that `lead_activity_load` keeps. A partner that is named as `caller` sees only its
+    own dealers, and a filter that names no column is refused.
+    """
     links = read_links(spark, source)
     if target:
-        activities = Warehouse(spark, target).read(ACTIVITIES)
+        activities = Warehouse.existing(spark, target).read(ACTIVITIES)
     else:
         leads = first_messages(read_table(spark, source, "lead_records"))
         activities = accepted(judge_activities(read_table(spark, source, "lead_changes"), leads, links))
@@ -116,6 +135,50 @@ def lead_activity_search(
     newest_first = [descending(F.unix_micros("landed_at")), descending("message_id")]
     return paginate(matches, LEAD_KEY, newest_first, page_size).select(
         *LEAD_KEY,
-        *"message_id page position total_records activity_type notes".split(),
+        "message_id",
+        "page",
+        "position",
+        "total_records",
+        "activity_type",
+        "notes",
         iso_text("due_at", "zone").alias("due_local"),
     )
+
+
+def crm_consumer_search(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    caller: str | None = None,
+    filters: Filters | None = None,
+    page_size: int = 100,
+) -> DataFrame:
+    """Serve the stored CRM consumers of active dealers by their CRM id, in pages per dealer link.
+
+    A partner that is named as `caller` sees only its own dealers. `filters` can name any column,
+    such as `dealer_code` and `crm_consumer_id`. Without a target, `source` is loaded first.
+    """
+    root = Warehouse(spark, target).root
+    if not target:
+        crm_consumer_upsert(spark, source, root)
+    owners = active_links(read_links(spark, source), "crm").select("link_id", "dealer_code", "partner")
+    if caller is not None:
+        owners = owners.where(F.col("partner") == caller)
+    consumers = Warehouse.existing(spark, root).read(CONSUMERS).where(filled("crm_consumer_id"))
+    matches = apply_filters(lookup(consumers, owners, ["link_id"], "inner"), filters or {}, strict=True)
+    return paginate(matches, ["link_id"], ["crm_consumer_id"], page_size).select(
+        "link_id",
+        "crm_consumer_id",
+        "page",
+        "total_records",
+        "dealer_code",
+        "partner",
+        "first_name",
+        "last_name",
+        "email",
+        "phone",
+        "city",
+        "postal_code",
+        "email_optin",
+        "sms_optin",
+    )

@@ -14,16 +14,26 @@ from forecourt.sources.tables import read_links
 def dealer_config_pages(
     spark: SparkSession, source: str, filters: Filters | None = None, page_size: int = 100
 ) -> DataFrame:
-    """List each domain's active links with their settings, oldest first, in pages; unknown filters are refused."""
+    """List each domain's active links with their settings, oldest first, in pages; unknown filters are refused.
+
+    The settings are the state of the historical import, the brand program, the subscribed products and
+    the bookable service types. `filters` can name these or any column of the links.
+    """
     settings = {
         "historical_status": or_null(setting("historical_pull.status")),
         "oem_partner": brand(),
         "products": F.sort_array(lists.or_empty(F.map_keys(subscriptions()))),
         "service_types": lists.sorted_set("op_codes.service_type"),
     }
-    links = apply_filters(read_links(spark, source).where(is_active()).withColumns(settings), filters or {}, strict=True)
+    links = apply_filters(
+        read_links(spark, source).where(is_active()).withColumns(settings), filters or {}, strict=True
+    )
     return paginate(links, ["domain"], ["created_at", "link_id"], page_size).select(
-        *"link_id domain partner dealer_name page".split(),
+        "link_id",
+        "domain",
+        "partner",
+        "dealer_name",
+        "page",
         F.col("total_records").alias("total_links"),
         "total_pages",
         *settings,

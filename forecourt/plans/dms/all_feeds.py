@@ -74,7 +74,12 @@ def repair_order_all_feeds_load(
     landed: LandingRange = ALL_TIME,
     current_year: int = 2025,
 ) -> DataFrame:
-    """Format five partners' repair orders, write them to the unified zone and load one table from there."""
+    """Format five partners' repair orders, write them to the unified zone and load one table from there.
+
+    Records apply by landing time, and a null never erases a value. Keeps and returns
+    `all_partner_repair_orders`, where each order also has its sources and the file of its latest
+    version.
+    """
     warehouse, links = Warehouse(spark, target), read_links(spark, source)
     with warehouse.run("repair_order_all_feeds_load") as run:
         lines = run.unseen(read_table(spark, source, "ro_lines", landed), "file_id")
@@ -89,7 +94,11 @@ def repair_order_all_feeds_load(
 def vehicle_sale_all_feeds_load(
     spark: SparkSession, source: str, target: str | None = None, landed: LandingRange = ALL_TIME
 ) -> DataFrame:
-    """Load the sales of all partners into one table by link, VIN and date; each fills the others' gaps."""
+    """Load the sales of all partners into one table by link, VIN and date; each fills the others' gaps.
+
+    Records go through `unified_vehicle_sales`. One without a VIN or a date is a sale of its own. Keeps
+    and returns `all_partner_vehicle_sales`.
+    """
     warehouse, links = Warehouse(spark, target), read_links(spark, source)
     with warehouse.run("vehicle_sale_all_feeds_load") as run:
         formatted = format_feeds(run, read_table(spark, source, "landed_files", landed), SALE_FEEDS)
@@ -106,7 +115,11 @@ def vehicle_sale_all_feeds_load(
 def appointment_all_feeds_load(
     spark: SparkSession, source: str, target: str | None = None, landed: LandingRange = ALL_TIME
 ) -> DataFrame:
-    """Load the appointments of all partners into one table, where the version with the newest time stands."""
+    """Load the appointments of all partners into one table, where the version with the newest time stands.
+
+    Records go through `unified_appointments`. Keeps `all_partner_appointments` and returns it with the
+    numbers of versions that came and that were ignored.
+    """
     warehouse, links = Warehouse(spark, target), read_links(spark, source)
     with warehouse.run("appointment_all_feeds_load") as run:
         formatted = format_feeds(run, read_table(spark, source, "landed_files", landed), APPOINTMENT_FEEDS)
@@ -116,11 +129,20 @@ def appointment_all_feeds_load(
         state = ["slot_date", "slot_time", "vin", "updated_at", *_TRACE]
         versions = for_each_dms_link(unified, links).select(*APPOINTMENT_KEY, *ARRIVAL_ORDER, "created_at", *state)
         versions, stored = run.stage(versions), run.read(PARTNER_APPOINTMENTS)
-        run.upsert(PARTNER_APPOINTMENTS, appointments.newest_versions(stored, versions, ARRIVAL_ORDER, state))
+        before = run.touched(PARTNER_APPOINTMENTS, versions)
+        run.upsert(PARTNER_APPOINTMENTS, appointments.newest_versions(before, versions, ARRIVAL_ORDER, state))
         run.append(PARTNER_APPOINTMENT_COUNTS, appointments.version_counts(stored, versions, ARRIVAL_ORDER))
     counted = appointments.with_counts(warehouse.read(PARTNER_APPOINTMENTS), warehouse.read(PARTNER_APPOINTMENT_COUNTS))
     return counted.select(
-        *APPOINTMENT_KEY, *"slot_date slot_time vin updated_at created_at messages ignored last_source".split()
+        *APPOINTMENT_KEY,
+        "slot_date",
+        "slot_time",
+        "vin",
+        "updated_at",
+        "created_at",
+        "messages",
+        "ignored",
+        "last_source",
     )
 
 

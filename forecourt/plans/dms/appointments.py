@@ -70,16 +70,17 @@ def format_appointment_messages(messages: DataFrame) -> DataFrame:
 
 
 def newest_versions(
-    stored: DataFrame | None, versions: DataFrame, order: Sequence[str], state: Sequence[str]
+    before: DataFrame | None, versions: DataFrame, order: Sequence[str], state: Sequence[str]
 ) -> DataFrame:
     """The `state` columns of the version that stands of each appointment, and its first version's `created_at`.
 
     Applying versions one at a time would leave the first of those with the newest time, or the last
     if none has a time. Both are aggregates, which a second delivery of a version doesn't change.
+    `before` has the stored rows of these appointments.
     """
-    if stored is not None:
+    if before is not None:
         # Stored rows have no landing time and thus come first.
-        versions = versions.unionByName(having(stored, versions, APPOINTMENT_KEY), allowMissingColumns=True)
+        versions = versions.unionByName(before, allowMissingColumns=True)
     version, arrival, has_time = F.struct(*state), F.struct(*order), F.col("updated_at").isNotNull()
     newest_first = F.struct(descending(F.unix_micros("updated_at")), *order)
     standing = F.coalesce(
@@ -117,11 +118,6 @@ def appointment_versions(messages: DataFrame, links: DataFrame) -> DataFrame:
     return for_each_dms_link(dated.select("dealer_code", "appointment_no", "landed_at", "created_at", *_VERSION), links)
 
 
-def merge_appointments(stored: DataFrame | None, messages: DataFrame, links: DataFrame) -> DataFrame:
-    """The new state of the appointments that `messages` are about."""
-    return newest_versions(stored, appointment_versions(messages, links), MESSAGE_ORDER, _VERSION)
-
-
 def apply_appointments(run: Run, messages: DataFrame, links: DataFrame) -> None:
     """Merge messages that weren't loaded before into the appointment table and its operation codes."""
 
@@ -131,7 +127,8 @@ def apply_appointments(run: Run, messages: DataFrame, links: DataFrame) -> None:
         run.insert_missing(APPOINTMENT_OP_CODES, with_op_code_ids(run, uses))
 
     run.meanwhile(link_operations)
-    run.upsert(APPOINTMENTS, merge_appointments(run.stored(APPOINTMENTS), messages, links))
+    versions = appointment_versions(messages, links)
+    run.upsert(APPOINTMENTS, newest_versions(run.touched(APPOINTMENTS, versions), versions, MESSAGE_ORDER, _VERSION))
     flagged = flag_known(messages, active_links(links, "dms"), ["dealer_code"], "_linked")
     screened = screen(flagged, no_appointment_number=empty("appointment_no"), unknown_dealer=~F.col("_linked"))
     run.quarantine(rejected(screened).drop("_linked").dropDuplicates(["message_id"]))
@@ -149,14 +146,20 @@ def listed_on_messages(messages: DataFrame, links: DataFrame, column: str) -> Da
 def current_appointments(spark: SparkSession, source: str, target: str | None) -> DataFrame:
     """The appointments stored in `target`, or without one those that loading all of `source` would give."""
     if target:
-        return Warehouse(spark, target).read(APPOINTMENTS)
-    return merge_appointments(None, read_table(spark, source, "appointment_messages"), read_links(spark, source))
+        return Warehouse.existing(spark, target).read(APPOINTMENTS)
+    versions = appointment_versions(read_table(spark, source, "appointment_messages"), read_links(spark, source))
+    return newest_versions(None, versions, MESSAGE_ORDER, _VERSION)
 
 
 def appointment_load(
     spark: SparkSession, source: str, target: str | None = None, landed: LandingRange = ALL_TIME
 ) -> DataFrame:
-    """Upsert newly landed appointments and their operation codes; a late message never undoes a newer one."""
+    """Upsert newly landed appointments and their operation codes; a late message never undoes a newer one.
+
+    The version that stands replaces all values, even with nulls, except for the creation time. Messages
+    without a number or an active link are quarantined. Keeps `appointments`, `op_codes` and
+    `appointment_op_codes`, and returns the appointments.
+    """
     warehouse = Warehouse(spark, target)
     with warehouse.run("appointment_load") as run:
         messages = run.unseen(read_table(spark, source, "appointment_messages", landed), "message_id")
@@ -167,7 +170,11 @@ def appointment_load(
 def service_contract_load(
     spark: SparkSession, source: str, target: str | None = None, landed: LandingRange = ALL_TIME
 ) -> DataFrame:
-    """Store each appointment's service contracts as first mentioned, and count the later mentions."""
+    """Store each appointment's service contracts as first mentioned, and count the later mentions.
+
+    A contract is known by its appointment and number, and all without a number count as one. Keeps and
+    returns `appointment_contracts`, whose rows are never updated.
+    """
     warehouse = Warehouse(spark, target)
     with warehouse.run("service_contract_load") as run:
         messages = run.unseen(read_table(spark, source, "appointment_messages", landed), "message_id")

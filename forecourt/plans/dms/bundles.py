@@ -4,7 +4,7 @@ A bundle lists its repair orders, deals or appointments, and holds their details
 vehicles by key. Fragments are joined as rows; looking them up in the bundle would take quadratic time.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,15 +52,45 @@ DEAL_ELEMENTS = {
     "miles_per_year": "MilesYearAllow",
     "cobuyer_no": "CoBuyerNumber",
 }
+# Likewise for a customer and a vehicle. Consent to calls also covers text messages.
+CUSTOMER_ELEMENTS = {
+    "first_name": "FirstName",
+    "last_name": "LastName",
+    "email": "Email1",
+    "cell_phone": "CellPhone",
+    "home_phone": "PhoneNumber",
+    "address": "Address1",
+    "city": "City",
+    "state": "StateCode",
+    "postal_code": "ZipCode",
+}
+CONSENT_ELEMENTS = {
+    "email_optin": "AllowContactByEmail",
+    "phone_optin": "AllowContactByPhone",
+    "mail_optin": "AllowContactByPostal",
+    "sms_optin": "AllowContactByPhone",
+}
+VEHICLE_ELEMENTS = {
+    "stock_no": "StockNumber",
+    "make": "Make",
+    "model": "Model",
+    "model_year": "ModelYear",
+    "mileage": "Odometer",
+    "new_or_used": "TypeNU",
+}
 
 _DATE = "yyyyMMdd"
-_ORDER = "RepairOrderNumber string, CustomerKey string, VIN string, OpenDate string, TotalSale string"
+_ORDER = """
+    RepairOrderNumber string, CustomerKey string, VIN string, OpenDate string, CloseDate string, TotalSale string,
+    PaymentMethod string"""
 _ORDER_DETAILS = """Detail array<struct<
     LaborDetails:struct<Labor:array<struct<
         LineType:string, LaborOpCode:string, LinePaymentMethod:string, LaborCost:string, LaborAmount:string>>>,
     PartLines:struct<PartLine:array<struct<TransGroup:string, Quantity:string, Cost:string, NetPrice:string>>>>>"""
-_CUSTOMER = "LastName string, Email1 string, AllowContactByEmail string"
-_VEHICLE = "Make string, DateInService string, WarrantyMonths string"
+_CUSTOMER = ", ".join(
+    f"{element} string" for element in sorted({*CUSTOMER_ELEMENTS.values(), *CONSENT_ELEMENTS.values()})
+)
+_VEHICLE = ", ".join(f"{element} string" for element in (*VEHICLE_ELEMENTS.values(), "DateInService", "WarrantyMonths"))
 _DEAL = "DealNumber string, DealDate string, BuyerCustomerNumber string, VIN string"
 _DEAL_DETAILS = f"""
     {", ".join(f"{element} string" for element in DEAL_ELEMENTS.values())},
@@ -78,12 +108,15 @@ Values = Mapping[str, Column]
 
 
 def format_order_bundles(files: DataFrame) -> DataFrame:
+    """The repair orders of bundles, with their details totalled."""
     bundles = _bundles(files, "root_repair_orders:array<string>, ro_details:map<string,string>")
     values = {
         "ro_no": or_null("xml.RepairOrderNumber"),
         "customer_no": or_null("xml.CustomerKey"),
         "open_date": to_date("xml.OpenDate", _DATE),
+        "close_date": to_date("xml.CloseDate", _DATE),
         "total_amount": to_number("xml.TotalSale"),
+        "pay_types": or_null("xml.PaymentMethod"),
     }
     orders = _entries(bundles, "root_repair_orders", _ORDER, values)
     orders = _attach(orders, bundles, "ro_details", "ro_no", _ORDER_DETAILS, _totals(F.col("xml.Detail")))
@@ -92,15 +125,18 @@ def format_order_bundles(files: DataFrame) -> DataFrame:
 
 
 def format_sale_bundles(files: DataFrame) -> DataFrame:
+    """The deals of bundles, with their details and co-buyer."""
     bundles = _bundles(files, "root_deals:array<string>, deals_details:map<string,string>")
     heading = {"deal_id": "xml.DealNumber", "sale_date": "xml.DealDate", "customer_no": "xml.BuyerCustomerNumber"}
-    sales = _entries(bundles, "root_deals", _DEAL, VEHICLE_SALE_ZONE.typed(heading, _DATE))
+    sales = _entries(bundles, "root_deals", _DEAL, VEHICLE_SALE_ZONE.typed(heading, _DATE), omit=["mileage"])
     sales = _attach(sales, bundles, "deals_details", "deal_id", _DEAL_DETAILS, _deal_details(F.col("xml")))
-    cobuyer = {"cobuyer_last_name": or_null("xml.LastName"), "cobuyer_email": or_null("xml.Email1")}
+    person = _typed(CUSTOMER_ELEMENTS)
+    cobuyer = {f"cobuyer_{name}": person[name] for name in ("first_name", "last_name", "email")}
     return _attach(sales, bundles, "customers", "cobuyer_no", _CUSTOMER, cobuyer)
 
 
 def format_appointment_bundles(files: DataFrame) -> DataFrame:
+    """The appointments of bundles, with their operations."""
     bundles = _bundles(files, "root_appointments:array<string>, op_codes:array<string>")
     slot = F.regexp_extract("xml.AppointmentDateTime", r"\A[0-9]{8}(?:[01][0-9]|2[0-3])[0-5][0-9]\z", 0)
     slot_date = to_date(F.substring(slot, 1, 8), _DATE)
@@ -133,13 +169,26 @@ def repair_order_bundle_format(
     landed: LandingRange = ALL_TIME,
     folder: str | None = None,
 ) -> DataFrame:
-    """Bring bundled repair orders into the unified zone, with labor and parts totalled by payer."""
+    """Bring bundled repair orders into the unified zone, with labor and parts totalled by payer.
+
+    Reads the feed `ro_bundle`. A malformed order is quarantined, whereas malformed details, customers
+    and vehicles only count as missing. Returns the new orders.
+    """
     files = read_feed(spark, source, "ro_bundle", landed, folder)
     return REPAIR_ORDER_ZONE.ingest("ro_bundle", files, format_order_bundles, target).selectExpr(
-        *"file_id position ro_no open_date total_amount".split(),
-        *"consumer_amount warranty_amount internal_amount order_cost".split(),
+        "file_id",
+        "position",
+        "ro_no",
+        "open_date",
+        "total_amount",
+        "consumer_amount",
+        "warranty_amount",
+        "internal_amount",
+        "order_cost",
         "op_codes.op_code AS op_codes",
-        *"last_name email_optin warranty_end".split(),
+        "last_name",
+        "email_optin",
+        "warranty_end",
     )
 
 
@@ -150,7 +199,11 @@ def vehicle_sale_bundle_format(
     landed: LandingRange = ALL_TIME,
     folder: str | None = None,
 ) -> DataFrame:
-    """Bring bundled deals into the unified zone, with their financing, co-buyer and first trade-in."""
+    """Bring bundled deals into the unified zone, with their financing, co-buyer and first trade-in.
+
+    Reads the feed `sale_bundle`. Payments are restated per month, and a lease's yearly miles over its
+    term. Returns the new sales.
+    """
     files = read_feed(spark, source, "sale_bundle", landed, folder)
     return VEHICLE_SALE_ZONE.ingest("sale_bundle", files, format_sale_bundles, target)
 
@@ -162,7 +215,11 @@ def appointment_bundle_format(
     landed: LandingRange = ALL_TIME,
     folder: str | None = None,
 ) -> DataFrame:
-    """Bring bundled appointments into the unified zone, with operations described from the bundle's own list."""
+    """Bring bundled appointments into the unified zone, with operations described from the bundle's own list.
+
+    Reads the feed `appointment_bundle`, and returns the new appointments with their customers and
+    vehicles.
+    """
     files = read_feed(spark, source, "appointment_bundle", landed, folder)
     return APPOINTMENT_ZONE.ingest("appointment_bundle", files, format_appointment_bundles, target)
 
@@ -172,21 +229,19 @@ def _bundles(files: DataFrame, members: str) -> DataFrame:
     return materialize(json_documents(files, schema))
 
 
-def _entries(bundles: DataFrame, member: str, schema: str, values: Values) -> DataFrame:
-    """The records that the bundles list, with `values` of their `xml`, their customer and their vehicle."""
+def _entries(bundles: DataFrame, member: str, schema: str, values: Values, omit: Sequence[str] = ()) -> DataFrame:
+    """The records that the bundles list, with `values` of their `xml`, their customer and their vehicle.
+
+    `omit` names columns of the vehicle for which the caller has a better source.
+    """
     listed = spread(records(bundles, f"document.{member}"), "file_id", "position")
     entries = screen(with_computed(listed, xml=parse_xml("record", schema)), malformed_record=F.col("xml").isNull())
     raw = F.when(F.col("reason").isNotNull(), F.col("record"))
     entries = entries.select(*RECORD, *named({"raw": raw, "vin": or_null("xml.VIN"), **values}))
-    customer = {
-        "last_name": or_null("xml.LastName"),
-        "email": or_null("xml.Email1"),
-        "email_optin": is_true(F.col("xml.AllowContactByEmail") == "Y"),
-    }
-    vehicle = {
-        "make": or_null("xml.Make"),
-        "warranty_end": plus_months(to_date("xml.DateInService", _DATE), to_int("xml.WarrantyMonths")),
-    }
+    customer = _typed(CUSTOMER_ELEMENTS)
+    customer |= {flag: is_true(F.col("xml")[element] == "Y") for flag, element in CONSENT_ELEMENTS.items()}
+    vehicle = _typed({name: element for name, element in VEHICLE_ELEMENTS.items() if name not in omit})
+    vehicle["warranty_end"] = plus_months(to_date("xml.DateInService", _DATE), to_int("xml.WarrantyMonths"))
     entries = _attach(entries, bundles, "customers", "customer_no", _CUSTOMER, customer)
     return _attach(entries, bundles, "vehicles", "vin", _VEHICLE, vehicle)
 
@@ -198,6 +253,11 @@ def _attach(entries: DataFrame, bundles: DataFrame, member: str, key: str, schem
     return lookup(entries, fragments.select("file_id", key, *named(values)), ["file_id", key])
 
 
+def _typed(elements: Mapping[str, str]) -> dict[str, Column]:
+    """Elements of a customer's or vehicle's `xml`, whose columns are the same in all three zones."""
+    return REPAIR_ORDER_ZONE.typed({name: f"xml.{element}" for name, element in elements.items()})
+
+
 def _performed(lines: Column) -> Column:
     """The operation codes among labor lines; lines of other types are remarks."""
     return lists.filled_texts(F.filter(lines, lambda line: line["LineType"] == "A")["LaborOpCode"])

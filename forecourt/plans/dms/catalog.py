@@ -27,7 +27,8 @@ REPAIR_ORDER_ZONE = Zone(
         "service_repair_order": """
             ro_no string, open_date date, close_date date, opened_at timestamp, closed_at timestamp,
             advisor_name string, total_amount double, consumer_amount double, warranty_amount double,
-            internal_amount double, order_cost double, pay_types string, concerns string""",
+            internal_amount double, order_cost double, pay_types string, concerns string,
+            recommendations array<string>""",
         "consumer": _CONSUMER,
         "vehicle": _VEHICLE,
         "op_codes": _OP_CODES,

@@ -1,19 +1,21 @@
-"""Consent flags of repair-order customers, which the order feed itself doesn't carry."""
+"""Repair-order customers: whose they are, and their consent flags, which the order feed doesn't carry."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions import lists
 from forecourt.functions.base import is_true, named, record
-from forecourt.functions.text import filled
-from forecourt.operators.dedupe import first_per_key
+from forecourt.functions.text import filled, labelled_digits
+from forecourt.operators.batching import number_batches
+from forecourt.operators.dedupe import first_per_key, last_per_key
 from forecourt.operators.joins import lacking, lookup
 from forecourt.operators.rules import accepted
 from forecourt.sources.documents import json_documents
-from forecourt.sources.landing import ALL_TIME, FILE_ORDER, LandingRange
-from forecourt.sources.links import for_each_dms_link
+from forecourt.sources.landing import ALL_TIME, FILE_ORDER, LINE_ORDER, LandingRange
+from forecourt.sources.links import for_each_dms_link, links_of
 from forecourt.sources.tables import read_feed, read_links, read_table
-from forecourt.storage.layouts import Table
+from forecourt.storage.layouts import Folder, Table
+from forecourt.storage.scratch import materialize
 from forecourt.storage.warehouse import Warehouse
 
 # Our flags with the partner's channel for each, and what is assumed until a look-up has landed.
@@ -26,6 +28,7 @@ CUSTOMERS = Table(
     sms_optin boolean, optin_updated boolean, source_file_id bigint, dealer_code string""",
     key=("link_id", "customer_no"),
 )
+OPTIN_REQUESTS = Folder("optin_requests", format="json")
 
 _CHOICES = ", ".join(f"`{channel}`:struct<serviceUpdates:boolean>" for channel in CHANNELS.values())
 _LOOKUP = f"struct<customerNo:string, results:array<struct<communicationPreferences:struct<{_CHOICES}>>>>"
@@ -40,10 +43,42 @@ def first_preferences(files: DataFrame) -> DataFrame:
     return first_per_key(lookups, ["dealer_code", "customer_no"], FILE_ORDER).drop("landed_at")
 
 
+def customer_owners(lines: DataFrame, links: DataFrame) -> DataFrame:
+    """Each customer number with its `outcome`, and its dealer and latest details if it has just one owner."""
+    details = F.struct(*LINE_ORDER, "first_name", "last_name", "email", "phones").alias("details")
+    known = lines.where(filled("customer_no")).select("customer_no", "dealer_code", *LINE_ORDER, details)
+    latest = last_per_key(known, ["customer_no", "dealer_code"], LINE_ORDER)
+    dms_links = links_of(links, "dms").select("dealer_code", F.struct("link_id", "dealer_id", "partner").alias("link"))
+    owners = (
+        lookup(latest, dms_links, ["dealer_code"])
+        .groupBy("customer_no")
+        .agg(
+            (F.min("link.dealer_id") == F.max("link.dealer_id")).alias("one_owner"),
+            F.max("link").alias("link"),
+            F.max(F.when(F.col("link").isNotNull(), F.col("details"))).alias("details"),
+        )
+    )
+    shown = {
+        "dealer_id": F.col("link.dealer_id"),
+        "partner": F.col("link.partner"),
+        **{name: F.col(f"details.{name}") for name in ("first_name", "last_name", "email")},
+        "cell_phone": labelled_digits("details.phones", "Cell:"),
+        "home_phone": labelled_digits("details.phones", "Home:"),
+    }
+    one_owner = F.col("one_owner")
+    outcome = F.when(one_owner, "found").when(~one_owner, "ambiguous").otherwise("not_found")
+    if_found = {name: F.when(one_owner, value) for name, value in shown.items()}
+    return owners.select("customer_no", outcome.alias("outcome"), *named(if_found))
+
+
 def customer_optin_backfill(
     spark: SparkSession, source: str, target: str | None = None, landed: LandingRange = ALL_TIME
 ) -> DataFrame:
-    """Add new customers, and set the consent flags of those not yet done from the look-ups landed so far."""
+    """Add new customers, and set the consent flags of those not yet done from the look-ups landed so far.
+
+    Reads `ro_lines` and the feed `customer_prefs`. A customer's first readable look-up marks them as
+    done, even if it found nothing. Keeps and returns `dms_customers`.
+    """
     lines = read_table(spark, source, "ro_lines", landed).where(filled("customer_no"))
     seen = for_each_dms_link(lines.select("dealer_code", "customer_no").distinct(), read_links(spark, source))
     preferences = first_preferences(read_feed(spark, source, "customer_prefs", LandingRange(end=landed.end)))
@@ -59,3 +94,48 @@ def customer_optin_backfill(
         done = {"optin_updated": F.col("file_id").isNotNull(), "source_file_id": F.col("file_id")}
         run.upsert(CUSTOMERS, changed.withColumns(flags | done))
     return warehouse.read(CUSTOMERS).drop("dealer_code")
+
+
+def customer_optin_requests(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    landed: LandingRange = ALL_TIME,
+    batch_size: int = 100,
+) -> DataFrame:
+    """List the customers whose consent still has to be looked up, in batches per dealer.
+
+    The dealer system answers only so many look-ups at a time, so the fetcher takes a batch per
+    turn. Runs `customer_optin_backfill` first, and replaces `optin_requests` with the list.
+    Sister stores share their customers, which are asked for once.
+    """
+    warehouse = Warehouse(spark, target)
+    customer_optin_backfill(spark, source, warehouse.root, landed)
+    with warehouse.run("customer_optin_requests") as run:
+        pending = run.read(CUSTOMERS).where("NOT optin_updated").select("dealer_code", "customer_no").distinct()
+        requests = materialize(number_batches(pending, ["dealer_code"], ["customer_no"], batch_size))
+        run.publish(OPTIN_REQUESTS, requests, replace=True)
+    return requests
+
+
+def customer_lookup(
+    spark: SparkSession,
+    source: str,
+    customer_no: str | None = None,
+    email: str | None = None,
+    phone: str | None = None,
+) -> DataFrame:
+    """Find the dealer that each customer number belongs to, with the customer's latest contact details.
+
+    Dealers number their customers themselves, so a number that several use is 'ambiguous' and
+    shows nobody's details; an email, in any case, or a cell or home phone narrows the search. A
+    number that only unknown dealers use is 'not_found'. Without arguments, all numbers are resolved.
+    """
+    lines = read_table(spark, source, "ro_lines")
+    if customer_no:
+        lines = lines.where(F.col("customer_no") == customer_no)
+    if email:
+        lines = lines.where(F.lower("email") == email.lower())
+    if phone:
+        lines = lines.where(F.lit(phone).isin(*[labelled_digits("phones", label) for label in ("Cell:", "Home:")]))
+    return customer_owners(lines, read_links(spark, source))

@@ -21,10 +21,12 @@ NOBODY = "0"
 
 
 def sold_vehicle() -> Column:
+    """A deal lists every vehicle that was considered, and the sold one last."""
     return lists.last("vehicles")
 
 
 def party(name: str) -> Column:
+    """A deal's first customer in one of `PARTY_ROLES`."""
     return lists.first("customers", lambda customer: customer["party_role"].isin(PARTY_ROLES[name]))
 
 
@@ -35,10 +37,13 @@ def private_party(name: str) -> Column:
 
 
 def service_contracts() -> Column:
+    """Those of a deal's products that are service contracts."""
     return F.filter(lists.or_empty("products"), lambda product: spells(product["disclosure_type"], "SERVICE_CONTRACT"))
 
 
 def consumer_values(customer: Column) -> dict[str, Column]:
+    """A deal's customer under the unified column names."""
+
     def phone(kind: str) -> Column:
         return lists.last(customer["phones"], lambda p: spells(p["phone_type"], kind) & filled(p["phone_no"]))
 
@@ -55,6 +60,7 @@ def consumer_values(customer: Column) -> dict[str, Column]:
 
 
 def format_deals(deals: DataFrame) -> DataFrame:
+    """The distinct deal records as records of the unified zone."""
     parts = with_computed(
         deals,
         vehicle=sold_vehicle(),
@@ -88,13 +94,23 @@ def format_deals(deals: DataFrame) -> DataFrame:
         **consumer_values(F.col("buyer")),
     }
     return parts.select(
-        *"file_id landed_at dealer_code deal_id payment.payment_type payment.amount_financed payment.apr".split(),
-        *"vehicle.vin vehicle.make vehicle.model vehicle.model_year".split(),
+        "file_id",
+        "landed_at",
+        "dealer_code",
+        "deal_id",
+        "payment.payment_type",
+        "payment.amount_financed",
+        "payment.apr",
+        "vehicle.vin",
+        "vehicle.make",
+        "vehicle.model",
+        "vehicle.model_year",
         *named(values),
     ).distinct()
 
 
 def lookup_keys(deals: DataFrame) -> DataFrame:
+    """Each dealer's and day's distinct keys, with the number of records that need them."""
     named_parts = with_computed(
         deals, vin=sold_vehicle()["vin"], buyer=party("buyer")["customer_no"], cobuyer=party("cobuyer")["customer_no"]
     )
@@ -115,20 +131,36 @@ def lookup_keys(deals: DataFrame) -> DataFrame:
 def vehicle_sale_format(
     spark: SparkSession, source: str, target: str | None = None, landed: LandingRange = ALL_TIME
 ) -> DataFrame:
-    """Flatten deal records into vehicle sales for the unified zone."""
+    """Flatten deal records into vehicle sales for the unified zone.
+
+    A deal's last vehicle is the one sold and its first trade-in the one that counts; businesses are not
+    kept as buyers. Reads `deal_records` and returns the new sales.
+    """
     deals = read_table(spark, source, "deal_records", landed)
     return VEHICLE_SALE_ZONE.ingest("deal_records", deals, format_deals, target).selectExpr(
         "file_id",
         "position AS record_no",
-        *"sale_date delivery_date vin".split(),
+        "sale_date",
+        "delivery_date",
+        "vin",
         "int(mileage) AS mileage",
-        *"new_or_used listed_price msrp adjustment trade_in_value trade_payoff".split(),
-        *"contract_names has_service_contract".split(),
+        "new_or_used",
+        "listed_price",
+        "msrp",
+        "adjustment",
+        "trade_in_value",
+        "trade_payoff",
+        "contract_names",
+        "has_service_contract",
         "customer_no AS buyer_no",
         "cobuyer_no",
     )
 
 
 def deal_lookup_keys(spark: SparkSession, source: str, landed: LandingRange = ALL_TIME) -> DataFrame:
-    """List once per dealer and day the deals, vehicles and customers whose details have to be fetched."""
+    """List once per dealer and day the deals, vehicles and customers whose details have to be fetched.
+
+    The dealer system answers one key per request, so keys that records share are asked for once.
+    Records without a deal id, VIN or buyer are skipped.
+    """
     return lookup_keys(read_table(spark, source, "deal_records", landed))

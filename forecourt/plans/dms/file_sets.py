@@ -203,14 +203,22 @@ APPOINTMENT_SETS = FileSet(
 
 
 def file_set_completeness(spark: SparkSession, source: str, landed: LandingRange = ALL_TIME) -> DataFrame:
-    """Say for each delivery of repair orders which of its three files are missing or empty."""
+    """Say for each delivery of repair orders which of its three files are missing or empty.
+
+    A delivery is a folder of the feed `ro_set`, and a file's name tells its type. Returns a row per
+    folder.
+    """
     return ORDER_SETS.completeness(read_feed(spark, source, ORDER_SETS.feed, landed))
 
 
 def file_set_orphans(
     spark: SparkSession, source: str, target: str | None = None, landed: LandingRange = ALL_TIME
 ) -> DataFrame:
-    """Set aside the orders whose customer or vehicle isn't in their delivery, for the dealer to correct."""
+    """Set aside the orders whose customer or vehicle isn't in their delivery, for the dealer to correct.
+
+    Looks at the complete folders of the feed `ro_set` that got a new file. Writes
+    `file_set_orphans_errors` by dealer and day, and returns those lines.
+    """
     with Warehouse(spark, target).run("file_set_orphans") as run:
         files = _changed_folders(run, read_feed(spark, source, ORDER_SETS.feed), landed)
         matched = materialize(ORDER_SETS.match(run.stage(ORDER_SETS.lines(files))))
@@ -225,10 +233,23 @@ def repair_order_set_merge(
     landed: LandingRange = ALL_TIME,
     folder: str | None = None,
 ) -> DataFrame:
-    """Merge each delivery's three files into whole repair orders for the unified zone."""
+    """Merge each delivery's three files into whole repair orders for the unified zone.
+
+    Of a customer or vehicle that is listed twice, the more complete line is used. Incomplete folders
+    are reported and taken up again when a file lands in them; orphans go to `ro_set_format_errors`.
+    Returns the new orders.
+    """
     return ORDER_SETS.merge(read_feed(spark, source, ORDER_SETS.feed, folder=folder), target, landed).select(
         path_folder().alias("folder"),
-        *"ro_no customer_no vin open_date total_amount last_name email make model".split(),
+        "ro_no",
+        "customer_no",
+        "vin",
+        "open_date",
+        "total_amount",
+        "last_name",
+        "email",
+        "make",
+        "model",
         F.col("op_codes.op_code").alias("op_codes"),
     )
 
@@ -240,7 +261,11 @@ def vehicle_sale_set_merge(
     landed: LandingRange = ALL_TIME,
     folder: str | None = None,
 ) -> DataFrame:
-    """Merge each delivery's three files into whole vehicle sales for the unified zone."""
+    """Merge each delivery's three files into whole vehicle sales for the unified zone.
+
+    Works like `repair_order_set_merge` on the feed `sale_set`, but rejects lines without a customer id
+    or a VIN.
+    """
     return SALE_SETS.merge(read_feed(spark, source, SALE_SETS.feed, folder=folder), target, landed)
 
 
@@ -251,7 +276,10 @@ def appointment_set_merge(
     landed: LandingRange = ALL_TIME,
     folder: str | None = None,
 ) -> DataFrame:
-    """Merge each delivery's three files into whole appointments for the unified zone."""
+    """Merge each delivery's three files into whole appointments for the unified zone.
+
+    Works like `repair_order_set_merge` on the feed `appointment_set`.
+    """
     return APPOINTMENT_SETS.merge(read_feed(spark, source, APPOINTMENT_SETS.feed, folder=folder), target, landed)
 
 

@@ -2,17 +2,20 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.delimited import CRLF, lines
-from forecourt.functions.json_text import set_member
+from forecourt.functions.json_text import is_object, set_member, with_member
 from forecourt.functions.paths import path_date
 from forecourt.functions.text import filled
+from forecourt.operators.batching import pack_lines
 from forecourt.operators.joins import flag_known
 from forecourt.operators.mapping import with_computed
 from forecourt.operators.ordered import over_earlier_rows, total
+from forecourt.operators.rules import accepted
 from forecourt.operators.sizing import spread
+from forecourt.sources.documents import json_documents
 from forecourt.sources.landing import ALL_TIME, LandingRange
 from forecourt.sources.links import active_links, setting
 from forecourt.sources.schemas import SCHEMAS
@@ -27,13 +30,16 @@ PULL_TASKS = Table(
 )
 PULLING_LINKS = Table("historical_pull_links", SCHEMAS["dealer_links"], key=["link_id"])
 CHUNKS = WholeFiles("history_chunks", by=["dealer_code"])
+JSON_CHUNKS = WholeFiles("history_json_chunks", by=["dealer_code"])
 
 
 def importing_links(links: DataFrame) -> DataFrame:
+    """The active links whose historical import is enabled."""
     return active_links(links, "dms").where(setting("historical_pull.status") == "ENABLED")
 
 
 def pull_calendar(links: DataFrame, bundles: DataFrame, run_date: date, days: int) -> DataFrame:
+    """A row per importing dealer and past day, which is `done` if a bundle is filed under that day."""
     dealers = importing_links(links).select("dealer_code").distinct()
     calendar = dealers.withColumn("days_back", F.explode(F.sequence(F.lit(1), F.lit(days), F.lit(1))))
     calendar = calendar.select("dealer_code", F.date_sub(F.lit(run_date), "days_back").alias("pull_date"), "days_back")
@@ -43,32 +49,22 @@ def pull_calendar(links: DataFrame, bundles: DataFrame, run_date: date, days: in
 
 
 def split_files(files: DataFrame, max_bytes: int = 30 << 20) -> DataFrame:
-    """One row per chunk, with its `text` less the last line ending and its number of `data_lines`.
-
-    Filling chunks greedily is a longest-match search: with the text recoded to one character per
-    byte, a pattern takes the longest run of whole lines that fits, or else a single line.
-    """
+    """One row per chunk of each CSV file, with its `text` less the last line ending and its number of `items`."""
     split = with_computed(spread(files, "file_id"), lines=F.array_remove(lines("body"), "")).where("size(lines) > 1")
     ending = F.concat(F.lit(","), "dealer_code", F.lit(CRLF))
     rows = F.transform(F.slice("lines", 2, F.size("lines")), lambda line: F.concat(line, ending))
     header = F.concat(F.get("lines", 0), F.lit(f",dms_id{CRLF}"))
-    room = F.greatest(max_bytes - F.octet_length(header) - 1, F.lit(0))
-    as_bytes = F.decode(F.array_join(rows, "").cast("binary"), "ISO-8859-1")
-    pieces = F.regexp_extract_all(as_bytes, F.format_string(r"(?s).{0,%d}\n|.*?\n", room), 0)
+    return _chunks(split, header, rows, "", max_bytes)
 
-    chunks = split.select("file_id", "dealer_code", header.alias("header"), pieces.alias("pieces")).select(
-        "file_id", "dealer_code", "header", F.posexplode("pieces").alias("pos", "piece")
-    )
-    piece = F.col("piece")
-    content = F.encode(F.substring(piece, 1, F.length(piece) - len(CRLF)), "ISO-8859-1").cast("string")
-    return chunks.select(
-        "file_id",
-        "dealer_code",
-        (F.col("pos") + 1).alias("chunk_no"),
-        F.regexp_count(piece, F.lit("\n")).alias("data_lines"),
-        (F.octet_length("header") + F.length(piece).cast("bigint")).alias("size_bytes"),
-        F.concat("header", content).alias("text"),
-    )
+
+def split_arrays(documents: DataFrame, max_bytes: int = 60 << 20) -> DataFrame:
+    """Like `split_files`, for JSON arrays. Each chunk is an array, and each object in it names its dealer."""
+
+    def line(item: Column) -> Column:
+        tagged = F.when(is_object(item), with_member(item, ["dms_id"], F.col("dealer_code"))).otherwise(item)
+        return F.concat(F.to_json(tagged), F.lit(",\n"))
+
+    return _chunks(documents, F.lit("[\n"), F.transform("document", line), "\n]", max_bytes)
 
 
 def historical_backfill_plan(
@@ -78,7 +74,11 @@ def historical_backfill_plan(
     run_date: date = date(2025, 4, 1),
     days: int = SEVEN_YEARS,
 ) -> DataFrame:
-    """Plan a pull per past day for dealers whose import is enabled, and queue those that haven't landed."""
+    """Plan a pull per past day for dealers whose import is enabled, and queue those that haven't landed.
+
+    The plan covers the `days` before `run_date`. Keeps the open pulls in `historical_pull_tasks`, and
+    the links, marked as IN_PROGRESS, in `historical_pull_links`. Returns the whole plan.
+    """
     links = read_links(spark, source)
     plan = pull_calendar(links, read_feed(spark, source, "ro_bundle"), run_date, days)
     started = set_member("metadata", ["historical_pull", "status"], "IN_PROGRESS")
@@ -95,15 +95,67 @@ def history_file_split(
     landed: LandingRange = ALL_TIME,
     max_bytes: int = 2048,
 ) -> DataFrame:
-    """Cut historical CSV exports into files of at most `max_bytes`, each with the header and the dealer's code."""
+    """Cut historical CSV exports into files of at most `max_bytes`, each with the header and the dealer's code.
+
+    Lines are passed on as they are, and one that is larger than the limit gets a file of its own. Reads
+    the feed `ro_history`, writes `history_chunks` by dealer, and returns each chunk's range of lines
+    and size.
+    """
     with Warehouse(spark, target).run("history_file_split") as run:
         files = run.unseen(read_feed(spark, source, "ro_history", landed), "file_id")
         chunks = materialize(split_files(files, max_bytes))
         run.publish(CHUNKS, chunks.select("dealer_code", "text"))
-    return over_earlier_rows(chunks, ["file_id"], ["chunk_no"], before=total("data_lines")).selectExpr(
+    return _chunk_ranges(chunks, "line")
+
+
+def history_json_split(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    landed: LandingRange = ALL_TIME,
+    folder: str | None = None,
+    feed: str = "ro_json",
+    max_bytes: int = 2048,
+) -> DataFrame:
+    """Cut JSON exports into arrays of at most `max_bytes`, with the dealer's code in every record.
+
+    A record that is larger than the limit gets a file of its own. Writes the chunks to
+    `history_json_chunks` by dealer, quarantines unreadable files, and returns each chunk's range
+    of records and size.
+    """
+    with Warehouse(spark, target).run("history_json_split") as run:
+        files = run.unseen(read_feed(spark, source, feed, landed, folder), "file_id")
+        documents = run.stage(json_documents(files, "array<variant>"))
+        run.quarantine(documents.drop("document"))
+        chunks = materialize(split_arrays(accepted(documents), max_bytes))
+        run.publish(JSON_CHUNKS, chunks.select("dealer_code", "text"))
+    return _chunk_ranges(chunks, "record")
+
+
+def _chunks(files: DataFrame, opening: Column, items: Column, closing: str, max_bytes: int) -> DataFrame:
+    """Pack `items`, lines that end in a separator of two bytes, between an opening and a closing text.
+
+    A chunk's last separator is cut off; the line ending that its file gets takes the same room.
+    """
+    pieces = pack_lines(F.array_join(items, ""), max_bytes - F.octet_length(opening) - len(closing))
+    packed = files.select("file_id", "dealer_code", opening.alias("opening"), pieces.alias("pieces"))
+    text = F.concat("opening", F.expr("left(piece, length(piece) - 2)"), F.lit(closing))
+    return packed.select("file_id", "dealer_code", "opening", F.posexplode("pieces").alias("pos", "piece")).select(
+        "file_id",
+        "dealer_code",
+        (F.col("pos") + 1).alias("chunk_no"),
+        F.regexp_count("piece", F.lit("\n")).alias("items"),
+        (F.octet_length(text).cast("bigint") + len(CRLF)).alias("size_bytes"),
+        text.alias("text"),
+    )
+
+
+def _chunk_ranges(chunks: DataFrame, item: str) -> DataFrame:
+    counted = over_earlier_rows(chunks.drop("text"), ["file_id"], ["chunk_no"], before=total("items"))
+    return counted.selectExpr(
         "file_id",
         "chunk_no",
-        "int(nvl(before, 0) + 1) AS first_line",
-        "int(nvl(before, 0) + data_lines) AS last_line",
+        f"int(nvl(before, 0) + 1) AS first_{item}",
+        f"int(nvl(before, 0) + items) AS last_{item}",
         "size_bytes",
     )

@@ -108,6 +108,7 @@ CONDITIONS = {"NEW": "N", "USED": "U"}
 
 
 def format_order_history(files: DataFrame) -> DataFrame:
+    """The repair orders of CSV exports, each gathered from its lines."""
     lines = screen(delimited_rows(files, COMMA, ORDER_HEADERS), no_order_number=empty("ro_no")).withColumns(
         {"op_code": cut(strip("op_code"), OP_CODE_LENGTH), "op_desc": cut(strip("op_desc"), OP_DESC_LENGTH)}
     )
@@ -120,6 +121,7 @@ def format_order_history(files: DataFrame) -> DataFrame:
 
 
 def format_sale_history(files: DataFrame) -> DataFrame:
+    """The sales of CSV exports."""
     values = VEHICLE_SALE_ZONE.typed(list(SALE_HEADERS))
     values["new_or_used"] = recode("new_or_used", CONDITIONS)
     # The export says which channels are blocked, not which are allowed.
@@ -128,6 +130,8 @@ def format_sale_history(files: DataFrame) -> DataFrame:
 
 
 def format_appointment_history(files: DataFrame) -> DataFrame:
+    """The appointments of CSV exports."""
+
     def moment(name: str) -> Column:
         return from_epoch_millis(non_zero(to_long(name)))
 
@@ -147,11 +151,15 @@ def repair_order_history_format(
     landed: LandingRange = ALL_TIME,
     folder: str | None = None,
 ) -> DataFrame:
-    """Bring historical CSV exports into the unified zone, reading each file by its own header."""
+    """Bring historical CSV exports into the unified zone, reading each file by its own header.
+
+    Reads the feed `ro_history`, which has a line per operation; an order's first line gives its other
+    values. Bad lines and lines without an order number are quarantined. Returns the new orders.
+    """
     files = read_feed(spark, source, "ro_history", landed, folder)
     orders = REPAIR_ORDER_ZONE.ingest("ro_history", files, format_order_history, target)
     return orders.withColumn("mileage", F.col("mileage").cast("int")).select(
-        *"file_id ro_no open_date total_amount vin customer_no mileage new_or_used op_codes".split()
+        "file_id", "ro_no", "open_date", "total_amount", "vin", "customer_no", "mileage", "new_or_used", "op_codes"
     )
 
 
@@ -162,7 +170,11 @@ def vehicle_sale_history_format(
     landed: LandingRange = ALL_TIME,
     folder: str | None = None,
 ) -> DataFrame:
-    """Bring a dealer's exported past sales into the unified zone."""
+    """Bring a dealer's exported past sales into the unified zone.
+
+    Reads the feed `sale_history`, a CSV line per sale with any of `SALE_HEADERS`, and returns the new
+    sales.
+    """
     files = read_feed(spark, source, "sale_history", landed, folder)
     return VEHICLE_SALE_ZONE.ingest("sale_history", files, format_sale_history, target)
 
@@ -174,6 +186,10 @@ def appointment_history_format(
     landed: LandingRange = ALL_TIME,
     folder: str | None = None,
 ) -> DataFrame:
-    """Bring a dealer's exported past appointments into the unified zone."""
+    """Bring a dealer's exported past appointments into the unified zone.
+
+    Reads the feed `appointment_history`, whose times are epoch milliseconds, and returns the new
+    appointments.
+    """
     files = read_feed(spark, source, "appointment_history", landed, folder)
     return APPOINTMENT_ZONE.ingest("appointment_history", files, format_appointment_history, target)

@@ -19,12 +19,14 @@ _JOBS = """array<struct<
     payType:string, concern:string, operations:array<struct<opcode:string, opcodeDescription:string>>>>"""
 _CUSTOMER = """struct<
     arcId:string, firstName:string, lastName:string, email:string,
+    address:struct<line1:string, line2:string, city:string, state:string, zip:string>,
     phones:array<struct<phoneType:string, number:string>>>"""
 _ORDER = f"""struct<
     repairOrderNumber:string, checkinTime:double, closedTime:double,
     primaryAdvisor:array<struct<firstName:string, lastName:string>>,
     invoice:struct<invoiceAmount:double, {", ".join(f"{payer}:{_PAYER}" for payer in _PAYERS)}>,
-    vehicle:struct<vin:string, mileageOut:struct<unit:string, value:bigint>>, jobs:{_JOBS}, customer:{_CUSTOMER}>"""
+    vehicle:struct<vin:string, make:string, model:string, year:variant, mileageOut:struct<unit:string, value:bigint>>,
+    jobs:{_JOBS}, customer:{_CUSTOMER}>"""
 _APPOINTMENT = f"""struct<
     appointmentNumber:string, appointmentDateTime:double, customerComments:string,
     vehicle:struct<
@@ -34,6 +36,7 @@ _APPOINTMENT = f"""struct<
 
 
 def format_json_orders(files: DataFrame) -> DataFrame:
+    """The repair orders of JSON arrays."""
     invoice, jobs, odometer = F.col("record.invoice"), F.col("record.jobs"), F.col("record.vehicle.mileageOut")
     opened_at = from_epoch_millis(non_zero("record.checkinTime"))
     advisors = F.transform(
@@ -53,6 +56,9 @@ def format_json_orders(files: DataFrame) -> DataFrame:
         "pay_types": F.array_join(lists.sorted_set(jobs["payType"]), ","),
         "concerns": F.array_join(lists.sorted_set(jobs["concern"]), ","),
         "vin": "record.vehicle.vin",
+        "make": "record.vehicle.make",
+        "model": "record.vehicle.model",
+        "model_year": to_int(F.col("record.vehicle.year").try_cast("string")),
         "mileage": F.when(spells(odometer["unit"], "MI"), odometer["value"]),
         **_customer_and_operations(),
     }
@@ -89,11 +95,27 @@ def repair_order_json_format(
     landed: LandingRange = ALL_TIME,
     folder: str | None = None,
 ) -> DataFrame:
-    """Bring nested JSON repair orders into the unified zone, with their costs and all jobs' operations."""
+    """Bring nested JSON repair orders into the unified zone, with their costs and all jobs' operations.
+
+    Reads the feed `ro_json`. The cost is that of labor and parts over all payers, and only mileages in
+    miles are kept. Returns the new orders.
+    """
     files = read_feed(spark, source, "ro_json", landed, folder)
     return REPAIR_ORDER_ZONE.ingest("ro_json", files, format_json_orders, target).select(
-        *"file_id position ro_no vin opened_at closed_at advisor_name total_amount order_cost".split(),
-        *"pay_types concerns op_codes mileage cell_phone".split(),
+        "file_id",
+        "position",
+        "ro_no",
+        "vin",
+        "opened_at",
+        "closed_at",
+        "advisor_name",
+        "total_amount",
+        "order_cost",
+        "pay_types",
+        "concerns",
+        "op_codes",
+        "mileage",
+        "cell_phone",
     )
 
 
@@ -104,13 +126,17 @@ def appointment_json_format(
     landed: LandingRange = ALL_TIME,
     folder: str | None = None,
 ) -> DataFrame:
-    """Bring nested JSON appointments into the unified zone."""
+    """Bring nested JSON appointments into the unified zone.
+
+    Reads the feed `appointment_json`, whose slots are epoch milliseconds, and returns the new
+    appointments.
+    """
     files = read_feed(spark, source, "appointment_json", landed, folder)
     return APPOINTMENT_ZONE.ingest("appointment_json", files, format_json_appointments, target)
 
 
 def _customer_and_operations() -> dict[str, Column]:
-    customer = F.col("record.customer")
+    customer, address = F.col("record.customer"), F.col("record.customer.address")
 
     def phone(kind: str) -> Column:
         return lists.last(customer["phones"], lambda entry: spells(entry["phoneType"], kind))["number"]
@@ -122,6 +148,10 @@ def _customer_and_operations() -> dict[str, Column]:
         "email": customer["email"],
         "cell_phone": phone("MOBILE"),
         "home_phone": phone("HOME"),
+        "address": or_null(F.concat_ws(" ", or_null(address["line1"]), or_null(address["line2"]))),
+        "city": address["city"],
+        "state": address["state"],
+        "postal_code": address["zip"],
         "op_codes": F.transform(
             lists.flat_map("record.jobs", lambda job: job["operations"]),
             lambda op: record(op_code=op["opcode"], op_desc=cut(op["opcodeDescription"], OP_DESC_LENGTH)),

@@ -66,5 +66,5 @@ def dealer_onboarding(
         run.insert_missing(PARTNERS, all_links.select("partner").distinct())
         run.insert_missing(DEALERS, old_dealers.union(new_dealers.select("dealer_id", "dealer_code")))
     return created.select(
-        *"partner dealer_code link_id first_file_id files existing_dealer_id new_dealer new_partner".split()
+        "partner", "dealer_code", "link_id", "first_file_id", "files", "existing_dealer_id", "new_dealer", "new_partner"
     )

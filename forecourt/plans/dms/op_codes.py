@@ -60,12 +60,16 @@ def stored_order_codes(warehouse: Warehouse) -> DataFrame:
 def repair_order_op_code_load(
     spark: SparkSession, source: str, target: str | None = None, landed: LandingRange = ALL_TIME
 ) -> DataFrame:
-    """Keep the operation-code catalog and its links to orders current, and show how much each entry is used."""
+    """Keep the operation-code catalog and its links to orders current, and show how much each entry is used.
+
+    An entry is a link's code with its description. Later files add entries and uses, but never remove
+    any. Keeps `op_codes` and `repair_order_op_codes`, and returns a row per order and entry.
+    """
     warehouse = Warehouse(spark, target)
     with warehouse.run("repair_order_op_code_load") as run:
         lines = run.unseen(read_table(spark, source, "ro_lines", landed), "file_id")
         apply_order_op_codes(run, lines, read_links(spark, source))
     usage = warehouse.read(ORDER_OP_CODES).groupBy("op_code_id").agg(F.count("*").alias("orders_with_code"))
     return lookup(stored_order_codes(warehouse), usage, ["op_code_id"], "inner").select(
-        *"link_id ro_no op_code op_desc op_code_id first_file_id orders_with_code".split()
+        "link_id", "ro_no", "op_code", "op_desc", "op_code_id", "first_file_id", "orders_with_code"
     )

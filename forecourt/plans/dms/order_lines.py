@@ -33,6 +33,7 @@ def lines_to_orders(lines: DataFrame, raw: Column) -> DataFrame:
 
 
 def format_order_lines(lines: DataFrame, current_year: int) -> DataFrame:
+    """The repair orders of operation lines, one per file, dealer and number."""
     orders = lines_to_orders(screen(lines, no_order_number=empty("ro_no")), F.to_json(F.struct(*lines.columns)))
     year, mileage = to_int("model_year"), to_int("mileage")
     used = (mileage > NEW_VEHICLE_MILES) & (year < current_year)
@@ -50,8 +51,21 @@ def format_order_lines(lines: DataFrame, current_year: int) -> DataFrame:
         "new_or_used": F.when((year != 0) & (mileage != 0), F.when(used, "U").otherwise("N")),
     }
     return orders.select(
-        *"file_id position landed_at dealer_code reason raw".split(),
-        *"ro_no customer_no first_name last_name email vin make model op_codes".split(),
+        "file_id",
+        "position",
+        "landed_at",
+        "dealer_code",
+        "reason",
+        "raw",
+        "ro_no",
+        "customer_no",
+        "first_name",
+        "last_name",
+        "email",
+        "vin",
+        "make",
+        "model",
+        "op_codes",
         *named(values),
     )
 
@@ -64,10 +78,28 @@ def repair_order_lines_format(
     folder: str | None = None,
     current_year: int = 2025,
 ) -> DataFrame:
-    """Gather each file's operation lines into repair orders, split by dealer, for the unified zone."""
+    """Gather each file's operation lines into repair orders, split by dealer, for the unified zone.
+
+    Reads `ro_lines`. An order's first line gives its customer and vehicle. The feed doesn't say whether
+    a vehicle is new, so it counts as used if it is older than `current_year` and has run more than
+    `NEW_VEHICLE_MILES`. Returns the new orders.
+    """
     lines = read_table(spark, source, "ro_lines", landed, folder)
     orders = REPAIR_ORDER_ZONE.ingest("ro_lines", lines, lambda new: format_order_lines(new, current_year), target)
     return orders.withColumn("mileage", F.col("mileage").cast("int")).select(
-        *"file_id dealer_code ro_no open_date close_date total_amount customer_no vin postal_code".split(),
-        *"cell_phone home_phone model_year mileage new_or_used op_codes".split(),
+        "file_id",
+        "dealer_code",
+        "ro_no",
+        "open_date",
+        "close_date",
+        "total_amount",
+        "customer_no",
+        "vin",
+        "postal_code",
+        "cell_phone",
+        "home_phone",
+        "model_year",
+        "mileage",
+        "new_or_used",
+        "op_codes",
     )

@@ -20,6 +20,7 @@ DAYS_PER_MONTH = 30.44
 
 
 def payment_schedule(deals: DataFrame) -> DataFrame:
+    """The payment dates and term of each distinct deal record."""
     start = F.coalesce(*[to_date(name) for name in ("contract_date", "delivery_date", "promised_date")])
     terms = deals.select(
         *RECORD_KEY,
@@ -39,7 +40,11 @@ def payment_schedule(deals: DataFrame) -> DataFrame:
 
 
 def deal_payment_schedule(spark: SparkSession, source: str, landed: LandingRange = ALL_TIME) -> DataFrame:
-    """Give each deal its first payment date, its expected payoff date and its term in months."""
+    """Give each deal its first payment date, its expected payoff date and its term in months.
+
+    Payments count from the contract date, or else from the actual or promised delivery. An unknown
+    frequency gives no payoff date.
+    """
     return payment_schedule(read_table(spark, source, "deal_records", landed))
 
 

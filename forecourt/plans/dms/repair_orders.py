@@ -64,20 +64,23 @@ def screened_versions(lines: DataFrame, links: DataFrame) -> DataFrame:
     linked = flag_known(lines, active_links(links, "dms"), ["dealer_code"], "_linked")
     screened = screen(linked, no_order_number=empty("ro_no"), unknown_dealer=~F.col("_linked"))
     is_rejected = F.col("reason").isNotNull()
-    apart = screened.withColumn("_apart", F.when(is_rejected, F.col("line_no")))
-    kept = first_per_key(apart, [*_ORDER_IN_FILE, "_apart"], ["line_no"]).withColumns(
+    apart = screened.withColumn("rejected_line_no", F.when(is_rejected, F.col("line_no")))
+    kept = first_per_key(apart, [*_ORDER_IN_FILE, "rejected_line_no"], ["line_no"]).withColumns(
         {
             "line": F.when(is_rejected, F.struct(*lines.columns)),
             # Without its dealer, a rejected line isn't copied to each of the dealer's links.
             "dealer_code": F.when(~is_rejected, F.col("dealer_code")),
         }
     )
-    return for_each_dms_link(_typed(kept.drop("_linked", "_apart")), links, "left")
+    return for_each_dms_link(_typed(kept.drop("_linked")), links, "left")
 
 
 def apply_order_lines(run: Run, lines: DataFrame, links: DataFrame) -> None:
-    """Merge lines that weren't loaded before into the order, consumer and vehicle tables."""
-    screened = run.stage(screened_versions(lines, links))
+    """Merge the versions that weren't loaded before into the order, consumer and vehicle tables.
+
+    What was loaded is remembered by version, not by file, so a file's later lines may come in a later run.
+    """
+    screened = run.unseen(run.stage(screened_versions(lines, links)), "file_id", *ORDER_KEY, "rejected_line_no")
     run.quarantine(screened.select("line.*", "reason"))
     versions = accepted(screened)
     run.expect_rows(_merge(run, versions), versions.select(*ORDER_KEY).distinct(), "repair orders")
@@ -88,7 +91,7 @@ def apply_order_lines(run: Run, lines: DataFrame, links: DataFrame) -> None:
 def current_orders(spark: SparkSession, source: str, target: str | None) -> DataFrame:
     """The orders stored in `target`, or without one those that loading all of `source` would give."""
     if target:
-        return Warehouse(spark, target).read(REPAIR_ORDERS)
+        return Warehouse.existing(spark, target).read(REPAIR_ORDERS)
     versions = order_versions(read_table(spark, source, "ro_lines"), read_links(spark, source))
     return fold(versions, ORDER_KEY, FILE_ORDER, ORDER_POLICY)
 
@@ -100,10 +103,15 @@ def repair_order_load(
     landed: LandingRange = ALL_TIME,
     folder: str | None = None,
 ) -> DataFrame:
-    """Upsert newly landed repair orders for every link of their dealer, and return the table."""
+    """Upsert newly landed repair orders for every link of their dealer, and return the table.
+
+    Dates, advisor, total and comments keep their latest known value, whereas customer and VIN follow
+    the latest version. Reads `ro_lines`; keeps `repair_orders`, `repair_order_consumers` and
+    `repair_order_vehicles`, and fails if any of them gets other than the expected number of rows.
+    """
     warehouse = Warehouse(spark, target)
     with warehouse.run("repair_order_load") as run:
-        lines = run.unseen(read_table(spark, source, "ro_lines", landed, folder), "file_id")
+        lines = read_table(spark, source, "ro_lines", landed, folder)
         apply_order_lines(run, lines, read_links(spark, source))
     return warehouse.read(REPAIR_ORDERS)
 
@@ -136,14 +144,21 @@ def repair_order_replay(
         .join(state(after, "after"), list(ORDER_KEY))
         .selectExpr(
             *ORDER_KEY,
-            *"total_before total_after close_before close_after".split(),
+            "total_before",
+            "total_after",
+            "close_before",
+            "close_after",
             "NOT (total_before <=> total_after AND close_before <=> close_after) AS changed",
         )
     )
 
 
 def repair_order_lineage(spark: SparkSession, source: str) -> DataFrame:
-    """Trace each order to its latest source line, and its stored total to the file that supplied it."""
+    """Trace each order to its latest source line, and its stored total to the file that supplied it.
+
+    This answers why the table shows a total that the dealer's last file doesn't: `differs` marks the
+    orders whose latest version had none.
+    """
     versions = order_versions(read_table(spark, source, "ro_lines"), read_links(spark, source)).withColumns(
         {"stored_total": F.col("total_amount"), "total_file_id": F.expr("if(total_amount IS NULL, NULL, file_id)")}
     )

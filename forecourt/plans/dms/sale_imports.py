@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions import lists
 from forecourt.functions.base import is_true, let, record
-from forecourt.functions.json_text import from_variant
+from forecourt.functions.json_text import from_variant, is_object
 from forecourt.functions.numbers import to_int, to_number, without_commas
 from forecourt.functions.text import or_null
 from forecourt.functions.times import to_date
@@ -76,9 +76,10 @@ def sales_files(files: DataFrame) -> DataFrame:
 
 
 def format_imported_sales(files: DataFrame) -> DataFrame:
+    """The sales of the store's files, each read by the layout of its source system."""
     source, data = F.col("source"), F.col("document.data")
     documents = screen(sales_files(files), unknown_source=~is_true(source.isin(*LAYOUTS)))
-    lone_record = F.when(data.try_cast("map<string,variant>").isNotNull(), F.array(data))
+    lone_record = F.when(is_object(data), F.array(data))
     sales = records(documents, F.coalesce(data.try_cast("array<variant>"), lone_record), source=source)
     typed = F.coalesce(*[F.when(source == name, _typed_sale(layout)) for name, layout in LAYOUTS.items()])
     return with_computed(sales, sale=typed).select(*RECORD, "source", "sale.*")
@@ -87,7 +88,12 @@ def format_imported_sales(files: DataFrame) -> DataFrame:
 def sale_import_copy(
     spark: SparkSession, source: str, target: str | None = None, through_file_id: int | None = None
 ) -> DataFrame:
-    """Copy the sales of files above the saved file id, up to `through_file_id`, and return all copied so far."""
+    """Copy the sales of files above the saved file id, up to `through_file_id`, and return all copied so far.
+
+    Reads the feed `sale_import`. Unreadable files and unknown source systems are quarantined and hold
+    up nothing. `imported_sales` and the saved id change in one commit, so a stop loses and doubles
+    nothing.
+    """
     warehouse = Warehouse(spark, target)
     with warehouse.run("sale_import_copy") as run:
         files = read_feed(spark, source, "sale_import")

@@ -7,7 +7,6 @@ from forecourt.functions import lists
 from forecourt.functions.base import named, record
 from forecourt.functions.times import to_date
 from forecourt.operators.dedupe import first_per_key
-from forecourt.operators.ids import highest_id
 from forecourt.operators.joins import lacking
 from forecourt.operators.merge import Policy, fold
 from forecourt.operators.ordered import number_rows
@@ -79,6 +78,7 @@ def sale_versions(deals: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def apply_deals(run: Run, deals: DataFrame, links: DataFrame) -> None:
+    """Merge deals that weren't loaded before into the sales table and the tables of their parts."""
     unlinked = lacking(deals, active_links(links, "dms"), ["dealer_code"]).dropDuplicates(RECORD_KEY)
     run.quarantine(unlinked.withColumn("reason", F.lit("unknown_dealer")))
     versions = run.stage(sale_versions(deals, links))
@@ -105,12 +105,21 @@ def deal_consumers(deals: DataFrame, links: DataFrame) -> DataFrame:
 def current_sales(spark: SparkSession, source: str, target: str | None) -> DataFrame:
     """The sales stored in `target`, or without one those that loading all of `source` would give."""
     if target:
-        sales = Warehouse(spark, target).read(VEHICLE_SALES)
+        sales = Warehouse.existing(spark, target).read(VEHICLE_SALES)
     else:
         versions = sale_versions(read_table(spark, source, "deal_records"), read_links(spark, source))
         sales = fold(versions, SALE_KEY, _RECORD_ORDER, _POLICY)
     return sales.selectExpr(
-        *"link_id file_id record_no vin sale_date deal_id payment_type amount_financed apr trade_in_value".split(),
+        "link_id",
+        "file_id",
+        "record_no",
+        "vin",
+        "sale_date",
+        "deal_id",
+        "payment_type",
+        "amount_financed",
+        "apr",
+        "trade_in_value",
         "contract.name AS contract_name",
         "versions",
     )
@@ -119,7 +128,11 @@ def current_sales(spark: SparkSession, source: str, target: str | None) -> DataF
 def vehicle_sale_load(
     spark: SparkSession, source: str, target: str | None = None, landed: LandingRange = ALL_TIME
 ) -> DataFrame:
-    """Upsert newly landed deals by link, VIN and sale date, so that later versions fill earlier gaps."""
+    """Upsert newly landed deals by link, VIN and sale date, so that later versions fill earlier gaps.
+
+    Reads `deal_records` and quarantines those without an active link. Keeps `vehicle_sales` and the
+    tables of their co-buyers, trade-ins and service contracts, and returns the sales.
+    """
     warehouse = Warehouse(spark, target)
     with warehouse.run("vehicle_sale_load") as run:
         deals = run.unseen(read_table(spark, source, "deal_records", landed), "file_id")
@@ -130,13 +143,17 @@ def vehicle_sale_load(
 def deal_consumer_load(
     spark: SparkSession, source: str, target: str | None = None, landed: LandingRange = ALL_TIME
 ) -> DataFrame:
-    """Append the buyers of newly landed deals to the consumer table, with ids that go on without gaps."""
+    """Append the buyers of newly landed deals to the consumer table, with ids that go on without gaps.
+
+    The dealer system's customer numbers can't be relied on, so consumers are never merged. Businesses
+    are left out. Keeps and returns `deal_consumers`, and fails unless every row has an id of its own.
+    """
     warehouse = Warehouse(spark, target)
     with warehouse.run("deal_consumer_load") as run:
         deals = run.unseen(read_table(spark, source, "deal_records", landed), "file_id")
         consumers = run.stage(deal_consumers(deals, read_links(spark, source)))
         numbered = number_rows(consumers, [], ["landed_at", "file_id", "link_id", "party", "record_no"])
-        last_id = highest_id(run.stored(DEAL_CONSUMERS), "consumer_id")
+        last_id = run.highest_id(DEAL_CONSUMERS, "consumer_id")
         written = run.append(DEAL_CONSUMERS, numbered.withColumn("consumer_id", F.col("row_no") + last_id))
         run.expect_rows(written, consumers, "consumers")
         run.expect_rows(written, written.result().select("consumer_id").distinct(), "consumer ids")

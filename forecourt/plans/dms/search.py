@@ -44,20 +44,35 @@ def repair_order_search(
     filters: Filters = ORDER_FILTERS,
     page_size: int = MAX_PAGE_SIZE,
 ) -> DataFrame:
-    """Serve the matching repair orders in pages, each with its dealer, consumer, vehicle and operation codes."""
+    """Serve the matching repair orders in pages, each with its dealer, consumer, vehicle and operation codes.
+
+    `filters` can name columns of the order, consumer, link, dealer or vehicle, the last of these
+    winning, with `_start` and `_end` for ranges; other names are ignored. Reads the tables of
+    `repair_order_load` and `repair_order_op_code_load`.
+    """
     links = read_links(spark, source)
-    orders, operations = _stored_orders(Warehouse(spark, target)) if target else _derived_orders(spark, source, links)
+    orders, operations = (
+        _stored_orders(Warehouse.existing(spark, target)) if target else _derived_orders(spark, source, links)
+    )
     matches = apply_filters(with_dealer(orders, links), filters, ["consumer", "link", "dealer", "vehicle"])
     documents = matches.select(
         *ORDER_KEY,
-        *"open_date total_amount dealer".split(),
+        "open_date",
+        "total_amount",
+        "dealer",
         F.struct("consumer.customer_no", "consumer.last_name").alias("consumer"),
         F.struct("vehicle.vin", "vehicle.make").alias("vehicle"),
     )
     pages = paginate(materialize(documents), [], ORDER_KEY, page_size)
     return lookup(pages, op_codes.codes_per(operations, ORDER_KEY, "op_code", "op_codes"), ORDER_KEY).select(
         *ORDER_KEY,
-        *"page has_next_page open_date total_amount dealer consumer vehicle".split(),
+        "page",
+        "has_next_page",
+        "open_date",
+        "total_amount",
+        "dealer",
+        "consumer",
+        "vehicle",
         lists.or_empty("op_codes").alias("op_codes"),
     )
 
@@ -70,12 +85,24 @@ def vehicle_sale_search(
     page: int = 1,
     page_size: int = MAX_PAGE_SIZE,
 ) -> DataFrame:
-    """Serve one page of the matching vehicle sales with their dealer and partner."""
+    """Serve one page of the matching vehicle sales with their dealer and partner.
+
+    Filters work as in `repair_order_search`, and a page has at most 1000 sales. Reads the table of
+    `vehicle_sale_load`.
+    """
     sales = with_dealer(current_sales(spark, source, target), read_links(spark, source))
     matches = apply_filters(sales, filters, ["link", "dealer"])
     return one_page(matches, ["file_id", "record_no", "link_id"], page, page_size).select(
-        *"position link_id file_id record_no vin sale_date amount_financed".split(),
-        *"dealer.dealer_name link.partner has_next_page".split(),
+        "position",
+        "link_id",
+        "file_id",
+        "record_no",
+        "vin",
+        "sale_date",
+        "amount_financed",
+        "dealer.dealer_name",
+        "link.partner",
+        "has_next_page",
     )
 
 
@@ -86,10 +113,14 @@ def appointment_search(
     filters: Filters = APPOINTMENT_FILTERS,
     page_size: int = MAX_PAGE_SIZE,
 ) -> DataFrame:
-    """Serve the matching appointments in pages, with every operation and contract ever listed on them."""
+    """Serve the matching appointments in pages, with every operation and contract ever listed on them.
+
+    Filters work as in `repair_order_search`. Reads the tables of `appointment_load` and
+    `service_contract_load`.
+    """
     links = read_links(spark, source)
     if target:
-        warehouse = Warehouse(spark, target)
+        warehouse = Warehouse.existing(spark, target)
         catalog = warehouse.read(op_codes.OP_CODES).select("op_code_id", "op_code")
         operations = lookup(warehouse.read(appointments.APPOINTMENT_OP_CODES), catalog, ["op_code_id"], "inner")
         contracts = warehouse.read(appointments.SERVICE_CONTRACTS)
@@ -105,7 +136,7 @@ def appointment_search(
     for items, code, name in ((operations, "op_code", "op_codes"), (contracts, "contract_no", "contract_nos")):
         pages = lookup(pages, op_codes.codes_per(items, APPOINTMENT_KEY, code, name), APPOINTMENT_KEY)
         pages = pages.withColumn(name, lists.or_empty(name))
-    return pages.select(*APPOINTMENT_KEY, *"page slot_date dealer_name vin op_codes contract_nos".split())
+    return pages.select(*APPOINTMENT_KEY, "page", "slot_date", "dealer_name", "vin", "op_codes", "contract_nos")
 
 
 def conversions(booked: DataFrame, orders: DataFrame) -> DataFrame:
@@ -128,7 +159,11 @@ def conversions(booked: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def appointment_conversion(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Show per link how many appointments became repair orders, and what those orders were worth."""
+    """Show per link how many appointments became repair orders, and what those orders were worth.
+
+    Order numbers are compared without zero padding. An appointment that names an order which was never
+    loaded is `dangling`, and an order counts once however many appointments name it.
+    """
     return conversions(current_appointments(spark, source, target), current_orders(spark, source, target))
 
 

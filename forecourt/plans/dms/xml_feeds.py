@@ -11,6 +11,7 @@ from forecourt.functions.times import iso_instant, to_date
 from forecourt.operators.rules import screen
 from forecourt.plans.dms.appointments import change_times
 from forecourt.plans.dms.catalog import APPOINTMENT_ZONE, REPAIR_ORDER_ZONE, VEHICLE_SALE_ZONE
+from forecourt.plans.zones import Zone
 from forecourt.sources.documents import RECORD, records, xml_documents
 from forecourt.sources.landing import ALL_TIME, LandingRange
 from forecourt.sources.tables import read_feed
@@ -20,32 +21,85 @@ _ENVELOPE = """
     ApplicationArea struct<
         CreationDateTime:string, Sender:struct<DealerNumber:string, StoreNumber:string, AreaNumber:string>>"""
 _CONTACT = """struct<
-    _NameRecId:string, _FirstName:string, _LastName:string,
+    _NameRecId:string, _FirstName:string, _LastName:string, Address:array<struct<_Zip:string>>,
     Phone:array<struct<_Type:string, _Num:string>>, Email:array<struct<_MailTo:string>>>"""
 _OPERATIONS = "array<struct<_OpCode:string, _OpCodeDesc:string>>"
+_VEHICLE = """struct<
+    _Vin:string, _VehicleMake:string, _MakeName:string, _Carline:string, _VehicleYr:string,
+    VehicleDetail:struct<_OdomReading:string, _NewUsed:string>>"""
+_SERVICED_VEHICLE = f"""struct<
+    Vehicle:{_VEHICLE},
+    VehicleServInfo:struct<
+        _StockID:string, _LastRONo:string, _LastRODate:string, _FactoryWarrExpDate:string,
+        VehExtWarranty:array<struct<_ContractNo:string, _ContractName:string>>>>"""
 _REPAIR_ORDER = f"""struct<
     RoRecord:struct<
-        Rogen:struct<_RoNo:string, _RoCreateDate:string, _AdvName:string, _Vin:string,
-            _CustRoTotalAmt:string, _WarrRoTotalAmt:string, _IntrRoTotalAmt:string>,
+        Rogen:struct<
+            _RoNo:string, _RoCreateDate:string, _AdvName:string, _Vin:string, _MileageIn:string,
+            _CustRoTotalAmt:string, _WarrRoTotalAmt:string, _IntrRoTotalAmt:string,
+            RoCommentInfo:array<struct<_RoComment:string>>, TechRecommends:array<struct<_TechRecommend:string>>>,
         Rolabor:struct<OpCodeLaborInfo:{_OPERATIONS}, RoAmts:array<struct<_PayType:string>>>>,
+    ServVehicle:{_SERVICED_VEHICLE},
     CustRecord:struct<ContactInfo:{_CONTACT}>>"""
 _DEAL = f"""struct<
     Buyer:struct<CustRecord:struct<ContactInfo:{_CONTACT}, CustPersonal:array<struct<_OptOut:string>>>>,
     FIDealFin:struct<
-        _CloseDealDate:string,
+        _CloseDealDate:string, _DeliveryDate:string, _Category:string,
         WarrantyInfo:array<struct<ServiceCont:array<struct<_ServContYN:string>>>>,
         TradeIn:array<struct<_ActualCashValue:string, _Payoff:string>>,
-        TransactionVehicle:struct<_VehCost:string, Vehicle:struct<_Vin:string, _VehicleMake:string>>>>"""
+        FinanceInfo:struct<
+            _EnteredRate:string, _Term:string, _AmtFinanced:string, LeaseSpec:struct<_EstDrvYear:string>>,
+        TransactionVehicle:struct<
+            _VehCost:string, _MSRP:string, _Discount:string, _DaysInStock:string, _StockID:string, Vehicle:{_VEHICLE}>,
+        Recap:struct<Reserves:struct<_VehicleGross:string>>>>"""
 _APPOINTMENT = f"""struct<
     _ApptNo:string, _TransType:string,
     AppointmentTime:struct<DateTimeStamp:struct<_Date:string, _Time:string>>,
+    OutsideApptSrc:struct<_Appointment:string>,
     RODetail:struct<_RONo:string, Operation:{_OPERATIONS}>,
-    ServVehicle:struct<
-        Vehicle:struct<_Vin:string>,
-        VehicleServInfo:struct<VehExtWarranty:array<struct<_ContractNo:string, _ContractName:string>>>>>"""
+    ServVehicle:{_SERVICED_VEHICLE},
+    CustRecord:struct<ContactInfo:{_CONTACT}>>"""
+
+# Where a record has the values that only need their type, by our column names. Attributes start with '_'.
+ORDER_PATHS = {
+    "close_date": "ServVehicle.VehicleServInfo._LastRODate",
+    "mileage": "RoRecord.Rogen._MileageIn",
+    "stock_no": "ServVehicle.VehicleServInfo._StockID",
+    "make": "ServVehicle.Vehicle._VehicleMake",
+    "model": "ServVehicle.Vehicle._Carline",
+    "model_year": "ServVehicle.Vehicle._VehicleYr",
+}
+SALE_PATHS = {
+    "deal_type": "FIDealFin._Category",
+    "delivery_date": "FIDealFin._DeliveryDate",
+    "listed_price": "FIDealFin.Recap.Reserves._VehicleGross",
+    "amount_financed": "FIDealFin.FinanceInfo._AmtFinanced",
+    "apr": "FIDealFin.FinanceInfo._EnteredRate",
+    "finance_term": "FIDealFin.FinanceInfo._Term",
+    "miles_per_year": "FIDealFin.FinanceInfo.LeaseSpec._EstDrvYear",
+    "msrp": "FIDealFin.TransactionVehicle._MSRP",
+    "adjustment": "FIDealFin.TransactionVehicle._Discount",
+    "days_in_stock": "FIDealFin.TransactionVehicle._DaysInStock",
+    "stock_no": "FIDealFin.TransactionVehicle._StockID",
+    "model": "FIDealFin.TransactionVehicle.Vehicle._Carline",
+    "model_year": "FIDealFin.TransactionVehicle.Vehicle._VehicleYr",
+    "mileage": "FIDealFin.TransactionVehicle.Vehicle.VehicleDetail._OdomReading",
+    "new_or_used": "FIDealFin.TransactionVehicle.Vehicle.VehicleDetail._NewUsed",
+}
+APPOINTMENT_PATHS = {
+    "last_ro_no": "ServVehicle.VehicleServInfo._LastRONo",
+    "last_ro_date": "ServVehicle.VehicleServInfo._LastRODate",
+    "warranty_end": "ServVehicle.VehicleServInfo._FactoryWarrExpDate",
+    "stock_no": "ServVehicle.VehicleServInfo._StockID",
+    "make": "ServVehicle.Vehicle._MakeName",
+    "model": "ServVehicle.Vehicle._Carline",
+    "model_year": "ServVehicle.Vehicle._VehicleYr",
+    "mileage": "ServVehicle.Vehicle.VehicleDetail._OdomReading",
+}
 
 
 def format_xml_orders(files: DataFrame) -> DataFrame:
+    """The repair orders of XML files."""
     order, labor = F.col("record.RoRecord.Rogen"), F.col("record.RoRecord.Rolabor")
     shares = {
         "consumer_amount": to_number(order["_CustRoTotalAmt"]),
@@ -60,13 +114,17 @@ def format_xml_orders(files: DataFrame) -> DataFrame:
         "total_amount": sum_known(F.array(*shares.values())),
         "pay_types": or_null(F.array_join(lists.sorted_set(labor["RoAmts"]["_PayType"]), ",")),
         "op_codes": _operations(labor["OpCodeLaborInfo"]),
+        "concerns": or_null(F.array_join(lists.filled_texts(order["RoCommentInfo"]["_RoComment"]), ",")),
+        "recommendations": lists.filled_texts(order["TechRecommends"]["_TechRecommend"]),
         **shares,
+        **_typed(REPAIR_ORDER_ZONE, ORDER_PATHS),
         **_consumer(F.col("record.CustRecord.ContactInfo")),
     }
     return _enveloped(files, "RepairOrder", _REPAIR_ORDER).select(*RECORD, "dms_id", *named(values))
 
 
 def format_xml_sales(files: DataFrame) -> DataFrame:
+    """The closed deals of XML files."""
     buyer, deal = F.col("record.Buyer.CustRecord"), F.col("record.FIDealFin")
     vehicle, trade_ins = deal["TransactionVehicle"], deal["TradeIn"]
     contracts = lists.flat_map(deal["WarrantyInfo"], lambda warranty: warranty["ServiceCont"])
@@ -80,12 +138,14 @@ def format_xml_sales(files: DataFrame) -> DataFrame:
         "trade_payoff": sum_known(F.transform(trade_ins["_Payoff"], to_number)),
         "has_service_contract": is_true(F.array_contains(contracts["_ServContYN"], "Y")),
         "optin": F.when(F.size(opt_outs) > 0, ~is_true(F.array_contains(opt_outs, "Y"))),
+        **_typed(VEHICLE_SALE_ZONE, SALE_PATHS),
         **_consumer(buyer["ContactInfo"]),
     }
     return _enveloped(files, "FIDeal", _DEAL).select(*RECORD, "dms_id", *named(values))
 
 
 def format_xml_appointments(files: DataFrame) -> DataFrame:
+    """The appointments of XML files."""
     slot, vehicle = F.col("record.AppointmentTime.DateTimeStamp"), F.col("record.ServVehicle")
     warranties = F.filter(
         lists.or_empty(vehicle["VehicleServInfo"]["VehExtWarranty"]),
@@ -102,7 +162,10 @@ def format_xml_appointments(files: DataFrame) -> DataFrame:
             warranties,
             lambda w: record(contract_no=or_null(w["_ContractNo"]), contract_name=or_null(w["_ContractName"])),
         ),
+        "booked_through": F.when(filled("record.OutsideApptSrc._Appointment"), "External"),
         **change_times(F.col("record._TransType"), F.col("sent_at")),
+        **_typed(APPOINTMENT_ZONE, APPOINTMENT_PATHS),
+        **_consumer(F.col("record.CustRecord.ContactInfo")),
     }
     return _enveloped(files, "ServAppointment", _APPOINTMENT).select(*RECORD, "dms_id", *named(values))
 
@@ -114,12 +177,25 @@ def repair_order_xml_format(
     landed: LandingRange = ALL_TIME,
     folder: str | None = None,
 ) -> DataFrame:
-    """Bring XML repair orders into the unified zone; the total is the sum of the payers' shares."""
+    """Bring XML repair orders into the unified zone; the total is the sum of the payers' shares.
+
+    Reads the feed `ro_xml`, with or without namespace prefixes. Files that are unreadable or name no
+    sender are quarantined. Returns the new orders.
+    """
     files = read_feed(spark, source, "ro_xml", landed, folder)
     return REPAIR_ORDER_ZONE.ingest("ro_xml", files, format_xml_orders, target).selectExpr(
-        *"file_id position dms_id ro_no vin open_date total_amount pay_types".split(),
+        "file_id",
+        "position",
+        "dms_id",
+        "ro_no",
+        "vin",
+        "open_date",
+        "total_amount",
+        "pay_types",
         "op_codes.op_code AS op_codes",
-        *"cell_phone home_phone email_optin".split(),
+        "cell_phone",
+        "home_phone",
+        "email_optin",
     )
 
 
@@ -130,11 +206,24 @@ def vehicle_sale_xml_format(
     landed: LandingRange = ALL_TIME,
     folder: str | None = None,
 ) -> DataFrame:
-    """Bring XML closed deals into the unified zone, with trade-in totals and the buyer's consent."""
+    """Bring XML closed deals into the unified zone, with trade-in totals and the buyer's consent.
+
+    Reads the feed `sale_xml`. One opt-out among a buyer's records withdraws consent, and without any
+    record it is unknown. Returns the new sales.
+    """
     files = read_feed(spark, source, "sale_xml", landed, folder)
     return VEHICLE_SALE_ZONE.ingest("sale_xml", files, format_xml_sales, target).select(
-        *"file_id position dms_id sale_date vin vehicle_cost customer_no".split(),
-        *"trade_in_value trade_payoff has_service_contract optin".split(),
+        "file_id",
+        "position",
+        "dms_id",
+        "sale_date",
+        "vin",
+        "vehicle_cost",
+        "customer_no",
+        "trade_in_value",
+        "trade_payoff",
+        "has_service_contract",
+        "optin",
     )
 
 
@@ -145,11 +234,23 @@ def appointment_xml_format(
     landed: LandingRange = ALL_TIME,
     folder: str | None = None,
 ) -> DataFrame:
-    """Bring XML service appointments into the unified zone, dated by the time their file was made."""
+    """Bring XML service appointments into the unified zone, dated by the time their file was made.
+
+    Reads the feed `appointment_xml`. Updates and deletions count as reschedules and carry no creation
+    time. Returns the new appointments with their operations and contracts.
+    """
     files = read_feed(spark, source, "appointment_xml", landed, folder)
     return APPOINTMENT_ZONE.ingest("appointment_xml", files, format_xml_appointments, target).selectExpr(
-        *"file_id position appointment_no converted_ro_no vin slot_date slot_time".split(),
-        *"rescheduled updated_at created_at".split(),
+        "file_id",
+        "position",
+        "appointment_no",
+        "converted_ro_no",
+        "vin",
+        "slot_date",
+        "slot_time",
+        "rescheduled",
+        "updated_at",
+        "created_at",
         "op_codes.op_code AS op_codes",
         "contracts",
     )
@@ -168,6 +269,10 @@ def _enveloped(files: DataFrame, tag: str, schema: str) -> DataFrame:
     )
 
 
+def _typed(zone: Zone, paths: dict[str, str]) -> dict[str, Column]:
+    return zone.typed({name: f"record.{path}" for name, path in paths.items()}, _DATE)
+
+
 def _consumer(contact: Column) -> dict[str, Column]:
     def phone(kind: str) -> Column:
         return or_null(lists.last(contact["Phone"], lambda entry: entry["_Type"] == kind)["_Num"])
@@ -179,6 +284,7 @@ def _consumer(contact: Column) -> dict[str, Column]:
         "last_name": or_null(contact["_LastName"]),
         "cell_phone": phone("C"),
         "home_phone": phone("H"),
+        "postal_code": or_null(lists.first(contact["Address"])["_Zip"]),
         # A customer who refuses email gets a remark in place of the address.
         "email": F.when(address.contains("@"), address),
         "email_optin": F.when(F.size(contact["Email"]) > 0, is_true(address.contains("@"))),
@@ -187,5 +293,7 @@ def _consumer(contact: Column) -> dict[str, Column]:
 
 def _operations(operations: Column) -> Column:
     return F.transform(
-        lists.or_empty(operations), lambda op: record(op_code=or_null(op["_OpCode"]), op_desc=or_null(op["_OpCodeDesc"]))
+        lists.or_empty(operations), lambda op: record(
+            op_code=or_null(op["_OpCode"]), op_desc=or_null(op["_OpCodeDesc"])
+        )
     )

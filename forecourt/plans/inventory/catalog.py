@@ -16,16 +16,67 @@ INVENTORY_ZONE = Zone(
     {
         "vehicle": """
             vin string, stock_no string, make string, model string, model_year int, mileage int,
-            new_or_used string""",
+            new_or_used string, body_type string""",
         "inventory": """
-            row_id bigint, received_at timestamp, list_price double, colour string, certified boolean,
-            photo_url string, options array<string>, priority_options array<string>, comments string,
-            on_lot boolean, region string""",
+            row_id bigint, received_at timestamp, on_lot boolean, region string,
+            list_price double, special_price double, cost_price double, certified boolean,
+            colour string, interior_colour string, interior_material string, body_style string, trim string,
+            doors int, fuel_type string, engine string, engine_displacement string, cylinders int,
+            transmission string, transmission_speed string, drive_train string, highway_mpg int, city_mpg int,
+            build_data string, source_drive_train string, source_interior_material string,
+            source_transmission string, source_transmission_speed string,
+            photo_url string, page_url string, options array<string>, priority_options array<string>,
+            comments string""",
     },
 )
 
+# The header of the flat stock layout that providers send and products read, with our column for each.
+FLAT_LAYOUT = {
+    "DealerId": "dealer_code",
+    "VIN": "vin",
+    "BodyType": "body_type",
+    "Mileage": "mileage",
+    "Make": "make",
+    "Model": "model",
+    "Year": "model_year",
+    "IsNew": "new_or_used",
+    "Stock": "stock_no",
+    "CostPrice": "cost_price",
+    "FuelType": "fuel_type",
+    "Exteriorcolor": "colour",
+    "Interiorcolor": "interior_colour",
+    "DoorCount": "doors",
+    "Transmission": "transmission",
+    "PhotoUrl": "photo_url",
+    "DealerComments": "comments",
+    "Drivetrain": "drive_train",
+    "Cylinders": "cylinders",
+    "BodyStyle": "body_style",
+    "Interiormaterial": "interior_material",
+    "SourceDataDrivetrain": "source_drive_train",
+    "SourceDataInteriorMaterialDescription": "source_interior_material",
+    "ListPrice": "list_price",
+    "SpecialPrice": "special_price",
+    "SourceDataTransmission": "source_transmission",
+    "SourceDataTransmissionSpeed": "source_transmission_speed",
+    "TransmissionSpeed": "transmission_speed",
+    "BuildData": "build_data",
+    "HwyMPG": "highway_mpg",
+    "CityMPG": "city_mpg",
+    "VDP": "page_url",
+    "Trim": "trim",
+    "Engine": "engine",
+    "EngineDisplacement": "engine_displacement",
+    "FactoryCertified": "certified",
+    "OptionDescription": "options",
+    "PriorityOptions": "priority_options",
+}
+# How that layout marks a certified vehicle.
+CERTIFIED_MARK = "C"
+
 
 def with_vehicle_identity(rows: DataFrame) -> DataFrame:
+    """Stock rows in which a missing part of the identity is '', so that it compares as equal."""
     return rows.fillna("", list(VEHICLE_IDENTITY))
 
 
@@ -41,4 +92,5 @@ def new_or_used() -> Column:
 
 
 def first_photo() -> Column:
+    """The first of a stock row's photos."""
     return F.substring_index("photo_urls", ",", 1)

@@ -11,7 +11,14 @@ from forecourt.functions.text import empty, filled, or_blank, or_null, spells
 from forecourt.operators.dedupe import first_per_key, last_per_key
 from forecourt.operators.joins import lookup
 from forecourt.operators.mapping import apply_mapping
-from forecourt.plans.inventory.catalog import VEHICLE_IDENTITY, first_photo, list_price, new_or_used
+from forecourt.plans.inventory.catalog import (
+    CERTIFIED_MARK,
+    FLAT_LAYOUT,
+    VEHICLE_IDENTITY,
+    first_photo,
+    list_price,
+    new_or_used,
+)
 from forecourt.plans.inventory.snapshots import SNAPSHOT_KEY
 from forecourt.sources.links import main_links, subscriptions, with_link
 from forecourt.sources.tables import read_links, read_table
@@ -20,20 +27,11 @@ from forecourt.storage.scratch import materialize
 from forecourt.storage.warehouse import Warehouse
 
 PRODUCTS = ("merch", "sales", "chat")
-# The header of the flat stock layout, with our column for each.
-EXPORT_LAYOUT = {
+# The flat layout, with the columns that hold a value in the form that it is written in.
+EXPORT_LAYOUT = FLAT_LAYOUT | {
     "DealerId": "export_dealer_id",
-    "VIN": "vin",
     "Mileage": "odometer",
-    "Make": "make",
-    "Model": "model",
-    "Year": "model_year",
     "IsNew": "is_new",
-    "Stock": "stock_no",
-    "Exteriorcolor": "colour",
-    "PhotoUrl": "photo_url",
-    "DealerComments": "comments",
-    "ListPrice": "list_price",
     "FactoryCertified": "factory_certified",
     "OptionDescription": "option_description",
 }
@@ -45,17 +43,29 @@ PRODUCT_EXPORTS = Folder("inventory_syndication", ["product", "dealer_code"], "c
 def current_stock(rows: DataFrame, links: DataFrame) -> DataFrame:
     """The vehicles on each active dealer's newest list, as first delivered, with the export's values."""
     newest = first_per_key(rows.select(*SNAPSHOT_KEY).distinct(), ["dealer_code"], [F.desc("feed_at"), "landed_at"])
-    listed = lookup(rows, with_link(newest, links, "inventory", "inner", partner="partner"), SNAPSHOT_KEY, "inner")
+    # Once it is written, Spark sees how small this side is and doesn't shuffle all lists ever sent.
+    current = materialize(with_link(newest, links, "inventory", "inner", partner="partner"))
+    listed = lookup(rows, current, SNAPSHOT_KEY, "inner")
     vehicle = F.struct(*[or_blank(name) for name in VEHICLE_IDENTITY])
     return last_per_key(listed.withColumn("vehicle", vehicle), ["dealer_code", "vehicle"], ["row_id"]).select(
-        *"row_id dealer_code partner vin stock_no make model model_year odometer colour comments".split(),
+        "row_id",
+        "dealer_code",
+        "partner",
+        "vin",
+        "stock_no",
+        "make",
+        "model",
+        "model_year",
+        "odometer",
+        "colour",
+        "comments",
         *named(
             {
                 "is_new": new_or_used(),
                 "list_price": list_price(),
                 "photo_url": or_null(first_photo()),
                 "option_description": or_null(F.get(F.split("spec_codes", r"\|", 2), 1)),
-                "factory_certified": F.when(spells("certified", "true"), "C"),
+                "factory_certified": F.when(spells("certified", "true"), CERTIFIED_MARK),
             }
         ),
     )
@@ -80,7 +90,11 @@ def syndicated_stock(stock: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def inventory_export(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Write each active dealer's stock as one CSV file; the new export takes the place of the last."""
+    """Write each active dealer's stock as one CSV file; the new export takes the place of the last.
+
+    The stock is what the dealer's newest list in `inventory_rows` has, each vehicle once. Writes
+    `inventory_exports` in the flat layout by partner and dealer, and returns the vehicles.
+    """
     stock = materialize(current_stock(read_table(spark, source, "inventory_rows"), read_links(spark, source)))
     with Warehouse(spark, target).run("inventory_export") as run:
         files = _laid_out(stock.withColumn("export_dealer_id", F.col("dealer_code")), PARTNER_EXPORTS)
@@ -89,7 +103,11 @@ def inventory_export(spark: SparkSession, source: str, target: str | None = None
 
 
 def inventory_syndication(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Write each dealer's stock for every product that it subscribes to, under that product's dealer id."""
+    """Write each dealer's stock for every product that it subscribes to, under that product's dealer id.
+
+    Writes `inventory_syndication` in the flat layout, one file per product and dealer, and reports
+    dealers whose link names no subscriptions. Returns a row per product and vehicle.
+    """
     links = read_links(spark, source)
     copies = materialize(syndicated_stock(current_stock(read_table(spark, source, "inventory_rows"), links), links))
     with Warehouse(spark, target).run("inventory_syndication") as run:

@@ -25,7 +25,9 @@ LISTINGS = Table(
     certified boolean""",
     key=("link_id", "vin"),
 )
-OPTION_CACHE = Table("option_cache", "spec_code string, lookup_file_id bigint, options array<string>", key=["spec_code"])
+OPTION_CACHE = Table(
+    "option_cache", "spec_code string, lookup_file_id bigint, options array<string>", key=["spec_code"]
+)
 CODES_TO_FETCH = Folder("option_codes_to_fetch")
 
 _EVENT = """struct<
@@ -55,6 +57,7 @@ def read_events(files: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def first_lookups(files: DataFrame) -> DataFrame:
+    """The first readable answer for each specification code."""
     answers = accepted(json_documents(files, "struct<code:string, results:array<struct<equipmentname:string>>>"))
     values = {
         "spec_code": "document.code",
@@ -66,6 +69,7 @@ def first_lookups(files: DataFrame) -> DataFrame:
 
 
 def attach_options(files: DataFrame, cache: DataFrame) -> DataFrame:
+    """Each readable event with its `outcome`, and the cached options of its code."""
     events = accepted(json_documents(files, "struct<Specification:struct<SpecificationCode:string>>"))
     coded = events.select("file_id", or_null("document.Specification.SpecificationCode").alias("spec_code"))
     outcome = first_that_applies(no_code=F.col("spec_code").isNull(), miss=F.col("lookup_file_id").isNull())
@@ -77,7 +81,11 @@ def attach_options(files: DataFrame, cache: DataFrame) -> DataFrame:
 def listing_event_load(
     spark: SparkSession, source: str, target: str | None = None, landed: LandingRange = ALL_TIME
 ) -> DataFrame:
-    """Upsert each vehicle's latest event. Events aren't full lists, so silence retires no vehicle."""
+    """Upsert each vehicle's latest event. Events aren't full lists, so silence retires no vehicle.
+
+    Reads the feed `listing_event`, and quarantines events that are unreadable, have no VIN or name no
+    active dealer. Keeps and returns `marketplace_inventory`.
+    """
     warehouse = Warehouse(spark, target)
     with warehouse.run("listing_event_load") as run:
         files = run.unseen(read_feed(spark, source, "listing_event", landed), "file_id")
@@ -92,7 +100,12 @@ def listing_event_load(
 def listing_option_enrichment(
     spark: SparkSession, source: str, target: str | None = None, landed: LandingRange = ALL_TIME
 ) -> DataFrame:
-    """Attach cached equipment lists to events, and list the codes that still have to be looked up."""
+    """Attach cached equipment lists to events, and list the codes that still have to be looked up.
+
+    Equipment depends only on the specification code, so all dealers share `option_cache`, which keeps
+    each code's first answer from the feed `option_lookup`. Replaces `option_codes_to_fetch`, and
+    returns each event as a 'hit', a 'miss' or with 'no_code'.
+    """
     with Warehouse(spark, target).run("listing_option_enrichment") as run:
         added = run.insert_missing(OPTION_CACHE, first_lookups(read_feed(spark, source, "option_lookup", landed)))
         cache = run.read(OPTION_CACHE).union(added.result())

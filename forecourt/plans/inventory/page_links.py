@@ -28,16 +28,20 @@ MERGED_STOCK = Folder(
 
 
 def header_role(header: Column) -> Column:
+    """The first of `HEADER_ROLES` that a header fits, or null."""
     return first_that_applies(**{role: header.rlike(f"(?is){pattern}") for role, pattern in HEADER_ROLES.items()})
 
 
 def link_lines(rows: DataFrame) -> DataFrame:
     """Good lines as their keys, null if empty, and a `link` struct that sorts in arrival order."""
     link = F.struct(*LINE_ORDER, "photo", "page").alias("link")
-    return accepted(rows).select("dealer_code", or_null("vin").alias("vin"), or_null("stock_no").alias("stock_no"), link)
+    return accepted(rows).select(
+        "dealer_code", or_null("vin").alias("vin"), or_null("stock_no").alias("stock_no"), link
+    )
 
 
 def standard_lines(files: DataFrame) -> DataFrame:
+    """The `link_lines` of files whose headers are spelled exactly as `STANDARD_HEADERS`."""
     return link_lines(delimited_rows(files, COMMA, STANDARD_HEADERS, header_name=lambda header: header))
 
 
@@ -79,6 +83,8 @@ def update_links(vehicles: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def unusable_files(files: DataFrame) -> DataFrame:
+    """A row per link file and `problem` with its header."""
+
     def lacks(*roles: str) -> Column:
         return ~F.arrays_overlap(F.array_compact("header"), F.lit(list(roles)))
 
@@ -90,7 +96,11 @@ def unusable_files(files: DataFrame) -> DataFrame:
 def inventory_page_link_merge(
     spark: SparkSession, source: str, target: str | None = None, landed: LandingRange = ALL_TIME
 ) -> DataFrame:
-    """Add the latest known links to new stock lists, and write the completed lists per dealer."""
+    """Add the latest known links to new stock lists, and write the completed lists per dealer.
+
+    A row takes the last line of the feed `page_links` with its VIN, or failing that with its stock
+    number. Writes `merged_stock_lists` and returns how each new row matched.
+    """
     files = read_feed(spark, source, "page_links")
     with Warehouse(spark, target).run("inventory_page_link_merge") as run:
         rows = run.unseen(read_table(spark, source, "inventory_rows", landed), "dealer_code", "feed_at")
@@ -103,7 +113,12 @@ def inventory_page_link_merge(
 def inventory_page_link_update(
     spark: SparkSession, source: str, target: str | None = None, landed: LandingRange = ALL_TIME
 ) -> DataFrame:
-    """Bring the inventory up to date, then set the two links of the vehicles that new link files name."""
+    """Bring the inventory up to date, then set the two links of the vehicles that new link files name.
+
+    Headers are recognised by `HEADER_ROLES`, and files without a key or a link column are reported. A
+    line matches by VIN or by stock number, and the last one wins. Returns the vehicles that were
+    updated.
+    """
     warehouse = Warehouse(spark, target)
     inventory_snapshot_load(spark, source, warehouse.root, landed)
     with warehouse.run("inventory_page_link_update") as run:
@@ -117,7 +132,11 @@ def inventory_page_link_update(
 
 
 def listing_page_link_lookup(spark: SparkSession, source: str, landed: LandingRange = ALL_TIME) -> DataFrame:
-    """Give each marketplace event the first line of its dealer's latest link file with its VIN or stock number."""
+    """Give each marketplace event the first line of its dealer's latest link file with its VIN or stock number.
+
+    Events carry no links of their own. Returns a row per accepted event, with null links where no line
+    matches.
+    """
     events = accepted(read_events(read_feed(spark, source, "listing_event", landed), read_links(spark, source)))
     latest = last_per_key(read_feed(spark, source, "page_links").where(filled("body")), ["dealer_code"], FILE_ORDER)
     lines = materialize(standard_lines(latest))

@@ -21,6 +21,7 @@ PICKUP_LOOK_BACK = timedelta(minutes=65)
 
 
 def newest_files(listing: DataFrame, links: DataFrame) -> DataFrame:
+    """Each file is entered under the one or two runs that see it, and then reduced per run and dealer."""
     name = F.col("name")
     files = (
         listing.withColumn("name", F.lower(path_name()))
@@ -41,5 +42,9 @@ def newest_files(listing: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def inventory_file_pickup(spark: SparkSession, source: str, landed: LandingRange = ALL_TIME) -> DataFrame:
-    """Name for every hourly run each active dealer's newest stock file and newest link file."""
+    """Name for every hourly run each active dealer's newest stock file and newest link file.
+
+    A run sees the last 65 minutes of the feed `drop_listing`, so that no file slips between two runs.
+    Older files are superseded and needn't be fetched.
+    """
     return newest_files(read_feed(spark, source, "drop_listing", landed), read_links(spark, source))

@@ -59,17 +59,21 @@ def judge_snapshots(rows: DataFrame, links: DataFrame, latest: DataFrame) -> Dat
     """Each snapshot with its `outcome`, and in `previous_feed_at` the applied one that it follows."""
     snapshots = with_link(rows.select(*SNAPSHOT_KEY).distinct(), links, "inventory")
     ranked = over_earlier_rows(snapshots, ["dealer_code"], ["landed_at", "feed_at"], newest=highest("feed_at"))
-    compared = lookup(ranked, latest, ["link_id"]).withColumn("previous_feed_at", F.greatest("newest", "latest_feed_at"))
+    compared = lookup(ranked, latest, ["link_id"]).withColumn(
+        "previous_feed_at", F.greatest("newest", "latest_feed_at")
+    )
     outcome = first_that_applies(no_dealer=F.col("link_id").isNull(), stale=F.expr("feed_at <= previous_feed_at"))
     return compared.select(*SNAPSHOT_KEY, "link_id", "previous_feed_at", outcome.otherwise("applied").alias("outcome"))
 
 
 def applied_rows(rows: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The rows of the snapshots that count, with their dealer's link."""
     applied = snapshots.where("outcome = 'applied'").drop("outcome")
     return lookup(with_vehicle_identity(rows), applied, SNAPSHOT_KEY, "inner")
 
 
 def latest_lists(snapshots: DataFrame) -> DataFrame:
+    """The export time of each link's last applied snapshot."""
     return snapshots.where("outcome = 'applied'").groupBy("link_id").agg(F.max("feed_at").alias("latest_feed_at"))
 
 
@@ -82,7 +86,9 @@ def changed_inventory(rows: DataFrame, snapshots: DataFrame, stored: DataFrame |
         "photo_url": or_null(first_photo()),
         "page_url": F.lit(None).cast("string"),
     }
-    changed = listed = fold(applied_rows(rows, snapshots).withColumns(values), VEHICLE_KEY, ["feed_at", "row_id"], _POLICY)
+    changed = listed = fold(
+        applied_rows(rows, snapshots).withColumns(values), VEHICLE_KEY, ["feed_at", "row_id"], _POLICY
+    )
     latest = latest_lists(snapshots)
     if stored is not None:
         before = stored.select(*listed.columns, "on_lot")
@@ -103,7 +109,7 @@ def apply_snapshots(run: Run, rows: DataFrame, links: DataFrame) -> Applied:
 def current_inventory(spark: SparkSession, source: str, target: str | None) -> DataFrame:
     """The inventory stored in `target`, or without one that which loading all of `source` would give."""
     if target:
-        return Warehouse(spark, target).read(INVENTORY)
+        return Warehouse.existing(spark, target).read(INVENTORY)
     rows = read_table(spark, source, "inventory_rows")
     snapshots = materialize(judge_snapshots(rows, read_links(spark, source), LATEST_LISTS.empty(spark)))
     return changed_inventory(rows, snapshots, None)
@@ -116,7 +122,11 @@ def inventory_snapshot_load(
     landed: LandingRange = ALL_TIME,
     folder: str | None = None,
 ) -> DataFrame:
-    """Apply newly landed stock lists: skip stale ones, upsert what is listed and retire the rest."""
+    """Apply newly landed stock lists: skip stale ones, upsert what is listed and retire the rest.
+
+    Reads `inventory_rows`. Keeps `inventory_vehicles`, whose ids never change, and `inventory`, and
+    reports the lists that were stale or of unknown dealers. Returns the inventory.
+    """
     warehouse = Warehouse(spark, target)
     with warehouse.run("inventory_snapshot_load") as run:
         rows = run.unseen(read_table(spark, source, "inventory_rows", landed, folder), "dealer_code", "feed_at")
@@ -131,7 +141,11 @@ def inventory_json_load(
     landed: LandingRange = ALL_TIME,
     folder: str | None = None,
 ) -> DataFrame:
-    """Apply JSON stock feeds to the inventory by the same rules as stock lists, and return the inventory."""
+    """Apply JSON stock feeds to the inventory by the same rules as stock lists, and return the inventory.
+
+    Reads the feed `stock_json`, where a file is one snapshot, and quarantines unreadable and misnamed
+    files.
+    """
     warehouse = Warehouse(spark, target)
     with warehouse.run("inventory_json_load") as run:
         files = run.unseen(read_feed(spark, source, "stock_json", landed, folder), "file_id")
@@ -152,7 +166,11 @@ def inventory_search(
     on_lot: bool | None = False,
     page_size: int = 20,
 ) -> DataFrame:
-    """Serve each dealer's vehicles in pages, longest known first; a filter of None matches everything."""
+    """Serve each dealer's vehicles in pages, longest known first; a filter of None matches everything.
+
+    Reads the table of `inventory_snapshot_load`. By default it shows the vehicles that have left the
+    lot.
+    """
     given = {"dealer_code": dealer_code, "vin": vin, "on_lot": on_lot}
     filters: Filters = {name: value for name, value in given.items() if value is not None}
     shown = ["vin", "stock_no", "list_price", "feed_at"]
@@ -161,5 +179,5 @@ def inventory_search(
     pages = paginate(matches, ["link_id"], ["first_feed_at", "row_id"], page_size)
     owners = read_links(spark, source).select("link_id", "dealer_name", "partner")
     return lookup(pages, owners, ["link_id"], "inner").select(
-        *"row_id link_id page total_records total_pages has_next_page".split(), *shown, "dealer_name", "partner"
+        "row_id", "link_id", "page", "total_records", "total_pages", "has_next_page", *shown, "dealer_name", "partner"
     )

@@ -25,8 +25,24 @@ from forecourt.storage.warehouse import Warehouse
 
 # The fields of a stock list. A partner's mapping names the source of those that it calls otherwise.
 STOCK_FIELDS = (
-    *"row_id landed_at dealer_code feed_at vin stock_no stock_condition model_year make model odometer".split(),
-    *"advertised_price drive_away_price colour certified photo_urls spec_codes comments".split(),
+    "row_id",
+    "landed_at",
+    "dealer_code",
+    "feed_at",
+    "vin",
+    "stock_no",
+    "stock_condition",
+    "model_year",
+    "make",
+    "model",
+    "odometer",
+    "advertised_price",
+    "drive_away_price",
+    "colour",
+    "certified",
+    "photo_urls",
+    "spec_codes",
+    "comments",
 )
 
 _STOCK_FILE_NAME = r"(?s)\A(.*)_([0-9]{1,10})\.json\z"
@@ -66,6 +82,7 @@ FLAT_STOCK = Folder("flat_stock", ["dealer_code"], "csv", CSV_WITH_HEADER, order
 
 
 def format_stock_rows(rows: DataFrame, region: str) -> DataFrame:
+    """Stock-list rows as records of the unified zone."""
     options = F.split("spec_codes", r"\|")
     values = {
         **{name: or_null(strip(name)) for name in ("vin", "stock_no", "make", "model", "colour", "comments")},
@@ -86,6 +103,7 @@ def format_stock_rows(rows: DataFrame, region: str) -> DataFrame:
 
 
 def format_stock_json(files: DataFrame) -> DataFrame:
+    """The vehicles of JSON feeds, with the dealer and time from their file's name."""
     dealer_code, seconds = (F.regexp_extract(path_name(), _STOCK_FILE_NAME, group) for group in (1, 2))
     named_files = screen(json_documents(files, _STOCK_JSON), misnamed_file=seconds == "").withColumn(
         "dealer_code", F.when(seconds == "", F.col("dealer_code")).otherwise(dealer_code)
@@ -146,7 +164,11 @@ def inventory_csv_format(
     mapping: FieldMapping | None = None,
     region: str = "AU",
 ) -> DataFrame:
-    """Bring a partner's stock-list rows into the unified zone with typed values."""
+    """Bring a partner's stock-list rows into the unified zone with typed values.
+
+    `mapping` names the partner's column for each of `STOCK_FIELDS` that it calls otherwise; a column
+    that is missing gives null. Returns the new records.
+    """
     # The schema is the partner's own here, which is what `mapping` is for.
     given = spark.read.parquet(table_path(source, "inventory_rows"))
     rows = landed.select(apply_mapping(given, {name: name for name in STOCK_FIELDS} | dict(mapping or {})))
@@ -155,8 +177,20 @@ def inventory_csv_format(
         unified = materialize(unified.withColumn("source", F.lit("inventory_rows")))
         INVENTORY_ZONE.publish(run, unified)
     return unified.select(
-        *"row_id dealer_code received_at vin stock_no colour new_or_used model_year mileage".split(),
-        *"list_price photo_url options on_lot region".split(),
+        "row_id",
+        "dealer_code",
+        "received_at",
+        "vin",
+        "stock_no",
+        "colour",
+        "new_or_used",
+        "model_year",
+        "mileage",
+        "list_price",
+        "photo_url",
+        "options",
+        "on_lot",
+        "region",
     )
 
 
@@ -167,11 +201,26 @@ def inventory_json_format(
     landed: LandingRange = ALL_TIME,
     folder: str | None = None,
 ) -> DataFrame:
-    """Bring JSON stock feeds into the unified zone; a file's name tells its dealer and its time."""
+    """Bring JSON stock feeds into the unified zone; a file's name tells its dealer and its time.
+
+    Reads the feed `stock_json`, and quarantines unreadable and misnamed files. Options that the dealer
+    marked as 'Priority' are listed apart. Returns the new records.
+    """
     files = read_feed(spark, source, "stock_json", landed, folder)
     return INVENTORY_ZONE.ingest("stock_json", files, format_stock_json, target).select(
-        *"file_id position dealer_code received_at vin stock_no model_year certified list_price".split(),
-        *"new_or_used photo_url priority_options options".split(),
+        "file_id",
+        "position",
+        "dealer_code",
+        "received_at",
+        "vin",
+        "stock_no",
+        "model_year",
+        "certified",
+        "list_price",
+        "new_or_used",
+        "photo_url",
+        "priority_options",
+        "options",
     )
 
 
@@ -183,7 +232,11 @@ def inventory_xml_to_csv(
     folder: str | None = None,
     provider: XmlProvider = STANDARD_PROVIDER,
 ) -> DataFrame:
-    """Turn a provider's XML stock feed into CSV with one line per item, and report tags that would be lost."""
+    """Turn a provider's XML stock feed into CSV with one line per item, and report tags that would be lost.
+
+    `provider` names the item's tag and the columns; lists are joined by '|', and line breaks are
+    removed. Reads the feed `stock_xml`, writes `flat_stock` by dealer, and returns the new items.
+    """
     with Warehouse(spark, target).run("inventory_xml_to_csv") as run:
         files = run.unseen(read_feed(spark, source, "stock_xml", landed, folder), "file_id")
         screened = materialize(flatten_stock_xml(files, provider))

@@ -48,6 +48,7 @@ def failed_executions(logs: DataFrame) -> DataFrame:
 
 
 def recovered_messages(executions: DataFrame) -> DataFrame:
+    """Each message of the failed executions with its latest body and the number of its `failures`."""
     key, order = ["log_group", "queue_message_id"], ["logged_at", "log_id"]
     listed = (
         accepted(executions)
@@ -68,11 +69,15 @@ def redact(logs: DataFrame) -> DataFrame:
         message = F.regexp_replace(message, pattern, replacement)
     suspect = F.col("message").contains("<wsse:") | F.col("message").contains("Authorization: ")
     return logs.withColumns(
-        {"masked": F.when(suspect, masked).otherwise(0), "message": F.when(suspect, message).otherwise(F.col("message"))}
+        {
+            "masked": F.when(suspect, masked).otherwise(0),
+            "message": F.when(suspect, message).otherwise(F.col("message")),
+        }
     )
 
 
 def support_alerts(logs: DataFrame) -> DataFrame:
+    """The log lines that hold an alert; one is well-formed if it has exactly one content mark."""
     alert = F.split_part(F.col("message"), F.lit(ALERT_MARK), F.lit(2))
     parts = F.split("alert", rf"\Q{CONTENT_MARK}\E")
     well_formed = F.size(parts) == 2
@@ -93,7 +98,12 @@ def support_alerts(logs: DataFrame) -> DataFrame:
 def failed_message_replay(
     spark: SparkSession, source: str, target: str | None = None, logged: LandingRange = ALL_TIME
 ) -> DataFrame:
-    """Recover from the logs, once each, the queue messages whose execution failed, ready to be sent again."""
+    """Recover from the logs, once each, the queue messages whose execution failed, ready to be sent again.
+
+    An execution has failed if it logged an error, and its messages are in the event that it logged
+    first. Replaces `message_replay`, by log group, and reports the executions whose event is missing or
+    unreadable.
+    """
     executions = materialize(failed_executions(logged.select(read_table(spark, source, "service_logs"), "logged_at")))
     with Warehouse(spark, target).run("failed_message_replay") as run:
         run.report("lost_events", rejected(executions).select("log_group", "execution_id", "reason"))
@@ -105,7 +115,11 @@ def failed_message_replay(
 def credential_redaction(
     spark: SparkSession, source: str, target: str | None = None, logged: LandingRange = ALL_TIME
 ) -> DataFrame:
-    """Copy new log lines to folders by day, with user names, passwords and authorization headers masked."""
+    """Copy new log lines to folders by day, with user names, passwords and authorization headers masked.
+
+    Services log the requests that they send, credentials included. Writes `redacted_logs`, which can be
+    shared, and returns the new lines with the number of things masked.
+    """
     logs = logged.select(read_table(spark, source, "service_logs"), "logged_at")
     with Warehouse(spark, target).run("credential_redaction") as run:
         redacted = redact(run.unseen(logs, "log_id", time="logged_at"))

@@ -39,6 +39,7 @@ def missing_records(delivered: DataFrame, loaded: DataFrame, key: Column) -> Dat
 
 
 def check_columns(files: DataFrame, catalog: Sequence[str]) -> DataFrame:
+    """Each non-empty CSV file's header and lines, compared with the catalog."""
     is_data = F.expr("line_no > 0 AND reason IS NULL")
     with_values = F.filter("header", lambda _, index: F.get("fields", index) != "")
     per_file = (
@@ -66,7 +67,11 @@ def check_columns(files: DataFrame, catalog: Sequence[str]) -> DataFrame:
 def source_table_reconciliation(
     spark: SparkSession, source: str, target: str | None = None, landed: LandingRange = ALL_TIME
 ) -> DataFrame:
-    """Find the repair orders that are in delivered files but not in the table, ignoring zero padding."""
+    """Find the repair orders that are in delivered files but not in the table, ignoring zero padding.
+
+    Compares `ro_lines` and the feed `ro_xml` with the table of `repair_order_load`. Returns, per
+    source, dealer and landing day, how many orders were delivered and which are missing.
+    """
     lines = read_table(spark, source, "ro_lines", landed)
     documents = xml_documents(read_feed(spark, source, "ro_xml", landed), _ORDER_NUMBERS)
     in_xml = accepted(records(documents, "document.RepairOrder.RoRecord.Rogen._RoNo"))
@@ -83,7 +88,11 @@ def source_table_reconciliation(
 def vehicle_sale_reconciliation(
     spark: SparkSession, source: str, target: str | None = None, landed: LandingRange = ALL_TIME
 ) -> DataFrame:
-    """Find the sold vehicles that are in delivered files but not in the sales table, ignoring the case of VINs."""
+    """Find the sold vehicles that are in delivered files but not in the sales table, ignoring the case of VINs.
+
+    Compares `deal_records` and the feed `sale_xml` with the table of `vehicle_sale_load`, per source,
+    dealer and landing day.
+    """
     deals = read_table(spark, source, "deal_records", landed).withColumn("vin", sold_vehicle()["vin"])
     in_xml = accepted(format_xml_sales(read_feed(spark, source, "sale_xml", landed)))
     delivered = deals.selectExpr("'deal_records' AS source", "dealer_code", "landed_at", "vin").union(
@@ -103,5 +112,9 @@ def feed_schema_check(
     feed: str = "ro_history",
     catalog: Sequence[str] = tuple(ORDER_HEADERS.values()),
 ) -> DataFrame:
-    """Check each CSV file's columns: one that the catalog lacks fails it; missing and blank ones are listed."""
+    """Check each CSV file's columns: one that the catalog lacks fails it; missing and blank ones are listed.
+
+    This shows that a partner has changed its export before values go missing. Headers are compared
+    trimmed and in any case. Returns a row per non-empty file of `feed`.
+    """
     return check_columns(read_feed(spark, source, feed, landed), catalog)

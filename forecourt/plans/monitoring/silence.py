@@ -37,7 +37,11 @@ DAILY_FILES = {"repair_order": "ro_", "vehicle_sale": "sale_"}
 def missing_data_report(
     spark: SparkSession, source: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
 ) -> DataFrame:
-    """List per day, kind of data and partner the active dealers from which nothing landed."""
+    """List per day, kind of data and partner the active dealers from which nothing landed.
+
+    What each domain should send is in `DAILY_DATA`. Any row counts as a sign of life, even one that was
+    rejected.
+    """
     landed = LandingRange(str(first_day), str(last_day + timedelta(days=1)))
     links, expected, arrivals = read_links(spark, source), [], []
     for domain, data_types in DAILY_DATA.items():
@@ -64,7 +68,11 @@ def missing_data_report(
 def missing_files_report(
     spark: SparkSession, source: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
 ) -> DataFrame:
-    """List the days for which a dealer-system partner filed no repair orders, or no sales, for any dealer."""
+    """List the days for which a dealer-system partner filed no repair orders, or no sales, for any dealer.
+
+    Files are dated by their path. Each row has the last earlier day with a file, which shows how long
+    an outage has lasted.
+    """
     file_type = first_that_applies(**{name: F.col("feed").startswith(prefix) for name, prefix in DAILY_FILES.items()})
     files = read_table(spark, source, "landed_files").withColumns({"partner": path_partner(), "file_type": file_type})
     partners = links_of(read_links(spark, source), "dms").select("partner").distinct()
@@ -80,7 +88,11 @@ def missing_files_report(
 def missing_weekly_summary(
     spark: SparkSession, source: str, first_check: date = date(2025, 2, 11), last_check: date = date(2025, 4, 1)
 ) -> DataFrame:
-    """List, for a check every seven days, the dealers without a score summary in the week before it."""
+    """List, for a check every seven days, the dealers without a score summary in the week before it.
+
+    Files are dated by their path, and each row has the day of the dealer's last summary, if there was
+    one.
+    """
     dealers = active_links(read_links(spark, source), "cdp").select("link_id", "dealer_code")
     return (
         _with_file_dates(dealers, read_feed(spark, source, "score_summary"), ["dealer_code"])
@@ -93,7 +105,11 @@ def missing_weekly_summary(
 def unanswered_pii_files(
     spark: SparkSession, source: str, check_date: date = date(2025, 4, 1), days_to_answer: int = 2
 ) -> DataFrame:
-    """List the files sent to the matching partner that got no result for their dealer and day."""
+    """List the files sent to the matching partner that got no result for their dealer and day.
+
+    Compares the feeds `pii_listing` and `match_result` by their paths' dates. The partner gets
+    `days_to_answer` before `check_date`.
+    """
     sent, results = (
         read_feed(spark, source, feed).select("file_id", "dealer_code", path_date().alias("sent_date"), "path")
         for feed in ("pii_listing", "match_result")
@@ -105,7 +121,11 @@ def unanswered_pii_files(
 def stale_exports_report(
     spark: SparkSession, source: str, now: datetime | str = "2025-04-01", max_age_hours: int = 24
 ) -> DataFrame:
-    """List the subscriptions whose stock file at the product is missing or too old."""
+    """List the subscriptions whose stock file at the product is missing or too old.
+
+    Reads the feed `export_listing` as it was at `now`. A product with an old file would go on offering
+    vehicles that are sold.
+    """
     key = ["dealer_code", "product"]
     expected = active_links(read_links(spark, source), "inventory").withColumn(
         "product", F.explode(F.map_keys(subscriptions()))
@@ -116,7 +136,9 @@ def stale_exports_report(
     problem = first_that_applies(
         missing=last_seen.isNull(), stale=last_seen < instant(now) - timedelta(hours=max_age_hours)
     )
-    checked = lookup(expected, seen, key).select("link_id", "product", "dealer_name", problem.alias("problem"), last_seen)
+    checked = lookup(expected, seen, key).select(
+        "link_id", "product", "dealer_name", problem.alias("problem"), last_seen
+    )
     return checked.where("problem IS NOT NULL")
 
 

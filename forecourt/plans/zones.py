@@ -55,7 +55,9 @@ class Zone:
         if unknown:
             raise SchemaMismatch(f"columns that {self.name} doesn't know, or not with this type: {unknown}")
 
-    def typed(self, texts: Sequence[str] | Mapping[str, ColumnOrName], date_layout: str = ISO_DATE) -> dict[str, Column]:
+    def typed(
+        self, texts: Sequence[str] | Mapping[str, ColumnOrName], date_layout: str = ISO_DATE
+    ) -> dict[str, Column]:
         """Read texts as the zone's columns of the given names; a plain name is also its text's column."""
         sources = texts if isinstance(texts, Mapping) else {name: name for name in texts}
         return {n: coerce(text, self.columns[n].dataType.simpleString(), date_layout) for n, text in sources.items()}

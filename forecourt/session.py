@@ -3,6 +3,7 @@
 from pyspark.sql import SparkSession
 
 ROWS_PER_TASK = "spark.forecourt.rowsPerTask"
+LARGE_TABLE_BYTES = "spark.forecourt.largeTableBytes"
 
 # None of these changes a result; the jobs also run on a session that was built elsewhere.
 RECOMMENDED_SETTINGS = {
@@ -33,7 +34,12 @@ def allow_repeated_json_members(spark: SparkSession) -> None:
 
 def rows_per_task(spark: SparkSession) -> int:
     """The number of rows from which a single key is spread over several tasks."""
-    return int(spark.conf.get(ROWS_PER_TASK, "200000"))
+    return int(spark.conf.get(ROWS_PER_TASK, "50000"))
+
+
+def large_table_bytes(spark: SparkSession) -> int:
+    """The size from which a stored table's keys are searched before its other columns are read."""
+    return int(spark.conf.get(LARGE_TABLE_BYTES, str(1 << 30)))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

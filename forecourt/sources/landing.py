@@ -25,6 +25,9 @@ class LandingRange:
     start: datetime | str | None = None
     end: datetime | str | None = None
 
+    def __str__(self) -> str:
+        return f"{self.start or ''}..{self.end or ''}"
+
     def select(self, rows: DataFrame, column: str = "landed_at") -> DataFrame:
         if self.start:
             rows = rows.where(F.col(column) >= instant(self.start))

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forecourt.functions.delimited import COMMA, PIPE, Dialect
-from forecourt.functions.paths import path_name, path_partner
-from forecourt.functions.text import first_filled, or_null
+from forecourt.functions.paths import path_epoch, path_partner
+from forecourt.functions.text import first_filled
 from forecourt.sources.documents import delimited_rows
 from forecourt.sources.schemas import SCHEMAS
 
@@ -70,6 +70,8 @@ STOCK_HEADERS = {
     "spec_codes": "speccodes",
     "comments": "comments",
 }
+# A stock row's id is its file's id, shifted to make this much room for the line number.
+_LINE_BITS = 24
 
 
 def order_lines(files: DataFrame) -> DataFrame:
@@ -88,13 +90,11 @@ def inventory_rows(files: DataFrame) -> DataFrame:
 
     A list with a bad line fails the job, because loading the rest would retire that line's vehicle.
     """
-    seconds = or_null(F.regexp_extract(path_name(), r"(?i)_([0-9]{1,10})\.csv\z", 1)).cast("bigint")
     complaint = F.concat(F.lit("bad line "), "line_no", F.lit(" in the stock list "), "path")
-    row_id = F.when(F.col("reason").isNull(), F.shiftleft("file_id", 24) + F.col("line_no"))
-    feed_at = F.coalesce(F.timestamp_seconds(seconds), "landed_at")
-    return _rows(
-        files, "inventory_rows", COMMA, STOCK_HEADERS, row_id=row_id.otherwise(F.raise_error(complaint)), feed_at=feed_at
-    )
+    row_id = F.shiftleft("file_id", _LINE_BITS) + F.col("line_no")
+    checked = F.when(F.col("reason").isNull(), row_id).otherwise(F.raise_error(complaint))
+    feed_at = F.coalesce(path_epoch("csv"), "landed_at")
+    return _rows(files, "inventory_rows", COMMA, STOCK_HEADERS, row_id=checked, feed_at=feed_at)
 
 
 ROW_READERS = {"ro_lines": order_lines, "consumer_rows": consumer_rows, "inventory_rows": inventory_rows}

@@ -1,16 +1,26 @@
 """The few file operations that Spark's readers and writers don't offer, on any Hadoop file system."""
 
 import re
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
-def literal_pattern(path: str) -> str:
-    """A path with the characters escaped that Spark's readers would take for a pattern."""
-    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+def read_named_files(rows: DataFrame, spark: SparkSession, schema: StructType | str) -> DataFrame | None:
+    """The content of the Parquet files that rows name in `file_path`, as Spark reports it; None without any.
+
+    Only the distinct names are collected, which are no more than planning their scan has listed.
+    """
+    addresses = [row.file_path for row in rows.select("file_path").distinct().collect()]
+    # Spark's readers take a path for a pattern.
+    paths = [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", unquote(address)) for address in addresses]
+    return spark.read.schema(schema).parquet(*paths) if paths else None
 
 
 class Files:
+    """The file system that `location` lies on."""
+
     def __init__(self, spark: SparkSession, location: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())

@@ -5,6 +5,7 @@ from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forecourt.functions.delimited import CRLF
@@ -21,8 +22,9 @@ CSV_WITH_HEADER = {
 
 # On a mounted file system, Hadoop would double the number of files with hidden checksum files.
 _WITHOUT_SIDE_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
-# Up to this estimated size, no folder's rows can overload the task that writes them.
-_SMALL_OUTPUT_BYTES = 256 << 20
+# Estimated sizes: up to the first, one task could write all rows; from the second, they fill many tasks.
+_TINY_OUTPUT_BYTES = 4 << 20
+_MODEST_OUTPUT_BYTES = 1 << 30
 
 
 class SchemaMismatch(ValueError):
@@ -31,7 +33,7 @@ class SchemaMismatch(ValueError):
 
 def in_few_files(rows: DataFrame) -> DataFrame:
     """Keep the few rows that each task of a large input may have left from becoming a file each."""
-    return rows.hint("rebalance") if estimated_bytes(rows) > _SMALL_OUTPUT_BYTES else rows
+    return rows.hint("rebalance") if estimated_bytes(rows) > _MODEST_OUTPUT_BYTES else rows
 
 
 @dataclass(frozen=True)
@@ -66,7 +68,7 @@ class Folder:
 
     With `one_file`, each sub-folder gets a single file, for receivers that demand it. `order`
     sorts the rows of a sub-folder, from its first file to its last, and `omit` names columns that
-    serve only for that. `spread_by` names those of `by` that suffice to share a small output
+    serve only for that. `spread_by` names those of `by` that suffice to share a tiny output
     among tasks.
     """
 
@@ -91,13 +93,15 @@ class Folder:
     def _grouped(self, rows: DataFrame) -> DataFrame:
         """Bring each sub-folder's rows together, or every task would open a file in every folder.
 
-        Rebalancing and range partitioning both split a hot folder over tasks. They go by bytes and
-        would leave a small output with thousands of folders to one task, so that is spread by hash.
+        A hot folder must still be split over tasks. Rebalancing does that in one pass, but goes by
+        bytes and would leave a modest output with thousands of folders to a few tasks. Ranges keep
+        all tasks busy, and keep an order, at the price of sampling the rows first.
         """
-        if self.one_file or estimated_bytes(rows) <= _SMALL_OUTPUT_BYTES:
-            return rows.repartition(shuffle_partitions(rows.sparkSession), *(self.spread_by or self.by))
-        if self.order:
-            return rows.repartitionByRange(*self.by, *self.order)
+        size, tasks = estimated_bytes(rows), shuffle_partitions(rows.sparkSession)
+        if self.one_file or size <= _TINY_OUTPUT_BYTES:
+            return rows.repartition(tasks, *(self.spread_by or self.by))
+        if self.order or size <= _MODEST_OUTPUT_BYTES:
+            return rows.repartitionByRange(tasks, *self.by, *(self.order or [F.xxhash64(*_columns(rows))]))
         return rows.hint("rebalance", *self.by)
 
 
@@ -109,4 +113,8 @@ class WholeFiles(Folder):
     options: Mapping[str, str] = field(default_factory=lambda: {"maxRecordsPerFile": "1", "lineSep": CRLF})
 
     def _grouped(self, rows: DataFrame) -> DataFrame:
-        return spread(rows, *rows.columns)
+        return spread(rows, *_columns(rows))
+
+
+def _columns(rows: DataFrame) -> list[str]:
+    return [f"`{name}`" for name in rows.columns]

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.base import ColumnOrName
-from forecourt.operators.ids import highest_id, new_id, with_ids
+from forecourt.operators.ids import new_id, with_ids
 from forecourt.operators.joins import lacking
-from forecourt.operators.merge import Policy, fold, merge
+from forecourt.operators.merge import Policy, fold, overlay
 from forecourt.storage.files import Files
 from forecourt.storage.layouts import Folder, Table, in_few_files
 from forecourt.storage.scratch import materialize, scratch_path
@@ -65,11 +65,22 @@ class Run:
         self._use(table.name)
         return self._before.read(table)
 
+    def touched(self, table: Table, rows: DataFrame) -> DataFrame | None:
+        """Like `stored`, but only the rows whose key occurs in `rows`."""
+        self._use(table.name)
+        return self._before.with_keys(table, rows)
+
+    def highest_id(self, table: Table, column: str) -> int:
+        """The highest id that a table had before this run, or 0."""
+        self._use(table.name)
+        return self._before.highest_id(table, column)
+
     def unseen(self, rows: DataFrame, *identity: str, time: str = "landed_at", ledger: str = "inputs") -> DataFrame:
         """The input rows that no committed run of this job has taken, which this run now takes.
 
         A row is known by its `identity` columns and its `time`. That is what makes a rerun, an
-        overlapping landing range or a second delivery harmless.
+        overlapping landing range or a second delivery harmless. Input is usually newer than all
+        that was taken before, and then needs no join.
         """
         types = dict(rows.dtypes)
         columns = ", ".join(f"{name} {types[name]}" for name in identity)
@@ -77,8 +88,11 @@ class Run:
         rows = rows.withColumn("landed_micros", F.unix_micros(time))
         before = self.stored(taken)
         if before is not None:
-            oldest = rows.agg(F.min("landed_micros")).first()[0]
-            rows = lacking(rows, before.where(F.col("landed_micros") >= oldest), taken.schema.names)
+            oldest, newest = rows.agg(F.min("landed_micros"), F.max("landed_micros")).first()
+            overlap = before.where(F.col("landed_micros").between(oldest, newest))
+            if not overlap.isEmpty():
+                # Staging tells Spark the overlap's size, so that a small one spares the input a shuffle.
+                rows = lacking(rows, self.stage(overlap), taken.schema.names, null_safe=True)
         self.append(taken, rows.select(*taken.schema.names).distinct())
         return rows.drop("landed_micros")
 
@@ -120,7 +134,7 @@ class Run:
         if stored is not None:
             rows = lacking(rows, stored, table.key, null_safe=True)
         if id_column:
-            rows = rows.withColumn(id_column, new_id(highest_id(stored, id_column)))
+            rows = rows.withColumn(id_column, new_id(self.highest_id(table, id_column)))
         return self.append(table, rows)
 
     def resolve_ids(self, table: Table, rows: DataFrame, id_column: str) -> DataFrame:
@@ -137,13 +151,12 @@ class Run:
         id_column: str | None = None,
     ) -> Future[DataFrame]:
         """Apply versions to a table in the given order. New keys get an id in `id_column` for good."""
-        stored = self.stored(table)
-        batch = fold(versions, table.key, order, policy)
+        before, batch = self.touched(table, versions), fold(versions, table.key, order, policy)
         if not id_column:
-            return self.upsert(table, merge(stored, batch, table.key, policy))
+            return self.upsert(table, overlay(before, batch, table.key, policy))
         batch = batch.withColumn(id_column, F.lit(None).cast("bigint"))
-        merged = merge(stored, batch, table.key, policy.keeping_first(id_column))
-        ids = F.coalesce(id_column, new_id(highest_id(stored, id_column)))
+        merged = overlay(before, batch, table.key, policy.keeping_first(id_column))
+        ids = F.coalesce(id_column, new_id(self.highest_id(table, id_column)))
         return self.upsert(table, merged.withColumn(id_column, ids))
 
     def publish(self, folder: Folder, rows: DataFrame, replace: bool = False) -> Future[str]:

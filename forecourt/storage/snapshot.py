@@ -4,10 +4,14 @@ from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forecourt.operators.dedupe import last_per_key
-from forecourt.operators.joins import lacking
+from forecourt.operators.joins import having, lacking
+from forecourt.operators.sizing import estimated_bytes
+from forecourt.session import large_table_bytes
+from forecourt.storage.files import read_named_files
 from forecourt.storage.layouts import Table
 
 
@@ -34,16 +38,32 @@ class Snapshot:
 
     def stored(self, table: Table) -> DataFrame | None:
         """A table's current rows; None if nothing was ever written to it."""
-        entry = self.outputs.get(table.name)
-        if entry is None:
+        return _current(table, *self._layers(table)) if table.name in self.outputs else None
+
+    def with_keys(self, table: Table, keys: DataFrame) -> DataFrame | None:
+        """Like `stored`, but only the rows whose key occurs in `keys`.
+
+        A batch mostly updates recent rows, which lie in a small share of a large table's files. Those
+        files are found from the key columns alone, and only they are read, and shuffled, whole.
+        """
+        if table.name not in self.outputs:
             return None
-        rows = self._parquet(table.name, table.columns, entry["runs"])
-        if not entry["changes"]:
-            return rows
-        changes = self._parquet(table.name, f"{table.columns}, _commit bigint, _deleted boolean", entry["changes"])
-        newest = last_per_key(changes, table.key, ["_commit"]) if len(entry["changes"]) > 1 else changes
-        unchanged = lacking(rows, changes, table.key, null_safe=True)
-        return unchanged.unionByName(newest.where("NOT _deleted").select(*rows.columns))
+
+        def narrowed(layer: DataFrame) -> DataFrame:
+            if estimated_bytes(layer) < large_table_bytes(self.spark):
+                return layer
+            located = having(layer.select(*table.key, "_metadata.file_path"), keys, table.key, null_safe=True)
+            rows = read_named_files(located, self.spark, layer.schema)
+            return layer.limit(0) if rows is None else rows
+
+        return having(_current(table, *map(narrowed, self._layers(table))), keys, table.key, null_safe=True)
+
+    def highest_id(self, table: Table, column: str) -> int:
+        """The highest id in a table's files, even in a row that was replaced since; 0 if there is none."""
+        if table.name not in self.outputs:
+            return 0
+        ids = reduce(DataFrame.union, [layer.select(column) for layer in self._layers(table)])
+        return ids.agg(F.max(column)).first()[0] or 0
 
     def read(self, table: Table | str) -> DataFrame:
         """The current rows of a table, given by its name or by its declaration.
@@ -68,6 +88,22 @@ class Snapshot:
         parts = [self.spark.read.schema(schema).parquet(folder) for folder in self.folders(name)]
         return reduce(DataFrame.unionByName, parts)
 
+    def _layers(self, table: Table) -> list[DataFrame]:
+        """A stored table's appended rows, and its changes if it has any."""
+        entry = self.outputs[table.name]
+        layers = [self._parquet(table.name, table.columns, entry["runs"])]
+        if entry["changes"]:
+            columns = f"{table.columns}, _commit bigint, _deleted boolean"
+            layers.append(self._parquet(table.name, columns, entry["changes"]))
+        return layers
+
     def _parquet(self, name: str, columns: str, runs: list[str]) -> DataFrame:
         paths = [self.folder(name, run) for run in runs]
         return self.spark.read.schema(columns).parquet(*paths, recursiveFileLookup=True)
+
+
+def _current(table: Table, rows: DataFrame, changes: DataFrame | None = None) -> DataFrame:
+    if changes is None:
+        return rows
+    newest = last_per_key(changes, table.key, ["_commit"]).where("NOT _deleted")
+    return lacking(rows, changes, table.key, null_safe=True).unionByName(newest.select(*rows.columns))

@@ -16,7 +16,11 @@ DEAD_LETTERS = Table("consumer_dead_letters", f"{SCHEMAS['consumer_rows']}, reas
 def consumer_stream_dead_letters(
     spark: SparkSession, source: str, target: str | None = None, intake: Intake = Intake()
 ) -> DataFrame:
-    """Accept consumer rows as they land; a bad row is kept whole with all its faults, and holds up no other."""
+    """Accept consumer rows as they land; a bad row is kept whole with all its faults, and holds up no other.
+
+    The rules are those of `consumer_load`. Keeps `accepted_consumer_rows` and `consumer_dead_letters`,
+    and returns the dead letters.
+    """
     links = read_links(spark, source)
 
     def apply(run: Run, rows: DataFrame) -> None:

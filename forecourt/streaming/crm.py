@@ -31,11 +31,14 @@ ACTIVITY_OUTBOX = Folder("activity_outbox", ["partner"], "json")
 
 
 def suppress_bursts(run: Run, batch: DataFrame, interval: timedelta) -> None:
+    """Pass on the leads of a batch that start an interval, and keep the intervals that are still running."""
     messages = run.unseen(batch, "message_id")
     run.quarantine(messages.where(empty("crm_consumer_id")).distinct().withColumn("reason", F.lit("no_consumer_id")))
     candidates = PASSED_LEADS.conform(messages.where(filled("crm_consumer_id")))
     recent = run.read(RECENT_PASSES)
-    passed = run.append(PASSED_LEADS, throttle(candidates, ["crm_consumer_id"], "landed_at", "message_id", interval, recent))
+    passed = run.append(
+        PASSED_LEADS, throttle(candidates, ["crm_consumer_id"], "landed_at", "message_id", interval, recent)
+    )
 
     now = batch.agg(F.max(F.unix_micros("landed_at"))).first()[0]
     if now is not None:
@@ -44,6 +47,7 @@ def suppress_bursts(run: Run, batch: DataFrame, interval: timedelta) -> None:
 
 
 def activity_events(changes: DataFrame, links: DataFrame) -> DataFrame:
+    """The activities with what routing needs from their dealer's link, or with a `reason`."""
     linked = with_link(
         read_activities(changes), links, "crm", partner="partner", override_partner=brand(), zone=zone_or_utc()
     )
@@ -53,7 +57,12 @@ def activity_events(changes: DataFrame, links: DataFrame) -> DataFrame:
 def lead_stream_dedupe(
     spark: SparkSession, source: str, target: str | None = None, intake: Intake = Intake(), seconds: int = 300
 ) -> DataFrame:
-    """Let one lead per consumer through within `seconds`; a form sent twice would otherwise be answered twice."""
+    """Let one lead per consumer through within `seconds`; a form sent twice would otherwise be answered twice.
+
+    Suppressed leads don't prolong the interval, and leads without a consumer id are quarantined. The
+    only state is `recent_lead_passes`, which forgets a consumer when their interval ends. Keeps and
+    returns `passed_leads`.
+    """
     interval = timedelta(seconds=seconds)
     job = StreamJob("lead_stream_dedupe", "lead_records", lambda run, batch: suppress_bursts(run, batch, interval))
     return job.run(spark, source, target, intake).read(PASSED_LEADS)
@@ -62,7 +71,11 @@ def lead_stream_dedupe(
 def activity_event_stream(
     spark: SparkSession, source: str, target: str | None = None, intake: Intake = Intake()
 ) -> DataFrame:
-    """Route lead activities to their dealer's CRM partner, with any brand override and the local due time."""
+    """Route lead activities to their dealer's CRM partner, with any brand override and the local due time.
+
+    Unreadable activities and those of unknown dealers are quarantined. Writes `activity_outbox` by
+    partner, and keeps and returns `activity_events`.
+    """
     links = read_links(spark, source)
 
     def apply(run: Run, changes: DataFrame) -> None:

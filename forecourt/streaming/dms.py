@@ -33,6 +33,7 @@ MESSAGE_COUNTS = Table("appointment_message_counts", appointments.COUNT_COLUMNS)
 
 
 def announce_orders(run: Run, lines: DataFrame, links: DataFrame) -> None:
+    """Publish the events of a batch; an order is new in the first file that mentions it."""
     mention = ["file_id", "dealer_code", "ro_no"]
     mentions = lines.where(filled("ro_no")).groupBy(*mention).agg(F.min("landed_at").alias("landed_at"))
     mentions = run.stage(run.unseen(mentions, *mention))
@@ -46,19 +47,25 @@ def announce_orders(run: Run, lines: DataFrame, links: DataFrame) -> None:
         "dealer_code", "link_id", "partner", "'service_repair_order' AS table_name"
     )
     policy = Policy(first=["partner", "dealer_code", "table_name"], united=["ro_nos"], total=["new_orders"])
-    events = merge(run.stored(CHANGE_EVENTS), lookup(per_file, owners, ["dealer_code"], "inner"), CHANGE_EVENTS.key, policy)
+    events = merge(
+        run.stored(CHANGE_EVENTS), lookup(per_file, owners, ["dealer_code"], "inner"), CHANGE_EVENTS.key, policy
+    )
     run.publish(CHANGE_FOLDER, run.upsert(CHANGE_EVENTS, events).result())
 
 
 def repair_order_stream_load(
     spark: SparkSession, source: str, target: str | None = None, intake: Intake = Intake()
 ) -> DataFrame:
-    """Keep the repair-order and operation-code tables current as files land."""
+    """Keep the repair-order and operation-code tables current as files land.
+
+    Each batch goes through the steps of `repair_order_load` and `repair_order_op_code_load`, into the
+    same tables, so batch runs and the stream can take turns. Returns the orders with their codes.
+    """
     links = read_links(spark, source)
 
     def apply(run: Run, lines: DataFrame) -> None:
         run.meanwhile(lambda: apply_order_op_codes(run, lines, links))
-        apply_order_lines(run, run.unseen(lines, "file_id"), links)
+        apply_order_lines(run, lines, links)
 
     warehouse = StreamJob("repair_order_load", "ro_lines", apply, whole="file_id").run(spark, source, target, intake)
     codes = codes_per(stored_order_codes(warehouse), ORDER_KEY, "op_code", "op_codes")
@@ -67,7 +74,11 @@ def repair_order_stream_load(
         .join(codes, list(ORDER_KEY), "left")
         .select(
             *ORDER_KEY,
-            *"open_date close_date advisor total_amount last_file_id".split(),
+            "open_date",
+            "close_date",
+            "advisor",
+            "total_amount",
+            "last_file_id",
             lists.or_empty("op_codes").alias("op_codes"),
         )
     )
@@ -76,25 +87,36 @@ def repair_order_stream_load(
 def appointment_stream_load(
     spark: SparkSession, source: str, target: str | None = None, intake: Intake = Intake()
 ) -> DataFrame:
-    """Keep the appointment table current, counting the messages that came too late to matter."""
+    """Keep the appointment table current, counting the messages that came too late to matter.
+
+    Each batch goes through the steps of `appointment_load`, into the same tables. There is no
+    watermark, since a message of any age can still be the newest about its appointment.
+    """
     links = read_links(spark, source)
 
     def apply(run: Run, batch: DataFrame) -> None:
         messages = run.unseen(batch, "message_id")
         appointments.apply_appointments(run, messages, links)
-        times = appointments.appointment_versions(messages, links).select(*APPOINTMENT_KEY, *MESSAGE_ORDER, "updated_at")
+        times = appointments.appointment_versions(messages, links).select(
+            *APPOINTMENT_KEY, *MESSAGE_ORDER, "updated_at"
+        )
         counts = appointments.version_counts(run.read(APPOINTMENTS), run.stage(times.distinct()), MESSAGE_ORDER)
         run.append(MESSAGE_COUNTS, counts)
 
     warehouse = StreamJob("appointment_load", "appointment_messages", apply).run(spark, source, target, intake)
-    current = warehouse.read(APPOINTMENTS).select(*APPOINTMENT_KEY, "message_id", "updated_at", "slot_date", "slot_time")
+    current = warehouse.read(APPOINTMENTS).select(
+        *APPOINTMENT_KEY, "message_id", "updated_at", "slot_date", "slot_time"
+    )
     return appointments.with_counts(current, warehouse.read(MESSAGE_COUNTS))
 
 
 def load_change_event_stream(
     spark: SparkSession, source: str, target: str | None = None, intake: Intake = Intake()
 ) -> DataFrame:
-    """Tell subscribers, once per file and dealer link, which repair orders it touched and how many were new."""
+    """Tell subscribers, once per file and dealer link, which repair orders it touched and how many were new.
+
+    Writes a JSON document per event to `load_changes`, and keeps and returns `load_change_events`.
+    """
     links = read_links(spark, source)
     job = StreamJob(
         "load_change_event_stream",

@@ -27,7 +27,8 @@ def load_log(rows: DataFrame, applied: Applied, before: DataFrame) -> DataFrame:
     snapshots = applied.snapshots
     listed = lookup(with_vehicle_identity(rows).select(*SNAPSHOT_KEY, *VEHICLE_IDENTITY), snapshots, SNAPSHOT_KEY)
     sighting = [*VEHICLE_KEY, "feed_at AS previous_feed_at"]
-    on_lists = listed.where("outcome = 'applied'").selectExpr(*sighting).union(before.where("on_lot").selectExpr(*sighting))
+    on_stored_list = before.where("on_lot").selectExpr(*sighting)
+    on_lists = listed.where("outcome = 'applied'").selectExpr(*sighting).union(on_stored_list)
     expected = lookup(on_lists, snapshots.where("outcome = 'applied'"), ["link_id", "previous_feed_at"], "inner")
 
     snapshot = [*SNAPSHOT_KEY, "link_id", "outcome"]
@@ -50,7 +51,11 @@ def load_log(rows: DataFrame, applied: Applied, before: DataFrame) -> DataFrame:
 def inventory_stream_load(
     spark: SparkSession, source: str, target: str | None = None, intake: Intake = Intake()
 ) -> DataFrame:
-    """Keep the inventory current as stock lists land, and log what each one did or why it was skipped."""
+    """Keep the inventory current as stock lists land, and log what each one did or why it was skipped.
+
+    Each batch goes through the steps of `inventory_snapshot_load`, into the same tables. Keeps and
+    returns `inventory_load_log`, with the vehicles that each list had, inserted, updated and retired.
+    """
     links = read_links(spark, source)
 
     def apply(run: Run, batch: DataFrame) -> None:

@@ -2,14 +2,13 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from forecourt.sources.schemas import SCHEMAS
 from forecourt.sources.tables import read_table, table_path
-from forecourt.storage.files import literal_pattern
+from forecourt.storage.files import read_named_files
 from forecourt.storage.run import Run
 from forecourt.storage.warehouse import Warehouse
 from forecourt.streaming.replay import deliver_in_order
@@ -78,10 +77,10 @@ class StreamJob:
         spark = warehouse.spark
 
         def apply_batch(batch: DataFrame, _batch_id: int) -> None:
-            paths = [literal_pattern(unquote(row.file_path)) for row in batch.distinct().collect()]
-            if paths:
+            rows = read_named_files(batch, spark, SCHEMAS[self.table])
+            if rows is not None:
                 with warehouse.run(self.name) as run:
-                    self.apply(run, spark.read.schema(SCHEMAS[self.table]).parquet(*paths).select(*self.columns))
+                    self.apply(run, rows.select(*self.columns))
 
         new_files = intake.read(spark, source, self.table).select("_metadata.file_path")
         intake.run(new_files.writeStream.foreachBatch(apply_batch), warehouse, self.name)

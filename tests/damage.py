@@ -80,7 +80,9 @@ class Damage:
         if self.random.random() < 1 / 3:
             row.update({"dealer_code": self.busy_dealer} if "dealer_code" in row else {})
             if self.random.random() < 1 / 2:
-                row.update({column: self.random.choice(self.busy_keys.get(column) or [keys[column]]) for column in keys})
+                row.update(
+                    {column: self.random.choice(self.busy_keys.get(column) or [keys[column]]) for column in keys}
+                )
 
     def time(self, time: datetime, dice: random.Random) -> datetime:
         if dice.random() >= 5 * self.rate:
@@ -102,7 +104,9 @@ class Damage:
 
     def document(self, text: str) -> str | None:
         if self.chance():
-            return self.random.choice([None, "", "[]", "{}", "null", text + "x", text[: self.random.randrange(len(text))]])
+            return self.random.choice(
+                [None, "", "[]", "{}", "null", text + "x", text[: self.random.randrange(len(text))]]
+            )
         if text.startswith("<"):
             return self.xml(text)
         try:

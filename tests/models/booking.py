@@ -24,7 +24,11 @@ def booking_load(t):
                 continue
             link = links.get(r.link_id)
             offered = (link and link.op_codes) or []
-            codes = [e["op_code"] for e in offered if e and r.service_type is not None and e["service_type"] == r.service_type]
+            codes = [
+                e["op_code"]
+                for e in offered
+                if e and r.service_type is not None and e["service_type"] == r.service_type
+            ]
             faults = {
                 "no_vehicle": not (r.vin or (r.model_year and r.make and r.model)),
                 "no_contact": not (r.email or r.phone),
@@ -86,3 +90,18 @@ def open_timeslots(t):
             for position, slot in enumerate(each(search, "slots"), 1):
                 if (at := clock(slot, "at")) and start <= at <= end:
                     yield file.file_id, position, file.dealer_code, at.isoformat(), get(slot, "minutes", int)
+
+
+@model
+def booking_search(t):
+    requests = {r.request_id: r for r in t.booking_requests}
+    booked = sorted((slot, request_id) for request_id, outcome, _, slot, _ in booking_load(t) if outcome == "booked")
+    for link_id, bookings in grouped(booked, lambda booking: requests[booking[1]].link_id).items():
+        for index, (slot, request_id) in enumerate(bookings):
+            r = requests[request_id]
+            yield (
+                *(link_id, request_id, index // 20 + 1, index % 20 + 1, len(bookings), "Active", r.service_type),
+                clock_text(slot, t.link_by_id(link_id).time_zone),
+                (r.first_name, r.last_name, r.email, r.phone),
+                (r.vin, r.model_year, r.make, r.model),
+            )

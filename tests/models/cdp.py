@@ -1,8 +1,9 @@
 import json
 from datetime import timedelta
+from itertools import batched
 from types import SimpleNamespace
 
-from tests.models.basics import delimited, grouped, last, lower, model, runs_seeing, trim
+from tests.models.basics import clock_text, delimited, grouped, last, lower, model, runs_seeing, trim
 from tests.models.dms_formats import digits_after
 
 TRACKED = """first_name last_name email phone email_optin sms_optin address_1 city zip
@@ -71,7 +72,10 @@ def pii_outbound_export(t):
                 pii["address"] = address and json.dumps(address, separators=(",", ":"), ensure_ascii=False)
                 if bool(v["crm_lead_id"]) != bool(v["dms_consumer_id"]):
                     pii |= {"crm_lead_id": v["crm_lead_id"], "dms_contact_id": v["dms_consumer_id"]}
-                    pii |= {"vendor_name": v["vendor_name"], "application_name": "sales" if v["crm_lead_id"] else "service"}
+                    pii |= {
+                        "vendor_name": v["vendor_name"],
+                        "application_name": "sales" if v["crm_lead_id"] else "service",
+                    }
                 for kind, value in pii.items():
                     if value:
                         yield run.date(), s.row.file_id, s.row.line_no, kind, value, code, f"{product}:{customer_id}"
@@ -124,7 +128,9 @@ def identity_match_load(t):
     for file in t.files("match_result"):
         kept = [x for _, x in delimited(file.body, "|^|") if x.get("match_result") == "1" and x.get("ext_consumer_id")]
         for consumer, lines in grouped(kept, lambda line: line["ext_consumer_id"]).items():
-            _, _, created, _, files, conflict = profiles.get((file.dealer_code, consumer), (0, 0, file.landed_at, 0, 0, False))
+            _, _, created, _, files, conflict = profiles.get(
+                (file.dealer_code, consumer), (0, 0, file.landed_at, 0, 0, False)
+            )
             guids = [lines[0].get(name) or None for name in ("master_guid", "dealer_guid")]
             conflict |= len({line.get("master_guid") for line in lines}) > 1
             profiles[file.dealer_code, consumer] = (*guids, created, file.file_id, files + 1, conflict)
@@ -167,7 +173,9 @@ def privacy_request_handling(t):
         if m.kind == "request" and m.request_type in ("delete", "optout"):
             key, outcome = (m.dealer_code, m.ext_consumer_id), "no_profile"
             if profile := profiles.get(key):
-                newer = any(time and time > (m.requested_at or m.landed_at) for time in (profile["created"], profile["at"]))
+                newer = any(
+                    time and time > (m.requested_at or m.landed_at) for time in (profile["created"], profile["at"])
+                )
                 outcome = "kept" if newer and m.request_type == "delete" else "deleted"
             if outcome == "deleted":
                 del profiles[key]
@@ -185,3 +193,23 @@ def privacy_request_completion(t):
             replies = requests[latest[subject]][0] + 1
             requests[latest[subject]] = replies, m.message_id, bool(m.completed), m.landed_at if m.completed else None
     return [(message_id, *state) for message_id, state in requests.items()]
+
+
+@model
+def privacy_response_export(t):
+    latest = {}
+    for m in t.privacy_messages:
+        subject = (m.dealer_code, m.ext_consumer_id, m.request_type)
+        if m.kind == "request":
+            latest[subject] = m.message_id
+        elif m.kind == "reply" and m.ext_consumer_id and subject in latest:
+            yield m.message_id, latest[subject], *subject, "1" if m.completed else "0", f"{clock_text(m.landed_at)}Z"
+
+
+@model
+def score_summary_batching(t):
+    for file in (file for file in t.files("score_summary") if t.link("cdp", file.dealer_code)):
+        lines = delimited(file.body, "|^|")
+        kept = [no for no, line in lines if trim(line.get("ext_consumer_id", "").replace('"', ""))]
+        for batch_no, batch in enumerate(batched(kept, 1000)):
+            yield file.file_id, batch_no, batch[0], batch[-1], len(batch)

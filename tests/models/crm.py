@@ -107,7 +107,9 @@ def lead_versioned_format(t):
                 phones = each(person, "phoneCommunications")
                 best = chosen(phones, lambda x: get(x, "preferred", bool) and get(x, "phoneType") == "MOBILE")
                 phone = get(best, "completeNumber")
-            origin, name = (get(e, "source.sourceType") or "").upper(), get(person, "lastName" if old else "name.lastName")
+            origin, name = (get(e, "source.sourceType") or "").upper(), get(
+                person, "lastName" if old else "name.lastName"
+            )
             if origin in ("INTERNET", "OEM") and (email or phone):
                 yield (
                     *(file.file_id, position, "v3" if old else "v4", get(e, "id") or None),
@@ -235,7 +237,9 @@ def lead_duplicate_screen(t):
             vin = get(first(m.vehicles), "vin")
             known = [a for a in accepted if m.crm_lead_id and a.crm_lead_id == m.crm_lead_id]
             recent = [a for a in accepted if m.landed_at - a.landed_at <= timedelta(hours=720)]
-            same = [a for alias in [m.crm_consumer_id, *(m.merged_ids or [])] for a in recent if a.crm_consumer_id == alias]
+            same = [
+                a for alias in [m.crm_consumer_id, *(m.merged_ids or [])] for a in recent if a.crm_consumer_id == alias
+            ]
             same = [a for a in same if not vin or vin in vins(a.vehicles)]
             if known or same:
                 yield m.message_id, "known" if known else "duplicate", (known or same)[0].message_id
@@ -279,7 +283,9 @@ def lead_update_apply(t):
     consumers = {(m.dealer_code, m.crm_consumer_id) for m in t.lead_records}
     for lead, payloads in leads_with_changes(t, "lead"):
         texts = {name: getattr(lead, name) for name in ("lead_status", "lead_source", "lead_comment")}
-        owner, metadata, all_vins, refused = lead.crm_consumer_id, entries(read_json(lead.metadata)), vins(lead.vehicles), 0
+        owner, metadata, all_vins, refused = lead.crm_consumer_id, entries(
+            read_json(lead.metadata)
+        ), vins(lead.vehicles), 0
         for p in payloads:
             if get(p, "crm_consumer_id") and (lead.dealer_code, p["crm_consumer_id"]) not in consumers:
                 refused += 1
@@ -288,7 +294,8 @@ def lead_update_apply(t):
             texts |= supplied(p, **dict.fromkeys(texts, str))
             metadata |= entries(get(p, "metadata", dict))
             all_vins += vins(each(p, "vehicles"))
-        yield *lead_key(lead), owner, *texts.values(), sorted(metadata.items()), all_vins, len(payloads) - refused, refused
+        counts = len(payloads) - refused, refused
+        yield *lead_key(lead), owner, *texts.values(), sorted(metadata.items()), all_vins, *counts
 
 
 @model
@@ -340,7 +347,8 @@ def lead_activity_load(t):
             "no_dealer": not t.link("crm", m.dealer_code),
         }
         outcome = first((name for name, applies in faults.items() if applies), "created")
-        yield m.message_id, outcome, kind, due, receipts.get((m.dealer_code, ref)) if ref and outcome == "created" else None
+        reported = receipts.get((m.dealer_code, ref)) if ref and outcome == "created" else None
+        yield m.message_id, outcome, kind, due, reported
 
 
 @model
@@ -389,7 +397,9 @@ def lead_adf_export(t):
 @model
 def lead_brand_adf_export(t):
     for m, link in linked_leads(t):
-        brand, v, digits = link_setting(link, "oem_partner.name"), first(m.vehicles), re.sub("[^0-9]", "", m.phone or "")
+        brand, v, digits = link_setting(link, "oem_partner.name"), first(m.vehicles), re.sub(
+            "[^0-9]", "", m.phone or ""
+        )
         if nobody := {"Avrelle": "Anonymous", "Brontac": "Not Available"}.get(brand):
             yield (
                 *(m.message_id, brand, m.first_name or nobody, m.last_name or nobody, m.postal_code or "00000"),
@@ -427,7 +437,9 @@ def lead_lookup(t):
             yield *key, "ambiguous" if messages[key] else "not_found", None, None, None, None
             continue
         lead = messages[key][0]
-        team = sorted((p for p in lead.salespersons or [] if get(p, "salesperson_id")), key=lambda p: bool(p["is_primary"]))
+        team = sorted(
+            (p for p in lead.salespersons or [] if get(p, "salesperson_id")), key=lambda p: bool(p["is_primary"])
+        )
         refs = [p["activity_ref"] for _, p in reversed(activities[key]) if get(p, "activity_ref")]
         yield *key, "found", lead.message_id, lead.lead_status, [p["salesperson_id"] for p in team], refs
 
@@ -480,3 +492,27 @@ def appointment_adf_export(t):
         if kind == "appointment":
             local = datetime.fromisoformat(clock_text(due, t.link("crm", m.dealer_code).time_zone) or clock_text(due))
             yield m.message_id, *lead_key(m), f"{local:%d-%b-%Y}".upper(), f"{local:%-I:%M %p}"
+
+
+@model
+def market_lead_load(t):
+    leads = {}
+    for (file, e), (_, _, message_id, lead_id, status) in zip(t.json("market_lead"), market_lead_vehicle_match(t)):
+        link = t.link("crm", file.dealer_code)
+        mapped = (link_setting(link, "status_map", dict) or {}).get(status)
+        if lead_id and isinstance(mapped, str):
+            given, *family = e["Prospect"]["Name"].split()
+            stock = first(x for x in each(e, "Item.Identification") if lower(get(x, "Type")) == "stocknumber")
+            person = given, " ".join(family), get(e, "Prospect.Email")
+            vehicle = get(stock, "Value"), get(e, "Item.Make"), get(e, "Item.Model")
+            leads.setdefault((link.link_id, lead_id), (file.file_id, message_id, mapped, *person, *vehicle))
+    return [(*key, *lead) for key, lead in leads.items()]
+
+
+@model
+def crm_consumer_search(t):
+    named = sorted((row for row in crm_consumer_upsert(t) if row[2]), key=lambda row: row[2])
+    for link_id, consumers in grouped(named, lambda row: row[1]).items():
+        link = t.link_by_id(link_id)
+        for (_, _, consumer_id, _, *details), page, _ in pages(consumers, 100):
+            yield link_id, consumer_id, page, len(consumers), link.dealer_code, link.partner, *details

@@ -35,7 +35,9 @@ def digits_after(label, text):
 
 @model
 def repair_order_lines_format(t):
-    for key, lines in grouped((x for x in t.ro_lines if x.ro_no), lambda x: (x.file_id, x.dealer_code, x.ro_no)).items():
+    for key, lines in grouped(
+        (x for x in t.ro_lines if x.ro_no), lambda x: (x.file_id, x.dealer_code, x.ro_no)
+    ).items():
         lines.sort(key=lambda line: line.line_no)
         h = lines[0]
         year, miles, postal = integer(h.model_year), integer(h.mileage), integer(h.zip, 64)
@@ -108,7 +110,9 @@ def appointment_xml_format(t):
 def repair_order_json_format(t):
     for file, orders in t.json("ro_json", list):
         for position, o in enumerate(orders, 1):
-            names = [" ".join(filter(None, (get(a, "firstName"), get(a, "lastName")))) for a in each(o, "primaryAdvisor")]
+            names = [
+                " ".join(filter(None, (get(a, "firstName"), get(a, "lastName")))) for a in each(o, "primaryAdvisor")
+            ]
             costs = [
                 get(o, f"invoice.{payer}Pay.{kind}CostAmount", NUMBER) or 0
                 for payer in ("customer", "warranty", "internal", "insurance")
@@ -136,7 +140,11 @@ def repair_order_bundle_format(t):
                 continue
             details, customer, vehicle = (
                 read_xml(get((get(bundle, member, dict) or {}).get(order.findtext(key) or None), ""))
-                for member, key in (("ro_details", "RepairOrderNumber"), ("customers", "CustomerKey"), ("vehicles", "VIN"))
+                for member, key in (
+                    ("ro_details", "RepairOrderNumber"),
+                    ("customers", "CustomerKey"),
+                    ("vehicles", "VIN"),
+                )
             )
             sums, cost, codes = {"C": 0, "W": 0, "I": 0}, 0, []
             for line in [] if details is None else details.findall("Detail/LaborDetails/Labor"):
@@ -317,7 +325,10 @@ def sales_imports(t):
 def sale_import_copy(t):
     layouts = {
         "alder": ("Y-m-d", ["VIN", "DealEvent1Date", "OutTheDoorPrice", "VehicleMileage", "none"]),
-        "birch": ("Ymd", "vehicle.VIN DealDate deal.detail.RetailPrice vehicle.Odometer vehicle.DateInInventory".split()),
+        "birch": (
+            "Ymd",
+            "vehicle.VIN DealDate deal.detail.RetailPrice vehicle.Odometer vehicle.DateInInventory".split(),
+        ),
         "cedar": ("m/d/Y", ["VIN", "Contract Date", "List Price", "Mileage", "Inventory Date"]),
     }
     for file, source, data in sales_imports(t):

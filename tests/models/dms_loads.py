@@ -106,8 +106,12 @@ def repair_order_all_feeds_load(t):
     found += [("ro_history", *r[:4]) for r in dms_formats.repair_order_history_format(t)]
     records = [(files[i].landed_at, source, i, files[i].dealer_code, *rest) for source, i, *rest in found]
     for x in sorted(t.ro_lines, key=lambda x: x.line_no):
-        records.append((x.landed_at, "ro_lines", x.file_id, x.dealer_code, x.ro_no, day(x.open_date), number(x.ro_total)))
-    firsts = sorted((same[0] for same in grouped(records, lambda r: r[1:5]).values() if same[0][4]), key=lambda r: r[:3])
+        records.append(
+            (x.landed_at, "ro_lines", x.file_id, x.dealer_code, x.ro_no, day(x.open_date), number(x.ro_total))
+        )
+    firsts = sorted(
+        (same[0] for same in grouped(records, lambda r: r[1:5]).values() if same[0][4]), key=lambda r: r[:3]
+    )
     for (code, ro_no), versions in grouped(firsts, lambda r: r[3:5]).items():
         values = [latest_known(v[index] for v in versions) for index in (5, 6)]
         for link in t.links("dms", code):
@@ -146,7 +150,9 @@ def vehicle_sale_load(t):
 
 @model
 def vehicle_sale_search(t):
-    loans = [s for s in vehicle_sale_load(t) if s[6] == "LOAN" and s[4] and date(2025, 2, 1) <= s[4] <= date(2025, 3, 25)]
+    loans = [
+        s for s in vehicle_sale_load(t) if s[6] == "LOAN" and s[4] and date(2025, 2, 1) <= s[4] <= date(2025, 3, 25)
+    ]
     for position, s in enumerate(sorted(loans, key=lambda s: (s[1], s[2], s[0]))[:1000], 1):
         yield position, *s[:5], s[7], t.link_by_id(s[0]).dealer_name, t.link_by_id(s[0]).partner, len(loans) > 1000
 
@@ -272,7 +278,9 @@ def historical_backfill_plan(t):
 
 @model
 def vehicle_sale_all_feeds_load(t):
-    files, deals = {file.file_id: file for file in t.landed_files}, {(d.file_id, d.record_no): d for d in t.deal_records}
+    files, deals = {file.file_id: file for file in t.landed_files}, {
+        (d.file_id, d.record_no): d for d in t.deal_records
+    }
     found = [
         (deals[r[:2]], "deal_records", *r[:2], r[4] or None, r[2], r[14], r[7], None, r[10], r[13])
         for r in dms_formats.vehicle_sale_format(t)
@@ -283,7 +291,9 @@ def vehicle_sale_all_feeds_load(t):
     ]
     in_files = grouped(found, lambda r: (r[0].dealer_code, *r[1:3], *r[4:6])).values()
     kept = sorted((min(same, key=lambda r: r[3]) for same in in_files), key=lambda r: (r[0].landed_at, *r[1:4]))
-    for (code, vin, sold, _), rs in grouped(kept, lambda r: (r[0].dealer_code, *r[4:6], None in r[4:6] and r[1:4])).items():
+    for (code, vin, sold, _), rs in grouped(
+        kept, lambda r: (r[0].dealer_code, *r[4:6], None in r[4:6] and r[1:4])
+    ).items():
         values = [latest_known(r[index] for r in rs) for index in range(6, 11)]
         for link in t.links("dms", code):
             yield link.link_id, vin, sold, *values, sorted_set(r[1] for r in rs), rs[-1][1], len(rs)
@@ -299,7 +309,9 @@ def appointment_all_feeds_load(t):
         updated = m.sent_at if m.trans_type else None
         state = day(m.slot_date), m.slot_time or None, m.vin or None, updated
         created = None if lower(m.trans_type) in ("update", "delete") else updated
-        found.append(((m.landed_at, "appointment_messages", m.message_id), (m.dealer_code, m.appointment_no), state, created))
+        found.append(
+            ((m.landed_at, "appointment_messages", m.message_id), (m.dealer_code, m.appointment_no), state, created)
+        )
     for (code, no), versions in grouped(sorted(v for v in found if v[1][1]), lambda v: v[1]).items():
         applied = []
         for version in versions:
@@ -308,3 +320,24 @@ def appointment_all_feeds_load(t):
         counts = len(versions), len(versions) - len(applied)
         for link in t.links("dms", code):
             yield link.link_id, no, *applied[-1][2], versions[0][3], *counts, applied[-1][0][1]
+
+
+@model
+def customer_optin_requests(t):
+    customers = customer_optin_backfill(t)
+    pending = {(t.link_by_id(link_id).dealer_code, no) for link_id, no, *_, done, _ in customers if not done}
+    for of_dealer in grouped(sorted(pending), lambda customer: customer[0]).values():
+        yield from [(*customer, index // 100) for index, customer in enumerate(of_dealer)]
+
+
+@model
+def customer_lookup(t):
+    links = grouped((link for link in t.dealer_links if link.domain == "dms"), lambda link: link.dealer_code)
+    for customer_no, lines in grouped((x for x in t.ro_lines if x.customer_no), lambda x: x.customer_no).items():
+        owners = [link for code in {line.dealer_code for line in lines} for link in links[code]]
+        if len({link.dealer_id for link in owners}) != 1:
+            yield customer_no, "ambiguous" if owners else "not_found", *[None] * 7
+            continue
+        link, line = max(owners, key=lambda link: link.link_id), last(x for x in lines if links[x.dealer_code])
+        phones = [dms_formats.digits_after(label, line.phones) for label in ("Cell:", "Home:")]
+        yield customer_no, "found", link.dealer_id, link.partner, line.first_name, line.last_name, line.email, *phones

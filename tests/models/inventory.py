@@ -228,7 +228,9 @@ def inventory_file_pickup(t):
 @model
 def inventory_json_load(t):
     landed, newest, lots = {file.file_id: file.landed_at for file in t.landed_files}, {}, {}
-    for (_, feed_at, code), listed in sorted(grouped(inventory_json_format(t), lambda v: (landed[v[0]], v[3], v[2])).items()):
+    for (_, feed_at, code), listed in sorted(
+        grouped(inventory_json_format(t), lambda v: (landed[v[0]], v[3], v[2])).items()
+    ):
         link = t.link("inventory", code)
         if link and (link.link_id not in newest or feed_at > newest[link.link_id]):
             newest[link.link_id] = feed_at

@@ -1,12 +1,15 @@
+import json
 from datetime import date
 
 import pytest
 
 from forecourt.cli import build_parser, main
 from forecourt.operators.filters import UnknownFilter
+from forecourt.plans.dms.search import SALE_FILTERS
+from forecourt.plans.inventory.stock_formats import XmlField, XmlProvider
 from forecourt.streaming.runner import Intake
 from tests.models import expected_rows
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, at
 
 
 def test_two_loads_and_a_compaction(spark, sample, tmp_path, target, capsys):
@@ -15,7 +18,8 @@ def test_two_loads_and_a_compaction(spark, sample, tmp_path, target, capsys):
     main([*load, "--landed", "2025-03-01.."])
     main(["compact", "--target", target, "--min-folders", "2"])
     assert "vehicle_sales" in capsys.readouterr().out.splitlines()
-    main(["vehicle_sale_search", "--source", sample, "--target", target, "--result", str(tmp_path / "page")])
+    search = ["vehicle_sale_search", "--source", sample, "--target", target, "--filters", json.dumps(SALE_FILTERS)]
+    main([*search, "--result", str(tmp_path / "page")])
     assert_same_rows(spark.read.parquet(str(tmp_path / "page")), expected_rows("vehicle_sale_search", sample))
 
 
@@ -27,6 +31,12 @@ def test_two_loads_and_a_compaction(spark, sample, tmp_path, target, capsys):
         ("inventory_search", "dealer-code", "007", "007"),
         ("lead_search", "caller", "null", None),
         ("repair_order_search", "filters", '{"make": "Irvata"}', {"make": "Irvata"}),
+        (
+            "inventory_xml_to_csv",
+            "provider",
+            '{"item_tag": "unit", "columns": {"photos": {"tag": "pics", "entry": "pic"}}}',
+            XmlProvider("unit", {"photos": XmlField("pics", "pic")}),
+        ),
         ("lead_stream_dedupe", "intake", "/in", Intake("/in")),
         ("lead_stream_dedupe", "intake", '{"inbox": "/in", "every": "1 minute"}', Intake("/in", "1 minute")),
     ],
@@ -39,3 +49,22 @@ def test_options_are_read_by_their_type(job, option, text, value):
 def test_an_unknown_dealer_filter_is_refused(spark, sample):
     with pytest.raises(UnknownFilter):
         main(["dealer_config_pages", "--source", sample, "--filters", '{"colour": "red"}'])
+
+
+def test_options_default_to_todays_run_without_filters():
+    parser = build_parser(now=at("2026-01-01T06:00"))
+
+    def defaults(job):
+        return parser.parse_args([job, "--source", "/raw"])
+
+    assert defaults("missing_data_report").first_day == defaults("missing_data_report").last_day == date(2025, 12, 31)
+    assert defaults("booking_reconcile").now == at("2026-01-01T06:00")
+    assert defaults("repair_order_lines_format").current_year == 2026
+    assert defaults("repair_order_search").filters == {}
+    with pytest.raises(SystemExit):
+        defaults("repair_order_replay")
+
+
+def test_a_search_in_a_folder_that_is_no_warehouse_fails(spark, sample, target):
+    with pytest.raises(FileNotFoundError, match="nothing has been loaded"):
+        main(["repair_order_search", "--source", sample, "--target", target])

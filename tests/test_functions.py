@@ -52,7 +52,11 @@ def test_text_is_read_by_the_type_it_is_meant_for(check):
 
 
 def test_dates_must_fit_their_layout(check):
-    check(times.to_date, {"2024-02-29": date(2024, 2, 29)}, ["2025-02-29", "2025-3-7", "2025", "2025-03-07 ", "0000-01-01"])
+    check(
+        times.to_date,
+        {"2024-02-29": date(2024, 2, 29)},
+        ["2025-02-29", "2025-3-7", "2025", "2025-03-07 ", "0000-01-01"],
+    )
     check(lambda x: times.to_date(x, "dd/MM/yy"), {"31/12/99": date(2099, 12, 31)}, ["12/31/99"])
     check(lambda x: times.to_date(x, "yyyyMMdd"), {"20250307": date(2025, 3, 7)}, ["0", "202503071", "20251301"])
 
@@ -84,7 +88,9 @@ def test_local_times_in_a_clock_change_take_the_standard_offset(check, zone, loc
 
 
 def test_only_iana_names_are_time_zones(check):
-    check(times.valid_zone, {"UTC": "UTC", "Europe/London": "Europe/London"}, ["Nowhere/Central", "+02:00", "PST", "utc"])
+    check(
+        times.valid_zone, {"UTC": "UTC", "Europe/London": "Europe/London"}, ["Nowhere/Central", "+02:00", "PST", "utc"]
+    )
 
 
 def test_overlapping_runs(check):
@@ -103,7 +109,9 @@ def test_path_dates(check):
 
 
 def test_phone_numbers(check):
-    check(lambda x: text.labelled_digits(x, "Cell:"), {"Home:1 Cell:22": "22", "Cell: Cell:3": "3"}, ["cell:1", "Cell: 1"])
+    check(
+        lambda x: text.labelled_digits(x, "Cell:"), {"Home:1 Cell:22": "22", "Cell: Cell:3": "3"}, ["cell:1", "Cell: 1"]
+    )
     check(lambda x: text.last_digits(x, 10), {"+1 (555) 010-0199": "5550100199"}, ["555-0199"])
 
 
@@ -114,10 +122,27 @@ def test_json_members_of_a_wrong_type_are_absent(check):
         ' {"s": "first", "s": "last", "n": 2.5, "S": "other"}\n': ("last", None, None, None),
         '{"n": 2147483648}': (None, None, None, None),
     }
-    unreadable = ["[]", "null", '"x"', "{", '{"s": "a"} x', "{}{}", "{},1", "{}]", "{'s': 1}", '{"n": NaN}', '{"s": "a",}']
+    unreadable = [
+        "[]",
+        "null",
+        '"x"',
+        "{",
+        '{"s": "a"} x',
+        "{}{}",
+        "{},1",
+        "{}]",
+        "{'s': 1}",
+        '{"n": NaN}',
+        '{"s": "a",}',
+    ]
     check(lambda x: parse_json(x, "struct<s:string, n:int, list:array<string>, flag:boolean>"), expected, unreadable)
 
 
+def test_a_map_of_variants_keeps_members_of_any_type(check):
+    expected = {'{"a": 1, "b": "x", "c": null, "d": {}}': ["a", "b", "c", "d"], "{}": []}
+    check(lambda x: F.map_keys(parse_json(x, "map<string,variant>")), expected, ["[]", "{"])
+
+
 def test_a_json_patch_tells_null_from_absent(check):
     expected = {"{}": [None], '{"a": null}': [[None]], '{"a": ""}': [[""]], '{"a": 5}': [None]}
     check(lambda x: parse_json(x, "struct<a:string>", patch=["a"]), expected)

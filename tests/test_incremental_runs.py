@@ -23,7 +23,7 @@ LOADERS = """
     vehicle_sale_all_feeds_load deal_consumer_load appointment_load appointment_all_feeds_load service_contract_load
     customer_optin_backfill lead_load lead_all_feeds_load crm_consumer_upsert crm_consumer_patch lead_update_apply
     lead_salesperson_sync lead_activity_load listing_event_load inventory_snapshot_load consumer_load
-    score_update privacy_request_completion booking_load""".split()
+    score_update privacy_request_completion booking_load customer_optin_requests""".split()
 # Jobs that read stored tables, with the loaders that fill them.
 READERS = {
     "repair_order_search": ["repair_order_load", "repair_order_op_code_load"],
@@ -37,12 +37,15 @@ READERS = {
     "consumer_audit_log": ["consumer_load"],
     "pii_outbound_export": ["consumer_load"],
     "score_syndication": ["consumer_load", "score_update"],
+    "crm_consumer_search": ["crm_consumer_upsert"],
+    "booking_search": ["booking_load"],
     "booking_reconcile": ["booking_load"],
 }
 # Jobs that return only what they took in this run.
 FORWARDERS = """
     repair_order_lines_format repair_order_xml_format inventory_csv_format lead_xml_format lead_adf_export
-    lead_webhook_payloads appointment_adf_export consumer_file_batching sales_consumer_enrichment""".split()
+    lead_webhook_payloads appointment_adf_export consumer_file_batching sales_consumer_enrichment
+    privacy_response_export score_summary_batching""".split()
 
 
 @pytest.fixture(scope="module")

@@ -1,19 +1,33 @@
-"""Every job against a plain Python version that takes one row at a time."""
+"""Every job against a plain Python version that takes one row at a time, and against its SQL if it has any."""
 
 import pytest
 
 from forecourt import jobs
 from tests.models import MODELS, expected_rows
+from tests.sql import SQL_FILES, run_sql
 from tests.support import assert_same_rows, fixed_columns, write_source
 
 
 def check(spark, job, source):
-    assert_same_rows(fixed_columns(job, getattr(jobs, job)(spark, source)), expected_rows(job, source))
+    result = getattr(jobs, job)(spark, source)
+    assert_same_rows(fixed_columns(job, result), expected_rows(job, source))
+    return result
 
 
 @pytest.mark.parametrize("job", sorted(MODELS))
 def test_on_sample_tables(spark, sample, side_by_side, job):
-    side_by_side(lambda job: check(spark, job, sample))
+    def check_with_sql(job):
+        result = check(spark, job, sample)
+        if job in SQL_FILES:
+            stated = run_sql(job, sample)
+            assert result.columns == stated.column_names
+            assert_same_rows(result, stated.to_pylist())
+
+    side_by_side(check_with_sql)
+
+
+def test_every_sql_file_is_compared_with_its_job():
+    assert SQL_FILES and SQL_FILES.keys() <= MODELS.keys()
 
 
 @pytest.mark.parametrize("job", sorted(MODELS))

@@ -121,14 +121,17 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark, settings, rows_per_
 
 @pytest.mark.parametrize("rows_per_task", ["25", "100000"])
 def test_admission_of_a_crowd_and_of_a_chain(spark, settings, dice, rows_per_task):
-    crowd = [("x", n, n // 2, ["hot", f"t{dice.randrange(9)}"], [(f"t{n % 9}", 0), ("hot", n // 2 - 20)]) for n in range(300)]
+    crowd = [
+        ("x", n, n // 2, ["hot", f"t{dice.randrange(9)}"], [(f"t{n % 9}", 0), ("hot", n // 2 - 20)]) for n in range(300)
+    ]
     chain = [("y", n, n, [f"c{n}"], [(f"c{n - 1}", 0)]) for n in range(300, 390)]
     admitted, expected = [], []
     for request in crowd + chain:
         scope, request_id, _, _, probes = request
         hits = [(t, a[1]) for t, since in probes for a in admitted if a[0] == scope and t in a[3] and a[2] >= since]
         expected.append((request_id, *hits[0])) if hits else admitted.append(request)
-    schema = "scope string, id bigint, at bigint, claims array<string>, probes array<struct<token:string, since:bigint>>"
+    schema = """scope string, id bigint, at bigint,
+        claims array<string>, probes array<struct<token:string, since:bigint>>"""
     with settings({"spark.forecourt.rowsPerTask": rows_per_task}):
         assert_same_rows(refusals(frame(spark, crowd + chain, schema)), expected)
 
@@ -137,7 +140,9 @@ def test_admission_of_a_crowd_and_of_a_chain(spark, settings, dice, rows_per_tas
 def test_throttling_a_key_that_is_busy_for_days(spark, dice, interval):
     start = at("2025-03-01")
     times = sorted(start + timedelta(milliseconds=500 * dice.randrange(900_000)) for _ in range(9000))
-    rows = [(dice.choice(["hot", "hot", "warm", f"cold{dice.randrange(500)}"]), time, n) for n, time in enumerate(times)]
+    rows = [
+        (dice.choice(["hot", "hot", "warm", f"cold{dice.randrange(500)}"]), time, n) for n, time in enumerate(times)
+    ]
     before = {"hot": start - timedelta(minutes=1), "gone": start}
     passed, expected = dict(before), []
     for key, time, n in rows:

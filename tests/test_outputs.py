@@ -74,7 +74,9 @@ def test_a_column_unknown_to_the_zone_fails_the_job(spark, bench):
     bench.given(landed_files=feed("ro_json", []))
     files = read_feed(spark, bench.source, "ro_json")
     with pytest.raises(SchemaMismatch, match="bay"):
-        REPAIR_ORDER_ZONE.ingest("ro_json", files, lambda new: format_json_orders(new).withColumn("bay", F.lit(1)), None)
+        REPAIR_ORDER_ZONE.ingest(
+            "ro_json", files, lambda new: format_json_orders(new).withColumn("bay", F.lit(1)), None
+        )
 
 
 def test_temporary_files_in_the_zone_are_not_loaded(spark, bench):
@@ -131,12 +133,16 @@ def test_a_delivery_of_three_files_is_merged_once_its_last_file_lands(bench):
         "CONS.csv": "Dealer Customer No;Last Name\n5;Holt",
         "VEH.csv": "Vin No;Make\nV;Irvata",
     }
-    bench.given(landed_files=[{"feed": "ro_set", "path": f"a/b/D/2025/3/1/x/{n}", "body": b} for n, b in bodies.items()])
+    bench.given(
+        landed_files=[{"feed": "ro_set", "path": f"a/b/D/2025/3/1/x/{n}", "body": b} for n, b in bodies.items()]
+    )
     assert bench.run(jobs.repair_order_set_merge, landed=LandingRange(end="2025-03-01T02:30")).isEmpty()
     assert bench.stored("ro_set_format_incomplete_folders", "missing_types") == [(("VEH",),)]
 
     assert rows_of(bench.run(jobs.repair_order_set_merge)["ro_no", "last_name", "make"]) == [("1", "Holt", "Irvata")]
-    assert bench.stored("ro_set_format_errors", "ro_no", "dealer_code", "landing_date") == [("2", "D", date(2025, 3, 1))]
+    assert bench.stored("ro_set_format_errors", "ro_no", "dealer_code", "landing_date") == [
+        ("2", "D", date(2025, 3, 1)),
+    ]
     assert bench.stored("ro_set_format_quarantine", "raw", "reason") == [("3;5", "bad_line")]
 
 
@@ -169,11 +175,81 @@ def test_chunks_are_files_of_the_stated_size(bench):
     assert_same_rows(chunks.select("size_bytes"), [(len(text.encode()),) for text in texts])
 
 
+def test_json_chunks_give_back_every_record_with_its_dealer(damaged, bench):
+    bench.source = damaged
+    chunks = sorted(rows_of(bench.run(jobs.history_json_split, max_bytes=1500)))
+    texts = list(data_files(bench.folders("history_json_chunks")).values())
+    arrays = {
+        file.file_id: [item | {"dms_id": file.dealer_code} if isinstance(item, dict) else item for item in items]
+        for file, items in tables(damaged).json("ro_json", list)
+    }
+    places = [(file_id, no) for file_id, _, first, last, _ in chunks for no in range(first, last + 1)]
+    assert places == sorted((file_id, no + 1) for file_id, items in arrays.items() for no in range(len(items)))
+    written = [(json.loads(text), len(text.encode())) for text in texts]
+    assert len(written) == len(chunks)
+    for file_id, _, first, last, size in chunks:
+        assert (arrays[file_id][first - 1 : last], size) in written
+        assert size <= 1500 or first == last
+
+
+def test_json_chunks_are_filled_to_their_limit(bench):
+    bench.given(landed_files=feed("ro_json", [{}, {}, {}, {"note": "é" * 30}, 7], "[{"))
+    chunks = bench.run(jobs.history_json_split, max_bytes=36)
+    assert_same_rows(chunks, [(1, 1, 1, 2, 36), (1, 2, 3, 3, 20), (1, 3, 4, 4, 90), (1, 4, 5, 5, 7)])
+    assert bench.stored("history_json_split_quarantine", "file_id", "reason") == [(2, "unreadable_file")]
+
+
+def test_summary_batches_hold_the_used_columns_of_active_dealers(bench):
+    body = 'SEGMENT|^|EXT_CONSUMER_ID|^|Sales_Decile\nA|^|"a"|^|1\nA|^|""|^|2\nA|^|b|^|\nA|^|c|^|3'
+    bench.given("cdp", landed_files=[*feed("score_summary", body), {"feed": "score_summary", "dealer_code": "X"}])
+    assert_same_rows(bench.run(jobs.score_summary_batching, batch_size=2), [(1, 0, 1, 3, 2), (1, 1, 4, 4, 1)])
+    header = "dealer_guid,sales_decile,service_decile,ext_consumer_id"
+    texts = sorted(text.splitlines() for text in data_files(bench.folders("score_summary_batches")).values())
+    assert texts == [[header, ",1,,a", ",,,b"], [header, ",3,,c"]]
+    assert bench.stored("score_summary_batching_inactive_dealers", "dealer_code") == [("X",)]
+
+
+def test_contact_details_tell_apart_the_customers_who_share_a_number(spark, bench):
+    lines = [{"email": "Ira@example.org"}, {"dealer_code": "E", "phones": "Home:555"}, {"customer_no": "2"}]
+    links = [{"domain": "dms"}, {"domain": "dms", "dealer_code": "E"}]
+    bench.given(dealer_links=links, ro_lines=[{"customer_no": "1"} | line for line in lines])
+
+    def owner(**details):
+        return rows_of(jobs.customer_lookup(spark, bench.source, "1", **details)["outcome", "dealer_id"])
+
+    assert owner() == [("ambiguous", None)]
+    assert owner(email="ira@EXAMPLE.org") == [("found", 1)]
+    assert owner(phone="555") == [("found", 2)]
+    assert owner(email="ira@example.org", phone="555") == []
+
+
+def test_bookings_are_found_by_vin_and_by_name_in_any_case(bench):
+    link = {"domain": "booking", "time_zone": "UTC", "op_codes": [{"service_type": "oil", "op_code": "O"}]}
+    booking = {"link_id": 1, "kind": "create", "service_type": "oil", "email": "e", "timeslot": "2025-03-02T10:00:00"}
+    people = [("V", "Holt"), ("V", "Other"), ("W", "Holt")]
+    bench.given(dealer_links=[link], booking_requests=[booking | {"vin": v, "last_name": n} for v, n in people])
+    bench.run(jobs.booking_load)
+    found = bench.run(jobs.booking_search, filters={"vin": "V", "last_name": "HOLT"})
+    assert rows_of(found["request_id", "local_slot"]) == [(1, "2025-03-02T10:00:00")]
+
+
+def test_an_export_can_be_read_back_as_a_flat_feed(spark, sample, bench):
+    bench.source = sample
+    stock = bench.run(jobs.inventory_export).selectExpr(
+        "dealer_code", "nullif(vin, '')", "list_price", "photo_url", "factory_certified IS NOT NULL"
+    )
+    (folder,) = bench.folders("inventory_exports")
+    read_back = jobs.inventory_flat_format(spark, sample, folder=folder)
+    assert_same_rows(read_back["dealer_code", "vin", "list_price", "photo_url", "certified"], rows_of(stock))
+
+
 def test_consumer_batches_are_csv_files_under_their_product(bench):
     rows = [{"file_id": 1, "line_no": no, "product": "sales", "city": 'a,"b"'} for no in (9, 1, 4)]
     bench.given(consumer_rows=rows)
     bench.run(jobs.consumer_file_batching, batch_size=2)
-    batches = sorted((f, [(r["line_no"], r["city"]) for r in rs]) for f, rs in csv_files(bench.folders("consumer_batches")))
+    batches = sorted(
+        (f, [(r["line_no"], r["city"]) for r in rs]) for f, rs in csv_files(bench.folders("consumer_batches"))
+    )
     assert batches == [("product=sales", [("1", 'a,"b"'), ("4", 'a,"b"')]), ("product=sales", [("9", 'a,"b"')])]
 
 
@@ -213,7 +289,9 @@ def test_scores_and_privacy_requests_change_the_stored_profiles(bench):
     bench.given(landed_files=feed("match_result", matches) + scores, privacy_messages=[request])
     for _ in range(2):
         assert rows_of(bench.run(jobs.privacy_request_handling).select("outcome")) == [("deleted",)]
-    assert bench.stored("consumer_profiles", "ext_consumer_id", "sales_score", "dealer_guid") == [("sales:a", "3", "new")]
+    assert bench.stored("consumer_profiles", "ext_consumer_id", "sales_score", "dealer_guid") == [
+        ("sales:a", "3", "new"),
+    ]
     assert bench.stored("identity_match_load_quarantine", "raw") == [("cut|^|1",)]
     assert bench.stored("score_update_quarantine", "reason") == [("blank_id",), ("unknown_consumer",)]
     assert bench.stored("score_update_skipped_files", "file_id") == [(3,)]
@@ -325,7 +403,8 @@ def test_stock_rows_follow_the_partners_mapping(bench):
 @pytest.mark.parametrize("with_list", [True, False])
 def test_another_providers_xml_is_flattened_by_configuration(bench, with_list):
     body = """<x:lot xmlns:x="u">
-        <x:unit id="1"><x:id> a\n,b </x:id><x:pics><x:pic>1</x:pic><x:pic/></x:pics><x:Odd><x:id>no</x:id></x:Odd></x:unit>
+        <x:unit id="1"><x:id> a\n,b </x:id><x:pics><x:pic>1</x:pic><x:pic/></x:pics>
+            <x:Odd><x:id>no</x:id></x:Odd></x:unit>
         <x:unit/> <x:unit> </x:unit> <x:unit>text<x:id>last</x:id></x:unit></x:lot>"""
     columns = {"code": XmlField("id")} | ({"photos": XmlField("pics", "pic")} if with_list else {})
     bench.given(landed_files=feed("stock_xml", body))

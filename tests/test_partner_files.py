@@ -6,15 +6,21 @@ import pytest
 from pyspark.errors import PySparkException
 
 from forecourt import jobs
+from forecourt.plans.dms.catalog import APPOINTMENT_ZONE, REPAIR_ORDER_ZONE, VEHICLE_SALE_ZONE
 from forecourt.storage.warehouse import Warehouse
 from tests.support import assert_same_rows, at, rows_of, write_source
 
 
 @pytest.fixture
-def format_files(spark, tmp_path):
-    def run(job, feed, *columns, **bodies):
+def format_files(spark, tmp_path, target):
+    """Gives some columns of a job's result, or of what it wrote to `zone`."""
+
+    def run(job, feed, *columns, zone=None, **bodies):
         files = [{"feed": feed, "path": f"p/{feed}/D/2025/3/1/{name}", "body": body} for name, body in bodies.items()]
-        return rows_of(job(spark, write_source(tmp_path, landed_files=files)).orderBy("position").select(*columns))
+        records = job(spark, write_source(tmp_path, landed_files=files), target)
+        if zone:
+            records = zone.read(spark, *Warehouse(spark, target).folders(zone.name))
+        return rows_of(records.orderBy("position").select(*columns))
 
     return run
 
@@ -34,6 +40,53 @@ def xml(root, *children, **values):
     return f"<{root}>{''.join(f'<{tag}>{value}</{tag}>' for tag, value in values.items())}{''.join(children)}</{root}>"
 
 
+def enveloped(record):
+    return xml("Document", xml("ApplicationArea", xml("Sender", DealerNumber=1)), record)
+
+
+SERVICED_VEHICLE = """
+    <ServVehicle>
+        <Vehicle VehicleMake="IRV" MakeName="Irvata" VehicleYr="2019"><VehicleDetail OdomReading="52000"/></Vehicle>
+        <VehicleServInfo LastRONo="6" LastRODate="03/07/2025"/>
+    </ServVehicle>
+    <CustRecord><ContactInfo LastName="Holt"><Address Zip="02134"/></ContactInfo></CustRecord>"""
+
+
+def test_vehicle_and_remarks_of_xml_orders(format_files):
+    remarks = '<RoCommentInfo RoComment="a"/><TechRecommends TechRecommend="tyres"/><RoCommentInfo RoComment="b"/>'
+    order = xml("RepairOrder", f'<RoRecord><Rogen MileageIn="52010">{remarks}</Rogen></RoRecord>', SERVICED_VEHICLE)
+    columns = "close_date", "mileage", "make", "model_year", "postal_code", "concerns", "recommendations"
+    assert format_files(
+        jobs.repair_order_xml_format, "ro_xml", *columns, zone=REPAIR_ORDER_ZONE, a=enveloped(order)
+    ) == [
+        (date(2025, 3, 7), 52010, "IRV", 2019, "02134", "a,b", ("tyres",))
+    ]
+
+
+def test_financing_of_xml_sales(format_files):
+    deal = """<FIDeal><FIDealFin Category="Lease" DeliveryDate="03/08/2025">
+        <FinanceInfo EnteredRate="4.9" Term="36"><LeaseSpec EstDrvYear="12000"/></FinanceInfo>
+        <TransactionVehicle MSRP="31000.00"><Vehicle><VehicleDetail NewUsed="N"/></Vehicle></TransactionVehicle>
+        </FIDealFin></FIDeal>"""
+    columns = "deal_type", "delivery_date", "apr", "finance_term", "miles_per_year", "msrp", "new_or_used"
+    found = format_files(jobs.vehicle_sale_xml_format, "sale_xml", *columns, zone=VEHICLE_SALE_ZONE, a=enveloped(deal))
+    assert found == [("Lease", date(2025, 3, 8), 4.9, 36, 12000, 31000.0, "N")]
+
+
+def test_customer_and_vehicle_of_xml_appointments(format_files):
+    body = enveloped(xml("ServAppointment", '<OutsideApptSrc Appointment="web"/>', SERVICED_VEHICLE))
+    columns = "booked_through", "last_ro_no", "make", "mileage", "last_name"
+    found = format_files(jobs.appointment_xml_format, "appointment_xml", *columns, zone=APPOINTMENT_ZONE, a=body)
+    assert found == [("External", "6", "Irvata", 52000, "Holt")]
+
+
+def test_address_and_vehicle_of_json_orders(format_files):
+    first = {"vehicle": {"year": 2019}, "customer": {"address": {"line1": "1 Elm St", "line2": "Flat 2", "zip": "021"}}}
+    body, columns = [first, {"vehicle": {"year": "2020"}}], ("model_year", "address", "postal_code")
+    found = format_files(jobs.repair_order_json_format, "ro_json", *columns, zone=REPAIR_ORDER_ZONE, a=body)
+    assert found == [(2019, "1 Elm St Flat 2", "021"), (2020, None, None)]
+
+
 def test_exported_sales(format_files):
     body = 'VIN,contract date,List Price,Block Mail,New/Used,First Name \nV,2020-01-31,"31,500.50",Y,USED,Ira\n'
     body += "short,line\n,2020-02-30,POA,N,Used,"
@@ -57,8 +110,24 @@ def test_json_appointments(format_files):
     vehicles = [("2024", 2999), ("2024", 3000), ("2023", 10), ("TBA", 10), ("2025", 0)]
     body = [{"vehicle": {"year": year, "mileage": mileage}} for year, mileage in vehicles]
     body[0] |= {"appointmentDateTime": 1741343400000, "jobs": [{"operations": [{"opcode": "OIL"}]}, {}]}
-    found = format_files(jobs.appointment_json_format, "appointment_json", "new_or_used", "slot_time", "op_codes", a=body)
-    assert found == [("N", "10:30:00", (("OIL", ""),)), *[(condition, None, ()) for condition in ("U", "U", None, None)]]
+    found = format_files(
+        jobs.appointment_json_format, "appointment_json", "new_or_used", "slot_time", "op_codes", a=body
+    )
+    assert found == [
+        ("N", "10:30:00", (("OIL", ""),)),
+        *[(condition, None, ()) for condition in ("U", "U", None, None)],
+    ]
+
+
+def test_customer_and_vehicle_of_bundled_orders(format_files):
+    bundle = {
+        "root_repair_orders": [xml("RepairOrder", CustomerKey=8, VIN="V", CloseDate=20250307)],
+        "customers": {"8": xml("Customer", City="Søby", AllowContactByPhone="Y", AllowContactByPostal="N")},
+        "vehicles": {"V": xml("Vehicle", ModelYear=2019, Odometer="unknown")},
+    }
+    columns = "close_date", "city", "sms_optin", "mail_optin", "model_year", "mileage"
+    found = format_files(jobs.repair_order_bundle_format, "ro_bundle", *columns, zone=REPAIR_ORDER_ZONE, day=bundle)
+    assert found == [(date(2025, 3, 7), "Søby", True, False, 2019, None)]
 
 
 def test_bundled_sales(format_files):
@@ -133,5 +202,90 @@ def test_a_cut_stock_list_retires_no_vehicle(load_folder):
 
 
 def test_match_results_from_a_folder(load_folder):
-    profiles = load_folder(jobs.identity_match_load, "cdp", "D/match.txt", "MATCH_RESULT|^|ext_consumer_id\r\n1|^|c\r\n")
+    profiles = load_folder(
+        jobs.identity_match_load, "cdp", "D/match.txt", "MATCH_RESULT|^|ext_consumer_id\r\n1|^|c\r\n"
+    )
     assert_same_rows(profiles["dealer_code", "ext_consumer_id"], [("D", "c")])
+
+
+def posted(feed, *bodies):
+    return [{"feed": feed, "body": body} for body in bodies]
+
+
+def test_flat_leads(spark, tmp_path):
+    online = {"leadType": "Internet", "email": "a@example.org"}
+    first = {"id": 7, "zip": 2600, "date": "2025-03-07T10:30:00-0800", "cellPhone": "", "homePhone": "(555) 01-02"}
+    first |= {"address1": "1 Elm St", "address2": "", "vehicleType": "USED", "year": "TBA"}
+    first |= {"bdcID": "b", "bdcName": "Ira van Holt", "contactID": "c", "contactName": "Someone Else"}
+    second = {"contactID": "c", "contactName": "Ira  Holt", "year": "2021"}
+    dropped = [{"leadType": "Walk-in", "email": "e"}, {"leadType": "Internet", "cellPhone": "none"}, "[]"]
+    source = write_source(tmp_path, landed_files=posted("lead_flat", online | first, online | second, *dropped))
+    leads = jobs.lead_flat_format(spark, source).orderBy("file_id")
+
+    assert rows_of(leads["crm_lead_id", "lead_ts", "postal_code", "phone", "address"]) == [
+        ("7", at("2025-03-07T18:30"), "2600", "5550102", "1 Elm St"),
+        (None, at("2025-03-01T02:00"), None, None, None),
+    ]
+    assert rows_of(leads["vehicle_condition", "model_year"]) == [("Used", None), (None, 2021)]
+    assert rows_of(leads["salesperson_id", "salesperson_first", "salesperson_last", "salesperson_role"]) == [
+        ("b", "IravanHolt", None, "BDC Rep"),
+        ("c", "Ira", "Holt", "Primary Salesperson"),
+    ]
+
+
+def test_detailed_leads(spark, tmp_path):
+    phones = [("home", "1", True), ("mobile", "2", False), ("mobile", "3", True)]
+    first = {
+        "id": 7,
+        "phones": [{"type": kind, "number": number, "valid": valid} for kind, number, valid in phones],
+        "emails": [{"address": "old"}, {"address": "checked", "valid": True}],
+        "unsubscribe_sms_date": "2025-01-01",
+        "vehicles": [{"type": kind, "vin": vin} for kind, vin in (("wanted", "A"), ("exchange", "T"), ("wanted", "B"))],
+        "advisor": {"id": 5},
+    }
+    second = {"status": "Lost", "phones": [{"number": "4"}], "unsubscribe_all_date": "2025-01-01"}
+    second |= {"bdc": {"id": "6"}, "advisor": {"id": 5}}
+    source = write_source(tmp_path, landed_files=posted("lead_detail", first, second, {"emails": []}))
+    leads = jobs.lead_detail_format(spark, source).orderBy("file_id")
+
+    assert rows_of(leads["crm_lead_id", "lead_status", "phone", "email", "email_optin", "sms_optin"]) == [
+        ("7", "Active", "3", "checked", True, False),
+        (None, "Lost", "4", None, False, False),
+    ]
+    assert rows_of(leads["vin", "vins", "trade_in_vin", "salesperson_id", "salesperson_role"]) == [
+        ("B", ("B", "A"), "T", "5", "Advisor"),
+        (None, (), None, "6", "BDC"),
+    ]
+
+
+def test_events_of_past_leads_are_ignored(spark, tmp_path, target):
+    def event(lead_id, event_id, name="", salesperson=""):
+        texts = {"EventId": event_id, "EventName": name, "PrimarySalesperson": salesperson}
+        values = {f"RCIDisposition{tag}": text for tag, text in texts.items()}
+        return xml("Document", xml("Record", xml("Identifier", ProspectId=lead_id), **values))
+
+    history = xml("Document", *[xml("Prospect", ProspectId=lead_id) for lead_id in ("old", "old", "")])
+    events = [event("L", 3, "Sold", "Not Used"), event("L", 29, "Reassigned", "Ira Holt")]
+    events += [event("old", 3), event("", 3), event("L", 30)]
+    link = {"domain": "crm", "metadata": {"status_map": {"29": "ACTIVE", "Sold": "SOLD"}}}
+    files = posted("lead_event", *events) + posted("lead_history", history)
+    source = write_source(tmp_path, dealer_links=[link], landed_files=files)
+
+    assert_same_rows(jobs.historical_lead_load(spark, source, target), [("D", "old")])
+    formatted = jobs.lead_event_format(spark, source, target)["lead_status", "salesperson_id", "salesperson_last"]
+    assert_same_rows(formatted, [("SOLD", None, None), ("ACTIVE", "IraHolt", "Holt")])
+    rejected = Warehouse(spark, target).read("lead_event_format_quarantine")["file_id", "reason"]
+    assert_same_rows(rejected, [(3, "ignored_lead"), (4, "no_lead_id"), (5, "no_salesperson")])
+
+
+@pytest.mark.parametrize(("style", "conditions"), [("new_used", "UNN"), ("yes_no", "UNU")])
+def test_flat_stock(spark, tmp_path, style, conditions):
+    body = "DealerID,IsNew,PhotoURL,PriorityOptions,FactoryCertified,HwyMPG\n"
+    body += "E,U,a|b, Roof | Mirror,C,31\n,Y,,,,\n,N,,,,"
+    source = write_source(tmp_path, landed_files=[{"feed": "stock_flat", "path": "D_1741343400.csv", "body": body}])
+    stock = jobs.inventory_flat_format(spark, source, style=style).orderBy("position")
+    assert rows_of(stock["new_or_used", "received_at"]) == [(code, at("2025-03-07T10:30")) for code in conditions]
+    assert rows_of(stock["dealer_code", "photo_url", "priority_options", "certified", "highway_mpg"].limit(2)) == [
+        ("E", "a", ("Roof", "Mirror"), True, 31),
+        ("D", None, (), False, None),
+    ]

@@ -46,7 +46,9 @@ def test_first_rows_are_chosen_before_the_shuffle(spark):
 def test_feed_and_landing_range_reach_the_scan(spark, sample):
     files = read_feed(spark, sample, "ro_xml", LandingRange("2025-03-01", "2025-03-02"))
     (pushed,) = re.findall(r"PushedFilters: (.*)", plan(format_xml_orders(files)))
-    assert all(part in pushed for part in ("EqualTo(feed,ro_xml)", "GreaterThanOrEqual(landed_at", "LessThan(landed_at"))
+    assert all(
+        part in pushed for part in ("EqualTo(feed,ro_xml)", "GreaterThanOrEqual(landed_at", "LessThan(landed_at")
+    )
 
 
 @pytest.mark.parametrize(

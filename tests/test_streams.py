@@ -36,7 +36,9 @@ class Inbox:
         self.intake = Intake(str(self.folder), files_per_batch=1)
 
     def deliver(self, start, end):
-        rows = [row for row in self.rows if at(start) <= (row.get("landed_at") or row["logged_at"]) < at(end)]
+        self.put([row for row in self.rows if at(start) <= (row.get("landed_at") or row["logged_at"]) < at(end)])
+
+    def put(self, rows):
         self.files += 1
         write_table(path := self.folder / f"{self.files}.parquet", self.table, rows)
         os.utime(path, (1_700_000_000 + self.files,) * 2)
@@ -74,11 +76,29 @@ def test_a_stop_just_after_a_commit_doubles_nothing(spark, sample, tmp_path, tar
     assert_same_rows(stream(spark, sample, target, inbox.intake), expected_rows(job, sample))
 
 
+@pytest.mark.parametrize("job", ["repair_order_stream_load", "load_change_event_stream"])
+def test_a_file_may_be_cut_between_two_batches(spark, tmp_path, target, job):
+    values = [("1", "10", "A"), ("", "0", "X"), ("1", "99", "B"), ("2", "20", "C"), (None, "0", "Y")]
+    lines = [
+        {"file_id": 1, "line_no": no, "landed_at": at("2025-03-01"), "ro_no": ro_no, "ro_total": total, "op_code": code}
+        for no, (ro_no, total, code) in enumerate(values, 1)
+    ]
+    source = write_source(tmp_path, dealer_links=[{"domain": "dms"}], ro_lines=lines)
+    inbox = Inbox(tmp_path, source, "ro_lines")
+    for rows in (inbox.rows[:2], inbox.rows[2:], inbox.rows):
+        inbox.put(rows)
+    assert_same_rows(getattr(jobs, job)(spark, source, target, inbox.intake), expected_rows(job, source))
+    if job == "repair_order_stream_load":
+        assert_same_rows(Warehouse(spark, target).read("repair_order_load_quarantine").select("line_no"), [(2,), (5,)])
+
+
 def test_a_burst_is_judged_across_batches_and_then_forgotten(spark, tmp_path, target):
     times = ["10:00:00", "10:04:59", "10:05:00", "10:09:00", "10:20:00", "10:21:00"]
     consumers = ["a", "a", "a", "a", "b", ""]
     leads = [{"landed_at": at(f"2025-03-01T{time}"), "crm_consumer_id": who} for time, who in zip(times, consumers)]
-    passed = jobs.lead_stream_dedupe(spark, write_source(tmp_path, lead_records=leads), target, Intake(replay_batches=6))
+    passed = jobs.lead_stream_dedupe(
+        spark, write_source(tmp_path, lead_records=leads), target, Intake(replay_batches=6)
+    )
 
     warehouse = Warehouse(spark, target)
     assert_same_rows(passed.select("message_id"), [(1,), (3,), (5,)])

@@ -5,6 +5,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from forecourt.session import LARGE_TABLE_BYTES
 from forecourt.storage.layouts import Folder, SchemaMismatch, Table
 from forecourt.storage.run import RowCountMismatch
 from forecourt.storage.scratch import scratch_path
@@ -43,6 +44,29 @@ def test_upserts_deletions_and_compaction(spark, warehouse, rows):
     assert reopened.unused_folders() == folders
 
 
+@pytest.mark.parametrize("large_from", ["0", "1000000000"])
+def test_rows_are_found_by_key_through_all_changes(warehouse, rows, settings, large_from):
+    for changed, deleted in (((None, 2), "b"), (("c", 3), "x"), (("c", 4), "x")):
+        with warehouse.run("change") as run:
+            run.upsert(THINGS, rows(changed), delete=rows((deleted, 0)))
+
+    def found(*keys):
+        return warehouse.with_keys(THINGS, rows(*[(key, 0) for key in keys]))
+
+    with settings({LARGE_TABLE_BYTES: large_from}):
+        assert_same_rows(found("a", "b", "c", None, "new"), [("a", 1), ("c", 4), (None, 2)])
+        assert_same_rows(found("a", "a"), [("a", 1)])
+        assert_same_rows(found("new"), [])
+
+
+def test_a_large_table_is_read_only_from_the_files_that_have_the_keys(warehouse, rows, settings):
+    with warehouse.run("add") as run:
+        run.append(THINGS, rows(("recent", 2)))
+    with settings({LARGE_TABLE_BYTES: "0"}):
+        (file,) = warehouse.with_keys(THINGS, rows(("recent", 0))).inputFiles()
+    assert warehouse.folders("things")[-1] in file
+
+
 def test_one_failed_write_commits_none(spark, warehouse, rows):
     with pytest.raises(PySparkException, match="broken"), warehouse.run("fail") as run:
         run.upsert(THINGS, rows(("a", 2)))
