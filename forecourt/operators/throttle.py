@@ -5,9 +5,12 @@ on the one before. To keep a busy key out of a single task, its time line is cut
 rows in a day's first interval can be held back by the day before, so each day works out, for each
 row that could be its first to pass, which would be its last. Those short summaries are chained
 per key, and then every day is decided on its own.
+
+Sizes are checked first. A key so dense that even its days or summaries are too large for a task
+is decided by joins alone, in a number of steps logarithmic in its passes.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -17,23 +20,58 @@ from forecourt.functions import lists
 from forecourt.functions.base import record
 from forecourt.functions.times import micros
 from forecourt.operators.dedupe import first_per_key
-from forecourt.operators.joins import lookup
+from forecourt.operators.joins import having, lacking, lookup
+from forecourt.operators.ordered import descending, last_known, over_earlier_rows
+from forecourt.session import rows_per_task
+from forecourt.storage.scratch import materialize
+
+Stage = Callable[[DataFrame], DataFrame]
 
 _LONG_AGO = -(1 << 62)
+# A task can hold this many times, and make this many comparisons of them, for each whole row that it can take.
+_TIMES_PER_ROW = 2
+_COMPARISONS_PER_ROW = 1000
 
 
 def throttle(
-    rows: DataFrame, key: Sequence[str], time: str, tie_break: str, interval: timedelta, passed_before: DataFrame
+    rows: DataFrame,
+    key: Sequence[str],
+    time: str,
+    tie_break: str,
+    interval: timedelta,
+    passed_before: DataFrame,
+    stage: Stage = materialize,
 ) -> DataFrame:
     """The rows that pass. `passed_before` has at most one row per key, with the time of its last pass."""
     gap = micros(interval)
-    block = max(micros(timedelta(days=1)), gap)
     earlier = passed_before.select(*key, F.unix_micros(time).alias("_passed"))
     firsts = first_per_key(rows, [*key, time], [tie_break]).withColumn("_at", F.unix_micros(time))
-    due = lookup(firsts, earlier, key).where(f"_passed IS NULL OR _at >= _passed + {gap}").drop("_passed")
-    days = due.groupBy(*key, F.expr(f"_at - pmod(_at, {block})").alias("_day")).agg(
-        F.sort_array(F.collect_list("_at")).alias("times")
+    due = stage(lookup(firsts, earlier, key).where(f"_passed IS NULL OR _at >= _passed + {gap}").drop("_passed"))
+    times = due.select(*key, "_at")
+
+    dense = _dense_keys(times, key, gap)
+    if dense.isEmpty():
+        passes = _passes_by_days(times, key, gap)
+    else:
+        dense = stage(dense)
+        passes = _passes_by_days(lacking(times, dense, key), key, gap)
+        passes = passes.union(_passes_by_jumps(having(times, dense, key), key, gap, stage))
+    return due.join(passes, [*key, "_at"]).select(*rows.columns)
+
+
+def _dense_keys(times: DataFrame, key: Sequence[str], gap: int) -> DataFrame:
+    limit, day = rows_per_task(times.sparkSession), _day("_at", gap)
+    days = times.groupBy(*key, day).agg(
+        F.count("*").alias("times"), (F.count_if(F.col("_at") < day + gap) + 1).alias("entries")
     )
+    held = F.greatest(F.max("times"), F.sum("entries"))
+    compared = F.max(F.col("times").cast("double") * F.col("entries"))
+    too_large = (held > limit * _TIMES_PER_ROW) | (compared > limit * _COMPARISONS_PER_ROW)
+    return days.groupBy(*key).agg(too_large.alias("too_large")).where("too_large").select(*key)
+
+
+def _passes_by_days(times: DataFrame, key: Sequence[str], gap: int) -> DataFrame:
+    days = times.groupBy(*key, _day("_at", gap).alias("_day")).agg(F.sort_array(F.collect_list("_at")).alias("times"))
 
     def last_pass(entry: Column) -> Column:
         return F.aggregate("times", entry, lambda passed, at: F.when(at >= passed + gap, at).otherwise(passed))
@@ -43,16 +81,35 @@ def throttle(
     summaries = days.select(*key, routes.alias("routes")).groupBy(*key).agg(F.collect_list("routes").alias("routes"))
     start = record(entry=F.lit(_LONG_AGO), exit=F.lit(_LONG_AGO))
     taken = _chain(F.sort_array(F.flatten("routes")), start, lambda last, route: route["entry"] >= last["exit"] + gap)
-    entered = summaries.select(*key, F.explode(taken["entry"]).alias("entry")).withColumn(
-        "_day", F.expr(f"entry - pmod(entry, {block})")
-    )
+    entered = summaries.select(*key, F.explode(taken["entry"]).alias("entry")).withColumn("_day", _day("entry", gap))
 
     passes = _chain(F.col("times"), F.col("entry"), lambda last, at: at >= last + gap)
-    passed = days.join(entered, [*key, "_day"]).select(*key, F.explode(passes).alias("_at"))
-    return due.join(passed, [*key, "_at"]).select(*rows.columns)
+    return days.join(entered, [*key, "_day"]).select(*key, F.explode(passes).alias("_at"))
+
+
+def _passes_by_jumps(times: DataFrame, key: Sequence[str], gap: int, stage: Stage) -> DataFrame:
+    """Each time points to the one that would pass after it; each step doubles the pointers' reach and the passes."""
+    asks = times.selectExpr(*key, f"_at + {gap} AS _moment", "_at")
+    offers = times.selectExpr(*key, "_at AS _moment", "_at AS _offer")
+    backwards = [descending("_moment"), F.col("_offer").isNull()]
+    line = asks.unionByName(offers, allowMissingColumns=True)
+    pointed = over_earlier_rows(line, key, backwards, _to=last_known("_offer"))
+    jumps = stage(pointed.select(*key, "_at", "_to").dropna(subset=["_at", "_to"]))
+
+    passes = times.groupBy(*key).agg(F.min("_at").alias("_at"))
+    while not jumps.isEmpty():
+        passes = stage(passes.union(having(jumps, passes, [*key, "_at"]).select(*key, "_to")))
+        onward = jumps.selectExpr(*key, "_at AS _to", "_to AS _further")
+        jumps = stage(lookup(jumps, onward, [*key, "_to"], "inner").selectExpr(*key, "_at", "_further AS _to"))
+    return passes
+
+
+def _day(at: str, gap: int) -> Column:
+    """The start of a time's day, or of its interval if that is longer."""
+    return F.col(at) - F.pmod(at, F.lit(max(micros(timedelta(days=1)), gap)))
 
 
-def _chain(items: Column, start: Column, follows) -> Column:
+def _chain(items: Column, start: Column, follows: Callable[[Column, Column], Column]) -> Column:
     """`start`, then every item of a sorted list that may follow the last one taken."""
     return F.aggregate(
         items,

@@ -128,7 +128,7 @@ def privacy_response_export(
     with Warehouse(spark, target).run("privacy_response_export") as run:
         replies = read_table(spark, source, "privacy_messages", landed).where("kind = 'reply'")
         replies = run.unseen(replies, "message_id").distinct()
-        assigned = materialize(assign_replies(replies, having(requests, replies, _SUBJECT)))
+        assigned = materialize(assign_replies(replies, having(requests, replies, _SUBJECT).distinct()))
         run.quarantine(assigned)
         responses = accepted(assigned).select(
             "message_id",

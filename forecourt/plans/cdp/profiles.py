@@ -18,7 +18,7 @@ from forecourt.plans.cdp.consumers import PRODUCTS, current_consumers, ext_consu
 from forecourt.sources.documents import LINEAGE, delimited_rows
 from forecourt.sources.landing import ALL_TIME, FILE_ORDER, LINE_ORDER, LandingRange
 from forecourt.sources.links import active_links, with_link
-from forecourt.sources.tables import read_feed, read_links
+from forecourt.sources.tables import read_delimited_feed, read_links
 from forecourt.storage.layouts import CSV_WITH_HEADER, Folder, Table, WholeFiles
 from forecourt.storage.scratch import materialize
 from forecourt.storage.warehouse import Warehouse
@@ -109,9 +109,10 @@ def current_profiles(spark: SparkSession, source: str, target: str | None) -> Da
     """The profiles stored in `target`, or without one those that loading all of `source` would give."""
     if target:
         return Warehouse.existing(spark, target).read(PROFILES)
-    versions = match_versions(match_lines(read_feed(spark, source, "match_result")))
+    versions = match_versions(match_lines(read_delimited_feed(spark, source, "match_result")))
     profiles = materialize(fold(versions, PROFILE_KEY, FILE_ORDER, _MATCH_POLICY))
-    return apply_scores(profiles, materialize(score_lines(read_feed(spark, source, "score_summary"), profiles)), "left")
+    lines = materialize(score_lines(read_delimited_feed(spark, source, "score_summary"), profiles))
+    return apply_scores(profiles, lines, "left")
 
 
 def identity_match_load(
@@ -128,7 +129,8 @@ def identity_match_load(
     """
     warehouse = Warehouse(spark, target)
     with warehouse.run("identity_match_load") as run:
-        lines = run.stage(match_lines(run.unseen(read_feed(spark, source, "match_result", landed, folder), "file_id")))
+        files = run.unseen(read_delimited_feed(spark, source, "match_result", landed, folder), "file_id")
+        lines = run.stage(match_lines(files))
         run.merge(PROFILES, match_versions(lines), FILE_ORDER, _MATCH_POLICY)
         run.quarantine(lines.select(*LINEAGE, "line_no", "raw", "reason"))
     return warehouse.read(PROFILES).drop(*_SCORES)
@@ -150,7 +152,7 @@ def score_update(
     warehouse = Warehouse(spark, target)
     identity_match_load(spark, source, warehouse.root, landed)
     with warehouse.run("score_update") as run:
-        files = run.unseen(read_feed(spark, source, "score_summary", landed, folder), "file_id")
+        files = run.unseen(read_delimited_feed(spark, source, "score_summary", landed, folder), "file_id")
         lines = run.stage(score_lines(files, run.read(PROFILES)))
         run.quarantine(lines.select(*LINEAGE, "line_no", "ext_consumer_id", "raw", "reason"))
         skipped = lines.groupBy(*LINEAGE).agg(F.count("*").alias("lines"), F.count("reason").alias("skipped"))
@@ -174,8 +176,8 @@ def score_summary_batching(
     """
     dealers = active_links(read_links(spark, source), "cdp")
     with Warehouse(spark, target).run("score_summary_batching") as run:
-        files = run.unseen(read_feed(spark, source, "score_summary", landed, folder), "file_id")
-        run.report("inactive_dealers", lacking(files.select(*LINEAGE), dealers, ["dealer_code"]))
+        files = run.unseen(read_delimited_feed(spark, source, "score_summary", landed, folder), "file_id")
+        run.report("inactive_dealers", lacking(files.select(*LINEAGE).distinct(), dealers, ["dealer_code"]))
         lines = run.stage(summary_lines(having(files, dealers, ["dealer_code"])))
         run.quarantine(lines.select(*LINEAGE, "line_no", "raw", "reason"))
         batched = materialize(number_batches(accepted(lines), ["file_id"], ["line_no"], batch_size))

@@ -20,7 +20,7 @@ from forecourt.plans.dms.catalog import (
 from forecourt.plans.dms.order_lines import lines_to_orders
 from forecourt.sources.documents import RECORD, delimited_rows, line_records
 from forecourt.sources.landing import ALL_TIME, LandingRange
-from forecourt.sources.tables import read_feed
+from forecourt.sources.tables import read_delimited_feed
 
 # The exports' headers in lower case, by our column names.
 ORDER_HEADERS = {
@@ -156,7 +156,7 @@ def repair_order_history_format(
     Reads the feed `ro_history`, which has a line per operation; an order's first line gives its other
     values. Bad lines and lines without an order number are quarantined. Returns the new orders.
     """
-    files = read_feed(spark, source, "ro_history", landed, folder)
+    files = read_delimited_feed(spark, source, "ro_history", landed, folder)
     orders = REPAIR_ORDER_ZONE.ingest("ro_history", files, format_order_history, target)
     return orders.withColumn("mileage", F.col("mileage").cast("int")).select(
         "file_id", "ro_no", "open_date", "total_amount", "vin", "customer_no", "mileage", "new_or_used", "op_codes"
@@ -175,7 +175,7 @@ def vehicle_sale_history_format(
     Reads the feed `sale_history`, a CSV line per sale with any of `SALE_HEADERS`, and returns the new
     sales.
     """
-    files = read_feed(spark, source, "sale_history", landed, folder)
+    files = read_delimited_feed(spark, source, "sale_history", landed, folder)
     return VEHICLE_SALE_ZONE.ingest("sale_history", files, format_sale_history, target)
 
 
@@ -191,5 +191,5 @@ def appointment_history_format(
     Reads the feed `appointment_history`, whose times are epoch milliseconds, and returns the new
     appointments.
     """
-    files = read_feed(spark, source, "appointment_history", landed, folder)
+    files = read_delimited_feed(spark, source, "appointment_history", landed, folder)
     return APPOINTMENT_ZONE.ingest("appointment_history", files, format_appointment_history, target)

@@ -13,7 +13,7 @@ from forecourt.functions.text import first_filled, or_null, strip
 from forecourt.plans.inventory.catalog import CERTIFIED_MARK, FLAT_LAYOUT, INVENTORY_ZONE
 from forecourt.sources.documents import delimited_rows, line_records
 from forecourt.sources.landing import ALL_TIME, LandingRange
-from forecourt.sources.tables import read_feed
+from forecourt.sources.tables import read_delimited_feed
 
 OPTION_LENGTH = 255
 
@@ -61,7 +61,7 @@ def inventory_flat_format(
     Reads the feed `stock_flat`; columns may be missing or in any order. `style` is 'new_used' or
     'yes_no', by how the provider fills `IsNew`. Bad lines are quarantined. Returns the new records.
     """
-    files = read_feed(spark, source, "stock_flat", landed, folder)
+    files = read_delimited_feed(spark, source, "stock_flat", landed, folder)
     return INVENTORY_ZONE.ingest("stock_flat", files, lambda new: format_flat_stock(new, style), target).drop("raw")
 
 

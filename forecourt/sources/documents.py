@@ -14,9 +14,11 @@ from forecourt.functions.delimited import Dialect, lines
 from forecourt.functions.json_text import parse_json
 from forecourt.functions.text import empty, or_blank, strip
 from forecourt.functions.xml_text import parse_xml
+from forecourt.operators.joins import lookup
 from forecourt.operators.mapping import with_computed
 from forecourt.operators.rules import first_that_applies
 from forecourt.operators.sizing import spread
+from forecourt.storage.scratch import materialize
 
 LINEAGE = ("file_id", "landed_at", "dealer_code", "path")
 RECORD = (*LINEAGE, "position", "reason")
@@ -60,16 +62,25 @@ def split_lines(
 ) -> DataFrame:
     """One row per non-empty line of each file, with `line_no`, `line`, `fields` and the file's `header`.
 
-    The header is line 0, and an empty file has only that line. `of_header` names further values
-    to work out from `header` once per file.
+    `files` has a row per file with its `body`, or already a row per line. The header is line 0, and
+    an empty body has only that line. `of_header` names further values to work out from `header`
+    once per file.
     """
-    texts = with_computed(spread(files, "file_id"), _lines=lines(or_blank("body")))
-    header = F.transform(dialect.fields(F.col("_lines")[0]), lambda name: header_name(name))
-    headed = with_computed(texts, header=header, _empty=empty("body"))
-    if of_header:
-        headed = with_computed(headed, **of_header)
-    kept = [name for name in headed.columns if name not in ("body", "_lines")]
-    numbered = headed.select(*kept, F.posexplode("_lines").alias("line_no", "line")).where("line <> '' OR line_no = 0")
+
+    def with_header(rows: DataFrame, line: Column, is_empty: Column) -> DataFrame:
+        header = F.transform(dialect.fields(line), lambda name: header_name(name))
+        headed = with_computed(rows, header=header, _empty=is_empty)
+        return with_computed(headed, **of_header) if of_header else headed
+
+    if "body" in files.columns:
+        texts = with_computed(spread(files, "file_id"), _lines=lines(or_blank("body")))
+        headed = with_header(texts, F.col("_lines")[0], empty("body"))
+        kept = [name for name in headed.columns if name not in ("body", "_lines")]
+        numbered = headed.select(*kept, F.posexplode("_lines").alias("line_no", "line"))
+    else:
+        headers = with_header(files.where("line_no = 0"), F.col("line"), F.lit(False))
+        numbered = lookup(files, materialize(headers.select("file_id", "header", "_empty", *of_header)), ["file_id"])
+    numbered = numbered.where("line <> '' OR line_no = 0")
     reason = first_that_applies(empty_file=F.col("_empty"), bad_line=F.size("fields") != F.size("header"))
     return with_computed(numbered, fields=dialect.fields("line")).withColumn("reason", reason).drop("_empty")
 

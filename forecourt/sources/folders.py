@@ -1,10 +1,14 @@
 """Deliveries that lie in a folder as plain or compressed files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from forecourt.functions.base import ColumnOrName, named
 from forecourt.functions.text import first_filled
+from forecourt.operators.joins import lookup
 from forecourt.session import allow_repeated_json_members
+from forecourt.sources.landing import ALL_TIME, LandingRange
+from forecourt.storage.scratch import materialize
 
 _LANDING_PATH = r"/([^/]+/[^/]+/([^/]+)/[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}/.+)\z"
 _DEALER_FOLDER = r"/(([^/]+)/[^/]+)\z"
@@ -18,7 +22,37 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     with '_' or '.' are still being written and are left out.
     """
     allow_repeated_json_members(spark)
-    texts = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    return _with_lineage(spark.read.text(folder, wholetext=True, recursiveFileLookup=True), body="value")
+
+
+def read_folder_lines(spark: SparkSession, folder: str, landed: LandingRange = ALL_TIME) -> DataFrame:
+    """Like `read_landing_folder`, with a row per `line` in place of a body, for files of any size.
+
+    `line_no` is 0 on a file's first non-empty line. Spark reads a large file in splits; each
+    numbers its own lines, and the sizes of the splits before it are added, so no text is sorted.
+    """
+    texts = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+    lines = _with_lineage(texts, line=F.regexp_replace("value", r"\r\z", ""), split="_metadata.file_block_start")
+    placed = materialize(landed.select(lines).withColumn("place", F.monotonically_increasing_id()))
+
+    splits = placed.groupBy("file_id", "split").agg(
+        F.count("*").alias("lines"),
+        F.min("place").alias("first_place"),
+        F.min(F.when(F.col("line") != "", F.col("place"))).alias("first_filled"),
+    )
+    in_file = Window.partitionBy("file_id")
+    shift = F.sum("lines").over(in_file.orderBy("split")) - F.col("lines") - F.col("first_place")
+    header_no = F.min(F.col("first_filled") + F.col("shift")).over(in_file)
+    shifts = splits.withColumn("shift", shift).select("file_id", "split", (F.col("shift") - header_no).alias("shift"))
+    return (
+        lookup(placed, materialize(shifts), ["file_id", "split"], "inner")
+        .withColumn("line_no", F.expr("int(place + shift)"))
+        .where("line_no >= 0")
+        .drop("split", "place", "shift")
+    )
+
+
+def _with_lineage(texts: DataFrame, **content: ColumnOrName) -> DataFrame:
     address, modified = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
     location = F.regexp_replace(F.url_decode(F.replace(address, F.lit("+"), F.lit("%2B"))), r"\.gz\z", "")
     path, dealer_code = (
@@ -30,5 +64,5 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
         modified.alias("landed_at"),
         dealer_code.alias("dealer_code"),
         path.alias("path"),
-        F.col("value").alias("body"),
+        *named(content),
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.session import allow_repeated_json_members
-from forecourt.sources.folders import read_landing_folder
+from forecourt.sources.folders import read_folder_lines, read_landing_folder
 from forecourt.sources.landing import ALL_TIME, LandingRange
 from forecourt.sources.row_files import ROW_READERS
 from forecourt.sources.schemas import SCHEMAS
@@ -19,7 +19,7 @@ def read_table(
 ) -> DataFrame:
     """A raw table, or the rows of the partner's delimited files in `folder` if one is given."""
     if folder:
-        return ROW_READERS[name](landed.select(read_landing_folder(spark, folder)))
+        return ROW_READERS[name](read_folder_lines(spark, folder, landed))
     allow_repeated_json_members(spark)
     return landed.select(spark.read.schema(SCHEMAS[name]).parquet(table_path(source, name)))
 
@@ -35,3 +35,10 @@ def read_feed(
     if folder:
         return landed.select(read_landing_folder(spark, folder))
     return read_table(spark, source, "landed_files", landed).where(F.col("feed") == feed).drop("feed")
+
+
+def read_delimited_feed(
+    spark: SparkSession, source: str, feed: str, landed: LandingRange = ALL_TIME, folder: str | None = None
+) -> DataFrame:
+    """Like `read_feed`, as input for `delimited_rows`; the files in a folder come line by line."""
+    return read_folder_lines(spark, folder, landed) if folder else read_feed(spark, source, feed, landed)

@@ -36,9 +36,8 @@ def suppress_bursts(run: Run, batch: DataFrame, interval: timedelta) -> None:
     run.quarantine(messages.where(empty("crm_consumer_id")).distinct().withColumn("reason", F.lit("no_consumer_id")))
     candidates = PASSED_LEADS.conform(messages.where(filled("crm_consumer_id")))
     recent = run.read(RECENT_PASSES)
-    passed = run.append(
-        PASSED_LEADS, throttle(candidates, ["crm_consumer_id"], "landed_at", "message_id", interval, recent)
-    )
+    passing = throttle(candidates, ["crm_consumer_id"], "landed_at", "message_id", interval, recent, run.stage)
+    passed = run.append(PASSED_LEADS, passing)
 
     now = batch.agg(F.max(F.unix_micros("landed_at"))).first()[0]
     if now is not None:

@@ -1,5 +1,7 @@
 """Daily runs, overlapping ranges and reruns must give what a single run over everything gives."""
 
+import threading
+from contextlib import nullcontext
 from functools import reduce
 
 import pytest
@@ -8,6 +10,7 @@ from pyspark.sql import DataFrame
 from forecourt import jobs
 from forecourt.plans.dms.repair_orders import REPAIR_ORDERS
 from forecourt.plans.inventory.snapshots import INVENTORY, VEHICLES
+from forecourt.session import LARGE_TABLE_BYTES
 from forecourt.sources.landing import LandingRange
 from forecourt.storage.warehouse import Warehouse
 from tests.models import expected_rows
@@ -24,6 +27,8 @@ LOADERS = """
     customer_optin_backfill lead_load lead_all_feeds_load crm_consumer_upsert crm_consumer_patch lead_update_apply
     lead_salesperson_sync lead_activity_load listing_event_load inventory_snapshot_load consumer_load
     score_update privacy_request_completion booking_load customer_optin_requests""".split()
+# All loaders work on one warehouse at the same time, but these two have a table in common.
+SHARING_THE_OP_CODES = {"repair_order_op_code_load", "appointment_load"}
 # Jobs that read stored tables, with the loaders that fill them.
 READERS = {
     "repair_order_search": ["repair_order_load", "repair_order_op_code_load"],
@@ -56,20 +61,35 @@ def shared_target(tmp_path_factory):
 @pytest.fixture(scope="module")
 def loaded(spark, damaged_whole_files, shared_target):
     """Runs a loader over all ranges, once per test run, and gives its result after each."""
-    results = {}
+    results, catalog_lock = {}, threading.Lock()
 
     def load(job):
         if job not in results:
             run = getattr(jobs, job)
-            results[job] = [run(spark, damaged_whole_files, shared_target, landed) for landed in OVERLAPPING_RANGES]
+            with catalog_lock if job in SHARING_THE_OP_CODES else nullcontext():
+                results[job] = [run(spark, damaged_whole_files, shared_target, landed) for landed in OVERLAPPING_RANGES]
         return results[job]
 
     return load
 
 
 @pytest.mark.parametrize("job", LOADERS)
-def test_consecutive_loads_give_the_table_of_one_load(loaded, damaged_whole_files, job):
-    assert_same_rows(fixed_columns(job, loaded(job)[-1]), expected_rows(job, damaged_whole_files))
+def test_consecutive_loads_give_the_table_of_one_load(loaded, damaged_whole_files, side_by_side, job):
+    def check(job):
+        assert_same_rows(fixed_columns(job, loaded(job)[-1]), expected_rows(job, damaged_whole_files))
+
+    side_by_side(check)
+
+
+@pytest.mark.parametrize("job", ["repair_order_load", "vehicle_sale_load", "appointment_load", "consumer_audit_log"])
+def test_consecutive_loads_into_large_tables(spark, damaged_whole_files, target, settings, side_by_side, job):
+    def check(job):
+        for landed in OVERLAPPING_RANGES:
+            table = getattr(jobs, job)(spark, damaged_whole_files, f"{target}/{job}", landed)
+        assert_same_rows(fixed_columns(job, table), expected_rows(job, damaged_whole_files))
+
+    with settings({LARGE_TABLE_BYTES: "0"}):
+        side_by_side(check)
 
 
 @pytest.mark.parametrize("job", READERS)

@@ -137,7 +137,8 @@ def test_admission_of_a_crowd_and_of_a_chain(spark, settings, dice, rows_per_tas
 
 
 @pytest.mark.parametrize("interval", [timedelta(minutes=5), timedelta(hours=7), timedelta(days=2)])
-def test_throttling_a_key_that_is_busy_for_days(spark, dice, interval):
+@pytest.mark.parametrize("rows_per_task", ["200", "100000"])
+def test_throttling_a_key_that_is_busy_for_days(spark, settings, dice, interval, rows_per_task):
     start = at("2025-03-01")
     times = sorted(start + timedelta(milliseconds=500 * dice.randrange(900_000)) for _ in range(9000))
     rows = [
@@ -150,8 +151,9 @@ def test_throttling_a_key_that_is_busy_for_days(spark, dice, interval):
             passed[key] = time
             expected.append((key, time, n))
     earlier = frame(spark, before.items(), "key string, time timestamp")
-    result = throttle(frame(spark, rows, "key string, time timestamp, n int"), ["key"], "time", "n", interval, earlier)
-    assert_same_rows(result, expected)
+    messages = frame(spark, rows, "key string, time timestamp, n int")
+    with settings({"spark.forecourt.rowsPerTask": rows_per_task}):
+        assert_same_rows(throttle(messages, ["key"], "time", "n", interval, earlier), expected)
 
 
 def test_filters(spark):

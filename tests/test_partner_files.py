@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from forecourt import jobs
 from forecourt.plans.dms.catalog import APPOINTMENT_ZONE, REPAIR_ORDER_ZONE, VEHICLE_SALE_ZONE
@@ -184,6 +185,21 @@ def test_order_lines_from_pipe_separated_files(spark, load_folder, target):
     assert_same_rows(rejected["line_no", "reason"], [(3, "unknown_dealer"), (4, "no_order_number")])
 
 
+def test_large_files_are_read_in_splits_and_keep_their_order(spark, settings, tmp_path):
+    codes = [f"é{no * 7919 % 3001}" for no in range(3000)]
+    texts = {
+        "a.csv": "\ufeff\r\n\r\nRO Number,Operation Codes\r\n" + "".join(f"1,{code}\r\n" for code in codes),
+        "b.csv": "operation codes,ro number\n" + "\n\n".join(f"{code},2" for code in reversed(codes)),
+    }
+    (folder := tmp_path / "D").mkdir()
+    for name, text in texts.items():
+        (folder / name).write_bytes(text.encode())
+    with settings({"spark.sql.files.maxPartitionBytes": "4000", "spark.sql.files.openCostInBytes": "0"}):
+        assert spark.read.text(str(folder)).select(F.spark_partition_id()).distinct().count() > 10
+        orders = jobs.repair_order_history_format(spark, "unused", folder=str(folder))
+    assert_same_rows(orders["ro_no", "op_codes.op_code"], [("1", codes), ("2", codes[::-1])])
+
+
 def test_consumers_from_csv_files(load_folder):
     text = "account_id,customer_id,phone_number,dms_vendor_name\nA,c,1,ELM"
     consumers = load_folder(jobs.consumer_load, "cdp", "service/consumers/D/2025/3/1/a.csv", text)

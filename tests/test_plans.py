@@ -4,6 +4,7 @@ import contextlib
 import io
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,6 +16,8 @@ from forecourt.plans.crm.lead_formats import format_polled_leads
 from forecourt.plans.dms.xml_feeds import format_xml_orders
 from forecourt.sources.landing import LandingRange
 from forecourt.sources.tables import read_feed
+from forecourt.storage.layouts import Folder
+from forecourt.storage.scratch import materialize
 
 
 def plan(rows) -> str:
@@ -38,6 +41,17 @@ def test_a_hot_key_in_a_lookup_is_split_even_between_two_aggregations(spark, set
         assert "skew=true" in plan(result)
 
 
+@pytest.mark.parametrize("order", [(), ("id",)])
+def test_a_hot_folder_is_written_by_several_tasks(spark, tmp_path, order):
+    key = F.expr("if(id % 2 = 0, 'hot', string(id % 7)) AS key")
+    rows = materialize(spark.range(400_000).select("id", key, F.sha1(F.col("id").cast("string")).alias("a|text")))
+    Folder("export", by=["key"], order=order).write(rows, str(tmp_path / "export"))
+    parts = [pq.read_table(path)["id"].to_pylist() for path in sorted(tmp_path.glob("export/key=hot/part-*"))]
+    ids = [value for part in parts for value in part]
+    assert (ids if order else sorted(ids)) == list(range(0, 400_000, 2))
+    assert max(map(len, parts)) < 100_000
+
+
 def test_first_rows_are_chosen_before_the_shuffle(spark):
     rows = spark.range(100).withColumn("key", F.col("id") % 3)
     assert re.search(r"row_number\(\), 1, Partial", plan(first_per_key(rows, ["key"], ["id"])))

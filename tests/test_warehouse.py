@@ -6,6 +6,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from forecourt.session import LARGE_TABLE_BYTES
+from forecourt.storage.files import Files
 from forecourt.storage.layouts import Folder, SchemaMismatch, Table
 from forecourt.storage.run import RowCountMismatch
 from forecourt.storage.scratch import scratch_path
@@ -100,6 +101,21 @@ def test_a_run_is_refused_only_if_what_it_used_has_changed(spark, warehouse, row
     assert_same_rows(warehouse.read(THINGS), [("a", 3), ("b", 1), (None, 1)])
 
 
+def test_a_run_whose_commit_number_is_taken_gets_the_next(spark, warehouse, rows, monkeypatch):
+    rename, records = Files.rename, Path(warehouse.root) / "commits"
+
+    def rename_too_late(files, path, new_path):
+        monkeypatch.undo()
+        Path(new_path).write_text(next(records.glob("0*.json")).read_text())
+        return rename(files, path, new_path)
+
+    monkeypatch.setattr(Files, "rename", rename_too_late)
+    with warehouse.run("second") as run:
+        run.append(OTHERS, rows(("x", 1)))
+    assert warehouse.commit_no == 3
+    assert_same_rows(Warehouse(spark, warehouse.root).read(OTHERS), [("x", 1)])
+
+
 def test_a_replacing_export_leaves_only_the_newest_in_force(warehouse, rows):
     for value in (1, 2):
         with warehouse.run("export") as run:
