@@ -13,11 +13,10 @@ from forecourt.functions.numbers import to_int, to_number
 from forecourt.functions.text import empty, filled, labelled_digits
 from forecourt.functions.times import to_date
 from forecourt.operators.dedupe import first_per_key
-from forecourt.operators.joins import flag_known
 from forecourt.operators.merge import Policy, fold
 from forecourt.operators.rules import accepted, screen
 from forecourt.sources.landing import ALL_TIME, FILE_ORDER, LandingRange
-from forecourt.sources.links import active_links, for_each_dms_link
+from forecourt.sources.links import for_each_dms_link
 from forecourt.sources.tables import read_links, read_table
 from forecourt.storage.layouts import Table
 from forecourt.storage.run import Run
@@ -47,12 +46,12 @@ ORDER_POLICY = Policy(
     latest_known=["open_date", "close_date", "advisor", "total_amount", "comments"],
     total=["versions"],
 )
-_ORDER_IN_FILE = ("file_id", "dealer_code", "ro_no")
+_VERSION_OR_LINE = ("file_id", *ORDER_KEY, "rejected_line_no")
 
 
 def order_versions(lines: DataFrame, links: DataFrame) -> DataFrame:
     """Each version of an order with typed values, once per link of its dealer."""
-    first_lines = first_per_key(lines.where(filled("ro_no")), _ORDER_IN_FILE, ["line_no"])
+    first_lines = first_per_key(lines.where(filled("ro_no")), ["file_id", "dealer_code", "ro_no"], ["line_no"])
     return for_each_dms_link(_typed(first_lines), links)
 
 
@@ -61,18 +60,15 @@ def screened_versions(lines: DataFrame, links: DataFrame) -> DataFrame:
 
     The lines are by far the largest input, so one pass over them serves the tables and the quarantine.
     """
-    linked = flag_known(lines, active_links(links, "dms"), ["dealer_code"], "_linked")
-    screened = screen(linked, no_order_number=empty("ro_no"), unknown_dealer=~F.col("_linked"))
+    linked = for_each_dms_link(lines, links, "left")
+    screened = screen(linked, no_order_number=empty("ro_no"), unknown_dealer=F.col("link_id").isNull())
     is_rejected = F.col("reason").isNotNull()
-    apart = screened.withColumn("rejected_line_no", F.when(is_rejected, F.col("line_no")))
-    kept = first_per_key(apart, [*_ORDER_IN_FILE, "rejected_line_no"], ["line_no"]).withColumns(
-        {
-            "line": F.when(is_rejected, F.struct(*lines.columns)),
-            # Without its dealer, a rejected line isn't copied to each of the dealer's links.
-            "dealer_code": F.when(~is_rejected, F.col("dealer_code")),
-        }
+    # A rejected line belongs to no link, and is a group of its own.
+    keyed = screened.withColumns(
+        {"link_id": F.when(~is_rejected, F.col("link_id")), "rejected_line_no": F.when(is_rejected, F.col("line_no"))}
     )
-    return for_each_dms_link(_typed(kept.drop("_linked")), links, "left")
+    kept = first_per_key(keyed, _VERSION_OR_LINE, ["line_no"])
+    return _typed(kept.withColumn("line", F.when(is_rejected, F.struct(*lines.columns))))
 
 
 def apply_order_lines(run: Run, lines: DataFrame, links: DataFrame) -> None:
@@ -80,7 +76,7 @@ def apply_order_lines(run: Run, lines: DataFrame, links: DataFrame) -> None:
 
     What was loaded is remembered by version, not by file, so a file's later lines may come in a later run.
     """
-    screened = run.unseen(run.stage(screened_versions(lines, links)), "file_id", *ORDER_KEY, "rejected_line_no")
+    screened = run.unseen(run.stage(screened_versions(lines, links)), *_VERSION_OR_LINE)
     run.quarantine(screened.select("line.*", "reason"))
     versions = accepted(screened)
     run.expect_rows(_merge(run, versions), versions.select(*ORDER_KEY).distinct(), "repair orders")

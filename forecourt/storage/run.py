@@ -91,8 +91,9 @@ class Run:
             oldest, newest = rows.agg(F.min("landed_micros"), F.max("landed_micros")).first()
             overlap = before.where(F.col("landed_micros").between(oldest, newest))
             if not overlap.isEmpty():
-                # Staging tells Spark the overlap's size, so that a small one spares the input a shuffle.
-                rows = lacking(rows, self.stage(overlap), taken.schema.names, null_safe=True)
+                # Once the overlap is written, Spark knows its size, and a small one spares the input a
+                # shuffle. It isn't one of the run's stages, since a job's result may be read after the run.
+                rows = lacking(rows, materialize(overlap), taken.schema.names, null_safe=True)
         self.append(taken, rows.select(*taken.schema.names).distinct())
         return rows.drop("landed_micros")
 

@@ -50,7 +50,7 @@ READERS = {
 FORWARDERS = """
     repair_order_lines_format repair_order_xml_format inventory_csv_format lead_xml_format lead_adf_export
     lead_webhook_payloads appointment_adf_export consumer_file_batching sales_consumer_enrichment
-    privacy_response_export score_summary_batching""".split()
+    privacy_response_export score_summary_batching credential_redaction""".split()
 
 
 @pytest.fixture(scope="module")

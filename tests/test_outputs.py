@@ -65,7 +65,8 @@ def test_a_formatter_fills_the_zone_the_quarantine_and_its_findings(spark, bench
     assert bench.stored("ro_json_format_quarantine", "file_id", "reason") == [(2, "unreadable_file"), (3, "empty_file")]
     findings = bench.stored("ro_json_format_findings", "finding", "subject", "rows")
     assert ("all_null_column", "vehicle|vin", 0) in findings
-    assert ("missing_column", "vehicle|make", 0) in findings
+    assert ("all_null_column", "vehicle|make", 0) in findings
+    assert ("missing_column", "vehicle|stock_no", 0) in findings
     assert ("dropped", "empty_file", 1) in findings
     assert all(subject != "service_repair_order|ro_no" for _, subject, _ in findings)
 
