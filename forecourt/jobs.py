@@ -101,9 +101,14 @@ from forecourt.plans.monitoring.silence import (
     unanswered_pii_files,
 )
 from forecourt.streaming.alerts import support_alert_stream
+from forecourt.streaming.changes import (
+    appointment_change_event_stream,
+    load_change_event_stream,
+    sale_change_event_stream,
+)
 from forecourt.streaming.consumers import consumer_stream_dead_letters
 from forecourt.streaming.crm import activity_event_stream, lead_stream_dedupe
-from forecourt.streaming.dms import appointment_stream_load, load_change_event_stream, repair_order_stream_load
+from forecourt.streaming.dms import appointment_stream_load, repair_order_stream_load
 from forecourt.streaming.inventory import inventory_stream_load
 
 __all__ = [
@@ -111,6 +116,7 @@ __all__ = [
     "appointment_adf_export",
     "appointment_all_feeds_load",
     "appointment_bundle_format",
+    "appointment_change_event_stream",
     "appointment_conversion",
     "appointment_history_format",
     "appointment_json_format",
@@ -212,6 +218,7 @@ __all__ = [
     "repair_order_set_merge",
     "repair_order_stream_load",
     "repair_order_xml_format",
+    "sale_change_event_stream",
     "sale_import_copy",
     "sales_consumer_enrichment",
     "score_summary_batching",

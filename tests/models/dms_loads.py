@@ -341,3 +341,26 @@ def customer_lookup(t):
         link, line = max(owners, key=lambda link: link.link_id), last(x for x in lines if links[x.dealer_code])
         phones = [dms_formats.digits_after(label, line.phones) for label in ("Cell:", "Home:")]
         yield customer_no, "found", link.dealer_id, link.partner, line.first_name, line.last_name, line.email, *phones
+
+
+def change_events(t, table, mentions):
+    """From (delivery, dealer code, key) in arrival order, the event of each delivery and link."""
+    mentions, first_delivery = [mention for mention in mentions if mention[2]], {}
+    for delivery, code, key in mentions:
+        first_delivery.setdefault((code, key), delivery)
+    for (delivery, code), named in grouped(mentions, lambda mention: mention[:2]).items():
+        keys = sorted_set(key for *_, key in named)
+        new = sum(first_delivery[code, key] == delivery for key in keys)
+        yield from [(delivery, link.link_id, link.partner, code, table, keys, new) for link in t.links("dms", code)]
+
+
+@model
+def sale_change_event_stream(t):
+    mentions = [(deal.file_id, deal.dealer_code, get(last(deal.vehicles), "vin")) for deal in t.deal_records]
+    return change_events(t, "vehicle_sale", mentions)
+
+
+@model
+def appointment_change_event_stream(t):
+    mentions = [(m.message_id, m.dealer_code, m.appointment_no) for m in t.appointment_messages]
+    return change_events(t, "appointment", mentions)

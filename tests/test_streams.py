@@ -18,6 +18,8 @@ from tests.support import assert_same_rows, at, data_files, json_lines, rows_of,
 STREAMS = {
     "repair_order_stream_load": "ro_lines",
     "load_change_event_stream": "ro_lines",
+    "sale_change_event_stream": "deal_records",
+    "appointment_change_event_stream": "appointment_messages",
     "appointment_stream_load": "appointment_messages",
     "inventory_stream_load": "inventory_rows",
     "lead_stream_dedupe": "lead_records",
