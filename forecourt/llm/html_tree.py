@@ -27,6 +27,7 @@ _VOID = _names("area base br col embed hr img input link meta param source track
 _RAW_TEXT = _names("iframe noembed noframes noscript script style textarea title xmp")
 _FORMATTING = _names("a b big code em font i nobr s small strike strong tt u")
 _WRAPPERS = _names("html head body")
+_FOREIGN = _names("svg math")
 _TABLE_PARTS = CELLS | ROW_GROUPS | _names("tr caption colgroup")
 _TABLE_SCOPE = _names("table template")
 _SCOPE = _TABLE_SCOPE | CELLS | _names("applet button caption marquee object")
@@ -78,7 +79,7 @@ def parse(html: str) -> Element:
 
 def _tokens(html: str) -> Iterator[tuple[str, str, str]]:
     """Triples of "text", "start" or "end", the text or tag name, and a start tag's attributes as written."""
-    at = 0
+    at = foreign = 0
     while markup := _MARKUP.search(html, at):
         if markup.start() > at:
             yield "text", _decoded(html[at : markup.start()]), ""
@@ -87,7 +88,13 @@ def _tokens(html: str) -> Iterator[tuple[str, str, str]]:
             continue
         name = markup["name"].lower()
         yield "end" if markup["end"] else "start", name, markup["attributes"]
-        if name in _RAW_TEXT and not markup["end"]:
+        if markup["end"]:
+            foreign = max(foreign - (name in _FOREIGN), 0)
+        elif (foreign or name in _FOREIGN) and markup["attributes"].endswith("/"):
+            yield "end", name, ""
+        elif name in _FOREIGN:
+            foreign += 1
+        elif name in _RAW_TEXT:
             end = re.compile(rf"</{name}[\s/>]|\Z", re.IGNORECASE | re.ASCII).search(html, at).start()
             yield "text", _decoded(html[at:end]) if name in ("textarea", "title") else html[at:end], ""
             at = end
@@ -120,7 +127,7 @@ class _TreeBuilder:
         if name in HEADINGS and self.open[-1].name in HEADINGS:
             self.open.pop()
         self.add(element := Element(name, attributes))
-        if name in _VOID or written.endswith("/") and (name in ("svg", "math") or self._find({"svg", "math"}, ())):
+        if name in _VOID:
             return
         if len(self.open) < _MAX_DEPTH or name in _RAW_TEXT:
             self.open.append(element)
