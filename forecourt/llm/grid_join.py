@@ -140,7 +140,8 @@ def _close_blocks(ordered: DataFrame, blocks: int, axes: int, reach: float) -> D
             F.array(*[F.max(F.col("high")[axis]) for axis in range(axes)]).alias("high"),
         )
 
-    gaps = [f"pow(greatest(left_low[{i}] - right_high[{i}], right_low[{i}] - left_high[{i}], 0), 2)" for i in range(axes)]
+    gap = "pow(greatest(left_low[{0}] - right_high[{0}], right_low[{0}] - left_high[{0}], 0), 2)"
+    distance = F.expr(" + ".join(map(gap.format, range(axes))))
     boxes = stage(enclosed(ordered.selectExpr("block", "point AS low", "point AS high"), 1))
     pairs = ordered.sparkSession.range(1).selectExpr("id AS left", "id AS right")
     for level in reversed(range(math.ceil(math.log(blocks + 2, _FAN_OUT)))):
@@ -149,7 +150,7 @@ def _close_blocks(ordered: DataFrame, blocks: int, axes: int, reach: float) -> D
             parts = F.sequence(F.col(side) * _FAN_OUT, (F.col(side) + 1) * _FAN_OUT - 1)
             pairs = pairs.withColumn(side, F.explode(parts))
             pairs = pairs.join(intervals.toDF(side, f"{side}_low", f"{side}_high"), side)
-        pairs = stage(pairs.where(F.expr("left <= right") & (F.expr(" + ".join(gaps)) <= reach)).select(*TILE))
+        pairs = stage(pairs.where(F.expr("left <= right") & (distance <= reach)).select(*TILE))
     return pairs
 
 

@@ -21,6 +21,8 @@ _SPACED = HEADINGS | {"blockquote", "dl", "figure", "hr", "listing", "p", "pre",
 _LISTS = frozenset(["dir", "menu", "ol", "ul"])
 _PREFORMATTED = frozenset(["listing", "pre", "textarea", "xmp"])
 _INDENTED = frozenset(["blockquote", "dd"])
+_GRID = CELLS | ROW_GROUPS | {"tr"}
+_VISIBILITY = {"visible": True, "hidden": False, "collapse": False}
 
 # Wider cells aren't padded to, and wider spans are narrowed, so that alignment can't multiply a page's size.
 _MAX_COLUMN_WIDTH = 60
@@ -61,7 +63,7 @@ def render(element: Element) -> str:
 def title_of(element: Element) -> str | None:
     if element.name == "title":
         return _WHITE_SPACE.sub(" ", "".join(element.children)).strip(" ")
-    inner = (child for child in element.children if isinstance(child, Element) and child.name not in ("svg", "template"))
+    inner = (node for node in element.children if isinstance(node, Element) and node.name not in ("svg", "template"))
     return next((title for title in map(title_of, inner) if title is not None), None)
 
 
@@ -97,7 +99,7 @@ class _Flow:
         if _unseen(element, style):
             return
         inherited = self._visible, self._preformatted, self._numbers
-        self._visible = {"visible": True, "hidden": False, "collapse": False}.get(style.get("visibility"), self._visible)
+        self._visible = _VISIBILITY.get(style.get("visibility"), self._visible)
         if "white-space" in style or name in _PREFORMATTED:
             self._preformatted = style.get("white-space", "pre").startswith(("pre", "break"))
         if name in _LISTS:
@@ -135,7 +137,7 @@ class _Flow:
         groups = sorted(_shown(table, ROW_GROUPS | {"tr"}), key=lambda g: (g.name != "thead", g.name == "tfoot"))
         rows = [row for group in groups for row in ([group] if group.name == "tr" else _shown(group, {"tr"}))]
         for holder in [table, *[group for group in groups if group.name != "tr"], *rows]:
-            self._add_all([c for c in holder.children if isinstance(c, str) or c.name not in {"tr", *CELLS, *ROW_GROUPS}])
+            self._add_all([node for node in holder.children if isinstance(node, str) or node.name not in _GRID])
         self._add_lines(_aligned([[(cell, self._box([cell])) for cell in _shown(row, CELLS)] for row in rows]), "")
 
     def _add_text(self, text: str) -> None:

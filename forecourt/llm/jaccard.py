@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm import arrays
-from forecourt.llm.frames import Input, digest, on_all_cores, stage
+from forecourt.llm.frames import DOCUMENT_KEY, Input, digest, on_all_cores, stage
 from forecourt.llm.links import TALLY, Tally, distinct_contents, link_classes
 from forecourt.llm.tiles import compare_tiles, route_to_tiles
+from forecourt.operators.dedupe import first_per_key
 
 _BLOCK_BYTES = 2 << 20
 _BYTES_IN_CACHE = 1 << 18
@@ -130,13 +131,16 @@ def jaccard_join(
 def drop_near_duplicates(
     documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options
 ) -> DataFrame:
-    """One row of each class of `jaccard_join`: that with the smallest id, once even if it was given twice."""
+    """One row of each class of `jaccard_join`: that with the smallest id, where null comes first.
+
+    Of rows that agree in id and text, the first by its other columns stays.
+    """
     given = Input(documents)
-    rows = given.keyed(id_column, text_column).withColumn("key", F.struct("doc", "variant"))
-    classed = jaccard_join(rows, id_column="key", text_column=given.name(text_column), **options)
-    firsts = classed.where("key = class_id")
-    # Only rows with a link can be repeats, so the others aren't shuffled again.
-    return given.with_results(firsts.where("n_links = 0").union(firsts.where("n_links > 0").dropDuplicates(["key"])))
+    rows = given.keyed(id_column, text_column)
+    keyed = rows.select(F.struct(*DOCUMENT_KEY).alias("key"), given[text_column].alias("text"))
+    firsts = jaccard_join(keyed, id_column="key", **options).where("key = class_id").select("key.*").distinct()
+    others = F.to_json(F.struct(*[name for name in rows.columns if name != given.name(text_column)]))
+    return given.with_results(first_per_key(rows, DOCUMENT_KEY, [others]).join(firsts, DOCUMENT_KEY, "left_semi"))
 
 
 def _band_hashes(grams: _Grams, banding: Banding) -> pa.Array:

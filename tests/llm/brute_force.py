@@ -48,7 +48,8 @@ def without_repeated_words(rows, length: int):
             first[window] = min(first.get(window, place), place)
     for doc_id, text in rows:
         words = words_of(text)
-        gone = {place[1] + i for window, place in windows(doc_id, words) if first[window] < place for i in range(length)}
+        starts = [place[1] for window, place in windows(doc_id, words) if first[window] < place]
+        gone = {start + i for start in starts for i in range(length)}
         yield doc_id, len(words), runs_of(gone), " ".join(word for at, word in enumerate(words) if at not in gone)
 
 
@@ -112,7 +113,8 @@ def cosine_classes(rows, threshold: float = 0.95):
             return [x / math.hypot(*vector) for x in vector]
 
     units = [(row, scaled) for row, (_, vector) in enumerate(rows) if (scaled := unit(vector))]
-    pairs = ((i, j) for (i, a), (j, b) in combinations(units, 2) if len(a) == len(b) and math.sumprod(a, b) >= threshold)
+    comparable = (pair for pair in combinations(units, 2) if len(pair[0][1]) == len(pair[1][1]))
+    pairs = ((i, j) for (i, a), (j, b) in comparable if math.sumprod(a, b) >= threshold)
     return classes([vec_id for vec_id, _ in rows], pairs)
 
 

@@ -26,10 +26,12 @@ SHOWN_TAGS = "a b blockquote br caption dd div dl h1 li ol p pre span table tbod
         ("&lt;a&gt; &amp; &copy &#x41;&nbsp;b 1 < 2 &#" + "9" * 5000, "<a> & © A b 1 < 2 �"),
         ("<a title='a > b' href=x>link</a><img alt=picture>", "link"),
         ("<ul><li>a<ul><li>b<li>c</ul><li>d<br>e</ul>f", "- a\n  - b\n  - c\n- d\n  e\n\nf"),
-        ("<ol start=9><li>a<li hidden>x<li>b<li value=20>c</ol><ol reversed><li>d<li>e", "9. a\n10. b\n20. c\n\n2. d\n1. e"),
+        ("<ol start=9><li>a<li hidden>x<li>b<li value=20>c</ol>", "9. a\n10. b\n20. c"),
+        ("<ol reversed><li>d<li>e", "2. d\n1. e"),
         ("<dl><dt>term<dd>meaning<dt>next</dl><blockquote>said</blockquote>", "term\n  meaning\nnext\n\n  said"),
         ("<table><tr><th>Name<th>n<tr><td>語<td>10<tr><td><td>7</table>", "Name  n\n語    10\n      7"),
-        ("<table><td rowspan=2>a<td>b<td>c<tr><td>d<br>e<td>f<tr><td colspan=2>g<td>h", "a  b  c\n   d  f\n   e\ng     h"),
+        ("<table><td rowspan=2>a<td>b<td>c<tr><td>d<br>e<td>f", "a  b  c\n   d  f\n   e"),
+        ("<table><td>a<td>b<td>c<tr><td colspan=2>g<td>h", "a  b  c\ng     h"),
         ("<table>stray<caption>cap</caption><tfoot><tr><td>foot<tbody><tr><td>body</table>", "stray\ncap\nbody\nfoot"),
         ("<table><tr><td><table><tr><td>a<td>b</table><td>c</table>", "a  b  c"),
         ("<head><title>t</title><style>p{}</style><script>x='</p>'</script></head>a<!-- <p>b -->c", "ac"),

@@ -33,7 +33,8 @@ def test_lines_go_as_by_brute_force(spark, max_edits, min_chars, block_rows):
     lines += [long := prose(rng, 5000), edited(rng, long, 2), *["", " \t"] * 5]
     rng.shuffle(lines)
     rows = [(30_000 + at, "\n".join(lines[at : at + 5])) for at in range(0, len(lines), 5)] + odd_documents(family=5)
-    cleaned = remove_repeated_lines(with_clashing_columns(documents(spark, rows)), max_edits, min_chars, block_rows=block_rows)
+    table = with_clashing_columns(documents(spark, rows))
+    cleaned = remove_repeated_lines(table, max_edits, min_chars, block_rows=block_rows)
     expected = without_repeated_lines(rows, max_edits, min_chars)
     assert results(cleaned, "doc_id", "n_lines", "n_removed", "kept_text") == counted(expected)
 

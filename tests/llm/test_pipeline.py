@@ -24,8 +24,8 @@ def source(spark, tmp_path_factory):
     rows = [(10_000 + doc_id, text) for doc_id, text, _ in labelled] + odd_documents(family=4)
     rows += [(ORIGINAL, text), (NEAR_COPY, f"{text} lokalo"), (EXACT_COPY, text)]
     rows = [(doc_id, text, [None, "a", "b"][(doc_id or 0) % 3], len(text or "")) for doc_id, text in rows]
-    table = with_clashing_columns(documents(spark, rows, COLUMNS)).withColumns(dict.fromkeys(RESULT_NAMES, F.lit("own")))
-    table.write.parquet(f"{folder}/documents.parquet")
+    table = with_clashing_columns(documents(spark, rows, COLUMNS))
+    table.withColumns(dict.fromkeys(RESULT_NAMES, F.lit("own"))).write.parquet(f"{folder}/documents.parquet")
     labels = documents(spark, [(10_000 + doc_id, quality) for doc_id, _, quality in labelled], LABELS)
     labels.write.parquet(f"{folder}/labels.parquet")
     return str(folder)
@@ -64,7 +64,8 @@ def test_spoiled_documents_go_and_clean_ones_stay(outputs):
 def test_repeated_lines_go_and_with_them_documents_that_have_no_others(outputs):
     cleaned = brute_force.without_repeated_lines(texts(outputs[1]))
     expected = [(doc_id, kept, len(kept)) for doc_id, lines, removed, kept in cleaned if removed < lines or not lines]
-    assert results(outputs[2].withColumn("text", F.expr("nvl(text, '')")), "doc_id", "text", "n_chars") == counted(expected)
+    found = outputs[2].withColumn("text", F.expr("nvl(text, '')"))
+    assert results(found, "doc_id", "text", "n_chars") == counted(expected)
     assert EXACT_COPY not in dict(texts(outputs[2]))
 
 

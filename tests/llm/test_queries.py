@@ -33,13 +33,13 @@ def covered(spans):
 
 def test_suffix_array_dedup(spark, source):
     cleaned = brute_force.without_repeated_bytes(table(source), 200)
-    expected = [(doc_id, size, covered(spans), len(spans), sha256(kept).hexdigest()) for doc_id, size, spans, kept in cleaned]
+    expected = [(no, size, covered(spans), len(spans), sha256(kept).hexdigest()) for no, size, spans, kept in cleaned]
     assert_same_rows(queries.suffix_array_dedup(spark, source), expected)
 
 
 def test_substring_dedup(spark, source):
     cleaned = brute_force.without_repeated_words(table(source), 20)
-    expected = [(doc_id, size, covered(spans), sha256(kept.encode()).hexdigest()) for doc_id, size, spans, kept in cleaned]
+    expected = [(no, size, covered(spans), sha256(kept.encode()).hexdigest()) for no, size, spans, kept in cleaned]
     assert_same_rows(queries.substring_dedup(spark, source), expected)
 
 
@@ -63,7 +63,8 @@ def test_source_mixing(spark, source):
         sizes[name] += len(brute_force.words_of(text))
     targets = brute_force.reshared_targets(sizes, dict(zip(sorted(sizes), cycle((5, 2, 1)))), 1.5, 2)
     mixed = queries.source_mixing(spark, source).where("taken IN (0, size, 2 * size)").drop("taken", "copies")
-    assert_same_rows(mixed, [(no, len(brute_force.words_of(text)), sizes[name], targets[name]) for no, text, name in rows])
+    expected = [(no, len(brute_force.words_of(text)), sizes[name], targets[name]) for no, text, name in rows]
+    assert_same_rows(mixed, expected)
 
 
 def test_best_fit_packing(spark, source):

@@ -1,7 +1,6 @@
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from forecourt.llm import sketches
 from tests.llm.brute_force import jaccard, shingles_of, words_of
@@ -29,7 +28,8 @@ def test_resemblance_and_containment_are_exact_for_short_texts_and_close_for_lon
     rng, pairs = random.Random(5), []
     for length in (10, 30, 800, 3000):
         shared, left, right = (prose(rng, length) for _ in range(3))
-        pairs += [(shared, shared), (shared, f"{shared} {left}"), (f"{shared} {left}", f"{right} {shared}"), (left, right)]
+        pairs += [(shared, shared), (shared, f"{shared} {left}")]
+        pairs += [(f"{shared} {left}", f"{right} {shared}"), (left, right)]
     a, b = sketches.sketch_of("a"), sketches.sketch_of("b")
     table = documents(spark, pairs, "a string, b string").withColumns({"x": a, "y": b})
     for row in table.select("a", "b", sketches.resemblance("x", "y"), sketches.containment("x", "y")).collect():
