@@ -30,7 +30,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove repeated lines and recount `n_chars`. A document that loses all its lines goes; one that had none stays."""
+    """Remove repeated lines and recount `n_chars`. A document that loses all its lines goes; one without any stays."""
     given = Input(docs)
     judged = remove_repeated_lines(given.rows, id_column=given.name("doc_id"), text_column=given.name("text"))
     changes = {"text": F.col("kept_text"), "n_chars": F.length("kept_text")}
