@@ -5,7 +5,7 @@ a wrong type can cost the members after it. Here a document goes through Spark's
 instead, so that a member of a wrong type reads as absent and nothing else is affected.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +14,9 @@ from pyspark.sql import types as T
 from forecourt.functions.base import ColumnOrName, col, let
 
 _OBJECT = "map<string,variant>"
+# A variant holds 128 MiB, and takes up to about three times the bytes of its text.
+_SURELY_ONE_VARIANT = 32 << 20
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "malformed"}
 
 
 def parse_json(text: ColumnOrName, schema: str, patch: Collection[str] = ()) -> Column:
@@ -26,6 +29,38 @@ def parse_json(text: ColumnOrName, schema: str, patch: Collection[str] = ()) ->
     return from_variant(_variant(col(text)), schema, patch)
 
 
+def parse_json_file(text: ColumnOrName, schema: str) -> Column:
+    """Like `parse_json`, for a text of any size.
+
+    One that is too large for a variant is read with a variant per entry of its outermost lists and maps.
+    If even that is impossible the job fails, since a well-formed file must not pass for an unreadable one.
+    """
+    text, declared = col(text), T.DataType.fromDDL(schema)
+    loose = _with_variant_leaves(declared)
+    in_parts = F.when(F.octet_length(text) > _SURELY_ONE_VARIANT, _in_parts(text, declared).try_cast(loose))
+    return let(F.coalesce(_variant(text).try_cast(loose), in_parts), lambda document: _narrow(document, declared))
+
+
+def literal_to_json(text: ColumnOrName) -> Column:
+    """Rewrite Python's notation, with its single-quoted strings and None, True and False. JSON stays as it is."""
+
+    def rewritten(pattern: str, whole: Column, each: Callable[[Column], Column]) -> Column:
+        return F.array_join(F.transform(F.regexp_extract_all(whole, F.lit(f"(?s){pattern}|."), 0), each), "")
+
+    def requoted(part: Column) -> Column:
+        return F.when(part == r"\'", "'").when(part == '"', r"\"").otherwise(part)
+
+    def token(part: Column) -> Column:
+        content = rewritten(r'[^\\"]++|\\.', F.substring(part, 2, F.length(part) - 2), requoted)
+        outside = part
+        for word, meaning in {"None": "null", "True": "true", "False": "false"}.items():
+            outside = F.replace(outside, F.lit(word), F.lit(meaning))
+        in_single_quotes = F.when(part.startswith("'") & (part != "'"), F.concat(F.lit('"'), content, F.lit('"')))
+        return in_single_quotes.when(part.startswith('"'), part).otherwise(outside)
+
+    return rewritten(r"""[^'"]++|'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+\"""", col(text), token)
+
+
 def from_variant(value: ColumnOrName, schema: str, patch: Collection[str] = ()) -> Column:
     """Like `parse_json`, for a member that was declared as variant because its layout varies."""
     declared = T.DataType.fromDDL(schema)
@@ -33,6 +68,12 @@ def from_variant(value: ColumnOrName, schema: str, patch: Collection[str] = ())
     return let(loose, lambda document: _narrow(document, declared, patch))
 
 
+def member(node: ColumnOrName, path: str, schema: str = "string") -> Column:
+    """The value at a dotted path in a variant, where a number picks from a list; null if it has another type."""
+    steps = "".join(f"[{step}]" if step.isdigit() else f"['{step}']" for step in path.split("."))
+    return from_variant(F.try_variant_get(node, f"${steps}", "variant"), schema)
+
+
 def set_member(text: ColumnOrName, path: Sequence[str], value: str) -> Column:
     """A JSON object's text with the member at `path` set to a string and all others kept."""
     return F.to_json(let(_variant(col(text)), lambda document: with_member(document, path, F.lit(value))))
@@ -65,6 +106,27 @@ def _variant(text: Column) -> Column:
     )
 
 
+def _in_parts(text: Column, declared: T.DataType) -> Column:
+    frame = T.StructType().add("document", _outline(declared)).add("malformed", "string")
+    parsed = F.from_json(F.concat(F.lit('{"document":'), text, F.lit("}")), frame, _STRICT)
+    complaint = F.raise_error("a JSON file is too large to be read whole, and its parts are too large or misshapen")
+    checked = let(parsed, lambda read: F.when(read["malformed"].isNull(), read["document"]).otherwise(complaint))
+    opens_rightly = F.ltrim(text, F.lit(" \t\r\n")).startswith("[" if isinstance(declared, T.ArrayType) else "{")
+    well_formed = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    return F.when(opens_rightly & well_formed, checked)
+
+
+def _outline(declared: T.DataType) -> T.DataType:
+    match declared:
+        case T.StructType():
+            return T.StructType([T.StructField(field.name, _outline(field.dataType)) for field in declared])
+        case T.ArrayType():
+            return T.ArrayType(T.VariantType())
+        case T.MapType():
+            return T.MapType(T.StringType(), T.VariantType())
+    return T.VariantType()
+
+
 def _with_variant_leaves(declared: T.DataType) -> T.DataType:
     match declared:
         case T.StructType():

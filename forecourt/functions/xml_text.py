@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from forecourt.functions.base import ColumnOrName, col, let
+from forecourt.functions.base import ColumnOrName, col, let, record
 from forecourt.functions.lists import or_empty
 from forecourt.functions.text import or_blank, or_null
 
@@ -21,6 +21,9 @@ _READ_OPTIONS = {
 # Spark stops reading at the root's closing tag; only comments and the like may come after it.
 _MISC = r"(?:[\s\x{FEFF}]++|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>]*>)*+"
 _ONE_ROOT = rf"(?s)\A{_MISC}<([^\s/>]++)(?>[^>]*/>|.*?</\1\s*>){_MISC}\z"
+# An element within the root may have its name. Then the last closing tag counts, if no earlier one ends the root.
+_ENDS_WITH_ROOT = rf"(?s)\A{_MISC}<([^\s/>]++).*</\1\s*>{_MISC}\z"
+_MARKUP = r"""(?s)<(?:!--.*?--|!\[CDATA\[.*?]]|\?.*?\?|(?:[^>"']++|"[^"]*+"|'[^']*+')*+)>"""
 
 _ILLEGAL_CHARACTERS = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
 _NEEDS_ESCAPING = r"[\x00-\x1F&<>\x{FFFE}\x{FFFF}]"
@@ -36,7 +39,7 @@ def parse_xml(text: ColumnOrName, schema: str) -> Column:
     text = col(text)
     parsed = F.from_xml(text, f"{schema}, {_MALFORMED} string", _READ_OPTIONS)
     checked = let(parsed, lambda root: F.when(root[_MALFORMED].isNull(), root.dropFields(_MALFORMED)))
-    return F.when(text.rlike(_ONE_ROOT), checked)
+    return F.when(text.rlike(_ONE_ROOT) | text.rlike(_ENDS_WITH_ROOT) & _has_one_root(text), checked)
 
 
 def parse_children(text: ColumnOrName, tag: str) -> Column:
@@ -68,3 +71,12 @@ def value_element(tag: str, value: ColumnOrName, required: bool = False) -> Colu
         escaped = F.replace(escaped, F.lit(character), F.lit(escape))
     content = F.when(text.rlike(_NEEDS_ESCAPING), escaped).otherwise(text)
     return F.concat(F.lit(f"<{tag}>"), content, F.lit(f"</{tag.split()[0]}>"))
+
+
+def _has_one_root(text: Column) -> Column:
+    def step(state: Column, tag: Column) -> Column:
+        deeper = F.when(tag.startswith("</"), -1).when(tag.endswith("/>"), 0).otherwise(1)
+        return record(depth=state["depth"] + deeper, outermost=state["outermost"] + (state["depth"] <= 0).cast("int"))
+
+    tags = F.filter(F.regexp_extract_all(text, F.lit(_MARKUP), 0), lambda markup: ~markup.rlike(r"\A<[!?]"))
+    return F.aggregate(tags, record(depth=F.lit(0), outermost=F.lit(0)), step)["outermost"] == 1

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.base import ColumnOrName, col, named
 from forecourt.functions.delimited import Dialect, lines
-from forecourt.functions.json_text import parse_json
+from forecourt.functions.json_text import parse_json_file
 from forecourt.functions.text import empty, or_blank, strip
 from forecourt.functions.xml_text import parse_xml
 from forecourt.operators.joins import lookup
@@ -31,7 +31,7 @@ def documents(files: DataFrame, parsed: Column) -> DataFrame:
 
 
 def json_documents(files: DataFrame, schema: str) -> DataFrame:
-    return documents(files, parse_json("body", schema))
+    return documents(files, parse_json_file("body", schema))
 
 
 def xml_documents(files: DataFrame, schema: str) -> DataFrame:
