@@ -13,20 +13,20 @@ def lookup(
 
     Spark splits a skewed join partition only if both sides come straight from a shuffle and
     nothing downstream relies on the join's partitioning. A table that was just aggregated by
-    the join key, or a following aggregation by it, would rule that out. Joining on the key
-    packed into a struct gives the join shuffles of its own. Spark still broadcasts a side
-    whose estimated or measured size is under its threshold. The key's hash goes first because
-    Spark sorts fastest by a leading number.
+    the join key, or a following aggregation by it, would rule that out. Joining on the key's hash
+    as well gives the join shuffles of its own, and Spark sorts fastest by a leading number. The
+    key columns themselves are compared plainly, so a filter on one reaches the scans of both sides.
+    Spark still broadcasts a side whose estimated or measured size is under its threshold.
 
     With `null_safe`, a null in the key matches a null.
     """
     # Equal values of different types have different hashes.
     hashed = [name for name in on if rows.schema[name].dataType == table.schema[name].dataType]
-    key = [f"xxhash64({', '.join(['0', *hashed])}) AS _hash", f"struct({', '.join(on)}) AS _key"]
-    if not null_safe:
-        table = table.dropna(subset=list(on))
-    values = table.selectExpr(*key, "*").drop(*on)
-    return rows.selectExpr("*", *key).join(values, ["_hash", "_key"], how).drop("_hash", "_key")
+    key_hash, equals = f"xxhash64({', '.join(['0', *hashed])})", "<=>" if null_safe else "="
+    values = table.selectExpr(f"{key_hash} AS _its_hash", *[f"{name} AS _its_{name}" for name in on], "*").drop(*on)
+    same_key = " AND ".join(["_hash = _its_hash", *[f"{name} {equals} _its_{name}" for name in on]])
+    joined = rows.selectExpr("*", f"{key_hash} AS _hash").join(values, F.expr(same_key), how)
+    return joined.drop("_hash", "_its_hash", *[f"_its_{name}" for name in on])
 
 
 def having(rows: DataFrame, table: DataFrame, on: Sequence[str], null_safe: bool = False) -> DataFrame:
