@@ -7,21 +7,26 @@ A request has the columns
     probes   a list of (token, since): it is refused if an admitted request claimed the token at
              or after that time and before this request
 
-Most requests share no token with another and are set aside at once. Whether one of the others
-is admitted depends on the fate of earlier ones, so the work on them goes in passes.
-A pass admits all requests that nothing open precedes and refuses what they block, which settles
-a crowd of requests for one token at once. What is left are chains, where each decision waits for
-the one before; a bounded number of each scope's earliest is then decided in order in one task.
+Most requests share no token with another and are set aside at once. Whether one of the others is
+admitted depends on the fate of earlier ones, so a scope that fits a task is decided there in order.
+A larger one is first divided into the sets of requests that tokens connect, which can't affect each other.
+
+A set that is still too large is worked off in passes. A pass admits all requests that nothing open precedes
+and refuses what they block, which settles a crowd of requests for one token at once. What is left are chains,
+where each decision waits for the one before; a bounded number of their earliest is then decided in order.
 """
 
+from bisect import bisect_left
+from collections.abc import Iterator
 from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.operators.components import connected_components
 from forecourt.operators.dedupe import first_per_key
-from forecourt.operators.joins import having, lacking
+from forecourt.operators.joins import having, lacking, lookup
 from forecourt.operators.ordered import descending, last_known, number_rows, over_earlier_rows
 from forecourt.session import rows_per_task
 from forecourt.storage.scratch import materialize
@@ -33,6 +38,43 @@ def refusals(requests: DataFrame) -> DataFrame:
     `token` is that of its first probe that hits, and `blocked_by` the earliest request it hits.
     """
     requests = materialize(_entangled(materialize(requests)))
+    if _large_scopes(requests).isEmpty():
+        return _refuse_in_order(requests)
+    requests = materialize(independent_scopes(requests))
+    large = materialize(_large_scopes(requests))
+    refused = _refuse_in_order(lacking(requests, large, ["scope"]))
+    if large.isEmpty():
+        return refused
+    return refused.union(_refuse_in_passes(materialize(having(requests, large, ["scope"]))))
+
+
+def independent_scopes(requests: DataFrame) -> DataFrame:
+    """The requests that share a token with another, each in the scope of those that tokens connect it with."""
+    mentions = _mentions(requests)
+    firsts = mentions.groupBy("token").agg(F.min("id").alias("b"))
+    edges = lookup(mentions.withColumnRenamed("id", "a"), firsts, ["token"], "inner")
+    scopes = connected_components(edges).selectExpr("scope", "node AS id", "struct(scope, component) AS connected")
+    return requests.join(scopes, ["scope", "id"]).withColumn("scope", F.col("connected")).drop("connected")
+
+
+def _large_scopes(requests: DataFrame) -> DataFrame:
+    return requests.groupBy("scope").count().where(F.col("count") > rows_per_task(requests.sparkSession))
+
+
+def _mentions(requests: DataFrame) -> DataFrame:
+    """Each request with the hash of each of its tokens; a collision only ties a few more requests together."""
+    tokens = requests.selectExpr("scope", "id", "explode(array_union(claims, probes.token)) AS token")
+    return tokens.withColumn("token", F.xxhash64("scope", "token"))
+
+
+def _entangled(requests: DataFrame) -> DataFrame:
+    """The requests that share a token with another."""
+    mentions = _mentions(requests).drop("scope")
+    shared = mentions.groupBy("token").count().where("count > 1")
+    return having(requests, having(mentions, shared, ["token"]), ["id"])
+
+
+def _refuse_in_passes(requests: DataFrame) -> DataFrame:
     limit = rows_per_task(requests.sparkSession)
     admitted, waiting = [], requests
     while True:
@@ -40,25 +82,17 @@ def refusals(requests: DataFrame) -> DataFrame:
         free = waiting.join(contested, "id", "left_anti")
         waiting = materialize(_unblocked(waiting.join(contested, "id", "left_semi"), free))
         queue = number_rows(waiting, ["scope"], ["at", "id"])
-        head, tail = queue.where(F.col("row_no") <= limit), queue.where(F.col("row_no") > limit)
-        in_turn = waiting.join(materialize(_admit_in_order(head)), "id", "left_semi")
+        head, tail = (queue.where(f"row_no {side} {limit}").select(*waiting.columns) for side in ("<=", ">"))
+        in_turn = materialize(head.join(_refuse_in_order(head), "id", "left_anti"))
         admitted += [free, in_turn]
         if tail.isEmpty():
             break
-        waiting = materialize(_unblocked(tail.select(*requests.columns), in_turn))
+        waiting = materialize(_unblocked(tail, in_turn))
 
     hits = _hits(requests, reduce(DataFrame.unionByName, admitted))
     return first_per_key(hits, ["id"], ["probe_no"]).select("id", "token", "blocked_by")
 
 
-def _entangled(requests: DataFrame) -> DataFrame:
-    """The requests that share a token with another. Tokens are hashed here; a collision only keeps a few more."""
-    tokens = requests.selectExpr("scope", "id", "explode(array_union(claims, probes.token)) AS token")
-    mentions = tokens.select("id", F.xxhash64("scope", "token").alias("token"))
-    shared = mentions.groupBy("token").count().where("count > 1")
-    return having(requests, having(mentions, shared, ["token"]), ["id"])
-
-
 def _hits(requests: DataFrame, holders: DataFrame) -> DataFrame:
     """Each probe that hits, with the earliest holder that it hits.
 
@@ -82,14 +116,24 @@ def _unblocked(requests: DataFrame, holders: DataFrame) -> DataFrame:
     return lacking(requests, _hits(requests, holders), ["id"])
 
 
-def _admit_in_order(requests: DataFrame) -> DataFrame:
-    def admit(queue: pa.Table) -> pa.Table:
-        claimed_at, ids = {}, []
-        for request in queue.sort_by("row_no").to_pylist():
-            probes = [probe for probe in request["probes"] if probe["token"] in claimed_at]
-            if all(claimed_at[probe["token"]] < probe["since"] for probe in probes):
-                claimed_at.update(dict.fromkeys(request["claims"], request["at"]))
-                ids.append(request["id"])
-        return pa.table({"id": pa.array(ids, pa.int64())})
-
-    return requests.groupBy("scope").applyInArrow(admit, "id bigint")
+def _refuse_in_order(requests: DataFrame) -> DataFrame:
+    def refuse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema({"id": pa.int64(), "token": pa.string(), "blocked_by": pa.int64()})
+        scope, holders = None, {}
+        for batch in batches:
+            refused = []
+            for request in batch.to_pylist():
+                if request["scope"] != scope:
+                    scope, holders = request["scope"], {}
+                for token, since in (probe.values() for probe in request["probes"]):
+                    held = holders.get(token, [])
+                    if (earliest := bisect_left(held, (since,))) < len(held):
+                        refused.append({"id": request["id"], "token": token, "blocked_by": held[earliest][1]})
+                        break
+                else:
+                    for token in request["claims"]:
+                        holders.setdefault(token, []).append((request["at"], request["id"]))
+            yield pa.RecordBatch.from_pylist(refused, schema)
+
+    in_order = requests.repartition("scope").sortWithinPartitions("scope", "at", "id")
+    return in_order.mapInArrow(refuse, "id bigint, token string, blocked_by bigint")
