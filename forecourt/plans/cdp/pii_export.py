@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.base import is_true, record
 from forecourt.functions.delimited import PIPE_CARET
+from forecourt.functions.text import or_blank
 from forecourt.functions.times import iso_clock, iso_text, runs_that_see, utc_date
 from forecourt.operators.joins import lookup
-from forecourt.operators.mapping import apply_mapping
 from forecourt.plans.cdp.consumers import CONSUMER_KEY, TEXTS, current_history, ext_consumer_id
 from forecourt.sources.landing import ALL_TIME, LINE_ORDER, LandingRange, instant
-from forecourt.storage.layouts import CSV_WITH_HEADER, Folder
+from forecourt.storage.layouts import Folder
+from forecourt.storage.run import Run
 from forecourt.storage.scratch import materialize
 from forecourt.storage.warehouse import Warehouse
 
@@ -27,14 +28,7 @@ FILE_LAYOUT = {
     "PII_Type": "pii_type",
     "Record_Date": "record_date",
 }
-# The partner's format has no quoting; only a value that would break its line gets quotes.
-PII_FILES = Folder(
-    "pii_outbound",
-    ["run_date", "dealer_code"],
-    "csv",
-    CSV_WITH_HEADER | {"sep": PIPE_CARET.separator, "escapeQuotes": "false"},
-    one_file=True,
-)
+PII_FILES = Folder("pii_outbound", ["run_date", "dealer_code"], "text", one_file=True, order=["part"], omit=["part"])
 
 
 def exported_states(history: DataFrame, runs: LandingRange) -> DataFrame:
@@ -86,6 +80,16 @@ def pii_lines(states: DataFrame) -> DataFrame:
     ).where("pii IS NOT NULL")
 
 
+def write_pii_files(run: Run, lines: DataFrame) -> None:
+    """The partner's format has no quoting, so a line that its values would break is reported and not sent."""
+    line, fields = PIPE_CARET.line(*FILE_LAYOUT.values()), F.array(*map(or_blank, FILE_LAYOUT.values()))
+    intact = (PIPE_CARET.fields(line) == fields) & ~line.rlike(r"[\r\n]")
+    data = lines.where(intact).select(*PII_FILES.by, F.lit(1).alias("part"), line.alias("line"))
+    headers = data.select(*PII_FILES.by, F.lit(0), F.lit(PIPE_CARET.separator.join(FILE_LAYOUT))).distinct()
+    run.publish(PII_FILES, data.union(headers))
+    run.report("unsendable", lines.where(~intact))
+
+
 def pii_outbound_export(
     spark: SparkSession, source: str, target: str | None = None, runs: LandingRange = ALL_TIME
 ) -> DataFrame:
@@ -98,5 +102,5 @@ def pii_outbound_export(
     states = exported_states(current_history(spark, source, target), runs)
     with Warehouse(spark, target).run("pii_outbound_export") as run:
         lines = materialize(pii_lines(run.unseen(states, "file_id", "run_at")))
-        run.publish(PII_FILES, apply_mapping(lines, FILE_LAYOUT | {name: name for name in PII_FILES.by}))
+        write_pii_files(run, lines)
     return lines.drop("record_date")
