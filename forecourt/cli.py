@@ -1,7 +1,7 @@
 """The command line: one sub-command per job, with the job's parameters as options.
 
-Called as functions, the jobs default to fixed dates and example searches, so that a call always
-gives the same result. A scheduler wants today's run and no filters, so the options default to those.
+A job that reports on a day or a moment must be told which. A scheduler wants today's run, so the options
+default to that.
 """
 
 import argparse
@@ -13,9 +13,12 @@ from datetime import UTC, date, datetime, timedelta
 from types import NoneType, UnionType
 
 from forecourt import jobs
+from forecourt.plans.crm.catalog import LEAD_EVENT_ZONE, LEAD_ZONE
+from forecourt.plans.dms.catalog import APPOINTMENT_ZONE, REPAIR_ORDER_ZONE, VEHICLE_SALE_ZONE
+from forecourt.plans.inventory.catalog import INVENTORY_ZONE
 from forecourt.plans.inventory.stock_formats import XmlField, XmlProvider
 from forecourt.session import build_session
-from forecourt.sources.landing import ALL_TIME, LandingRange, instant
+from forecourt.sources.landing import LandingRange, instant
 from forecourt.storage.warehouse import Warehouse
 from forecourt.streaming.runner import Intake
 
@@ -47,28 +50,22 @@ _READERS = {
 _SHARED_OPTIONS = {
     "source": "the folder of the raw tables",
     "target": "the warehouse folder; without one, nothing is kept",
+    "zone": "the warehouse that the formatters wrote to, if it isn't the target",
     "landed": "the landing times to take; either end may be left out",
     "folder": "read the partner's files in this folder in place of the raw table",
-    "intake": "the folder to watch, or an object with inbox, every and files_per_batch",
+    "intake": "the folder to watch, or an object with inbox, every, files_per_batch and bytes_per_slice",
     "provider": 'as in {"item_tag": "item", "columns": {"images": {"tag": "images", "entry": "imageurl"}}}',
 }
-# A replay overwrites newer values, so its range is never assumed.
-_ALWAYS_ASKED = {("repair_order_replay", "landed")}
+_ZONES = (REPAIR_ORDER_ZONE, VEHICLE_SALE_ZONE, APPOINTMENT_ZONE, LEAD_ZONE, LEAD_EVENT_ZONE, INVENTORY_ZONE)
 
 
 def daily_defaults(now: datetime) -> dict[str, object]:
-    """The values that options take, by name, in place of the defaults of the jobs' functions."""
+    """The values that the jobs' times take, by name, unless they are given."""
     today = now.date()
     return {
         "now": now,
-        "current_year": today.year,
         **dict.fromkeys(["run_date", "check_date", "first_check", "last_check"], today),
         **dict.fromkeys(["first_day", "last_day"], today - timedelta(days=1)),
-        "filters": {},
-        "caller": None,
-        "on_lot": None,
-        "landed": ALL_TIME,
-        "max_bytes": 30 << 20,
     }
 
 
@@ -85,22 +82,28 @@ def build_parser(now: datetime | None = None) -> argparse.ArgumentParser:
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
-            default = defaults.get(parameter.name, parameter.default)
-            required = (name, parameter.name) in _ALWAYS_ASKED
-            _add_option(command, parameter.replace(default=parameter.empty if required else default))
+            _add_option(command, parameter.replace(default=defaults.get(parameter.name, parameter.default)))
         command.add_argument("--result", metavar="FOLDER", help="write the result to this new Parquet folder")
-    compact = commands.add_parser("compact", help="Rewrite the tables that many runs have changed.")
-    compact.add_argument("--target", required=True)
-    compact.add_argument("--min-folders", type=int, default=16)
+    command = commands.add_parser("compact", help=compact.__doc__)
+    command.add_argument("--target", required=True)
+    command.add_argument("--min-folders", type=int, default=16)
     return parser
 
 
+def compact(warehouse: Warehouse, min_folders: int) -> list[str]:
+    """Rewrite the tables and unified zones that many runs have added to."""
+    zones = [zone for zone in _ZONES if len(warehouse.folders(zone.name)) >= min_folders]
+    for zone in zones:
+        zone.compact(warehouse)
+    return warehouse.compact(min_folders) + [zone.name for zone in zones]
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and show the start of its result or write all of it."""
     options = vars(build_parser().parse_args(arguments))
     job, spark = options.pop("job"), build_session()
     if job == "compact":
-        print(*Warehouse(spark, options["target"]).compact(options["min_folders"]), sep="\n")
+        print(*compact(Warehouse(spark, options["target"]), options["min_folders"]), sep="\n")
         return
     result_folder = options.pop("result")
     result = getattr(jobs, job)(spark, **options)

@@ -16,7 +16,7 @@ from forecourt.plans.crm.exports import (
     lead_brand_adf_export,
     lead_webhook_payloads,
 )
-from forecourt.plans.crm.lead_events import historical_lead_load, lead_event_format
+from forecourt.plans.crm.lead_events import historical_lead_load, lead_event_apply, lead_event_format
 from forecourt.plans.crm.lead_formats import (
     lead_json_format,
     lead_reference_join,
@@ -31,8 +31,16 @@ from forecourt.plans.crm.marketplace import (
     market_lead_person_match,
     market_lead_vehicle_match,
 )
+from forecourt.plans.crm.partner_updates import partner_lead_update_apply
+from forecourt.plans.crm.polls import polled_lead_load
 from forecourt.plans.crm.salespersons import lead_salesperson_sync
-from forecourt.plans.crm.search import crm_consumer_search, lead_activity_search, lead_lookup, lead_search
+from forecourt.plans.crm.search import (
+    crm_consumer_search,
+    lead_activity_search,
+    lead_lookup,
+    lead_search,
+    lead_status_lookup,
+)
 from forecourt.plans.crm.webhook_formats import lead_detail_format, lead_flat_format
 from forecourt.plans.dealers import dealer_config_pages
 from forecourt.plans.dms.all_feeds import (
@@ -64,10 +72,11 @@ from forecourt.plans.dms.history_exports import (
 from forecourt.plans.dms.json_feeds import appointment_json_format, repair_order_json_format
 from forecourt.plans.dms.onboarding import dealer_onboarding
 from forecourt.plans.dms.op_codes import repair_order_op_code_load
+from forecourt.plans.dms.order_imports import repair_order_import_copy
 from forecourt.plans.dms.order_lines import repair_order_lines_format
 from forecourt.plans.dms.payments import deal_payment_schedule
 from forecourt.plans.dms.repair_orders import repair_order_lineage, repair_order_load, repair_order_replay
-from forecourt.plans.dms.sale_imports import sale_import_copy
+from forecourt.plans.dms.sale_imports import sale_import_buyer_copy, sale_import_copy
 from forecourt.plans.dms.sales import deal_consumer_load, vehicle_sale_load
 from forecourt.plans.dms.search import (
     appointment_conversion,
@@ -76,7 +85,14 @@ from forecourt.plans.dms.search import (
     vehicle_sale_search,
 )
 from forecourt.plans.dms.xml_feeds import appointment_xml_format, repair_order_xml_format, vehicle_sale_xml_format
-from forecourt.plans.inventory.exports import inventory_export, inventory_syndication
+from forecourt.plans.dms.zone_loads import (
+    appointment_zone_load,
+    repair_order_zone_load,
+    sale_contract_terms_load,
+    vehicle_sale_zone_load,
+)
+from forecourt.plans.inventory.all_feeds import inventory_all_feeds_load
+from forecourt.plans.inventory.exports import inventory_export, inventory_legacy_id_join, inventory_syndication
 from forecourt.plans.inventory.flat_feeds import inventory_flat_format
 from forecourt.plans.inventory.listings import listing_event_load, listing_option_enrichment
 from forecourt.plans.inventory.page_links import (
@@ -87,7 +103,7 @@ from forecourt.plans.inventory.page_links import (
 from forecourt.plans.inventory.pickup import inventory_file_pickup
 from forecourt.plans.inventory.snapshots import inventory_json_load, inventory_search, inventory_snapshot_load
 from forecourt.plans.inventory.stock_formats import inventory_csv_format, inventory_json_format, inventory_xml_to_csv
-from forecourt.plans.monitoring.logs import credential_redaction, failed_message_replay
+from forecourt.plans.monitoring.logs import credential_redaction, failed_message_replay, failed_request_replay
 from forecourt.plans.monitoring.reconciliation import (
     feed_schema_check,
     source_table_reconciliation,
@@ -125,6 +141,7 @@ __all__ = [
     "appointment_set_merge",
     "appointment_stream_load",
     "appointment_xml_format",
+    "appointment_zone_load",
     "booking_load",
     "booking_reconcile",
     "booking_search",
@@ -146,6 +163,7 @@ __all__ = [
     "dealer_config_pages",
     "dealer_onboarding",
     "failed_message_replay",
+    "failed_request_replay",
     "feed_schema_check",
     "file_set_completeness",
     "file_set_orphans",
@@ -154,12 +172,14 @@ __all__ = [
     "history_file_split",
     "history_json_split",
     "identity_match_load",
+    "inventory_all_feeds_load",
     "inventory_csv_format",
     "inventory_export",
     "inventory_file_pickup",
     "inventory_flat_format",
     "inventory_json_format",
     "inventory_json_load",
+    "inventory_legacy_id_join",
     "inventory_page_link_merge",
     "inventory_page_link_update",
     "inventory_search",
@@ -174,6 +194,7 @@ __all__ = [
     "lead_brand_adf_export",
     "lead_detail_format",
     "lead_duplicate_screen",
+    "lead_event_apply",
     "lead_event_format",
     "lead_flat_format",
     "lead_json_format",
@@ -182,6 +203,7 @@ __all__ = [
     "lead_reference_join",
     "lead_salesperson_sync",
     "lead_search",
+    "lead_status_lookup",
     "lead_stream_dedupe",
     "lead_update_apply",
     "lead_update_screen",
@@ -201,13 +223,16 @@ __all__ = [
     "missing_weekly_summary",
     "op_code_coverage_gaps",
     "open_timeslots",
+    "partner_lead_update_apply",
     "pii_outbound_export",
+    "polled_lead_load",
     "privacy_request_completion",
     "privacy_request_handling",
     "privacy_response_export",
     "repair_order_all_feeds_load",
     "repair_order_bundle_format",
     "repair_order_history_format",
+    "repair_order_import_copy",
     "repair_order_json_format",
     "repair_order_lineage",
     "repair_order_lines_format",
@@ -218,7 +243,10 @@ __all__ = [
     "repair_order_set_merge",
     "repair_order_stream_load",
     "repair_order_xml_format",
+    "repair_order_zone_load",
     "sale_change_event_stream",
+    "sale_contract_terms_load",
+    "sale_import_buyer_copy",
     "sale_import_copy",
     "sales_consumer_enrichment",
     "score_summary_batching",
@@ -239,4 +267,5 @@ __all__ = [
     "vehicle_sale_search",
     "vehicle_sale_set_merge",
     "vehicle_sale_xml_format",
+    "vehicle_sale_zone_load",
 ]

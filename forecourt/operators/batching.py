@@ -1,8 +1,10 @@
 """Cutting files into pieces of a limited number of rows or bytes."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions import lists
@@ -34,13 +36,27 @@ def batch_ranges(lines: DataFrame) -> DataFrame:
     )
 
 
-def pack_lines(text: Column, max_bytes: Column) -> Column:
-    """Cut a text, all of whose lines are ended, into pieces of as many whole lines as fit, but at least one.
+def number_chunks(items: DataFrame) -> DataFrame:
+    """Add `chunk_no`, from 1, to the items of files, which have a `file_id`, a `place` in it and a `size`.
 
-    Filling pieces greedily is a longest-match search: with the text recoded to one character per
-    byte, a pattern takes the longest run of whole lines that fits, or else a single line.
+    In order, a chunk takes as many items as fit into their file's `room`, but at least one. Each cut depends on
+    the one before, so a file's sizes stream through one task, at a search per chunk. The texts don't.
     """
-    as_bytes = F.decode(text.cast("binary"), "ISO-8859-1")
-    pattern = F.format_string(r"(?s).{0,%d}\n|.*?\n", F.greatest(max_bytes - 1, F.lit(0)))
-    pieces = F.regexp_extract_all(as_bytes, pattern, 0)
-    return F.transform(pieces, lambda piece: F.encode(piece, "ISO-8859-1").cast("string"))
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_id = chunk_no = free = None
+        for batch in batches:
+            files, sizes, rooms = (batch[name].to_numpy() for name in ("file_id", "size", "room"))
+            ends, numbers, at = sizes.cumsum(), np.empty(len(batch), np.int32), 0
+            while at < len(batch):
+                if files[at] != file_id or sizes[at] > free:
+                    chunk_no = chunk_no + 1 if files[at] == file_id else 1
+                    file_id, free = files[at], max(rooms[at], sizes[at])
+                reach = ends[at] - sizes[at] + free
+                end = min(np.searchsorted(ends, reach, "right"), np.searchsorted(files, file_id, "right"))
+                numbers[at:end], free, at = chunk_no, reach - ends[end - 1], end
+            yield batch.select(["file_id", "place"]).append_column("chunk_no", pa.array(numbers))
+
+    sizes = items.select("file_id", "place", "size", "room").repartition("file_id")
+    chunks = sizes.sortWithinPartitions("file_id", "place").mapInArrow(number, "file_id long, place int, chunk_no int")
+    return items.join(chunks, ["file_id", "place"])

@@ -16,7 +16,9 @@ class UnknownFilter(ValueError):
     pass
 
 
-def apply_filters(rows: DataFrame, filters: Filters, tables: Sequence[str] = (), strict: bool = False) -> DataFrame:
+def apply_filters(
+    rows: DataFrame, filters: Filters | None, tables: Sequence[str] = (), strict: bool = False
+) -> DataFrame:
     """Keep the rows that pass every filter.
 
     A filter compares the column of its name for equality; `<column>_start` and `<column>_end`
@@ -28,7 +30,7 @@ def apply_filters(rows: DataFrame, filters: Filters, tables: Sequence[str] = (),
     for table in tables:
         columns |= {f.name: (f"{table}.{f.name}", f.dataType) for f in rows.schema[table].dataType}
 
-    for name, value in filters.items():
+    for name, value in (filters or {}).items():
         suffix = next((s for s in _COMPARISONS if name.endswith(s) and name.removesuffix(s) in columns), None)
         if suffix is not None:
             path, data_type = columns[name.removesuffix(suffix)]

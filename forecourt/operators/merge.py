@@ -1,14 +1,15 @@
 """Upserts as aggregations.
 
 Applying versions to a table one at a time is the same as folding each column by an associative
-rule. Spark can therefore fold within every map task first, and a stored row is simply the
-oldest version of its key. One run and several consecutive runs give the same table.
+rule. Spark can therefore fold within every map task first. A stored row keeps the place in the order
+that each of its values came from, and is then simply one more version of its key. Any number of runs,
+in any order, thus give the table of a single run.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.base import ColumnOrName
@@ -21,6 +22,7 @@ class Policy:
 
     latest, first: the value of the latest or first version, even if it is null.
     latest_known, first_known: the latest or first value that is not null.
+    latest_stated: like latest_known, but versions have a struct<value>, so that they can state a null.
     greatest: the highest value; for flags, whether any version has it set.
     total: the sum.
     united: the sorted set of all lists' items.
@@ -28,56 +30,84 @@ class Policy:
 
     latest: Sequence[str] = ()
     latest_known: Sequence[str] = ()
+    latest_stated: Sequence[str] = ()
     first: Sequence[str] = ()
     first_known: Sequence[str] = ()
     greatest: Sequence[str] = ()
     total: Sequence[str] = ()
     united: Sequence[str] = ()
 
-    def keeping_first(self, column: str) -> "Policy":
-        return replace(self, first=[*self.first, column])
+    def picks(self) -> dict[str, tuple[str, Sequence[str]]]:
+        """Each set of columns that comes from one version, by the name of its place, with 'max' or 'min'."""
+        together = {"latest": ("max", self.latest), "first": ("min", self.first)}
+        alone = {name: ("max", [name]) for name in (*self.latest_known, *self.latest_stated)}
+        alone |= {name: ("min", [name]) for name in self.first_known}
+        return {f"_at_{name}": pick for name, pick in (together | alone).items() if pick[1]}
 
 
 def fold(versions: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName], policy: Policy) -> DataFrame:
     """One row per key from its versions in the given order; null keys equal each other."""
-    place = F.col("_place")
-
-    def if_known(name: str) -> Column:
-        return F.when(F.col(name).isNotNull(), place)
-
-    folds = {name: F.max_by(name, if_known(name)) for name in policy.latest_known}
-    folds |= {name: F.min_by(name, if_known(name)) for name in policy.first_known}
-    folds |= {name: F.max(name) for name in policy.greatest}
-    folds |= {name: F.sum(name) for name in policy.total}
-    folds |= {name: F.sort_array(F.array_distinct(F.flatten(F.collect_set(name)))) for name in policy.united}
-    whole_rows = {
-        name: pick(F.struct(*columns), place)
-        for name, pick, columns in (("_latest", F.max_by, policy.latest), ("_first", F.min_by, policy.first))
-        if columns
-    }
+    return fold_onto(None, versions, key, order, policy).drop(*policy.picks())
+
+
+def fold_onto(
+    before: DataFrame | None,
+    versions: DataFrame,
+    key: Sequence[str],
+    order: Sequence[ColumnOrName],
+    policy: Policy,
+    overrule: bool = False,
+) -> DataFrame:
+    """Like `fold`, with the places that `Policy.picks` names, and starting from the rows in `before`.
+
+    A stored value without a place counts as the oldest, and with `overrule` every stored value does.
+    Stored columns that the policy doesn't name stay as they are.
+    """
+    picks = policy.picks()
+    folds = {place: f"{pick}({place})" for place, (pick, _) in picks.items()}
+    folds |= {name: f"max({name})" for name in policy.greatest}
+    folds |= {name: f"sum({name})" for name in policy.total}
+    folds |= {name: f"sort_array(array_distinct(flatten(collect_set({name}))))" for name in policy.united}
+    unordered = [name for name in folds if name not in picks]
+
+    def offer(place: str, condition: str, rank: bool, at: str, values: Sequence[str]) -> str:
+        return f"if({condition}, struct({rank} AS _rank, {at} AS _at, {', '.join(values)}), NULL) AS {place}"
+
+    def of_version(place: str, columns: Sequence[str]) -> str:
+        condition = "true" if columns[0] in (*policy.latest, *policy.first) else f"{columns[0]} IS NOT NULL"
+        values = [f"{name}.value AS {name}" if name in policy.latest_stated else name for name in columns]
+        return offer(place, condition, overrule, "_place", values)
+
+    def of_stored(place: str, columns: Sequence[str]) -> str:
+        return offer(place, " OR ".join(f"{name} IS NOT NULL" for name in (place, *columns)), False, place, columns)
+
+    def offers(rows: DataFrame, of_row: Callable[[str, Sequence[str]], str], *others: str) -> DataFrame:
+        ranked = [of_row(place, columns) for place, (_, columns) in picks.items()]
+        return rows.selectExpr(*key, *ranked, *unordered, *others)
+
+    rows = offers(versions.withColumn("_place", F.struct(*order)), of_version)
+    results = {name: f"{place}.{name}" for place, (_, columns) in picks.items() for name in columns}
+    results |= {name: name for name in unordered} | {place: f"{place}._at" for place in picks}
+    if before is not None:
+        others = [name for name in before.columns if name not in (*key, *results)]
+        stored = offers(before, of_stored, f"struct({', '.join(others) or 0}) AS _others")
+        rows = rows.unionByName(stored, allowMissingColumns=True)
+        folds["_others"] = "any_value(_others, true)"
+        results |= {name: f"_others.{name}" for name in others}
     # Spark sorts for this aggregation; a leading hash spares it most comparisons of whole keys.
-    return (
-        versions.withColumn("_place", F.struct(*order))
-        .groupBy(F.xxhash64(*key), *key)
-        .agg(*[value.alias(name) for name, value in (folds | whole_rows).items()])
-        .select(*key, *[f"{name}.*" for name in whole_rows], *folds)
-    )
+    folded = rows.groupBy(F.xxhash64(*key), *key).agg(*[F.expr(f"{rule} AS {name}") for name, rule in folds.items()])
+    return folded.selectExpr(*key, *[f"{value} AS {name}" for name, value in results.items()])
 
 
 def merge(stored: DataFrame | None, batch: DataFrame, key: Sequence[str], policy: Policy) -> DataFrame:
-    """The new state of the keys in `batch`, which has one row per key and is newer than `stored`.
+    """The new state of the keys in `batch`, which has one row per key and is known to be newer than `stored`.
 
     The stored table is only filtered by the batch's keys, so a small batch doesn't shuffle it.
     """
-    return overlay(None if stored is None else having(stored, batch, key, null_safe=True), batch, key, policy)
-
-
-def overlay(before: DataFrame | None, batch: DataFrame, key: Sequence[str], policy: Policy) -> DataFrame:
-    """Like `merge`, where `before` has only the stored rows of the batch's keys."""
-    if before is None:
+    if stored is None:
         return batch
-    both = before.withColumn("_age", F.lit(0)).unionByName(batch.withColumn("_age", F.lit(1)))
-    return fold(both, key, ["_age"], policy)
+    before = having(stored, batch, key, null_safe=True).withColumn("_age", F.lit(0))
+    return fold(before.unionByName(batch.withColumn("_age", F.lit(1))), key, ["_age"], policy)
 
 
 def patch(

@@ -9,7 +9,7 @@ from forecourt.functions.base import ColumnOrName
 from forecourt.operators.ordered import number_rows
 from forecourt.session import rows_per_task
 
-MAX_PAGE_SIZE = 1000
+FULL_PAGE = 1000
 
 
 def paginate(rows: DataFrame, within: Sequence[str], order: Sequence[ColumnOrName], page_size: int) -> DataFrame:
@@ -17,7 +17,7 @@ def paginate(rows: DataFrame, within: Sequence[str], order: Sequence[ColumnOrNam
 
     Each value of `within` has its own pages, which count from 1.
     """
-    size = _capped(page_size)
+    size = _checked(page_size)
     numbered = number_rows(rows, within, order)
     return numbered.selectExpr(
         "* EXCEPT (row_no, group_rows)",
@@ -35,7 +35,7 @@ def one_page(rows: DataFrame, order: Sequence[ColumnOrName], page: int, page_siz
     """
     if page < 1:
         raise ValueError("pages count from 1")
-    size = _capped(page_size)
+    size = _checked(page_size)
     end = page * size
     if end > rows_per_task(rows.sparkSession):
         return paginate(rows, [], order, size).where(F.col("page") == page).drop("page", "total_records", "total_pages")
@@ -50,7 +50,7 @@ def one_page(rows: DataFrame, order: Sequence[ColumnOrName], page: int, page_siz
     )
 
 
-def _capped(page_size: int) -> int:
+def _checked(page_size: int) -> int:
     if page_size < 1:
         raise ValueError("a page holds at least one row")
-    return min(page_size, MAX_PAGE_SIZE)
+    return page_size

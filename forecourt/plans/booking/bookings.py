@@ -130,9 +130,7 @@ def booking_load(
     return stored.unionByName(refused, allowMissingColumns=True)
 
 
-def booking_reconcile(
-    spark: SparkSession, source: str, target: str | None = None, now: datetime | str = "2025-04-01"
-) -> DataFrame:
+def booking_reconcile(spark: SparkSession, source: str, target: str | None = None, *, now: datetime | str) -> DataFrame:
     """Compare bookings with the vendor's list. One that it dropped is Closed if its slot has passed, else Lost.
 
     Runs `booking_load` first and writes the statuses back to `bookings`; `now` divides past from

@@ -103,7 +103,7 @@ def load_consumers(rows: DataFrame, links: DataFrame, target: str | None) -> War
     """The table and its history change in the same commit, so neither can be ahead of the other."""
     warehouse = Warehouse(rows.sparkSession, target)
     with warehouse.run("consumer_load") as run:
-        checked = run.stage(with_reasons(run.unseen(rows, "file_id"), links))
+        checked = run.stage(with_reasons(run.unseen_rows(rows, ["file_id"], "line_no"), links))
         versions = consumer_versions(checked)
         run.merge(CONSUMERS, versions, LINE_ORDER, _POLICY)
         run.quarantine(checked.withColumn("reason", F.get("reasons", 0)))
@@ -173,7 +173,7 @@ def consumer_file_batching(
     to `consumer_batches` under its product.
     """
     with Warehouse(spark, target).run("consumer_file_batching") as run:
-        rows = run.unseen(read_table(spark, source, "consumer_rows", landed), "file_id")
+        rows = run.unseen_rows(read_table(spark, source, "consumer_rows", landed), ["file_id"], "line_no")
         batched = materialize(number_batches(rows.distinct(), ["file_id"], ["line_no"], batch_size))
         texts = batched.withColumn("landed_at", iso_text("landed_at"))
         run.publish(BATCHES, batch_files(texts, batched.columns, BATCHES.by))

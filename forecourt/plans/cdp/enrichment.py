@@ -93,7 +93,7 @@ def service_consumer_enrichment(
 
 
 def _new_rows(run: Run, rows: DataFrame, product: str) -> DataFrame:
-    return run.unseen(rows.where(F.col("product") == product), "file_id").distinct()
+    return run.unseen_rows(rows.where(F.col("product") == product), ["file_id"], "line_no", whole=False).distinct()
 
 
 def _resolved(rows: DataFrame, facts: DataFrame, outcome: Column, id_column: str, vendor: Column) -> DataFrame:

@@ -1,16 +1,19 @@
 """The unified lead schema, and what all lead jobs agree on."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from forecourt.functions.base import named, record
 from forecourt.functions.json_text import parse_json
 from forecourt.functions.text import filled
 from forecourt.operators.dedupe import first_per_key
 from forecourt.operators.joins import lacking, lookup
 from forecourt.operators.mapping import with_computed
+from forecourt.operators.merge import Policy
 from forecourt.plans.zones import Zone
 from forecourt.sources.landing import MESSAGE_ORDER
 from forecourt.storage.layouts import Table
@@ -50,6 +53,20 @@ LEAD_EVENT_ZONE = Zone(
 # Leads that aren't followed up, so that their updates are no errors.
 IGNORED_LEADS = Table("ignored_leads", "dealer_code string, crm_lead_id string", key=LEAD_KEY)
 
+# What later messages can change about a lead.
+LEAD_STATE = ("crm_consumer_id", "lead_status", "lead_source", "lead_comment")
+_AS_DELIVERED = """
+    source string, message_id bigint, position int, landed_at timestamp, dealer_code string, crm_lead_id string,
+    first_consumer_id string, link_id bigint, lead_ts timestamp, origin string, metadata string"""
+# Loads and updates share this table. Only a lead that a load has accepted has a `link_id`, and each kind of
+# update has counters that are null until its job has seen the lead.
+LEADS = Table(
+    "leads",
+    f"""lead_id string, {_AS_DELIVERED}, {", ".join(f"{name} string" for name in LEAD_STATE)},
+    applied bigint, refused bigint, updates bigint, events bigint""",
+    key=["lead_id"],
+)
+
 
 class Leads(NamedTuple):
     """`new` has the first messages of leads that a job hadn't seen; `known` indexes old and new ones."""
@@ -58,6 +75,40 @@ class Leads(NamedTuple):
     known: DataFrame
 
 
+def lead_id(source: str = "lead_records", *place: str) -> Column:
+    """A lead is named by the message that brought it, and by its `place` in one that brings several."""
+    return F.concat_ws("/", F.lit(source), "message_id", *place).alias("lead_id")
+
+
+def as_leads(messages: DataFrame, source: str = "lead_records", *place: str) -> DataFrame:
+    return messages.select("*", lead_id(source, *place), F.lit(source).alias("source"))
+
+
+def merge_leads(run: Run, new: DataFrame, changes: DataFrame | None = None, counters: Sequence[str] = ()) -> None:
+    """Store `new` leads unless another job has, and apply `changes` by their arrival, whichever job runs first.
+
+    A change has a `lead_id`, the `MESSAGE_ORDER`, the `counters`, and a struct<value> for each part of
+    `LEAD_STATE` that it states.
+    """
+    new = new.withColumn("first_consumer_id", F.col("crm_consumer_id"))
+    fixed = [name for name in StructType.fromDDL(_AS_DELIVERED).names if name in new.columns]
+    start = {name: record(value=name) for name in LEAD_STATE} | dict.fromkeys(counters, F.lit(0))
+    start["changed"] = F.expr("struct(timestamp(NULL) AS landed_at, bigint(NULL) AS message_id)")
+    versions = new.select("lead_id", *fixed, *named(start))
+    if changes is not None:
+        stated = [name for name in LEAD_STATE if name in changes.columns]
+        changes = changes.select("lead_id", F.struct(*MESSAGE_ORDER).alias("changed"), *stated, *counters)
+        versions = versions.unionByName(changes, allowMissingColumns=True)
+    run.merge(LEADS, versions, ["changed"], Policy(greatest=fixed, latest_stated=LEAD_STATE, total=counters))
+
+
+def with_polled_leads(run: Run, known: DataFrame) -> DataFrame:
+    """The lead that holds each CRM id, with its `lead_id`: one of the `known`, or else a polled one."""
+    columns = [*LEAD_KEY, "crm_consumer_id", "landed_at"]
+    polled = first_per_key(run.read(LEADS).where("source <> 'lead_records'"), LEAD_KEY, MESSAGE_ORDER)
+    return known.select(*columns, lead_id()).union(lacking(polled, known, LEAD_KEY).select(*columns, "lead_id"))
+
+
 def first_messages(messages: DataFrame) -> DataFrame:
     """CRMs send a lead again when it is fetched twice; the lead is its first message."""
     return first_per_key(messages.where(filled("crm_lead_id")), LEAD_KEY, MESSAGE_ORDER)
@@ -80,7 +131,7 @@ def take_leads(run: Run, messages: DataFrame, *columns: str) -> Leads:
         run.append(index, new)
     else:
         new = run.append(index, new).result()
-    return Leads(new, run.read(index).unionByName(index.conform(new)))
+    return Leads(as_leads(new), run.read(index).unionByName(index.conform(new)))
 
 
 def read_changes(changes: DataFrame, kinds: Collection[str], schema: str, patch: Collection[str] = ()) -> DataFrame:
@@ -90,8 +141,8 @@ def read_changes(changes: DataFrame, kinds: Collection[str], schema: str, patch:
 
 
 def applicable(changes: DataFrame, leads: DataFrame) -> DataFrame:
-    """The readable changes that didn't land before their lead, with the lead's `crm_consumer_id`."""
-    starts = leads.select(*LEAD_KEY, "crm_consumer_id", F.col("landed_at").alias("_since"))
+    """The readable changes that didn't land before their lead, with the lead's `lead_id` and `crm_consumer_id`."""
+    starts = leads.select(*LEAD_KEY, lead_id(), "crm_consumer_id", F.col("landed_at").alias("_since"))
     found = lookup(changes.where("change IS NOT NULL"), starts, LEAD_KEY, "inner")
     return found.where("landed_at >= _since").drop("_since")
 

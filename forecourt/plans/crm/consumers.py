@@ -1,6 +1,6 @@
 """CRM consumers: creating them from leads, patching them, and resolving merged ids."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions import lists
@@ -10,12 +10,13 @@ from forecourt.operators.dedupe import first_per_key
 from forecourt.operators.joins import lacking, lookup
 from forecourt.operators.merge import Policy, fold, patch
 from forecourt.operators.rules import accepted, screen
-from forecourt.plans.crm.catalog import applicable, read_changes, take_leads
+from forecourt.plans.crm.catalog import applicable, as_leads, read_changes, take_leads
 from forecourt.plans.crm.lead_formats import unreachable
 from forecourt.sources.landing import ALL_TIME, MESSAGE_ORDER, LandingRange
 from forecourt.sources.links import with_link
 from forecourt.sources.tables import read_links, read_table
 from forecourt.storage.layouts import Table
+from forecourt.storage.run import Run
 from forecourt.storage.scratch import materialize
 from forecourt.storage.warehouse import Warehouse
 
@@ -23,12 +24,14 @@ _TEXTS = ["first_name", "last_name", "email", "phone", "city", "postal_code"]
 _CONSENTS = ["email_optin", "sms_optin"]
 CONSUMERS = Table(
     "crm_consumers",
-    """consumer_id bigint, first_message_id bigint, link_id bigint, crm_consumer_id string, only_for bigint,
+    """consumer_id bigint, first_message_id bigint, link_id bigint, crm_consumer_id string, only_for string,
     messages bigint, first_name string, last_name string, email string, phone string, city string,
     postal_code string, email_optin boolean, sms_optin boolean""",
-    # A person without a CRM id can't be recognised again; `only_for` is then their one message.
+    # A person without a CRM id can't be recognised again; `only_for` then names their one lead.
     key=("link_id", "crm_consumer_id", "only_for"),
 )
+# Leads and patches change a consumer in one sequence, whichever of their jobs runs first.
+_ORDER = ("landed_at", "is_patch", "message_id")
 
 PATCHABLE = ["last_name", "email", "phone", "sms_optin"]
 CONTACTS = Table(
@@ -39,6 +42,26 @@ CONTACTS = Table(
 )
 
 
+def consumer_key() -> dict[str, Column]:
+    """The columns by which a lead with a `link_id` finds its consumer."""
+    only_for = F.when(empty("crm_consumer_id"), F.col("lead_id"))
+    return {"crm_consumer_id": or_null("crm_consumer_id"), "only_for": only_for}
+
+
+def merge_consumers(run: Run, leads: DataFrame) -> None:
+    """Create or update the consumers of leads with the attributes that these supply."""
+    texts, consents = ([name for name in names if name in leads.columns] for names in (_TEXTS, _CONSENTS))
+    counted = {"first_message_id": F.col("message_id"), "messages": F.lit(1), "is_patch": F.lit(False)}
+    versions = leads.withColumns({name: or_null(name) for name in texts} | consumer_key() | counted)
+    policy = Policy(first=["first_message_id"], latest_known=texts + consents, total=["messages"])
+    run.merge(CONSUMERS, versions, _ORDER, policy, id_column="consumer_id")
+
+
+def stored_consumers(warehouse: Warehouse) -> DataFrame:
+    """The consumers, without the patches that still wait for a lead to bring theirs."""
+    return warehouse.read(CONSUMERS).where("messages IS NOT NULL")
+
+
 def alias_groups(messages: DataFrame) -> DataFrame:
     """Every CRM id in `messages` with the smallest id, the size and the number of leads of its group."""
     own = messages.where(filled("crm_consumer_id")).withColumnsRenamed({"dealer_code": "scope", "crm_consumer_id": "a"})
@@ -79,18 +102,9 @@ def crm_consumer_upsert(
         linked = with_link(people, read_links(spark, source), "crm")
         screened = screen(linked, no_contact=unreachable(), no_dealer=F.col("link_id").isNull())
         run.quarantine(screened)
-        versions = accepted(screened).withColumns(
-            {
-                **{name: or_null(name) for name in ("crm_consumer_id", *_TEXTS)},
-                **{name: F.coalesce(name, F.lit(True)) for name in _CONSENTS},
-                "only_for": F.when(empty("crm_consumer_id"), F.col("message_id")),
-                "first_message_id": F.col("message_id"),
-                "messages": F.lit(1),
-            }
-        )
-        policy = Policy(first=["first_message_id"], latest_known=_TEXTS, latest=_CONSENTS, total=["messages"])
-        run.merge(CONSUMERS, versions, MESSAGE_ORDER, policy, id_column="consumer_id")
-    return warehouse.read(CONSUMERS).drop("consumer_id", "only_for")
+        consents = {name: F.coalesce(name, F.lit(True)) for name in _CONSENTS}
+        merge_consumers(run, as_leads(accepted(screened)).withColumns(consents))
+    return stored_consumers(warehouse).drop("consumer_id", "only_for")
 
 
 def crm_consumer_patch(
@@ -99,7 +113,9 @@ def crm_consumer_patch(
     """Apply partial updates to the contact details of active dealers' consumers; a stated null erases.
 
     An update names a lead and reaches that lead's consumer; only the fields in `PATCHABLE` can change.
-    Updates for inactive dealers are reported. Keeps and returns `crm_consumer_contacts`.
+    It takes effect in `crm_consumers`, where withdrawn consent stands until a later lead or patch restores it.
+    Updates for inactive dealers are reported. Keeps and returns `crm_consumer_contacts`, the record of what
+    the patches alone have made of each consumer's first contact details.
     """
     messages = read_table(spark, source, "lead_records", landed)
     warehouse = Warehouse(spark, target)
@@ -110,7 +126,10 @@ def crm_consumer_patch(
         run.report("inactive_dealers", changes.where("link_id IS NULL").drop("change", "link_id"))
 
         counted = applicable(changes.where("link_id IS NOT NULL"), take_leads(run, messages).known)
-        versions = counted.select(*CONTACTS.key, *MESSAGE_ORDER, "change.*", F.lit(1).alias("patches"))
+        columns = [*CONTACTS.key, "link_id", "string(NULL) AS only_for", *MESSAGE_ORDER, "true AS is_patch", "change.*"]
+        versions = run.stage(counted.where(filled("crm_consumer_id")).selectExpr(*columns, "1 AS patches"))
+        run.merge(CONSUMERS, versions, _ORDER, Policy(latest_stated=PATCHABLE), id_column="consumer_id")
+
         patches = fold(versions, CONTACTS.key, MESSAGE_ORDER, Policy(latest_known=PATCHABLE, total=["patches"]))
         stored = run.read(CONTACTS)
         firsts = first_per_key(messages.where(filled("crm_consumer_id")), CONTACTS.key, MESSAGE_ORDER)

@@ -7,56 +7,122 @@ joined, are kept on an ignore list, so that their events can be told from events
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions.base import named
-from forecourt.functions.text import empty, or_null, words
-from forecourt.operators.joins import flag_known
+from forecourt.functions.base import is_true, named, record
+from forecourt.functions.text import empty, or_null
+from forecourt.operators.dedupe import first_per_key, last_per_key
+from forecourt.operators.joins import flag_known, having, lacking, lookup
 from forecourt.operators.rules import accepted, screen
-from forecourt.plans.crm.catalog import IGNORED_LEADS, LEAD_EVENT_ZONE, LEAD_KEY
+from forecourt.plans.crm.catalog import (
+    IGNORED_LEADS,
+    LEAD_EVENT_ZONE,
+    LEAD_KEY,
+    LEAD_STATE,
+    LEADS,
+    merge_leads,
+    take_leads,
+    with_polled_leads,
+)
+from forecourt.plans.crm.lead_updates import LEAD_METADATA, ignore_offline_leads
+from forecourt.plans.crm.salespersons import (
+    ASSIGNMENTS,
+    change_mentions,
+    final_teams,
+    starting_mentions,
+    store_teams,
+    with_team_ids,
+)
 from forecourt.plans.crm.webhook_formats import salesperson_names
 from forecourt.sources.documents import LINEAGE, RECORD, records, xml_documents
-from forecourt.sources.landing import ALL_TIME, LandingRange
-from forecourt.sources.links import setting, with_link
-from forecourt.sources.tables import read_feed, read_links
+from forecourt.sources.landing import ALL_TIME, MESSAGE_ORDER, LandingRange
+from forecourt.sources.links import active_links, setting, with_link
+from forecourt.sources.tables import read_feed, read_links, read_table
+from forecourt.storage.layouts import Table
+from forecourt.storage.run import Run
 from forecourt.storage.warehouse import Warehouse
 
 # The ids of the events that hand a lead to another salesperson.
 HANDOVER_EVENTS = ("29", "30")
 
+WAITING_EVENTS = Table(
+    "waiting_lead_events",
+    """file_id bigint, landed_at timestamp, dealer_code string, path string, crm_lead_id string,
+    crm_consumer_id string, event_id string, original_status string, salesperson string""",
+)
+
 _EVENT = """Record struct<
     Identifier:struct<ProspectId:string, NameRecId:string>,
-    RCIDispositionEventId:string, RCIDispositionEventName:string, RCIDispositionPrimarySalesperson:string>"""
+    Disposition:struct<DispositionEventId:string, DispositionEventName:string, DispositionPrimarySalesperson:string>>"""
 
 
-def format_lead_events(files: DataFrame, links: DataFrame, ignored: DataFrame) -> DataFrame:
-    """Each event with the status that it stands for at its dealer, and the new salesperson of a handover."""
-    event = F.col("document.Record")
-    event_id, name = or_null(event["RCIDispositionEventId"]), or_null(event["RCIDispositionEventName"])
-    person = F.when(event_id.isin(*HANDOVER_EVENTS), event["RCIDispositionPrimarySalesperson"])
+def read_events(files: DataFrame) -> DataFrame:
+    """The event of each file. Only a handover has a `salesperson`."""
+    ids, event = F.col("document.Record.Identifier"), F.col("document.Record.Disposition")
+    hands_over = event["DispositionEventId"].isin(*HANDOVER_EVENTS)
     values = {
-        "crm_lead_id": or_null(event["Identifier"]["ProspectId"]),
-        "crm_consumer_id": or_null(event["Identifier"]["NameRecId"]),
-        "event_id": event_id,
-        "original_status": name,
-        "lead_status": F.coalesce(F.try_element_at("statuses", event_id), F.try_element_at("statuses", name)),
+        "crm_lead_id": ids["ProspectId"],
+        "crm_consumer_id": ids["NameRecId"],
+        "event_id": event["DispositionEventId"],
+        "original_status": event["DispositionEventName"],
+        "salesperson": F.when(hands_over, event["DispositionPrimarySalesperson"]),
+    }
+    texts = [or_null(value).alias(name) for name, value in values.items()]
+    return xml_documents(files, _EVENT).select(*LINEAGE, "reason", *texts)
+
+
+def screen_events(events: DataFrame, links: DataFrame, ignored: DataFrame) -> DataFrame:
+    """Each event with the status that it stands for at its dealer, or with the `reason` not to apply it."""
+    linked = with_link(events, links, "crm", statuses=setting("status_map", "map<string,string>"))
+    values = {
+        "lead_status": F.try_element_at("statuses", "original_status"),
         # The partner gives salespersons no ids, so their name serves as one.
-        "salesperson_id": or_null(F.array_join(words(person), "")),
-        **salesperson_names(person),
+        "salesperson_id": F.replace("salesperson", F.lit(" "), F.lit("")),
     }
-    statuses = setting("status_map", "map<string,string>")
-    linked = with_link(xml_documents(files, _EVENT), links, "crm", statuses=statuses)
     return screen(
-        flag_known(linked.select(*LINEAGE, "reason", "link_id", *named(values)), ignored, LEAD_KEY, "is_ignored"),
+        flag_known(linked.withColumns(values), ignored, LEAD_KEY, "is_ignored"),
         unknown_dealer=F.col("link_id").isNull(),
         no_lead_id=empty("crm_lead_id"),
         ignored_lead=F.col("is_ignored"),
-        no_salesperson=F.col("event_id").isin(*HANDOVER_EVENTS) & empty("salesperson_id"),
-    ).drop("link_id", "is_ignored")
+        no_salesperson=F.col("event_id").isin(*HANDOVER_EVENTS) & empty("salesperson"),
+    ).drop("link_id", "statuses", "is_ignored")
+
 
+def handed_over(teams: DataFrame, handovers: DataFrame) -> DataFrame:
+    """The teams after their leads' handovers, without replaying these one by one.
 
-def ingest_lead_events(files: DataFrame, links: DataFrame, target: str | None = None) -> DataFrame:
-    """Bring new event files into the zone, going by the ignore list in `target`, and return their events."""
-    ignored = Warehouse(files.sparkSession, target).read(IGNORED_LEADS)
-    return LEAD_EVENT_ZONE.ingest("lead_event", files, lambda new: format_lead_events(new, links, ignored), target)
+    A handover replaces every primary of another name, or fills an empty team. So a primary stays only if
+    all handovers name them, and otherwise the place goes to the person of the last.
+    """
+    person = F.struct("salesperson_id", F.col("salesperson").alias("name"))
+    only_name = F.when(F.min("salesperson") == F.max("salesperson"), F.min("salesperson"))
+    summaries = handovers.groupBy("lead_id", *LEAD_KEY).agg(
+        F.max_by(person, F.struct(*MESSAGE_ORDER)).alias("last"), only_name.alias("only_name")
+    )
+    is_primary = F.coalesce("is_primary", F.lit(True))
+    replaced = is_primary & F.col("last").isNotNull() & ~is_true(F.col("name") == F.col("only_name"))
+    values = {name: F.when(replaced, F.col("last")[name]).otherwise(F.col(name)) for name in ("salesperson_id", "name")}
+    members = teams.join(summaries, ["lead_id", *LEAD_KEY], "full").withColumns(values | {"is_primary": is_primary})
+    return first_per_key(ASSIGNMENTS.conform(members), ASSIGNMENTS.key, ["name"])
+
+
+def apply_events(run: Run, new_leads: DataFrame, events: DataFrame) -> None:
+    """Store new leads with their teams, and apply events that have a `lead_id` and the lead's `first_consumer_id`."""
+    stored_ids = run.read(LEADS).select("lead_id", F.col("crm_consumer_id").alias("stored_consumer_id"))
+    offers = lookup(events.where("crm_consumer_id IS NOT NULL"), stored_ids, ["lead_id"])
+    offers = offers.where(empty("first_consumer_id") & empty("stored_consumer_id"))
+    fills = first_per_key(offers, ["lead_id"], MESSAGE_ORDER)
+    fills = fills.select("lead_id", *MESSAGE_ORDER, record(value="crm_consumer_id").alias("crm_consumer_id"))
+    values = {"lead_status": record(value="lead_status"), "events": F.lit(1)}
+    statuses = events.select("lead_id", *MESSAGE_ORDER, *named(values))
+    merge_leads(run, new_leads, statuses.unionByName(fills, allowMissingColumns=True), ["events"])
+    latest = last_per_key(events, LEAD_KEY, MESSAGE_ORDER)
+    run.upsert(LEAD_METADATA, latest.selectExpr(*LEAD_KEY, "'last_event' AS name", "original_status AS value"))
+
+    handovers, starting = events.where("salesperson IS NOT NULL"), starting_mentions(new_leads)
+    person = record(salesperson_id="salesperson_id", name="salesperson", is_primary=F.lit(True))
+    mentions = starting.union(change_mentions(handovers, F.lit(False), F.array(person)))
+    before = having(run.read(ASSIGNMENTS), mentions, ["lead_id"])
+    teams = before.union(final_teams(lacking(starting, before, ["lead_id"])))
+    store_teams(run, mentions, before, handed_over(teams, handovers))
 
 
 def ignore_past_leads(files: DataFrame, target: str | None = None) -> DataFrame:
@@ -80,10 +146,48 @@ def lead_event_format(
 ) -> DataFrame:
     """Turn a CRM's XML events into status changes and handovers of the leads that are followed up.
 
-    Reads the feed `lead_event` and writes `unified_lead_events`. A dealer's status map may list an
-    event by its id or by its name. Events of ignored leads and handovers to nobody are quarantined.
+    Reads the feed `lead_event` and writes `unified_lead_events`. An event's name is translated by its
+    dealer's status map. Events of ignored leads and handovers to nobody are quarantined.
+    """
+    links, ignored = read_links(spark, source), Warehouse(spark, target).read(IGNORED_LEADS)
+
+    def format_events(files: DataFrame) -> DataFrame:
+        events = screen_events(read_events(files), links, ignored)
+        return events.withColumns(salesperson_names(F.col("salesperson"))).drop("salesperson")
+
+    files = read_feed(spark, source, "lead_event", landed, folder)
+    return LEAD_EVENT_ZONE.ingest("lead_event", files, format_events, target)
+
+
+def lead_event_apply(
+    spark: SparkSession, source: str, target: str | None = None, landed: LandingRange = ALL_TIME
+) -> DataFrame:
+    """Apply a CRM's XML events to the stored leads, sparing those that are historical or weren't made online.
+
+    An event sets the status, even to null if it is unmapped, and supplies a missing consumer id; a handover
+    also replaces the primary salespersons. The last event's name is kept as `last_event` in `lead_metadata`.
+    Events of unknown leads wait in `waiting_lead_events` for the next run, and other refused ones are
+    quarantined. Returns each lead of an active dealer with its team and the number of events `applied`.
     """
-    return ingest_lead_events(read_feed(spark, source, "lead_event", landed, folder), read_links(spark, source), target)
+    warehouse, links = Warehouse(spark, target), read_links(spark, source)
+    historical_lead_load(spark, source, warehouse.root, landed)
+    with warehouse.run("lead_event_apply") as run:
+        messages = read_table(spark, source, "lead_records", landed)
+        leads = take_leads(run, messages, *LEAD_STATE[1:], "salespersons")
+        events = read_events(run.unseen(read_feed(spark, source, "lead_event", landed), "file_id"))
+        events = events.unionByName(run.read(WAITING_EVENTS), allowMissingColumns=True)
+        events = screen_events(events, links, ignore_offline_leads(run, messages))
+
+        names = {"crm_consumer_id": "first_consumer_id", "landed_at": "since"}
+        events = lookup(events, with_polled_leads(run, leads.known).withColumnsRenamed(names), LEAD_KEY)
+        events = run.stage(screen(events, unknown_lead=F.isnull("lead_id"), early=F.expr("landed_at < since")))
+        run.replace(WAITING_EVENTS, events.where("reason = 'unknown_lead'"))
+        run.quarantine(events.where("reason <> 'unknown_lead'").select(*WAITING_EVENTS.schema.names, "reason"))
+        apply_events(run, leads.new, accepted(events).withColumnRenamed("file_id", "message_id"))
+    stored = having(warehouse.read(LEADS).where("events IS NOT NULL"), active_links(links, "crm"), ["dealer_code"])
+    return with_team_ids(flag_known(stored, warehouse.read(IGNORED_LEADS), LEAD_KEY, "ignored"), warehouse).selectExpr(
+        *LEAD_KEY, "ignored", "lead_status", "crm_consumer_id", "primary_ids", "other_ids", "events AS applied"
+    )
 
 
 def historical_lead_load(

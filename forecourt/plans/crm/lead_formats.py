@@ -1,5 +1,7 @@
 """Four CRM partners' lead files. Leads that aren't followed up are quarantined and counted by reason."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from forecourt.operators.mapping import with_computed
 from forecourt.operators.rules import accepted, screen
 from forecourt.plans.crm.catalog import IGNORED_LEADS, LEAD_KEY, LEAD_ZONE, ONLINE_ORIGINS
 from forecourt.sources.documents import LINEAGE, RECORD, json_documents, records, xml_documents
-from forecourt.sources.landing import ALL_TIME, LandingRange
+from forecourt.sources.landing import ALL_TIME, LandingRange, instant
 from forecourt.sources.links import setting, with_link
 from forecourt.sources.tables import read_feed, read_links
 from forecourt.storage.run import Run
@@ -23,13 +25,15 @@ from forecourt.storage.scratch import materialize
 POLL_WINDOW = "INTERVAL 10 MINUTES"
 COMMENT_LENGTH = 5000
 
-_POLLED = """array<struct<
+POLLED_LEAD = """struct<
     leadID:string, dateCreated:string, source:struct<source:string>, provider:string, manufacturer:string,
     customer:struct<
         userID:string, familyName:string, emails:array<struct<address:string>>,
         phoneNumbers:array<struct<type:string, number:string>>, addresses:array<struct<type:string, city:string>>,
         allowed:struct<email:boolean>>,
-    vehiclesOfInterest:array<struct<vin:string>>>>"""
+    status:struct<status:string>, firstNote:struct<note:string>,
+    agent:struct<userID:string, givenName:string, familyName:string>,
+    vehiclesOfInterest:array<struct<vin:string, year:string, make:string, model:string, isNew:boolean>>>"""
 _PUSHED = """
     Prospect struct<
         ProspectId:string, ProspectType:string, IsCiLead:string, ProspectStatusType:string, InsertedBy:string,
@@ -59,6 +63,12 @@ def unreachable() -> Column:
 
 def format_polled_leads(files: DataFrame) -> DataFrame:
     """The leads of polled JSON arrays."""
+    return screen_polled_leads(records(json_documents(files, f"array<{POLLED_LEAD}>"), "document")).drop("record")
+
+
+def screen_polled_leads(leads: DataFrame, since: Column | None = None) -> DataFrame:
+    """Read each `record`. It is too old if it was made before `since`, the poll's start, or else its usual window."""
+    window_start = F.expr(f"landed_at - {POLL_WINDOW}")
     customer = F.col("record.customer")
     phone = lists.preferred(
         customer["phoneNumbers"], lambda p: spells(p["type"], "mobile", "cell", "main") & (p["number"] != "")
@@ -77,12 +87,12 @@ def format_polled_leads(files: DataFrame) -> DataFrame:
         "vins": lists.filled_texts("record.vehiclesOfInterest.vin"),
     }
     return screen(
-        records(json_documents(files, _POLLED), "document").withColumns(values),
+        leads.withColumns(values),
         no_time=F.col("lead_ts").isNull(),
-        too_old=F.expr(f"lead_ts < landed_at - {POLL_WINDOW}"),
+        too_old=F.col("lead_ts") < (window_start if since is None else F.coalesce(since, window_start)),
         wrong_origin=~is_true(F.col("record.source.source").isin(*ONLINE_ORIGINS)),
         no_contact=unreachable(),
-    ).drop("record")
+    )
 
 
 def format_pushed_leads(files: DataFrame, links: DataFrame) -> DataFrame:
@@ -110,7 +120,7 @@ def format_pushed_leads(files: DataFrame, links: DataFrame) -> DataFrame:
     ).select(*LINEAGE, "reason", *named(values))
 
 
-def format_versioned_leads(files: DataFrame, links: DataFrame) -> DataFrame:
+def format_versioned_leads(files: DataFrame, links: DataFrame, since: datetime | str | None = None) -> DataFrame:
     """The leads of JSON arrays, read by the version that their dealer's link names."""
     documents = with_link(json_documents(files, _VERSIONED), links, "crm", configured=setting("api_version"))
     version = F.when(F.col("configured") == "v3", "v3").otherwise("v4")
@@ -124,6 +134,7 @@ def format_versioned_leads(files: DataFrame, links: DataFrame) -> DataFrame:
     }
     return screen(
         with_computed(leads, people=people).select(*RECORD, "api_version", *named(values)),
+        too_old=F.col("lead_ts") < (since and instant(since)),
         wrong_origin=~is_true(F.col("origin").isin("INTERNET", "OEM")),
         no_contact=unreachable(),
     )
@@ -237,14 +248,15 @@ def lead_versioned_format(
     target: str | None = None,
     landed: LandingRange = ALL_TIME,
     folder: str | None = None,
+    since: datetime | str | None = None,
 ) -> DataFrame:
     """Bring leads into the unified zone from whichever version of the partner's layout a dealer is on.
 
     Reads the feed `lead_api`. A dealer is on v4 unless its link says 'v3'. Only reachable leads from
-    the internet or a vehicle maker are kept. Returns the new leads.
+    the internet or a vehicle maker are kept, and with `since` only those made from then on. Returns the new leads.
     """
     files, links = read_feed(spark, source, "lead_api", landed, folder), read_links(spark, source)
-    return LEAD_ZONE.ingest("lead_api", files, lambda new: format_versioned_leads(new, links), target).select(
+    return LEAD_ZONE.ingest("lead_api", files, lambda new: format_versioned_leads(new, links, since), target).select(
         "file_id",
         "position",
         "api_version",

@@ -10,9 +10,16 @@ from forecourt.functions.text import filled, or_null
 from forecourt.operators.dedupe import last_per_key
 from forecourt.operators.joins import flag_known, lookup
 from forecourt.operators.mapping import with_computed
-from forecourt.operators.merge import Policy, fold, patch
 from forecourt.operators.rules import accepted, first_that_applies, screen
-from forecourt.plans.crm.catalog import IGNORED_LEADS, LEAD_KEY, applicable, read_changes, take_leads
+from forecourt.plans.crm.catalog import (
+    IGNORED_LEADS,
+    LEAD_KEY,
+    LEADS,
+    applicable,
+    merge_leads,
+    read_changes,
+    take_leads,
+)
 from forecourt.sources.landing import ALL_TIME, MESSAGE_ORDER, LandingRange
 from forecourt.sources.links import with_link
 from forecourt.sources.schemas import SCHEMAS
@@ -26,15 +33,10 @@ _LEAD = "dealer_code string, crm_lead_id string"
 WAITING_UPDATES = Table(
     "waiting_lead_updates", f"{SCHEMAS['lead_changes']}, outcome string, lead_message_id bigint", key=["message_id"]
 )
-LEAD_STATES = Table(
-    "lead_states",
-    f"""{_LEAD}, crm_consumer_id string, lead_status string, lead_source string, lead_comment string,
-    applied bigint, refused bigint""",
-    key=LEAD_KEY,
-)
 LEAD_METADATA = Table("lead_metadata", f"{_LEAD}, name string, value string", key=(*LEAD_KEY, "name"))
 LEAD_VINS = Table(
-    "lead_vins", f"{_LEAD}, is_change boolean, landed_at timestamp, message_id bigint, pos int, vin string"
+    "lead_vins",
+    f"{_LEAD}, lead_id string, is_change boolean, landed_at timestamp, message_id bigint, pos int, vin string",
 )
 
 _TEXTS = ["lead_status", "lead_source", "lead_comment"]
@@ -44,6 +46,13 @@ _CHANGE = """struct<
 _HISTORY_ORDER = ("is_change", *MESSAGE_ORDER)
 
 
+def ignore_offline_leads(run: Run, messages: DataFrame) -> DataFrame:
+    """Add the leads that didn't come from the internet to the ignore list, and return the whole list."""
+    offline = messages.where(~F.col("origin").eqNullSafe("Internet") & filled("crm_lead_id")).select(*LEAD_KEY)
+    run.insert_missing(IGNORED_LEADS, offline.distinct())
+    return run.read(IGNORED_LEADS).union(offline)
+
+
 def screen_updates(changes: DataFrame, leads: DataFrame, ignored: DataFrame, links: DataFrame) -> DataFrame:
     """The changes with their `outcome`, and with the first message of their lead if that can take them."""
     firsts = leads.selectExpr(*LEAD_KEY, "struct(message_id, landed_at) AS lead")
@@ -76,29 +85,28 @@ def apply_lead_changes(run: Run, messages: DataFrame, changes: DataFrame, consum
         "crm_consumer_id": F.when(good & filled("crm_consumer_id"), record(value="crm_consumer_id")),
     }
     counters = {"applied": good.cast("bigint"), "refused": (~good).cast("bigint")}
-    versions = judged.select(*LEAD_KEY, *MESSAGE_ORDER, *named(supplied | counters))
-    patches = fold(versions, LEAD_KEY, MESSAGE_ORDER, Policy(latest_known=list(supplied), total=list(counters)))
-    new = LEAD_STATES.conform(leads.new.withColumns(dict.fromkeys(counters, F.lit(0).cast("bigint"))))
-    run.upsert(LEAD_STATES, patch(run.read(LEAD_STATES), new, patches, LEAD_KEY, list(counters)))
+    merge_leads(run, leads.new, judged.withColumns(supplied | counters), list(counters))
 
     def entries(rows: DataFrame, is_change: bool, metadata, vins) -> DataFrame:
         values = {"is_change": F.lit(is_change), "metadata": metadata, "vins": lists.filled_texts(vins)}
-        return rows.select(*LEAD_KEY, *MESSAGE_ORDER, *named(values))
+        return rows.select(*LEAD_KEY, "lead_id", *MESSAGE_ORDER, *named(values))
 
     history = entries(leads.new, False, parse_json("metadata", "map<string,string>"), "vehicles.vin").union(
         entries(accepted(judged), True, "change.metadata", "change.vehicles.vin")
     )
     settings = history.select(*LEAD_KEY, *_HISTORY_ORDER, F.explode("metadata").alias("name", "value"))
     run.upsert(LEAD_METADATA, last_per_key(settings, LEAD_METADATA.key, _HISTORY_ORDER))
-    run.append(LEAD_VINS, history.select(*LEAD_KEY, *_HISTORY_ORDER, F.posexplode("vins").alias("pos", "vin")))
+    run.append(LEAD_VINS, history.select("*", F.posexplode("vins").alias("pos", "vin")))
 
 
 def lead_documents(warehouse: Warehouse) -> DataFrame:
-    """Each stored lead with its metadata and VINs."""
+    """Each lead that holds a CRM id, with its metadata and VINs."""
     metadata = warehouse.read(LEAD_METADATA).groupBy(*LEAD_KEY)
     vins = warehouse.read(LEAD_VINS).groupBy(*LEAD_KEY)
     return (
-        warehouse.read(LEAD_STATES)
+        warehouse.read(LEADS)
+        .where("applied IS NOT NULL")
+        .drop("metadata")
         .join(metadata.agg(lists.collect_sorted_set(F.struct("name", "value")).alias("metadata")), [*LEAD_KEY], "left")
         .join(vins.agg(lists.collect_in_order("vin", *_HISTORY_ORDER, "pos").alias("vins")), [*LEAD_KEY], "left")
         .withColumns({name: lists.or_empty(name) for name in ("metadata", "vins")})
@@ -116,12 +124,10 @@ def lead_update_screen(
     and returns the outcomes of this run.
     """
     messages = read_table(spark, source, "lead_records", landed)
-    offline = messages.where(~F.col("origin").eqNullSafe("Internet") & filled("crm_lead_id")).select(*LEAD_KEY)
     with Warehouse(spark, target).run("lead_update_screen") as run:
-        run.insert_missing(IGNORED_LEADS, offline.distinct())
         changes = run.unseen(read_table(spark, source, "lead_changes", landed), "message_id")
         retried = run.read(WAITING_UPDATES).where("outcome = 'unknown'").select(*changes.columns)
-        leads, ignored = take_leads(run, messages).known, run.read(IGNORED_LEADS).union(offline)
+        leads, ignored = take_leads(run, messages).known, ignore_offline_leads(run, messages)
         screened = screen_updates(changes.distinct().union(retried), leads, ignored, read_links(spark, source))
         screened = materialize(screened)
         waits = F.col("outcome").isin("early", "unknown")
@@ -135,7 +141,7 @@ def lead_update_apply(
     """Patch leads with their changes: only supplied fields, metadata key by key, and vehicles appended.
 
     A change that would give the lead to a consumer whom its dealer doesn't have is refused whole and
-    quarantined. Keeps `lead_states`, `lead_metadata` and `lead_vins`, and returns each lead with all
+    quarantined. Keeps `leads`, `lead_metadata` and `lead_vins`, and returns each lead with all
     three.
     """
     warehouse = Warehouse(spark, target)

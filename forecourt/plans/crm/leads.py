@@ -13,25 +13,23 @@ from forecourt.operators.admission import refusals
 from forecourt.operators.dedupe import first_per_key
 from forecourt.operators.joins import lookup
 from forecourt.operators.rules import accepted, screen
-from forecourt.plans.crm.catalog import ONLINE_ORIGINS
+from forecourt.plans.crm.catalog import LEADS, ONLINE_ORIGINS, as_leads, merge_leads
 from forecourt.plans.crm.lead_formats import unreachable
 from forecourt.sources.landing import ALL_TIME, MESSAGE_ORDER, LandingRange
 from forecourt.sources.links import with_link, zone_or_utc
 from forecourt.sources.tables import read_links, read_table
 from forecourt.storage.layouts import Table
+from forecourt.storage.run import Run
 from forecourt.storage.warehouse import Warehouse
 
-LEADS = Table(
-    "leads",
-    """message_id bigint, landed_at timestamp, link_id bigint, crm_consumer_id string, crm_lead_id string,
-    lead_ts timestamp, origin string, lead_status string, lead_source string, lead_comment string, metadata string""",
-)
+# The vehicles and salespersons that each lead came with.
 LEAD_VEHICLES = Table(
     "lead_vehicles",
-    "message_id bigint, pos int, vin string, stock_no string, make string, model string, model_year string",
+    """lead_id string, pos int, vin string, stock_no string, make string, model string, model_year string,
+    vehicle_condition string""",
 )
 LEAD_SALESPERSONS = Table(
-    "lead_salespersons", "message_id bigint, pos int, salesperson_id string, name string, is_primary boolean"
+    "lead_salespersons", "lead_id string, pos int, salesperson_id string, name string, is_primary boolean"
 )
 LEAD_OUTCOMES = Table(
     "lead_outcomes", "message_id bigint, link_id bigint, outcome string, conflict_with bigint, lead_ts timestamp"
@@ -50,6 +48,7 @@ def judge_leads(messages: DataFrame, links: DataFrame, stored: DataFrame) -> Dat
         no_dealer=F.col("link_id").isNull(),
     )
     columns = [*_IDENTITY, *MESSAGE_ORDER]
+    stored = stored.where("link_id IS NOT NULL").withColumn("crm_consumer_id", F.col("first_consumer_id"))
     contenders = stored.select(*columns, F.lit(0).alias("age")).union(accepted(screened).select(*columns, F.lit(1)))
     holders = (
         contenders.where(filled("crm_consumer_id") & filled("crm_lead_id"))
@@ -70,6 +69,13 @@ def judge_leads(messages: DataFrame, links: DataFrame, stored: DataFrame) -> Dat
     )
 
 
+def insert_leads(run: Run, leads: DataFrame) -> None:
+    """Store accepted leads with their `vehicles` and `salespersons`."""
+    for table, column in ((LEAD_VEHICLES, "vehicles"), (LEAD_SALESPERSONS, "salespersons")):
+        run.append(table, table.completed(leads.select("lead_id", F.posexplode(column)).select("*", "col.*")))
+    merge_leads(run, leads)
+
+
 def screen_duplicates(messages: DataFrame, window: timedelta) -> DataFrame:
     """An accepted lead claims its lead id, its person, and its person with each of its VINs.
 
@@ -116,10 +122,7 @@ def lead_load(
     with warehouse.run("lead_load") as run:
         messages = run.unseen(read_table(spark, source, "lead_records", landed), "message_id")
         judged = run.stage(judge_leads(messages, read_links(spark, source), run.read(LEADS)))
-        inserted = accepted(judged)
-        run.append(LEADS, inserted)
-        for table, column in ((LEAD_VEHICLES, "vehicles"), (LEAD_SALESPERSONS, "salespersons")):
-            run.append(table, inserted.select("message_id", F.posexplode(column)).select("*", "col.*"))
+        insert_leads(run, as_leads(accepted(judged)))
         run.append(LEAD_OUTCOMES, judged.withColumn("outcome", F.coalesce("reason", F.lit("inserted"))))
         run.quarantine(judged)
     return warehouse.read(LEAD_OUTCOMES)

@@ -1,5 +1,7 @@
 """Reads over leads and their consumers."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +17,19 @@ from forecourt.operators.ordered import descending
 from forecourt.operators.paging import paginate
 from forecourt.operators.rules import accepted, first_that_applies
 from forecourt.plans.crm.activities import ACTIVITIES, judge_activities
-from forecourt.plans.crm.catalog import LEAD_KEY, applicable, first_messages, read_changes
-from forecourt.plans.crm.consumers import CONSUMERS, crm_consumer_upsert
-from forecourt.sources.landing import MESSAGE_ORDER, LandingRange
+from forecourt.plans.crm.catalog import LEAD_KEY, LEADS, applicable, first_messages, read_changes
+from forecourt.plans.crm.consumers import (
+    CONSUMERS,
+    PATCHABLE,
+    consumer_key,
+    crm_consumer_patch,
+    crm_consumer_upsert,
+    stored_consumers,
+)
+from forecourt.plans.crm.lead_updates import LEAD_VINS, lead_update_apply
+from forecourt.plans.crm.leads import LEAD_SALESPERSONS, LEAD_VEHICLES, lead_load
+from forecourt.plans.crm.salespersons import ASSIGNMENTS, lead_salesperson_sync
+from forecourt.sources.landing import ALL_TIME, MESSAGE_ORDER, LandingRange
 from forecourt.sources.links import active_links, with_link, zone_or_utc
 from forecourt.sources.tables import read_links, read_table
 from forecourt.storage.scratch import materialize
@@ -66,11 +78,27 @@ def resolve_leads(messages: DataFrame, changes: DataFrame) -> DataFrame:
     return gathered.withColumn("outcome", outcome.otherwise("found")).select(*LEAD_KEY, "outcome", *named(if_found))
 
 
+def with_current_details(leads: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Add to stored leads their `vins`, their `salesperson_ids` and the contact details of their consumer."""
+    delivered = warehouse.read(LEAD_VEHICLES).where(filled("vin")).select("lead_id", "pos", "vin")
+    mentions = delivered.unionByName(warehouse.read(LEAD_VINS).where("is_change"), allowMissingColumns=True)
+    vins = mentions.groupBy("lead_id").agg(lists.collect_in_order("vin", *MESSAGE_ORDER, "pos").alias("vins"))
+    for name, table in (("team", ASSIGNMENTS), ("first_team", LEAD_SALESPERSONS)):
+        ids = lists.collect_sorted_set(or_null("salesperson_id")).alias(name)
+        leads = leads.join(warehouse.read(table).groupBy("lead_id").agg(ids), "lead_id", "left")
+    values = {"vins": lists.or_empty("vins"), "salesperson_ids": F.coalesce("team", lists.or_empty("first_team"))}
+    leads = leads.join(vins, "lead_id", "left").withColumns(values)
+
+    keyed = leads.withColumns(consumer_key() | {"stated_id": F.col("crm_consumer_id")})
+    found = lookup(keyed, stored_consumers(warehouse).select(*CONSUMERS.key, *PATCHABLE), CONSUMERS.key, null_safe=True)
+    return found.withColumn("crm_consumer_id", F.col("stated_id"))
+
+
 def lead_search(
     spark: SparkSession,
     source: str,
-    caller: str | None = "heron",
-    landed: LandingRange = LandingRange("2025-03-01", "2025-04-01"),
+    caller: str | None = None,
+    landed: LandingRange = ALL_TIME,
     newest_first: bool = True,
     page_size: int = 20,
 ) -> DataFrame:
@@ -111,6 +139,37 @@ def lead_lookup(spark: SparkSession, source: str) -> DataFrame:
     return resolve_leads(read_table(spark, source, "lead_records"), read_table(spark, source, "lead_changes"))
 
 
+def lead_status_lookup(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    message_ids: Sequence[int] | None = None,
+    caller: str | None = None,
+) -> DataFrame:
+    """Serve the leads that `lead_load` stored, with their status, team and consumer as all updates have left them.
+
+    A lead's id is that of its message. With `message_ids` only those are served, and one that isn't found gets a
+    row without a `link_id`. A partner that is named as `caller` finds only its own dealers' leads. Without a
+    target, the leads, their changes and the consumer patches of `source` are loaded first.
+    """
+    root = Warehouse(spark, target).root
+    if not target:
+        for job in (lead_load, lead_update_apply, lead_salesperson_sync, crm_consumer_upsert, crm_consumer_patch):
+            job(spark, source, root)
+    warehouse, owners = Warehouse.existing(spark, root), read_links(spark, source).select("link_id", "partner")
+    leads = lookup(warehouse.read(LEADS).where("source = 'lead_records'"), owners, ["link_id"], "inner")
+    if caller is not None:
+        leads = leads.where(F.col("partner") == caller)
+    if message_ids is not None:
+        leads = leads.where(F.col("message_id").isin(list(message_ids)))
+    state = ["crm_consumer_id", "lead_status", "lead_comment", "vins", "salesperson_ids", *PATCHABLE]
+    found = with_current_details(leads, warehouse).select("message_id", "link_id", "partner", "lead_ts", *state)
+    if message_ids is None:
+        return found
+    asked = F.explode(F.lit(sorted(set(message_ids))).cast("array<bigint>")).alias("message_id")
+    return spark.range(1).select(asked).join(found, "message_id", "left")
+
+
 def lead_activity_search(
     spark: SparkSession,
     source: str,
@@ -131,7 +190,7 @@ def lead_activity_search(
         leads = first_messages(read_table(spark, source, "lead_records"))
         activities = accepted(judge_activities(read_table(spark, source, "lead_changes"), leads, links))
     shown = activities.select(*LEAD_KEY, *MESSAGE_ORDER, "activity_type", "notes", "due_at")
-    matches = materialize(apply_filters(visible_to(shown, links, caller), filters or {}, strict=True))
+    matches = materialize(apply_filters(visible_to(shown, links, caller), filters, strict=True))
     newest_first = [descending(F.unix_micros("landed_at")), descending("message_id")]
     return paginate(matches, LEAD_KEY, newest_first, page_size).select(
         *LEAD_KEY,
@@ -164,8 +223,8 @@ def crm_consumer_search(
     owners = active_links(read_links(spark, source), "crm").select("link_id", "dealer_code", "partner")
     if caller is not None:
         owners = owners.where(F.col("partner") == caller)
-    consumers = Warehouse.existing(spark, root).read(CONSUMERS).where(filled("crm_consumer_id"))
-    matches = apply_filters(lookup(consumers, owners, ["link_id"], "inner"), filters or {}, strict=True)
+    consumers = stored_consumers(Warehouse.existing(spark, root)).where(filled("crm_consumer_id"))
+    matches = apply_filters(lookup(consumers, owners, ["link_id"], "inner"), filters, strict=True)
     return paginate(matches, ["link_id"], ["crm_consumer_id"], page_size).select(
         "link_id",
         "crm_consumer_id",

@@ -1,6 +1,10 @@
-"""From every partner's raw records through the unified zone into one table per kind of record."""
+"""From every partner's raw records through the unified zone into one summary table per kind of record.
 
-from collections.abc import Mapping
+These tables show which partners reported a record, and how often. :mod:`forecourt.plans.dms.zone_loads` takes the
+whole records from the same zones into the tables that the searches serve.
+"""
+
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,16 +18,20 @@ from forecourt.plans.dms import appointments, bundles, history_exports, json_fee
 from forecourt.plans.dms.appointments import APPOINTMENT_KEY
 from forecourt.plans.dms.catalog import APPOINTMENT_ZONE, REPAIR_ORDER_ZONE, VEHICLE_SALE_ZONE
 from forecourt.plans.dms.deals import format_deals
+from forecourt.plans.dms.file_sets import APPOINTMENT_SETS, SALE_SETS, FileSet
 from forecourt.plans.dms.order_lines import format_order_lines
-from forecourt.plans.dms.sales import SALE_KEY
+from forecourt.plans.dms.sale_imports import format_imported_sales
+from forecourt.plans.dms.sales import SALE_KEY, sale_only_for
 from forecourt.plans.zones import ARRIVAL_ORDER, Zone, format_feeds
 from forecourt.sources.landing import ALL_TIME, LandingRange
 from forecourt.sources.links import active_links, for_each_dms_link
-from forecourt.sources.tables import read_links, read_table
+from forecourt.sources.tables import read_feed, read_feeds, read_links, read_table
 from forecourt.storage.layouts import Table
 from forecourt.storage.run import Run
 from forecourt.storage.warehouse import Warehouse
 
+Formatted = dict[str, DataFrame]
+
 ORDER_FEEDS = {
     "ro_xml": xml_feeds.format_xml_orders,
     "ro_json": json_feeds.format_json_orders,
@@ -34,6 +42,8 @@ SALE_FEEDS = {
     "sale_xml": xml_feeds.format_xml_sales,
     "sale_bundle": bundles.format_sale_bundles,
     "sale_history": history_exports.format_sale_history,
+    "sale_import": partial(format_imported_sales, with_buyers=False),
+    "sale_import_full": format_imported_sales,
 }
 APPOINTMENT_FEEDS = {
     "appointment_xml": xml_feeds.format_xml_appointments,
@@ -67,12 +77,40 @@ PARTNER_APPOINTMENTS = Table(
 PARTNER_APPOINTMENT_COUNTS = Table("all_partner_appointment_counts", appointments.COUNT_COLUMNS)
 
 
+def new_orders(run: Run, spark: SparkSession, source: str, landed: LandingRange, current_year: int | None) -> Formatted:
+    """The repair orders in lines and in single files that a job hasn't taken yet, by source."""
+    lines = run.unseen_rows(read_table(spark, source, "ro_lines", landed), ["file_id"], "line_no")
+    formatted = format_feeds(run, read_feeds(spark, source, ORDER_FEEDS, landed), ORDER_FEEDS)
+    return formatted | {"ro_lines": format_order_lines(lines, current_year)}
+
+
+def new_sales(run: Run, spark: SparkSession, source: str, landed: LandingRange) -> Formatted:
+    """All partners' sales that a job hasn't taken yet, by source."""
+    deals = run.unseen_rows(read_table(spark, source, "deal_records", landed), ["file_id"], "record_no")
+    formatted = format_feeds(run, read_feeds(spark, source, SALE_FEEDS, landed), SALE_FEEDS)
+    return formatted | new_sets(run, spark, source, landed, SALE_SETS) | {"deal_records": format_deals(deals)}
+
+
+def new_appointments(run: Run, spark: SparkSession, source: str, landed: LandingRange) -> Formatted:
+    """All partners' appointments that a job hasn't taken yet, by source."""
+    messages = run.unseen(read_table(spark, source, "appointment_messages", landed), "message_id")
+    formatted = format_feeds(run, read_feeds(spark, source, APPOINTMENT_FEEDS, landed), APPOINTMENT_FEEDS)
+    formatted["appointment_messages"] = appointments.format_appointment_messages(messages)
+    return formatted | new_sets(run, spark, source, landed, APPOINTMENT_SETS)
+
+
+def new_sets(run: Run, spark: SparkSession, source: str, landed: LandingRange, kind: FileSet) -> Formatted:
+    """Likewise for one kind of delivery in three files; nothing if none has landed."""
+    files = read_feed(spark, source, kind.feed)
+    return {} if landed.select(files).isEmpty() else {kind.feed: kind.format(run, files, landed)}
+
+
 def repair_order_all_feeds_load(
     spark: SparkSession,
     source: str,
     target: str | None = None,
     landed: LandingRange = ALL_TIME,
-    current_year: int = 2025,
+    current_year: int | None = None,
 ) -> DataFrame:
     """Format five partners' repair orders, write them to the unified zone and load one table from there.
 
@@ -80,11 +118,9 @@ def repair_order_all_feeds_load(
     `all_partner_repair_orders`, where each order also has its sources and the file of its latest
     version.
     """
-    warehouse, links = Warehouse(spark, target), read_links(spark, source)
+    warehouse, links = Warehouse(spark, target), read_links(spark, source, target)
     with warehouse.run("repair_order_all_feeds_load") as run:
-        lines = run.unseen(read_table(spark, source, "ro_lines", landed), "file_id")
-        formatted = format_feeds(run, read_table(spark, source, "landed_files", landed), ORDER_FEEDS)
-        formatted["ro_lines"] = format_order_lines(lines, current_year)
+        formatted = new_orders(run, spark, source, landed, current_year)
         orders = _through_zone(run, REPAIR_ORDER_ZONE, formatted, links, no_order_number=empty("ro_no"))
         versions = _first_in_file(orders, links, "ro_no")
         run.merge(PARTNER_ORDERS, versions, ARRIVAL_ORDER, _filling_gaps("open_date", "total_amount"))
@@ -99,14 +135,11 @@ def vehicle_sale_all_feeds_load(
     Records go through `unified_vehicle_sales`. One without a VIN or a date is a sale of its own. Keeps
     and returns `all_partner_vehicle_sales`.
     """
-    warehouse, links = Warehouse(spark, target), read_links(spark, source)
+    warehouse, links = Warehouse(spark, target), read_links(spark, source, target)
     with warehouse.run("vehicle_sale_all_feeds_load") as run:
-        formatted = format_feeds(run, read_table(spark, source, "landed_files", landed), SALE_FEEDS)
-        deals = run.unseen(read_table(spark, source, "deal_records", landed), "file_id")
-        sales = _through_zone(run, VEHICLE_SALE_ZONE, formatted | {"deal_records": format_deals(deals)}, links)
-        versions = _first_in_file(sales.withColumn("vin", or_null("vin")), links, "vin", "sale_date").withColumn(
-            "only_for", F.expr("if(vin IS NULL OR sale_date IS NULL, concat_ws('/', source, file_id, position), NULL)")
-        )
+        sales = _through_zone(run, VEHICLE_SALE_ZONE, new_sales(run, spark, source, landed), links)
+        versions = _first_in_file(sales.withColumn("vin", or_null("vin")), links, "vin", "sale_date")
+        versions = versions.withColumn("only_for", sale_only_for("position"))
         policy = _filling_gaps("customer_no", "listed_price", "vehicle_cost", "trade_in_value", "has_service_contract")
         run.merge(PARTNER_SALES, versions, ARRIVAL_ORDER, policy)
     return warehouse.read(PARTNER_SALES).drop("only_for", *_TRACE[1:])
@@ -120,17 +153,14 @@ def appointment_all_feeds_load(
     Records go through `unified_appointments`. Keeps `all_partner_appointments` and returns it with the
     numbers of versions that came and that were ignored.
     """
-    warehouse, links = Warehouse(spark, target), read_links(spark, source)
+    warehouse, links = Warehouse(spark, target), read_links(spark, source, target)
     with warehouse.run("appointment_all_feeds_load") as run:
-        formatted = format_feeds(run, read_table(spark, source, "landed_files", landed), APPOINTMENT_FEEDS)
-        messages = run.unseen(read_table(spark, source, "appointment_messages", landed), "message_id")
-        formatted["appointment_messages"] = appointments.format_appointment_messages(messages)
+        formatted = new_appointments(run, spark, source, landed)
         unified = _through_zone(run, APPOINTMENT_ZONE, formatted, links, no_appointment_number=empty("appointment_no"))
         state = ["slot_date", "slot_time", "vin", "updated_at", *_TRACE]
         versions = for_each_dms_link(unified, links).select(*APPOINTMENT_KEY, *ARRIVAL_ORDER, "created_at", *state)
         versions, stored = run.stage(versions), run.read(PARTNER_APPOINTMENTS)
-        before = run.touched(PARTNER_APPOINTMENTS, versions)
-        run.upsert(PARTNER_APPOINTMENTS, appointments.newest_versions(before, versions, ARRIVAL_ORDER, state))
+        appointments.merge_newest(run, PARTNER_APPOINTMENTS, versions, ARRIVAL_ORDER)
         run.append(PARTNER_APPOINTMENT_COUNTS, appointments.version_counts(stored, versions, ARRIVAL_ORDER))
     counted = appointments.with_counts(warehouse.read(PARTNER_APPOINTMENTS), warehouse.read(PARTNER_APPOINTMENT_COUNTS))
     return counted.select(
@@ -146,9 +176,7 @@ def appointment_all_feeds_load(
     )
 
 
-def _through_zone(
-    run: Run, zone: Zone, formatted: Mapping[str, DataFrame], links: DataFrame, **faults: Column
-) -> DataFrame:
+def _through_zone(run: Run, zone: Zone, formatted: Formatted, links: DataFrame, **faults: Column) -> DataFrame:
     """Write the usable records of all sources to the zone, and read them back from its folders."""
     flagged = flag_known(zone.combine(formatted), active_links(links, "dms"), ["dealer_code"], "_linked")
     screened = screen(flagged, **faults, unknown_dealer=~F.col("_linked")).drop("_linked")

@@ -27,8 +27,9 @@ from forecourt.storage.warehouse import Warehouse
 APPOINTMENT_KEY = ("link_id", "appointment_no")
 APPOINTMENTS = Table(
     "appointments",
-    """link_id bigint, appointment_no string, message_id bigint, slot_date string, slot_time string, vin string,
-    converted_ro_no string, rescheduled boolean, updated_at timestamp, created_at timestamp""",
+    """link_id bigint, appointment_no string, source string, message_id bigint, slot_date string, slot_time string,
+    vin string, converted_ro_no string, rescheduled boolean, updated_at timestamp, created_at timestamp,
+    booked_through string, reason_code string, comments string, last_ro_no string, last_ro_date date""",
     key=APPOINTMENT_KEY,
 )
 APPOINTMENT_OP_CODES = Table(
@@ -38,6 +39,7 @@ APPOINTMENT_OP_CODES = Table(
 )
 _CONTRACT = "link_id bigint, appointment_no string, contract_no string"
 _CONTRACT_KEY = (*APPOINTMENT_KEY, "contract_no")
+CONTRACT_TERMS = ("contract_name", "expiration_miles", "message_id")
 SERVICE_CONTRACTS = Table(
     "appointment_contracts",
     f"{_CONTRACT}, contract_name string, expiration_miles string, message_id bigint",
@@ -46,6 +48,8 @@ SERVICE_CONTRACTS = Table(
 CONTRACT_MENTIONS = Table("appointment_contract_mentions", f"{_CONTRACT}, mentions bigint")
 # The columns of a table that gets a row per appointment from every run with a message about it.
 COUNT_COLUMNS = "link_id bigint, appointment_no string, messages bigint, ignored bigint"
+# A file of another source counts as a message.
+VERSION_ORDER = ("landed_at", "source", "message_id")
 
 _VERSION = ("message_id", "slot_date", "slot_time", "vin", "converted_ro_no", "rescheduled", "updated_at")
 
@@ -64,9 +68,8 @@ def format_appointment_messages(messages: DataFrame) -> DataFrame:
     """Messages as records of the unified zone, where each counts as a file of its own."""
     texts = ["appointment_no", "converted_ro_no", "slot_date", "slot_time", "customer_no", "last_name", "vin"]
     values = APPOINTMENT_ZONE.typed(texts) | change_times(F.col("trans_type"), F.col("sent_at"))
-    values["contracts"] = F.transform("contracts", lambda contract: contract.dropFields("expiration_miles"))
     origin = {"file_id": "message_id", "reason": F.lit(None).cast("string")}
-    return messages.select("landed_at", "dealer_code", "op_codes", *named(origin | values)).distinct()
+    return messages.select("landed_at", "dealer_code", "op_codes", "contracts", *named(origin | values)).distinct()
 
 
 def newest_versions(
@@ -76,23 +79,32 @@ def newest_versions(
 
     Applying versions one at a time would leave the first of those with the newest time, or the last
     if none has a time. Both are aggregates, which a second delivery of a version doesn't change.
-    `before` has the stored rows of these appointments.
+    `before` has the stored rows of these appointments, with the places in `order` that this gave them.
     """
+    places = ("_at_standing", "_at_first")
+    versions = versions.withColumns(dict.fromkeys(places, F.struct(*order)))
     if before is not None:
-        # Stored rows have no landing time and thus come first.
-        versions = versions.unionByName(before, allowMissingColumns=True)
-    version, arrival, has_time = F.struct(*state), F.struct(*order), F.col("updated_at").isNotNull()
-    newest_first = F.struct(descending(F.unix_micros("updated_at")), *order)
+        versions = versions.select(*before.columns).unionByName(before)
+    version, has_time = F.struct(*state, "_at_standing"), F.col("updated_at").isNotNull()
+    newest_first = F.struct(descending(F.unix_micros("updated_at")), "_at_standing")
     standing = F.coalesce(
-        F.min_by(version, F.when(has_time, newest_first)), F.max_by(version, F.when(~has_time, arrival))
+        F.min_by(version, F.when(has_time, newest_first)), F.max_by(version, F.when(~has_time, F.col("_at_standing")))
     )
     return (
         versions.groupBy(*APPOINTMENT_KEY)
-        .agg(standing.alias("version"), F.min_by("created_at", arrival).alias("created_at"))
-        .select(*APPOINTMENT_KEY, "version.*", "created_at")
+        .agg(standing.alias("version"), F.min(F.struct("_at_first", "created_at")).alias("first"))
+        .select(*APPOINTMENT_KEY, "version.*", "first.*")
     )
 
 
+def merge_newest(run: Run, table: Table, versions: DataFrame, order: Sequence[str]) -> None:
+    """Apply versions to a table of appointments, with the same result in whatever order the runs come."""
+    state = [name for name in table.schema.names if name not in (*APPOINTMENT_KEY, "created_at")]
+    place_type = versions.select(F.struct(*order)).dtypes[0][1]
+    noted = run.with_notes(table, dict.fromkeys(["_at_standing", "_at_first"], place_type))
+    run.upsert(noted, newest_versions(run.touched(noted, versions), table.completed(versions), order, state))
+
+
 def version_counts(stored: DataFrame, versions: DataFrame, order: Sequence[str]) -> DataFrame:
     """Per appointment, the number of distinct `versions`, and of those not newer than the version they met."""
     compared = over_earlier_rows(versions, APPOINTMENT_KEY, order, earlier_time=highest("updated_at"))
@@ -127,8 +139,8 @@ def apply_appointments(run: Run, messages: DataFrame, links: DataFrame) -> None:
         run.insert_missing(APPOINTMENT_OP_CODES, with_op_code_ids(run, uses))
 
     run.meanwhile(link_operations)
-    versions = appointment_versions(messages, links)
-    run.upsert(APPOINTMENTS, newest_versions(run.touched(APPOINTMENTS, versions), versions, MESSAGE_ORDER, _VERSION))
+    versions = appointment_versions(messages, links).withColumn("source", F.lit("appointment_messages"))
+    merge_newest(run, APPOINTMENTS, versions, VERSION_ORDER)
     flagged = flag_known(messages, active_links(links, "dms"), ["dealer_code"], "_linked")
     screened = screen(flagged, no_appointment_number=empty("appointment_no"), unknown_dealer=~F.col("_linked"))
     run.quarantine(rejected(screened).drop("_linked").dropDuplicates(["message_id"]))
@@ -148,7 +160,7 @@ def current_appointments(spark: SparkSession, source: str, target: str | None) -
     if target:
         return Warehouse.existing(spark, target).read(APPOINTMENTS)
     versions = appointment_versions(read_table(spark, source, "appointment_messages"), read_links(spark, source))
-    return newest_versions(None, versions, MESSAGE_ORDER, _VERSION)
+    return newest_versions(None, versions, MESSAGE_ORDER, _VERSION).select(*APPOINTMENT_KEY, *_VERSION, "created_at")
 
 
 def appointment_load(
@@ -163,8 +175,8 @@ def appointment_load(
     warehouse = Warehouse(spark, target)
     with warehouse.run("appointment_load") as run:
         messages = run.unseen(read_table(spark, source, "appointment_messages", landed), "message_id")
-        apply_appointments(run, messages, read_links(spark, source))
-    return warehouse.read(APPOINTMENTS)
+        apply_appointments(run, messages, read_links(spark, source, target))
+    return warehouse.read(APPOINTMENTS).select(*APPOINTMENT_KEY, *_VERSION, "created_at")
 
 
 def service_contract_load(
@@ -178,8 +190,8 @@ def service_contract_load(
     warehouse = Warehouse(spark, target)
     with warehouse.run("service_contract_load") as run:
         messages = run.unseen(read_table(spark, source, "appointment_messages", landed), "message_id")
-        mentions = listed_on_messages(messages, read_links(spark, source), "contracts").distinct()
-        policy = Policy(first=["contract_name", "expiration_miles", "message_id"], total=["mentions"])
+        mentions = listed_on_messages(messages, read_links(spark, source, target), "contracts").distinct()
+        policy = Policy(first=CONTRACT_TERMS, total=["mentions"])
         contracts = fold(mentions.withColumn("mentions", F.lit(1)), _CONTRACT_KEY, [*MESSAGE_ORDER, "pos"], policy)
         contracts = run.stage(contracts)
         run.insert_missing(SERVICE_CONTRACTS, contracts)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from forecourt.functions import lists
 from forecourt.functions.base import is_true, named, recode, record
 from forecourt.functions.numbers import or_zero, sum_known, to_int, to_number
-from forecourt.functions.text import or_null, strip
+from forecourt.functions.text import or_blank, or_null, strip
 from forecourt.functions.times import plus_months, to_date, utc_midnight
 from forecourt.functions.xml_text import parse_xml
 from forecourt.operators.dedupe import last_per_key
@@ -20,7 +20,7 @@ from forecourt.operators.joins import lookup
 from forecourt.operators.mapping import with_computed
 from forecourt.operators.rules import screen
 from forecourt.operators.sizing import spread
-from forecourt.plans.dms.catalog import APPOINTMENT_ZONE, OP_DESC_LENGTH, REPAIR_ORDER_ZONE, VEHICLE_SALE_ZONE, cut
+from forecourt.plans.dms.catalog import APPOINTMENT_ZONE, REPAIR_ORDER_ZONE, VEHICLE_SALE_ZONE, contract_terms
 from forecourt.sources.documents import RECORD, json_documents, records
 from forecourt.sources.landing import ALL_TIME, LandingRange
 from forecourt.sources.tables import read_feed
@@ -31,7 +31,7 @@ LABOR_PAYERS = {"C": "consumer", "W": "warranty", "I": "internal"}
 PART_PAYERS = {"O": "consumer", "S": "consumer", "W": "warranty", "I": "internal"}
 # How many payments fall in a month, by the partner's frequency code; other codes mean monthly.
 PAYMENTS_PER_MONTH = {"W": 4.0, "B": 2.0, "S": 2.0, "Q": 1 / 3, "L": 1 / 6, "A": 1 / 12}
-# The elements of a deal's details that are taken as they are, by our column names.
+# The elements of a deal's details and of its service contracts that are taken as they are, by our column names.
 DEAL_ELEMENTS = {
     "deal_type": "SaleType",
     "payment_type": "RecordType",
@@ -52,6 +52,16 @@ DEAL_ELEMENTS = {
     "miles_per_year": "MilesYearAllow",
     "cobuyer_no": "CoBuyerNumber",
 }
+CONTRACT_ELEMENTS = {
+    "contract_no": "ContractNumber",
+    "contract_name": "ContractName",
+    "start_date": "ContractStartDate",
+    "amount": "ContractAmount",
+    "cost": "ContractCost",
+    "deductible": "ContractDeductible",
+    "expiration_months": "ContractExpirationMonths",
+    "expiration_miles": "ContractExpirationMiles",
+}
 # Likewise for a customer and a vehicle. Consent to calls also covers text messages.
 CUSTOMER_ELEMENTS = {
     "first_name": "FirstName",
@@ -92,10 +102,11 @@ _CUSTOMER = ", ".join(
 )
 _VEHICLE = ", ".join(f"{element} string" for element in (*VEHICLE_ELEMENTS.values(), "DateInService", "WarrantyMonths"))
 _DEAL = "DealNumber string, DealDate string, BuyerCustomerNumber string, VIN string"
+_CONTRACT = ", ".join(f"{element}:string" for element in CONTRACT_ELEMENTS.values())
 _DEAL_DETAILS = f"""
     {", ".join(f"{element} string" for element in DEAL_ELEMENTS.values())},
     LeaseTerm string, RetailTerm string, FinancedPayment string, PaymentFrequency string,
-    ServiceContracts struct<ServiceContract:array<struct<ContractName:string>>>,
+    ServiceContracts struct<ServiceContract:array<struct<{_CONTRACT}>>>,
     SalesPersons struct<SalesPerson:array<struct<SalesPersonID:string, SalesPersonName:string>>>,
     TradeIns struct<TradeIn:array<struct<VIN:string, TradeMake:string, TradeModel:string, TradeYear:string>>>"""
 _APPOINTMENT = """
@@ -155,7 +166,7 @@ def format_appointment_bundles(files: DataFrame) -> DataFrame:
     catalog = listed.select("file_id", "position", *named({"op_code": "xml.OperationCode", "text": description}))
     catalog = last_per_key(catalog, ["file_id", "op_code"], ["position"]).drop("position")
     uses = appointments.select("file_id", "position", F.posexplode("codes").alias("pos", "op_code"))
-    operation = record(op_code="op_code", op_desc=cut(F.col("text"), OP_DESC_LENGTH))
+    operation = record(op_code="op_code", op_desc=or_blank("text"))
     described = lookup(uses, catalog, ["file_id", "op_code"]).groupBy("file_id", "position")
     described = described.agg(lists.collect_in_order(operation, "pos").alias("op_codes"))
     joined = appointments.drop("codes").join(described, ["file_id", "position"], "left")
@@ -275,12 +286,17 @@ def _deal_details(deal: Column) -> Values:
         "trade_in_model": trade_in["TradeModel"],
         "trade_in_year": trade_in["TradeYear"],
     }
-    contracts = lists.or_empty(deal["ServiceContracts"]["ServiceContract"]["ContractName"])
+    contracts = lists.or_empty(deal["ServiceContracts"]["ServiceContract"])
+
+    def terms(contract: Column) -> Column:
+        return contract_terms(_DATE, **{name: contract[element] for name, element in CONTRACT_ELEMENTS.items()})
+
     per_month = F.coalesce(recode(deal["PaymentFrequency"], PAYMENTS_PER_MONTH), F.lit(1))
     return VEHICLE_SALE_ZONE.typed(texts, _DATE) | {
         "monthly_payment": to_number(deal["FinancedPayment"]) * per_month,
         "lease_mileage_limit": to_number(deal["MilesYearAllow"]) * to_number(deal["LeaseTerm"]) / 12,
-        "contract_names": contracts,
+        "contract_names": contracts["ContractName"],
+        "contracts": F.transform(contracts, terms),
         "has_service_contract": F.size(contracts) > 0,
     }
 

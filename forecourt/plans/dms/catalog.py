@@ -3,7 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from forecourt.functions.text import or_blank
+from forecourt.functions.base import record
+from forecourt.functions.numbers import to_number
+from forecourt.functions.text import or_blank, or_null
+from forecourt.functions.times import ISO_DATE, to_date
 from forecourt.plans.zones import Zone
 
 OP_CODE_LENGTH = 255
@@ -11,14 +14,17 @@ OP_DESC_LENGTH = 305
 # Where a feed doesn't say whether a vehicle is new, its age and this mileage decide.
 NEW_VEHICLE_MILES = 3000
 
-_CONSUMER = """
+CONSUMER_COLUMNS = """
     customer_no string, first_name string, last_name string, email string, cell_phone string, home_phone string,
     address string, city string, state string, postal_code string,
     email_optin boolean, phone_optin boolean, mail_optin boolean, sms_optin boolean, optin boolean"""
-_VEHICLE = """
+VEHICLE_COLUMNS = """
     vin string, stock_no string, oem_name string, make string, model string, model_year int, mileage bigint,
     new_or_used string, warranty_end date"""
 _OP_CODES = "op_codes array<struct<op_code:string, op_desc:string>>"
+CONTRACT_COLUMNS = """
+    contract_no string, contract_name string, start_date date, amount double, cost double, deductible double,
+    expiration_months string, expiration_miles string"""
 
 REPAIR_ORDER_ZONE = Zone(
     "unified_repair_orders",
@@ -29,8 +35,8 @@ REPAIR_ORDER_ZONE = Zone(
             advisor_name string, total_amount double, consumer_amount double, warranty_amount double,
             internal_amount double, order_cost double, pay_types string, concerns string,
             recommendations array<string>""",
-        "consumer": _CONSUMER,
-        "vehicle": _VEHICLE,
+        "consumer": CONSUMER_COLUMNS,
+        "vehicle": VEHICLE_COLUMNS,
         "op_codes": _OP_CODES,
     },
 )
@@ -46,11 +52,11 @@ VEHICLE_SALE_ZONE = Zone(
             payment_type string, amount_financed double, apr double, finance_term int, monthly_payment double,
             first_payment date, payoff_date date, residual_value double, miles_per_year int,
             lease_mileage_limit double, salesperson_id string, salesperson_name string""",
-        "consumer": _CONSUMER,
+        "consumer": CONSUMER_COLUMNS,
         "cobuyer": "cobuyer_no string, cobuyer_first_name string, cobuyer_last_name string, cobuyer_email string",
-        "vehicle": _VEHICLE,
+        "vehicle": VEHICLE_COLUMNS,
         "trade_in": "trade_in_vin string, trade_in_make string, trade_in_model string, trade_in_year int",
-        "service_contracts": "contract_names array<string>",
+        "service_contracts": f"contract_names array<string>, contracts array<struct<{CONTRACT_COLUMNS}>>",
     },
 )
 
@@ -62,10 +68,11 @@ APPOINTMENT_ZONE = Zone(
             appointment_no string, converted_ro_no string, slot_date date, slot_time string, rescheduled boolean,
             updated_at timestamp, created_at timestamp, booked_through string, reason_code string,
             comments string, last_ro_no string, last_ro_date date""",
-        "consumer": _CONSUMER,
-        "vehicle": _VEHICLE,
+        "consumer": CONSUMER_COLUMNS,
+        "vehicle": VEHICLE_COLUMNS,
         "op_codes": _OP_CODES,
-        "service_contracts": "contracts array<struct<contract_no:string, contract_name:string>>",
+        "service_contracts": """
+            contracts array<struct<contract_no:string, contract_name:string, expiration_miles:string>>""",
     },
 )
 
@@ -73,3 +80,17 @@ APPOINTMENT_ZONE = Zone(
 def cut(text: Column, length: int) -> Column:
     """Text cut to what the tables hold, with '' for null."""
     return F.substring(or_blank(text), 1, length)
+
+
+def contract_terms(date_layout: str = ISO_DATE, **texts: Column) -> Column:
+    """A service contract as a struct of `CONTRACT_COLUMNS`, from the texts of those terms that its source has."""
+
+    def text(name: str) -> Column:
+        return texts.get(name, F.lit(None).cast("string"))
+
+    return record(
+        **{name: or_null(text(name)) for name in ("contract_no", "contract_name")},
+        start_date=to_date(text("start_date"), date_layout),
+        **{name: to_number(text(name)) for name in ("amount", "cost", "deductible")},
+        **{name: or_null(text(name)) for name in ("expiration_months", "expiration_miles")},
+    )

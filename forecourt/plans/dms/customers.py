@@ -80,7 +80,7 @@ def customer_optin_backfill(
     done, even if it found nothing. Keeps and returns `dms_customers`.
     """
     lines = read_table(spark, source, "ro_lines", landed).where(filled("customer_no"))
-    seen = for_each_dms_link(lines.select("dealer_code", "customer_no").distinct(), read_links(spark, source))
+    seen = for_each_dms_link(lines.select("dealer_code", "customer_no").distinct(), read_links(spark, source, target))
     preferences = first_preferences(read_feed(spark, source, "customer_prefs", LandingRange(end=landed.end)))
 
     warehouse = Warehouse(spark, target)

@@ -9,7 +9,7 @@ from forecourt.functions.numbers import or_zero, sum_known
 from forecourt.functions.text import filled, spells
 from forecourt.functions.times import to_date, utc_date
 from forecourt.operators.mapping import with_computed
-from forecourt.plans.dms.catalog import VEHICLE_SALE_ZONE
+from forecourt.plans.dms.catalog import VEHICLE_SALE_ZONE, contract_terms
 from forecourt.sources.landing import ALL_TIME, LandingRange
 from forecourt.sources.tables import read_table
 
@@ -73,6 +73,9 @@ def format_deals(deals: DataFrame) -> DataFrame:
     def price(kind: str) -> Column:
         return lists.last("vehicle.prices", lambda p: spells(p["price_type"], kind) & (p["amount"] != 0))["amount"]
 
+    def terms(product: Column) -> Column:
+        return contract_terms(contract_name=product["name"]).withField("amount", product["price"])
+
     values = {
         "position": "record_no",
         "reason": F.lit(None).cast("string"),
@@ -87,6 +90,7 @@ def format_deals(deals: DataFrame) -> DataFrame:
         "trade_in_value": "trade_in.cash_value",
         "trade_payoff": "trade_in.payoff",
         "contract_names": "contracts.name",
+        "contracts": F.transform("contracts", terms),
         "has_service_contract": F.size("contracts") > 0,
         "cobuyer_no": "cobuyer.customer_no",
         "cobuyer_first_name": "cobuyer.first_name",

@@ -112,9 +112,11 @@ class FileSet:
     def lines(self, files: DataFrame) -> DataFrame:
         """The lines of each complete folder's latest file of each `kind`, with empty fields as null."""
         kinds = F.explode(all_that_apply(**self.file_types()))
-        typed = files.where(filled("body")).withColumn("folder", path_folder()).withColumn("kind", kinds)
+        # The files are chosen by their names and times, so no body passes through the two windows.
+        typed = files.where(filled("body")).select(*FILE_ORDER, path_folder().alias("folder"), kinds.alias("kind"))
         latest = last_per_key(typed, ["folder", "kind"], FILE_ORDER)
-        complete = latest.withColumn("_kinds", F.count("*").over(Window.partitionBy("folder"))).where("_kinds = 3")
+        chosen = latest.withColumn("_kinds", F.count("*").over(Window.partitionBy("folder"))).where("_kinds = 3")
+        complete = files.drop("folder").join(chosen.select("file_id", "folder", "kind"), "file_id")
 
         headers = {**self.headers, **CUSTOMER_HEADERS, **VEHICLE_HEADERS}
         rows = delimited_rows(complete, SEMICOLON, {**headers, "consumer_id": "consumer id"})
@@ -154,23 +156,27 @@ class FileSet:
         run.publish(errors, orphans.withColumn("landing_date", utc_date("landed_at")))
         return orphans
 
+    def format(self, run: Run, files: DataFrame, landed: LandingRange) -> DataFrame:
+        """The whole records and the bad lines of new deliveries. Orphans and incomplete folders are reported."""
+        files = _changed_folders(run, files, landed)
+        run.report("incomplete_folders", self.completeness(files).where("NOT complete"))
+        lines = run.stage(self.lines(files))
+        matched = run.stage(self.match(lines))
+        self.publish_orphans(run, matched)
+
+        whole = matched.where("NOT (missing_customer OR missing_vehicle)")
+        distinct = first_per_key(whole, ["folder", "customer_no", "vin", *self.headers], ["line_no"])
+        values = self.zone.typed([*CUSTOMER_HEADERS, *VEHICLE_HEADERS]) | dict(self.values())
+        origin = [*LINEAGE, F.col("line_no").alias("position")]
+        bad_lines = rejected(lines).select(*origin, "raw", "reason")
+        return distinct.select(*origin, *named(values)).unionByName(bad_lines, allowMissingColumns=True)
+
     def merge(self, files: DataFrame, target: str | None = None, landed: LandingRange = ALL_TIME) -> DataFrame:
         """Write the whole records of new deliveries to the unified zone, set aside the rest, and return them."""
         with Warehouse(files.sparkSession, target).run(f"{self.feed}_format") as run:
-            files = _changed_folders(run, files, landed)
-            run.report("incomplete_folders", self.completeness(files).where("NOT complete"))
-            lines = run.stage(self.lines(files))
-            matched = run.stage(self.match(lines))
-            self.publish_orphans(run, matched)
-
-            whole = matched.where("NOT (missing_customer OR missing_vehicle)")
-            distinct = first_per_key(whole, ["folder", "customer_no", "vin", *self.headers], ["line_no"])
-            values = self.zone.typed([*CUSTOMER_HEADERS, *VEHICLE_HEADERS]) | dict(self.values())
-            origin = [*LINEAGE, F.col("line_no").alias("position"), F.lit(self.feed).alias("source")]
-            merged = materialize(distinct.select(*origin, *named(values)))
-            bad_lines = rejected(lines).select(*origin, "raw", "reason")
-            self.zone.publish(run, merged.unionByName(bad_lines, allowMissingColumns=True))
-        return merged
+            screened = materialize(self.zone.combine({self.feed: self.format(run, files, landed)}))
+            self.zone.publish(run, screened)
+        return accepted(screened).drop("raw")
 
 
 def _order_values() -> dict[str, Column]:
@@ -286,4 +292,4 @@ def appointment_set_merge(
 def _changed_folders(run: Run, files: DataFrame, landed: LandingRange) -> DataFrame:
     """All files so far of the folders that got a new one, since a delivery may span two runs."""
     files = LandingRange(end=landed.end).select(files).withColumn("folder", path_folder())
-    return having(files, run.unseen(landed.select(files), "file_id"), ["folder"])
+    return having(files, run.unseen(landed.select(files), "file_id", ledger=f"{run.job}_set_files"), ["folder"])

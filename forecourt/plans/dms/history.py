@@ -2,29 +2,30 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.functions import lists
 from forecourt.functions.delimited import CRLF, lines
 from forecourt.functions.json_text import is_object, set_member, with_member
 from forecourt.functions.paths import path_date
 from forecourt.functions.text import filled
-from forecourt.operators.batching import pack_lines
-from forecourt.operators.joins import flag_known
-from forecourt.operators.mapping import with_computed
+from forecourt.operators.batching import number_chunks
+from forecourt.operators.joins import flag_known, lacking, lookup
 from forecourt.operators.ordered import over_earlier_rows, total
 from forecourt.operators.rules import accepted
 from forecourt.operators.sizing import spread
-from forecourt.sources.documents import json_documents
+from forecourt.sources.documents import LINEAGE, json_documents, records
 from forecourt.sources.landing import ALL_TIME, LandingRange
 from forecourt.sources.links import active_links, setting
 from forecourt.sources.schemas import SCHEMAS
-from forecourt.sources.tables import read_feed, read_links
+from forecourt.sources.tables import read_delimited_feed, read_feed, read_links
 from forecourt.storage.layouts import Table, WholeFiles
 from forecourt.storage.scratch import materialize
 from forecourt.storage.warehouse import Warehouse
 
 SEVEN_YEARS = 2555
+CHUNK_BYTES = 30 << 20
 PULL_TASKS = Table(
     "historical_pull_tasks", "dealer_code string, pull_date date, finishes boolean", key=("dealer_code", "pull_date")
 )
@@ -48,43 +49,43 @@ def pull_calendar(links: DataFrame, bundles: DataFrame, run_date: date, days: in
     return planned.withColumn("finishes", F.col("days_back") == days)
 
 
-def split_files(files: DataFrame, max_bytes: int = 30 << 20) -> DataFrame:
-    """One row per chunk of each CSV file, with its `text` less the last line ending and its number of `items`."""
-    split = with_computed(spread(files, "file_id"), lines=F.array_remove(lines("body"), "")).where("size(lines) > 1")
-    ending = F.concat(F.lit(","), "dealer_code", F.lit(CRLF))
-    rows = F.transform(F.slice("lines", 2, F.size("lines")), lambda line: F.concat(line, ending))
-    header = F.concat(F.get("lines", 0), F.lit(f",dms_id{CRLF}"))
-    return _chunks(split, header, rows, "", max_bytes)
+def split_files(files: DataFrame, max_bytes: int) -> DataFrame:
+    """One row per chunk of each CSV file, which comes as a `body` or line by line."""
+    if "body" in files.columns:
+        filled_lines = F.posexplode(F.array_remove(lines("body"), "")).alias("line_no", "line")
+        files = spread(files, "file_id").select("file_id", "dealer_code", filled_lines)
+    else:
+        files = files.where("line <> ''")
+    rows = materialize(files.select("file_id", "dealer_code", F.col("line_no").alias("place"), "line"))
+    headers = rows.where("place = 0").select("file_id", F.concat("line", F.lit(f",dms_id{CRLF}")).alias("opening"))
+    items = rows.where("place > 0").withColumn("item", F.concat_ws(",", "line", "dealer_code")).drop("line")
+    return _chunks(items, headers, CRLF, "", max_bytes)
 
 
-def split_arrays(documents: DataFrame, max_bytes: int = 60 << 20) -> DataFrame:
-    """Like `split_files`, for JSON arrays. Each chunk is an array, and each object in it names its dealer."""
-
-    def line(item: Column) -> Column:
-        tagged = F.when(is_object(item), with_member(item, ["dms_id"], F.col("dealer_code"))).otherwise(item)
-        return F.concat(F.to_json(tagged), F.lit(",\n"))
-
-    return _chunks(documents, F.lit("[\n"), F.transform("document", line), "\n]", max_bytes)
+def split_arrays(entries: DataFrame, max_bytes: int) -> DataFrame:
+    """Like `split_files`, for the `records` of JSON arrays. Each chunk is an array whose objects name their dealer."""
+    entry = F.col("record")
+    item = F.to_json(F.when(is_object(entry), with_member(entry, ["dms_id"], F.col("dealer_code"))).otherwise(entry))
+    items = materialize(entries.select("file_id", "dealer_code", F.col("position").alias("place"), item.alias("item")))
+    openings = items.where("place = 1").select("file_id", F.lit("[\n").alias("opening"))
+    return _chunks(items, openings, ",\n", "\n]", max_bytes)
 
 
 def historical_backfill_plan(
-    spark: SparkSession,
-    source: str,
-    target: str | None = None,
-    run_date: date = date(2025, 4, 1),
-    days: int = SEVEN_YEARS,
+    spark: SparkSession, source: str, target: str | None = None, *, run_date: date, days: int = SEVEN_YEARS
 ) -> DataFrame:
     """Plan a pull per past day for dealers whose import is enabled, and queue those that haven't landed.
 
     The plan covers the `days` before `run_date`. Keeps the open pulls in `historical_pull_tasks`, and
-    the links, marked as IN_PROGRESS, in `historical_pull_links`. Returns the whole plan.
+    the links, marked as IN_PROGRESS, in `historical_pull_links`; a later plan passes them over.
+    Returns the whole plan.
     """
-    links = read_links(spark, source)
-    plan = pull_calendar(links, read_feed(spark, source, "ro_bundle"), run_date, days)
     started = set_member("metadata", ["historical_pull", "status"], "IN_PROGRESS")
     with Warehouse(spark, target).run("historical_backfill_plan") as run:
+        links = lacking(read_links(spark, source), run.read(PULLING_LINKS), PULLING_LINKS.key)
+        plan = pull_calendar(links, read_feed(spark, source, "ro_bundle"), run_date, days)
         run.insert_missing(PULL_TASKS, plan.where("NOT done"))
-        run.upsert(PULLING_LINKS, importing_links(links).withColumn("metadata", started))
+        run.append(PULLING_LINKS, importing_links(links).withColumn("metadata", started))
     return plan
 
 
@@ -93,7 +94,8 @@ def history_file_split(
     source: str,
     target: str | None = None,
     landed: LandingRange = ALL_TIME,
-    max_bytes: int = 2048,
+    folder: str | None = None,
+    max_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Cut historical CSV exports into files of at most `max_bytes`, each with the header and the dealer's code.
 
@@ -102,7 +104,7 @@ def history_file_split(
     and size.
     """
     with Warehouse(spark, target).run("history_file_split") as run:
-        files = run.unseen(read_feed(spark, source, "ro_history", landed), "file_id")
+        files = run.unseen(read_delimited_feed(spark, source, "ro_history", landed, folder), "file_id")
         chunks = materialize(split_files(files, max_bytes))
         run.publish(CHUNKS, chunks.select("dealer_code", "text"))
     return _chunk_ranges(chunks, "line")
@@ -115,7 +117,7 @@ def history_json_split(
     landed: LandingRange = ALL_TIME,
     folder: str | None = None,
     feed: str = "ro_json",
-    max_bytes: int = 2048,
+    max_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Cut JSON exports into arrays of at most `max_bytes`, with the dealer's code in every record.
 
@@ -125,26 +127,29 @@ def history_json_split(
     """
     with Warehouse(spark, target).run("history_json_split") as run:
         files = run.unseen(read_feed(spark, source, feed, landed, folder), "file_id")
-        documents = run.stage(json_documents(files, "array<variant>"))
-        run.quarantine(documents.drop("document"))
-        chunks = materialize(split_arrays(accepted(documents), max_bytes))
+        entries = run.stage(records(json_documents(files, "array<variant>"), "document"))
+        run.quarantine(entries.select(*LINEAGE, "reason"))
+        chunks = materialize(split_arrays(accepted(entries), max_bytes))
         run.publish(JSON_CHUNKS, chunks.select("dealer_code", "text"))
     return _chunk_ranges(chunks, "record")
 
 
-def _chunks(files: DataFrame, opening: Column, items: Column, closing: str, max_bytes: int) -> DataFrame:
-    """Pack `items`, lines that end in a separator of two bytes, between an opening and a closing text.
+def _chunks(items: DataFrame, openings: DataFrame, separator: str, closing: str, max_bytes: int) -> DataFrame:
+    """Pack each file's items between its `opening` and a closing text. A chunk's `text` lacks its last line ending.
 
-    A chunk's last separator is cut off; the line ending that its file gets takes the same room.
+    No task holds more text than one chunk's.
     """
-    pieces = pack_lines(F.array_join(items, ""), max_bytes - F.octet_length(opening) - len(closing))
-    packed = files.select("file_id", "dealer_code", opening.alias("opening"), pieces.alias("pieces"))
-    text = F.concat("opening", F.expr("left(piece, length(piece) - 2)"), F.lit(closing))
-    return packed.select("file_id", "dealer_code", "opening", F.posexplode("pieces").alias("pos", "piece")).select(
+    room = max_bytes - F.octet_length("opening") - len(closing) - len(CRLF) + len(separator)
+    sized = lookup(items, openings.select("file_id", room.cast("bigint").alias("room")), ["file_id"], "inner")
+    sized = sized.withColumn("size", F.octet_length("item").cast("bigint") + len(separator))
+    chunks = number_chunks(sized).groupBy("file_id", "dealer_code", "chunk_no")
+    chunks = chunks.agg(lists.collect_in_order("item", "place").alias("content"))
+    text = F.concat("opening", F.array_join("content", separator), F.lit(closing))
+    return lookup(chunks, openings, ["file_id"], "inner").select(
         "file_id",
         "dealer_code",
-        (F.col("pos") + 1).alias("chunk_no"),
-        F.regexp_count("piece", F.lit("\n")).alias("items"),
+        "chunk_no",
+        F.size("content").alias("items"),
         (F.octet_length(text).cast("bigint") + len(CRLF)).alias("size_bytes"),
         text.alias("text"),
     )

@@ -1,12 +1,14 @@
 """The partner that sends repair orders and appointments as arrays of nested JSON."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions import lists
 from forecourt.functions.base import named, record
 from forecourt.functions.numbers import add_up, non_zero, to_int
-from forecourt.functions.text import or_null, spells
+from forecourt.functions.text import or_blank, or_null, spells
 from forecourt.functions.times import from_epoch_millis, utc_date, utc_time_of_day
 from forecourt.plans.dms.catalog import APPOINTMENT_ZONE, NEW_VEHICLE_MILES, OP_DESC_LENGTH, REPAIR_ORDER_ZONE, cut
 from forecourt.sources.documents import RECORD, json_documents, records
@@ -60,7 +62,7 @@ def format_json_orders(files: DataFrame) -> DataFrame:
         "model": "record.vehicle.model",
         "model_year": to_int(F.col("record.vehicle.year").try_cast("string")),
         "mileage": F.when(spells(odometer["unit"], "MI"), odometer["value"]),
-        **_customer_and_operations(),
+        **_customer_and_operations(lambda text: cut(text, OP_DESC_LENGTH)),
     }
     return records(json_documents(files, f"array<{_ORDER}>"), "document").select(*RECORD, *named(values))
 
@@ -83,7 +85,7 @@ def format_json_appointments(files: DataFrame) -> DataFrame:
         "model_year": year,
         "mileage": mileage,
         "new_or_used": F.when(year.isNotNull() & mileage.isNotNull(), F.when(is_new, "N").otherwise("U")),
-        **_customer_and_operations(),
+        **_customer_and_operations(or_blank),
     }
     return records(json_documents(files, f"array<{_APPOINTMENT}>"), "document").select(*RECORD, *named(values))
 
@@ -135,7 +137,7 @@ def appointment_json_format(
     return APPOINTMENT_ZONE.ingest("appointment_json", files, format_json_appointments, target)
 
 
-def _customer_and_operations() -> dict[str, Column]:
+def _customer_and_operations(description: Callable[[Column], Column]) -> dict[str, Column]:
     customer, address = F.col("record.customer"), F.col("record.customer.address")
 
     def phone(kind: str) -> Column:
@@ -154,6 +156,6 @@ def _customer_and_operations() -> dict[str, Column]:
         "postal_code": address["zip"],
         "op_codes": F.transform(
             lists.flat_map("record.jobs", lambda job: job["operations"]),
-            lambda op: record(op_code=op["opcode"], op_desc=cut(op["opcodeDescription"], OP_DESC_LENGTH)),
+            lambda op: record(op_code=op["opcode"], op_desc=description(op["opcodeDescription"])),
         ),
     }

@@ -1,4 +1,4 @@
-"""Creating the partners, dealers and links that imported sales refer to."""
+"""Creating the partners, dealers and links that imported records refer to."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,33 +10,58 @@ from forecourt.operators.rules import accepted
 from forecourt.plans.dms.sale_imports import sales_files
 from forecourt.sources.landing import ALL_TIME, LandingRange
 from forecourt.sources.links import is_active, links_of
-from forecourt.sources.tables import read_feed, read_links
+from forecourt.sources.tables import DMS_LINKS, read_feed, read_links
 from forecourt.storage.layouts import Table
+from forecourt.storage.run import Run
 from forecourt.storage.scratch import materialize
 from forecourt.storage.warehouse import Warehouse
 
 PARTNERS = Table("dms_partners", "partner string", key=["partner"])
 DEALERS = Table("dms_dealers", "dealer_id bigint, dealer_name string", key=["dealer_id"])
-LINKS = Table(
-    "dms_links",
-    "link_id bigint, dealer_id bigint, partner string, dealer_code string, is_active boolean",
-    key=["link_id"],
-)
 
+SENDER = ["partner", "dealer_code"]
 
-def missing_links(files: DataFrame, known: DataFrame) -> DataFrame:
-    """The partner and dealer pairs of sales files that no active link of `known` serves."""
-    pairs = (
-        accepted(sales_files(files))
-        .where(filled("source"))
-        .groupBy(F.lower("source").alias("partner"), "dealer_code")
-        .agg(F.min("file_id").alias("first_file_id"), F.count("*").alias("files"))
-    )
-    needed = lacking(pairs, known.where("is_active"), ["partner", "dealer_code"])
+
+def given_links(links: DataFrame) -> DataFrame:
+    """The dealer-system links in the shape of `DMS_LINKS`, with their partner in lower case."""
+    values = {"partner": F.lower("partner"), "is_active": is_active()}
+    return DMS_LINKS.conform(links_of(links, "dms").withColumns(values))
+
+
+def known_links(run: Run, links: DataFrame) -> DataFrame:
+    """The given links, and those that were created before this run."""
+    given = given_links(links)
+    return given.unionByName(lacking(run.read(DMS_LINKS), given, DMS_LINKS.key))
+
+
+def create_links(run: Run, senders: DataFrame, links: DataFrame) -> DataFrame:
+    """Give a new link to each `SENDER` that no active one serves, and return those senders with their `link_id`.
+
+    A dealer or partner is created only if there is none for the link yet. The stored tables start as
+    copies of the given links, with their ids.
+    """
+    given, known = given_links(links), known_links(run, links)
+    in_use = links.select("link_id", "dealer_id").union(known.select("link_id", "dealer_id"))
+    last_link, last_dealer = in_use.agg(F.max("link_id"), F.max("dealer_id")).first()
     dealers = known.groupBy("dealer_code").agg(F.min("dealer_id").alias("existing_dealer_id"))
-    return flag_known(lookup(needed, dealers, ["dealer_code"]), known, ["partner"], "old_partner").selectExpr(
+    needed = lookup(lacking(senders, known.where("is_active"), SENDER), dealers, ["dealer_code"])
+    needed = flag_known(needed, known, ["partner"], "old_partner").selectExpr(
         "* EXCEPT (old_partner)", "existing_dealer_id IS NULL AS new_dealer", "NOT old_partner AS new_partner"
     )
+    created = materialize(needed.withColumn("link_id", new_id(last_link or 0)))
+    new_codes = created.where("new_dealer").select("dealer_code").distinct()
+    new_dealers = run.stage(new_codes.withColumn("dealer_id", new_id(last_dealer or 0)))
+
+    old_dealers = known.groupBy("dealer_id").agg(F.min("dealer_name").alias("dealer_name"))
+    all_dealers = old_dealers.union(new_dealers.select("dealer_id", "dealer_code"))
+    new_links = lookup(created, new_dealers, ["dealer_code"]).withColumns(
+        {"dealer_id": F.coalesce("existing_dealer_id", "dealer_id"), "is_active": F.lit(True)}
+    )
+    all_links = given.unionByName(DMS_LINKS.conform(lookup(new_links, all_dealers, ["dealer_id"])))
+    run.insert_missing(DMS_LINKS, all_links)
+    run.insert_missing(PARTNERS, all_links.select("partner").distinct())
+    run.insert_missing(DEALERS, all_dealers)
+    return created
 
 
 def dealer_onboarding(
@@ -44,27 +69,17 @@ def dealer_onboarding(
 ) -> DataFrame:
     """Create an active link, and if need be its partner and dealer, for each sender of imported sales.
 
-    The stored tables start as copies of the known links, with their ids. The result lists the new links.
+    Keeps `dms_links`, `dms_dealers` and `dms_partners`. The loaders and searches of the same warehouse know
+    the new links from then on. The result lists them.
     """
-    links = read_links(spark, source)
-    given = links_of(links, "dms").withColumns({"partner": F.lower("partner"), "is_active": is_active()})
+    senders = (
+        accepted(sales_files(read_feed(spark, source, "sale_import", landed)))
+        .where(filled("source"))
+        .groupBy(F.lower("source").alias("partner"), "dealer_code")
+        .agg(F.min("file_id").alias("first_file_id"), F.count("*").alias("files"))
+    )
     with Warehouse(spark, target).run("dealer_onboarding") as run:
-        known = LINKS.conform(given).unionByName(lacking(run.read(LINKS), given, LINKS.key))
-        in_use = links.select("link_id", "dealer_id").union(known.select("link_id", "dealer_id"))
-        last_link, last_dealer = in_use.agg(F.max("link_id"), F.max("dealer_id")).first()
-        needed = missing_links(read_feed(spark, source, "sale_import", landed), known)
-        created = materialize(needed.withColumn("link_id", new_id(last_link or 0)))
-        new_codes = created.where("new_dealer").select("dealer_code").distinct()
-        new_dealers = run.stage(new_codes.withColumn("dealer_id", new_id(last_dealer or 0)))
-
-        new_links = lookup(created, new_dealers, ["dealer_code"]).withColumns(
-            {"dealer_id": F.coalesce("existing_dealer_id", "dealer_id"), "is_active": F.lit(True)}
-        )
-        all_links = LINKS.conform(given).unionByName(LINKS.conform(new_links))
-        old_dealers = given.groupBy("dealer_id").agg(F.min("dealer_name").alias("dealer_name"))
-        run.insert_missing(LINKS, all_links)
-        run.insert_missing(PARTNERS, all_links.select("partner").distinct())
-        run.insert_missing(DEALERS, old_dealers.union(new_dealers.select("dealer_id", "dealer_code")))
+        created = create_links(run, senders, read_links(spark, source))
     return created.select(
-        "partner", "dealer_code", "link_id", "first_file_id", "files", "existing_dealer_id", "new_dealer", "new_partner"
+        *SENDER, "link_id", "first_file_id", "files", "existing_dealer_id", "new_dealer", "new_partner"
     )

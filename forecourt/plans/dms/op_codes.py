@@ -53,8 +53,8 @@ def apply_order_op_codes(run: Run, lines: DataFrame, links: DataFrame) -> None:
 
 def stored_order_codes(warehouse: Warehouse) -> DataFrame:
     """One row per order and catalog entry, with the entry's code and description."""
-    catalog = warehouse.read(OP_CODES).select("op_code_id", "op_code", "op_desc")
-    return lookup(warehouse.read(ORDER_OP_CODES), catalog, ["op_code_id"], "inner")
+    catalog = warehouse.read(OP_CODES).drop("only_for")
+    return lookup(warehouse.read(ORDER_OP_CODES), catalog, ["link_id", "op_code_id"], "inner")
 
 
 def repair_order_op_code_load(
@@ -67,8 +67,8 @@ def repair_order_op_code_load(
     """
     warehouse = Warehouse(spark, target)
     with warehouse.run("repair_order_op_code_load") as run:
-        lines = run.unseen(read_table(spark, source, "ro_lines", landed), "file_id")
-        apply_order_op_codes(run, lines, read_links(spark, source))
+        lines = run.unseen_rows(read_table(spark, source, "ro_lines", landed), ["file_id"], "line_no", whole=False)
+        apply_order_op_codes(run, lines, read_links(spark, source, target))
     usage = warehouse.read(ORDER_OP_CODES).groupBy("op_code_id").agg(F.count("*").alias("orders_with_code"))
     return lookup(stored_order_codes(warehouse), usage, ["op_code_id"], "inner").select(
         "link_id", "ro_no", "op_code", "op_desc", "op_code_id", "first_file_id", "orders_with_code"

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.base import named, record
 from forecourt.functions.numbers import to_int, to_long, to_number
 from forecourt.functions.text import empty, labelled_digits
-from forecourt.functions.times import to_date
+from forecourt.functions.times import to_date, utc_date
 from forecourt.operators.rules import screen
 from forecourt.plans.dms.catalog import NEW_VEHICLE_MILES, REPAIR_ORDER_ZONE
 from forecourt.sources.landing import ALL_TIME, LandingRange
@@ -32,11 +32,11 @@ def lines_to_orders(lines: DataFrame, raw: Column) -> DataFrame:
     )
 
 
-def format_order_lines(lines: DataFrame, current_year: int) -> DataFrame:
+def format_order_lines(lines: DataFrame, current_year: int | None = None) -> DataFrame:
     """The repair orders of operation lines, one per file, dealer and number."""
     orders = lines_to_orders(screen(lines, no_order_number=empty("ro_no")), F.to_json(F.struct(*lines.columns)))
     year, mileage = to_int("model_year"), to_int("mileage")
-    used = (mileage > NEW_VEHICLE_MILES) & (year < current_year)
+    used = (mileage > NEW_VEHICLE_MILES) & (year < (current_year or F.year(utc_date("landed_at"))))
     values = {
         "open_date": to_date("open_date"),
         "close_date": to_date("close_date"),
@@ -76,13 +76,13 @@ def repair_order_lines_format(
     target: str | None = None,
     landed: LandingRange = ALL_TIME,
     folder: str | None = None,
-    current_year: int = 2025,
+    current_year: int | None = None,
 ) -> DataFrame:
     """Gather each file's operation lines into repair orders, split by dealer, for the unified zone.
 
     Reads `ro_lines`. An order's first line gives its customer and vehicle. The feed doesn't say whether
-    a vehicle is new, so it counts as used if it is older than `current_year` and has run more than
-    `NEW_VEHICLE_MILES`. Returns the new orders.
+    a vehicle is new, so it counts as used if it has run more than `NEW_VEHICLE_MILES` and is older than
+    `current_year`, by default the year in which its order landed. Returns the new orders.
     """
     lines = read_table(spark, source, "ro_lines", landed, folder)
     orders = REPAIR_ORDER_ZONE.ingest("ro_lines", lines, lambda new: format_order_lines(new, current_year), target)

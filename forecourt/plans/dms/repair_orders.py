@@ -4,10 +4,9 @@ Dealers resend an order whenever it changes, often with gaps. Each file's first
 is one version of it, and a later version never erases what an earlier one said.
 """
 
-from concurrent.futures import Future
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from forecourt.functions.numbers import to_int, to_number
 from forecourt.functions.text import empty, filled, labelled_digits
@@ -15,7 +14,8 @@ from forecourt.functions.times import to_date
 from forecourt.operators.dedupe import first_per_key
 from forecourt.operators.merge import Policy, fold
 from forecourt.operators.rules import accepted, screen
-from forecourt.sources.landing import ALL_TIME, FILE_ORDER, LandingRange
+from forecourt.plans.dms.catalog import CONSUMER_COLUMNS, VEHICLE_COLUMNS
+from forecourt.sources.landing import ALL_TIME, FILE_ORDER, SOURCE_ORDER, LandingRange
 from forecourt.sources.links import for_each_dms_link
 from forecourt.sources.tables import read_links, read_table
 from forecourt.storage.layouts import Table
@@ -23,26 +23,25 @@ from forecourt.storage.run import Run
 from forecourt.storage.warehouse import Warehouse
 
 ORDER_KEY = ("link_id", "ro_no")
+_FROM_LINES = """
+    link_id bigint, ro_no string, repair_order_id bigint, open_date date, close_date date, advisor string,
+    total_amount double, comments string, customer_no string, vin string, versions bigint, last_file_id bigint"""
 REPAIR_ORDERS = Table(
     "repair_orders",
-    """link_id bigint, ro_no string, repair_order_id bigint, open_date date, close_date date, advisor string,
-    total_amount double, comments string, customer_no string, vin string, versions bigint, last_file_id bigint""",
-    key=ORDER_KEY,
-)
-# One row per version. An order's current ones have its key and its `last_file_id` as `file_id`.
-VERSION_KEY = (*ORDER_KEY, "file_id", "line_no")
-_VERSION = "link_id bigint, ro_no string, file_id bigint, line_no int"
-ORDER_CONSUMERS = Table(
-    "repair_order_consumers",
-    f"""{_VERSION}, customer_no string, first_name string, last_name string, email string, zip string,
-    cell_phone string, home_phone string""",
-)
-ORDER_VEHICLES = Table(
-    "repair_order_vehicles", f"{_VERSION}, vin string, make string, model string, model_year int, mileage int"
+    f"""{_FROM_LINES}, last_source string, only_for bigint, opened_at timestamp, closed_at timestamp,
+    consumer_amount double, warranty_amount double, internal_amount double, order_cost double, pay_types string,
+    recommendations array<string>""",
+    # An imported order without a number can't be recognised again; `only_for` is then its import id.
+    key=(*ORDER_KEY, "only_for"),
 )
+# One row per version. An order's current ones have its key, its `last_source` and its `last_file_id`.
+VERSION_KEY = (*ORDER_KEY, "source", "file_id")
+_VERSION = "link_id bigint, ro_no string, source string, file_id bigint, position int"
+ORDER_CONSUMERS = Table("repair_order_consumers", f"consumer_id bigint, {_VERSION}, {CONSUMER_COLUMNS}")
+ORDER_VEHICLES = Table("repair_order_vehicles", f"vehicle_id bigint, {_VERSION}, {VEHICLE_COLUMNS}")
 VERSION_TABLES = {"consumer": ORDER_CONSUMERS, "vehicle": ORDER_VEHICLES}
 ORDER_POLICY = Policy(
-    latest=["customer_no", "vin", "last_file_id"],
+    latest=["customer_no", "vin", "last_source", "last_file_id"],
     latest_known=["open_date", "close_date", "advisor", "total_amount", "comments"],
     total=["versions"],
 )
@@ -71,17 +70,33 @@ def screened_versions(lines: DataFrame, links: DataFrame) -> DataFrame:
     return _typed(kept.withColumn("line", F.when(is_rejected, F.struct(*lines.columns))))
 
 
-def apply_order_lines(run: Run, lines: DataFrame, links: DataFrame) -> None:
-    """Merge the versions that weren't loaded before into the order, consumer and vehicle tables.
+def unseen_versions(run: Run, screened: DataFrame) -> DataFrame:
+    """The versions and rejected lines that no loader has taken, straight from the lines or through the zone.
 
-    What was loaded is remembered by version, not by file, so a file's later lines may come in a later run.
+    They are remembered one by one, so a file's later lines may come in a later run.
     """
-    screened = run.unseen(run.stage(screened_versions(lines, links)), *_VERSION_OR_LINE)
+    return run.unseen(screened, "source", *_VERSION_OR_LINE, ledger="repair_order_inputs")
+
+
+def apply_order_lines(run: Run, lines: DataFrame, links: DataFrame) -> None:
+    """Merge the versions that weren't loaded before into the order, consumer and vehicle tables."""
+    screened = unseen_versions(run, run.stage(screened_versions(lines, links)))
     run.quarantine(screened.select("line.*", "reason"))
-    versions = accepted(screened)
-    run.expect_rows(_merge(run, versions), versions.select(*ORDER_KEY).distinct(), "repair orders")
+    apply_versions(run, accepted(screened), ORDER_POLICY)
+
+
+def apply_versions(run: Run, versions: DataFrame, policy: Policy) -> None:
+    """Merge versions into the order table, and append the consumer and the vehicle of each."""
+    orders = run.merge(REPAIR_ORDERS, versions, SOURCE_ORDER, policy, id_column="repair_order_id")
+    run.expect_rows(orders, versions.select(*REPAIR_ORDERS.key).distinct(), "repair orders")
     for name, table in VERSION_TABLES.items():
-        run.expect_rows(run.append(table, versions), versions, f"{name} rows")
+        run.expect_rows(run.append(table, table.completed(versions), f"{name}_id"), versions, f"{name} rows")
+
+
+def as_versions(orders: DataFrame) -> DataFrame:
+    """Add to orders with a `source` and a `file_id` what the table keeps about each of their versions."""
+    trace = ["source AS last_source", "file_id AS last_file_id", "if(ro_no IS NULL, file_id, NULL) AS only_for"]
+    return orders.selectExpr("*", *trace, "1L AS versions")
 
 
 def current_orders(spark: SparkSession, source: str, target: str | None) -> DataFrame:
@@ -89,7 +104,7 @@ def current_orders(spark: SparkSession, source: str, target: str | None) -> Data
     if target:
         return Warehouse.existing(spark, target).read(REPAIR_ORDERS)
     versions = order_versions(read_table(spark, source, "ro_lines"), read_links(spark, source))
-    return fold(versions, ORDER_KEY, FILE_ORDER, ORDER_POLICY)
+    return fold(versions, ORDER_KEY, SOURCE_ORDER, ORDER_POLICY)
 
 
 def repair_order_load(
@@ -102,21 +117,19 @@ def repair_order_load(
     """Upsert newly landed repair orders for every link of their dealer, and return the table.
 
     Dates, advisor, total and comments keep their latest known value, whereas customer and VIN follow
-    the latest version. Reads `ro_lines`; keeps `repair_orders`, `repair_order_consumers` and
-    `repair_order_vehicles`, and fails if any of them gets other than the expected number of rows.
+    the latest version, in whatever order the ranges are loaded. Reads `ro_lines`; keeps
+    `repair_orders`, `repair_order_consumers` and `repair_order_vehicles`, and fails if any of them
+    gets other than the expected number of rows.
     """
     warehouse = Warehouse(spark, target)
     with warehouse.run("repair_order_load") as run:
         lines = read_table(spark, source, "ro_lines", landed, folder)
-        apply_order_lines(run, lines, read_links(spark, source))
-    return warehouse.read(REPAIR_ORDERS)
+        apply_order_lines(run, lines, read_links(spark, source, target))
+    return warehouse.read(REPAIR_ORDERS).select(*StructType.fromDDL(_FROM_LINES).names)
 
 
 def repair_order_replay(
-    spark: SparkSession,
-    source: str,
-    target: str | None = None,
-    landed: LandingRange = LandingRange("2025-02-01", "2025-03-01"),
+    spark: SparkSession, source: str, target: str | None = None, *, landed: LandingRange
 ) -> DataFrame:
     """Apply a landing range again on top of the table, and show what that did to totals and close dates.
 
@@ -128,9 +141,10 @@ def repair_order_replay(
         repair_order_load(spark, source, root)
     with Warehouse(spark, root).run("repair_order_replay") as run:
         before = run.read(REPAIR_ORDERS)
-        versions = order_versions(read_table(spark, source, "ro_lines", landed), read_links(spark, source))
+        versions = order_versions(read_table(spark, source, "ro_lines", landed), read_links(spark, source, target))
         loaded = versions.join(run.read(ORDER_VEHICLES), list(VERSION_KEY), "left_semi")
-        after = _merge(run, run.stage(loaded.withColumn("versions", F.lit(0)))).result()
+        again = run.stage(loaded.withColumn("versions", F.lit(0)))
+        after = run.merge(REPAIR_ORDERS, again, SOURCE_ORDER, ORDER_POLICY, overrule=True).result()
 
     def state(orders: DataFrame, when: str) -> DataFrame:
         return orders.selectExpr(*ORDER_KEY, f"total_amount AS total_{when}", f"close_date AS close_{when}")
@@ -183,12 +197,9 @@ def _typed(first_lines: DataFrame) -> DataFrame:
         "cell_phone": labelled_digits("phones", "Cell:"),
         "home_phone": labelled_digits("phones", "Home:"),
         "model_year": to_int("model_year"),
-        "mileage": to_int("mileage"),
-        "last_file_id": F.col("file_id"),
-        "versions": F.lit(1),
+        "mileage": to_int("mileage").cast("bigint"),
+        "source": F.lit("ro_lines"),
+        "position": F.col("line_no"),
     }
-    return first_lines.withColumns(values).drop("op_code", "op_desc", "phones")
-
-
-def _merge(run: Run, versions: DataFrame) -> Future[DataFrame]:
-    return run.merge(REPAIR_ORDERS, versions, FILE_ORDER, ORDER_POLICY, id_column="repair_order_id")
+    typed = first_lines.withColumns(values).withColumnRenamed("zip", "postal_code")
+    return as_versions(typed.drop("op_code", "op_desc", "phones"))

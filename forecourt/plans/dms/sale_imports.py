@@ -1,19 +1,19 @@
 """Sales history from an import store, where each source system has its own payload layout."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions import lists
-from forecourt.functions.base import is_true, let, record
-from forecourt.functions.json_text import from_variant, is_object
+from forecourt.functions.base import is_true, record
+from forecourt.functions.json_text import is_object, member
 from forecourt.functions.numbers import to_int, to_number, without_commas
-from forecourt.functions.text import or_null
+from forecourt.functions.text import filled, or_null
 from forecourt.functions.times import to_date
 from forecourt.operators.mapping import with_computed
 from forecourt.operators.rules import accepted, screen
+from forecourt.plans.dms.catalog import contract_terms
 from forecourt.sources.documents import RECORD, json_documents, records
 from forecourt.sources.tables import read_feed
 from forecourt.storage.layouts import Table
@@ -21,49 +21,132 @@ from forecourt.storage.warehouse import Warehouse
 
 # What the store holds as dealer code when it doesn't know the dealer.
 NO_DEALER = ("undefined", "N/A")
-PROGRESS_MARK = "sale_import_copy_file_id"
 
+_RECORD = "file_id bigint, position int"
 IMPORTED_SALES = Table(
     "imported_sales",
-    """file_id bigint, position int, dealer_code string, source string, vin string, sale_date date,
-    listed_price double, mileage int, days_in_stock int""",
+    f"""{_RECORD}, dealer_code string, source string, vin string, sale_date date, listed_price double, mileage int,
+    days_in_stock int""",
 )
+# A buyer, their sale and its vehicle are linked by the record that they came from.
+IMPORTED_BUYERS = Table(
+    "imported_buyers",
+    f"""{_RECORD}, consumer_id bigint, dealer_code string, source string, vin string, customer_no string,
+    first_name string, last_name string, email string, cell_phone string, postal_code string,
+    email_optin boolean, phone_optin boolean, postal_optin boolean, sms_optin boolean""",
+)
+BUYER_SALES = Table("imported_buyer_sales", f"{_RECORD}, sale_date date, listed_price double, days_in_stock int")
+BUYER_VEHICLES = Table("imported_buyer_vehicles", f"{_RECORD}, vin string, mileage int")
+
+_BUYER = ("customer_no", "first_name", "last_name", "email", "cell_phone", "postal_code")
+_CONSENTS = ("email_optin", "phone_optin", "mail_optin", "sms_optin")
 
 
 class Layout(NamedTuple):
-    """`texts` picks a record's VIN, sale date, price, mileage and the date it came into stock."""
+    """Where a source system's record has its `texts` and the `terms` of its contract, by our column names."""
 
-    schema: str
     date_layout: str
-    texts: Callable[[Column], list[Column]]
+    texts: Mapping[str, str]
+    terms: Mapping[str, str]
+    has_contract: Callable[[], Column]
+    consents: Callable[[], list[Column]]
+
+
+def _at(path: str, data_type: str = "string") -> Column:
+    return member("record", path, data_type)
+
+
+def _answered(yes: str, email: str, phone: str, mail: str) -> list[Column]:
+    """Consent has to be stated, and that to calls covers text messages."""
+    return [is_true(_at(path) == yes) for path in (email, phone, mail, phone)]
+
 
+def _unless_refused() -> list[Column]:
+    """Consent counts as given where it isn't refused, but is unknown for someone who wants no contact at all."""
+    ever, email, sms = (is_true(_at(f"user.doNotContact.{kind}", "boolean")) for kind in ("ever", "email", "sms"))
+    known = is_object(_at("user.doNotContact", "variant")) & ~ever
+    return [F.when(known, given) for given in (~email, True, True, ~sms)]
 
+
+_FIRST_CONTRACT = "deal.detail.ServiceContracts.0"
 LAYOUTS = {
     "alder": Layout(
-        """struct<VIN:array<string>, DealEvent1Date:array<string>,
-            OutTheDoorPrice:array<string>, VehicleMileage:array<string>>""",
         "yyyy-MM-dd",
-        lambda sale: [
-            *[lists.first(sale[name]) for name in ("VIN", "DealEvent1Date", "OutTheDoorPrice", "VehicleMileage")],
-            F.lit(""),
-        ],
+        {
+            "vin": "VIN.0",
+            "sold": "DealEvent1Date.0",
+            "price": "OutTheDoorPrice.0",
+            "mileage": "VehicleMileage.0",
+            "first_name": "user.firstName",
+            "last_name": "user.lastName",
+            "email": "Email1.0",
+            "cell_phone": "user.sms",
+            "postal_code": "ZipOrPostalCode.0",
+        },
+        {
+            "contract_name": "Insurance1Name.0",
+            "start_date": "ContractDate.0",
+            "amount": "Ins1Income.0",
+            "cost": "Ins1Cost.0",
+            "deductible": "Insurance1Deductible.0",
+            "expiration_months": "Term.0",
+            "expiration_miles": "Insurance1LimitMiles.0",
+        },
+        lambda: filled(_at("Insurance1Name.0")),
+        _unless_refused,
     ),
     "birch": Layout(
-        """struct<DealDate:string, deal:struct<detail:struct<RetailPrice:string>>,
-            vehicle:struct<VIN:string, Odometer:string, DateInInventory:string>>""",
         "yyyyMMdd",
-        lambda sale: [
-            sale["vehicle"]["VIN"],
-            sale["DealDate"],
-            sale["deal"]["detail"]["RetailPrice"],
-            sale["vehicle"]["Odometer"],
-            sale["vehicle"]["DateInInventory"],
-        ],
+        {
+            "vin": "vehicle.VIN",
+            "sold": "DealDate",
+            "price": "deal.detail.RetailPrice",
+            "mileage": "vehicle.Odometer",
+            "stocked": "vehicle.DateInInventory",
+            "customer_no": "BuyerCustomerNumber",
+            "first_name": "BuyerFirstName",
+            "last_name": "BuyerLastName",
+            "email": "customerInformation.Email1",
+            "cell_phone": "customerInformation.CellPhone",
+            "postal_code": "customerInformation.ZipCode",
+        },
+        {
+            "contract_name": f"{_FIRST_CONTRACT}.ServiceContract.ContractName",
+            "start_date": f"{_FIRST_CONTRACT}.ServiceContract.ContractStartDate",
+            "amount": "deal.detail.ServiceContractAmount",
+            "cost": "deal.detail.ServiceContractCost",
+            "deductible": f"{_FIRST_CONTRACT}.ServiceContract.ContractDeductible",
+            "expiration_months": f"{_FIRST_CONTRACT}.ServiceContract.ContractExpirationMonths",
+            "expiration_miles": f"{_FIRST_CONTRACT}.ServiceContract.ContractExpirationMiles",
+        },
+        lambda: _at(_FIRST_CONTRACT, "variant").isNotNull(),
+        lambda: _answered("Y", *[f"customerInformation.AllowContactBy{way}" for way in ("Email", "Phone", "Postal")]),
     ),
     "cedar": Layout(
-        "struct<VIN:string, `Contract Date`:string, `List Price`:string, Mileage:string, `Inventory Date`:string>",
         "MM/dd/yyyy",
-        lambda sale: [sale[name] for name in ("VIN", "Contract Date", "List Price", "Mileage", "Inventory Date")],
+        {
+            "vin": "VIN",
+            "sold": "Contract Date",
+            "price": "List Price",
+            "mileage": "Mileage",
+            "stocked": "Inventory Date",
+            "customer_no": "Customer Number",
+            "first_name": "First Name",
+            "last_name": "Last Name",
+            "email": "Email 1",
+            "cell_phone": "Cell Phone",
+            "postal_code": "Zip",
+        },
+        {
+            "contract_name": "Warranty 1 Name",
+            "start_date": "Contract Date",
+            "amount": "Warranty 1 Sale",
+            "cost": "Warranty 1 Cost",
+            "expiration_months": "Warranty 1 Term",
+            "expiration_miles": "Warranty 1 Miles",
+        },
+        lambda: filled(_at("Insurance Profit")),
+        lambda: _answered("N", "Block Email", "Block Phone", "Block Mail"),
     ),
 }
 
@@ -75,14 +158,22 @@ def sales_files(files: DataFrame) -> DataFrame:
     return documents.where(wanted | F.col("reason").isNotNull()).withColumn("source", F.col("document.source"))
 
 
-def format_imported_sales(files: DataFrame) -> DataFrame:
-    """The sales of the store's files, each read by the layout of its source system."""
+def imported_sales(files: DataFrame, with_buyers: bool = True) -> DataFrame:
+    """The sales of the store's files, each read by the layout of its `source` system."""
     source, data = F.col("source"), F.col("document.data")
     documents = screen(sales_files(files), unknown_source=~is_true(source.isin(*LAYOUTS)))
     lone_record = F.when(is_object(data), F.array(data))
     sales = records(documents, F.coalesce(data.try_cast("array<variant>"), lone_record), source=source)
-    typed = F.coalesce(*[F.when(source == name, _typed_sale(layout)) for name, layout in LAYOUTS.items()])
-    return with_computed(sales, sale=typed).select(*RECORD, "source", "sale.*")
+    by_layout = [
+        F.when(source == name, record(**_sale(layout), **(_buyer_and_contract(layout) if with_buyers else {})))
+        for name, layout in LAYOUTS.items()
+    ]
+    return with_computed(sales, sale=F.coalesce(*by_layout)).select(*RECORD, "source", "sale.*")
+
+
+def format_imported_sales(files: DataFrame, with_buyers: bool = True) -> DataFrame:
+    """The store's sales as records of the unified zone."""
+    return imported_sales(files, with_buyers).drop("source").withColumn("mileage", F.col("mileage").cast("bigint"))
 
 
 def sale_import_copy(
@@ -96,29 +187,52 @@ def sale_import_copy(
     """
     warehouse = Warehouse(spark, target)
     with warehouse.run("sale_import_copy") as run:
-        files = read_feed(spark, source, "sale_import")
-        if (copied := run.mark(PROGRESS_MARK)) is not None:
-            files = files.where(F.col("file_id") > copied)
-        if through_file_id is not None:
-            files = files.where(F.col("file_id") <= through_file_id)
-        if (highest := files.agg(F.max("file_id")).first()[0]) is not None:
-            sales = run.stage(format_imported_sales(files))
-            run.append(IMPORTED_SALES, accepted(sales))
-            run.quarantine(sales.select(*RECORD, "source"))
-            run.save_mark(PROGRESS_MARK, highest)
+        files = run.beyond_mark(read_feed(spark, source, "sale_import"), "file_id", through_file_id)
+        sales = run.stage(imported_sales(files, with_buyers=False))
+        run.append(IMPORTED_SALES, accepted(sales))
+        run.quarantine(sales.select(*RECORD, "source"))
     return warehouse.read(IMPORTED_SALES)
 
 
-def _typed_sale(layout: Layout) -> Column:
-    def typed(sale: Column) -> Column:
-        vin, sold, price, mileage, stocked = layout.texts(sale)
-        sale_date = to_date(sold, layout.date_layout)
-        return record(
-            vin=or_null(vin),
-            sale_date=sale_date,
-            listed_price=to_number(price),
-            mileage=to_int(without_commas(mileage)),
-            days_in_stock=F.datediff(sale_date, to_date(stocked, layout.date_layout)),
-        )
+def sale_import_buyer_copy(
+    spark: SparkSession, source: str, target: str | None = None, through_file_id: int | None = None
+) -> DataFrame:
+    """Copy the buyers of imported sales, turning each source system's contact rules into four consent flags.
 
-    return let(from_variant("record", layout.schema), typed)
+    Works like `sale_import_copy` on the feed `sale_import_full`. Buyers are never merged, since their numbers
+    can't be relied on. Keeps `imported_buyers` with the sale and vehicle of each, and returns the buyers.
+    """
+    warehouse = Warehouse(spark, target)
+    with warehouse.run("sale_import_buyer_copy") as run:
+        files = run.beyond_mark(read_feed(spark, source, "sale_import_full"), "file_id", through_file_id)
+        sales = run.stage(imported_sales(files).withColumnRenamed("mail_optin", "postal_optin"))
+        run.append(IMPORTED_BUYERS, accepted(sales), id_column="consumer_id")
+        run.append(BUYER_SALES, accepted(sales))
+        run.append(BUYER_VEHICLES, accepted(sales))
+        run.quarantine(sales.select(*RECORD, "source"))
+    return warehouse.read(IMPORTED_BUYERS)
+
+
+def _text(layout: Layout, name: str) -> Column:
+    return _at(layout.texts[name]) if name in layout.texts else F.lit(None).cast("string")
+
+
+def _sale(layout: Layout) -> dict[str, Column]:
+    sold, stocked = (to_date(_text(layout, name), layout.date_layout) for name in ("sold", "stocked"))
+    return {
+        "vin": or_null(_text(layout, "vin")),
+        "sale_date": sold,
+        "listed_price": to_number(_text(layout, "price")),
+        "mileage": to_int(without_commas(_text(layout, "mileage"))),
+        "days_in_stock": F.datediff(sold, stocked),
+    }
+
+
+def _buyer_and_contract(layout: Layout) -> dict[str, Column]:
+    terms = contract_terms(layout.date_layout, **{name: _at(path) for name, path in layout.terms.items()})
+    return {
+        **{name: or_null(_text(layout, name)) for name in _BUYER},
+        **dict(zip(_CONSENTS, layout.consents())),
+        "has_service_contract": layout.has_contract(),
+        "contracts": F.when(layout.has_contract(), F.array(terms)),
+    }

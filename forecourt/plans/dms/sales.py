@@ -1,6 +1,6 @@
 """The shared vehicle-sale table, and the consumers that deals bring."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions import lists
@@ -10,6 +10,7 @@ from forecourt.operators.dedupe import first_per_key
 from forecourt.operators.joins import lacking
 from forecourt.operators.merge import Policy, fold
 from forecourt.operators.ordered import number_rows
+from forecourt.plans.dms.catalog import VEHICLE_SALE_ZONE
 from forecourt.plans.dms.deals import (
     PARTY_ROLES,
     RECORD_KEY,
@@ -18,7 +19,7 @@ from forecourt.plans.dms.deals import (
     service_contracts,
     sold_vehicle,
 )
-from forecourt.sources.landing import ALL_TIME, LandingRange
+from forecourt.sources.landing import ALL_TIME, SOURCE_ORDER, LandingRange
 from forecourt.sources.links import active_links, for_each_dms_link
 from forecourt.sources.tables import read_links, read_table
 from forecourt.storage.layouts import Table
@@ -27,44 +28,50 @@ from forecourt.storage.warehouse import Warehouse
 
 # A deal without a VIN or a date can't be recognised again; `only_for` then names its one record.
 SALE_KEY = ("link_id", "vin", "sale_date", "only_for")
-_SALE = "link_id bigint, vin string, sale_date date, only_for string"
+SALE_COLUMNS = "link_id bigint, vin string, sale_date date, only_for string"
 _RECORD_ORDER = ("landed_at", "file_id", "record_no")
+SALE_ORDER = (*SOURCE_ORDER, "record_no")
 
 VEHICLE_SALES = Table(
     "vehicle_sales",
-    f"""{_SALE}, file_id bigint, record_no int, deal_id string, payment_type string, amount_financed double,
-    apr double, trade_in_value double, contract struct<name:string, price:double>, versions bigint""",
+    f"""link_id bigint, vin string, only_for string, source string, file_id bigint, record_no int, versions bigint,
+    contract struct<name:string, price:double>, {VEHICLE_SALE_ZONE.tables["vehicle_sale"]}""",
     key=SALE_KEY,
 )
 SALE_COBUYERS = Table(
     "vehicle_sale_cobuyers",
-    f"{_SALE}, file_id bigint, record_no int, customer_no string, first_name string, last_name string, email string",
+    f"""{SALE_COLUMNS}, file_id bigint, record_no int, customer_no string, first_name string, last_name string,
+    email string""",
 )
 SALE_TRADE_INS = Table(
     "vehicle_sale_trade_ins",
-    f"{_SALE}, file_id bigint, record_no int, trade_in_vin string, cash_value double, payoff double",
+    f"{SALE_COLUMNS}, file_id bigint, record_no int, trade_in_vin string, cash_value double, payoff double",
 )
-SALE_CONTRACTS = Table("vehicle_sale_contracts", f"{_SALE}, name string, price double", key=(*SALE_KEY, "name"))
+SALE_CONTRACTS = Table("vehicle_sale_contracts", f"{SALE_COLUMNS}, name string, price double", key=(*SALE_KEY, "name"))
 DEAL_CONSUMERS = Table(
     "deal_consumers",
     """file_id bigint, record_no int, link_id bigint, party string, consumer_id bigint, customer_no string,
     first_name string, last_name string, email string, cell_phone string, home_phone string,
     email_optin boolean, sms_optin boolean""",
 )
-_POLICY = Policy(
-    first=RECORD_KEY,
+SALE_POLICY = Policy(
+    first=["source", *RECORD_KEY],
     first_known=["contract"],
     latest_known=["deal_id", "payment_type", "amount_financed", "apr", "trade_in_value"],
     total=["versions"],
 )
 
 
+def sale_only_for(position: str) -> Column:
+    return F.when(F.expr("vin IS NULL OR sale_date IS NULL"), F.concat_ws("/", "source", "file_id", position))
+
+
 def sale_versions(deals: DataFrame, links: DataFrame) -> DataFrame:
     """Each file's first record of a sale, once per link of its dealer."""
     keyed = deals.withColumns({"vin": sold_vehicle()["vin"], "sale_date": to_date("contract_date")})
     contracts = F.transform(service_contracts(), lambda product: product.dropFields("disclosure_type"))
     values = {
-        "only_for": F.when(F.expr("vin IS NULL OR sale_date IS NULL"), F.concat_ws("/", *RECORD_KEY)),
+        "source": F.lit("deal_records"),
         "cobuyer": private_party("cobuyer"),
         "trade_in": lists.first("trade_ins"),
         "trade_in_value": lists.first("trade_ins")["cash_value"],
@@ -74,7 +81,7 @@ def sale_versions(deals: DataFrame, links: DataFrame) -> DataFrame:
     }
     versions = keyed.select(*_RECORD_ORDER, "dealer_code", "vin", "sale_date", "deal_id", "payment.*", *named(values))
     firsts = first_per_key(versions, ["file_id", "dealer_code", "vin", "sale_date"], ["record_no"])
-    return for_each_dms_link(firsts, links)
+    return for_each_dms_link(firsts.withColumn("only_for", sale_only_for("record_no")), links)
 
 
 def apply_deals(run: Run, deals: DataFrame, links: DataFrame) -> None:
@@ -82,7 +89,7 @@ def apply_deals(run: Run, deals: DataFrame, links: DataFrame) -> None:
     unlinked = lacking(deals, active_links(links, "dms"), ["dealer_code"]).dropDuplicates(RECORD_KEY)
     run.quarantine(unlinked.withColumn("reason", F.lit("unknown_dealer")))
     versions = run.stage(sale_versions(deals, links))
-    run.merge(VEHICLE_SALES, versions, _RECORD_ORDER, _POLICY)
+    run.merge(VEHICLE_SALES, versions, SALE_ORDER, SALE_POLICY)
 
     cobuyers = versions.select(*SALE_KEY, *RECORD_KEY, *named(consumer_values(F.col("cobuyer"))))
     run.append(SALE_COBUYERS, cobuyers.dropna("all", subset=["customer_no", "first_name", "last_name", "email"]))
@@ -108,7 +115,7 @@ def current_sales(spark: SparkSession, source: str, target: str | None) -> DataF
         sales = Warehouse.existing(spark, target).read(VEHICLE_SALES)
     else:
         versions = sale_versions(read_table(spark, source, "deal_records"), read_links(spark, source))
-        sales = fold(versions, SALE_KEY, _RECORD_ORDER, _POLICY)
+        sales = fold(versions, SALE_KEY, SALE_ORDER, SALE_POLICY)
     return sales.selectExpr(
         "link_id",
         "file_id",
@@ -135,8 +142,8 @@ def vehicle_sale_load(
     """
     warehouse = Warehouse(spark, target)
     with warehouse.run("vehicle_sale_load") as run:
-        deals = run.unseen(read_table(spark, source, "deal_records", landed), "file_id")
-        apply_deals(run, deals, read_links(spark, source))
+        deals = run.unseen_rows(read_table(spark, source, "deal_records", landed), ["file_id"], "record_no")
+        apply_deals(run, deals, read_links(spark, source, target))
     return current_sales(spark, source, warehouse.root)
 
 
@@ -150,8 +157,9 @@ def deal_consumer_load(
     """
     warehouse = Warehouse(spark, target)
     with warehouse.run("deal_consumer_load") as run:
-        deals = run.unseen(read_table(spark, source, "deal_records", landed), "file_id")
-        consumers = run.stage(deal_consumers(deals, read_links(spark, source)))
+        deals = read_table(spark, source, "deal_records", landed)
+        deals = run.unseen_rows(deals, ["file_id"], "record_no", whole=False)
+        consumers = run.stage(deal_consumers(deals, read_links(spark, source, target)))
         numbered = number_rows(consumers, [], ["landed_at", "file_id", "link_id", "party", "record_no"])
         last_id = run.highest_id(DEAL_CONSUMERS, "consumer_id")
         written = run.append(DEAL_CONSUMERS, numbered.withColumn("consumer_id", F.col("row_no") + last_id))

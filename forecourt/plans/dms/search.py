@@ -1,17 +1,19 @@
 """Reads over the dealer-system tables: filtered, paged documents and the conversion report."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions import lists
-from forecourt.functions.text import filled, without_leading_zeros
+from forecourt.functions.base import named
+from forecourt.functions.text import filled, or_blank, without_leading_zeros
 from forecourt.functions.times import to_date
 from forecourt.operators.filters import Filters, apply_filters
 from forecourt.operators.joins import lookup
 from forecourt.operators.merge import fold
-from forecourt.operators.paging import MAX_PAGE_SIZE, one_page, paginate
+from forecourt.operators.paging import FULL_PAGE, one_page, paginate
 from forecourt.plans.dms import appointments, op_codes, repair_orders
 from forecourt.plans.dms.appointments import APPOINTMENT_KEY, current_appointments
 from forecourt.plans.dms.repair_orders import ORDER_KEY, current_orders
@@ -22,10 +24,6 @@ from forecourt.sources.tables import read_links, read_table
 from forecourt.storage.scratch import materialize
 from forecourt.storage.warehouse import Warehouse
 
-ORDER_FILTERS = {"open_date_start": "2025-02-10", "open_date_end": "2025-03-20", "partner": "alder"}
-SALE_FILTERS = {"sale_date_start": "2025-02-01", "sale_date_end": "2025-03-25", "payment_type": "LOAN"}
-APPOINTMENT_FILTERS = {"slot_date_start": "2025-03-01", "slot_date_end": "2025-03-31"}
-
 
 def with_dealer(rows: DataFrame, links: DataFrame) -> DataFrame:
     """Add each row's `link` and `dealer` as structs."""
@@ -37,22 +35,37 @@ def with_dealer(rows: DataFrame, links: DataFrame) -> DataFrame:
     return lookup(rows, owners, ["link_id"], "inner")
 
 
+def stored_orders(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
+    """The stored orders with the `consumer` and `vehicle` of their latest version, and their operations."""
+    orders = warehouse.read(repair_orders.REPAIR_ORDERS).withColumn("number", or_blank("ro_no"))
+    version = {"link_id": "link_id", "number": or_blank("ro_no"), "last_source": "source", "last_file_id": "file_id"}
+    for name, table in repair_orders.VERSION_TABLES.items():
+        parts = warehouse.read(table)
+        orders = lookup(orders, parts.select(*named(version), _part(name, parts)), list(version))
+    return orders.drop("number"), op_codes.stored_order_codes(warehouse)
+
+
+def stored_appointment_codes(warehouse: Warehouse) -> DataFrame:
+    catalog = warehouse.read(op_codes.OP_CODES).select("link_id", "op_code_id", "op_code")
+    return lookup(warehouse.read(appointments.APPOINTMENT_OP_CODES), catalog, ["link_id", "op_code_id"], "inner")
+
+
 def repair_order_search(
     spark: SparkSession,
     source: str,
     target: str | None = None,
-    filters: Filters = ORDER_FILTERS,
-    page_size: int = MAX_PAGE_SIZE,
+    filters: Filters | None = None,
+    page_size: int = FULL_PAGE,
 ) -> DataFrame:
     """Serve the matching repair orders in pages, each with its dealer, consumer, vehicle and operation codes.
 
     `filters` can name columns of the order, consumer, link, dealer or vehicle, the last of these
     winning, with `_start` and `_end` for ranges; other names are ignored. Reads the tables of
-    `repair_order_load` and `repair_order_op_code_load`.
+    `repair_order_zone_load`, or of `repair_order_load` and `repair_order_op_code_load`.
     """
-    links = read_links(spark, source)
+    links = read_links(spark, source, target)
     orders, operations = (
-        _stored_orders(Warehouse.existing(spark, target)) if target else _derived_orders(spark, source, links)
+        stored_orders(Warehouse.existing(spark, target)) if target else _derived_orders(spark, source, links)
     )
     matches = apply_filters(with_dealer(orders, links), filters, ["consumer", "link", "dealer", "vehicle"])
     documents = matches.select(
@@ -64,6 +77,7 @@ def repair_order_search(
         F.struct("vehicle.vin", "vehicle.make").alias("vehicle"),
     )
     pages = paginate(materialize(documents), [], ORDER_KEY, page_size)
+    operations = apply_filters(operations, _on_key(filters, ORDER_KEY))
     return lookup(pages, op_codes.codes_per(operations, ORDER_KEY, "op_code", "op_codes"), ORDER_KEY).select(
         *ORDER_KEY,
         "page",
@@ -81,18 +95,18 @@ def vehicle_sale_search(
     spark: SparkSession,
     source: str,
     target: str | None = None,
-    filters: Filters = SALE_FILTERS,
+    filters: Filters | None = None,
     page: int = 1,
-    page_size: int = MAX_PAGE_SIZE,
+    page_size: int = FULL_PAGE,
 ) -> DataFrame:
     """Serve one page of the matching vehicle sales with their dealer and partner.
 
     Filters work as in `repair_order_search`, and a page has at most 1000 sales. Reads the table of
     `vehicle_sale_load`.
     """
-    sales = with_dealer(current_sales(spark, source, target), read_links(spark, source))
+    sales = with_dealer(current_sales(spark, source, target), read_links(spark, source, target))
     matches = apply_filters(sales, filters, ["link", "dealer"])
-    return one_page(matches, ["file_id", "record_no", "link_id"], page, page_size).select(
+    return one_page(matches, ["file_id", "record_no", "link_id"], page, min(page_size, FULL_PAGE)).select(
         "position",
         "link_id",
         "file_id",
@@ -110,20 +124,18 @@ def appointment_search(
     spark: SparkSession,
     source: str,
     target: str | None = None,
-    filters: Filters = APPOINTMENT_FILTERS,
-    page_size: int = MAX_PAGE_SIZE,
+    filters: Filters | None = None,
+    page_size: int = FULL_PAGE,
 ) -> DataFrame:
     """Serve the matching appointments in pages, with every operation and contract ever listed on them.
 
     Filters work as in `repair_order_search`. Reads the tables of `appointment_load` and
     `service_contract_load`.
     """
-    links = read_links(spark, source)
+    links = read_links(spark, source, target)
     if target:
         warehouse = Warehouse.existing(spark, target)
-        catalog = warehouse.read(op_codes.OP_CODES).select("op_code_id", "op_code")
-        operations = lookup(warehouse.read(appointments.APPOINTMENT_OP_CODES), catalog, ["op_code_id"], "inner")
-        contracts = warehouse.read(appointments.SERVICE_CONTRACTS)
+        operations, contracts = stored_appointment_codes(warehouse), warehouse.read(appointments.SERVICE_CONTRACTS)
     else:
         messages = read_table(spark, source, "appointment_messages")
         operations = appointments.listed_on_messages(messages, links, "op_codes")
@@ -134,6 +146,7 @@ def appointment_search(
     documents = materialize(matches.select(*APPOINTMENT_KEY, "slot_date", "dealer.dealer_name", "vin"))
     pages = paginate(documents, [], APPOINTMENT_KEY, page_size)
     for items, code, name in ((operations, "op_code", "op_codes"), (contracts, "contract_no", "contract_nos")):
+        items = apply_filters(items, _on_key(filters, APPOINTMENT_KEY))
         pages = lookup(pages, op_codes.codes_per(items, APPOINTMENT_KEY, code, name), APPOINTMENT_KEY)
         pages = pages.withColumn(name, lists.or_empty(name))
     return pages.select(*APPOINTMENT_KEY, "page", "slot_date", "dealer_name", "vin", "op_codes", "contract_nos")
@@ -167,22 +180,20 @@ def appointment_conversion(spark: SparkSession, source: str, target: str | None
     return conversions(current_appointments(spark, source, target), current_orders(spark, source, target))
 
 
-def _stored_orders(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
-    orders = warehouse.read(repair_orders.REPAIR_ORDERS)
-    for name, table in repair_orders.VERSION_TABLES.items():
-        parts = warehouse.read(table).select(*ORDER_KEY, F.col("file_id").alias("last_file_id"), _part(name))
-        orders = lookup(orders, parts, [*ORDER_KEY, "last_file_id"])
-    return orders, op_codes.stored_order_codes(warehouse)
+def _on_key(filters: Filters | None, key: Sequence[str]) -> Filters:
+    """The filters that also hold for the rows of a record's lists."""
+    return {name: value for name, value in (filters or {}).items() if name in key}
 
 
 def _derived_orders(spark: SparkSession, source: str, links: DataFrame) -> tuple[DataFrame, DataFrame]:
     lines, parts = read_table(spark, source, "ro_lines"), list(repair_orders.VERSION_TABLES)
-    versions = repair_orders.order_versions(lines, links).select("*", *[_part(name) for name in parts])
+    versions = repair_orders.order_versions(lines, links)
+    versions = versions.select("*", *[_part(name, versions) for name in parts])
     policy = replace(repair_orders.ORDER_POLICY, latest=[*repair_orders.ORDER_POLICY.latest, *parts])
     return fold(versions, ORDER_KEY, FILE_ORDER, policy), for_each_dms_link(lines.where(filled("ro_no")), links)
 
 
-def _part(name: str) -> Column:
+def _part(name: str, versions: DataFrame) -> Column:
     """A version's consumer or vehicle as a struct."""
-    columns = repair_orders.VERSION_TABLES[name].schema.names
-    return F.struct(*[column for column in columns if column not in repair_orders.VERSION_KEY]).alias(name)
+    own = set(repair_orders.VERSION_TABLES[name].schema.names) - {*repair_orders.VERSION_KEY, "position"}
+    return F.struct(*[column for column in versions.columns if column in own]).alias(name)

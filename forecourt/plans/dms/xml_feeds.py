@@ -160,7 +160,11 @@ def format_xml_appointments(files: DataFrame) -> DataFrame:
         "op_codes": _operations(F.col("record.RODetail.Operation")),
         "contracts": F.transform(
             warranties,
-            lambda w: record(contract_no=or_null(w["_ContractNo"]), contract_name=or_null(w["_ContractName"])),
+            lambda warranty: record(
+                contract_no=or_null(warranty["_ContractNo"]),
+                contract_name=or_null(warranty["_ContractName"]),
+                expiration_miles=F.expr("string(NULL)"),
+            ),
         ),
         "booked_through": F.when(filled("record.OutsideApptSrc._Appointment"), "External"),
         **change_times(F.col("record._TransType"), F.col("sent_at")),
@@ -252,7 +256,7 @@ def appointment_xml_format(
         "updated_at",
         "created_at",
         "op_codes.op_code AS op_codes",
-        "contracts",
+        "transform(contracts, contract -> struct(contract.contract_no, contract.contract_name)) AS contracts",
     )
 
 

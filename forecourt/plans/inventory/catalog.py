@@ -10,6 +10,8 @@ from forecourt.plans.zones import Zone
 
 # Dealers reuse stock numbers and leave VINs blank, so it takes all four to tell vehicles apart.
 VEHICLE_IDENTITY = ("vin", "model", "stock_no", "odometer")
+# With the landing time, these tell the deliveries of stock rows apart.
+STOCK_LIST = ("dealer_code", "feed_at")
 
 INVENTORY_ZONE = Zone(
     "unified_inventory",

@@ -3,6 +3,8 @@
 Receivers expect one file per dealer. That is bounded by the size of one lot, not by the history.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from forecourt.functions.text import empty, filled, or_blank, or_null, spells
 from forecourt.operators.dedupe import first_per_key, last_per_key
 from forecourt.operators.joins import lookup
 from forecourt.operators.mapping import apply_mapping
+from forecourt.operators.rules import first_that_applies
 from forecourt.plans.inventory.catalog import (
     CERTIFIED_MARK,
     FLAT_LAYOUT,
@@ -23,6 +26,7 @@ from forecourt.plans.inventory.snapshots import SNAPSHOT_KEY
 from forecourt.sources.links import main_links, subscriptions, with_link
 from forecourt.sources.tables import read_links, read_table
 from forecourt.storage.layouts import CSV_WITH_HEADER, Folder
+from forecourt.storage.run import Run
 from forecourt.storage.scratch import materialize
 from forecourt.storage.warehouse import Warehouse
 
@@ -38,6 +42,8 @@ EXPORT_LAYOUT = FLAT_LAYOUT | {
 
 PARTNER_EXPORTS = Folder("inventory_exports", ["partner", "dealer_code"], "csv", CSV_WITH_HEADER, one_file=True)
 PRODUCT_EXPORTS = Folder("inventory_syndication", ["product", "dealer_code"], "csv", CSV_WITH_HEADER, one_file=True)
+STORED_EXPORTS = replace(PARTNER_EXPORTS, name="stored_inventory_exports")
+LEGACY_EXPORTS = replace(PRODUCT_EXPORTS, name="inventory_with_legacy_ids", by=["product", "dealer_code", "file_name"])
 
 
 def current_stock(rows: DataFrame, links: DataFrame) -> DataFrame:
@@ -89,6 +95,32 @@ def syndicated_stock(stock: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
+def with_legacy_ids(copies: DataFrame, entries: DataFrame, marketplace: str) -> DataFrame:
+    """Give the merch product's copies of a marketplace's vehicles their latest entry's id in place of the dealer's."""
+    key = ["dealer_code", "vin"]
+    latest = last_per_key(entries.where(filled("vin")), key, ["landed_at", "entry_id"])
+    flagged = copies.withColumn("needed", (F.col("product") == "merch") & (F.col("partner") == marketplace))
+    found = lookup(flagged, latest.selectExpr(*key, "true AS needed", "entry_id", "legacy_id"), [*key, "needed"])
+    outcome = first_that_applies(not_needed=~F.col("needed"), unmatched=F.isnull("entry_id")).otherwise("matched")
+    export_id = F.when(F.col("needed"), or_null("legacy_id")).otherwise(F.col("export_dealer_id"))
+    return found.withColumns({"outcome": outcome, "export_dealer_id": export_id})
+
+
+def export_stored(run: Run, inventory: DataFrame, links: DataFrame) -> None:
+    """Write what each active dealer has on the lot by the stored table, with its options and page links."""
+    owners = main_links(links, "inventory").select("link_id", "partner")
+    values = {
+        "export_dealer_id": F.col("dealer_code"),
+        "odometer": F.col("mileage"),
+        "is_new": F.col("new_or_used"),
+        "factory_certified": F.when(F.col("certified"), CERTIFIED_MARK),
+        "option_description": F.array_join("options", "|"),
+        "priority_options": F.array_join("priority_options", "|"),
+    }
+    stock = lookup(inventory.where("on_lot"), owners, ["link_id"], "inner").withColumns(values)
+    run.publish(STORED_EXPORTS, _laid_out(stock, STORED_EXPORTS), replace=True)
+
+
 def inventory_export(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write each active dealer's stock as one CSV file; the new export takes the place of the last.
 
@@ -117,5 +149,25 @@ def inventory_syndication(spark: SparkSession, source: str, target: str | None =
     return copies.select("product", "row_id", "export_dealer_id", "vin", "stock_no", "list_price")
 
 
+def inventory_legacy_id_join(
+    spark: SparkSession, source: str, target: str | None = None, *, marketplace: str
+) -> DataFrame:
+    """Syndicate the stock, telling the merch product the ids by which it already knows a marketplace's vehicles.
+
+    `marketplace` is that partner. A vehicle's entry in `legacy_ids` is the latest with exactly its dealer and VIN;
+    without one, its dealer column stays empty. Writes `inventory_with_legacy_ids`, one file per product and
+    dealer under the subscription's dealer id, and returns a row per product and vehicle.
+    """
+    links = read_links(spark, source)
+    copies = syndicated_stock(current_stock(read_table(spark, source, "inventory_rows"), links), links)
+    copies = copies.withColumn("file_name", F.col("export_dealer_id"))
+    copies = materialize(with_legacy_ids(copies, read_table(spark, source, "legacy_ids"), marketplace))
+    with Warehouse(spark, target).run("inventory_legacy_id_join") as run:
+        run.publish(LEGACY_EXPORTS, _laid_out(copies, LEGACY_EXPORTS), replace=True)
+    return copies.select(
+        "product", "row_id", "vin", "stock_no", "list_price", "outcome", "entry_id", "export_dealer_id"
+    )
+
+
 def _laid_out(stock: DataFrame, folder: Folder) -> DataFrame:
     return apply_mapping(stock, EXPORT_LAYOUT | {name: name for name in folder.by})

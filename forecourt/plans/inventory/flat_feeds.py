@@ -15,8 +15,6 @@ from forecourt.sources.documents import delimited_rows, line_records
 from forecourt.sources.landing import ALL_TIME, LandingRange
 from forecourt.sources.tables import read_delimited_feed
 
-OPTION_LENGTH = 255
-
 
 class Conditions(NamedTuple):
     """What a provider means by the values of `IsNew`, and by any other."""
@@ -67,4 +65,4 @@ def inventory_flat_format(
 
 def _options(text: str) -> Column:
     names = lists.or_empty(F.split(or_null(text), r"\|"))
-    return F.transform(names, lambda name: F.substring(strip(name), 1, OPTION_LENGTH))
+    return F.transform(names, strip)

@@ -7,7 +7,7 @@ from forecourt.functions import lists
 from forecourt.functions.base import is_true, named
 from forecourt.functions.text import empty, filled, or_null
 from forecourt.operators.dedupe import first_per_key
-from forecourt.operators.joins import lookup
+from forecourt.operators.joins import lacking, lookup
 from forecourt.operators.merge import Policy
 from forecourt.operators.rules import accepted, first_that_applies, screen
 from forecourt.sources.documents import json_documents
@@ -22,19 +22,21 @@ LISTINGS = Table(
     "marketplace_inventory",
     """link_id bigint, vin string, file_id bigint, events bigint, stock_no string, list_price double,
     special_price double, exterior_colour string, mileage double, model_year int, on_lot boolean,
-    certified boolean""",
+    certified boolean, dealer_code string, make string, model string, spec_code string, feed_at timestamp,
+    first_feed_at timestamp""",
     key=("link_id", "vin"),
 )
 OPTION_CACHE = Table(
     "option_cache", "spec_code string, lookup_file_id bigint, options array<string>", key=["spec_code"]
 )
+OPEN_CODES = Table("open_option_codes", "spec_code string")
 CODES_TO_FETCH = Folder("option_codes_to_fetch")
 
 _EVENT = """struct<
     SaleStatus:string, Seller:struct<Identifier:string>, Identification:array<struct<Type:string, Value:string>>,
     PriceList:array<struct<Type:string, Amount:double>>, OdometerReadings:array<struct<Value:double>>,
-    Colours:array<struct<Location:string, Name:string>>, Specification:struct<ReleaseDate:struct<Year:int>>,
-    Certifications:array<string>>"""
+    Colours:array<struct<Location:string, Name:string>>, Certifications:array<string>,
+    Specification:struct<SpecificationCode:string, Make:string, Model:string, ReleaseDate:struct<Year:int>>>"""
 
 
 def read_events(files: DataFrame, links: DataFrame) -> DataFrame:
@@ -49,6 +51,9 @@ def read_events(files: DataFrame, links: DataFrame) -> DataFrame:
         "exterior_colour": lists.look_up(event["Colours"], "Location", "Exterior")["Name"],
         "mileage": lists.last(event["OdometerReadings"])["Value"],
         "model_year": event["Specification"]["ReleaseDate"]["Year"],
+        "make": event["Specification"]["Make"],
+        "model": event["Specification"]["Model"],
+        "spec_code": event["Specification"]["SpecificationCode"],
         "on_lot": event["SaleStatus"].eqNullSafe("For Sale"),
         "certified": is_true(F.size(event["Certifications"]) > 0),
     }
@@ -91,10 +96,10 @@ def listing_event_load(
         files = run.unseen(read_feed(spark, source, "listing_event", landed), "file_id")
         events = run.stage(read_events(files, read_links(spark, source)))
         run.quarantine(events.select(*FILE_ORDER, "path", "dealer_code", "vin", "reason"))
-        state = [name for name in LISTINGS.schema.names if name not in (*LISTINGS.key, "events")]
-        versions = accepted(events).withColumn("events", F.lit(1))
-        run.merge(LISTINGS, versions, FILE_ORDER, Policy(latest=state, total=["events"]))
-    return warehouse.read(LISTINGS)
+        state = [name for name in LISTINGS.schema.names if name not in (*LISTINGS.key, "events", "first_feed_at")]
+        versions = accepted(events).selectExpr("*", "1 AS events", "landed_at AS feed_at", "landed_at AS first_feed_at")
+        run.merge(LISTINGS, versions, FILE_ORDER, Policy(latest=state, first=["first_feed_at"], total=["events"]))
+    return warehouse.read(LISTINGS).drop("dealer_code", "make", "model", "spec_code", "feed_at", "first_feed_at")
 
 
 def listing_option_enrichment(
@@ -103,12 +108,14 @@ def listing_option_enrichment(
     """Attach cached equipment lists to events, and list the codes that still have to be looked up.
 
     Equipment depends only on the specification code, so all dealers share `option_cache`, which keeps
-    each code's first answer from the feed `option_lookup`. Replaces `option_codes_to_fetch`, and
-    returns each event as a 'hit', a 'miss' or with 'no_code'.
+    each code's first answer from the feed `option_lookup`. A missed code stays in `option_codes_to_fetch`
+    until the cache has it. Returns each event as a 'hit', a 'miss' or with 'no_code'.
     """
     with Warehouse(spark, target).run("listing_option_enrichment") as run:
         added = run.insert_missing(OPTION_CACHE, first_lookups(read_feed(spark, source, "option_lookup", landed)))
         cache = run.read(OPTION_CACHE).union(added.result())
         enriched = materialize(attach_options(read_feed(spark, source, "listing_event", landed), cache))
-        run.publish(CODES_TO_FETCH, enriched.where("outcome = 'miss'").select("spec_code").distinct(), replace=True)
+        missed = enriched.where("outcome = 'miss'").select("spec_code").union(run.read(OPEN_CODES))
+        still_open = run.replace(OPEN_CODES, lacking(missed.distinct(), cache, ["spec_code"]))
+        run.publish(CODES_TO_FETCH, still_open.result(), replace=True)
     return enriched

@@ -9,12 +9,14 @@ from forecourt.functions.text import filled, or_null
 from forecourt.operators.dedupe import last_per_key
 from forecourt.operators.joins import lookup
 from forecourt.operators.rules import accepted, all_that_apply, first_that_applies
+from forecourt.plans.inventory.catalog import STOCK_LIST
 from forecourt.plans.inventory.listings import read_events
 from forecourt.plans.inventory.snapshots import INVENTORY, inventory_snapshot_load
 from forecourt.sources.documents import LINEAGE, delimited_rows, split_lines
 from forecourt.sources.landing import ALL_TIME, FILE_ORDER, LINE_ORDER, LandingRange
 from forecourt.sources.tables import read_feed, read_links, read_table
 from forecourt.storage.layouts import CSV_WITH_HEADER, Folder
+from forecourt.storage.run import Run
 from forecourt.storage.scratch import materialize
 from forecourt.storage.warehouse import Warehouse
 
@@ -93,6 +95,14 @@ def unusable_files(files: DataFrame) -> DataFrame:
     return split_lines(first_lines, COMMA, header_role).select(*LINEAGE, F.explode(problems).alias("problem"))
 
 
+def new_link_lines(run: Run, files: DataFrame) -> DataFrame:
+    """The `link_lines` that have a link, from the files that a job hasn't taken; unusable files are reported."""
+    files = run.unseen(files, "file_id")
+    run.report("unusable_files", unusable_files(files))
+    rows = delimited_rows(files, COMMA, {role: role for role in HEADER_ROLES}, header_role)
+    return link_lines(rows.where(filled("page") | filled("photo")))
+
+
 def inventory_page_link_merge(
     spark: SparkSession, source: str, target: str | None = None, landed: LandingRange = ALL_TIME
 ) -> DataFrame:
@@ -103,7 +113,7 @@ def inventory_page_link_merge(
     """
     files = read_feed(spark, source, "page_links")
     with Warehouse(spark, target).run("inventory_page_link_merge") as run:
-        rows = run.unseen(read_table(spark, source, "inventory_rows", landed), "dealer_code", "feed_at")
+        rows = run.unseen_rows(read_table(spark, source, "inventory_rows", landed), STOCK_LIST, "row_id", whole=False)
         lines = run.stage(standard_lines(files))
         merged = materialize(merge_links(rows, lines))
         run.publish(MERGED_STOCK, merged.drop("photo_urls", "matched_on", "link_file_id"))
@@ -122,10 +132,7 @@ def inventory_page_link_update(
     warehouse = Warehouse(spark, target)
     inventory_snapshot_load(spark, source, warehouse.root, landed)
     with warehouse.run("inventory_page_link_update") as run:
-        files = run.unseen(read_feed(spark, source, "page_links", landed), "file_id")
-        run.report("unusable_files", unusable_files(files))
-        rows = delimited_rows(files, COMMA, {role: role for role in HEADER_ROLES}, header_role)
-        lines = run.stage(link_lines(rows.where(filled("page") | filled("photo"))))
+        lines = run.stage(new_link_lines(run, read_feed(spark, source, "page_links", landed)))
         updated = materialize(update_links(run.read(INVENTORY), lines))
         run.upsert(INVENTORY, updated)
     return updated.select("row_id", "page_url", "photo_url", "link_file_id", "matches")

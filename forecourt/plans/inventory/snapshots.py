@@ -10,17 +10,17 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions.numbers import to_int
+from forecourt.functions.base import named
 from forecourt.functions.text import or_null
 from forecourt.operators.filters import Filters, apply_filters
 from forecourt.operators.joins import having, lacking, lookup
 from forecourt.operators.merge import Policy, fold, merge
 from forecourt.operators.ordered import highest, over_earlier_rows
-from forecourt.operators.paging import paginate
-from forecourt.operators.rules import accepted, first_that_applies
-from forecourt.plans.inventory.catalog import VEHICLE_IDENTITY, first_photo, list_price, with_vehicle_identity
-from forecourt.plans.inventory.stock_formats import as_stock_rows, format_stock_json
-from forecourt.sources.documents import RECORD
+from forecourt.operators.paging import FULL_PAGE, paginate
+from forecourt.operators.rules import accepted, first_that_applies, screen
+from forecourt.plans.inventory.catalog import STOCK_LIST, VEHICLE_IDENTITY, with_vehicle_identity
+from forecourt.plans.inventory.stock_formats import stock_json_lists, stock_json_vehicles, stock_row_values
+from forecourt.sources.documents import LINEAGE
 from forecourt.sources.landing import ALL_TIME, LandingRange
 from forecourt.sources.links import with_link
 from forecourt.sources.tables import read_feed, read_links, read_table
@@ -30,22 +30,37 @@ from forecourt.storage.scratch import materialize
 from forecourt.storage.warehouse import Warehouse
 
 SNAPSHOT_KEY = ("dealer_code", "feed_at", "landed_at")
+# Of snapshots that tie in time, the rows of `inventory_rows` ('csv') come before the JSON files.
+LIST_KEY = (*SNAPSHOT_KEY, "source", "file_id")
 VEHICLE_KEY = ("link_id", *VEHICLE_IDENTITY)
+# The source of the vehicles that come from a marketplace's events. Lists neither match nor retire them.
+MARKET = "market"
 
 _VEHICLE = "vehicle_id bigint, link_id bigint, vin string, model string, stock_no string, odometer string"
 VEHICLES = Table("inventory_vehicles", _VEHICLE, key=VEHICLE_KEY)
+# What a vehicle's last record says. `source_id` is the id of that row or file, and `position` its place in a file.
+_LAST_RECORD = Table(
+    "inventory_record",
+    """source string, source_id bigint, position int, feed_at timestamp, dealer_code string, make string,
+    model_year int, mileage int, new_or_used string, certified boolean, list_price double, special_price double,
+    colour string, options array<string>, priority_options array<string>, comments string, photo_url string""",
+)
 INVENTORY = Table(
     "inventory",
-    f"""{_VEHICLE}, row_id bigint, feed_at timestamp, first_feed_at timestamp, list_price double, model_year int,
-    on_lot boolean, dealer_code string, photo_url string, page_url string""",
+    f"{_VEHICLE}, row_id bigint, first_feed_at timestamp, on_lot boolean, {_LAST_RECORD.columns}, page_url string",
     key=["vehicle_id"],
 )
 LATEST_LISTS = Table("latest_stock_lists", "link_id bigint, latest_feed_at timestamp", key=["link_id"])
 
-_POLICY = Policy(
-    latest=["row_id", "feed_at", "list_price", "model_year", "dealer_code", "photo_url"],
-    first=["first_feed_at", "page_url"],
-)
+
+class Stock(NamedTuple):
+    """Snapshots by their `LIST_KEY`, and the `vehicles` on them, of which a snapshot may have none."""
+
+    lists: DataFrame
+    vehicles: DataFrame
+
+    def union(self, other: "Stock") -> "Stock":
+        return Stock(*[own.unionByName(theirs, allowMissingColumns=True) for own, theirs in zip(self, other)])
 
 
 class Applied(NamedTuple):
@@ -55,21 +70,39 @@ class Applied(NamedTuple):
     inventory: DataFrame
 
 
-def judge_snapshots(rows: DataFrame, links: DataFrame, latest: DataFrame) -> DataFrame:
+def row_stock(rows: DataFrame) -> Stock:
+    """The snapshots of stock-list rows, whose names are kept exactly as they are written."""
+    rows = rows.selectExpr("*", "'csv' AS source", "0L AS file_id", "row_id AS source_id", "1 AS position")
+    values = stock_row_values() | {name: name for name in (*VEHICLE_IDENTITY, "make", "source_id", "position")}
+    return Stock(rows.select(*LIST_KEY).distinct(), rows.select(*LIST_KEY, *named(values)))
+
+
+def json_stock(run: Run, files: DataFrame) -> Stock:
+    """The snapshots of the JSON feeds that a job hasn't taken yet; files that hold no list are quarantined."""
+    feeds = stock_json_lists(run.unseen(files, "file_id", ledger=f"{run.job}_files"))
+    feeds = run.stage(screen(feeds, no_vehicle_list=F.isnull("vehicles")))
+    run.quarantine(feeds.select(*LINEAGE, "reason"))
+    values = {"source": F.lit("json"), "source_id": F.col("file_id"), "feed_at": F.col("received_at")}
+    own = {"photo_url": or_null("photo_url"), "model": F.lit(""), "odometer": F.lit("")}
+    vehicles = accepted(stock_json_vehicles(feeds)).withColumns(values | own)
+    return Stock(accepted(feeds).withColumns(values).select(*LIST_KEY), vehicles)
+
+
+def judge_snapshots(lists: DataFrame, links: DataFrame, latest: DataFrame) -> DataFrame:
     """Each snapshot with its `outcome`, and in `previous_feed_at` the applied one that it follows."""
-    snapshots = with_link(rows.select(*SNAPSHOT_KEY).distinct(), links, "inventory")
-    ranked = over_earlier_rows(snapshots, ["dealer_code"], ["landed_at", "feed_at"], newest=highest("feed_at"))
+    order = ["landed_at", "feed_at", "source", "file_id"]
+    ranked = over_earlier_rows(with_link(lists, links, "inventory"), ["dealer_code"], order, newest=highest("feed_at"))
     compared = lookup(ranked, latest, ["link_id"]).withColumn(
         "previous_feed_at", F.greatest("newest", "latest_feed_at")
     )
     outcome = first_that_applies(no_dealer=F.col("link_id").isNull(), stale=F.expr("feed_at <= previous_feed_at"))
-    return compared.select(*SNAPSHOT_KEY, "link_id", "previous_feed_at", outcome.otherwise("applied").alias("outcome"))
+    return compared.select(*LIST_KEY, "link_id", "previous_feed_at", outcome.otherwise("applied").alias("outcome"))
 
 
-def applied_rows(rows: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """The rows of the snapshots that count, with their dealer's link."""
+def applied_rows(vehicles: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The vehicles on the snapshots that count, with their dealer's link."""
     applied = snapshots.where("outcome = 'applied'").drop("outcome")
-    return lookup(with_vehicle_identity(rows), applied, SNAPSHOT_KEY, "inner")
+    return lookup(with_vehicle_identity(vehicles), applied, LIST_KEY, "inner")
 
 
 def latest_lists(snapshots: DataFrame) -> DataFrame:
@@ -77,42 +110,42 @@ def latest_lists(snapshots: DataFrame) -> DataFrame:
     return snapshots.where("outcome = 'applied'").groupBy("link_id").agg(F.max("feed_at").alias("latest_feed_at"))
 
 
-def changed_inventory(rows: DataFrame, snapshots: DataFrame, stored: DataFrame | None) -> DataFrame:
+def changed_inventory(vehicles: DataFrame, snapshots: DataFrame, stored: DataFrame | None) -> DataFrame:
     """The new state of the vehicles that the applied snapshots list or retire."""
-    values = {
-        "first_feed_at": F.col("feed_at"),
-        "list_price": list_price(),
-        "model_year": to_int("model_year"),
-        "photo_url": or_null(first_photo()),
-        "page_url": F.lit(None).cast("string"),
-    }
-    changed = listed = fold(
-        applied_rows(rows, snapshots).withColumns(values), VEHICLE_KEY, ["feed_at", "row_id"], _POLICY
-    )
+    policy = Policy(latest=_LAST_RECORD.schema.names, first=["first_feed_at", "page_url"])
+    versions = _LAST_RECORD.completed(applied_rows(vehicles, snapshots))
+    versions = versions.selectExpr("*", "feed_at AS first_feed_at", "string(NULL) AS page_url")
+    changed = listed = fold(versions, VEHICLE_KEY, ["feed_at", "source_id", "position"], policy)
     latest = latest_lists(snapshots)
     if stored is not None:
-        before = stored.select(*listed.columns, "on_lot")
+        before = stored.where(F.col("source") != MARKET).select(*listed.columns, "on_lot")
         unlisted = lacking(having(before.where("on_lot"), latest, ["link_id"]), listed, VEHICLE_KEY)
-        changed = merge(before.drop("on_lot"), listed, VEHICLE_KEY, _POLICY).unionByName(unlisted.drop("on_lot"))
+        changed = merge(before.drop("on_lot"), listed, VEHICLE_KEY, policy).unionByName(unlisted.drop("on_lot"))
     return lookup(changed, latest, ["link_id"], "inner").withColumn("on_lot", F.expr("feed_at = latest_feed_at"))
 
 
-def apply_snapshots(run: Run, rows: DataFrame, links: DataFrame) -> Applied:
+def store_inventory(run: Run, vehicles: DataFrame) -> DataFrame:
+    """Upsert whole vehicles. One that isn't from a stock-list row gets its negated `vehicle_id` as `row_id`."""
+    row_id = F.expr("if(source = 'csv', source_id, -vehicle_id)")
+    return run.upsert(INVENTORY, vehicles.withColumn("row_id", row_id)).result()
+
+
+def apply_snapshots(run: Run, stock: Stock, links: DataFrame) -> Applied:
     """Apply whole snapshots that weren't loaded before."""
-    snapshots = run.stage(judge_snapshots(rows, links, run.read(LATEST_LISTS)))
-    run.report("skipped", snapshots.where("outcome <> 'applied'").select(*SNAPSHOT_KEY, "outcome"))
+    snapshots = run.stage(judge_snapshots(stock.lists, links, run.read(LATEST_LISTS)))
+    run.report("skipped", snapshots.where("outcome <> 'applied'").select(*LIST_KEY, "outcome"))
     run.upsert(LATEST_LISTS, latest_lists(snapshots))
-    changed = run.stage(changed_inventory(rows, snapshots, run.stored(INVENTORY)))
-    return Applied(snapshots, run.upsert(INVENTORY, run.resolve_ids(VEHICLES, changed, "vehicle_id")).result())
+    changed = run.stage(changed_inventory(stock.vehicles, snapshots, run.stored(INVENTORY)))
+    return Applied(snapshots, store_inventory(run, run.resolve_ids(VEHICLES, changed, "vehicle_id")))
 
 
 def current_inventory(spark: SparkSession, source: str, target: str | None) -> DataFrame:
-    """The inventory stored in `target`, or without one that which loading all of `source` would give."""
+    """The inventory stored in `target`, or without one that which loading all stock-list rows would give."""
     if target:
         return Warehouse.existing(spark, target).read(INVENTORY)
-    rows = read_table(spark, source, "inventory_rows")
-    snapshots = materialize(judge_snapshots(rows, read_links(spark, source), LATEST_LISTS.empty(spark)))
-    return changed_inventory(rows, snapshots, None)
+    stock = row_stock(read_table(spark, source, "inventory_rows"))
+    snapshots = materialize(judge_snapshots(stock.lists, read_links(spark, source), LATEST_LISTS.empty(spark)))
+    return changed_inventory(stock.vehicles, snapshots, None).withColumnRenamed("source_id", "row_id")
 
 
 def inventory_snapshot_load(
@@ -129,9 +162,10 @@ def inventory_snapshot_load(
     """
     warehouse = Warehouse(spark, target)
     with warehouse.run("inventory_snapshot_load") as run:
-        rows = run.unseen(read_table(spark, source, "inventory_rows", landed, folder), "dealer_code", "feed_at")
-        apply_snapshots(run, rows, read_links(spark, source))
-    return warehouse.read(INVENTORY).drop("vehicle_id", "dealer_code", "photo_url", "page_url")
+        rows = run.unseen_rows(read_table(spark, source, "inventory_rows", landed, folder), STOCK_LIST, "row_id")
+        apply_snapshots(run, row_stock(rows), read_links(spark, source))
+    state = ["row_id", "feed_at", "first_feed_at", "list_price", "model_year", "on_lot"]
+    return warehouse.read(INVENTORY).select(*VEHICLE_KEY, *state)
 
 
 def inventory_json_load(
@@ -143,15 +177,13 @@ def inventory_json_load(
 ) -> DataFrame:
     """Apply JSON stock feeds to the inventory by the same rules as stock lists, and return the inventory.
 
-    Reads the feed `stock_json`, where a file is one snapshot, and quarantines unreadable and misnamed
-    files.
+    Reads the feed `stock_json`, where a file is one snapshot, so an empty list retires the whole lot.
+    These feeds have no model or odometer. Unreadable and misnamed files are quarantined, and skipped ones reported.
     """
     warehouse = Warehouse(spark, target)
     with warehouse.run("inventory_json_load") as run:
-        files = run.unseen(read_feed(spark, source, "stock_json", landed, folder), "file_id")
-        vehicles = run.stage(format_stock_json(files))
-        run.quarantine(vehicles.select(*RECORD))
-        apply_snapshots(run, as_stock_rows(accepted(vehicles)), read_links(spark, source))
+        stock = json_stock(run, read_feed(spark, source, "stock_json", landed, folder))
+        apply_snapshots(run, stock, read_links(spark, source))
     return warehouse.read(INVENTORY).select(
         "link_id", "vin", "stock_no", "feed_at", "first_feed_at", "list_price", "model_year", "on_lot"
     )
@@ -163,20 +195,19 @@ def inventory_search(
     target: str | None = None,
     dealer_code: str | None = None,
     vin: str | None = None,
-    on_lot: bool | None = False,
-    page_size: int = 20,
+    on_lot: bool | None = None,
+    page_size: int = FULL_PAGE,
 ) -> DataFrame:
     """Serve each dealer's vehicles in pages, longest known first; a filter of None matches everything.
 
-    Reads the table of `inventory_snapshot_load`. By default it shows the vehicles that have left the
-    lot.
+    Reads the table `inventory`. A page has at most 1000 vehicles.
     """
     given = {"dealer_code": dealer_code, "vin": vin, "on_lot": on_lot}
     filters: Filters = {name: value for name, value in given.items() if value is not None}
     shown = ["vin", "stock_no", "list_price", "feed_at"]
     matches = apply_filters(current_inventory(spark, source, target), filters, strict=True)
     matches = materialize(matches.select("link_id", "row_id", "first_feed_at", *shown))
-    pages = paginate(matches, ["link_id"], ["first_feed_at", "row_id"], page_size)
+    pages = paginate(matches, ["link_id"], ["first_feed_at", "row_id"], min(page_size, FULL_PAGE))
     owners = read_links(spark, source).select("link_id", "dealer_name", "partner")
     return lookup(pages, owners, ["link_id"], "inner").select(
         "row_id", "link_id", "page", "total_records", "total_pages", "has_next_page", *shown, "dealer_name", "partner"

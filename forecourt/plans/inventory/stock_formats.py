@@ -12,10 +12,9 @@ from forecourt.functions.numbers import to_int
 from forecourt.functions.paths import path_name
 from forecourt.functions.text import or_blank, or_null, spells, strip
 from forecourt.functions.xml_text import parse_children, parse_xml
-from forecourt.operators.joins import having
 from forecourt.operators.mapping import FieldMapping, apply_mapping
 from forecourt.operators.rules import accepted, screen
-from forecourt.plans.inventory.catalog import INVENTORY_ZONE, first_photo, list_price, new_or_used
+from forecourt.plans.inventory.catalog import INVENTORY_ZONE, STOCK_LIST, first_photo, list_price, new_or_used
 from forecourt.sources.documents import RECORD, documents, json_documents, records
 from forecourt.sources.landing import ALL_TIME, LandingRange
 from forecourt.sources.tables import read_feed, table_path
@@ -81,12 +80,11 @@ _ITEM_ORDER = ("landed_at", "file_id", "position")
 FLAT_STOCK = Folder("flat_stock", ["dealer_code"], "csv", CSV_WITH_HEADER, order=_ITEM_ORDER, omit=_ITEM_ORDER)
 
 
-def format_stock_rows(rows: DataFrame, region: str) -> DataFrame:
-    """Stock-list rows as records of the unified zone."""
+def stock_row_values() -> dict[str, Column]:
+    """A stock-list row's vehicle under the unified column names."""
     options = F.split("spec_codes", r"\|")
-    values = {
+    return {
         **{name: or_null(strip(name)) for name in ("vin", "stock_no", "make", "model", "colour", "comments")},
-        "received_at": "feed_at",
         "new_or_used": or_blank(new_or_used()),
         "model_year": to_int("model_year"),
         "mileage": to_int("odometer"),
@@ -95,20 +93,32 @@ def format_stock_rows(rows: DataFrame, region: str) -> DataFrame:
         "photo_url": or_null(strip(first_photo())),
         # The first piece is the code of the vehicle's specification.
         "options": F.when(F.size(options) > 1, F.slice(options, 2, F.size(options))),
-        "on_lot": F.lit(True),
-        "region": F.lit(region),
-        "reason": F.lit(None).cast("string"),
     }
-    return rows.select("row_id", "landed_at", "dealer_code", *named(values))
 
 
-def format_stock_json(files: DataFrame) -> DataFrame:
-    """The vehicles of JSON feeds, with the dealer and time from their file's name."""
+def format_stock_rows(rows: DataFrame, region: str) -> DataFrame:
+    """Stock-list rows as records of the unified zone."""
+    facts = {"received_at": "feed_at", "on_lot": F.lit(True), "region": F.lit(region), "reason": F.expr("string(NULL)")}
+    return rows.select("row_id", "landed_at", "dealer_code", *named(stock_row_values() | facts))
+
+
+def stock_json_lists(files: DataFrame) -> DataFrame:
+    """A row per JSON feed with its list of `vehicles`, and with the dealer and the time from its name."""
     dealer_code, seconds = (F.regexp_extract(path_name(), _STOCK_FILE_NAME, group) for group in (1, 2))
-    named_files = screen(json_documents(files, _STOCK_JSON), misnamed_file=seconds == "").withColumn(
-        "dealer_code", F.when(seconds == "", F.col("dealer_code")).otherwise(dealer_code)
-    )
-    received_at = F.timestamp_seconds(or_null(seconds).cast("bigint"))
+    values = {
+        "dealer_code": F.when(seconds == "", F.col("dealer_code")).otherwise(dealer_code),
+        "received_at": F.timestamp_seconds(or_null(seconds).cast("bigint")),
+        "vehicles": F.col("document.Inventory.listOfVehicles"),
+    }
+    return screen(json_documents(files, _STOCK_JSON), misnamed_file=seconds == "").withColumns(values).drop("document")
+
+
+def format_stock_json(files: DataFrame) -> DataFrame:
+    """The vehicles of JSON feeds."""
+    return stock_json_vehicles(stock_json_lists(files))
+
+
+def stock_json_vehicles(feeds: DataFrame) -> DataFrame:
     vehicle = F.col("record.VehicleInfo")
 
     def options(priority: bool) -> Column:
@@ -127,24 +137,10 @@ def format_stock_json(files: DataFrame) -> DataFrame:
         "priority_options": options(priority=True),
         "options": options(priority=False),
     }
-    listed = records(named_files, "document.Inventory.listOfVehicles", received_at=received_at)
+    listed = records(feeds, "vehicles", received_at=F.col("received_at"))
     return listed.select(*RECORD, "received_at", *named(values))
 
 
-def as_stock_rows(vehicles: DataFrame) -> DataFrame:
-    """The vehicles of JSON feeds as stock-list rows; of two files of one snapshot, that with the higher id counts."""
-    snapshot = ["dealer_code", "received_at", "landed_at"]
-    last_files = vehicles.groupBy(*snapshot).agg(F.max("file_id").alias("file_id"))
-    renamed = {
-        "row_id": F.col("position").cast("bigint"),
-        "feed_at": "received_at",
-        "model_year": F.col("model_year").cast("string"),
-        "advertised_price": F.col("list_price").try_cast("decimal(30,6)").cast("string"),
-        "photo_urls": "photo_url",
-    }
-    return apply_mapping(having(vehicles, last_files, ["file_id"]), {name: name for name in STOCK_FIELDS} | renamed)
-
-
 def flatten_stock_xml(files: DataFrame, provider: XmlProvider) -> DataFrame:
     """Items are read twice: by the declared lists, and as maps, which show every child whatever its tag."""
     tag, fields = provider.item_tag, provider.columns.values()
@@ -173,7 +169,7 @@ def inventory_csv_format(
     given = spark.read.parquet(table_path(source, "inventory_rows"))
     rows = landed.select(apply_mapping(given, {name: name for name in STOCK_FIELDS} | dict(mapping or {})))
     with Warehouse(spark, target).run("inventory_rows_format") as run:
-        unified = format_stock_rows(run.unseen(rows, "dealer_code", "feed_at"), region)
+        unified = format_stock_rows(run.unseen_rows(rows, STOCK_LIST, "row_id", whole=False), region)
         unified = materialize(unified.withColumn("source", F.lit("inventory_rows")))
         INVENTORY_ZONE.publish(run, unified)
     return unified.select(

@@ -1,10 +1,13 @@
-"""The loading services' logs: recovering failed messages, masking credentials and finding alerts."""
+"""The services' logs: recovering failed messages and requests, masking credentials and finding alerts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions.json_text import parse_json
-from forecourt.functions.text import filled, strip
+from forecourt.functions.base import let, named
+from forecourt.functions.json_text import literal_to_json, parse_json
+from forecourt.functions.text import empty, filled, strip
 from forecourt.functions.times import utc_date
 from forecourt.operators.mapping import with_computed
 from forecourt.operators.merge import Policy, fold
@@ -24,11 +27,17 @@ CREDENTIALS = {
 ALERT_MARK, CONTENT_MARK = "[SUPPORT ALERT]", "[CONTENT]"
 
 REPLAYS = Folder("message_replay", ["log_group"], "json")
+REQUEST_REPLAYS = Folder("request_replay", ["log_group"], "json")
 REDACTED_LOGS = Folder("redacted_logs", ["log_date"])
 
+_QUEUE_EVENT = "struct<Records:array<struct<messageId:string, body:string>>>"
+_API_EVENT = """struct<
+    httpMethod:string, headers:struct<partner_id:string>, requestContext:struct<domainName:string, path:string>,
+    body:string>"""
+
 
-def failed_executions(logs: DataFrame) -> DataFrame:
-    """One row per execution that logged an error, with the `records` of its event or a `reason` for having none."""
+def failed_executions(logs: DataFrame, read: Callable[[str], Column]) -> DataFrame:
+    """One row per execution that logged `errors`, with the `content` of its event or a `reason` for having none."""
     parts = F.split("message", "\t", 4)
     lines = with_computed(logs, parts=parts).where(F.size("parts") == 4)
     level, execution_id, text = (F.get("parts", index) for index in (0, 2, 3))
@@ -37,14 +46,28 @@ def failed_executions(logs: DataFrame) -> DataFrame:
     executions = (
         lines.where(filled(execution_id) & (is_error | is_event))
         .groupBy("log_group", execution_id.alias("execution_id"))
-        .agg(F.bool_or(is_error).alias("failed"), F.min(F.when(is_event, event)).alias("event"))
+        .agg(F.count_if(is_error).alias("errors"), F.min(F.when(is_event, event)).alias("event"))
     )
-    content = parse_json("event.text", "struct<Records:array<struct<messageId:string, body:string>>>")
     return screen(
-        with_computed(executions.where("failed"), content=content),
+        with_computed(executions.where("errors > 0"), content=read("event.text")),
         no_event=F.col("event").isNull(),
         unreadable_event=F.col("content").isNull(),
-    ).selectExpr("log_group", "execution_id", "event.logged_at", "event.log_id", "content.Records AS records", "reason")
+    ).select("log_group", "execution_id", "event.logged_at", "event.log_id", "errors", "content", "reason")
+
+
+def recovered_requests(logs: DataFrame) -> DataFrame:
+    """The API request of each failed execution, or a `reason` for having none. Its API key is never read."""
+    executions = failed_executions(logs, lambda text: let(literal_to_json(text), lambda t: parse_json(t, _API_EVENT)))
+    method, context = F.col("content.httpMethod"), F.col("content.requestContext")
+    request = {
+        "method": method,
+        "path": context["path"],
+        "url": F.concat(F.lit("https://"), context["domainName"], context["path"]),
+        "partner_id": "content.headers.partner_id",
+        "body": "content.body",
+    }
+    screened = screen(executions, no_request=empty(method) | empty(context["domainName"]) | empty(context["path"]))
+    return screened.select("log_group", "execution_id", "log_id", *named(request), "errors", "reason")
 
 
 def recovered_messages(executions: DataFrame) -> DataFrame:
@@ -52,7 +75,7 @@ def recovered_messages(executions: DataFrame) -> DataFrame:
     key, order = ["log_group", "queue_message_id"], ["logged_at", "log_id"]
     listed = (
         accepted(executions)
-        .selectExpr("log_group", "execution_id", *order, "posexplode(records)")
+        .selectExpr("log_group", "execution_id", *order, "posexplode(content.Records)")
         .selectExpr("*", "col.messageId AS queue_message_id", "col.body")
         .where(filled("queue_message_id"))
     )
@@ -104,7 +127,8 @@ def failed_message_replay(
     first. Replaces `message_replay`, by log group, and reports the executions whose event is missing or
     unreadable.
     """
-    executions = materialize(failed_executions(logged.select(read_table(spark, source, "service_logs"), "logged_at")))
+    logs = logged.select(read_table(spark, source, "service_logs"), "logged_at")
+    executions = materialize(failed_executions(logs, lambda text: parse_json(text, _QUEUE_EVENT)))
     with Warehouse(spark, target).run("failed_message_replay") as run:
         run.report("lost_events", rejected(executions).select("log_group", "execution_id", "reason"))
         messages = recovered_messages(executions)
@@ -112,6 +136,26 @@ def failed_message_replay(
     return messages
 
 
+def failed_request_replay(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    logged: LandingRange = ALL_TIME,
+    log_group: str | None = None,
+) -> DataFrame:
+    """Recover from the logs the API requests whose execution failed, with method, address and body.
+
+    Works like `failed_message_replay` on `api_logs`, whose events are JSON or Python literals. Replaces
+    `request_replay`, by log group, and sends nothing. Failed executions without a request are reported.
+    """
+    logs = logged.select(read_table(spark, source, "api_logs"), "logged_at")
+    requests = materialize(recovered_requests(logs.where(F.col("log_group") == log_group) if log_group else logs))
+    with Warehouse(spark, target).run("failed_request_replay") as run:
+        run.report("lost_events", rejected(requests).select("log_group", "execution_id", "reason"))
+        run.publish(REQUEST_REPLAYS, accepted(requests), replace=True)
+    return accepted(requests)
+
+
 def credential_redaction(
     spark: SparkSession, source: str, target: str | None = None, logged: LandingRange = ALL_TIME
 ) -> DataFrame:

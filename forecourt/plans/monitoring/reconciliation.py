@@ -78,7 +78,7 @@ def source_table_reconciliation(
     delivered = lines.selectExpr("'ro_lines' AS source", "dealer_code", "landed_at", "ro_no").union(
         in_xml.selectExpr("'ro_xml'", "dealer_code", "landed_at", "record")
     )
-    codes = read_links(spark, source).select("link_id", "dealer_code")
+    codes = read_links(spark, source, target).select("link_id", "dealer_code")
     loaded = lookup(current_orders(spark, source, target), codes, ["link_id"], "inner")
     return missing_records(delivered, loaded, without_leading_zeros("ro_no")).withColumnsRenamed(
         {"delivered": "source_orders", "missing": "missing_orders", "missing_keys": "missing_numbers"}
@@ -98,7 +98,7 @@ def vehicle_sale_reconciliation(
     delivered = deals.selectExpr("'deal_records' AS source", "dealer_code", "landed_at", "vin").union(
         in_xml.selectExpr("'sale_xml'", "dealer_code", "landed_at", "vin")
     )
-    codes = read_links(spark, source).select("link_id", "dealer_code")
+    codes = read_links(spark, source, target).select("link_id", "dealer_code")
     loaded = lookup(current_sales(spark, source, target), codes, ["link_id"], "inner")
     return missing_records(delivered, loaded, F.upper(or_null("vin"))).withColumnsRenamed(
         {"delivered": "source_vins", "missing": "missing_sales", "missing_keys": "missing_vins"}

@@ -19,8 +19,6 @@ from forecourt.sources.landing import LandingRange, instant
 from forecourt.sources.links import active_links, links_of, subscriptions
 from forecourt.sources.tables import read_feed, read_links, read_table
 
-FIRST_DAY, LAST_DAY = date(2025, 2, 1), date(2025, 3, 31)
-
 # What each domain's links should send daily: the table that it lands in, and its kind there, if any.
 DAILY_DATA = {
     "dms": {"repair_order": ("ro_lines", None), "vehicle_sale": ("deal_records", None)},
@@ -34,9 +32,7 @@ DAILY_DATA = {
 DAILY_FILES = {"repair_order": "ro_", "vehicle_sale": "sale_"}
 
 
-def missing_data_report(
-    spark: SparkSession, source: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
-) -> DataFrame:
+def missing_data_report(spark: SparkSession, source: str, *, first_day: date, last_day: date) -> DataFrame:
     """List per day, kind of data and partner the active dealers from which nothing landed.
 
     What each domain should send is in `DAILY_DATA`. Any row counts as a sign of life, even one that was
@@ -65,9 +61,7 @@ def missing_data_report(
     )
 
 
-def missing_files_report(
-    spark: SparkSession, source: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
-) -> DataFrame:
+def missing_files_report(spark: SparkSession, source: str, *, first_day: date, last_day: date) -> DataFrame:
     """List the days for which a dealer-system partner filed no repair orders, or no sales, for any dealer.
 
     Files are dated by their path. Each row has the last earlier day with a file, which shows how long
@@ -85,9 +79,7 @@ def missing_files_report(
     )
 
 
-def missing_weekly_summary(
-    spark: SparkSession, source: str, first_check: date = date(2025, 2, 11), last_check: date = date(2025, 4, 1)
-) -> DataFrame:
+def missing_weekly_summary(spark: SparkSession, source: str, *, first_check: date, last_check: date) -> DataFrame:
     """List, for a check every seven days, the dealers without a score summary in the week before it.
 
     Files are dated by their path, and each row has the day of the dealer's last summary, if there was
@@ -102,9 +94,7 @@ def missing_weekly_summary(
     )
 
 
-def unanswered_pii_files(
-    spark: SparkSession, source: str, check_date: date = date(2025, 4, 1), days_to_answer: int = 2
-) -> DataFrame:
+def unanswered_pii_files(spark: SparkSession, source: str, *, check_date: date, days_to_answer: int = 2) -> DataFrame:
     """List the files sent to the matching partner that got no result for their dealer and day.
 
     Compares the feeds `pii_listing` and `match_result` by their paths' dates. The partner gets
@@ -119,7 +109,7 @@ def unanswered_pii_files(
 
 
 def stale_exports_report(
-    spark: SparkSession, source: str, now: datetime | str = "2025-04-01", max_age_hours: int = 24
+    spark: SparkSession, source: str, *, now: datetime | str, max_age_hours: int = 24
 ) -> DataFrame:
     """List the subscriptions whose stock file at the product is missing or too old.
 

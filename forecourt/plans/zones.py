@@ -12,10 +12,11 @@ from pyspark.sql.types import StructField, StructType
 from forecourt.functions.base import ColumnOrName
 from forecourt.functions.coercion import coerce
 from forecourt.functions.times import ISO_DATE, utc_date
-from forecourt.operators.rules import accepted, rejected
+from forecourt.operators.rules import accepted
 from forecourt.storage.layouts import Folder, SchemaMismatch, Table
 from forecourt.storage.run import Run
 from forecourt.storage.scratch import materialize
+from forecourt.storage.snapshot import Snapshot
 from forecourt.storage.warehouse import Warehouse
 
 # A formatter turns a partner's input into records with plain column names. What it can't use
@@ -77,17 +78,17 @@ class Zone:
 
     def findings(self, screened: DataFrame) -> DataFrame:
         """Rows (finding, subject, rows): missing and all-null columns, and what was dropped for which reason."""
-        present = set(screened.columns)
-        counts = [
-            f"'all_null_column', '{column.name}', count({name})"
+        columns = {name: column.name for name, column in self.columns.items() if not column.name.startswith("lineage|")}
+        present = [name for name in columns if name in screened.columns]
+        counts = screened.groupBy("reason").agg(F.count("*").alias("_rows"), *[F.count(n).alias(n) for n in present])
+        entries = ["'dropped', reason, _rows, reason IS NOT NULL"] + [
+            f"'all_null_column', '{flat}', 0L, reason IS NULL AND {name} = 0"
             if name in present
-            else f"'missing_column', '{column.name}', 0L"
-            for name, column in self.columns.items()
-            if not column.name.startswith("lineage|")
+            else f"'missing_column', '{flat}', 0L, reason IS NULL"
+            for name, flat in columns.items()
         ]
-        stacked = f"stack({len(counts)}, {', '.join(counts)}) AS (finding, subject, rows)"
-        blank = accepted(screened).selectExpr(stacked).where("rows = 0")
-        return blank.union(rejected(screened).groupBy(F.lit("dropped"), "reason").count())
+        stacked = f"stack({len(entries)}, {', '.join(entries)}) AS (finding, subject, rows, applies)"
+        return counts.selectExpr(stacked).where("applies").drop("applies")
 
     def publish(self, run: Run, screened: DataFrame) -> Future[str]:
         """Write the good records to the zone, quarantine the others and report on both."""
@@ -102,6 +103,22 @@ class Zone:
         flat = spark.read.schema(StructType(list(self.columns.values()))).parquet(*folders, recursiveFileLookup=True)
         return flat.toDF(*self.columns)
 
+    def unloaded(self, run: Run, formatted: Snapshot) -> DataFrame | None:
+        """In one scan, the records of the committed folders that no run of this job has read; None without any."""
+        ledger, spark = Table(f"{run.job}_folders", "run string"), formatted.spark
+        loaded = {row.run for row in run.read(ledger).collect()}
+        new = {name: path for path in formatted.folders(self.name) if (name := path.rpartition("=")[2]) not in loaded}
+        if not new:
+            return None
+        run.append(ledger, spark.range(1).select(F.explode(F.lit(list(new))).alias("run")))
+        return self.read(spark, *new.values())
+
+    def compact(self, warehouse: Warehouse) -> None:
+        """Merge the files that many runs have left for each source, dealer and day. Loaders pass over the copies."""
+        with warehouse.run("compact") as run:
+            if folders := run.folders(self.folder):
+                run.publish(self.folder, self.flatten(self.read(warehouse.spark, *folders)), replace=True)
+
     def ingest(
         self,
         source: str,
@@ -115,7 +132,9 @@ class Zone:
         `also` can add outputs of its own to the run; it gets the formatter's output.
         """
         with Warehouse(inputs.sparkSession, target).run(f"{source}_format") as run:
-            screened = formatter(run.unseen(inputs, "file_id")).withColumn("source", F.lit(source))
+            number = next((name for name in ("line_no", "record_no") if name in inputs.columns), None)
+            new = run.unseen_rows(inputs, ["file_id"], number) if number else run.unseen(inputs, "file_id")
+            screened = formatter(new).withColumn("source", F.lit(source))
             self.validate(screened)
             screened = materialize(screened)
             self.publish(run, screened)
@@ -126,6 +145,6 @@ class Zone:
 
 def format_feeds(run: Run, files: DataFrame, formatters: Mapping[str, Formatter]) -> dict[str, DataFrame]:
     """The records of the landed files that a job hasn't taken yet, by feed; a feed without any is left out."""
-    new = run.unseen(files.where(F.col("feed").isin(*formatters)), "file_id", ledger="files")
+    new = run.unseen(files, "feed", "file_id", ledger=f"{run.job}_files")
     feeds = sorted(row.feed for row in new.select("feed").distinct().collect())
     return {feed: formatters[feed](new.where(F.col("feed") == feed).drop("feed")) for feed in feeds}

@@ -4,6 +4,7 @@ from pyspark.sql import SparkSession
 
 ROWS_PER_TASK = "spark.forecourt.rowsPerTask"
 LARGE_TABLE_BYTES = "spark.forecourt.largeTableBytes"
+CONTINUED_DELIVERIES = "spark.forecourt.continuedDeliveries"
 
 # None of these changes a result; the jobs also run on a session that was built elsewhere.
 RECOMMENDED_SETTINGS = {
@@ -42,5 +43,10 @@ def large_table_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(LARGE_TABLE_BYTES, str(1 << 30)))
 
 
+def sets_continued_deliveries_aside(spark: SparkSession) -> bool:
+    """Whether the late rest of a delivery is to 'quarantine' rather than to 'fail' the run."""
+    return spark.conf.get(CONTINUED_DELIVERIES, "fail") == "quarantine"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 FILE_ORDER = ("landed_at", "file_id")
 LINE_ORDER = ("landed_at", "file_id", "line_no")
 MESSAGE_ORDER = ("landed_at", "message_id")
+# Each source numbers its own files or messages.
+SOURCE_ORDER = ("landed_at", "source", "file_id")
 
 
 def instant(moment: datetime | str) -> datetime:

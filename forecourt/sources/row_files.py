@@ -88,11 +88,15 @@ def consumer_rows(files: DataFrame) -> DataFrame:
 def inventory_rows(files: DataFrame) -> DataFrame:
     """Stock lists named `..._<epoch seconds>.csv`; one without a time in its name dates from its landing.
 
-    A list with a bad line fails the job, because loading the rest would retire that line's vehicle.
+    A list with a bad line fails the job, because loading the rest would retire that line's vehicle. So do
+    lists whose rows can't all be given ids of their own.
     """
+    first_id = F.shiftleft("file_id", _LINE_BITS)
+    ids = files.groupBy(first_id).agg(F.count_distinct("file_id").alias("files"), F.max("line_no").alias("last"))
+    if not ids.where(f"files > 1 OR last >= {1 << _LINE_BITS}").isEmpty():
+        raise ValueError(f"stock lists have over {1 << _LINE_BITS} lines or clashing ids; split or touch the files")
     complaint = F.concat(F.lit("bad line "), "line_no", F.lit(" in the stock list "), "path")
-    row_id = F.shiftleft("file_id", _LINE_BITS) + F.col("line_no")
-    checked = F.when(F.col("reason").isNull(), row_id).otherwise(F.raise_error(complaint))
+    checked = F.when(F.col("reason").isNull(), first_id + F.col("line_no")).otherwise(F.raise_error(complaint))
     feed_at = F.coalesce(path_epoch("csv"), "landed_at")
     return _rows(files, "inventory_rows", COMMA, STOCK_HEADERS, row_id=checked, feed_at=feed_at)
 

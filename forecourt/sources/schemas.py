@@ -1,6 +1,8 @@
 """The declared schemas of the raw tables."""
 
 _OP_CODES = "array<struct<op_code:string, op_desc:string>>"
+_LOG_LINES = "log_id bigint, logged_at timestamp, log_group string, log_stream string, message string"
+_FILES = "file_id bigint, landed_at timestamp, feed string, dealer_code string, path string, body string"
 
 SCHEMAS = {
     "dealer_links": """
@@ -56,6 +58,24 @@ SCHEMAS = {
         request_id bigint, landed_at timestamp, link_id bigint, kind string, appointment_ref string,
         service_type string, timeslot string, duration_minutes int, first_name string, last_name string,
         email string, phone string, vin string, model_year string, make string, model string""",
-    "service_logs": "log_id bigint, logged_at timestamp, log_group string, log_stream string, message string",
-    "landed_files": "file_id bigint, landed_at timestamp, feed string, dealer_code string, path string, body string",
+    "imported_orders": """
+        import_id bigint, landed_at timestamp, dealer_code string, source string, ro_no string, opened_at timestamp,
+        closed_at timestamp, total_amount double, warranty boolean, details string, vin string, make string,
+        model_year string, mileage int, consumer_name string, email string, cell_phone string, zip string,
+        email_optin boolean, phone_optin boolean""",
+    "legacy_ids": "entry_id bigint, landed_at timestamp, dealer_code string, vin string, legacy_id string",
+    "service_logs": _LOG_LINES,
+    "api_logs": _LOG_LINES,
+    "landed_files": _FILES,
+    "partner_files": _FILES,
 }
+
+# The feeds that land in `partner_files`; all others land in `landed_files`.
+PARTNER_FEEDS = frozenset(
+    """sale_history sale_bundle sale_set sale_import_full lead_flat lead_detail lead_poll lead_event lead_history
+    update_flat update_detail update_agent update_roles""".split()
+)
+
+
+def landing_table(feed: str) -> str:
+    return "partner_files" if feed in PARTNER_FEEDS else "landed_files"

@@ -1,13 +1,25 @@
 """The raw tables, which lie in a source folder as `<name>.parquet`."""
 
+from collections.abc import Collection
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.operators.joins import lacking
 from forecourt.session import allow_repeated_json_members
 from forecourt.sources.folders import read_folder_lines, read_landing_folder
 from forecourt.sources.landing import ALL_TIME, LandingRange
 from forecourt.sources.row_files import ROW_READERS
-from forecourt.sources.schemas import SCHEMAS
+from forecourt.sources.schemas import SCHEMAS, landing_table
+from forecourt.storage.layouts import Table
+from forecourt.storage.warehouse import Warehouse
+
+DMS_LINKS = Table(
+    "dms_links",
+    "link_id bigint, dealer_id bigint, dealer_name string, partner string, dealer_code string, is_active boolean",
+    key=["link_id"],
+)
 
 
 def table_path(source: str, name: str) -> str:
@@ -24,8 +36,14 @@ def read_table(
     return landed.select(spark.read.schema(SCHEMAS[name]).parquet(table_path(source, name)))
 
 
-def read_links(spark: SparkSession, source: str) -> DataFrame:
-    return read_table(spark, source, "dealer_links")
+def read_links(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """The given links, and those that onboarding has created in the warehouse at `target`."""
+    given = read_table(spark, source, "dealer_links")
+    created = Warehouse(spark, target).stored(DMS_LINKS) if target else None
+    if created is None:
+        return given
+    further = lacking(created, given, DMS_LINKS.key).withColumn("domain", F.lit("dms"))
+    return given.unionByName(further, allowMissingColumns=True)
 
 
 def read_feed(
@@ -34,7 +52,13 @@ def read_feed(
     """One feed's files with their whole text: from the landing table, or from `folder` if one is given."""
     if folder:
         return landed.select(read_landing_folder(spark, folder))
-    return read_table(spark, source, "landed_files", landed).where(F.col("feed") == feed).drop("feed")
+    return read_table(spark, source, landing_table(feed), landed).where(F.col("feed") == feed).drop("feed")
+
+
+def read_feeds(spark: SparkSession, source: str, feeds: Collection[str], landed: LandingRange = ALL_TIME) -> DataFrame:
+    """The files of several feeds. Each landing table numbers its own, so it takes `feed` and `file_id` to name one."""
+    tables = [read_table(spark, source, name, landed) for name in sorted(set(map(landing_table, feeds)))]
+    return reduce(DataFrame.union, tables).where(F.col("feed").isin(*feeds))
 
 
 def read_delimited_feed(

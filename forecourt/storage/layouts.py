@@ -38,7 +38,10 @@ def in_few_files(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Table:
-    """A Parquet table. One with a `key` can be upserted; null key values equal each other."""
+    """A Parquet table. One with a `key` can be upserted; null key values equal each other.
+
+    Its files may have further columns whose names start with '_', in which a loader keeps notes on each row.
+    """
 
     name: str
     columns: str
@@ -53,6 +56,16 @@ class Table:
         nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema]
         return spark.range(0).selectExpr(*nulls).limit(0)
 
+    def widened(self, types: Mapping[str, str]) -> "Table":
+        """The table with these further columns."""
+        further = [f"{name} {data_type}" for name, data_type in types.items() if name not in self.schema.names]
+        return Table(self.name, ", ".join([self.columns, *further]), self.key) if further else self
+
+    def completed(self, rows: DataFrame) -> DataFrame:
+        """`rows` with nulls for those of the table's columns that their source doesn't have."""
+        missing = [field for field in self.schema if field.name not in rows.columns]
+        return rows.selectExpr("*", *[f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in missing])
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """The table's columns of `rows`, which must all be there with their declared types."""
         given = dict(rows.dtypes)

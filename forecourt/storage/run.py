@@ -1,7 +1,7 @@
 """The steps that loaders are made of: take new input, upsert, append, quarantine, publish."""
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.base import ColumnOrName
 from forecourt.operators.ids import new_id, with_ids
-from forecourt.operators.joins import lacking
-from forecourt.operators.merge import Policy, fold, overlay
+from forecourt.operators.joins import having, lacking, lookup
+from forecourt.operators.merge import Policy, fold_onto
+from forecourt.session import sets_continued_deliveries_aside
 from forecourt.storage.files import Files
 from forecourt.storage.layouts import Folder, Table, in_few_files
 from forecourt.storage.scratch import materialize, scratch_path
@@ -24,6 +25,10 @@ class RowCountMismatch(RuntimeError):
     """A run wrote more or fewer rows than its input called for; nothing was committed."""
 
 
+class ContinuedDelivery(RuntimeError):
+    """More rows came of a file or stock list that had been loaded as if it were whole; nothing was committed."""
+
+
 class Run:
     """One job's changes to a warehouse.
 
@@ -36,6 +41,8 @@ class Run:
         self.id = f"{before.commit_no + 1:06d}-{uuid.uuid4().hex[:12]}"
         self.entries: dict[str, dict] = {}
         self.used: dict[str, dict | None] = {}
+        # Most jobs return a result that is read after the run, and that may be derived from what `unseen` gave.
+        self.input_outlives_it = True
         self._before = before
         self._spark = before.spark
         self._pool = ThreadPoolExecutor(_PARALLEL_WRITES)
@@ -75,35 +82,60 @@ class Run:
         self._use(table.name)
         return self._before.highest_id(table, column)
 
-    def unseen(self, rows: DataFrame, *identity: str, time: str = "landed_at", ledger: str = "inputs") -> DataFrame:
+    def folders(self, folder: Folder) -> list[str]:
+        """Where the files lie that were published before this run."""
+        self._use(folder.name)
+        return self._before.folders(folder.name)
+
+    def unseen(self, rows: DataFrame, *identity: str, time: str = "landed_at", ledger: str | None = None) -> DataFrame:
         """The input rows that no committed run of this job has taken, which this run now takes.
 
         A row is known by its `identity` columns and its `time`. That is what makes a rerun, an
-        overlapping landing range or a second delivery harmless. Input is usually newer than all
-        that was taken before, and then needs no join.
+        overlapping landing range or a second delivery harmless. Jobs that name the same `ledger`
+        take each row once between them. What is taken although it is no newer than something
+        taken before is listed in the table `<ledger>_late`.
         """
-        types = dict(rows.dtypes)
-        columns = ", ".join(f"{name} {types[name]}" for name in identity)
-        taken = Table(f"{self.job}_{ledger}", f"{columns}, landed_micros bigint")
-        rows = rows.withColumn("landed_micros", F.unix_micros(time))
-        before = self.stored(taken)
-        if before is not None:
-            oldest, newest = rows.agg(F.min("landed_micros"), F.max("landed_micros")).first()
-            overlap = before.where(F.col("landed_micros").between(oldest, newest))
-            if not overlap.isEmpty():
-                # Once the overlap is written, Spark knows its size, and a small one spares the input a
-                # shuffle. It isn't one of the run's stages, since a job's result may be read after the run.
-                rows = lacking(rows, materialize(overlap), taken.schema.names, null_safe=True)
-        self.append(taken, rows.select(*taken.schema.names).distinct())
+        key, rows = [*identity, "landed_micros"], rows.withColumn("landed_micros", F.unix_micros(time))
+        taken = _table_for(ledger or f"{self.job}_inputs", rows.select(*key))
+        overlap, newest = self._taken_since(taken, rows)
+        if overlap is not None:
+            rows = lacking(rows, overlap, key, null_safe=True)
+        self._take(taken, rows.select(*key).distinct(), newest)
         return rows.drop("landed_micros")
 
+    def unseen_rows(self, rows: DataFrame, delivery: Sequence[str], number: str, whole: bool = True) -> DataFrame:
+        """Like `unseen`, for deliveries of many rows, of which the ledger keeps a bit for each by its `number`.
+
+        The rest of a delivery that an earlier run took in part is thus told from a second delivery. A job that
+        needs each delivery `whole` can't make up for that, and fails with `ContinuedDelivery` or sets the rest
+        aside in `<job>_continued`, as the session says.
+        """
+        place, block = f"nvl(bigint({number}), 0)", [*delivery, "landed_micros", "row_block"]
+        marks = ["unix_micros(landed_at) AS landed_micros", f"{place} >> 6 AS row_block"]
+        marked = rows.selectExpr("*", *marks, f"1L << int({place} & 63) AS row_bits")
+        taken = _table_for(f"{self.job}_inputs", marked.select(*block, "row_bits"))
+        overlap, newest = self._taken_since(taken, marked)
+        if overlap is not None:
+            known = overlap.groupBy(*block).agg(F.bit_or("row_bits").alias("known_bits"))
+            marked = lookup(marked, known, block, null_safe=True).where("(nvl(known_bits, 0) & row_bits) = 0")
+            rest = having(marked, overlap, block[:-1], null_safe=True).select(*rows.columns)
+            if whole and (example := rest.select(*delivery).first()):
+                if not sets_continued_deliveries_aside(self._spark):
+                    raise ContinuedDelivery(f"{self.job} has already taken a part of {example.asDict()}")
+                self.report("continued", rest)
+                marked = lacking(marked, overlap, block[:-1], null_safe=True)
+        self._take(taken, marked.groupBy(*block).agg(F.bit_or("row_bits").alias("row_bits")), newest)
+        return marked.select(*rows.columns)
+
     def stage(self, rows: DataFrame) -> DataFrame:
         """Compute rows that several outputs need only once. They can be read until the run ends."""
         self._stages.append(path := scratch_path(self._spark))
         return materialize(rows, path)
 
-    def append(self, table: Table, rows: DataFrame) -> Future[DataFrame]:
-        """Add rows; in a table with a key, they must have new keys."""
+    def append(self, table: Table, rows: DataFrame, id_column: str | None = None) -> Future[DataFrame]:
+        """Add rows, with new ids in `id_column`; in a table with a key, they must have new keys."""
+        if id_column:
+            rows = rows.withColumn(id_column, new_id(self.highest_id(table, id_column)))
         entry = self._use(table.name) or {"runs": [], "changes": []}
         if entry["changes"]:
             return self.upsert(table, rows)
@@ -134,9 +166,7 @@ class Run:
         stored = self.stored(table)
         if stored is not None:
             rows = lacking(rows, stored, table.key, null_safe=True)
-        if id_column:
-            rows = rows.withColumn(id_column, new_id(self.highest_id(table, id_column)))
-        return self.append(table, rows)
+        return self.append(table, rows, id_column)
 
     def resolve_ids(self, table: Table, rows: DataFrame, id_column: str) -> DataFrame:
         """`rows` with the id of their key in a table of keys and ids, to which new keys are added."""
@@ -150,15 +180,23 @@ class Run:
         order: Sequence[ColumnOrName],
         policy: Policy,
         id_column: str | None = None,
+        overrule: bool = False,
     ) -> Future[DataFrame]:
-        """Apply versions to a table in the given order. New keys get an id in `id_column` for good."""
-        before, batch = self.touched(table, versions), fold(versions, table.key, order, policy)
-        if not id_column:
-            return self.upsert(table, overlay(before, batch, table.key, policy))
-        batch = batch.withColumn(id_column, F.lit(None).cast("bigint"))
-        merged = overlay(before, batch, table.key, policy.keeping_first(id_column))
-        ids = F.coalesce(id_column, new_id(self.highest_id(table, id_column)))
-        return self.upsert(table, merged.withColumn(id_column, ids))
+        """Apply versions to a table. New keys get an id in `id_column` for good.
+
+        Stored values remember their place in `order`, so an older version never undoes them unless it is to
+        `overrule` them. All jobs that merge into one table must use the same kind of order.
+        """
+        place_type = versions.select(F.struct(*order)).dtypes[0][1]
+        noted = self.with_notes(table, dict.fromkeys(policy.picks(), place_type))
+        merged = noted.completed(fold_onto(self.touched(noted, versions), versions, table.key, order, policy, overrule))
+        if id_column:
+            merged = merged.withColumn(id_column, F.coalesce(id_column, new_id(self.highest_id(table, id_column))))
+        return self.upsert(noted, merged)
+
+    def with_notes(self, table: Table, notes: Mapping[str, str]) -> Table:
+        """A table with the columns for notes that it already has, and those of the given types."""
+        return table.widened({**self._before.notes(table.name), **notes})
 
     def publish(self, folder: Folder, rows: DataFrame, replace: bool = False) -> Future[str]:
         """Write files that add to, or take the place of, the folder's earlier ones; gives their path."""
@@ -173,20 +211,22 @@ class Run:
 
     def report(self, name: str, rows: DataFrame) -> None:
         """Add findings about this run to the table `<job>_<name>`."""
-        columns = ", ".join(f"{column} {data_type}" for column, data_type in rows.dtypes)
-        self.append(Table(f"{self.job}_{name}", columns), in_few_files(rows))
+        self.append(_table_for(f"{self.job}_{name}", rows), in_few_files(rows))
 
     def quarantine(self, rows: DataFrame) -> None:
         """Set aside those rows that have a `reason`, in the table `<job>_quarantine`."""
         self.report("quarantine", rows.where("reason IS NOT NULL"))
 
-    def mark(self, name: str) -> int | None:
-        """A number that an earlier run saved as its progress."""
-        return (self._use(name) or {}).get("mark")
-
-    def save_mark(self, name: str, value: int) -> None:
-        self._use(name)
-        self.entries[name] = {"mark": value}
+    def beyond_mark(self, rows: DataFrame, id_column: str, through: int | None = None) -> DataFrame:
+        """The rows above the highest id that this job has taken, up to `through`; this run saves the new highest."""
+        name, ids = f"{self.job}_{id_column}", F.col(id_column)
+        if saved := self._use(name):
+            rows = rows.where(ids > saved["mark"])
+        highest = rows.where(F.lit(True) if through is None else ids <= through).agg(F.max(ids)).first()[0]
+        if highest is None:
+            return rows.limit(0)
+        self.entries[name] = {"mark": highest}
+        return rows.where(ids <= highest)
 
     def expect_rows(self, written: Future[DataFrame], expected: DataFrame, what: str) -> None:
         """Fail the run unless as many rows were written as `expected` has."""
@@ -207,12 +247,35 @@ class Run:
     def _use(self, name: str) -> dict | None:
         return self.used.setdefault(name, self._before.outputs.get(name))
 
+    def _taken_since(self, ledger: Table, rows: DataFrame) -> tuple[DataFrame | None, int | None]:
+        """A ledger's entries from the time that `rows` span, and its newest time unless that is before theirs.
+
+        Input is usually newer than all that was taken before, and then needs no join.
+        """
+        if (before := self.stored(ledger)) is None:
+            return None, None
+        time = F.col("landed_micros")
+        start, end = rows.agg(F.min(time), F.max(time)).first()
+        oldest, newest = before.where(time >= start).agg(F.min(time), F.max(time)).first()
+        if oldest is None or oldest > end:
+            return None, newest
+        # Once the overlap is written, Spark knows its size, and a small one spares the input a shuffle.
+        keep = materialize if self.input_outlives_it else self.stage
+        return keep(before.where(time.between(start, end))), newest
+
+    def _take(self, ledger: Table, entries: DataFrame, newest_before: int | None) -> None:
+        written = self.append(ledger, entries)
+        if newest_before is not None:
+            late = written.result().where(F.col("landed_micros") <= newest_before)
+            self.append(_table_for(f"{ledger.name}_late", late), late)
+
     def _write_table(self, table: Table, rows: DataFrame, runs: list[str], changes: list[str]) -> Future[DataFrame]:
         def write() -> DataFrame:
             written = materialize(rows, self._before.folder(table.name, self.id))
             return written.where("NOT _deleted").select(*table.schema.names) if changes else written
 
-        entry = {"columns": " ".join(table.columns.split()), "key": list(table.key), "runs": runs, "changes": changes}
+        columns = " ".join(self.with_notes(table, {}).columns.split())
+        entry = {"columns": columns, "key": list(table.key), "runs": runs, "changes": changes}
         return self._start(table.name, entry, write)
 
     def _start(self, name: str, entry: dict, write: Callable) -> Future:
@@ -221,3 +284,7 @@ class Run:
         self._use(name)
         self.entries[name] = entry
         return self.meanwhile(write)
+
+
+def _table_for(name: str, rows: DataFrame) -> Table:
+    return Table(name, ", ".join(f"{column} {data_type}" for column, data_type in rows.dtypes))

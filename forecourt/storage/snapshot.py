@@ -33,6 +33,11 @@ class Snapshot:
             raise KeyError(f"{self.root} has no table {name!r}")
         return Table(name, self.outputs[name]["columns"], self.outputs[name]["key"])
 
+    def notes(self, name: str) -> dict[str, str]:
+        """The types of the columns in which loaders keep notes on a table's rows."""
+        fields = self.table(name).schema if name in self.outputs else []
+        return {field.name: field.dataType.simpleString() for field in fields if field.name.startswith("_")}
+
     def table_names(self) -> list[str]:
         return sorted(name for name, entry in self.outputs.items() if "key" in entry)
 
@@ -70,7 +75,8 @@ class Snapshot:
 
         A declared table has no rows before its first load, whereas an unknown name is an error.
         """
-        table = self.table(table) if isinstance(table, str) else table
+        if isinstance(table, str):
+            return self.read(self.table(table)).drop(*self.notes(table))
         rows = self.stored(table)
         return table.empty(self.spark) if rows is None else rows
 
@@ -85,8 +91,8 @@ class Snapshot:
     def read_folder(self, name: str) -> DataFrame:
         """Everything committed to a folder of Parquet files, with the columns that its sub-folders stand for."""
         schema = StructType.fromJson(self.outputs[name]["schema"])
-        parts = [self.spark.read.schema(schema).parquet(folder) for folder in self.folders(name)]
-        return reduce(DataFrame.unionByName, parts)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
+        return reader.parquet(*self.folders(name)).drop("run")
 
     def _layers(self, table: Table) -> list[DataFrame]:
         """A stored table's appended rows, and its changes if it has any."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from forecourt.functions import lists
 from forecourt.functions.text import filled
 from forecourt.operators.dedupe import first_per_key
-from forecourt.operators.joins import flag_known, lookup
+from forecourt.operators.joins import flag_known, having, lacking, lookup
 from forecourt.operators.merge import Policy, merge
 from forecourt.plans.dms.deals import sold_vehicle
 from forecourt.sources.links import active_links
@@ -47,7 +47,11 @@ class ChangeFeed:
         return Table(f"{self.name}_announced_keys", columns, key=("dealer_code", self.key))
 
     def announce(self, run: Run, rows: DataFrame, key: Column, links: DataFrame) -> None:
-        """Publish the events of a batch. A delivery that goes on in a later batch is announced again, whole."""
+        """Publish the events of a batch, each once.
+
+        If more of a delivery turns up after it was announced, its event is completed in the table, and goes
+        to the folder `<name>_amendments` in place of being announced again.
+        """
         mention = [self.delivery, "dealer_code", self.key]
         keyed = rows.withColumn(self.key, key).where(filled(self.key))
         mentions = run.stage(run.unseen(keyed.groupBy(*mention).agg(F.min("landed_at").alias("landed_at")), *mention))
@@ -60,8 +64,12 @@ class ChangeFeed:
         owners = active_links(links, "dms").select("dealer_code", "link_id", "partner")
         batch = lookup(per_delivery, owners, ["dealer_code"], "inner").withColumn("table_name", F.lit(self.table_name))
         policy = Policy(first=["partner", "dealer_code", "table_name"], united=[self.keys], total=[self.new_keys])
-        events = run.upsert(self.events, merge(run.stored(self.events), batch, self.events.key, policy))
-        run.publish(Folder(f"{self.name}_changes", format="json"), events.result())
+        before = run.stored(self.events)
+        events = run.upsert(self.events, merge(before, batch, self.events.key, policy)).result()
+        if before is not None:
+            run.publish(Folder(f"{self.name}_amendments", format="json"), having(events, before, self.events.key))
+            events = lacking(events, before, self.events.key)
+        run.publish(Folder(f"{self.name}_changes", format="json"), events)
 
 
 ORDER_CHANGES = ChangeFeed("load", "service_repair_order", "file_id", "ro_no", "ro_nos", "new_orders")
@@ -78,7 +86,7 @@ def load_change_event_stream(
 
     Writes a JSON document per event to `load_changes`, and keeps and returns `load_change_events`.
     """
-    links = read_links(spark, source)
+    links = read_links(spark, source, target)
     job = StreamJob(
         "load_change_event_stream",
         "ro_lines",
@@ -96,7 +104,7 @@ def sale_change_event_stream(
 
     Writes a JSON document per event to `sale_changes`, and keeps and returns `sale_change_events`.
     """
-    links = read_links(spark, source)
+    links = read_links(spark, source, target)
     job = StreamJob(
         "sale_change_event_stream",
         "deal_records",
@@ -114,7 +122,7 @@ def appointment_change_event_stream(
 
     Writes a JSON document per event to `appointment_changes`, and keeps and returns `appointment_change_events`.
     """
-    links = read_links(spark, source)
+    links = read_links(spark, source, target)
     job = StreamJob(
         "appointment_change_event_stream",
         "appointment_messages",

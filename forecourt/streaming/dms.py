@@ -24,7 +24,7 @@ def repair_order_stream_load(
     Each batch goes through the steps of `repair_order_load` and `repair_order_op_code_load`, into the
     same tables, so batch runs and the stream can take turns. Returns the orders with their codes.
     """
-    links = read_links(spark, source)
+    links = read_links(spark, source, target)
 
     def apply(run: Run, lines: DataFrame) -> None:
         run.meanwhile(lambda: apply_order_op_codes(run, lines, links))
@@ -55,7 +55,7 @@ def appointment_stream_load(
     Each batch goes through the steps of `appointment_load`, into the same tables. There is no
     watermark, since a message of any age can still be the newest about its appointment.
     """
-    links = read_links(spark, source)
+    links = read_links(spark, source, target)
 
     def apply(run: Run, batch: DataFrame) -> None:
         messages = run.unseen(batch, "message_id")

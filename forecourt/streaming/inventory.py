@@ -1,11 +1,19 @@
-"""The stream of stock lists. A list must arrive whole, in one file."""
+"""The stream of stock lists."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.operators.joins import lookup
-from forecourt.plans.inventory.catalog import VEHICLE_IDENTITY, with_vehicle_identity
-from forecourt.plans.inventory.snapshots import INVENTORY, SNAPSHOT_KEY, VEHICLE_KEY, Applied, apply_snapshots
+from forecourt.plans.inventory.catalog import STOCK_LIST, VEHICLE_IDENTITY, with_vehicle_identity
+from forecourt.plans.inventory.snapshots import (
+    INVENTORY,
+    MARKET,
+    SNAPSHOT_KEY,
+    VEHICLE_KEY,
+    Applied,
+    apply_snapshots,
+    row_stock,
+)
 from forecourt.sources.tables import read_links
 from forecourt.storage.layouts import Table
 from forecourt.storage.run import Run
@@ -59,8 +67,9 @@ def inventory_stream_load(
     links = read_links(spark, source)
 
     def apply(run: Run, batch: DataFrame) -> None:
-        rows = run.unseen(batch, "dealer_code", "feed_at")
-        run.append(LOAD_LOG, load_log(rows, apply_snapshots(run, rows, links), run.read(INVENTORY)))
+        rows = run.unseen_rows(batch, STOCK_LIST, "row_id")
+        from_lists = run.read(INVENTORY).where(F.col("source") != MARKET)
+        run.append(LOAD_LOG, load_log(rows, apply_snapshots(run, row_stock(rows), links), from_lists))
 
     job = StreamJob("inventory_snapshot_load", "inventory_rows", apply)
     return job.run(spark, source, target, intake).read(LOAD_LOG)

@@ -1,31 +1,42 @@
-"""Running a file stream into a warehouse, one commit per micro-batch."""
+"""Running a file stream into a warehouse, one commit per batch.
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+Spark finds new files by their age and cuts batches by their number, and neither says anything about the rows
+in them. A job whose result depends on arrival order, or that needs each delivery whole, therefore runs in two
+steps. The stream enters the new files in the table `<job>_arrivals`. Once it has caught up, their rows are applied
+in consecutive slices of landing time, so the result is the same however the files were cut and ordered.
+"""
+
+import math
+import time
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from forecourt.operators.sizing import estimated_bytes
 from forecourt.sources.schemas import SCHEMAS
-from forecourt.sources.tables import read_table, table_path
-from forecourt.storage.files import read_named_files
+from forecourt.sources.tables import table_path
+from forecourt.storage.files import Files, read_named_files
+from forecourt.storage.layouts import Table
 from forecourt.storage.run import Run
+from forecourt.storage.scratch import scratch_path
 from forecourt.storage.warehouse import Warehouse
-from forecourt.streaming.replay import deliver_in_order
 
 
 @dataclass(frozen=True)
 class Intake:
     """Where a stream's files come from and how fast they are taken.
 
-    `replay_batches` applies without an inbox, where a job that depends on arrival order has the
-    raw table delivered to it in that many consecutive slices.
+    Spark hands over `files_per_batch` files at a time, and a slice of landing time has about `bytes_per_slice`.
     """
 
     inbox: str | None = None
     every: str | None = None
     files_per_batch: int = 1000
-    replay_batches: int = 3
+    bytes_per_slice: int = 16 << 30
 
     def read(self, spark: SparkSession, source: str, table: str) -> DataFrame:
         # Spark streams a single file only if it is named by a pattern.
@@ -38,14 +49,17 @@ class Intake:
         progress = f"{warehouse.root}/{job}_progress"
         writer.option("checkpointLocation", progress).trigger(**trigger).start().awaitTermination()
 
+    def pause(self, spark: SparkSession) -> None:
+        time.sleep(spark.sql(f"SELECT unix_millis(timestamp_seconds(0) + INTERVAL {self.every}) / 1000").first()[0])
+
 
 @dataclass(frozen=True)
 class StreamJob:
     """A raw table's stream and what to do with each batch of it.
 
-    Spark repeats a batch if the stream stops between the warehouse's commit and its own, and
-    partners deliver files twice. `apply` covers both by taking its rows through `Run.unseen`.
-    `whole` names a column whose rows must arrive in one batch.
+    A batch is repeated if the stream stops just after the warehouse's commit, and partners deliver files
+    twice. `apply` covers both by taking its rows through `Run.unseen`, which also lists those that come
+    after their time. Rows that landed together, or that share a value of `whole`, stay in one slice.
     """
 
     name: str
@@ -57,30 +71,84 @@ class StreamJob:
 
     def run(self, spark: SparkSession, source: str, target: str | None, intake: Intake) -> Warehouse:
         warehouse = Warehouse(spark, target)
-        if intake.inbox or not self.in_order:
-            self._drain(warehouse, source, intake)
+        if not self.in_order:
+            self._stream(warehouse, source, intake, lambda run, names: self._apply(run, self._read(warehouse, names)))
             return warehouse
-        if intake.every:
-            raise ValueError(f"{self.name} needs an inbox to keep running")
-        inbox = f"{warehouse.root}/{self.name}_inbox"
-        history = read_table(spark, source, self.table).select(*self.columns)
-        for files in deliver_in_order(history, inbox, intake.replay_batches, self.whole):
-            self._drain(warehouse, source, Intake(inbox, files_per_batch=files))
-        return warehouse
-
-    def _drain(self, warehouse: Warehouse, source: str, intake: Intake) -> None:
-        """The stream says which files are new, and the job reads those as a batch.
-
-        A micro-batch's own DataFrame is opaque to the optimizer: each of the job's outputs would
-        decode all its columns, and no join would know its size.
-        """
-        spark = warehouse.spark
-
-        def apply_batch(batch: DataFrame, _batch_id: int) -> None:
-            rows = read_named_files(batch, spark, SCHEMAS[self.table])
-            if rows is not None:
+        while True:
+            self.catch_up(warehouse, source, intake)
+            if not intake.every:
+                return warehouse
+            intake.pause(spark)
+
+    def catch_up(self, warehouse: Warehouse, source: str, intake: Intake) -> None:
+        """Apply what has arrived. A stream that goes on holds back the newest landing time until it is quiet."""
+        arrivals = Table(f"{self.name}_arrivals", "file_path string")
+        batches = self._stream(
+            warehouse, source, replace(intake, every=None), lambda run, names: run.append(arrivals, names.distinct())
+        )
+        if (rows := self._read(warehouse, warehouse.read(arrivals))) is None:
+            return
+        holds_back = bool(intake.every and batches)
+        cuts = self._cuts(rows, math.ceil(estimated_bytes(rows) / intake.bytes_per_slice), holds_back)
+        slice_no = F.size(F.filter(F.lit(cuts).cast("array<long>"), lambda cut: cut < F.unix_micros("landed_at")))
+        due = len(cuts) + (not holds_back)
+        waiting = rows.where(slice_no >= due if holds_back else F.lit(False)).select("_metadata.file_path").distinct()
+        with _sliced(rows.select(*self.columns, slice_no.alias("slice")), due) as sliced:
+            for number in range(due):
                 with warehouse.run(self.name) as run:
-                    self.apply(run, rows.select(*self.columns))
-
-        new_files = intake.read(spark, source, self.table).select("_metadata.file_path")
-        intake.run(new_files.writeStream.foreachBatch(apply_batch), warehouse, self.name)
+                    self._apply(run, sliced.where(F.col("slice") == number).drop("slice") if cuts else rows)
+                    if number == due - 1:
+                        run.replace(arrivals, waiting)
+
+    def _stream(self, warehouse: Warehouse, source: str, intake: Intake, take: Callable) -> int:
+        """Hand `take` a run and the `file_path` of a batch's rows, for each batch, and count the batches."""
+        batches = 0
+
+        def take_batch(names: DataFrame, _batch_id: int) -> None:
+            nonlocal batches
+            with warehouse.run(self.name) as run:
+                take(run, names)
+            batches += 1
+
+        new_files = intake.read(warehouse.spark, source, self.table).select("_metadata.file_path")
+        intake.run(new_files.writeStream.foreachBatch(take_batch), warehouse, self.name)
+        return batches
+
+    def _read(self, warehouse: Warehouse, names: DataFrame) -> DataFrame | None:
+        """A micro-batch's own DataFrame is opaque to the optimizer, so its files are read again as a batch."""
+        return read_named_files(names, warehouse.spark, SCHEMAS[self.table])
+
+    def _apply(self, run: Run, rows: DataFrame | None) -> None:
+        run.input_outlives_it = False
+        if rows is not None:
+            self.apply(run, rows.select(*self.columns))
+
+    def _cuts(self, rows: DataFrame, slices: int, before_newest: bool) -> list[int]:
+        """The landing times, in microseconds, after which a new slice starts."""
+        if slices < 2 and not before_newest:
+            return []
+        landed, shares = F.unix_micros("landed_at"), [number / slices for number in range(1, slices)]
+        quantiles, newest = rows.agg(F.percentile_approx(landed, [*shares, 1.0]), F.max(landed)).first()
+        if newest is None:
+            return []
+        cuts = sorted({cut for cut in quantiles if cut < newest} | ({newest - 1} if before_newest else set()))
+        if not (self.whole and cuts):
+            return cuts
+        spans = rows.groupBy(self.whole).agg(F.min(landed).alias("start"), F.max(landed).alias("end"))
+        parting = F.filter(F.lit(cuts), lambda cut: (F.col("start") <= cut) & (cut < F.col("end")))
+        unfit = {cut for (cut,) in spans.select(F.explode(parting)).distinct().collect()}
+        return [cut for cut in cuts if cut not in unfit]
+
+
+@contextmanager
+def _sliced(rows: DataFrame, slices: int) -> Iterator[DataFrame]:
+    """The rows in a form from which each `slice` can be read alone; only a backlog of several is copied for that."""
+    if slices < 3:
+        yield rows
+        return
+    spark, path = rows.sparkSession, scratch_path(rows.sparkSession)
+    try:
+        rows.write.partitionBy("slice").parquet(path)
+        yield spark.read.schema(rows.schema).parquet(path)
+    finally:
+        Files(spark, path).remove(path)

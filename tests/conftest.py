@@ -6,7 +6,7 @@ from pyspark import inheritable_thread_target
 
 from forecourt.session import ROWS_PER_TASK
 from tests.damage import Damage
-from tests.support import local_session, sample_tables
+from tests.support import Bench, local_session, sample_tables
 
 
 @pytest.fixture(scope="session")
@@ -78,3 +78,8 @@ def damaged_whole_files(spark, sample, tmp_path_factory):
 @pytest.fixture
 def target(tmp_path):
     return str(tmp_path / "warehouse")
+
+
+@pytest.fixture
+def bench(spark, tmp_path):
+    return Bench(spark, tmp_path)

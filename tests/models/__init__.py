@@ -6,12 +6,12 @@ the library; they parse with the standard library's JSON, XML, CSV and time zone
 
 import inspect
 
-from tests.models import booking, cdp, crm, dms_formats, dms_loads, inventory, monitoring
+from tests.models import booking, cdp, crm, crm_partners, dms_formats, dms_loads, dms_zones, inventory, monitoring
 from tests.models.basics import tables
 
 MODELS = {
     name: function
-    for module in (booking, cdp, crm, dms_formats, dms_loads, inventory, monitoring)
+    for module in (booking, cdp, crm, crm_partners, dms_formats, dms_loads, dms_zones, inventory, monitoring)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if getattr(function, "is_model", False)
 }

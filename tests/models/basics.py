@@ -37,7 +37,7 @@ class Tables:
         return [SimpleNamespace(**rows[key]) for key in sorted(rows)]
 
     def files(self, feed):
-        return [file for file in self.landed_files if file.feed == feed]
+        return [file for file in self.landed_files + self.partner_files if file.feed == feed]
 
     def json(self, feed, shape=dict):
         parsed = [(file, read_json(file.body, shape)) for file in self.files(feed)]

@@ -1,3 +1,4 @@
+import json
 import re
 from datetime import UTC, datetime, timedelta
 
@@ -52,25 +53,29 @@ def supplied(payload, **types):
     return {n: payload[n] for n, kind in types.items() if n in payload and type(payload[n]) in (kind, type(None))}
 
 
+def polled(file, elements, earliest):
+    for position, e in enumerate(elements, 1):
+        try:
+            time = datetime.strptime(get(e, "dateCreated") or "", "%B, %d %Y %H:%M:%S").replace(tzinfo=UTC)
+        except ValueError:
+            continue
+        email, origin = get(first(each(e, "customer.emails")), "address") or None, get(e, "source.source")
+        phones, good_types = each(e, "customer.phoneNumbers"), ("mobile", "cell", "main")
+        phone = get(chosen(phones, lambda p: lower(get(p, "type")) in good_types and get(p, "number")), "number")
+        address = chosen(each(e, "customer.addresses"), lambda a: lower(get(a, "type")) == "main")
+        if time >= earliest and origin in ("Internet", "Third Party") and (email or phone):
+            yield (
+                *(file.file_id, position, get(e, "leadID") or None, get(e, "customer.userID") or None, time),
+                *(origin.upper(), get(e, "provider") or get(e, "manufacturer") or None, email, phone or None),
+                *(get(address, "city") or None, get(e, "customer.allowed.email", bool) is not False),
+                vins(each(e, "vehiclesOfInterest")),
+            )
+
+
 @model
 def lead_json_format(t):
     for file, elements in t.json("lead_json", list):
-        for position, e in enumerate(elements, 1):
-            try:
-                time = datetime.strptime(get(e, "dateCreated") or "", "%B, %d %Y %H:%M:%S").replace(tzinfo=UTC)
-            except ValueError:
-                continue
-            email, origin = get(first(each(e, "customer.emails")), "address") or None, get(e, "source.source")
-            phones, good_types = each(e, "customer.phoneNumbers"), ("mobile", "cell", "main")
-            phone = get(chosen(phones, lambda p: lower(get(p, "type")) in good_types and get(p, "number")), "number")
-            address = chosen(each(e, "customer.addresses"), lambda a: lower(get(a, "type")) == "main")
-            if time >= file.landed_at - POLL and origin in ("Internet", "Third Party") and (email or phone):
-                yield (
-                    *(file.file_id, position, get(e, "leadID") or None, get(e, "customer.userID") or None, time),
-                    *(origin.upper(), get(e, "provider") or get(e, "manufacturer") or None, email, phone or None),
-                    *(get(address, "city") or None, get(e, "customer.allowed.email", bool) is not False),
-                    vins(each(e, "vehiclesOfInterest")),
-                )
+        yield from polled(file, elements, file.landed_at - POLL)
 
 
 @model
@@ -298,12 +303,13 @@ def lead_update_apply(t):
         yield *lead_key(lead), owner, *texts.values(), sorted(metadata.items()), all_vins, *counts
 
 
+def team_of(people):
+    named = [p for p in people or [] if get(p, "salesperson_id")]
+    return {p["salesperson_id"]: (get(p, "name"), bool(get(p, "is_primary", bool))) for p in named}
+
+
 @model
 def lead_salesperson_sync(t):
-    def team_of(people):
-        named = [p for p in people or [] if get(p, "salesperson_id")]
-        return {p["salesperson_id"]: (get(p, "name"), bool(get(p, "is_primary", bool))) for p in named}
-
     by_lead = grouped(changes(t, "salespersons", "primary"), lambda pair: lead_key(pair[0]))
     for key, lead in leads(t).items():
         team = team_of(lead.salespersons)
@@ -454,6 +460,27 @@ def lead_stream_dedupe(t):
             yield m.message_id, m.dealer_code, m.crm_consumer_id, m.crm_lead_id, m.landed_at
 
 
+def posted_leads(t):
+    """The usable leads of the two partners that post them, who write ids and numbers in any type."""
+
+    def text(node, name):
+        value = node.get(name)
+        return (value if value is None or isinstance(value, str) else json.dumps(value, separators=(",", ":"))) or None
+
+    for file, e in t.json("lead_flat"):
+        phone = re.sub("[^0-9]", "", text(e, "cellPhone") or text(e, "homePhone") or "") or None
+        if text(e, "leadType") == "Internet" and (text(e, "email") or phone):
+            time = instant(text(e, "date")) or file.landed_at
+            yield text(e, "id"), "lead_flat", file.file_id, None, time, text(e, "email"), phone, text(e, "vin")
+    for file, e in t.json("lead_detail"):
+        email = get(chosen(each(e, "emails"), lambda x: get(x, "valid", bool)), "address") or None
+        phone = get(chosen(each(e, "phones"), lambda x: get(x, "valid", bool) and get(x, "type") == "mobile"), "number")
+        vin = get(last(v for v in each(e, "vehicles") if get(v, "type") == "wanted"), "vin") or None
+        if email or phone:
+            time = instant(get(e, "created_at")) or file.landed_at
+            yield text(e, "id"), "lead_detail", file.file_id, None, time, email, phone or None, vin
+
+
 @model
 def lead_all_feeds_load(t):
     files = {file.file_id: file for file in t.landed_files}
@@ -465,9 +492,9 @@ def lead_all_feeds_load(t):
         zone = t.link("crm", files[file_id].dealer_code).time_zone or "UTC"
         time = files[file_id].landed_at if guessed else instant(time, zone)
         found.append((lead_id, "lead_xml", file_id, None, time, None, None, vin))
-    stored = {}
-    for lead in sorted(found, key=lambda r: (files[r[2]].landed_at, *r[1:4])):
-        if link := t.link("crm", files[lead[2]].dealer_code):
+    stored, by_feed = {}, {(file.feed, file.file_id): file for file in t.landed_files + t.partner_files}
+    for lead in sorted([*found, *posted_leads(t)], key=lambda r: (by_feed[r[1:3]].landed_at, *r[1:4])):
+        if link := t.link("crm", by_feed[lead[1:3]].dealer_code):
             stored.setdefault((link.link_id, lead[0] or lead[1:4]), (link.link_id, *lead))
     return stored.values()
 

@@ -186,21 +186,21 @@ def repair_order_history_format(t):
             )
 
 
-def set_folders(t):
-    return grouped(t.files("ro_set"), lambda file: file.path.rpartition("/")[0]).items()
+def set_folders(t, feed="ro_set"):
+    return grouped(t.files(feed), lambda file: file.path.rpartition("/")[0]).items()
 
 
 def of_type(files, kind):
     return [file for file in files if kind in file.path.rpartition("/")[2]]
 
 
-def complete_sets(t):
+def complete_sets(t, feed="ro_set", main="RO"):
     def cleaned(name, value):
         return (re.sub(r"\A([0-9]+)\.[0-9]+\Z", r"\1", value) if name in id_columns else value) or None
 
     id_columns = ("consumer id", "dealer customer no")
-    for folder, files in set_folders(t):
-        chosen = [last(file for file in of_type(files, kind) if file.body) for kind in ("RO", "CONS", "VEH")]
+    for folder, files in set_folders(t, feed):
+        chosen = [last(file for file in of_type(files, kind) if file.body) for kind in (main, "CONS", "VEH")]
         if not all(chosen):
             continue
         orders, people, cars = (
@@ -315,14 +315,21 @@ def deal_payment_schedule(t):
         yield d.file_id, d.record_no, begin, end, term
 
 
-def sales_imports(t):
-    for file, document in t.json("sale_import"):
+def sales_imports(t, feed="sale_import"):
+    for file, document in t.json(feed):
         if get(document, "dataType") == "SALES" and file.dealer_code not in ("undefined", "N/A"):
             yield file, get(document, "source"), document.get("data")
 
 
+def imported_records(t, feed):
+    for file, source, data in sales_imports(t, feed):
+        sales = [data] if isinstance(data, dict) else each(data)
+        for position, sale in enumerate(sales if source in ("alder", "birch", "cedar") else [], 1):
+            yield file, position, source, sale
+
+
 @model
-def sale_import_copy(t):
+def sale_import_copy(t, feed="sale_import"):
     layouts = {
         "alder": ("Y-m-d", ["VIN", "DealEvent1Date", "OutTheDoorPrice", "VehicleMileage", "none"]),
         "birch": (
@@ -331,18 +338,16 @@ def sale_import_copy(t):
         ),
         "cedar": ("m/d/Y", ["VIN", "Contract Date", "List Price", "Mileage", "Inventory Date"]),
     }
-    for file, source, data in sales_imports(t):
-        sales = [data] if isinstance(data, dict) else each(data)
-        for position, sale in enumerate(sales if source in layouts else [], 1):
-            layout, paths = layouts[source]
-            vin, sold, price, miles, stocked = (
-                get(first(each(sale, path)), "") if source == "alder" else get(sale, path) for path in paths
-            )
-            sold, stocked = day(sold, layout), day(stocked, layout)
-            yield (
-                *(file.file_id, position, file.dealer_code, source, vin or None, sold, number(price)),
-                *(integer((miles or "").replace(",", "")), (sold - stocked).days if sold and stocked else None),
-            )
+    for file, position, source, sale in imported_records(t, feed):
+        layout, paths = layouts[source]
+        vin, sold, price, miles, stocked = (
+            get(first(each(sale, path)), "") if source == "alder" else get(sale, path) for path in paths
+        )
+        sold, stocked = day(sold, layout), day(stocked, layout)
+        yield (
+            *(file.file_id, position, file.dealer_code, source, vin or None, sold, number(price)),
+            *(integer((miles or "").replace(",", "")), (sold - stocked).days if sold and stocked else None),
+        )
 
 
 @model

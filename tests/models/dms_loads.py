@@ -276,29 +276,6 @@ def historical_backfill_plan(t):
             yield code, pull, back, (code, pull) in landed, back == 2555
 
 
-@model
-def vehicle_sale_all_feeds_load(t):
-    files, deals = {file.file_id: file for file in t.landed_files}, {
-        (d.file_id, d.record_no): d for d in t.deal_records
-    }
-    found = [
-        (deals[r[:2]], "deal_records", *r[:2], r[4] or None, r[2], r[14], r[7], None, r[10], r[13])
-        for r in dms_formats.vehicle_sale_format(t)
-    ]
-    found += [
-        (files[r[0]], "sale_xml", *r[:2], r[4], r[3], r[6], None, r[5], r[7], r[9])
-        for r in dms_formats.vehicle_sale_xml_format(t)
-    ]
-    in_files = grouped(found, lambda r: (r[0].dealer_code, *r[1:3], *r[4:6])).values()
-    kept = sorted((min(same, key=lambda r: r[3]) for same in in_files), key=lambda r: (r[0].landed_at, *r[1:4]))
-    for (code, vin, sold, _), rs in grouped(
-        kept, lambda r: (r[0].dealer_code, *r[4:6], None in r[4:6] and r[1:4])
-    ).items():
-        values = [latest_known(r[index] for r in rs) for index in range(6, 11)]
-        for link in t.links("dms", code):
-            yield link.link_id, vin, sold, *values, sorted_set(r[1] for r in rs), rs[-1][1], len(rs)
-
-
 @model
 def appointment_all_feeds_load(t):
     files, found = {file.file_id: file for file in t.landed_files}, []

@@ -199,14 +199,22 @@ def inventory_page_link_merge(t):
             yield r.row_id, "none", None, r.photo_urls or None, None
 
 
+def lines_by_role(t):
+    roles = {"vin": "vin", "stock": "stock", "page": "vdp.*url", "photo": "srp.*image.*url"}
+    return link_lines(t, lambda name: first(role for role, shape in roles.items() if re.search(shape, name.lower())))
+
+
+def matching(lines, vin, stock):
+    usable = [(file, line) for file, line in lines if line.get("page") or line.get("photo")]
+    return [(f, x) for f, x in usable if (vin and x.get("vin") == vin) or (stock and x.get("stock") == stock)]
+
+
 @model
 def inventory_page_link_update(t):
-    roles = {"vin": "vin", "stock": "stock", "page": "vdp.*url", "photo": "srp.*image.*url"}
-    lines = link_lines(t, lambda name: first(role for role, shape in roles.items() if re.search(shape, name.lower())))
+    lines = lines_by_role(t)
     for code, lot in apply_snapshots(t)[1].items():
-        usable = [(file, line) for file, line in lines[code] if line.get("page") or line.get("photo")]
         for (vin, _, stock, _), (row, _, _) in lot.items():
-            hits = [(f, x) for f, x in usable if (vin and x.get("vin") == vin) or (stock and x.get("stock") == stock)]
+            hits = matching(lines[code], vin, stock)
             for file, line in hits[-1:]:
                 yield row.row_id, line.get("page") or None, line.get("photo") or None, file.file_id, len(hits)
 
@@ -225,19 +233,72 @@ def inventory_file_pickup(t):
         yield *key, newest.get("_inventory_"), newest.get("_vdp"), len(files)
 
 
+def json_lists(t):
+    """Each JSON feed as (landed, exported, source, file id, dealer, its vehicles' records by their identity)."""
+    vehicles = grouped(inventory_json_format(t), lambda v: v[0])
+    for file, document in t.json("stock_json"):
+        name = re.fullmatch(r"(.*)_([0-9]{1,10})\.json", file.path.rpartition("/")[2])
+        if name and (listed := get(document, "Inventory.listOfVehicles", list)) is not None:
+            records = {}
+            for v in vehicles[file.file_id]:
+                names = v[4], v[5], get(listed[v[1] - 1], "VehicleInfo.Make"), None
+                records[v[4] or "", "", v[5] or "", ""] = "json", *v[:2], *names, v[6], v[8], None, v[12], v[10]
+            yield file.landed_at, datetime.fromtimestamp(int(name[2]), UTC), "json", file.file_id, name[1], records
+
+
+def row_lists(t):
+    typed = {row[0]: [row[index] for index in (7, 9, 5, 11, 10)] for row in inventory_csv_format(t)}
+    for (*times, code), rows in grouped(t.inventory_rows, lambda r: (r.landed_at, r.feed_at, r.dealer_code)).items():
+        records = {
+            key: ("csv", r.row_id, 1, r.vin, r.stock_no, r.make, r.model, *typed[r.row_id])
+            for key, r in by_vehicle(rows).items()
+        }
+        yield *times, "csv", 0, code, records
+
+
+def applied_lists(t, lists):
+    """Each vehicle of the lists that count as (link, identity, last record, its time, first time, on the lot)."""
+    newest, lots = {}, {}
+    for _, feed_at, _, _, code, records in sorted(lists, key=lambda entry: entry[:5]):
+        if (link := t.link("inventory", code)) and (code not in newest or feed_at > newest[code]):
+            newest[code] = feed_at
+            for key, record in records.items():
+                lots[code, key] = link, key, record, feed_at, lots[code, key][4] if (code, key) in lots else feed_at
+    return [(*vehicle, vehicle[3] == newest[code]) for (code, _), vehicle in lots.items()]
+
+
 @model
 def inventory_json_load(t):
-    landed, newest, lots = {file.file_id: file.landed_at for file in t.landed_files}, {}, {}
-    for (_, feed_at, code), listed in sorted(
-        grouped(inventory_json_format(t), lambda v: (landed[v[0]], v[3], v[2])).items()
-    ):
-        link = t.link("inventory", code)
-        if link and (link.link_id not in newest or feed_at > newest[link.link_id]):
-            newest[link.link_id] = feed_at
-            for v in (v for v in listed if v[0] == listed[-1][0]):
-                key = link.link_id, v[4] or "", v[5] or ""
-                lots[key] = feed_at, lots[key][1] if key in lots else feed_at, v[8], v[6]
-    return [(*key, *state, state[0] == newest[key[0]]) for key, state in lots.items()]
+    for link, key, record, *times, on_lot in applied_lists(t, json_lists(t)):
+        yield link.link_id, key[0], key[2], *times, record[8], record[7], on_lot
+
+
+@model
+def inventory_all_feeds_load(t):
+    vehicles = [(link, r, on_lot) for link, _, r, _, _, on_lot in applied_lists(t, [*row_lists(t), *json_lists(t)])]
+    events = {file.file_id: event for file, event in t.json("listing_event")}
+    options = {r[0]: r[4] for r in listing_option_enrichment(t)}
+    for link_id, vin, file_id, _, stock, asked, _, colour, _, year, on_lot, _ in listing_event_load(t):
+        names = [get(events[file_id], f"Specification.{name}") for name in ("Make", "Model")]
+        record = "market", file_id, 1, vin, stock, *names, year, asked, colour, options[file_id], None
+        vehicles.append((t.link_by_id(link_id), record, on_lot))
+    lines = lines_by_role(t)
+    for link, (*origin, vin, stock, make, name, year, asked, colour, extras, photo), on_lot in vehicles:
+        line = last(line for _, line in matching(lines[link.dealer_code], vin, stock)) or {"photo": photo}
+        texts = [text or None for text in (vin, stock, make, name, colour, line.get("photo"), line.get("page"))]
+        yield *origin, link.link_id, *texts[:4], year, asked, texts[4], extras or [], *texts[5:], on_lot
+
+
+@model
+def inventory_legacy_id_join(t):
+    entries = {(entry.dealer_code, entry.vin): entry for entry in t.legacy_ids if entry.vin}
+    dealers = {row.row_id: row.dealer_code for row in t.inventory_rows}
+    for product, row_id, export_id, vin, stock_no, asked in inventory_syndication(t):
+        code, result = dealers[row_id], ("not_needed", None, export_id)
+        if product == "merch" and t.link("inventory", code).partner == "mica":
+            entry = entries.get((code, vin))
+            result = ("matched", entry.entry_id, entry.legacy_id or None) if entry else ("unmatched", None, None)
+        yield product, row_id, vin, stock_no, asked, *result
 
 
 @model

@@ -1,3 +1,4 @@
+import ast
 import re
 from datetime import UTC, date, datetime, timedelta
 
@@ -136,6 +137,27 @@ def failed_message_replay(t):
     return [(*key, *tries[-1], len({execution for execution, _ in tries})) for key, tries in recovered.items()]
 
 
+def read_event(text):
+    try:
+        return read_json(text) or ast.literal_eval(text)
+    except (SyntaxError, TypeError, ValueError):
+        return None
+
+
+@model
+def failed_request_replay(t):
+    split = [(log, (log.message or "").split("\t", 3)) for log in t.api_logs]
+    lines = [(log, *parts) for log, parts in split if len(parts) == 4 and parts[2]]
+    for key, own in grouped(lines, lambda line: (line[0].log_group, line[3])).items():
+        errors = sum(line[1] == "[ERROR]" for line in own)
+        for log, *_, text in [line for line in own if errors and line[4].startswith("Event: ")][:1]:
+            event = read_event(text.removeprefix("Event: "))
+            host, path = (get(event, f"requestContext.{name}") for name in ("domainName", "path"))
+            if (method := get(event, "httpMethod")) and host and path:
+                texts = get(event, "headers.partner_id"), get(event, "body")
+                yield *key, log.log_id, method, path, f"https://{host}{path}", *texts, errors
+
+
 @model
 def credential_redaction(t):
     for log in t.service_logs:

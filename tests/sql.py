@@ -1,4 +1,4 @@
-"""Running, in DuckDB, the SQL that lies beside a job and states its result under its default parameters."""
+"""Running, in DuckDB, the SQL that lies beside a job and states its result for the request in `examples`."""
 
 from pathlib import Path
 

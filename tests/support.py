@@ -14,11 +14,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from forecourt.session import build_session
-from forecourt.sources.schemas import SCHEMAS
+from forecourt.sources.schemas import SCHEMAS, landing_table
+from forecourt.storage.warehouse import Warehouse
 
 # Columns whose values are a job's own choice; the tests of those jobs check their properties.
 FREE_COLUMNS = {
     "repair_order_load": "repair_order_id",
+    "repair_order_zone_load": "repair_order_id",
+    "repair_order_import_copy": "link_id consumer_id vehicle_id",
+    "sale_import_buyer_copy": "consumer_id",
     "repair_order_op_code_load": "op_code_id",
     "dealer_onboarding": "link_id",
     "lead_adf_export": "document",
@@ -70,7 +74,7 @@ def rows_of(result) -> list[tuple]:
 
 
 def fixed_columns(job: str, result):
-    return result.drop(FREE_COLUMNS[job]) if job in FREE_COLUMNS else result
+    return result.drop(*FREE_COLUMNS.get(job, "").split())
 
 
 def assert_same_rows(result, expected) -> None:
@@ -85,9 +89,16 @@ def write_table(path: Path, name: str, rows: list[dict]) -> None:
 
 
 def write_source(folder: Path, **tables: list[dict]) -> str:
-    """A source folder with the given rows, completed by `with_defaults`; other tables are empty."""
-    for name in SCHEMAS:
-        write_table(folder / f"{name}.parquet", name, with_defaults(name, tables.get(name, [])))
+    """A source folder with the given rows, completed by `with_defaults`; other tables are empty.
+
+    Each of the `landed_files` goes to the landing table of its feed.
+    """
+    completed = {name: with_defaults(name, tables.get(name, [])) for name in SCHEMAS}
+    files = completed["landed_files"]
+    for name in ("landed_files", "partner_files"):
+        completed[name] = [file for file in files if landing_table(file["feed"]) == name]
+    for name, rows in completed.items():
+        write_table(folder / f"{name}.parquet", name, rows)
     return str(folder)
 
 
@@ -105,6 +116,32 @@ def with_defaults(name: str, rows: list[dict]) -> list[dict]:
     return completed
 
 
+def feed(name: str, *bodies) -> list[dict]:
+    return [{"feed": name, "body": body} for body in bodies]
+
+
+class Bench:
+    """Runs jobs on hand-made tables and shows what they stored."""
+
+    def __init__(self, spark, folder):
+        self.spark, self.folder, self.target = spark, folder, str(folder / "warehouse")
+
+    def given(self, *domains, **rows):
+        links = [{"domain": domain, "account_id": "A"} for domain in domains]
+        self.source = write_source(self.folder, **{"dealer_links": links} | rows)
+
+    def run(self, job, **options):
+        return job(self.spark, self.source, self.target, **options)
+
+    def stored(self, name, *columns):
+        warehouse = Warehouse(self.spark, self.target)
+        rows = warehouse.read(name) if name in warehouse.table_names() else warehouse.read_folder(name)
+        return sorted(rows_of(rows.select(*columns)), key=repr)
+
+    def folders(self, name):
+        return Warehouse(self.spark, self.target).folders(name)
+
+
 def data_files(folders: list[str]) -> dict[str, str]:
     """The text of each data file under an output's folders, by its path within its folder."""
     return {

@@ -5,9 +5,9 @@ import pytest
 
 from forecourt.cli import build_parser, main
 from forecourt.operators.filters import UnknownFilter
-from forecourt.plans.dms.search import SALE_FILTERS
 from forecourt.plans.inventory.stock_formats import XmlField, XmlProvider
 from forecourt.streaming.runner import Intake
+from tests.examples import EXAMPLES
 from tests.models import expected_rows
 from tests.support import assert_same_rows, at
 
@@ -18,7 +18,8 @@ def test_two_loads_and_a_compaction(spark, sample, tmp_path, target, capsys):
     main([*load, "--landed", "2025-03-01.."])
     main(["compact", "--target", target, "--min-folders", "2"])
     assert "vehicle_sales" in capsys.readouterr().out.splitlines()
-    search = ["vehicle_sale_search", "--source", sample, "--target", target, "--filters", json.dumps(SALE_FILTERS)]
+    filters = json.dumps(EXAMPLES["vehicle_sale_search"]["filters"])
+    search = ["vehicle_sale_search", "--source", sample, "--target", target, "--filters", filters]
     main([*search, "--result", str(tmp_path / "page")])
     assert_same_rows(spark.read.parquet(str(tmp_path / "page")), expected_rows("vehicle_sale_search", sample))
 
@@ -59,8 +60,8 @@ def test_options_default_to_todays_run_without_filters():
 
     assert defaults("missing_data_report").first_day == defaults("missing_data_report").last_day == date(2025, 12, 31)
     assert defaults("booking_reconcile").now == at("2026-01-01T06:00")
-    assert defaults("repair_order_lines_format").current_year == 2026
-    assert defaults("repair_order_search").filters == {}
+    assert defaults("history_file_split").max_bytes == 30 << 20
+    assert defaults("repair_order_search").filters is None
     with pytest.raises(SystemExit):
         defaults("repair_order_replay")
 

@@ -13,6 +13,7 @@ from forecourt.plans.inventory.snapshots import INVENTORY, VEHICLES
 from forecourt.session import LARGE_TABLE_BYTES
 from forecourt.sources.landing import LandingRange
 from forecourt.storage.warehouse import Warehouse
+from tests.examples import example
 from tests.models import expected_rows
 from tests.support import assert_same_rows, fixed_columns, rows_of
 
@@ -24,11 +25,19 @@ OVERLAPPING_RANGES = [
 LOADERS = """
     repair_order_load repair_order_op_code_load repair_order_all_feeds_load vehicle_sale_load
     vehicle_sale_all_feeds_load deal_consumer_load appointment_load appointment_all_feeds_load service_contract_load
-    customer_optin_backfill lead_load lead_all_feeds_load crm_consumer_upsert crm_consumer_patch lead_update_apply
+    customer_optin_backfill lead_load lead_all_feeds_load crm_consumer_upsert lead_update_apply
     lead_salesperson_sync lead_activity_load listing_event_load inventory_snapshot_load consumer_load
     score_update privacy_request_completion booking_load customer_optin_requests""".split()
-# All loaders work on one warehouse at the same time, but these two have a table in common.
-SHARING_THE_OP_CODES = {"repair_order_op_code_load", "appointment_load"}
+# All loaders work on one warehouse at the same time, but these have a table in common with another.
+SHARED_TABLES = {
+    **dict.fromkeys(["repair_order_op_code_load", "appointment_load"], "op_codes"),
+    **dict.fromkeys(["lead_load", "lead_update_apply"], "leads"),
+    **dict.fromkeys(["customer_optin_backfill", "customer_optin_requests"], "dms_customers"),
+}
+# Loaders whose changes would show in the results of those above.
+LOADERS_ON_THEIR_OWN = """
+    identity_match_load inventory_json_load inventory_all_feeds_load crm_consumer_patch polled_lead_load
+    partner_lead_update_apply""".split()
 # Jobs that read stored tables, with the loaders that fill them.
 READERS = {
     "repair_order_search": ["repair_order_load", "repair_order_op_code_load"],
@@ -61,12 +70,12 @@ def shared_target(tmp_path_factory):
 @pytest.fixture(scope="module")
 def loaded(spark, damaged_whole_files, shared_target):
     """Runs a loader over all ranges, once per test run, and gives its result after each."""
-    results, catalog_lock = {}, threading.Lock()
+    results, locks = {}, {table: threading.Lock() for table in SHARED_TABLES.values()}
 
     def load(job):
         if job not in results:
             run = getattr(jobs, job)
-            with catalog_lock if job in SHARING_THE_OP_CODES else nullcontext():
+            with locks.get(SHARED_TABLES.get(job), nullcontext()):
                 results[job] = [run(spark, damaged_whole_files, shared_target, landed) for landed in OVERLAPPING_RANGES]
         return results[job]
 
@@ -96,14 +105,18 @@ def test_consecutive_loads_into_large_tables(spark, damaged_whole_files, target,
 def test_stored_tables_give_the_same_answers_as_raw_ones(spark, loaded, damaged_whole_files, shared_target, job):
     for loader in READERS[job]:
         loaded(loader)
-    result = getattr(jobs, job)(spark, damaged_whole_files, shared_target)
+    result = example(job)(spark, damaged_whole_files, shared_target)
     assert_same_rows(result, expected_rows(job, damaged_whole_files))
 
 
-@pytest.mark.parametrize("job", ["identity_match_load", "inventory_json_load"])
-def test_consecutive_loads_into_a_table_that_other_jobs_share(spark, damaged_whole_files, target, job):
-    results = [getattr(jobs, job)(spark, damaged_whole_files, target, landed) for landed in OVERLAPPING_RANGES]
-    assert_same_rows(results[-1], expected_rows(job, damaged_whole_files))
+@pytest.mark.parametrize("job", LOADERS_ON_THEIR_OWN)
+def test_consecutive_loads_into_a_table_that_other_jobs_share(spark, damaged_whole_files, target, side_by_side, job):
+    def check(job):
+        for landed in OVERLAPPING_RANGES[0], LandingRange("2025-02-15"):
+            table = getattr(jobs, job)(spark, damaged_whole_files, f"{target}/{job}", landed)
+        assert_same_rows(table, expected_rows(job, damaged_whole_files))
+
+    side_by_side(check)
 
 
 @pytest.mark.parametrize("job", FORWARDERS)
@@ -149,9 +162,9 @@ def test_every_inventory_row_has_its_vehicles_id(spark, loaded, shared_target):
 
 def test_replaying_twice_leaves_the_table_of_one_replay(spark, sample, target):
     loaded_orders = jobs.repair_order_load(spark, sample, target)
-    jobs.repair_order_replay(spark, sample, target)
+    example("repair_order_replay")(spark, sample, target)
     once = Warehouse(spark, target).read(REPAIR_ORDERS)
-    assert not jobs.repair_order_replay(spark, sample, target).where("changed").count()
+    assert not example("repair_order_replay")(spark, sample, target).where("changed").count()
     assert_same_rows(Warehouse(spark, target).read(REPAIR_ORDERS), rows_of(once))
     assert_same_rows(once.select("repair_order_id", "versions"), rows_of(loaded_orders["repair_order_id", "versions"]))
 

@@ -3,13 +3,14 @@
 import pytest
 
 from forecourt import jobs
+from tests.examples import example
 from tests.models import MODELS, expected_rows
 from tests.sql import SQL_FILES, run_sql
 from tests.support import assert_same_rows, fixed_columns, write_source
 
 
 def check(spark, job, source):
-    result = getattr(jobs, job)(spark, source)
+    result = example(job)(spark, source)
     assert_same_rows(fixed_columns(job, result), expected_rows(job, source))
     return result
 
@@ -43,4 +44,4 @@ def nothing(spark, tmp_path_factory):
 
 @pytest.mark.parametrize("job", jobs.__all__)
 def test_on_empty_tables(spark, nothing, side_by_side, job):
-    side_by_side(lambda job: assert_same_rows(getattr(jobs, job)(spark, nothing), []))
+    side_by_side(lambda job: assert_same_rows(example(job)(spark, nothing), []))

@@ -14,7 +14,7 @@ from forecourt.operators.filters import UnknownFilter, apply_filters
 from forecourt.operators.ids import new_id, with_ids
 from forecourt.operators.joins import in_common, lookup
 from forecourt.operators.mapping import apply_mapping
-from forecourt.operators.merge import Policy, fold, merge
+from forecourt.operators.merge import Policy, fold, fold_onto, merge
 from forecourt.operators.ordered import highest, last_known, number_rows, over_earlier_rows, total
 from forecourt.operators.paging import one_page, paginate
 from forecourt.operators.throttle import throttle
@@ -68,7 +68,7 @@ def test_pages(spark, settings):
         with settings({"spark.forecourt.rowsPerTask": rows_per_task}):
             assert_same_rows(one_page(rows, ["id"], 2, 10), [(n, n - 9, True) for n in range(10, 20)])
             assert_same_rows(one_page(rows, ["id"], 5, 5), [(n, n - 19, False) for n in range(20, 25)])
-    assert one_page(spark.range(1500), ["id"], 1, 5000).where("has_next_page").count() == 1000
+    assert one_page(spark.range(1500), ["id"], 1, 5000).where("NOT has_next_page").count() == 1500
     with pytest.raises(ValueError):
         one_page(rows, ["id"], 0, 10)
 
@@ -87,6 +87,11 @@ def test_merging_batches_equals_folding_all_versions(spark, skewed):
         expected.append((key, rows[-1][2], known[-1], rows[0][2], known[0], max(known), sum(known), united))
     assert_same_rows(merge(old, new, ["key"], policy).select("key", *names, "united"), expected)
 
+    stored = None
+    for remainder in (2, 0, 1):
+        stored = fold_onto(stored, versions.where(F.col("place") % 3 == remainder), ["key"], ["place"], policy)
+    assert_same_rows(stored.select("key", *names, "united"), expected)
+
 
 def test_null_keys_match_only_on_request(spark):
     rows, table = frame(spark, [("a", None), ("a", 1)], "x string, y int"), [("a", None, "hit"), ("a", 1, "one")]

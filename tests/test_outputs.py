@@ -18,41 +18,9 @@ from forecourt.plans.monitoring.logs import redact
 from forecourt.sources.landing import LandingRange
 from forecourt.sources.tables import read_feed
 from forecourt.storage.layouts import SchemaMismatch
-from forecourt.storage.warehouse import Warehouse
 from tests.models import crm, expected_rows
 from tests.models.basics import tables
-from tests.support import assert_same_rows, at, csv_files, data_files, json_lines, plain, rows_of, write_source
-
-
-class Bench:
-    """Runs jobs on hand-made tables and shows what they stored."""
-
-    def __init__(self, spark, folder):
-        self.spark, self.folder, self.target = spark, folder, str(folder / "warehouse")
-
-    def given(self, *domains, **rows):
-        links = [{"domain": domain, "account_id": "A"} for domain in domains]
-        self.source = write_source(self.folder, **{"dealer_links": links} | rows)
-
-    def run(self, job, **options):
-        return job(self.spark, self.source, self.target, **options)
-
-    def stored(self, name, *columns):
-        warehouse = Warehouse(self.spark, self.target)
-        rows = warehouse.read(name) if name in warehouse.table_names() else warehouse.read_folder(name)
-        return sorted(rows_of(rows.select(*columns)), key=repr)
-
-    def folders(self, name):
-        return Warehouse(self.spark, self.target).folders(name)
-
-
-@pytest.fixture
-def bench(spark, tmp_path):
-    return Bench(spark, tmp_path)
-
-
-def feed(name, *bodies):
-    return [{"feed": name, "body": body} for body in bodies]
+from tests.support import assert_same_rows, at, csv_files, data_files, feed, json_lines, plain, rows_of
 
 
 def test_a_formatter_fills_the_zone_the_quarantine_and_its_findings(spark, bench):
@@ -176,6 +144,15 @@ def test_chunks_are_files_of_the_stated_size(bench):
     assert_same_rows(chunks.select("size_bytes"), [(len(text.encode()),) for text in texts])
 
 
+def test_an_export_in_a_folder_is_cut_across_batches_and_by_default_not_at_all(spark, settings, tmp_path):
+    (folder := tmp_path / "D").mkdir()
+    (folder / "export.csv").write_text("h\n" + "line\n" * 1000)
+    with settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "70"}):
+        chunks = jobs.history_file_split(spark, "unused", folder=str(folder), max_bytes=10 + 8 * 300)
+    assert_same_rows(chunks["first_line", "last_line"], [(1, 300), (301, 600), (601, 900), (901, 1000)])
+    assert jobs.history_file_split(spark, "unused", folder=str(folder)).count() == 1
+
+
 def test_json_chunks_give_back_every_record_with_its_dealer(damaged, bench):
     bench.source = damaged
     chunks = sorted(rows_of(bench.run(jobs.history_json_split, max_bytes=1500)))
@@ -270,6 +247,7 @@ def test_the_consumer_load_counts_rows_without_contact_data(bench):
 
 def test_the_pii_file_has_the_partners_layout(bench):
     row = {"product": "sales", "account_id": "A", "customer_id": "c", "phone": "1", "city": "Søby"}
+    row |= {"first_name": '"Bud" X', "last_name": "two\nlines", "email": "a|^"}
     bench.given("cdp", consumer_rows=[row | {"record_date": "2025-02-28 15:23:58.238+00"}])
     bench.run(jobs.consumer_load)
     bench.run(jobs.pii_outbound_export)
@@ -277,9 +255,11 @@ def test_the_pii_file_has_the_partners_layout(bench):
     assert path.startswith("run_date=2025-03-02/dealer_code=D/")
     assert text.splitlines() == [
         "ext_consumer_id|^|DEALER_IDENTIFIER|^|PII|^|PII_Type|^|Record_Date",
+        'sales:c|^|D|^|"Bud" X|^|fName|^|2025-02-28T15:23:58',
         "sales:c|^|D|^|1|^|phone|^|2025-02-28T15:23:58",
         'sales:c|^|D|^|{"city":"Søby"}|^|address|^|2025-02-28T15:23:58',
     ]
+    assert bench.stored("pii_outbound_export_unsendable", "pii_type") == [("email",), ("lName",)]
 
 
 def test_scores_and_privacy_requests_change_the_stored_profiles(bench):
@@ -364,11 +344,11 @@ def test_an_enquiry_is_tried_again_until_its_lead_has_landed(bench):
     assert outcomes == [[("no_person",)], [("model",)], []]
 
 
-def test_the_option_cache_keeps_first_answers_and_lists_misses(bench):
+def test_the_option_cache_keeps_first_answers_and_lists_misses_until_they_are_answered(bench):
     answers = [{"code": "A", "results": [{"equipmentname": name}]} for name in ("Roof", "Mirror")]
     events = [{"Specification": {"SpecificationCode": code}} for code in "ABB"]
     bench.given(landed_files=feed("option_lookup", *answers) + feed("listing_event", *events))
-    for landed in (LandingRange(end="2025-03-01T01:30"), LandingRange("2025-03-01T01:30")):
+    for landed in (LandingRange(end="2025-03-01T01:30"), LandingRange("2025-03-01T01:30"), LandingRange("2025-03-02")):
         bench.run(jobs.listing_option_enrichment, landed=landed)
     assert bench.stored("option_cache", "spec_code", "options") == [("A", ("Roof",))]
     assert bench.stored("option_codes_to_fetch", "spec_code") == [("B",)]
@@ -416,6 +396,29 @@ def test_another_providers_xml_is_flattened_by_configuration(bench, with_list):
     assert plain(rows[0]) == (("a,b", "1|") if with_list else ("a,b",))
 
 
+def test_an_item_may_have_a_child_named_like_the_root_but_a_file_has_one_root(bench):
+    item = "<item><vin>V</vin><!-- </inventory> --><inventory>3</inventory></item>"
+    whole = f"<inventory>{item}</inventory>"
+    bench.given(landed_files=feed("stock_xml", whole, whole * 2, f"{whole}</inventory>"))
+    items = bench.run(jobs.inventory_xml_to_csv)
+    assert rows_of(items["file_id", "vin", "unexpected_tags"]) == [(1, "V", ("inventory",))]
+
+
+def test_a_request_is_recovered_from_either_notation_without_its_key(bench):
+    body = """{"note": "it's \\"None\\" \\\\ True"}\n"""
+    context = {"domainName": "api.example", "path": "/leads"}
+    event = {"httpMethod": "PUT", "headers": {"x_api_key": "made-up"}, "requestContext": context, "body": body}
+    event |= {"query": None, "encoded": False}
+    texts = [json.dumps(event), repr(event), repr(event)[:-9], "{}"]
+    lines = [f"[ERROR]\ttime\t{no}\tEvent: {text}" for no, text in enumerate(texts)]
+    bench.given(api_logs=[{"message": line} for line in lines])
+    bench.run(jobs.failed_request_replay)
+    written = json_lines(bench.folders("request_replay"))
+    assert [(request["url"], request["body"]) for request in written] == [("https://api.example/leads", body)] * 2
+    assert "made-up" not in str(written)
+    assert bench.stored("failed_request_replay_lost_events", "reason") == [("no_request",), ("unreadable_event",)]
+
+
 def test_dropped_bookings_are_written_back(bench):
     link = {"domain": "booking", "time_zone": "UTC", "op_codes": [{"service_type": "oil", "op_code": "O"}]}
     booking = {"link_id": 1, "kind": "create", "service_type": "oil", "vin": "V", "email": "e"}
@@ -425,7 +428,7 @@ def test_dropped_bookings_are_written_back(bench):
         booking_requests=[booking | {"appointment_ref": ref, "timeslot": slot} for ref, slot in slots.items()],
         landed_files=feed("vendor_appointments", {"appointments": [{"appointment_id": "held"}]}),
     )
-    bench.run(jobs.booking_reconcile)
+    bench.run(jobs.booking_reconcile, now="2025-04-01")
     statuses = dict(bench.stored("bookings", "appointment_ref", "status"))
     assert statuses == {"held": "Active", "past": "Closed", "future": "Lost"}
 

@@ -1,4 +1,4 @@
-"""Layouts that the sample tables don't have, on small files made up for the tests."""
+"""Layouts and fields that the sample tables don't have, on small files made up for the tests."""
 
 from datetime import date
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from forecourt import jobs
 from forecourt.plans.dms.catalog import APPOINTMENT_ZONE, REPAIR_ORDER_ZONE, VEHICLE_SALE_ZONE
 from forecourt.storage.warehouse import Warehouse
-from tests.support import assert_same_rows, at, rows_of, write_source
+from tests.support import assert_same_rows, at, feed, rows_of, write_source
 
 
 @pytest.fixture
@@ -224,10 +224,6 @@ def test_match_results_from_a_folder(load_folder):
     assert_same_rows(profiles["dealer_code", "ext_consumer_id"], [("D", "c")])
 
 
-def posted(feed, *bodies):
-    return [{"feed": feed, "body": body} for body in bodies]
-
-
 def test_flat_leads(spark, tmp_path):
     online = {"leadType": "Internet", "email": "a@example.org"}
     first = {"id": 7, "zip": 2600, "date": "2025-03-07T10:30:00-0800", "cellPhone": "", "homePhone": "(555) 01-02"}
@@ -235,7 +231,7 @@ def test_flat_leads(spark, tmp_path):
     first |= {"bdcID": "b", "bdcName": "Ira van Holt", "contactID": "c", "contactName": "Someone Else"}
     second = {"contactID": "c", "contactName": "Ira  Holt", "year": "2021"}
     dropped = [{"leadType": "Walk-in", "email": "e"}, {"leadType": "Internet", "cellPhone": "none"}, "[]"]
-    source = write_source(tmp_path, landed_files=posted("lead_flat", online | first, online | second, *dropped))
+    source = write_source(tmp_path, landed_files=feed("lead_flat", online | first, online | second, *dropped))
     leads = jobs.lead_flat_format(spark, source).orderBy("file_id")
 
     assert rows_of(leads["crm_lead_id", "lead_ts", "postal_code", "phone", "address"]) == [
@@ -261,7 +257,7 @@ def test_detailed_leads(spark, tmp_path):
     }
     second = {"status": "Lost", "phones": [{"number": "4"}], "unsubscribe_all_date": "2025-01-01"}
     second |= {"bdc": {"id": "6"}, "advisor": {"id": 5}}
-    source = write_source(tmp_path, landed_files=posted("lead_detail", first, second, {"emails": []}))
+    source = write_source(tmp_path, landed_files=feed("lead_detail", first, second, {"emails": []}))
     leads = jobs.lead_detail_format(spark, source).orderBy("file_id")
 
     assert rows_of(leads["crm_lead_id", "lead_status", "phone", "email", "email_optin", "sms_optin"]) == [
@@ -277,14 +273,14 @@ def test_detailed_leads(spark, tmp_path):
 def test_events_of_past_leads_are_ignored(spark, tmp_path, target):
     def event(lead_id, event_id, name="", salesperson=""):
         texts = {"EventId": event_id, "EventName": name, "PrimarySalesperson": salesperson}
-        values = {f"RCIDisposition{tag}": text for tag, text in texts.items()}
-        return xml("Document", xml("Record", xml("Identifier", ProspectId=lead_id), **values))
+        values = {f"Disposition{tag}": text for tag, text in texts.items()}
+        return xml("Document", xml("Record", xml("Identifier", ProspectId=lead_id), xml("Disposition", **values)))
 
     history = xml("Document", *[xml("Prospect", ProspectId=lead_id) for lead_id in ("old", "old", "")])
     events = [event("L", 3, "Sold", "Not Used"), event("L", 29, "Reassigned", "Ira Holt")]
     events += [event("old", 3), event("", 3), event("L", 30)]
-    link = {"domain": "crm", "metadata": {"status_map": {"29": "ACTIVE", "Sold": "SOLD"}}}
-    files = posted("lead_event", *events) + posted("lead_history", history)
+    link = {"domain": "crm", "metadata": {"status_map": {"Reassigned": "ACTIVE", "Sold": "SOLD"}}}
+    files = feed("lead_event", *events) + feed("lead_history", history)
     source = write_source(tmp_path, dealer_links=[link], landed_files=files)
 
     assert_same_rows(jobs.historical_lead_load(spark, source, target), [("D", "old")])
@@ -305,3 +301,38 @@ def test_flat_stock(spark, tmp_path, style, conditions):
         ("E", "a", ("Roof", "Mirror"), True, 31),
         ("D", None, (), False, None),
     ]
+
+
+LONG = "long" * 3000
+LONG_OPERATION = xml("Details", xml("AppointmentDetail", LineType="A", LaborOpCode="O"))
+LONG_TEXTS = {
+    "lead_flat_format": ("lead_flat", {"leadType": "Internet", "email": "e", "comments": LONG}, "lead_comment"),
+    "lead_detail_format": ("lead_detail", {"emails": [{"address": "e"}], "comment": LONG}, "lead_comment"),
+    "inventory_flat_format": ("stock_flat", f"OptionDescription\n{LONG}", "options[0]"),
+    "appointment_json_format": (
+        "appointment_json",
+        [{"jobs": [{"operations": [{"opcodeDescription": LONG}]}]}],
+        "op_codes[0].op_desc",
+    ),
+    "appointment_bundle_format": (
+        "appointment_bundle",
+        {"root_appointments": [xml("A", LONG_OPERATION)], "op_codes": [xml("O", OperationCode="O", Description1=LONG)]},
+        "op_codes[0].op_desc",
+    ),
+}
+
+
+@pytest.mark.parametrize("job", LONG_TEXTS)
+def test_long_texts_stay_whole(spark, tmp_path, side_by_side, job):
+    def check(job):
+        name, body, column = LONG_TEXTS[job]
+        source = write_source(tmp_path / job, landed_files=feed(name, body))
+        assert rows_of(getattr(jobs, job)(spark, source).selectExpr(column)) == [(LONG,)]
+
+    side_by_side(check)
+
+
+def test_versioned_leads_from_a_start_time(bench):
+    lead = {"source": {"sourceType": "OEM"}, "contacts": [{"emailCommunications": [{"email": "e"}]}]}
+    bench.given(landed_files=feed("lead_api", [lead | {"createdTime": millis} for millis in (59_000, 60_000)]))
+    assert rows_of(bench.run(jobs.lead_versioned_format, since="1970-01-01T00:01").select("position")) == [(2,)]

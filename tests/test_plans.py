@@ -9,15 +9,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from forecourt import jobs
+from forecourt.operators.admission import independent_scopes
 from forecourt.operators.dedupe import first_per_key
 from forecourt.operators.joins import lookup
 from forecourt.operators.rules import accepted
 from forecourt.plans.crm.lead_formats import format_polled_leads
+from forecourt.plans.dms.search import stored_orders
 from forecourt.plans.dms.xml_feeds import format_xml_orders
 from forecourt.sources.landing import LandingRange
 from forecourt.sources.tables import read_feed
 from forecourt.storage.layouts import Folder
 from forecourt.storage.scratch import materialize
+from forecourt.storage.warehouse import Warehouse
+from tests.examples import example
+from tests.support import feed
 
 
 def plan(rows) -> str:
@@ -52,6 +57,28 @@ def test_a_hot_folder_is_written_by_several_tasks(spark, tmp_path, order):
     assert max(map(len, parts)) < 100_000
 
 
+def test_a_filter_on_one_link_reaches_the_scan_of_every_table_in_a_search(spark, bench):
+    bench.given("dms", ro_lines=[{"ro_no": "1", "op_code": "A"}])
+    bench.run(jobs.repair_order_stream_load)
+    for rows, tables in zip(stored_orders(Warehouse(spark, bench.target)), (3, 2)):
+        pushed = re.findall(r"PushedFilters: (.*)", plan(rows.where("link_id = 1")))
+        assert len(pushed) == tables and all("EqualTo(link_id,1)" in filters for filters in pushed)
+
+
+def test_a_zone_of_many_runs_is_one_scan(spark, bench):
+    bench.given(landed_files=feed("ro_json", *[[{"repairOrderNumber": no}] for no in "12"]))
+    for landed in (LandingRange(end="2025-03-01T01:30"), LandingRange("2025-03-01T01:30")):
+        bench.run(jobs.repair_order_json_format, landed=landed)
+    zone = Warehouse(spark, bench.target).read_folder("unified_repair_orders")
+    assert zone.where("dealer_code = 'D'").count() == 2 and plan(zone).count("ReadSchema") == 1
+
+
+def test_the_people_of_one_dealer_are_screened_apart(spark):
+    token = "string(id DIV 2)"
+    columns = ["'dealer' AS scope", "id", f"array({token}) AS claims", f"array(struct({token} AS token)) AS probes"]
+    assert independent_scopes(spark.range(200).selectExpr(*columns)).select("scope").distinct().count() == 100
+
+
 def test_first_rows_are_chosen_before_the_shuffle(spark):
     rows = spark.range(100).withColumn("key", F.col("id") % 3)
     assert re.search(r"row_number\(\), 1, Partial", plan(first_per_key(rows, ["key"], ["id"])))
@@ -76,15 +103,15 @@ def test_a_document_is_parsed_once_whatever_is_asked_of_it(spark, sample, feed,
 @pytest.mark.parametrize(
     ("job", "unread"),
     [
-        (jobs.missing_files_report, "body"),
-        (jobs.inventory_file_pickup, "body"),
-        (jobs.missing_data_report, "ro_no"),
-        (jobs.appointment_conversion, "comments"),
-        (jobs.repair_order_lineage, "comments"),
-        (jobs.deal_payment_schedule, "amount_financed"),
+        ("missing_files_report", "body"),
+        ("inventory_file_pickup", "body"),
+        ("missing_data_report", "ro_no"),
+        ("appointment_conversion", "comments"),
+        ("repair_order_lineage", "comments"),
+        ("deal_payment_schedule", "amount_financed"),
     ],
 )
 def test_reports_read_only_the_columns_they_need(spark, sample, job, unread):
-    text = plan(job(spark, sample))
+    text = plan(example(job)(spark, sample))
     assert all(unread not in schema for schema in re.findall(r"ReadSchema: (.*)", text))
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", text)

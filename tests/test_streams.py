@@ -1,16 +1,18 @@
 """Streams fed through an inbox: batch boundaries, second deliveries and restarts change nothing."""
 
 import os
+import random
+from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from forecourt import jobs
-from forecourt.plans.inventory.snapshots import INVENTORY
+from forecourt.plans.inventory.snapshots import INVENTORY, VEHICLE_KEY
 from forecourt.storage.warehouse import Warehouse
 from forecourt.streaming.consumers import ACCEPTED_ROWS, DEAD_LETTERS
 from forecourt.streaming.crm import RECENT_PASSES
-from forecourt.streaming.runner import Intake
+from forecourt.streaming.runner import Intake, StreamJob
 from tests.models import expected_rows
 from tests.models.basics import tables
 from tests.support import assert_same_rows, at, data_files, json_lines, rows_of, write_source, write_table
@@ -62,24 +64,59 @@ def test_restarts_and_second_deliveries(spark, damaged_whole_files, tmp_path, si
     side_by_side(check)
 
 
-@pytest.mark.parametrize("job", ["appointment_stream_load", "lead_stream_dedupe"])
-def test_a_stop_just_after_a_commit_doubles_nothing(spark, sample, tmp_path, target, monkeypatch, job):
+@pytest.mark.parametrize("job", [job for job in STREAMS if STREAMS[job] != "service_logs"])
+def test_rows_shuffled_over_files_and_batches_give_the_same_result(spark, sample, tmp_path, side_by_side, job):
+    def check(job):
+        inbox, target = Inbox(tmp_path / job, sample, STREAMS[job]), str(tmp_path / job / "warehouse")
+        rows = random.Random(1).sample(inbox.rows, len(inbox.rows))
+        for part in range(3):
+            inbox.put(rows[part::3])
+        intake = replace(inbox.intake, files_per_batch=1 + len(job) % 2)
+        assert_same_rows(result := getattr(jobs, job)(spark, sample, target, intake), expected_rows(job, sample))
+        if job.endswith("_change_event_stream"):
+            assert_same_rows(result, json_lines(Warehouse(spark, target).folders(f"{job.split('_')[0]}_changes")))
+
+    side_by_side(check)
+
+
+def test_a_running_stream_holds_back_the_newest_landing_time_until_it_is_quiet(spark, tmp_path, target):
+    messages = [{"landed_at": at(f"2025-03-0{day}")} for day in (1, 2, 2)]
+    source, applied = write_source(tmp_path, lead_records=messages), []
+    inbox = Inbox(tmp_path, source, "lead_records")
+
+    def apply(run, rows):
+        applied.append(sorted(row.message_id for row in run.unseen(rows, "message_id").collect()))
+
+    for arriving in (inbox.rows[::2], inbox.rows[1:2], None):
+        if arriving:
+            inbox.put(arriving)
+        intake = replace(inbox.intake, every="1 second")
+        StreamJob("job", "lead_records", apply).catch_up(Warehouse(spark, target), source, intake)
+    intake.pause(spark)
+    assert applied == [[1], [], [2, 3]]
+
+
+@pytest.mark.parametrize(
+    ("job", "stopped"), [("appointment_stream_load", "on_arrival"), ("lead_stream_dedupe", "after_a_slice")]
+)
+def test_a_stop_just_after_a_commit_doubles_nothing(spark, sample, tmp_path, target, monkeypatch, job, stopped):
     inbox, stream, commit = Inbox(tmp_path, sample, STREAMS[job]), getattr(jobs, job), Warehouse._commit
     inbox.deliver("2025-01-01", "2025-03-01")
     inbox.deliver("2025-03-01", "2026-01-01")
 
     def commit_and_stop(warehouse, run):
         commit(warehouse, run)
-        raise ConnectionError
+        if f"{run.job}_inputs" in run.entries or stopped == "on_arrival":
+            raise ConnectionError
 
-    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+    with monkeypatch.context() as patched, pytest.raises((StreamingQueryException, ConnectionError)):
         patched.setattr(Warehouse, "_commit", commit_and_stop)
-        stream(spark, sample, target, inbox.intake)
+        stream(spark, sample, target, replace(inbox.intake, bytes_per_slice=40_000))
     assert_same_rows(stream(spark, sample, target, inbox.intake), expected_rows(job, sample))
 
 
 @pytest.mark.parametrize("job", ["repair_order_stream_load", "load_change_event_stream"])
-def test_a_file_may_be_cut_between_two_batches(spark, tmp_path, target, job):
+def test_a_file_may_be_cut_between_two_runs(spark, tmp_path, target, job):
     values = [("1", "10", "A"), ("", "0", "X"), ("1", "99", "B"), ("2", "20", "C"), (None, "0", "Y")]
     lines = [
         {"file_id": 1, "line_no": no, "landed_at": at("2025-03-01"), "ro_no": ro_no, "ro_total": total, "op_code": code}
@@ -87,22 +124,27 @@ def test_a_file_may_be_cut_between_two_batches(spark, tmp_path, target, job):
     ]
     source = write_source(tmp_path, dealer_links=[{"domain": "dms"}], ro_lines=lines)
     inbox = Inbox(tmp_path, source, "ro_lines")
-    for rows in (inbox.rows[:2], inbox.rows[2:], inbox.rows):
+    for rows in (inbox.rows[:2], inbox.rows[2:] + inbox.rows):
         inbox.put(rows)
-    assert_same_rows(getattr(jobs, job)(spark, source, target, inbox.intake), expected_rows(job, source))
+        result = getattr(jobs, job)(spark, source, target, inbox.intake)
+    assert_same_rows(result, expected_rows(job, source))
+    warehouse = Warehouse(spark, target)
     if job == "repair_order_stream_load":
-        assert_same_rows(Warehouse(spark, target).read("repair_order_load_quarantine").select("line_no"), [(2,), (5,)])
+        assert_same_rows(warehouse.read("repair_order_load_quarantine").select("line_no"), [(2,), (5,)])
+    else:
+        assert len(json_lines(warehouse.folders("load_changes"))) == 1
+        assert_same_rows(result, json_lines(warehouse.folders("load_amendments")))
 
 
 def test_a_burst_is_judged_across_batches_and_then_forgotten(spark, tmp_path, target):
     times = ["10:00:00", "10:04:59", "10:05:00", "10:09:00", "10:20:00", "10:21:00"]
     consumers = ["a", "a", "a", "a", "b", ""]
     leads = [{"landed_at": at(f"2025-03-01T{time}"), "crm_consumer_id": who} for time, who in zip(times, consumers)]
-    passed = jobs.lead_stream_dedupe(
-        spark, write_source(tmp_path, lead_records=leads), target, Intake(replay_batches=6)
-    )
+    source = write_source(tmp_path, lead_records=leads)
+    passed = jobs.lead_stream_dedupe(spark, source, target, Intake(bytes_per_slice=1500))
 
     warehouse = Warehouse(spark, target)
+    assert len(warehouse.folders("passed_leads")) >= 3
     assert_same_rows(passed.select("message_id"), [(1,), (3,), (5,)])
     assert_same_rows(warehouse.read(RECENT_PASSES).select("crm_consumer_id"), [("b",)])
     assert_same_rows(warehouse.read("lead_stream_dedupe_quarantine").select("message_id"), [(6,)])
@@ -110,7 +152,8 @@ def test_a_burst_is_judged_across_batches_and_then_forgotten(spark, tmp_path, ta
 
 def test_the_inventory_stream_keeps_the_table_of_the_batch_load(spark, sample, target):
     jobs.inventory_stream_load(spark, sample, target)
-    stored = Warehouse(spark, target).read(INVENTORY).drop("vehicle_id", "dealer_code", "photo_url", "page_url")
+    state = ["row_id", "feed_at", "first_feed_at", "list_price", "model_year", "on_lot"]
+    stored = Warehouse(spark, target).read(INVENTORY).select(*VEHICLE_KEY, *state)
     assert_same_rows(stored, expected_rows("inventory_snapshot_load", sample))
 
 
