@@ -219,7 +219,8 @@ def _aligned(rows: list[list[tuple[Element, list[str]]]]) -> list[str]:
             covered_until.update(dict.fromkeys(range(column, column + across), number + down))
             if lines:
                 placed[column] = lines
-                widths[column] = max([widths.get(column, 0), *(w for w in map(_width, lines) if w <= _MAX_COLUMN_WIDTH)])
+                padded = [width for width in map(_width, lines) if width <= _MAX_COLUMN_WIDTH]
+                widths[column] = max([widths.get(column, 0), *padded])
             column += across
         grid.append(placed)
 

@@ -162,14 +162,15 @@ class _Histogram:
         return float(edges[cut] + 1 + edges[cut + 1]) / 2 / _BINS_PER_UNIT
 
     def best_share(self, labelled: DataFrame) -> float:
-        """The share to reject that contradicts the fewest labels; of several, that at the widest gap in strength."""
+        """The share below 1 that contradicts the fewest labels; of several, that at the widest gap in strength."""
         gain = F.count_if(F.col("quality") == 0) - F.count_if(F.col("quality") == 1)
         by_bin = labelled.groupBy("bin").agg(gain.alias("gain")).toArrow()
         gains = np.zeros(len(self._bins), np.int64)
         gains[np.searchsorted(self._bins, by_bin["bin"].to_numpy())] = by_bin["gain"].to_numpy()
-        if (gains := arrays.offsets_of(gains)).max() <= 0:
+        between_bins = gains.cumsum()[:-1]
+        if between_bins.max(initial=0) <= 0:
             return 0.0
-        return float(self._shares[np.lexsort([np.pad(np.diff(self._bins), 1), gains])[-1]])
+        return float(self._shares[1 + np.lexsort([np.diff(self._bins), between_bins])[-1]])
 
 
 def _packed_features(texts: pa.Array) -> pa.Array:
