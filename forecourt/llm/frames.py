@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.functions.base import named
 from forecourt.operators.sizing import estimated_bytes
 from forecourt.storage.scratch import materialize
 
@@ -48,8 +49,9 @@ class Input:
     def with_results(self, rows: DataFrame, **results: Column) -> DataFrame:
         """The input columns of `rows` under their own names, followed by the results."""
         replaced = {name.lower() for name in results}
-        own = [F.col(f"_input{i}").alias(name) for i, name in enumerate(self._names) if name.lower() not in replaced]
-        return rows.select(*own, *[column.alias(name) for name, column in results.items()])
+        own = {f"_input{index}": name for index, name in enumerate(self._names) if name.lower() not in replaced}
+        # Named in the same select, an input column could be taken for a working column that a result refers to.
+        return rows.select(*own, *named(results)).toDF(*own.values(), *results)
 
 
 def stage(rows: DataFrame) -> DataFrame:
