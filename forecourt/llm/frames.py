@@ -65,6 +65,15 @@ def stage(rows: DataFrame) -> DataFrame:
         conf.set(_DROP_SHUFFLE_FILES, before)
 
 
+def with_summary(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
+    """Join rows with an aggregate by their integer `key`, in a way that lets Spark split a hot key.
+
+    Spark does that only between fresh shuffles, and the inverted key gives the aggregate one.
+    """
+    inverted = summary.withColumn("inverted", F.bitwise_not(key)).drop(key)
+    return rows.join(inverted, F.bitwise_not(key) == F.col("inverted")).drop("inverted")
+
+
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Deal out an input that is too small for its scan to reach every core; any other stays as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

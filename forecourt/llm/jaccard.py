@@ -16,12 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm import arrays
-from forecourt.llm.frames import DOCUMENT_KEY, Input, digest, on_all_cores, stage
+from forecourt.llm.frames import DOCUMENT_KEY, Input, digest, on_all_cores
 from forecourt.llm.links import TALLY, Tally, distinct_contents, link_classes
-from forecourt.llm.tiles import compare_tiles, route_to_tiles
+from forecourt.llm.tiles import compare_tiles, route_to_tiles, weight_in_rows
 from forecourt.operators.dedupe import first_per_key
 
-_BLOCK_BYTES = 2 << 20
 _BYTES_IN_CACHE = 1 << 18
 _GRAMS_PER_PRODUCT = 4096
 
@@ -110,16 +109,15 @@ def jaccard_join(
     def band_hashes(texts: pa.Array) -> pa.Array:
         return arrays.in_slices(lambda part: _band_hashes(_Grams(part, gram_words), banding), texts)
 
-    weight = F.least(F.greatest(F.octet_length(text) / _BLOCK_BYTES, F.lit(1 / block_rows)), F.lit(1.0))
+    weight = weight_in_rows(F.octet_length(text), block_rows)
     signed = on_all_cores(rows).withColumns({"id": given[id_column], "keys": band_hashes(text), "weight": weight})
     contents = distinct_contents(signed, "keys", "weight")
 
     # A text is fetched from its first holder, so the join doesn't bring all its copies together.
-    routes = route_to_tiles(contents)
-    wanted = contents.join(routes, "node", "left_semi").withColumn("holder", F.xxhash64("first_id"))
+    wanted = contents.join(route_to_tiles(contents, block_rows), "node").withColumn("holder", F.xxhash64("first_id"))
     texts = rows.select(F.xxhash64(given[id_column]).alias("holder"), "digest", text.alias("text"))
-    candidates = wanted.join(texts, ["holder", "digest"]).select("node", "copies", "keys", "text")
-    routed = routes.join(stage(candidates.dropDuplicates(["node"])), "node")
+    candidates = wanted.join(texts, ["holder", "digest"]).dropDuplicates(["holder", "digest"])
+    routed = candidates.select("tiles", "node", "copies", "keys", "text")
     tallies = compare_tiles(routed, partial(_verify, threshold, gram_words), TALLY)
     return given.with_results(
         rows.join(link_classes(contents, tallies), "digest", "left"),

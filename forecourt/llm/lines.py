@@ -20,10 +20,9 @@ from forecourt.functions.base import let
 from forecourt.llm import arrays
 from forecourt.llm.edit_distance import within_edits
 from forecourt.llm.frames import DOCUMENT_KEY, WORD, Input, digest, on_all_cores, stage
-from forecourt.llm.tiles import compare_tiles, route_to_tiles
+from forecourt.llm.tiles import compare_tiles, route_to_tiles, weight_in_rows
 
 _LENGTHS_SPLIT_ALIKE = 16
-_BLOCK_CHARS = 2 << 20
 _PAIRS_AT_ONCE = 1 << 18
 
 
@@ -86,10 +85,9 @@ def remove_repeated_lines(
     rows, lines = given.keyed(id_column, text_column), F.split(given.text(text_column), "\n")
     firsts = _first_occurrences(rows, lines, _Segments(max_edits, min_chars))
 
-    weight = F.least(F.greatest(F.col("length") / _BLOCK_CHARS, F.lit(1 / block_rows)), F.lit(1.0))
-    routes = route_to_tiles(firsts.withColumn("weight", weight))
-    candidates = stage(_with_text(firsts.join(routes, "node", "left_semi"), rows, lines))
-    near = stage(compare_tiles(routes.join(candidates, "node"), partial(_near_earlier, max_edits), "node long"))
+    routes = route_to_tiles(firsts.withColumn("weight", weight_in_rows(F.col("length"), block_rows)), block_rows)
+    candidates = _with_text(stage(firsts.join(routes, "node")), rows, lines)
+    near = stage(compare_tiles(candidates, partial(_near_earlier, max_edits), "node long"))
 
     kept = firsts.join(near, "node", "left_anti").groupBy(*DOCUMENT_KEY).agg(F.collect_list("line_no").alias("kept"))
     rows = rows.join(stage(kept), DOCUMENT_KEY, "left")
@@ -123,9 +121,10 @@ def _first_occurrences(rows: DataFrame, lines: Column, segments: _Segments) -> D
 
 def _with_text(places: DataFrame, rows: DataFrame, lines: Column) -> DataFrame:
     """Fetch the `text` of the lines at these places, splitting each document once."""
-    wanted = places.groupBy(*DOCUMENT_KEY).agg(F.collect_list(F.struct("node", "line_no", "keys")).alias("wanted"))
+    place = F.struct("node", "line_no", "keys", "tiles")
+    wanted = places.groupBy(*DOCUMENT_KEY).agg(F.collect_list(place).alias("wanted"))
     found = let(lines, lambda texts: F.transform("wanted", lambda line: line.withField("text", texts[line.line_no])))
-    return rows.join(wanted, DOCUMENT_KEY).select(*DOCUMENT_KEY, F.inline(found)).dropDuplicates(["node"])
+    return rows.join(wanted, DOCUMENT_KEY).dropDuplicates(DOCUMENT_KEY).select(*DOCUMENT_KEY, F.inline(found))
 
 
 def _near_earlier(max_edits: int, tiles: pa.RecordBatch, bounds: np.ndarray) -> pa.RecordBatch:

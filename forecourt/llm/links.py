@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.frames import stage
+from forecourt.llm.frames import stage, with_summary
 from forecourt.operators.components import connected_components
 
 TALLY = "node long, links long, root long"
@@ -56,5 +56,5 @@ def link_classes(contents: DataFrame, tallies: DataFrame) -> DataFrame:
         .selectExpr("digest", "first_id", "nvl(links, 0) + copies - 1 AS n_links", "nvl(component, node) AS component")
         .where("n_links > 0")
     )
-    names = stage(members.groupBy("component").agg(F.min("first_id").alias("class_id")))
-    return members.join(names, "component").select("digest", "n_links", "class_id")
+    names = members.groupBy("component").agg(F.min("first_id").alias("class_id"))
+    return with_summary(members, names, "component").select("digest", "n_links", "class_id")

@@ -10,45 +10,50 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.functions.base import record
 from forecourt.llm import arrays
-from forecourt.llm.frames import stage
+from forecourt.llm.frames import stage, with_summary
 from forecourt.session import shuffle_partitions
 
 TILE = ["left", "right"]
 
+_BLOCK_BYTES = 2 << 20
 
-def route_to_tiles(nodes: DataFrame) -> DataFrame:
-    """From rows of (node, keys, weight), the rows (node, left, right, on_left) of the tiles that each goes to.
 
-    The weights of a block add up to about 1 at most. A node that shares no key goes nowhere.
+def weight_in_rows(size: Column, block_rows: int) -> Column:
+    """How many rows of a block a text of this size stands for, so that long texts make smaller blocks."""
+    return F.least(F.floor(size / (_BLOCK_BYTES / block_rows)) + 1, F.lit(block_rows))
+
+
+def route_to_tiles(nodes: DataFrame, block_rows: int) -> DataFrame:
+    """From rows of (node, keys, weight), the `tiles` of each node that shares a key, as (left, right, on_left).
+
+    The weights in a block add up to about `block_rows` at most.
     """
-    entries = nodes.select("node", F.explode("keys").alias("key"))
+    entries = nodes.select("node", "weight", F.explode("keys").alias("key"))
     extremes = entries.groupBy("key").agg(F.min("node").alias("lowest"), F.max("node").alias("highest"))
-    # Both sides of a join come from staged tables, since Spark only splits a hot key between fresh shuffles.
-    shared = stage(extremes.where("lowest < highest").drop("highest"))
-    entries = stage(entries.join(shared, "key"))
+    sharing = with_summary(entries, extremes.where("lowest < highest"), "key").groupBy("node", "weight")
+    families = stage(sharing.agg(F.min("lowest").alias("family"), F.collect_list("key").alias("keys")))
 
-    families = entries.groupBy("node").agg(F.min("lowest").alias("family"))
-    families = stage(families.join(nodes.select("node", "weight"), "node"))
-    divided = stage(families.groupBy("family").agg(F.ceil(F.sum("weight")).alias("parts")).where("parts > 1"))
-    part = F.pmod(F.xxhash64("node"), F.coalesce("parts", F.lit(1)))
-    blocks = families.join(divided, "family", "left").select("node", F.xxhash64("family", part).alias("block"))
+    parts = families.groupBy("family").agg(F.ceil(F.sum("weight") / block_rows).alias("parts"))
+    block = F.xxhash64("family", F.pmod(F.xxhash64("node"), "parts")).alias("block")
+    placed = with_summary(families, parts, "family").select("node", block, F.explode("keys").alias("key"))
 
-    entries = stage(entries.join(blocks, "node").select("key", "node", "block"))
-    # Inverted, the key gets the fresh shuffle without another staged table.
-    present = entries.select("key", "block").distinct().selectExpr("~key AS inverted", "block AS other")
-    meetings = entries.join(present, F.expr("~key = inverted")).select("node", "block", "other").distinct()
-    sides = ["least(block, other) AS left", "greatest(block, other) AS right", "block <= other AS on_left"]
-    return stage(meetings.selectExpr("node", *sides))
+    present = placed.select("key", F.col("block").alias("other")).distinct()
+    tile = record(left=F.least("block", "other"), right=F.greatest("block", "other"), on_left=F.expr("block <= other"))
+    return with_summary(placed, present, "key").groupBy("node").agg(F.collect_set(tile).alias("tiles"))
 
 
 def compare_tiles(
     rows: DataFrame, compare: Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch], schema: str
 ) -> DataFrame:
-    """Call `compare` with a few megabytes of whole tiles at a time, and their bounds; rows have a `text`."""
+    """Call `compare` with a few megabytes of whole tiles at a time, and their bounds.
+
+    The rows have a `text`, and are copied to each of their `tiles`.
+    """
 
     def compare_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tiles, bounds in arrays.whole_groups(batches, TILE):
@@ -57,5 +62,6 @@ def compare_tiles(
                 chosen = bounds[part.start : part.stop + 1]
                 yield compare(tiles[chosen[0] : chosen[-1]], chosen - chosen[0])
 
-    dealt = rows.repartition(shuffle_partitions(rows.sparkSession), *TILE)
+    copies = rows.select("*", F.inline("tiles")).drop("tiles")
+    dealt = copies.repartition(shuffle_partitions(rows.sparkSession), *TILE)
     return dealt.sortWithinPartitions(*TILE).mapInArrow(compare_all, schema)

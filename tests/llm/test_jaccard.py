@@ -20,10 +20,10 @@ def test_the_banding_reaches_the_recall_with_the_longest_bands_that_fit(threshol
 def test_rows_with_a_common_key_meet_in_exactly_one_small_tile(spark):
     rng = random.Random(7)
     keys = {node: {rng.randrange(400), rng.randrange(400), *([-1, -2] if node % 3 else [])} for node in range(300)}
-    rows = [(node, list(own), 0.05) for node, own in keys.items()]
-    nodes = documents(spark, rows, "node long, keys array<long>, weight double")
+    rows = [(node, list(own), 1) for node, own in keys.items()]
+    nodes = documents(spark, rows, "node long, keys array<long>, weight int")
     tiles = {}
-    for node, left, right, on_left in route_to_tiles(nodes).collect():
+    for node, left, right, on_left in route_to_tiles(nodes, 20).selectExpr("node", "inline(tiles)").collect():
         tiles.setdefault((left, right), []).append((node, on_left))
     met = Counter(
         (a, b)
