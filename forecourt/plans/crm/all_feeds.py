@@ -13,7 +13,7 @@ from forecourt.plans.crm.marketplace import format_enquiries
 from forecourt.plans.zones import ARRIVAL_ORDER, format_feeds
 from forecourt.sources.landing import ALL_TIME, LandingRange
 from forecourt.sources.links import with_link, zone_or_utc
-from forecourt.sources.tables import read_links, read_table
+from forecourt.sources.tables import read_feeds, read_links
 from forecourt.storage.layouts import Table
 from forecourt.storage.warehouse import Warehouse
 
@@ -57,7 +57,7 @@ def lead_all_feeds_load(
         "market_lead": format_enquiries,
     }
     with warehouse.run("lead_all_feeds_load") as run:
-        if formatted := format_feeds(run, read_table(spark, source, "landed_files", landed), formatters):
+        if formatted := format_feeds(run, read_feeds(spark, source, formatters, landed), formatters):
             linked = with_link(LEAD_ZONE.combine(formatted), links, "crm")
             screened = screen(linked, unknown_dealer=F.col("link_id").isNull()).drop("link_id")
             unified = LEAD_ZONE.read(spark, LEAD_ZONE.publish(run, run.stage(screened)).result())
