@@ -51,9 +51,9 @@ def _repeats(length: int, pieces: Pieces) -> Iterator[np.ndarray]:
     pieces, copies = pieces.in_company().folded()
     yield copies
     # Spelled out, the windows are many times the size of their pieces, so they are sorted a few keys at a time.
-    rounds = 1 + int(pieces.heads["size"].sum()) * length // (16 * arrays.BATCH_BYTES)
-    turns = arrays.scramble(pieces.heads["key"]) % rounds
-    for turn in range(rounds):
+    passes = 1 + int(pieces.heads["size"].sum()) * length // (16 * arrays.BATCH_BYTES)
+    turns = arrays.scramble(pieces.heads["key"]) % passes
+    for turn in range(passes):
         yield _later_windows(pieces[turns == turn], length)
 
 
