@@ -23,12 +23,17 @@ from forecourt.sources.tables import read_feed, read_links, read_table
 _ORDER_NUMBERS = "RepairOrder array<struct<RoRecord:struct<Rogen:struct<_RoNo:string>>>>"
 
 
-def missing_records(delivered: DataFrame, loaded: DataFrame, key: Column) -> DataFrame:
-    """Per source, dealer and day: how many keys were `delivered`, and which the dealer's `loaded` rows lack."""
+def delivered_keys(delivered: DataFrame, loaded: DataFrame, key: Column) -> DataFrame:
+    """Each `key` once per source, dealer and day of delivery, and whether it is `found` in the dealer's rows."""
     keys = delivered.select("source", "dealer_code", utc_date("landed_at").alias("landed_date"), key.alias("key"))
     stored = loaded.select("dealer_code", key.alias("key"))
+    return flag_known(keys.dropna().distinct(), stored, ["dealer_code", "key"], "found")
+
+
+def missing_records(delivered: DataFrame, loaded: DataFrame, key: Column) -> DataFrame:
+    """Per source, dealer and day: how many keys were `delivered`, and which the dealer's `loaded` rows lack."""
     return (
-        flag_known(keys.dropna().distinct(), stored, ["dealer_code", "key"], "found")
+        delivered_keys(delivered, loaded, key)
         .groupBy("source", "dealer_code", "landed_date")
         .agg(
             F.count("*").alias("delivered"),
@@ -90,8 +95,8 @@ def vehicle_sale_reconciliation(
 ) -> DataFrame:
     """Find the sold vehicles that are in delivered files but not in the sales table, ignoring the case of VINs.
 
-    Compares `deal_records` and the feed `sale_xml` with the table of `vehicle_sale_load`, per source,
-    dealer and landing day.
+    Compares `deal_records` and the feed `sale_xml` with the table of `vehicle_sale_load`. Returns a row
+    per source, dealer, landing day and missing VIN, so a dealer's whole history may be missing at once.
     """
     deals = read_table(spark, source, "deal_records", landed).withColumn("vin", sold_vehicle()["vin"])
     in_xml = accepted(format_xml_sales(read_feed(spark, source, "sale_xml", landed)))
@@ -100,9 +105,8 @@ def vehicle_sale_reconciliation(
     )
     codes = read_links(spark, source, target).select("link_id", "dealer_code")
     loaded = lookup(current_sales(spark, source, target), codes, ["link_id"], "inner")
-    return missing_records(delivered, loaded, F.upper(or_null("vin"))).withColumnsRenamed(
-        {"delivered": "source_vins", "missing": "missing_sales", "missing_keys": "missing_vins"}
-    )
+    vins = delivered_keys(delivered, loaded, F.upper(or_null("vin")))
+    return vins.where("NOT found").selectExpr("source", "dealer_code", "landed_date", "key AS vin")
 
 
 def feed_schema_check(

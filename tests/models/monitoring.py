@@ -187,6 +187,6 @@ def vehicle_sale_reconciliation(t):
     in_xml = [("sale_xml", files[sale[0]], (sale[4] or "").upper()) for sale in dms_formats.vehicle_sale_xml_format(t)]
     loaded = {(deal.dealer_code, vin) for _, deal, vin in deals if t.links("dms", deal.dealer_code)}
     for key, found in grouped(deals + in_xml, lambda d: (d[0], d[1].dealer_code, d[1].landed_at.date())).items():
-        if vins := sorted_set(vin for _, _, vin in found):
-            missing = [vin for vin in vins if (key[1], vin) not in loaded]
-            yield *key, len(vins), len(missing), missing
+        for vin in sorted_set(vin for _, _, vin in found):
+            if (key[1], vin) not in loaded:
+                yield *key, vin
