@@ -1,6 +1,6 @@
 """Telling subscribers which records each delivery touched, so that they needn't poll the tables."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from forecourt.functions.text import filled
 from forecourt.operators.dedupe import first_per_key
 from forecourt.operators.joins import flag_known, having, lacking, lookup
 from forecourt.operators.merge import Policy, merge
+from forecourt.operators.ordered import number_rows
 from forecourt.plans.dms.deals import sold_vehicle
 from forecourt.sources.links import active_links
 from forecourt.sources.tables import read_links
@@ -23,7 +24,8 @@ class ChangeFeed:
     """The events about one table, of which there is one per `delivery` and dealer link.
 
     An event lists the values of `key` in `keys`, and has in `new_keys` how many of them no earlier
-    delivery had. `name` starts the names of the feed's own tables and folder.
+    delivery had. `name` starts the names of the feed's own tables and folder. With `keys_per_part`,
+    an event comes in parts of at most so many keys, numbered from 0 in `part_no`.
     """
 
     name: str
@@ -32,13 +34,23 @@ class ChangeFeed:
     key: str
     keys: str
     new_keys: str
+    keys_per_part: int | None = None
+
+    def __post_init__(self) -> None:
+        if self.keys_per_part is not None and self.keys_per_part < 1:
+            raise ValueError("a part holds at least one key")
+
+    @property
+    def _part(self) -> list[str]:
+        return ["part_no"] if self.keys_per_part else []
 
     @property
     def events(self) -> Table:
         columns = f"""
             {self.delivery} bigint, link_id bigint, partner string, dealer_code string, table_name string,
             {self.keys} array<string>, {self.new_keys} bigint"""
-        return Table(f"{self.name}_change_events", columns, key=(self.delivery, "link_id"))
+        columns += "".join(f", {name} int" for name in self._part)
+        return Table(f"{self.name}_change_events", columns, key=(self.delivery, "link_id", *self._part))
 
     @property
     def announced(self) -> Table:
@@ -46,6 +58,19 @@ class ChangeFeed:
         columns = f"dealer_code string, {self.key} string, {self.delivery} bigint"
         return Table(f"{self.name}_announced_keys", columns, key=("dealer_code", self.key))
 
+    def in_parts(self, mentions: DataFrame, events: DataFrame | None) -> DataFrame:
+        """Add each key's `part_no`. The late rest of a delivery goes on where its stored `events` end."""
+        if not self.keys_per_part:
+            return mentions
+        delivery = [self.delivery, "dealer_code"]
+        numbered = number_rows(mentions, delivery, [self.key])
+        if events is not None:
+            per_link = having(events, mentions, delivery).groupBy(*delivery, "link_id")
+            sizes = per_link.agg(F.sum(F.size(self.keys)).alias("earlier"))
+            earlier = sizes.groupBy(*delivery).agg(F.max("earlier").alias("earlier"))
+            numbered = lookup(numbered, earlier, delivery).withColumn("row_no", F.expr("row_no + nvl(earlier, 0)"))
+        return numbered.select(*mentions.columns, F.expr(f"int((row_no - 1) DIV {self.keys_per_part:d}) AS part_no"))
+
     def announce(self, run: Run, rows: DataFrame, key: Column, links: DataFrame) -> None:
         """Publish the events of a batch, each once.
 
@@ -56,15 +81,16 @@ class ChangeFeed:
         keyed = rows.withColumn(self.key, key).where(filled(self.key))
         mentions = run.stage(run.unseen(keyed.groupBy(*mention).agg(F.min("landed_at").alias("landed_at")), *mention))
         firsts = first_per_key(mentions, self.announced.key, ["landed_at", self.delivery])
+        new = run.insert_missing(self.announced, firsts).result()
+        before = run.stored(self.events)
         per_delivery = (
-            flag_known(mentions, run.insert_missing(self.announced, firsts).result(), mention, "is_new")
-            .groupBy(self.delivery, "dealer_code")
+            flag_known(self.in_parts(mentions, before), new, mention, "is_new")
+            .groupBy(self.delivery, "dealer_code", *self._part)
             .agg(lists.collect_sorted_set(self.key).alias(self.keys), F.count_if("is_new").alias(self.new_keys))
         )
         owners = active_links(links, "dms").select("dealer_code", "link_id", "partner")
         batch = lookup(per_delivery, owners, ["dealer_code"], "inner").withColumn("table_name", F.lit(self.table_name))
         policy = Policy(first=["partner", "dealer_code", "table_name"], united=[self.keys], total=[self.new_keys])
-        before = run.stored(self.events)
         events = run.upsert(self.events, merge(before, batch, self.events.key, policy)).result()
         if before is not None:
             run.publish(Folder(f"{self.name}_amendments", format="json"), having(events, before, self.events.key))
@@ -73,7 +99,7 @@ class ChangeFeed:
 
 
 ORDER_CHANGES = ChangeFeed("load", "service_repair_order", "file_id", "ro_no", "ro_nos", "new_orders")
-SALE_CHANGES = ChangeFeed("sale", "vehicle_sale", "file_id", "vin", "vins", "new_vins")
+SALE_CHANGES = ChangeFeed("sale", "vehicle_sale", "file_id", "vin", "vins", "new_vins", keys_per_part=10_000)
 APPOINTMENT_CHANGES = ChangeFeed(
     "appointment", "appointment", "message_id", "appointment_no", "appointment_nos", "new_appointments"
 )
@@ -98,21 +124,27 @@ def load_change_event_stream(
 
 
 def sale_change_event_stream(
-    spark: SparkSession, source: str, target: str | None = None, intake: Intake = Intake()
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    intake: Intake = Intake(),
+    vins_per_part: int = SALE_CHANGES.keys_per_part,
 ) -> DataFrame:
     """Tell subscribers, once per file and dealer link, which sold vehicles it names and how many were new.
 
-    Writes a JSON document per event to `sale_changes`, and keeps and returns `sale_change_events`.
+    An event comes in parts of at most `vins_per_part` vehicles, numbered from 0, so no document grows with
+    its file. Writes a JSON document per part to `sale_changes`, and keeps and returns `sale_change_events`.
     """
+    feed = replace(SALE_CHANGES, keys_per_part=vins_per_part)
     links = read_links(spark, source, target)
     job = StreamJob(
         "sale_change_event_stream",
         "deal_records",
-        lambda run, deals: SALE_CHANGES.announce(run, deals, sold_vehicle()["vin"], links),
+        lambda run, deals: feed.announce(run, deals, sold_vehicle()["vin"], links),
         columns=["file_id", "landed_at", "dealer_code", "vehicles"],
         whole="file_id",
     )
-    return job.run(spark, source, target, intake).read(SALE_CHANGES.events)
+    return job.run(spark, source, target, intake).read(feed.events)
 
 
 def appointment_change_event_stream(
