@@ -1,5 +1,7 @@
 """NumPy and Arrow steps on one batch of rows, used inside tasks."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
@@ -9,6 +11,8 @@ import pyarrow.compute as pc
 import xxhash
 
 BATCH_BYTES = 4 << 20
+# For steps whose working arrays are some thirty times the size of their texts.
+SLICE_BYTES = 1 << 20
 
 _GOLDEN = 0x9E3779B97F4A7C15
 _INLINE_VIEW_BYTES = 12
@@ -45,9 +49,21 @@ def text_slices(texts: pa.Array, limit: int = BATCH_BYTES) -> Iterator[slice]:
 
 
 def in_slices(work: Callable[..., pa.Array], texts: pa.Array, *others: pa.Array) -> pa.Array:
-    """Apply `work` to a few megabytes of the texts at a time, which bounds the size of its working arrays."""
-    parts = list(text_slices(texts)) or [slice(0)]
-    return pa.concat_arrays([work(texts[part], *[other[part] for other in others]) for part in parts])
+    """Apply `work` to a megabyte of the texts at a time, which bounds the size of its working arrays."""
+    parts = list(text_slices(texts, SLICE_BYTES)) or [slice(0)]
+    results = pa.concat_arrays([work(texts[part], *[other[part] for other in others]) for part in parts])
+    release_memory()
+    return results
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    Spark keeps its Python workers between tasks, and their allocators would hold on to the peak of earlier steps.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: Sequence[str]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:

@@ -58,9 +58,10 @@ def compare_tiles(
     def compare_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tiles, bounds in arrays.whole_groups(batches, TILE):
             sizes = np.diff(arrays.bytes_of(tiles["text"])[1][bounds])
-            for part in arrays.slices_of(sizes, arrays.BATCH_BYTES // 4):
+            for part in arrays.slices_of(sizes, arrays.SLICE_BYTES):
                 chosen = bounds[part.start : part.stop + 1]
                 yield compare(tiles[chosen[0] : chosen[-1]], chosen - chosen[0])
+        arrays.release_memory()
 
     copies = rows.select("*", F.inline("tiles")).drop("tiles")
     dealt = copies.repartition(shuffle_partitions(rows.sparkSession), *TILE)

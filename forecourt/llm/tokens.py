@@ -91,6 +91,8 @@ def token_pieces(
         for texts in batches:
             for part in arrays.text_slices(texts):
                 yield _cut(*encode(texts[part]), end_id, max_tokens)
+        del encode
+        arrays.release_memory()
 
     pieces = pieces_of(F.make_valid_utf8(given.text(text_column)))
     rows = on_all_cores(given.rows).select("*", F.posexplode_outer(pieces).alias("piece", "ids"))
