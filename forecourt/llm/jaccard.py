@@ -158,12 +158,12 @@ def _verify(threshold: float, gram_words: int, tiles: pa.RecordBatch, bounds: np
     offsets = np.searchsorted(owners, np.arange(len(tiles) + 1))
     sizes, on_left = np.diff(offsets), tiles["on_left"].to_numpy(False)
     keys = tiles["keys"].flatten().to_numpy().reshape(len(tiles), -1)
+    one_block = tiles["left"].to_numpy() == tiles["right"].to_numpy()
     tally = Tally(tiles)
     for first, end in pairwise(bounds.tolist()):
         rows, grams = np.arange(first, end), slice(offsets[first], offsets[end])
         left, right = rows[on_left[first:end]], rows[~on_left[first:end]]
-        candidates = True if len(right) else left[:, None] < left
-        right = right if len(right) else left
+        candidates, right = (left[:, None] < left, left) if one_block[first] else (True, right)
         candidates = candidates & (keys[left, None] == keys[right]).any(axis=2)
         common = _common_grams(owners[grams] - first, codes[grams], left - first, right - first)
         a, b = np.nonzero(candidates & (common / (sizes[left, None] + sizes[right] - common) >= threshold))

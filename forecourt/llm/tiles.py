@@ -1,9 +1,10 @@
 """Bringing together the rows that share a key, without listing their pairs.
 
-Rows that share keys are gathered into blocks of bounded weight. A tile is two blocks, or one block with
-itself, and a row is sent to the tile of each block with which it shares a key. Any two rows with a common
-key thus meet in exactly one tile, however many keys they share. A row in a small family travels once, and
-a huge family becomes many tiles that are compared by different tasks.
+Rows that share a key with the same lowest row are a family, which is cut into blocks of bounded weight. A tile
+is two blocks, or one block with itself. A row is sent to the tile of each block of its family, and of each other
+block with which it shares a key. Any two rows with a common key thus meet in exactly one tile, however many keys
+they share. A row in a small family travels once, and a huge family becomes many tiles that are compared by
+different tasks. Blocks are filled by hash, so one side of a tile may be empty.
 """
 
 from collections.abc import Callable, Iterator
@@ -39,12 +40,24 @@ def route_to_tiles(nodes: DataFrame, block_rows: int) -> DataFrame:
     families = stage(sharing.agg(F.min("lowest").alias("family"), F.collect_list("key").alias("keys")))
 
     parts = families.groupBy("family").agg(F.ceil(F.sum("weight") / block_rows).alias("parts"))
-    block = F.xxhash64("family", F.pmod(F.xxhash64("node"), "parts")).alias("block")
-    placed = with_summary(families, parts, "family").select("node", block, F.explode("keys").alias("key"))
+    placed = with_summary(families, parts, "family").withColumn("block", _block(F.pmod(F.xxhash64("node"), "parts")))
+    own_blocks = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), _block)
 
-    present = placed.select("key", F.col("block").alias("other")).distinct()
-    tile = record(left=F.least("block", "other"), right=F.greatest("block", "other"), on_left=F.expr("block <= other"))
-    return with_summary(placed, present, "key").groupBy("node").agg(F.collect_set(tile).alias("tiles"))
+    # The blocks of a node's own family follow from their number, so only keys that span families are joined.
+    held = placed.select("node", "family", "block", F.explode("keys").alias("key"))
+    present = held.selectExpr("key", "family AS other_family", "block AS other").distinct()
+    crossing = with_summary(held, present, "key").where("family <> other_family")
+    foreign = crossing.groupBy("node").agg(F.collect_set("other").alias("others"))
+    others = F.concat(own_blocks, F.coalesce("others", F.array()))
+    return placed.join(foreign, "node", "left").select("node", F.transform(others, _tile_with).alias("tiles"))
+
+
+def _block(part: Column) -> Column:
+    return F.xxhash64("family", part.cast("long"))
+
+
+def _tile_with(other: Column) -> Column:
+    return record(left=F.least("block", other), right=F.greatest("block", other), on_left=F.col("block") <= other)
 
 
 def compare_tiles(

@@ -45,6 +45,13 @@ def test_links_and_classes_are_those_of_brute_force(spark, threshold, gram_words
     assert results(joined, "doc_id", "n_links", "class_id") == counted(jaccard_classes(rows, threshold, gram_words))
 
 
+def test_a_tile_with_an_empty_side_adds_no_links(spark):
+    # With as many blocks as texts, the hash leaves some blocks empty and gives others several texts.
+    rows = [(no, f"{prose(random.Random(1), 100)} ending{no}") for no in range(24)]
+    joined = jaccard_join(documents(spark, rows), block_rows=1)
+    assert results(joined, "doc_id", "n_links", "class_id") == counted((no, 23, 0) for no, _ in rows)
+
+
 def test_one_row_of_each_class_stays(spark):
     first, second, third = (prose(random.Random(seed), 100) for seed in range(3))
     rows = [(5, first), (3, f"{first} more"), (9, first), (7, second), (7, second), (7, third), (None, ""), (1, None)]
