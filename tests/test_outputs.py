@@ -39,6 +39,26 @@ def test_a_formatter_fills_the_zone_the_quarantine_and_its_findings(spark, bench
     assert all(subject != "service_repair_order|ro_no" for _, subject, _ in findings)
 
 
+def test_findings_on_columns_go_by_the_good_records_alone(bench):
+    good = {"file_id": 1, "landed_at": at("2025-03-01"), "ro_no": "7", "make": "Irvata"}
+    unnumbered = {"file_id": 2, "landed_at": at("2025-03-01"), "vin": "V"}
+    strangers = [{"ro_no": "8", "dealer_code": code, "vin": "V"} for code in ("X", None)]
+    bench.given("dms", ro_lines=[good, good, unnumbered, unnumbered, *strangers])
+    assert_same_rows(bench.run(jobs.repair_order_all_feeds_load)["ro_no", "versions"], [("7", 1)])
+
+    findings = bench.stored("repair_order_all_feeds_load_findings", "finding", "subject", "rows")
+    assert [row[1:] for row in findings if row[0] == "dropped"] == [("no_order_number", 1), ("unknown_dealer", 2)]
+    assert {("all_null_column", "vehicle|vin", 0), ("missing_column", "vehicle|stock_no", 0)} <= set(findings)
+    assert all(subject != "vehicle|make" for _, subject, _ in findings)
+
+
+@pytest.mark.parametrize(("lines", "findings"), [([], []), ([{"ro_no": ""}], [("dropped", "no_order_number", 1)])])
+def test_without_good_records_no_column_is_reported(bench, lines, findings):
+    bench.given("dms", ro_lines=lines)
+    assert_same_rows(bench.run(jobs.repair_order_all_feeds_load), [])
+    assert bench.stored("repair_order_all_feeds_load_findings", "finding", "subject", "rows") == findings
+
+
 def test_a_column_unknown_to_the_zone_fails_the_job(spark, bench):
     bench.given(landed_files=feed("ro_json", []))
     files = read_feed(spark, bench.source, "ro_json")

@@ -14,6 +14,7 @@ from forecourt.operators.dedupe import first_per_key
 from forecourt.operators.joins import lookup
 from forecourt.operators.rules import accepted
 from forecourt.plans.crm.lead_formats import format_polled_leads
+from forecourt.plans.dms.catalog import REPAIR_ORDER_ZONE
 from forecourt.plans.dms.search import stored_orders
 from forecourt.plans.dms.xml_feeds import format_xml_orders
 from forecourt.sources.landing import LandingRange
@@ -57,6 +58,37 @@ def test_a_hot_folder_is_written_by_several_tasks(spark, tmp_path, order):
     assert max(map(len, parts)) < 100_000
 
 
+def screened_orders(spark, dealer_code: str, rejected: str = "id % 1000 = 1"):
+    """200,000 made-up records of one source and day."""
+    columns = [
+        "'ro_json' AS source",
+        "id AS file_id",
+        "timestamp'2025-03-01 12:00:00Z' AS landed_at",
+        f"{dealer_code} AS dealer_code",
+        "sha1(string(id)) AS ro_no",
+        f"if({rejected}, 'unknown_dealer', NULL) AS reason",
+    ]
+    return materialize(spark.range(200_000).selectExpr(*columns))
+
+
+@pytest.mark.parametrize(("rejected", "dropped", "files"), [("id % 3 = 1", 66_667, 100), ("true", 200_000, 0)])
+def test_records_are_read_once_for_the_zone_and_once_for_the_quarantine(spark, bench, rejected, dropped, files):
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda: reads.add(1) or True, "boolean").asNondeterministic()
+    with Warehouse(spark, bench.target).run("load") as run:
+        REPAIR_ORDER_ZONE.publish(run, screened_orders(spark, "string(id % 100)", rejected).where(counted()))
+    assert reads.value == 2 * 200_000
+    assert len(list(bench.folder.rglob("dealer_code=*/*/part-*"))) == files
+    assert ("dropped", "unknown_dealer", dropped) in bench.stored("load_findings", "finding", "subject", "rows")
+
+
+def test_a_hot_folder_of_a_zone_is_written_by_several_tasks(spark, bench):
+    with Warehouse(spark, bench.target).run("load") as run:
+        REPAIR_ORDER_ZONE.publish(run, screened_orders(spark, "if(id % 2 = 0, 'hot', string(id % 7))"))
+    sizes = [pq.read_metadata(path).num_rows for path in bench.folder.rglob("dealer_code=hot/*/part-*")]
+    assert sum(sizes) == 100_000 and max(sizes) < 50_000
+
+
 def test_a_filter_on_one_link_reaches_the_scan_of_every_table_in_a_search(spark, bench):
     bench.given("dms", ro_lines=[{"ro_no": "1", "op_code": "A"}])
     bench.run(jobs.repair_order_stream_load)
