Filter by dealer before shuffling repair orders

Symptom: repair_order_search shuffled 113 MB for 0.02 GB of lines, although the request names one partner.
Evidence: All dealers' orders went through the first-line window (40 MB), the fold (54 MB) and the code lists (14 MB); 25,631 orders were kept.
Fix: Apply the filters on link and dealer to the links first, and drop the lines of dealers without such a link before the first shuffle. Spark decides by size whether to broadcast the dealer codes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 430 -> 329 s, shuffle 1.17 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 252 -> 105 MB; at 6 GB of input CPU 1038 -> 596 s, shuffle 7.03 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 1.50 -> 1.49 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 671 -> 319 MB; with hot keys, at 1 GB of input CPU 436 -> 269 s, shuffle 1.39 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 319 -> 105 MB.

@@ -12,11 +12,12 @@ from forecourt.functions.numbers import to_int, to_number
 from forecourt.functions.text import empty, filled, labelled_digits
 from forecourt.functions.times import to_date
 from forecourt.operators.dedupe import first_per_key
+from forecourt.operators.joins import having
 from forecourt.operators.merge import Policy, fold
 from forecourt.operators.rules import accepted, screen
 from forecourt.plans.dms.catalog import CONSUMER_COLUMNS, VEHICLE_COLUMNS
 from forecourt.sources.landing import ALL_TIME, FILE_ORDER, SOURCE_ORDER, LandingRange
-from forecourt.sources.links import for_each_dms_link
+from forecourt.sources.links import active_links, for_each_dms_link
 from forecourt.sources.tables import read_links, read_table
 from forecourt.storage.layouts import Table
 from forecourt.storage.run import Run
@@ -49,8 +50,12 @@ _VERSION_OR_LINE = ("file_id", *ORDER_KEY, "rejected_line_no")
 
 
 def order_versions(lines: DataFrame, links: DataFrame) -> DataFrame:
-    """Each version of an order with typed values, once per link of its dealer."""
-    first_lines = first_per_key(lines.where(filled("ro_no")), ["file_id", "dealer_code", "ro_no"], ["line_no"])
+    """Each version of an order with typed values, once per link of its dealer.
+
+    The lines of dealers without an active one among `links` are left out before they are shuffled.
+    """
+    linked = having(lines.where(filled("ro_no")), active_links(links, "dms"), ["dealer_code"])
+    first_lines = first_per_key(linked, ["file_id", "dealer_code", "ro_no"], ["line_no"])
     return for_each_dms_link(_typed(first_lines), links)
 
 

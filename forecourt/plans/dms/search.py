@@ -11,7 +11,7 @@ from forecourt.functions.base import named
 from forecourt.functions.text import filled, or_blank, without_leading_zeros
 from forecourt.functions.times import to_date
 from forecourt.operators.filters import Filters, apply_filters
-from forecourt.operators.joins import lookup
+from forecourt.operators.joins import having, lookup
 from forecourt.operators.merge import fold
 from forecourt.operators.paging import FULL_PAGE, one_page, paginate
 from forecourt.plans.dms import appointments, op_codes, repair_orders
@@ -27,12 +27,7 @@ from forecourt.storage.warehouse import Warehouse
 
 def with_dealer(rows: DataFrame, links: DataFrame) -> DataFrame:
     """Add each row's `link` and `dealer` as structs."""
-    owners = links.select(
-        "link_id",
-        F.struct("dealer_code", "partner").alias("link"),
-        F.struct("dealer_id", "dealer_name").alias("dealer"),
-    )
-    return lookup(rows, owners, ["link_id"], "inner")
+    return lookup(rows, _owners(links), ["link_id"], "inner")
 
 
 def stored_orders(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
@@ -64,6 +59,7 @@ def repair_order_search(
     `repair_order_zone_load`, or of `repair_order_load` and `repair_order_op_code_load`.
     """
     links = read_links(spark, source, target)
+    links = _matching_links(links, filters)
     orders, operations = (
         stored_orders(Warehouse.existing(spark, target)) if target else _derived_orders(spark, source, links)
     )
@@ -185,6 +181,19 @@ def _on_key(filters: Filters | None, key: Sequence[str]) -> Filters:
     return {name: value for name, value in (filters or {}).items() if name in key}
 
 
+def _owners(links: DataFrame) -> DataFrame:
+    return links.select(
+        "link_id",
+        F.struct("dealer_code", "partner").alias("link"),
+        F.struct("dealer_id", "dealer_name").alias("dealer"),
+    )
+
+
+def _matching_links(links: DataFrame, filters: Filters | None) -> DataFrame:
+    """The links whose records can pass the filters on link and dealer; a repeated id keeps all its rows."""
+    return having(links, apply_filters(_owners(links), filters, ["link", "dealer"]), ["link_id"])
+
+
 def _derived_orders(spark: SparkSession, source: str, links: DataFrame) -> tuple[DataFrame, DataFrame]:
     lines, parts = read_table(spark, source, "ro_lines"), list(repair_orders.VERSION_TABLES)
     versions = repair_orders.order_versions(lines, links)

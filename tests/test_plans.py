@@ -14,6 +14,7 @@ from forecourt.operators.dedupe import first_per_key
 from forecourt.operators.joins import lookup
 from forecourt.operators.rules import accepted
 from forecourt.plans.crm.lead_formats import format_polled_leads
+from forecourt.plans.dms import repair_orders
 from forecourt.plans.dms.catalog import REPAIR_ORDER_ZONE
 from forecourt.plans.dms.search import stored_orders
 from forecourt.plans.dms.xml_feeds import format_xml_orders
@@ -23,7 +24,7 @@ from forecourt.storage.layouts import Folder
 from forecourt.storage.scratch import materialize
 from forecourt.storage.warehouse import Warehouse
 from tests.examples import example
-from tests.support import feed
+from tests.support import assert_same_rows, feed
 
 
 def plan(rows) -> str:
@@ -97,6 +98,22 @@ def test_a_filter_on_one_link_reaches_the_scan_of_every_table_in_a_search(spark,
         assert len(pushed) == tables and all("EqualTo(link_id,1)" in filters for filters in pushed)
 
 
+def test_a_search_groups_only_the_lines_of_dealers_that_can_match(spark, bench, monkeypatch):
+    grouped = []
+
+    def watched(rows, key, order):
+        grouped.append(rows)
+        return first_per_key(rows, key, order)
+
+    monkeypatch.setattr(repair_orders, "first_per_key", watched)
+    links = [{}, {"dealer_code": "E", "partner": "birch"}, {"dealer_code": "F", "is_active": False}]
+    lines = [{"dealer_code": code, "ro_no": "1"} for code in "DEFX"]
+    bench.given(dealer_links=[{"domain": "dms"} | link for link in links], ro_lines=lines)
+    found = jobs.repair_order_search(spark, bench.source, filters={"partner": "alder"})
+    assert_same_rows(found["link_id", "ro_no"], [(1, "1")])
+    assert_same_rows(grouped[0].select("dealer_code"), [("D",)])
+
+
 def test_a_zone_of_many_runs_is_one_scan(spark, bench):
     bench.given(landed_files=feed("ro_json", *[[{"repairOrderNumber": no}] for no in "12"]))
     for landed in (LandingRange(end="2025-03-01T01:30"), LandingRange("2025-03-01T01:30")):
